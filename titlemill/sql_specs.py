@@ -1,8 +1,8 @@
 """What each query must return, stated once more in SQL for DuckDB, for the tests to compare with.
 
 A query's statement lies beside its module, in ``sql/<function name>.sql``. ``${name}`` in it stands
-for the shared common table expressions in ``functions/sql/<name>.sql``. Queries whose ids or
-estimates are open have no statement.
+for the shared fragment ``functions/sql/<name>.sql``. Queries whose ids or estimates are open have
+no statement under their own name.
 """
 
 import inspect
@@ -10,19 +10,20 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_SHARED = Path(__file__).parent / "functions" / "sql"
+_FRAGMENTS = Path(__file__).parent / "functions" / "sql"
 
 
-def spec_sql(query: Callable) -> str | None:
-    """The statement for a query function, or ``None`` if it has none."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return expand(path.read_text(encoding="utf-8")) if path.exists() else None
+def spec_sql(query: Callable, name: str | None = None) -> str | None:
+    """The statement of a query function, or another one that lies beside it; else ``None``."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
+    return _expanded(path) if path.exists() else None
 
 
-def expand(sql: str) -> str:
-    """Put the shared expressions in place of their names."""
+def fragment(name: str) -> str:
+    """One of the shared fragments."""
+    return _expanded(_FRAGMENTS / f"{name}.sql")
 
-    def shared(match: re.Match) -> str:
-        return expand((_SHARED / f"{match[1]}.sql").read_text(encoding="utf-8").strip())
 
-    return re.sub(r"\$\{(\w+)\}", shared, sql)
+def _expanded(path: Path) -> str:
+    sql = re.sub(r"(?m)^--.*\n", "", path.read_text(encoding="utf-8")).strip()
+    return re.sub(r"\$\{(\w+)\}", lambda match: fragment(match[1]), sql)
