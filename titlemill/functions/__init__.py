@@ -1 +1,5 @@
-"""Column expressions. All are made of Spark built-ins, so they run inside the JVM."""
+"""Rules for single values. Each takes and returns Spark SQL expressions, such as a column's name.
+
+So one definition serves ``selectExpr``, filters, SQL lambdas and view definitions alike. All are
+made of Spark built-ins and run inside the JVM.
+"""

@@ -4,46 +4,39 @@ An element is either in double quotes, where a backslash makes the next characte
 Bare ``NULL`` is a null element.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_ELEMENT = r'(?>"(?:[^"\\]+|\\.)*+"|[^{},"\\]+)'
+_ARRAY = rf"\A\{{(?:{_ELEMENT}(?:,{_ELEMENT})*+)?+\}}\z"
+_BARE = r'\A(?!(?i:null)\z)(?>[^{},"\\ \t\n\x0B\f\r]+)\z'
 
-_ELEMENT = r'(?:"(?:[^"\\]++|\\.)*+"|[^{},"\\]++)'
-_ARRAY = rf"(?s)\A\{{(?:{_ELEMENT}(?:,{_ELEMENT})*+)?+\}}\z"
-_NEEDS_QUOTES = r'\A(?i:null)?\z|[{},"\\ \t-\r]'
 
-
-def is_array_text(text: Column) -> Column:
+def is_array_text(text: str) -> str:
     """Whether the text is a complete, correctly quoted list."""
-    return text.rlike(_ARRAY)
+    return f"({text} RLIKE r'(?s){_ARRAY}')"
 
 
-def from_array_text(text: Column) -> Column:
+def from_array_text(text: str) -> str:
     """The elements of array text, honouring quotes; null if the text is null or broken."""
-
-    def value(element: Column) -> Column:
-        unquoted = F.regexp_replace(element, r'(?s)"|\\(.)', "$1")
-        return F.when(element != "NULL", unquoted)
-
-    elements = F.regexp_extract_all(text, F.lit(f"(?s){_ELEMENT}"), 0)
-    return F.when(is_array_text(text), F.transform(elements, value))
+    elements = f"regexp_extract_all({text}, r'(?s){_ELEMENT}', 0)"
+    value = r"""
+        CASE
+            WHEN startswith(element, '"') THEN regexp_replace(element, r'(?s)"|\\(.)', '$1')
+            WHEN element != 'NULL' THEN element
+        END"""
+    return f"IF({is_array_text(text)}, transform({elements}, element -> {value}), NULL)"
 
 
-def to_array_text(values: Column) -> Column:
+def to_array_text(values: str) -> str:
     """An array of strings as array text, which ``from_array_text`` reads back exactly."""
-
-    def element(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
-        return F.when(value.isNull(), "NULL").when(value.rlike(_NEEDS_QUOTES), quoted).otherwise(value)
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(values, element), ","), F.lit("}"))
+    quoted = r"""concat('"', regexp_replace(value, r'["\\]', r'\\$0'), '"')"""
+    elements = f"transform({values}, value -> IF(value RLIKE r'{_BARE}', value, {quoted}))"
+    return f"concat('{{', array_join({elements}, ',', 'NULL'), '}}')"
 
 
-def split_at_commas(text: Column) -> Column:
+def split_at_commas(text: str) -> str:
     """The pieces that older loads made of array text; empty for null text.
 
     They cut at every comma without regard to quotes, so ``{"vp, sales"}`` gives ``"vp"`` and
     ``" sales"``. Use this only to reproduce or audit those loads.
     """
-    inner = F.btrim(text, F.lit("{}"))
-    pieces = F.transform(F.split(inner, ","), lambda piece: F.btrim(piece, F.lit('"')))
-    return F.when(inner != "", pieces).otherwise(F.array().cast("array<string>"))
+    inner = f"btrim({text}, '{{}}')"
+    return f"""IF({inner} != '', transform(split({inner}, ','), piece -> btrim(piece, '"')), array())"""

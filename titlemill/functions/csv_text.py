@@ -7,46 +7,42 @@ The dialect: commas separate fields; LF, CRLF or CR ends a record; a leading byt
 lines of only spaces and tabs are skipped. A double quote at the start of a field opens a quoted
 part, which may hold commas, line breaks and ``""`` for a quote. Any other quote is plain text.
 
-All repetition is possessive, which keeps matching linear and off the stack however long a value is.
+Groups repeat possessively, which keeps matching linear and off the stack however long a value is.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_OPENED = r'"(?:[^"]+|"")*+'
+_QUOTED = rf'{_OPENED}"?+'
+_FIELD = rf"(?>(?:{_QUOTED})?[^,\r\n]*)"
+_RECORD = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|")*+'
+_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({_RECORD})"
+_ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD}[,\r\n])*+{_OPENED}\z"
+# In a quoted field: the opening quote, a doubled quote, or the closing quote and what follows it.
+_QUOTING = r'(?s)\A"|"("|.*)'
+_QUOTE = "'\"'"
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z'
 
-
-def csv_records(text: Column) -> Column:
+def csv_records(text: str) -> str:
     """The records of a CSV text, each as its raw text without the line end."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    return f"regexp_extract_all({text}, r'{_NEXT_RECORD}', 1)"
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def ends_inside_quotes(text: str) -> str:
     """Whether text that starts at the start of a record stops within a quoted field."""
-    return text.rlike(_ENDS_INSIDE_QUOTES)
+    return f"(contains({text}, {_QUOTE}) AND {text} RLIKE r'{_ENDS_INSIDE_QUOTES}')"
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: str) -> str:
     """The values of one record, without their quoting."""
-    unquoted = F.transform(_raw_fields(record), _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
-
-
-def field_count(record: Column) -> Column:
-    """The number of fields of one record. Records without quotes are not cut up to get it."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), F.size(_raw_fields(record))).otherwise(commas + 1)
+    value = f"IF(startswith(field, {_QUOTE}), regexp_replace(field, r'{_QUOTING}', '$1'), field)"
+    unquoted = f"transform({_raw_fields(record)}, field -> {value})"
+    return f"IF(contains({record}, {_QUOTE}), {unquoted}, split({record}, ','))"
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def is_wider_than(record: str, width: str) -> str:
+    """Whether a record has more than ``width`` fields. It is cut up only if it has the commas for it."""
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"({commas} >= {width} AND size({_raw_fields(record)}) > {width})"
 
 
-def _unquote(field: Column) -> Column:
-    quoted_part = rf'\A"({_QUOTED_TEXT})"?+'
-    inside = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, quoted_part, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _raw_fields(record: str) -> str:
+    return f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"

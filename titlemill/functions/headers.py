@@ -1,8 +1,5 @@
 """What a file's name and header say: its staging table and the role of each column."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from titlemill.functions.text import spelling, trimmed
 
 TITLE_HEADER = "title"
@@ -13,50 +10,44 @@ LIST_HEADER = "top related titles"
 UNNAMED_PREFIX = "Unnamed"
 LIST_MARK = "column_"
 
+ROLES = ("title_at", "count_at", "list_at")
+
 
-def normalised(name: Column) -> Column:
+def normalised(name: str) -> str:
     """A header field trimmed and lower-cased, with each space made ``_``."""
-    return _underscored(spelling(name))
+    return f"replace({spelling(name)}, ' ', '_')"
 
 
-def is_untitled(name: Column) -> Column:
+def is_untitled(name: str) -> str:
     """Whether a raw header field names no column of its own."""
-    return name.isin("", LIST_HEADER) | name.startswith(UNNAMED_PREFIX)
+    return f"({name} IN ('', '{LIST_HEADER}') OR startswith({name}, '{UNNAMED_PREFIX}'))"
 
 
-def is_list_column(name: Column) -> Column:
+def is_list_column(name: str) -> str:
     """Whether a raw header field stands over list cells: it is untitled, or like ``Column D``."""
-    return is_untitled(name) | normalised(name).contains(LIST_MARK)
+    return f"({is_untitled(name)} OR contains({normalised(name)}, '{LIST_MARK}'))"
 
 
-def standard_name(name: Column, position: Column) -> Column:
+def standard_name(name: str, position: str) -> str:
     """``column_<position>`` for an untitled column, else the normalised name."""
-    numbered = F.concat(F.lit(LIST_MARK), position.cast("string"))
-    return F.when(is_untitled(name), numbered).otherwise(normalised(name))
+    return f"IF({is_untitled(name)}, concat('{LIST_MARK}', {position}), {normalised(name)})"
 
 
-def column_roles(header: Column) -> dict[str, Column]:
-    """Where a header has its title, count and list columns, counting from 0.
+def column_roles(header: str) -> list[str]:
+    """The columns ``ROLES``: where a header has its title, count and list columns, counting from 0.
 
     ``title_at`` and ``count_at`` are null where the header lacks the column.
     """
-    names = F.transform(header, normalised)
-
-    def first_named(name: str) -> Column:
-        return (F.nullifzero(F.array_position(names, name)) - 1).cast("int")
+    names = f"transform({header}, name -> {normalised('name')})"
+    list_positions = f"transform({header}, (name, n) -> IF({is_list_column('name')}, n, NULL))"
+    return [
+        f"int(nullifzero(array_position({names}, '{TITLE_HEADER}'))) - 1 AS title_at",
+        f"int(nullifzero(array_position({names}, '{COUNT_HEADER}'))) - 1 AS count_at",
+        f"array_compact({list_positions}) AS list_at",
+    ]
 
-    list_positions = F.transform(header, lambda name, at: F.when(is_list_column(name), at))
-    return {
-        "title_at": first_named(TITLE_HEADER),
-        "count_at": first_named(COUNT_HEADER),
-        "list_at": F.array_compact(list_positions),
-    }
 
-
-def staging_table_name(file_path: Column) -> Column:
+def staging_table_name(file_path: str) -> str:
     """The staging table of a file: its name up to the first dot, trimmed, spaces made ``_``."""
-    return _underscored(trimmed(F.substring_index(file_path, ".", 1)))
-
-
-def _underscored(text: Column) -> Column:
-    return F.replace(text, F.lit(" "), F.lit("_"))
+    stem = f"substring_index({file_path}, '.', 1)"
+    return f"replace({trimmed(stem)}, ' ', '_')"

@@ -1,25 +1,24 @@
 """Ids derived from content, so that the same data gets the same id in every run."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # How an absent value is written in the text that is hashed.
 ABSENT = "nan"
 
 
-def text_uuid(text: Column) -> Column:
-    """The MD5 of a text in UTF-8, as lower-case hex grouped 8-4-4-4-12."""
-    return F.regexp_replace(F.md5(text), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+def row_hash(values: str) -> str:
+    """The MD5 of a row, given as an array of strings: that of its values joined by commas."""
+    return f"md5(array_join({values}, ',', '{ABSENT}'))"
 
 
-def values_uuid(values: Column) -> Column:
-    """The id of a row, given as an array of strings: the hash of its values joined by commas."""
-    return text_uuid(F.array_join(values, ",", ABSENT))
+def as_uuid(digest: str) -> str:
+    """32 hex digits grouped 8-4-4-4-12."""
+    for position in (21, 17, 13, 9):
+        digest = f"overlay({digest}, '-', {position}, 0)"
+    return digest
 
 
-def in_hash_share(text: Column, sixteenths: int) -> Column:
+def in_hash_share(text: str, sixteenths: int) -> str:
     """Whether a text falls in a fixed share of all texts, by the first hex digit of its MD5.
 
     Unlike a random split, this picks the same rows on every run and after every task retry.
     """
-    return F.conv(F.substring(F.md5(text), 1, 1), 16, 10).cast("int") < sixteenths
+    return f"(int(conv(left(md5({text}), 1), 16, 10)) < {sixteenths})"

@@ -1,7 +1,7 @@
-"""Exact arithmetic, as SQL text so that view definitions and DataFrames can share it."""
+"""Exact arithmetic."""
 
 
-def rounded_mean_sql(value: str, weight: str = "1") -> str:
+def rounded_mean(value: str, weight: str = "1") -> str:
     """Aggregate: the weighted mean of integers, rounded to a whole number, halves away from zero.
 
     It is computed in integers throughout. A floating-point or fixed-scale average is rounded twice,

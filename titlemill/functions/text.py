@@ -1,7 +1,12 @@
-"""The rules that turn raw cells into titles, counts and lists of related titles."""
+"""The rules that turn raw cells into titles, counts and lists of related titles.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+They run on every delivered cell, and most cells are clean already. So the costly rules first test
+cheaply whether there is anything to do.
+"""
+
+from string import ascii_lowercase, digits
+
+from titlemill.functions.quoting import sql_text
 
 # The code points that count as white space: Unicode's, and the separators U+001C to U+001F.
 _WHITE_SPACE_RANGES = (
@@ -44,57 +49,72 @@ MISSING_MARKERS = (
 # The title under which all lines without a usable title are kept.
 NO_DATA = "no data"
 
+# Java tests a class of listed ASCII characters in one step, but ranges and other characters one by
+# one. Keeping the rare white space out of the class makes these patterns ten times as fast.
+_LETTERS = ascii_lowercase + digits
+_PUNCTUATION = sql_text(f"[^{_LETTERS} ](?<![{WHITE_SPACE}])")
+_CLEAN_ALREADY = sql_text(rf"\A[{_LETTERS}](?>[{_LETTERS} ]*)(?<! )\z")
+_WHOLE_NUMBER = sql_text(r"\A[+-]?\d++(?:\.0)?\z")
+_MARKERS = ", ".join(map(sql_text, MISSING_MARKERS))
 
-def trimmed(text: Column) -> Column:
+
+def trimmed(text: str) -> str:
     """The text without white space at either end. Spark's ``trim`` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    unpadded = f"{_starts_visibly(text)} AND substr(binary({text}), -1) >= X'21' AND substr(binary({text}), -1) <= X'7E'"
+    return f"IF({unpadded}, {text}, btrim({text}, {sql_text(WHITE_SPACE)}))"
 
 
-def spelling(text: Column) -> Column:
+def spelling(text: str) -> str:
     """The text trimmed and lower-cased: the form in which related titles are stored."""
-    return F.lower(trimmed(text))
+    return f"lower({trimmed(text)})"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> str:
     """Whether the text holds nothing but white space."""
-    return trimmed(text) == ""
+    return f"(NOT {_starts_visibly(text)} AND btrim({text}, {sql_text(WHITE_SPACE)}) = '')"
 
 
-def is_present(cell: Column) -> Column:
+def is_present(cell: str) -> str:
     """Whether a raw cell holds a value, that is neither null nor a missing-value marker."""
-    return cell.isNotNull() & ~cell.isin(*MISSING_MARKERS)
-
+    return f"({cell} IS NOT NULL AND {cell} NOT IN ({_MARKERS}))"
 
-def strip_punctuation(text: Column) -> Column:
-    """Keep only a-z, 0-9 and white space. Accented letters are dropped, not replaced."""
-    return F.regexp_replace(text, f"[^a-z0-9{WHITE_SPACE}]+", "")
 
+def title_key(text: str) -> str:
+    """The spelling with only a-z, 0-9 and white space kept, or null if that leaves it blank.
 
-def title_key(text: Column) -> Column:
-    """The text in the form of a job title, or null if only white space would be left of it.
-
-    Punctuation goes after trimming, so ``"! Foo"`` gives ``" foo"``. Existing warehouse keys were
-    made this way, and trimming again would stop new rows from matching them.
+    Accented letters are dropped, not replaced. Punctuation goes after trimming, so ``"! Foo"`` gives
+    ``" foo"``. Existing warehouse keys were made this way, and trimming again would stop new rows
+    from matching them.
     """
-    return F.when(F.lower(text).rlike("[a-z0-9]"), strip_punctuation(spelling(text)))
+    lowered = f"lower({text})"
+    return f"""
+        CASE
+            WHEN {lowered} RLIKE {_CLEAN_ALREADY} THEN {lowered}
+            WHEN {lowered} RLIKE '[{_LETTERS}]' THEN regexp_replace({spelling(text)}, {_PUNCTUATION}, '')
+        END"""
 
 
-def clean_title(cell: Column) -> Column:
+def clean_title(cell: str) -> str:
     """The key of a raw title cell; ``NO_DATA`` if it is missing or nothing usable is left."""
-    return F.coalesce(F.when(is_present(cell), title_key(cell)), F.lit(NO_DATA))
+    return f"coalesce(IF({is_present(cell)}, {title_key(cell)}, NULL), '{NO_DATA}')"
 
 
-def valid_count(cell: Column) -> Column:
+def valid_count(cell: str) -> str:
     """A cell such as ``" 158"``, ``"-3"`` or ``"158.0"`` as a 32-bit integer, else null."""
-    digits = F.regexp_extract(trimmed(cell), r"\A([+-]?[0-9]++)(?:\.0)?\z", 1)
-    return F.nullif(digits, F.lit("")).try_cast("int")
+    number = trimmed(cell)
+    return f"IF({number} RLIKE {_WHOLE_NUMBER}, try_cast(substring_index({number}, '.', 1) AS int), NULL)"
 
 
-def related_list(cells: Column) -> Column:
+def related_list(cells: str) -> str:
     """An array of raw list cells without the missing ones, each trimmed and lower-cased."""
-    return F.transform(F.filter(cells, is_present), spelling)
+    return f"transform(filter({cells}, cell -> {is_present('cell')}), cell -> {spelling('cell')})"
 
 
-def words(text: Column) -> Column:
+def words(text: str) -> str:
     """The distinct runs of letters and digits in a text, lower-cased."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+    return rf"array_distinct(regexp_extract_all(lower({text}), r'\p{{javaLetterOrDigit}}+', 0))"
+
+
+def _starts_visibly(text: str) -> str:
+    """True only if the first character is printable ASCII other than the space."""
+    return f"({text} >= '!' AND {text} <= '~')"

@@ -2,19 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def utc_date(moment: Column) -> Column:
+def utc_date(moment: str) -> str:
     """The calendar date of a timestamp in UTC."""
-    days = whole_units(F.unix_micros(moment), timedelta(days=1))
-    return F.date_from_unix_date(days.cast("int"))
+    return f"date_from_unix_date(int({whole_units(f'unix_micros({moment})', timedelta(days=1))}))"
 
 
-def micros_between(start: Column, end: Column) -> Column:
+def micros_between(start: str, end: str) -> str:
     """Elapsed microseconds. Subtracting timestamps would follow daylight-saving changes."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return f"(unix_micros({end}) - unix_micros({start}))"
 
 
 def micros(span: timedelta) -> int:
@@ -22,7 +18,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def whole_units(microseconds: Column, unit: timedelta) -> Column:
+def whole_units(microseconds: str, unit: timedelta) -> str:
     """Microseconds in a larger unit, rounded down."""
-    size = F.lit(micros(unit))
-    return F.call_function("div", microseconds - F.pmod(microseconds, size), size)
+    return f"(({microseconds} - pmod({microseconds}, {micros(unit)})) div {micros(unit)})"

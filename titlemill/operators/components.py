@@ -6,17 +6,15 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
 from titlemill.storage.workspace import materialise, materialise_measured
 
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Every ``source``-``target`` link, and its reverse."""
-    return links.selectExpr(
-        "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-    )
+    return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lots = (f"xxhash64({end}, {len(levels)}) AS {end}_lot" for end in ("source", "target"))
         spread = both_ways(links).hint("rebalance", "source").selectExpr("*", *lots)
         proposals = spread.mapInArrow(_leaders_in_task(), "node bigint, leader bigint, lot bigint")
-        leaders = materialise(proposals.groupBy("node").agg(F.expr("min_by(leader, lot) AS component")))
+        leaders = materialise(summarise(proposals, by="node", component="min_by(leader, lot)"))
         levels.append(leaders)
         between_leaders = (
             links.join(leaders.toDF("source", "a"), "source")
@@ -42,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
             .distinct()
         )
-        links, left = materialise_measured(between_leaders, links=F.expr("count(*)"))
+        links, left = materialise_measured(between_leaders, links="count(*)")
         if not left["links"]:
             return reduce(_resolve_leaders, reversed(levels))
 

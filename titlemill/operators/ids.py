@@ -16,12 +16,18 @@ def highest_id(rows: DataFrame, column: str = "id") -> int:
     return rows.selectExpr(f"coalesce(max(`{column}`), 0)").collect()[0][0]
 
 
-def with_unique_ids(rows: DataFrame, after: int = 0, column: str = "id") -> DataFrame:
-    """Add unique ids above ``after``, with gaps. This costs no shuffle and no second pass.
+def with_unique_ids(rows: DataFrame, column: str = "id") -> DataFrame:
+    """Add positive, unique ids, with gaps. This costs no shuffle and no second pass.
 
     The ids are settled when the result is written: write it once, and go on from what was written.
     """
-    return rows.withColumn(column, F.expr(f"monotonically_increasing_id() + {after + 1}L"))
+    return rows.withColumn(column, F.expr("monotonically_increasing_id() + 1"))
+
+
+def with_ids_above(rows: DataFrame, existing: DataFrame, column: str = "id") -> DataFrame:
+    """Like ``with_unique_ids``, but above all ids of an existing table."""
+    first = existing.selectExpr(f"greatest(max(`{column}`), 0) + 1").scalar()
+    return rows.withColumn(column, first + F.monotonically_increasing_id())
 
 
 def with_serial_ids(rows: DataFrame, after: int = 0, column: str = "id") -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from titlemill.functions.quoting import sql_name
 from titlemill.functions.text import clean_title, related_list, valid_count
+from titlemill.operators.grouping import first_value, summarise
 
 
 @dataclass(frozen=True)
@@ -23,65 +24,51 @@ class ColumnRoles:
         named = {"title": [self.title], "count": [self.count], "list": self.lists, "order": self.order}
         present = rows.columns
         absent = [
-            f"{role} column {name!r}"
-            for role, names in named.items()
-            for name in names
-            if name not in present
+            f"{role} column {name!r}" for role, names in named.items() for name in names if name not in present
         ]
         if absent:
             raise ValueError(f"The table has no {', no '.join(absent)}. Its columns are {present}.")
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def clean_lines(rows: DataFrame, roles: ColumnRoles, keep: Sequence[str | Column] = ()) -> DataFrame:
+def clean_lines(rows: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()) -> DataFrame:
     """Raw rows as ``position``, ``title``, ``pdl_count`` and the list ``related``.
 
-    This is the form that ``merge_titles`` takes. The columns named in ``keep`` are passed through.
+    This is the form that ``merge_titles`` takes. The expressions in ``keep`` are passed through.
     """
+
+    def text(name: str) -> str:
+        return f"string({sql_name(name)})"
+
     roles.check(rows)
-    cells = F.array(*(column(name).cast("string") for name in roles.lists)).cast("array<string>")
-    return rows.select(
+    cells = f"CAST(array({', '.join(map(text, roles.lists))}) AS array<string>)"
+    return rows.selectExpr(
         *keep,
-        F.struct(*map(column, roles.order)).alias("position"),
-        clean_title(column(roles.title).cast("string")).alias("title"),
-        valid_count(column(roles.count).cast("string")).alias("pdl_count"),
-        related_list(cells).alias("related"),
+        f"struct({', '.join(map(sql_name, roles.order))}) AS position",
+        f"{clean_title(text(roles.title))} AS title",
+        f"{valid_count(text(roles.count))} AS pdl_count",
+        f"{related_list(cells)} AS related",
     )
 
 
-def first_value(value: str, order: str) -> Column:
-    """Aggregate: the first non-null value by an order column. ``F.first`` knows no order."""
-    return F.expr(f"min_by({value}, IF({value} IS NULL, NULL, {order}))")
-
-
-def last_value(value: str, order: str) -> Column:
-    """Aggregate: the last non-null value by an order column."""
-    return F.expr(f"max_by({value}, IF({value} IS NULL, NULL, {order}))")
-
-
-def merge_titles(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def merge_titles(lines: DataFrame, within: Sequence[str] = (), order: str = "position") -> DataFrame:
     """One row per title: its first count, its ``lines``, and its distinct related titles, sorted.
 
     Lists are taken apart first, so a task holds each related title of a group once, however many
     lines repeat it. Where even that set may be too large for a row, use ``title_counts`` and
     ``title_pairs``, which build no lists.
     """
-    cells = lines.selectExpr("*", "posexplode_outer(related) AS (cell_no, related_title)")
-    return cells.groupBy(*within, "title").agg(
-        first_value("pdl_count", "position").alias("pdl_count"),
-        F.expr("count_if(coalesce(cell_no, 0) = 0) AS lines"),
-        F.expr("sort_array(collect_set(related_title)) AS top_related_titles"),
+    return summarise(
+        lines.selectExpr("*", "posexplode_outer(related) AS (cell_no, related_title)"),
+        by=[*within, "title"],
+        pdl_count=first_value("pdl_count", order),
+        lines="count_if(coalesce(cell_no, 0) = 0)",
+        top_related_titles="sort_array(collect_set(related_title))",
     )
 
 
 def title_counts(lines: DataFrame) -> DataFrame:
     """One row per title, with its first count and its number of ``lines``."""
-    first_count = first_value("pdl_count", "position").alias("pdl_count")
-    return lines.groupBy("title").agg(first_count, F.expr("count(*) AS lines"))
+    return summarise(lines, by="title", pdl_count=first_value("pdl_count", "position"), lines="count(*)")
 
 
 def title_pairs(lines: DataFrame) -> DataFrame:

@@ -1,27 +1,26 @@
 """Follow links of any length, in far fewer passes than the longest chain has steps."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from titlemill.operators.skew import join_per_key
+from titlemill.operators.grouping import summarise
 from titlemill.storage.workspace import discard, materialise, materialise_measured
 
+# In one pass, a node takes over the progress of this many nodes ahead of it.
+_JUMPS = 4
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Where each chain ends: per ``node``, its ``root`` and the ``depth`` at which it lies below it.
 
     ``pointers`` has at most one ``target`` per ``source``; a node without one is a root and gets no
-    row. Nor does a node whose chain runs in a circle. Each pass lets every node take over the
-    progress of two nodes ahead of it, which triples the distance covered.
+    row. Nor does a node whose chain runs in a circle. Each pass multiplies the distance covered.
     """
-    state = materialise(
-        pointers.selectExpr("source AS node", "target AS root", "1L AS depth", "false AS arrived")
-    )
+    state = materialise(pointers.selectExpr("source AS node", "target AS root", "1L AS depth", "false AS arrived"))
     on_the_way = None
     while True:
         ahead = state.toDF("root", "its_root", "its_depth", "it_arrived")
         moved = state.where("NOT arrived")
-        for _ in range(2):
+        for _ in range(_JUMPS):
             moved = moved.join(ahead, "root", "left").selectExpr(
                 "node",
                 "coalesce(its_root, root) AS root",
@@ -29,9 +28,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
                 "coalesce(it_arrived, true) AS arrived",
             )
         previous = state
-        state, now = materialise_measured(
-            moved.union(state.where("arrived")), on_the_way=F.expr("count_if(NOT arrived)")
-        )
+        state, now = materialise_measured(moved.union(state.where("arrived")), on_the_way="count_if(NOT arrived)")
         discard(previous)
         if now["on_the_way"] in (0, on_the_way):
             return state.where("arrived").drop("arrived")
@@ -42,35 +39,26 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
     """The fewest ``hops`` along directed links from each ``node`` that can reach one of the goals.
 
     A node with a single way out leaves no choice, so chains of such nodes are first replaced by one
-    long link each. Distances then spread back from the goals, two links per pass, until none falls.
+    long link each. Distances then spread back from the goals until none falls. A pass writes, and
+    follows up, only the distances that it has lowered.
     """
-    links = links.join(goals.toDF("source"), "source", "left_anti")
-    ways_out = links.groupBy("source").agg(F.expr("min(target) AS target"), F.expr("count(*) AS ways"))
-    chains = follow_pointers(ways_out.where("ways = 1"))
+    ways_out = summarise(links, by="source", target="min(target)", ways="count(*)")
+    chains = follow_pointers(ways_out.where("ways = 1").join(goals.toDF("source"), "source", "left_anti"))
     long_links = materialise(
         links.join(chains.withColumnRenamed("node", "target"), "target", "left").selectExpr(
             "source", "coalesce(root, target) AS target", "1 + coalesce(depth, 0) AS length"
         )
     )
 
-    def one_link_back(reached: DataFrame) -> DataFrame:
-        arriving = join_per_key(long_links, reached.toDF("target", "hops"), "target")
-        return arriving.selectExpr("source AS node", "hops + length AS hops")
-
-    known = goals.toDF("node").selectExpr("node", "0L AS hops", "true AS to_spread")
-    previous = None
+    known = lowered = goals.toDF("node").selectExpr("node", "0L AS hops")
     while True:
-        near = one_link_back(known.where("to_spread").drop("to_spread"))
-        near = near.groupBy("node").agg(F.expr("min(hops) AS hops"))
-        spread = known.drop("to_spread").union(near).selectExpr("*", "hops AS spread_hops")
-        best = (
-            spread.union(one_link_back(near).selectExpr("*", "NULL"))
-            .groupBy("node")
-            .agg(F.expr("min(hops) AS hops"), F.expr("min(hops) IS DISTINCT FROM min(spread_hops) AS to_spread"))
+        arriving = long_links.join(lowered.toDF("target", "hops"), "target")
+        offers = arriving.selectExpr("source AS node", "hops + length AS offer")
+        compared = summarise(
+            offers.unionByName(known, allowMissingColumns=True), by="node", offer="min(offer)", hops="min(hops)"
         )
-        known, now = materialise_measured(best, to_spread=F.expr("count_if(to_spread)"))
-        if previous is not None:
-            discard(previous)
-        previous = known
-        if not now["to_spread"]:
-            return known.drop("to_spread")
+        better = compared.where("hops IS NULL OR offer < hops").selectExpr("node", "offer AS hops")
+        lowered, found = materialise_measured(better, nodes="count(*)")
+        if not found["nodes"]:
+            return summarise(known, by="node", hops="min(hops)")
+        known = known.union(lowered)

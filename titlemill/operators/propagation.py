@@ -4,66 +4,34 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.operators.components import both_ways
+from titlemill.operators.grouping import summarise
+from titlemill.operators.skew import join_per_key
 from titlemill.storage.workspace import discard, materialise, materialise_measured
 
 # The links of one node are cut into slices of about this many, which go to different tasks.
-SLICE_LINKS = 100_000
+SLICE_LINKS = 10_000
 # A node with more neighbours than this shares its vote among them, so hubs cannot flood the graph.
 FULL_VOTE_DEGREE = 20
 
 
-@contextmanager
-def _sender(links: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that joins rows of ``node`` and ``degree`` with the node's link targets.
-
-    The links are shuffled once and kept partitioned, so a pass moves only the far fewer node rows.
-    """
-    slices = f"(coalesce(degree, 0) div {SLICE_LINKS} + 1)"
-    wide = degrees.where(f"degree >= {SLICE_LINKS}").select("node", "degree")
-    placed = (
-        links.toDF("node", "target")
-        .join(wide, "node", "left")
-        .selectExpr("node", "target", f"pmod(xxhash64(target), {slices}) AS slice")
-        .repartition("node", "slice")
-        .sortWithinPartitions("node", "slice")
-        .persist()
-    )
-
-    def send(nodes: DataFrame) -> DataFrame:
-        per_slice = nodes.selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS slice")
-        return placed.join(per_slice, ["node", "slice"])
-
-    try:
-        yield send
-    finally:
-        placed.unpersist()
-
-
 def page_rank(nodes: DataFrame, links: DataFrame, passes: int = 10, damping: float = 0.85) -> DataFrame:
     """Each ``node``'s ``score`` after a fixed number of passes. Scores start at 1 and keep their sum.
 
     What nodes without links hold is shared among all nodes.
     """
     ends = nodes.selectExpr("node", "0 AS links").union(links.selectExpr("source", "1"))
-    stranded = F.expr("sum(IF(degree = 0, score, 0))")
-    start, totals = materialise_measured(
-        ends.groupBy("node").agg(F.expr("sum(links) AS degree"), F.expr("1D AS score")),
-        nodes=F.expr("count(*)"),
-        stranded=stranded,
-    )
-    scores, size = start, totals["nodes"]
+    stranded = "coalesce(avg(IF(degree = 0, score, 0)), 0)"
+    start, now = materialise_measured(summarise(ends, by="node", degree="sum(links)", score="1D"), stranded=stranded)
+    scores, all_nodes = start, start.selectExpr("node", "degree", "0D")
     with _sender(links, start) as send:
-        for _ in range(passes if size else 0):
-            base = 1 - damping + damping * totals["stranded"] / size
+        for _ in range(passes):
             shares = send(scores).selectExpr("target AS node", "0L AS links", "score / degree AS share")
-            received = shares.union(start.selectExpr("node", "degree", "0D")).groupBy("node").agg(
-                F.expr("sum(links) AS degree"), F.expr(f"{base!r}D + {damping!r}D * sum(share) AS score")
-            )
+            score = f"{1 - damping!r}D + {damping!r}D * (sum(share) + {now['stranded']!r}D)"
+            received = summarise(shares.union(all_nodes), by="node", degree="sum(links)", score=score)
             previous = scores
-            scores, totals = materialise_measured(received, stranded=stranded)
+            scores, now = materialise_measured(received, stranded=stranded)
             if previous is not start:
                 discard(previous)
     return scores.drop("degree")
@@ -78,25 +46,50 @@ def propagate_labels(links: DataFrame, max_passes: int = 12, settled: float = 0.
     """
     with_self = both_ways(links).selectExpr("source", "explode(array(target, source)) AS target")
     edges = materialise(with_self.distinct())
-    start = edges.groupBy("source").count().selectExpr("source AS node", "count AS degree", "source AS label")
-    vote = f"{10**12}L div greatest(degree, {FULL_VOTE_DEGREE})"
-    labels = start
+    labels = start = summarise(edges, by="source AS node", degree="count(*)", label="source")
     with _sender(edges, start) as send:
         for _ in range(max_passes):
-            tallies = send(labels).groupBy("target", "label").agg(
-                F.expr(f"sum({vote}) AS votes"),
-                F.expr("count(*) AS voters"),
-                F.expr("max(IF(node = target, label, NULL)) AS old_label"),
+            tallies = summarise(
+                send(labels),
+                by=["target", "label"],
+                votes=f"sum({10**12}L div greatest(degree, {FULL_VOTE_DEGREE}))",
+                voters="count(*)",
+                old_label="max(IF(node = target, label, NULL))",
             )
-            elected = tallies.groupBy(F.expr("target AS node")).agg(
-                F.expr("sum(voters) AS degree"),
-                F.expr("min(struct(-votes, label)).label AS label"),
-                F.expr("max(old_label) AS old_label"),
+            elected = summarise(
+                tallies,
+                by="target AS node",
+                degree="sum(voters)",
+                label="min(struct(-votes, label)).label",
+                old_label="max(old_label)",
             )
             previous = labels
-            labels, now = materialise_measured(elected, changed=F.expr("avg(int(label != old_label))"))
+            labels, now = materialise_measured(elected, changed="coalesce(avg(int(label != old_label)), 0)")
             if previous is not start:
                 discard(previous)
-            if (now["changed"] or 0) <= settled:
+            if now["changed"] <= settled:
                 break
     return labels.select("node", "label")
+
+
+@contextmanager
+def _sender(links: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins rows of ``node`` and ``degree`` with the node's link targets.
+
+    The links are shuffled once and kept partitioned, so a pass moves only the far fewer node rows.
+    """
+    slices = f"(coalesce(degree, 0) div {SLICE_LINKS} + 1)"
+    wide = degrees.where(f"degree >= {SLICE_LINKS}").select("node", "degree")
+    sliced = join_per_key(links.toDF("node", "target"), wide, "node", "left").selectExpr(
+        "node", "target", f"pmod(xxhash64(target), {slices}) AS slice"
+    )
+    placed = sliced.repartition("node", "slice").sortWithinPartitions("node", "slice").persist()
+
+    def send(nodes: DataFrame) -> DataFrame:
+        per_slice = nodes.selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS slice")
+        return placed.join(per_slice, ["node", "slice"])
+
+    try:
+        yield send
+    finally:
+        placed.unpersist()

@@ -7,8 +7,7 @@ Neither do joins between stored tables, whose oversized partitions adaptive exec
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 MAX_ORDER_BLOCKS = 4096
 
@@ -35,49 +34,48 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
-def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], limit: int) -> DataFrame:
+def top_per_key(rows: DataFrame, key: str, order: str, limit: int) -> DataFrame:
     """The first rows of each key, numbered from 1 in ``place``.
 
     Spark applies a constant limit on ``row_number`` before the shuffle too, so a hot key sends at
     most ``limit`` rows from each task.
     """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {int(limit)}")
+    placed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place")
+    return placed.where(f"place <= {int(limit)}")
 
 
-def with_order_block(rows: DataFrame, position: Column, blocks: int | None = None) -> DataFrame:
+def with_order_block(rows: DataFrame, position: str, blocks: int | None = None) -> DataFrame:
     """Add ``block``, which rises with a numeric position and cuts the rows into even shares.
 
     A window over a key and its block sees a stretch of the key's rows, not all of them. The bounds
-    are quantiles, by default as many as there are shuffle partitions.
+    are quantiles, by default several for each shuffle partition.
     """
     if blocks is None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(max(partitions, 2), MAX_ORDER_BLOCKS)
-    placed = rows.withColumn("_position", position.cast("double"))
+        blocks = min(4 * partitions, MAX_ORDER_BLOCKS)
+    placed = rows.selectExpr("*", f"double({position}) AS _position")
     shares = ", ".join(f"{step / blocks}D" for step in range(1, blocks))
-    bounds = placed.selectExpr(f"percentile_approx(_position, array({shares}))").collect()[0][0]
+    bounds = placed.selectExpr(f"percentile_approx(_position, array({shares}), {10 * blocks})").collect()[0][0]
     splits = [float("-inf"), *sorted(set(bounds or [0.0])), float("inf")]
     cutter = Bucketizer(splits=splits, inputCol="_position", outputCol="block")
-    return cutter.transform(placed).drop("_position")
+    return cutter.transform(placed).selectExpr("* EXCEPT (_position, block)", "int(block) AS block")
 
 
-def with_next(
-    blocked: DataFrame, key: str, order: Sequence[str], value: Column, name: str
-) -> DataFrame:
-    """``lead(value)`` within each key, for rows from ``with_order_block``.
+def with_next(blocked: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``next``, which is ``lead(value)`` within each key, to rows from ``with_order_block``.
 
     Most rows find the next one in their own block. Only the first and the last row of each block
     meet in a window over the whole key.
     """
-    within = Window.partitionBy(key, "block").orderBy(*order)
-    marked = blocked.withColumns(
-        {
-            name: F.lead(value).over(within),
-            "_opens": F.row_number().over(within) == 1,
-            "_closes": F.lead("block").over(within).isNull(),
-        }
+
+    def over(block: str) -> str:
+        return f"OVER (PARTITION BY {key}, {block} ORDER BY {', '.join(order)})"
+
+    marked = blocked.selectExpr(
+        "*",
+        f"lead({value}) {over('block')} AS _next",
+        f"lag(block) {over('block')} IS NULL AS _opens",
+        f"lead(block) {over('block')} IS NULL AS _closes",
     )
-    across = Window.partitionBy(key, F.expr("IF(_opens OR _closes, NULL, block)")).orderBy(*order)
-    following = F.when(F.col("_closes"), F.lead(value).over(across)).otherwise(F.col(name))
-    return marked.withColumn(name, following).drop("_opens", "_closes")
+    across = over("IF(_opens OR _closes, NULL, block)")
+    return marked.selectExpr(*blocked.columns, f"IF(_closes, lead({value}) {across}, _next) AS next")

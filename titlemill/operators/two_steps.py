@@ -1,13 +1,15 @@
 """For each node, the nodes that the most two-link paths lead to. The counts are exact."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key, top_per_key
 from titlemill.storage.workspace import materialise
 
 HUB_LINKS = 200
 
+_RANKING = "paths DESC, target"
+
 
 def most_connected(links: DataFrame, top: int, hub_links: int = HUB_LINKS) -> DataFrame:
     """Per ``source``, the ``top`` other nodes that it has no link to, by ``paths`` and then by id.
@@ -15,23 +17,18 @@ def most_connected(links: DataFrame, top: int, hub_links: int = HUB_LINKS) -> Da
     Paths through an ordinary node are simply listed. A hub, with more than ``hub_links`` links out,
     would multiply them by all its links in, so paths through hubs are counted without being listed.
     """
-    degrees = links.groupBy("source").agg(F.expr("count(*) AS degree"))
-    hubs = degrees.where(f"degree > {hub_links}")
-    if hubs.isEmpty():
+    degrees = summarise(links, by="source", degree="count(*)")
+    if degrees.where(f"degree > {hub_links}").isEmpty():
         counted = _count_paths(links, links)
     else:
         counted = _count_paths_around_hubs(links, materialise(degrees), top, hub_links)
     unlinked = counted.where("source != target").join(links, ["source", "target"], "left_anti")
-    return top_per_key(unlinked, "source", _ranking(), top)
-
-
-def _ranking() -> list:
-    return [F.desc("paths"), "target"]
+    return top_per_key(unlinked, "source", _RANKING, top)
 
 
 def _count_paths(first_links: DataFrame, links: DataFrame) -> DataFrame:
     paths = first_links.toDF("source", "middle").join(links.toDF("middle", "target"), "middle")
-    return paths.groupBy("source", "target").agg(F.expr("count(*) AS paths"))
+    return summarise(paths, by=["source", "target"], paths="count(*)")
 
 
 def _count_paths_around_hubs(links: DataFrame, degrees: DataFrame, top: int, hub_links: int) -> DataFrame:
@@ -47,7 +44,7 @@ def _count_paths_around_hubs(links: DataFrame, degrees: DataFrame, top: int, hub
     is_shared = f"to_hub IS NOT NULL AND degree <= {hub_links}"
 
     hub_sets = materialise(
-        marked.where(is_shared).groupBy("source", "degree").agg(F.expr("sort_array(collect_list(target)) AS hubs"))
+        summarise(marked.where(is_shared), by=["source", "degree"], hubs="sort_array(collect_list(target))")
     )
     set_links = hub_sets.select("hubs").distinct().selectExpr("hubs", "explode(hubs)")
     shared = materialise(_count_paths(set_links, links).withColumnRenamed("source", "hubs"))
@@ -58,7 +55,7 @@ def _count_paths_around_hubs(links: DataFrame, degrees: DataFrame, top: int, hub
         .join(shared.withColumnRenamed("paths", "hub_paths"), ["hubs", "target"], "left")
         .selectExpr("source", "target", "paths + coalesce(hub_paths, 0) AS paths")
     )
-    heads = top_per_key(shared, "hubs", _ranking(), hub_links + 1 + top)
+    heads = top_per_key(shared, "hubs", _RANKING, hub_links + 1 + top)
     through_hubs = join_per_key(hub_sets, heads, "hubs").where(f"place <= degree + 1 + {top}")
     both = topped_up.union(through_hubs.select(*topped_up.columns))
-    return both.groupBy("source", "target").agg(F.expr("max(paths) AS paths"))
+    return summarise(both, by=["source", "target"], paths="max(paths)")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.functions.numbers import rounded_mean_sql
+from titlemill.functions.numbers import rounded_mean
+from titlemill.functions.quoting import sql_text
 from titlemill.functions.text import title_key
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import top_per_key
 from titlemill.plans.analysis.views import MANAGER, TOP
 from titlemill.sources.datasets import PAIR
@@ -16,25 +18,24 @@ MAX_TOP = 10_000
 def relation_counts(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
     """Per job title: its child rows, its distinct related titles, and the titles that list it."""
     pairs = related_titles.groupBy(*PAIR).count().join(job_titles.select("job_title"), "job_title")
-    ends = pairs.selectExpr(
-        "inline(array(named_struct('job_title', job_title, 'rows', count), "
-        "named_struct('job_title', related_title, 'rows', 0L)))"
-    )
-    tallies = ends.groupBy("job_title").agg(
-        F.expr("sum(rows) AS related_rows"),
-        F.expr("count_if(rows > 0) AS distinct_related"),
-        F.expr("count_if(rows = 0) AS listed_by"),
+    tallies = summarise(
+        pairs.selectExpr("stack(2, job_title, count, related_title, 0L) AS (job_title, rows)"),
+        by="job_title",
+        related_rows="sum(rows)",
+        distinct_related="count_if(rows > 0)",
+        listed_by="count_if(rows = 0)",
     )
     return job_titles.join(tallies, "job_title", "left").fillna(0, tallies.columns[1:])
 
 
 def mean_count_of_listers(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
     """Per related title: the rows and titles that list it, and their mean profile count."""
-    pairs = related_titles.groupBy(*PAIR).count().join(job_titles, "job_title")
-    return pairs.groupBy("related_title").agg(
-        F.expr("sum(count) AS pair_rows"),
-        F.expr("count(*) AS titles"),
-        F.expr(f"{rounded_mean_sql('pdl_count', weight='count')} AS avg_pdl_count"),
+    return summarise(
+        related_titles.groupBy(*PAIR).count().join(job_titles, "job_title"),
+        by="related_title",
+        pair_rows="sum(count)",
+        titles="count(*)",
+        avg_pdl_count=rounded_mean("pdl_count", weight="count"),
     )
 
 
@@ -48,7 +49,7 @@ def most_carried(job_titles: DataFrame, related_titles: DataFrame, top: int = TO
     leaders = job_titles.orderBy(F.desc("pdl_count"), "job_title").limit(top)
     children = related_titles.join(F.broadcast(leaders), "job_title")
     rows = leaders.selectExpr("*", "0 AS n").union(children.selectExpr(*leaders.columns, "1"))
-    counted = rows.groupBy("job_title", "pdl_count").agg(F.expr("sum(n) AS related_rows"))
+    counted = summarise(rows, by=["job_title", "pdl_count"], related_rows="sum(n)")
     ranking = counted.selectExpr("sort_array(collect_list(struct(-bigint(pdl_count), *))) AS ranking")
     return ranking.selectExpr("posexplode(ranking) AS (n, title)").selectExpr(
         "n + 1 AS place", "title.job_title", "title.pdl_count", "title.related_rows"
@@ -57,9 +58,11 @@ def most_carried(job_titles: DataFrame, related_titles: DataFrame, top: int = TO
 
 def titles_listing(job_titles: DataFrame, related_titles: DataFrame, word: str = MANAGER) -> DataFrame:
     """The job titles with a related title that contains a word, and whether one is just that word."""
-    related = F.col("related_title")
-    matches = related_titles.where(related.contains(word)).groupBy("job_title").agg(
-        F.count_distinct(related).alias("matches"), F.bool_or(related == word).alias("lists_exact")
+    matches = summarise(
+        related_titles.where(f"contains(related_title, {sql_text(word)})"),
+        by="job_title",
+        matches="count(DISTINCT related_title)",
+        lists_exact=f"bool_or(related_title = {sql_text(word)})",
     )
     return job_titles.join(matches, "job_title")
 
@@ -70,9 +73,9 @@ def unknown_related(job_titles: DataFrame, related_titles: DataFrame) -> DataFra
     ``listed_by`` counts the titles that list it, with or without a parent row.
     """
     known = job_titles.select("job_title")
-    listed = related_titles.groupBy("related_title").agg(F.expr("count(DISTINCT job_title) AS listed_by"))
+    listed = summarise(related_titles, by="related_title", listed_by="count(DISTINCT job_title)")
     unknown = listed.join(known.toDF("related_title"), "related_title", "left_anti")
-    keyed = unknown.withColumn("key", title_key(F.col("related_title")))
+    keyed = unknown.selectExpr("*", f"{title_key('related_title')} AS key")
     return keyed.join(known.toDF("clean_match"), F.expr("key = clean_match"), "left").drop("key")
 
 
@@ -80,7 +83,5 @@ def best_related(job_titles: DataFrame, related_titles: DataFrame, top: int = 3)
     """Per job title, those other job titles in its list that the most profiles carry."""
     pairs = related_titles.where("job_title != related_title").select(*PAIR).distinct()
     counted = pairs.join(job_titles.toDF("related_title", "related_pdl_count"), "related_title")
-    best = top_per_key(counted, "job_title", [F.desc("related_pdl_count"), "related_title"], top)
-    return best.join(job_titles, "job_title").select(
-        "job_title", "place", "related_title", "related_pdl_count"
-    )
+    best = top_per_key(counted, "job_title", "related_pdl_count DESC, related_title", top)
+    return best.join(job_titles, "job_title").select("job_title", "place", "related_title", "related_pdl_count")

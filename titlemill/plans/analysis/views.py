@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from titlemill.functions.numbers import rounded_mean_sql
+from titlemill.functions.numbers import rounded_mean
+from titlemill.functions.quoting import sql_name, sql_text
 from titlemill.plans.warehouse.model import Warehouse
-from titlemill.storage.catalog import sql_name, sql_text
 
 TOP_RELATED_TITLES = "top_related_titles"
 TITLE_PDL_COUNT = "title_pdl_count"
@@ -30,7 +30,7 @@ _MOST_RELATED = """
     LIMIT {top}
 """
 _MEAN_OF_LISTERS = f"""
-    SELECT {rounded_mean_sql("pdl_count")} AS avg_pdl_count
+    SELECT {rounded_mean("pdl_count")} AS avg_pdl_count
     FROM {{namespace}}.related_titles
     JOIN {{namespace}}.job_titles USING (job_title)
     WHERE related_title = {{related_title}}

@@ -1,18 +1,17 @@
 """Turn the lines of each delivery into staging rows, and account for every line on the way."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.functions.text import NO_DATA, is_present
-from titlemill.operators.merge import first_value, merge_titles
+from titlemill.operators.grouping import first_value, summarise
+from titlemill.operators.merge import merge_titles
 from titlemill.plans.cleaning.lines import cleaned
+from titlemill.sources.datasets import LINE_KEY
 from titlemill.storage.tables import Snapshot, Table, TableSet
 
 _TITLE_OF_FILE = {"file_id": "bigint", "title": "string"}
 
-MERGED_TITLES = Table(
-    "merged_titles", {**_TITLE_OF_FILE, "pdl_count": "int", "top_related_titles": "array<string>"}
-)
+MERGED_TITLES = Table("merged_titles", {**_TITLE_OF_FILE, "pdl_count": "int", "top_related_titles": "array<string>"})
 UNCOUNTED_TITLES = Table(
     "uncounted_titles", {**_TITLE_OF_FILE, "lines": "bigint", "first_line_no": "int", "reason": "string"}
 )
@@ -20,7 +19,7 @@ UNCOUNTED_TITLES = Table(
 
 def merged_deliveries(title_rows: DataFrame) -> DataFrame:
     """One row per file and clean title. Repeated rows change neither the first count nor the set."""
-    return merge_titles(cleaned(title_rows), within=["file_id"]).drop("lines")
+    return merge_titles(cleaned(title_rows), within=["file_id"], order="line_no").drop("lines")
 
 
 def stage_deliveries(title_rows: DataFrame, tables: TableSet) -> Snapshot:
@@ -30,62 +29,51 @@ def stage_deliveries(title_rows: DataFrame, tables: TableSet) -> Snapshot:
 
 def stage_counted_titles(title_rows: DataFrame, tables: TableSet) -> Snapshot:
     """Publish the merged titles that have a count, and quarantine the others with the reason."""
-    return tables.replace(
-        {
-            MERGED_TITLES: merged_deliveries(title_rows).where("pdl_count IS NOT NULL"),
-            UNCOUNTED_TITLES: uncounted_titles(title_rows),
-        }
-    )
+    counted = merged_deliveries(title_rows).where("pdl_count IS NOT NULL")
+    return tables.replace({MERGED_TITLES: counted, UNCOUNTED_TITLES: uncounted_titles(title_rows)})
 
 
 def uncounted_titles(title_rows: DataFrame) -> DataFrame:
     """The titles for which no line of a file has a valid count: it is ``missing`` or ``invalid``."""
-    lines = cleaned(title_rows, is_present(F.col("pdl_count")).alias("has_cell"))
-    merged = lines.groupBy("file_id", "title").agg(
-        F.expr("count(pdl_count) AS counts"),
-        F.expr("count(DISTINCT IF(pdl_count IS NULL, line_no, NULL)) AS lines"),
-        F.expr("min(line_no) AS first_line_no"),
-        F.expr("IF(bool_or(has_cell), 'invalid', 'missing') AS reason"),
+    merged = summarise(
+        cleaned(title_rows, f"{is_present('pdl_count')} AS has_cell"),
+        by=["file_id", "title"],
+        counts="count(pdl_count)",
+        lines="count(DISTINCT IF(pdl_count IS NULL, line_no, NULL))",
+        first_line_no="min(line_no)",
+        reason="IF(bool_or(has_cell), 'invalid', 'missing')",
     )
     return merged.where("counts = 0").drop("counts")
 
 
 def conflicting_counts(title_rows: DataFrame) -> DataFrame:
     """The titles to which one file gives different counts, of which the merge keeps the first."""
-    counts = cleaned(title_rows).groupBy("file_id", "title", "pdl_count").agg(
-        F.expr("min(line_no) AS line_no")
-    )
-    merged = counts.groupBy("file_id", "title").agg(
-        first_value("pdl_count", "line_no").alias("kept_count"),
-        F.expr("min(pdl_count) AS min_count"),
-        F.expr("max(pdl_count) AS max_count"),
-        F.expr("count(pdl_count) AS distinct_counts"),
-    )
-    return merged.where("distinct_counts > 1")
+    counts = summarise(cleaned(title_rows), by=["file_id", "title", "pdl_count"], line_no="min(line_no)")
+    return summarise(
+        counts,
+        by=["file_id", "title"],
+        kept_count=first_value("pdl_count", "line_no"),
+        min_count="min(pdl_count)",
+        max_count="max(pdl_count)",
+        distinct_counts="count(pdl_count)",
+    ).where("distinct_counts > 1")
 
 
 def reconciliation(title_rows: DataFrame) -> DataFrame:
     """Per file, how the rows received dwindle to lines, titles, and parent and child rows."""
     rows = cleaned(title_rows)
-    lines = rows.groupBy("file_id", "line_no").agg(
-        F.expr("count(*) AS copies"), F.expr(f"bool_or(title = '{NO_DATA}') AS no_data")
-    )
-    received = lines.groupBy("file_id").agg(
-        F.expr("sum(copies) AS rows_received"),
-        F.expr("count(*) AS lines"),
-        F.expr("count_if(no_data) AS no_data_lines"),
-    )
-    pairs = (
-        rows.selectExpr("file_id", "title", "pdl_count", "explode_outer(related) AS related_title")
-        .groupBy("file_id", "title", "related_title")
-        .agg(F.expr("count(pdl_count) AS counts"))
-    )
-    titles = pairs.groupBy("file_id", "title").agg(
-        F.expr("sum(counts) > 0 AS counted"), F.expr("count(related_title) AS children")
+    lines = summarise(rows, by=LINE_KEY, copies="count(*)", no_data=f"bool_or(title = '{NO_DATA}')")
+    received = summarise(
+        lines, by="file_id", rows_received="sum(copies)", lines="count(*)", no_data_lines="count_if(no_data)"
     )
-    loadable = titles.groupBy("file_id").agg(
-        F.expr("count(*) AS titles"),
-        F.expr("count_if(counted) AS parent_rows"),
-        F.expr("sum(IF(counted, children, 0)) AS child_rows"),
+    cells = rows.selectExpr("*", "explode_outer(related) AS related_title")
+    pairs = summarise(cells, by=["file_id", "title", "related_title"], counts="count(pdl_count)")
+    titles = summarise(pairs, by=["file_id", "title"], counted="sum(counts) > 0", children="count(related_title)")
+    loadable = summarise(
+        titles,
+        by="file_id",
+        titles="count(*)",
+        parent_rows="count_if(counted)",
+        child_rows="sum(IF(counted, children, 0))",
     )
     return received.join(loadable, "file_id")

@@ -1,7 +1,6 @@
 """Delivered lines (``title_rows``) in the forms that the jobs of this area start from."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from titlemill.functions.text import related_list
 from titlemill.operators.merge import ColumnRoles, clean_lines
@@ -9,22 +8,20 @@ from titlemill.sources.datasets import LINE_KEY, LIST_CELLS
 
 TITLE_FILE_ROLES = ColumnRoles(title="title", count="pdl_count", lists=LIST_CELLS, order=LINE_KEY)
 
+# The list of a raw row: its list cells in column order, cleaned, without the missing ones.
+RELATED_CELLS = related_list(f"array({', '.join(LIST_CELLS)})")
 
-def cleaned(title_rows: DataFrame, *keep: str | Column) -> DataFrame:
+
+def cleaned(title_rows: DataFrame, *keep: str) -> DataFrame:
     """Each row's key, clean ``title``, valid ``pdl_count`` and ``related`` list. Repeats stay."""
     return clean_lines(title_rows, TITLE_FILE_ROLES, keep=[*LINE_KEY, *keep])
 
 
-def related_cells() -> Column:
-    """The list of a raw row: its list cells in column order, cleaned, without the missing ones."""
-    return related_list(F.expr(f"array({', '.join(LIST_CELLS)})"))
-
-
-def each_line_once(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def each_line_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The key and some columns of every line. Copies are equal, so only these need be shuffled."""
-    return rows.select(*LINE_KEY, *columns).distinct()
+    return rows.selectExpr(*LINE_KEY, *columns).distinct()
 
 
 def folded_lists(title_rows: DataFrame) -> DataFrame:
     """Every line with its ten list cells folded into the one list ``top_related_titles``."""
-    return each_line_once(title_rows, related_cells().alias("top_related_titles"))
+    return each_line_once(title_rows, f"{RELATED_CELLS} AS top_related_titles")

@@ -1,20 +1,19 @@
 """Which titles the deliveries connect, and how often."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from titlemill.plans.cleaning.lines import cleaned, each_line_once, related_cells
+from titlemill.operators.grouping import summarise
+from titlemill.plans.cleaning.lines import RELATED_CELLS, cleaned, each_line_once
+from titlemill.sources.datasets import PAIR
 from titlemill.storage.workspace import materialise
 
 
 def attested_pairs(title_rows: DataFrame) -> DataFrame:
     """The distinct pairs of job title and related title, with their numbers of lines and files."""
-    lines = each_line_once(cleaned(title_rows), "title", F.expr("array_distinct(related) AS related"))
-    mentions = lines.selectExpr("title AS job_title", "explode(related) AS related_title", "file_id")
-    per_file = mentions.groupBy("job_title", "related_title", "file_id").count()
-    return per_file.groupBy("job_title", "related_title").agg(
-        F.expr("sum(count) AS lines"), F.expr("count(*) AS files")
-    )
+    lines = each_line_once(cleaned(title_rows), "title AS job_title", "related")
+    mentions = lines.selectExpr("*", "explode(array_distinct(related)) AS related_title")
+    per_file = summarise(mentions, by=[*PAIR, "file_id"], lines="count(*)")
+    return summarise(per_file, by=PAIR, lines="sum(lines)", files="count(*)")
 
 
 def co_listed(title_rows: DataFrame, min_lines: int = 3) -> DataFrame:
@@ -23,15 +22,15 @@ def co_listed(title_rows: DataFrame, min_lines: int = 3) -> DataFrame:
     Pairs are made within a row, from its ten cells, so the work is linear in the lines. A title
     paired with itself counts its own lines in the same pass.
     """
-    listed = F.sort_array(F.array_distinct(F.array_remove(related_cells(), ""))).alias("listed")
-    firsts = each_line_once(title_rows, listed).selectExpr("listed", "posexplode(listed) AS (n, title_a)")
+    lines = each_line_once(title_rows, f"sort_array(array_distinct(array_remove({RELATED_CELLS}, ''))) AS listed")
+    firsts = lines.selectExpr("listed", "posexplode_outer(listed) AS (n, title_a)")
     pairs = firsts.selectExpr("title_a", "explode(slice(listed, n + 1, size(listed))) AS title_b")
     frequent = materialise(pairs.groupBy("title_a", "title_b").count().where(f"count >= {min_lines}"))
 
     alone = frequent.where("title_a = title_b").select("title_a", "count")
-    together = frequent.where("title_a != title_b")
     return (
-        together.join(alone.toDF("title_a", "lines_a"), "title_a")
+        frequent.where("title_a != title_b")
+        .join(alone.toDF("title_a", "lines_a"), "title_a")
         .join(alone.toDF("title_b", "lines_b"), "title_b")
         .selectExpr("title_a", "title_b", "count AS lines_both", "lines_a", "lines_b")
     )

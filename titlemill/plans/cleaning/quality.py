@@ -1,10 +1,10 @@
 """What cleaning does to the delivered lines, and how complete and how repetitive they are."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from titlemill.functions.identity import values_uuid
+from titlemill.functions.identity import as_uuid, row_hash
 from titlemill.functions.text import NO_DATA, clean_title, is_blank, is_present, spelling, title_key
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.cleaning.lines import each_line_once
 from titlemill.sources.datasets import LINE_KEY, TEXT_CELLS
@@ -14,68 +14,51 @@ _CELL_CLASSES = ("null_cells", "marker_cells", "blank_cells", "filled_cells")
 
 def cleaned_forms(title_rows: DataFrame) -> DataFrame:
     """Every distinct raw title with its clean form and its lines. Each is cleaned only once."""
-    raw_titles = each_line_once(title_rows, F.expr("title AS raw_title")).groupBy("raw_title").count()
-    return raw_titles.select(
-        "raw_title", clean_title(F.col("raw_title")).alias("title"), F.expr("count AS lines")
-    )
+    raw_titles = summarise(each_line_once(title_rows, "title"), by="title AS raw_title", lines="count(*)")
+    return raw_titles.selectExpr("raw_title", f"{clean_title('raw_title')} AS title", "lines")
 
 
 def collisions(title_rows: DataFrame) -> DataFrame:
     """The clean titles that stand for several spellings, such as ``c`` for ``c++`` and ``c#``."""
-    title = F.col("title")
-    spelt = each_line_once(title_rows.where(is_present(title)), spelling(title).alias("spelling"))
-    merged_as = F.coalesce(title_key(F.col("spelling")), F.lit(NO_DATA)).alias("title")
-    merged = (
-        spelt.groupBy("spelling")
-        .count()
-        .groupBy(merged_as)
-        .agg(
-            F.expr("count(*) AS spellings"),
-            F.expr("sum(count) AS lines"),
-            F.expr("min(struct(-count, spelling)).spelling AS top_spelling"),
-            F.expr("max(count) AS top_lines"),
-        )
-    )
-    return merged.where("spellings > 1")
+    spelt = each_line_once(title_rows.where(is_present("title")), f"{spelling('title')} AS spelling")
+    return summarise(
+        spelt.groupBy("spelling").count(),
+        by=f"coalesce({title_key('spelling')}, '{NO_DATA}') AS title",
+        spellings="count(*)",
+        lines="sum(count)",
+        top_spelling="min(struct(-count, spelling)).spelling",
+        top_lines="max(count)",
+    ).where("spellings > 1")
 
 
 def cell_profile(title_rows: DataFrame) -> DataFrame:
     """Per text column, how many cells are null, missing-value markers, blank or filled."""
 
-    def cell_class(cell: Column) -> Column:
-        return F.when(cell.isNull(), 0).when(~is_present(cell), 1).when(is_blank(cell), 2).otherwise(3)
-
-    # A line is reduced to one digit per cell before copies are dropped, so no text is shuffled.
-    pattern = F.array_join(F.transform(_text_cells(), cell_class).cast("array<string>"), "")
-    patterns = each_line_once(title_rows, pattern.alias("pattern")).groupBy("pattern").count()
+    def class_of(cell: str) -> str:
+        return f"CASE WHEN {cell} IS NULL THEN 0 WHEN NOT {is_present(cell)} THEN 1 WHEN {is_blank(cell)} THEN 2 ELSE 3 END"
 
-    def tallies(position: int, name: str) -> str:
+    def tallies(n: int, name: str) -> str:
         sums = (
-            f"coalesce(sum(count) FILTER (WHERE substr(pattern, {position}, 1) = '{digit}'), 0) AS {label}"
+            f"coalesce(sum(count) FILTER (WHERE shiftright(pattern, {2 * n}) % 4 = {digit}), 0) AS {label}"
             for digit, label in enumerate(_CELL_CLASSES)
         )
         return f"struct('{name}' AS column_name, {', '.join(sums)})"
 
-    columns = ", ".join(tallies(position, name) for position, name in enumerate(TEXT_CELLS, start=1))
+    # A line is reduced to two bits per cell before copies are dropped, so no text is shuffled.
+    pattern = " + ".join(f"shiftleft({class_of(name)}, {2 * n})" for n, name in enumerate(TEXT_CELLS))
+    patterns = each_line_once(title_rows, f"{pattern} AS pattern").groupBy("pattern").count()
+    columns = ", ".join(tallies(n, name) for n, name in enumerate(TEXT_CELLS))
     return patterns.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
 
 
 def hashed_lines(title_rows: DataFrame) -> DataFrame:
     """Every line with the hash of its cells, the lines that share it, and whether it is their first."""
-    values = F.transform(_text_cells(), lambda cell: F.when(is_present(cell), cell))
-    lines = each_line_once(title_rows, F.coalesce(values_uuid(values), F.lit("")).alias("row_id"))
-    repeated = (
-        lines.groupBy("row_id")
-        .agg(F.expr("count(*) AS copies"), F.expr("min(struct(file_id, line_no)) AS first_line"))
-        .where("copies > 1")
-    )
-    return join_per_key(lines, repeated, "row_id", "left").selectExpr(
+    values = ", ".join(f"IF({is_present(name)}, {name}, NULL)" for name in TEXT_CELLS)
+    lines = each_line_once(title_rows, f"{row_hash(f'array({values})')} AS digest")
+    shared = summarise(lines, by="digest", copies="count(*)", first_line="min(struct(file_id, line_no))")
+    return join_per_key(lines, shared.where("copies > 1"), "digest", "left").selectExpr(
         *LINE_KEY,
-        "row_id",
+        f"{as_uuid('digest')} AS row_id",
         "coalesce(copies, 1) AS copies",
         "coalesce(first_line = struct(file_id, line_no), true) AS is_first",
     )
-
-
-def _text_cells() -> Column:
-    return F.expr(f"array({', '.join(TEXT_CELLS)})")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.functions.text import valid_count
 from titlemill.functions.times import utc_date
-from titlemill.plans.cleaning.lines import cleaned, each_line_once, related_cells
+from titlemill.operators.grouping import summarise
+from titlemill.plans.cleaning.lines import RELATED_CELLS, cleaned, each_line_once
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
 
@@ -26,24 +26,24 @@ def distinct_titles_by_day(title_rows: DataFrame) -> DataFrame:
 
     The row with a null ``day`` covers all days. It is the union of the daily sketches.
     """
-    lines = cleaned(title_rows, utc_date(F.col("landed_at")).alias("day"))
-    cells = lines.selectExpr("day", "title", "posexplode_outer(related) AS (n, related_title)")
-    opens_line = "coalesce(n, 0) = 0"
     # Values are hashed first, because a sketch would skip the empty string.
-    days = cells.groupBy("day").agg(
-        F.expr(f"count_if({opens_line}) AS received"),
-        F.hll_sketch_agg(F.expr(f"IF({opens_line}, xxhash64(title), NULL)"), _DISTINCT_PRECISION).alias(
-            "titles"
-        ),
-        F.hll_sketch_agg(F.expr("IF(n >= 0, xxhash64(related_title), NULL)"), _DISTINCT_PRECISION).alias(
-            "related"
+    cells = cleaned(title_rows, f"{utc_date('landed_at')} AS day").selectExpr(
+        "day", "xxhash64(title) AS title", "posexplode_outer(related) AS (n, related_title)"
+    )
+    opens_line = "coalesce(n, 0) = 0"
+    days = summarise(
+        cells.selectExpr(
+            "day",
+            f"IF({opens_line}, title, NULL) AS title",
+            "IF(n >= 0, xxhash64(related_title), NULL) AS related_title",
         ),
+        by="day",
+        received="count(title)",
+        titles=f"hll_sketch_agg(title, {_DISTINCT_PRECISION})",
+        related=f"hll_sketch_agg(related_title, {_DISTINCT_PRECISION})",
     )
     overall = days.selectExpr(
-        "CAST(NULL AS date)",
-        "coalesce(sum(received), 0)",
-        "hll_union_agg(titles, true)",
-        "hll_union_agg(related, true)",
+        "date(NULL)", "coalesce(sum(received), 0)", "hll_union_agg(titles, true)", "hll_union_agg(related, true)"
     )
     return days.union(overall).selectExpr(
         "day",
@@ -55,7 +55,7 @@ def distinct_titles_by_day(title_rows: DataFrame) -> DataFrame:
 
 def count_quantiles(title_rows: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of the lines' valid counts, and the exact number ``n`` of these."""
-    counts = each_line_once(title_rows, valid_count(F.col("pdl_count")).alias("pdl_count"))
+    counts = each_line_once(title_rows, f"{valid_count('pdl_count')} AS pdl_count")
     shares = ", ".join(f"{percent / 100}D" for percent in percentiles)
     summary = counts.selectExpr(
         "count(pdl_count) AS n",
@@ -74,14 +74,14 @@ def frequent_related(title_rows: DataFrame, share: float = 0.0015) -> DataFrame:
     """
     if not 10 / _TRACKED_VALUES <= share <= 1:
         raise ValueError(f"share must lie between {10 / _TRACKED_VALUES} and 1")
-    mentions = title_rows.select(F.explode(related_cells()).alias("related_title"))
-    groups = (
-        mentions.selectExpr("related_title", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(related_title, {_TRACKED_VALUES}) AS sketch"),
-            F.expr("count(*) AS mentions"),
-        )
+    mentions = title_rows.selectExpr(
+        f"explode({RELATED_CELLS}) AS related_title", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
+    )
+    groups = summarise(
+        mentions,
+        by="merge_group",
+        sketch=f"approx_top_k_accumulate(related_title, {_TRACKED_VALUES})",
+        mentions="count(*)",
     )
     merged = groups.selectExpr(
         f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch", "sum(mentions) AS total_mentions"
@@ -89,7 +89,6 @@ def frequent_related(title_rows: DataFrame, share: float = 0.0015) -> DataFrame:
     # No more than this many values can reach the share, even with overestimated mentions.
     can_qualify = int(2 / share)
     estimates = merged.where("total_mentions > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {can_qualify})) AS (related_title, mentions)",
-        "total_mentions",
+        f"inline(approx_top_k_estimate(sketch, {can_qualify})) AS (related_title, mentions)", "total_mentions"
     )
     return estimates.where(f"mentions >= {share}D * total_mentions")

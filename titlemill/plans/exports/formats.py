@@ -25,7 +25,7 @@ def read_json_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame
 
 def write_text_dump(staged: DataFrame, folder: str) -> None:
     """Write staged rows to a new folder in the older, all-text form, with lists as array text."""
-    as_text = staged.withColumn("top_related_titles", to_array_text(F.col("top_related_titles")))
+    as_text = staged.withColumn("top_related_titles", F.expr(to_array_text("top_related_titles")))
     TEXT_EXPORT.conform(as_text).write.parquet(folder)
 
 
@@ -40,12 +40,11 @@ def migrated_lists(dump: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``null`` or ``broken``. ``split_differs`` flags the lists that cutting at
     every comma damages.
     """
-    text, related = F.col("array_text"), F.col("related")
     texts = dump.selectExpr("title", "top_related_titles AS array_text").distinct()
-    return texts.withColumn("related", from_array_text(text)).select(
+    return texts.selectExpr("*", f"{from_array_text('array_text')} AS related").selectExpr(
         "title",
-        text,
-        F.when(text.isNull(), "null").when(related.isNull(), "broken").otherwise("ok").alias("status"),
-        related,
-        (related != split_at_commas(text)).alias("split_differs"),
+        "array_text",
+        "CASE WHEN array_text IS NULL THEN 'null' WHEN related IS NULL THEN 'broken' ELSE 'ok' END AS status",
+        "related",
+        f"related != {split_at_commas('array_text')} AS split_differs",
     )

@@ -1,7 +1,6 @@
 """Back up dropped files in a compressed table, from which they can be imported again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.functions.times import utc_date
 from titlemill.operators.constraints import require_none
@@ -10,21 +9,19 @@ from titlemill.sources.drops import IS_TOP_LEVEL_FILE
 from titlemill.sources.landing import OwnLandingFolder
 from titlemill.storage.tables import Change, Table, TableSet
 
+IS_ARCHIVABLE = f"{IS_TOP_LEVEL_FILE} AND file_text IS NOT NULL"
+
 # Many small files share one compressed Parquet file, rather than each having a zip of its own.
 ARCHIVED_FILES = Table(
-    "archived_files",
-    {**DROPPED_FILES.columns, "landed_day": "date", "text_md5": "string"},
-    compression="zstd",
+    "archived_files", {**DROPPED_FILES.columns, "landed_day": "date", "text_md5": "string"}, compression="zstd"
 )
 
 
 def add_to_archive(drops: DataFrame, change: Change) -> None:
     """Write the readable top-level files that the archive lacks, and verify what was written."""
-    files = drops.where(f"{IS_TOP_LEVEL_FILE} AND file_text IS NOT NULL")
-    new = files.join(change.read(ARCHIVED_FILES), "drop_id", "left_anti").withColumns(
-        {"landed_day": utc_date(F.col("landed_at")), "text_md5": F.md5("file_text")}
-    )
-    change.write(append={ARCHIVED_FILES: new})
+    new = change.not_in(ARCHIVED_FILES, drops.where(IS_ARCHIVABLE), "drop_id")
+    described = new.selectExpr("*", f"{utc_date('landed_at')} AS landed_day", "md5(file_text) AS text_md5")
+    change.write(append={ARCHIVED_FILES: described})
     damaged = change.written(ARCHIVED_FILES).where("md5(file_text) IS DISTINCT FROM text_md5")
     require_none({"archived text matches its checksum": damaged})
 
@@ -36,8 +33,7 @@ def archive_and_clear(folder: OwnLandingFolder, archive: TableSet) -> None:
     """
     change = archive.begin()
     add_to_archive(folder.drops(), change)
-    archived = change.publish().read(ARCHIVED_FILES)
-    folder.clear(folder.files.join(archived, "drop_id", "left_semi").select("stored_as"))
+    folder.clear(change.publish().read(ARCHIVED_FILES))
 
 
 def restore_drops(archive: TableSet) -> DataFrame:

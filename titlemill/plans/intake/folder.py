@@ -12,7 +12,7 @@ from titlemill.plans.intake.large_delivery import WHOLE_FILE_BYTES, import_deliv
 from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import IS_CSV_DROP, IS_TOP_LEVEL_FILE
-from titlemill.sources.landing import read_folder
+from titlemill.sources.landing import OwnLandingFolder, read_folder
 from titlemill.storage.tables import Change
 from titlemill.storage.workspace import materialise, temporary_steps
 
@@ -35,15 +35,14 @@ def import_folder(
     area in the same publication. The folder is only read.
     """
     spark, change = staging.spark, staging.begin()
-    log = change.read(IMPORT_LOG)
     present = read_folder(spark, folder)
     settled = present.drop("file_text").where(F.col("modified_at") <= datetime.now(UTC) - settle)
-    new = settled.join(log, list(FILE_VERSION), "left_anti")
-    oldest = new.selectExpr("unix_micros(min(modified_at))").collect()[0][0]
+    new = change.not_in(IMPORT_LOG, settled, *FILE_VERSION)
+    oldest = new.selectExpr("unix_micros(min(modified_at))").first()[0]
     if oldest is None:
         return IMPORT_LOG.empty(spark)
 
-    last_id = highest_id(log, "drop_id")
+    last_id = highest_id(change.read(IMPORT_LOG), "drop_id")
     is_large = f"{IS_CSV_DROP} AND size_bytes > {whole_file_bytes}"
     wanted = present.where(IS_TOP_LEVEL_FILE if archive else IS_CSV_DROP).where(
         f"modified_at >= timestamp_micros({oldest}) AND size_bytes <= {whole_file_bytes}"
@@ -51,16 +50,23 @@ def import_folder(
     with temporary_steps(spark):
         new = materialise(new).orderBy("modified_at", "file_path")
         ordinary = with_serial_ids(new.where(f"NOT ({is_large})"), last_id, "drop_id")
-        _import_ordinary(ordinary, wanted.select(*FILE_VERSION, "file_text"), change, archive)
+        texts = wanted.select(*FILE_VERSION, "file_text")
+        _import_ordinary(ordinary.join(texts, list(FILE_VERSION), "left"), change, archive)
         for (name,) in new.where(is_large).select("file_path").toLocalIterator():
             import_delivery(f"{folder}/{name}", staging, name, whole_file_bytes)
-    return staging.log().where(f"drop_id > {last_id}")
 
+    handled = staging.log().where(f"drop_id > {last_id}")
+    if staging.namespace:
+        staging.show_feeds(handled)
+    return handled
 
-def _import_ordinary(listed: DataFrame, texts: DataFrame, change: Change, archive: bool) -> None:
+
+def _import_ordinary(drops: DataFrame, change: Change, archive: bool) -> None:
     # Each file is read once, so that rows, log and archive agree even if it changes meanwhile.
-    drops = materialise(listed.join(texts, list(FILE_VERSION), "left"))
-    stage_drops(drops, change)
+    landing = OwnLandingFolder(drops.sparkSession)
+    landing.receive(drops)
+    stage_drops(landing.drops(), change)
     if archive:
-        add_to_archive(drops, change)
+        add_to_archive(landing.drops(), change)
     change.publish()
+    landing.clear(change.written(IMPORT_LOG))

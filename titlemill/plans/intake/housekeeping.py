@@ -1,4 +1,4 @@
-"""Reports on the landing folder itself: files that were cut off, and files that were left behind."""
+"""Reports on the landing folder itself: files that were cut off, sent twice, or left behind."""
 
 from datetime import datetime, timedelta
 
@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.times import micros, micros_between, whole_units
-from titlemill.operators.skew import with_next, with_order_block
-from titlemill.plans.intake.importer import tried_versions
+from titlemill.operators.grouping import summarise
+from titlemill.operators.skew import join_per_key, with_next, with_order_block
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import IS_CSV_DROP
 from titlemill.storage.tables import Table, TableSet
+from titlemill.storage.workspace import materialise
 
 AGE_LIMIT = timedelta(hours=24)
 
 STALE_FILES = Table(
-    "stale_files",
-    {"file_path": "string", "drop_id": "bigint", "age_hours": "bigint", "attempted": "boolean"},
+    "stale_files", {"file_path": "string", "drop_id": "bigint", "age_hours": "bigint", "attempted": "boolean"}
 )
 
 
@@ -27,26 +27,34 @@ def cut_off_drops(drops: DataFrame) -> DataFrame:
     times and lengths alone; texts meet only where the next drop is longer.
     """
     csv_drops = drops.where(IS_CSV_DROP)
-    blocked = with_order_block(csv_drops, F.unix_micros("landed_at")).where("file_text IS NOT NULL")
-    sizes = blocked.selectExpr(
-        "drop_id", "file_path", "landed_at", "block", "octet_length(file_text) AS bytes"
-    )
-    followed = with_next(
-        sizes, "file_path", ["landed_at", "drop_id"], F.struct("drop_id", "bytes"), "next"
-    )
+    readable = with_order_block(csv_drops, "unix_micros(landed_at)").where("file_text IS NOT NULL")
+    sizes = readable.selectExpr("drop_id", "file_path", "landed_at", "block", "octet_length(file_text) AS bytes")
+    followed = with_next(sizes, "file_path", ["landed_at", "drop_id"], "struct(drop_id, bytes)")
     grown = followed.where("next.bytes > bytes").selectExpr(
-        "drop_id",
-        "file_path",
-        "next.drop_id AS next_drop_id",
-        "bigint(next.bytes - bytes) AS missing_bytes",
+        "drop_id", "file_path", "next.drop_id AS next_drop_id", "bigint(next.bytes - bytes) AS missing_bytes"
     )
-    texts = csv_drops.select("drop_id", "file_text")
-    return (
-        grown.join(texts, "drop_id")
-        .join(texts.toDF("next_drop_id", "next_text"), "next_drop_id")
-        .where("startswith(next_text, file_text)")
-        .select(*grown.columns)
+    wanted = grown.selectExpr("*", "explode(array(drop_id, next_drop_id)) AS text_id")
+    texts = wanted.join(csv_drops.selectExpr("drop_id AS text_id", "file_text"), "text_id")
+    compared = summarise(
+        texts,
+        by=grown.columns,
+        is_prefix="startswith(max_by(file_text, text_id != drop_id), max_by(file_text, text_id = drop_id))",
     )
+    return compared.where("is_prefix").drop("is_prefix")
+
+
+def resent_drops(drops: DataFrame) -> DataFrame:
+    """The CSV drops whose whole text came before, under any name, with the first drop that had it.
+
+    Importing them adds nothing but repeated staging rows. Only the SHA-256 of a text is shuffled.
+    """
+    filled = drops.where(f"{IS_CSV_DROP} AND file_text != ''")
+    hashed = materialise(filled.selectExpr("drop_id", "file_path", "unhex(sha2(file_text, 256)) AS digest"))
+    firsts = summarise(
+        hashed, by="digest", first_drop_id="min(drop_id)", first_path="min_by(file_path, drop_id)", copies="count(*)"
+    )
+    repeats = join_per_key(hashed, firsts.where("copies > 1"), "digest").where("drop_id != first_drop_id")
+    return repeats.selectExpr("drop_id", "file_path", "first_drop_id", "file_path = first_path AS same_path")
 
 
 def stale_files(
@@ -57,21 +65,21 @@ def stale_files(
     Without ``now``, ages are taken at the latest arrival, so that a report on past data stays the
     same.
     """
-    moment = F.lit(now) if now else drops.selectExpr("max(landed_at)").scalar()
-    last_drops = (
-        drops.where("NOT is_directory")
-        .groupBy("file_path")
-        .agg(F.expr("max(struct(landed_at, drop_id, modified_at, size_bytes)) AS latest"))
-        .select("file_path", "latest.*")
+    last_drops = summarise(
+        drops.where("NOT is_directory"),
+        by="file_path",
+        latest="max(struct(landed_at, drop_id, modified_at, size_bytes))",
     )
-    aged = last_drops.withColumn("age", micros_between(F.col("modified_at"), moment))
-    old = aged.where(f"age > {micros(limit)}")
-    lying = old.join(tried_versions(attempts), list(FILE_VERSION), "left").where("finished IS NOT TRUE")
-    return lying.select(
+    moment = F.lit(now) if now else drops.selectExpr("max(landed_at)").scalar()
+    age = micros_between("modified_at", "now")
+    old = last_drops.select("file_path", "latest.*", moment.alias("now")).where(f"{age} > {micros(limit)}")
+    tried = summarise(attempts, by=FILE_VERSION, finished="bool_or(attempt_state = 'finished')")
+    lying = old.join(tried, list(FILE_VERSION), "left").where("finished IS NOT TRUE")
+    return lying.selectExpr(
         "file_path",
         "drop_id",
-        whole_units(F.col("age"), timedelta(hours=1)).alias("age_hours"),
-        F.expr("finished IS NOT NULL AS attempted"),
+        f"{whole_units(age, timedelta(hours=1))} AS age_hours",
+        "finished IS NOT NULL AS attempted",
     )
 
 

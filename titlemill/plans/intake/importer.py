@@ -2,63 +2,21 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from titlemill.functions.csv_text import csv_fields
-from titlemill.functions.headers import staging_table_name
-from titlemill.functions.text import clean_title
-from titlemill.operators.ids import highest_id, with_unique_ids
+from titlemill.functions.headers import ROLES, staging_table_name
+from titlemill.operators.grouping import summarise
 from titlemill.operators.merge import merge_titles
 from titlemill.operators.skew import join_per_key
-from titlemill.plans.intake.staging import (
-    IMPORT_LOG,
-    STAGED_ROWS,
-    SUPERSEDED_DROPS,
-    Staging,
-    feed_key,
-)
-from titlemill.sources.datasets import FILE_VERSION, IMPORT_ATTEMPTS
-from titlemill.sources.drops import IS_CSV_DROP, drop_lines, inspect_drops
-from titlemill.storage.tables import Change, Snapshot
-from titlemill.storage.workspace import materialise
+from titlemill.plans.intake.staging import IMPORT_LOG, RECEIPTS, STAGED_ROWS, SUPERSEDED_DROPS, Staging, feed_key
+from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, inspect_drops
+from titlemill.storage.tables import Change
+from titlemill.storage.workspace import measured
 
 logger = logging.getLogger(__name__)
 
 
-def staged_rows(inspected: DataFrame) -> DataFrame:
-    """One staging row per importable drop and clean title."""
-    merged = merge_titles(drop_lines(inspected), within=["drop_id", "file_path"])
-    named = merged.withColumn("table_name", staging_table_name(F.col("file_path")))
-    return named.withColumn("feed", feed_key(F.col("table_name")))
-
-
-def log_rows(inspected: DataFrame) -> DataFrame:
-    """One log row per drop: its outcome, and for an imported one its records and titles."""
-
-    def title_of(record: Column) -> Column:
-        return F.get(csv_fields(record), F.col("title_at"))
-
-    raw_titles = F.transform(F.expr("slice(records, 2, data_records)"), title_of)
-    titles = F.size(F.array_distinct(F.transform(raw_titles, clean_title)))
-    imported = F.col("outcome") == "imported"
-    return inspected.withColumns(
-        {
-            "records_read": F.when(imported, F.col("data_records")).otherwise(0),
-            "titles_staged": F.when(imported, titles).otherwise(0),
-        }
-    )
-
-
-def stage_drops(drops: DataFrame, change: Change) -> None:
-    """Write the rows and the log entries of the drops that the log does not have yet."""
-    inspected = inspect_drops(_unlogged(drops, change))
-    outcomes = Observation()
-    log = _counting_outcomes(log_rows(inspected), outcomes)
-    change.write(append={STAGED_ROWS: staged_rows(inspected), IMPORT_LOG: log})
-    _warn(outcomes)
-
-
 def import_drops(drops: DataFrame, staging: Staging) -> DataFrame:
     """Import drops and return their log rows. Drops that were handled before are skipped."""
     change = staging.begin()
@@ -75,95 +33,61 @@ def reload_drops(drops: DataFrame, staging: Staging) -> None:
     same publication, so no staged row has to be rewritten.
     """
     change = staging.begin()
-    new = _unlogged(drops.where(IS_CSV_DROP), change)
-    outcomes = Observation()
-    change.write(append={IMPORT_LOG: _counting_outcomes(log_rows(inspect_drops(new)), outcomes)})
-    _warn(outcomes)
-
-    imported = "outcome = 'imported'"
-    touched = change.written(IMPORT_LOG).where(imported).select("file_path").distinct()
-    versions = join_per_key(change.read(IMPORT_LOG).where(imported), touched, "file_path", "left_semi")
-    versions = versions.join(change.read(SUPERSEDED_DROPS), "drop_id", "left_anti")
-    newest = versions.groupBy("file_path").agg(
-        F.expr("max_by(drop_id, struct(modified_at, drop_id)) AS drop_id")
-    )
-    change.write(
-        append={
-            STAGED_ROWS: staged_rows(inspect_drops(new.join(newest, "drop_id", "left_semi"))),
-            SUPERSEDED_DROPS: versions.join(newest, "drop_id", "left_anti"),
-        }
-    )
+    earlier = change.not_in(SUPERSEDED_DROPS, change.read(IMPORT_LOG), "drop_id")
+    stage_drops(drops.where(IS_CSV_DROP), change)
+
+    new = change.written(IMPORT_LOG).where("outcome = 'imported'")
+    paths = new.select("file_path").distinct()
+    versions = new.unionByName(join_per_key(earlier.where("outcome = 'imported'"), paths, "file_path"))
+    newest = summarise(versions, by="file_path", drop_id="max_by(drop_id, struct(modified_at, drop_id))")
+    change.write(append={SUPERSEDED_DROPS: versions.join(newest, "drop_id", "left_anti")})
     change.publish()
 
 
-def tried_versions(attempts: DataFrame) -> DataFrame:
-    """Per file version: its number of ``attempts``, and whether one of them ``finished``."""
-    return attempts.groupBy(*FILE_VERSION).agg(
-        F.expr("count(DISTINCT attempt_id) AS attempts"),
-        F.expr("bool_or(attempt_state = 'finished') AS finished"),
+def stage_drops(drops: DataFrame, change: Change) -> None:
+    """Write the rows and the log entries of the drops that the log does not have yet."""
+    change.write(append={STAGED_ROWS: staged_rows(change.not_in(IMPORT_LOG, drops, "drop_id"))})
+    log, troubles = measured(
+        _log_rows(change.written(STAGED_ROWS)),
+        failed="count_if(outcome = 'failed')",
+        a_failure="min(concat(file_path, ': ', message))",
+        empty="count_if(outcome = 'empty')",
+        an_empty_file="min(IF(outcome = 'empty', file_path, NULL))",
     )
+    change.write(append={IMPORT_LOG: log})
+    seen = troubles.get
+    if seen["failed"]:
+        logger.warning("%(failed)d files failed, such as %(a_failure)s. See the import log.", seen)
+    if seen["empty"]:
+        logger.warning("%(empty)d files have no data records, such as %(an_empty_file)s.", seen)
 
 
-def pending_drops(drops: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The first CSV drop of each version that no attempt finished. No file text is read.
-
-    ``reason`` is ``retry`` if the version was tried, ``changed`` if another version of its path
-    was, and ``new`` otherwise.
-    """
-    versions = drops.where(IS_CSV_DROP).groupBy(*FILE_VERSION).agg(F.expr("min(drop_id) AS drop_id"))
-    unfinished = versions.join(tried_versions(attempts), list(FILE_VERSION), "left").where(
-        "finished IS NOT TRUE"
+def staged_rows(drops: DataFrame) -> DataFrame:
+    """One staging row per importable drop and clean title, and the receipt of every drop."""
+    records = inspect_drops(drops).selectExpr(
+        "*", "posexplode_outer(IF(outcome = 'imported', records, NULL)) AS (record_no, record)"
     )
-    tried_paths = attempts.selectExpr("file_path", "true AS path_tried").distinct()
-    return join_per_key(unfinished, tried_paths, "file_path", "left").selectExpr(
+    # A drop's first row, which is its header if it is imported, becomes its receipt.
+    receipt = "struct(modified_at, size_bytes, outcome, IF(outcome = 'imported', data_records, 0), message)"
+    cut = records.selectExpr(
         "drop_id",
-        *FILE_VERSION,
-        "CASE WHEN attempts > 0 THEN 'retry' WHEN path_tried THEN 'changed' ELSE 'new' END AS reason",
-        "coalesce(attempts, 0) AS earlier_attempts",
-    )
-
-
-def take_over_attempts(staging: Staging, path: str) -> None:
-    """Make an earlier watcher's record of attempts, a Parquet table, the staging area's own."""
-    change = staging.begin()
-    if not change.paths(IMPORT_ATTEMPTS):
-        change.copy_from(IMPORT_ATTEMPTS, path)
-        change.publish()
-
-
-def resume_imports(drops: DataFrame, staging: Staging) -> DataFrame:
-    """Import the pending drops, record their versions as finished, and report on them."""
-    change = staging.begin()
-    attempts = change.read(IMPORT_ATTEMPTS)
-    pending = materialise(pending_drops(drops, attempts))
-    stage_drops(drops.join(pending, "drop_id", "left_semi"), change)
-    finished = with_unique_ids(pending, highest_id(attempts, "attempt_id"), "attempt_id").selectExpr(
-        "*", "'finished' AS attempt_state", "current_timestamp() AS logged_at"
+        "file_path",
+        "record_no",
+        *ROLES,
+        f"IF(record_no > 0, {csv_fields('record')}, NULL) AS fields",
+        f"IF(record_no > 0, NULL, {receipt}) AS receipt",
     )
-    change.write(append={IMPORT_ATTEMPTS: finished})
-    log = change.publish().read(IMPORT_LOG)
-    return pending.join(log.select("drop_id", "records_read"), "drop_id").selectExpr(
-        "drop_id", "file_path", "reason", "earlier_attempts", "records_read AS records_imported"
+    lines = cut.selectExpr("*", *CLEANED_CELLS)
+    merged = merge_titles(lines, within=["drop_id", "file_path", "receipt"], order="record_no")
+    named = merged.selectExpr("*", f"{staging_table_name('file_path')} AS table_name")
+    return named.selectExpr(
+        "* EXCEPT (title)",
+        "IF(receipt IS NULL, title, NULL) AS title",
+        f"IF(receipt IS NULL, {feed_key('table_name')}, '{RECEIPTS}') AS feed",
     )
 
 
-def _unlogged(drops: DataFrame, snapshot: Snapshot) -> DataFrame:
-    return drops.join(snapshot.read(IMPORT_LOG), "drop_id", "left_anti")
-
-
-def _counting_outcomes(log: DataFrame, outcomes: Observation) -> DataFrame:
-    return log.observe(
-        outcomes,
-        F.expr("count_if(outcome = 'failed') AS failed"),
-        F.expr("min(concat(file_path, ': ', message)) AS a_failure"),
-        F.expr("count_if(outcome = 'empty') AS empty"),
-        F.expr("min(IF(outcome = 'empty', file_path, NULL)) AS an_empty_file"),
-    )
-
-
-def _warn(outcomes: Observation) -> None:
-    seen = outcomes.get
-    if seen["failed"]:
-        logger.warning("%(failed)d files failed, such as %(a_failure)s. See the import log.", seen)
-    if seen["empty"]:
-        logger.warning("%(empty)d files have no data records, such as %(an_empty_file)s.", seen)
+def _log_rows(staged: DataFrame) -> DataFrame:
+    receipts = staged.where(f"feed = '{RECEIPTS}'").select("drop_id", "file_path", "receipt.*")
+    titles = summarise(staged, by="drop_id", titles_staged="count(*) - 1")
+    return receipts.withColumnRenamed("records", "records_read").join(titles, "drop_id")

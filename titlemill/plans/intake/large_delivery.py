@@ -1,26 +1,36 @@
 """Import one delivery that is far too large for a row, or for a machine."""
 
-from datetime import datetime
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.functions.csv_text import csv_fields, ends_inside_quotes
-from titlemill.functions.headers import COUNT_HEADER, TITLE_HEADER
+from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import highest_id
 from titlemill.operators.merge import title_counts, title_pairs
 from titlemill.plans.intake.staging import DELIVERY_PAIRS, DELIVERY_TITLES, IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION
-from titlemill.sources.drops import cleaned_cells
+from titlemill.sources.drops import CLEANED_CELLS, LACKING_COLUMN, OPEN_QUOTE, TOO_WIDE
 from titlemill.sources.landing import read_folder
 from titlemill.sources.large_csv import read_in_splits, read_small_parts
 from titlemill.storage import files
 from titlemill.storage.tables import Change, Snapshot
-from titlemill.storage.workspace import materialise_measured, temporary_steps
+from titlemill.storage.workspace import materialise_measured, measured, temporary_steps
+
+logger = logging.getLogger(__name__)
 
 # Files up to this size are held in one row; larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 2**20
 
+_FAULT = f"""
+    concat(part, ': ', CASE
+        WHEN {ends_inside_quotes("record")} THEN '{OPEN_QUOTE}'
+        WHEN size(fields) > header_fields THEN '{TOO_WIDE}'
+        ELSE {LACKING_COLUMN}
+    END) AS fault
+"""
+
 
 def import_delivery(
     path: str, staging: Staging, name: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -32,23 +42,22 @@ def import_delivery(
     Returns its log row, where it goes by ``name`` or else by its path.
     """
     spark, change = staging.spark, staging.begin()
-    listed = read_folder(spark, path).selectExpr("max(modified_at)", "sum(size_bytes)", "max(size_bytes)")
-    modified_at, size_bytes, largest_part = listed.collect()[0]
+    figures = ("unix_micros(max(modified_at))", "sum(size_bytes)", "max(size_bytes)")
+    modified_at, size_bytes, largest_part = read_folder(spark, path).selectExpr(*figures).first()
     if largest_part is None:
         raise FileNotFoundError(f"There are no files with content at {path}")
 
-    version = _version(spark, name or files.qualified(spark, path), modified_at, size_bytes)
+    described = [name or files.qualified(spark, path), modified_at, size_bytes]
+    version = spark.sql("SELECT ?, timestamp_micros(?), ?", args=described).toDF(*FILE_VERSION)
     log = change.read(IMPORT_LOG)
     earlier = log.join(version, list(FILE_VERSION), "left_semi")
     if not earlier.isEmpty():
         return IMPORT_LOG.conform(earlier)
 
-    drop_id = highest_id(log, "drop_id") + 1
     read = read_small_parts if largest_part <= whole_file_bytes else read_in_splits
     with temporary_steps(spark):
-        result = _stage(read(spark, path), drop_id, change)
-    entry = version.withColumns({column: F.lit(value) for column, value in result.items()})
-    change.write(append={IMPORT_LOG: entry})
+        result = _stage(read(spark, path), highest_id(log, "drop_id") + 1, change)
+    change.write(append={IMPORT_LOG: version.withColumns({key: F.lit(value) for key, value in result.items()})})
     change.publish()
     return change.written(IMPORT_LOG)
 
@@ -56,44 +65,27 @@ def import_delivery(
 def delivery_summary(staging: Snapshot) -> DataFrame:
     """Per large delivery and title: its count, its records and its number of related titles."""
     key = ["drop_id", "title"]
-    related = staging.read(DELIVERY_PAIRS).groupBy(*key).count()
-    return (
-        staging.read(DELIVERY_TITLES)
-        .join(related, key, "left")
-        .selectExpr(*key, "pdl_count", "records", "coalesce(count, 0) AS related_count")
-    )
-
-
-def _version(spark: SparkSession, name: str, modified_at: datetime, size_bytes: int) -> DataFrame:
-    return spark.sql("SELECT ?, ?, ?", args=[name, modified_at, size_bytes]).toDF(*FILE_VERSION)
+    related = summarise(staging.read(DELIVERY_PAIRS), by=key, related_count="count(*)")
+    return staging.read(DELIVERY_TITLES).join(related, key, "left").fillna({"related_count": 0})
 
 
 def _stage(records: DataFrame, drop_id: int, change: Change) -> dict[str, object]:
     """Parse and clean the records once, stage them if all are sound, and return the log values."""
-    fault = (
-        F.when(ends_inside_quotes(F.col("record")), "the text ends inside quotes")
-        .when(F.expr("size(fields) > header_fields"), "a record has more fields than the header")
-        .when(F.isnull("title_at"), f"there is no {TITLE_HEADER} column")
-        .when(F.isnull("count_at"), f"there is no {COUNT_HEADER} column")
-    )
-    cleaned = records.withColumn("fields", csv_fields(F.col("record"))).withColumns(
-        {**cleaned_cells(), "fault": F.concat("part", F.lit(": "), fault)}
-    )
+    cut = records.selectExpr("*", f"{csv_fields('record')} AS fields")
     lines, seen = materialise_measured(
-        cleaned.select("position", "title", "pdl_count", "related", "fault"),
-        records=F.expr("count(*)"),
-        fault=F.min("fault"),
+        cut.selectExpr("position", *CLEANED_CELLS, _FAULT), records="count(*)", fault="min(fault)"
     )
     entry = {"drop_id": drop_id, "records_read": 0, "titles_staged": 0, "message": seen["fault"]}
     if seen["fault"] or not seen["records"]:
+        logger.warning("Delivery %d is not staged: %s.", drop_id, seen["fault"] or "it has no data records")
         return {**entry, "outcome": "failed" if seen["fault"] else "empty"}
 
     load = f"{drop_id}L AS drop_id"
+    titles, counted = measured(title_counts(lines), titles_staged="count(*)")
     change.write(
         append={
-            DELIVERY_TITLES: title_counts(lines).selectExpr("*", load, "lines AS records"),
+            DELIVERY_TITLES: titles.selectExpr("*", load, "lines AS records"),
             DELIVERY_PAIRS: title_pairs(lines).selectExpr("*", load),
         }
     )
-    titles = change.written(DELIVERY_TITLES).count()
-    return {**entry, "outcome": "imported", "records_read": seen["records"], "titles_staged": titles}
+    return {**entry, **counted.get, "outcome": "imported", "records_read": seen["records"]}

@@ -1,32 +1,42 @@
 """What the delivered files look like: their column names, their types, and how these drift."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from titlemill.functions.headers import (
-    LIST_MARK,
-    is_list_column,
-    normalised,
-    staging_table_name,
-    standard_name,
-)
+from titlemill.functions.csv_text import csv_fields
+from titlemill.functions.headers import LIST_MARK, is_list_column, normalised, staging_table_name, standard_name
 from titlemill.functions.text import is_present
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
-from titlemill.sources.drops import drop_records, well_formed_drops
+from titlemill.sources.drops import well_formed_drops
 from titlemill.storage.workspace import materialise
 
-_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_BOOLEAN = r"\A(?i:true|false)\z"
+_INTEGER = r"\A *+[+-]?\d++ *+\z"
+_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# Numbers start with a character below ':', so most text is told without a pattern.
+_CELL_TYPE = f"""
+    CASE
+        WHEN record_no = 0 OR NOT {is_present("cell")} THEN NULL
+        WHEN cell < ':' AND cell RLIKE r'{_INTEGER}' THEN 'INT'
+        WHEN cell < ':' AND cell RLIKE r'{_DECIMAL}' THEN 'FLOAT'
+        WHEN octet_length(cell) <= 5 AND lower(cell) IN ('true', 'false') THEN 'BOOLEAN'
+        ELSE 'TEXT'
+    END AS cell_type
+"""
 # A column with a gap cannot be INT or BOOLEAN: data frames hold its gaps as floating-point NaN.
 _COLUMN_TYPE = """
     CASE
-        WHEN integers = data_records THEN 'INT'
-        WHEN decimals = filled THEN 'FLOAT'
-        WHEN booleans = data_records THEN 'BOOLEAN'
+        WHEN count_if(cell_type = 'INT') = data_records THEN 'INT'
+        WHEN count_if(cell_type IN ('INT', 'FLOAT')) = count(cell_type) THEN 'FLOAT'
+        WHEN count_if(cell_type = 'BOOLEAN') = data_records THEN 'BOOLEAN'
         ELSE 'TEXT'
-    END AS column_type
+    END
+"""
+_CHANGES = """
+    inline(concat(
+        transform(array_except(names, baseline), name -> struct(name, 'added')),
+        transform(array_except(baseline, names), name -> struct(name, 'missing'))
+    )) AS (column_name, change)
 """
 
 
@@ -35,55 +45,42 @@ def header_names(drops: DataFrame) -> DataFrame:
 
     The k-th repeat of a name gets ``.k`` appended before it is standardised.
     """
-    fields = well_formed_drops(drops).selectExpr("drop_id", "posexplode(header) AS (column_no, raw_name)")
-    repeat = F.row_number().over(Window.partitionBy("drop_id", "raw_name").orderBy("column_no")) - 1
-    told_apart = F.expr("IF(repeat = 0 OR raw_name = '', raw_name, concat(raw_name, '.', repeat))")
-    named = fields.withColumn("repeat", repeat).withColumn(
-        "column_name", standard_name(told_apart, F.col("column_no"))
+    fields = well_formed_drops(drops).selectExpr("drop_id", "posexplode_outer(header) AS (column_no, raw_name)")
+    numbered = fields.selectExpr("*", "row_number() OVER (PARTITION BY drop_id, raw_name ORDER BY column_no) - 1 AS k")
+    told_apart = numbered.selectExpr("*", "IF(k = 0 OR raw_name = '', raw_name, concat(raw_name, '.', k)) AS name")
+    return told_apart.selectExpr(
+        *fields.columns,
+        f"{standard_name('name', 'column_no')} AS column_name",
+        f"contains(column_name, '{LIST_MARK}') AS is_list",
     )
-    return named.selectExpr("* EXCEPT (repeat)", f"contains(column_name, '{LIST_MARK}') AS is_list")
 
 
 def column_types(drops: DataFrame) -> DataFrame:
     """Per column of each well-formed drop with data: the narrowest type that fits all its cells."""
     filled_drops = well_formed_drops(drops).where("data_records > 0")
-    # The header's fields are kept, as missing cells, so that a column without any cell has a row.
-    fields = drop_records(filled_drops, "drop_id", "data_records").selectExpr(
-        "drop_id", "data_records", "record_no", "posexplode(fields) AS (column_no, field)"
-    )
-    field, cell = F.col("field"), F.col("cell")
-    cells = fields.withColumn("cell", F.when(F.expr("record_no > 0") & is_present(field), field))
-    tallies = cells.groupBy("drop_id", "column_no", "data_records").agg(
-        F.count(cell).alias("filled"),
-        F.count_if(cell.rlike(_INTEGER)).alias("integers"),
-        F.count_if(cell.rlike(_DECIMAL)).alias("decimals"),
-        F.count_if(cell.rlike(_BOOLEAN)).alias("booleans"),
-    )
-    return tallies.selectExpr(
-        "drop_id", "column_no", _COLUMN_TYPE, "data_records - filled AS missing_cells"
-    )
+    # The header's fields are kept, as cells without a type, so that a column without any cell has a row.
+    records = filled_drops.selectExpr("drop_id", "data_records", "posexplode_outer(records) AS (record_no, record)")
+    cells = records.selectExpr("* EXCEPT (record)", f"posexplode({csv_fields('record')}) AS (column_no, cell)")
+    return summarise(
+        cells.selectExpr("*", _CELL_TYPE),
+        by=["drop_id", "column_no", "data_records"],
+        column_type=_COLUMN_TYPE,
+        missing_cells="data_records - count(cell_type)",
+    ).drop("data_records")
 
 
 def column_drift(drops: DataFrame) -> DataFrame:
     """The named columns that a drop has ``added`` or is ``missing``, against its table's first drop."""
-    named = F.transform(F.filter("header", lambda name: ~is_list_column(name)), normalised)
+    named = f"filter(header, name -> NOT {is_list_column('name')})"
     layouts = materialise(
         well_formed_drops(drops)
         .where("data_records > 0")
-        .select(
+        .selectExpr(
             "drop_id",
-            staging_table_name(F.col("file_path")).alias("table_name"),
-            named.alias("names"),
+            f"{staging_table_name('file_path')} AS table_name",
+            f"transform({named}, name -> {normalised('name')}) AS names",
         )
     )
-    baselines = layouts.groupBy("table_name").agg(
-        F.expr("min(drop_id) AS baseline_drop_id"), F.expr("min_by(names, drop_id) AS baseline")
-    )
-    changes = """
-        inline(concat(
-            transform(array_except(names, baseline), name -> struct(name, 'added')),
-            transform(array_except(baseline, names), name -> struct(name, 'missing'))
-        )) AS (column_name, change)
-    """
+    baselines = summarise(layouts, by="table_name", baseline_drop_id="min(drop_id)", baseline="min_by(names, drop_id)")
     compared = join_per_key(layouts, baselines, "table_name")
-    return compared.selectExpr("drop_id", "table_name", "baseline_drop_id", changes)
+    return compared.selectExpr("drop_id", "table_name", "baseline_drop_id", _CHANGES)

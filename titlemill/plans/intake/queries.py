@@ -2,36 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.plans.intake import housekeeping, importer, profiles, raw
+from titlemill.plans.intake import housekeeping, importer, profiles, raw, resume
 from titlemill.plans.intake.staging import Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_table, table_path
+from titlemill.sources.drops import read_drops
 from titlemill.storage.tables import TableSet
 
 
 def import_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import every dropped CSV file into its staging table, and read the staging tables back."""
+    """Import every dropped CSV file into its staging table, and read the staging tables back.
+
+    ``folder.import_folder`` runs the same import on the files of a landing folder.
+    """
     staging = Staging.scratch(spark)
-    importer.import_drops(read_table(spark, data_dir, DROPPED_FILES), staging)
+    importer.import_drops(read_drops(spark, data_dir), staging)
     return staging.rows().drop("file_path")
 
 
 def import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The import log: whether each drop was imported, empty, failed or ignored."""
-    log = importer.import_drops(read_table(spark, data_dir, DROPPED_FILES), Staging.scratch(spark))
+    log = importer.import_drops(read_drops(spark, data_dir), Staging.scratch(spark))
     return log.drop("modified_at", "size_bytes")
 
 
 def import_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from a stopped watcher: import only the file versions that it never finished."""
     staging = Staging.scratch(spark)
-    importer.take_over_attempts(staging, table_path(data_dir, IMPORT_ATTEMPTS.name))
-    return importer.resume_imports(read_table(spark, data_dir, DROPPED_FILES), staging)
+    resume.take_over_attempts(staging, table_path(data_dir, IMPORT_ATTEMPTS.name))
+    return resume.resume_imports(read_table(spark, data_dir, DROPPED_FILES), staging)
 
 
 def reload_latest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the newest version of each file has replaced the earlier ones."""
     staging = Staging.scratch(spark)
-    importer.reload_drops(read_table(spark, data_dir, DROPPED_FILES), staging)
+    importer.reload_drops(read_drops(spark, data_dir), staging)
     related_count = "bigint(size(top_related_titles)) AS related_count"
     return staging.rows().selectExpr("file_path", "title", "drop_id", "pdl_count", related_count)
 
@@ -39,10 +43,17 @@ def reload_latest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after all well-formed files were landed in it unchanged."""
     tables = TableSet.scratch(spark)
-    raw.land_records(read_table(spark, data_dir, DROPPED_FILES), tables)
+    raw.land_records(read_drops(spark, data_dir), tables)
     return tables.read(raw.RAW_RECORDS).drop("file_path")
 
 
+def stage_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the files first, and make the staging rows from the raw table afterwards."""
+    tables = TableSet.scratch(spark)
+    raw.land_records(read_drops(spark, data_dir), tables)
+    return raw.merge_raw_records(tables.read(raw.RAW_RECORDS))
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were set aside when the good records of all files were landed."""
     tables = TableSet.scratch(spark)
@@ -52,12 +63,12 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's raw headers with their standard column names."""
-    return profiles.header_names(read_table(spark, data_dir, DROPPED_FILES))
+    return profiles.header_names(read_drops(spark, data_dir))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A storage type for every column of every file, from all its values."""
-    return profiles.column_types(read_table(spark, data_dir, DROPPED_FILES))
+    return profiles.column_types(read_drops(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +81,11 @@ def cut_off_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return housekeeping.cut_off_drops(read_table(spark, data_dir, DROPPED_FILES))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose content was delivered before, under the same name or another."""
+    return housekeeping.resent_drops(read_table(spark, data_dir, DROPPED_FILES))
+
+
 def stale_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that have been lying in the landing folder for more than a day."""
     drops = read_table(spark, data_dir, DROPPED_FILES)

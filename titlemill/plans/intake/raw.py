@@ -1,11 +1,12 @@
 """Land files record by record, whatever their columns, so that they can be transformed later."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from titlemill.functions.csv_text import csv_fields, ends_inside_quotes, field_count
+from titlemill.functions.csv_text import csv_fields, ends_inside_quotes, is_wider_than
+from titlemill.functions.headers import column_roles, staging_table_name
 from titlemill.functions.text import is_present
-from titlemill.sources.drops import IS_CSV_DROP, drop_records, split_drops, well_formed_drops
+from titlemill.operators.merge import merge_titles
+from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, split_drops, well_formed_drops
 from titlemill.storage.tables import Snapshot, Table, TableSet
 
 _RECORD = {"drop_id": "bigint", "file_path": "string", "record_no": "int"}
@@ -23,6 +24,19 @@ BAD_RECORDS = Table(
     },
 )
 
+_REASONS = f"""
+    transform(records, (record, n) -> CASE
+        WHEN n = size(records) - 1 AND {ends_inside_quotes("record")} THEN 'open_quote'
+        WHEN {is_wider_than("record", "size(header)")} THEN 'too_many_fields'
+    END) AS reasons
+"""
+_LANDED_FIELDS = f"""
+    IF(record_no = 0, cells, concat(
+        transform(cells, cell -> IF({is_present("cell")}, cell, NULL)),
+        array_repeat(string(NULL), header_fields - size(cells))
+    )) AS fields
+"""
+
 
 def land_records(drops: DataFrame, tables: TableSet) -> None:
     """Append the records of the well-formed CSV drops to the raw table, each drop only once.
@@ -31,9 +45,9 @@ def land_records(drops: DataFrame, tables: TableSet) -> None:
     up with nulls to the header's length.
     """
     change = tables.begin()
-    sound = well_formed_drops(_not_landed(drops, change))
-    records = drop_records(sound, "drop_id", "file_path", "size(header) AS header_fields")
-    change.write(append={RAW_RECORDS: _with_missing_cells_null(records)})
+    sound = well_formed_drops(_not_landed(drops, change)).selectExpr("*", "size(header) AS header_fields")
+    records = sound.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
+    change.write(append={RAW_RECORDS: _with_fields(records)})
     change.publish()
 
 
@@ -41,32 +55,34 @@ def salvage_records(drops: DataFrame, tables: TableSet) -> None:
     """Like ``land_records``, but keep the good records of damaged files and quarantine the rest."""
     change = tables.begin()
     records = judged_records(_not_landed(drops, change))
-    good = records.where("reason IS NULL").withColumn("fields", csv_fields(F.col("record")))
-    bad = records.where("reason IS NOT NULL").withColumn("field_count", field_count(F.col("record")))
-    change.write(append={RAW_RECORDS: _with_missing_cells_null(good), BAD_RECORDS: bad})
+    bad = records.where("reason IS NOT NULL").selectExpr("*", f"size({csv_fields('record')}) AS field_count")
+    change.write(append={RAW_RECORDS: _with_fields(records.where("reason IS NULL")), BAD_RECORDS: bad})
     change.publish()
 
 
 def judged_records(drops: DataFrame) -> DataFrame:
     """Every record of the CSV drops, with the ``reason`` why it is bad and its drop's good ones."""
-    last_no, width = F.expr("size(records) - 1"), F.size("header")
-
-    def reason(record: Column, record_no: Column) -> Column:
-        unclosed = (record_no == last_no) & ends_inside_quotes(record)
-        return F.when(unclosed, "open_quote").when(field_count(record) > width, "too_many_fields")
-
-    judged = split_drops(drops.where(IS_CSV_DROP)).withColumns(
-        {"reasons": F.transform("records", reason), "header_fields": width}
-    )
-    counted = judged.selectExpr(
-        "*", "size(filter(reasons, (reason, n) -> n > 0 AND reason IS NULL)) AS good_records"
-    )
+    judged = split_drops(drops.where(IS_CSV_DROP)).selectExpr("*", _REASONS, "size(header) AS header_fields")
+    counted = judged.selectExpr("*", "size(filter(reasons, (why, n) -> n > 0 AND why IS NULL)) AS good_records")
     records = counted.selectExpr("*", "posexplode(arrays_zip(records, reasons)) AS (record_no, one)")
     return records.selectExpr(
         *_RECORD, "header_fields", "good_records", "one.records AS record", "one.reasons AS reason"
     )
 
 
+def merge_raw_records(raw_records: DataFrame) -> DataFrame:
+    """The later transformation: the staging rows that the landed title files give.
+
+    The rules are those of the import, so they can be changed and run again without the files.
+    """
+    headers = raw_records.where("record_no = 0").selectExpr("drop_id", *column_roles("fields"))
+    title_files = headers.where("title_at IS NOT NULL AND count_at IS NOT NULL")
+    lines = raw_records.where("record_no > 0").join(title_files, "drop_id").selectExpr("*", *CLEANED_CELLS)
+    return merge_titles(lines, within=["drop_id", "file_path"], order="record_no").selectExpr(
+        "drop_id", f"{staging_table_name('file_path')} AS table_name", "title", "pdl_count", "top_related_titles"
+    )
+
+
 def _not_landed(drops: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Leave out the drops whose header is in either table already."""
     for table in (RAW_RECORDS, BAD_RECORDS):
@@ -75,8 +91,5 @@ def _not_landed(drops: DataFrame, snapshot: Snapshot) -> DataFrame:
     return drops
 
 
-def _with_missing_cells_null(records: DataFrame) -> DataFrame:
-    cells = F.transform("fields", lambda cell: F.when(is_present(cell), cell))
-    padding = F.expr("array_repeat(CAST(NULL AS string), header_fields - size(fields))")
-    fields = F.when(F.col("record_no") == 0, F.col("fields")).otherwise(F.concat(cells, padding))
-    return records.withColumn("fields", fields)
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", f"{csv_fields('record')} AS cells").selectExpr(*_RECORD, _LANDED_FIELDS)

@@ -1,11 +1,13 @@
 """The staging area: one table of merged titles per feed, and the log of what was imported."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from titlemill.functions.headers import staging_table_name
+from titlemill.functions.quoting import sql_name, sql_text
 from titlemill.storage.tables import Snapshot, Table, TableSet
 
-# All staging tables, each a partition. A table comes into being with its first rows.
+# All staging tables, each a partition that comes into being with its first rows. Every drop also
+# leaves a row without a title, its receipt, so that the import log needs no second pass over the text.
 STAGED_ROWS = Table(
     "staged_rows",
     {
@@ -15,19 +17,19 @@ STAGED_ROWS = Table(
         "title": "string",
         "pdl_count": "int",
         "top_related_titles": "array<string>",
+        "receipt": "struct<modified_at timestamp, size_bytes bigint, outcome string, records int, message string>",
         "feed": "string",
     },
     partition_by=("feed",),
 )
+# The partition of the receipts. No feed has a hyphen in its key.
+RECEIPTS = "drop-receipts"
 
 # Large deliveries are staged without lists, because one title's list may not fit in a row.
 DELIVERY_TITLES = Table(
-    "delivery_titles",
-    {"drop_id": "bigint", "title": "string", "pdl_count": "int", "records": "bigint"},
-)
-DELIVERY_PAIRS = Table(
-    "delivery_pairs", {"drop_id": "bigint", "title": "string", "related_title": "string"}
+    "delivery_titles", {"drop_id": "bigint", "title": "string", "pdl_count": "int", "records": "bigint"}
 )
+DELIVERY_PAIRS = Table("delivery_pairs", {"drop_id": "bigint", "title": "string", "related_title": "string"})
 
 IMPORT_LOG = Table(
     "import_log",
@@ -46,24 +48,33 @@ IMPORT_LOG = Table(
 # Drops whose rows no longer count, because a newer version of their file has replaced them.
 SUPERSEDED_DROPS = Table("superseded_drops", {"drop_id": "bigint"})
 
+_FEED_VIEW = """
+    CREATE VIEW IF NOT EXISTS {view} AS
+    SELECT drop_id, file_path, title, pdl_count, top_related_titles
+    FROM {namespace}.staged_rows ANTI JOIN {namespace}.superseded_drops USING (drop_id)
+    WHERE table_name = {table_name} AND title IS NOT NULL
+"""
+
 
-def feed_key(table_name: Column) -> Column:
-    """The partition of a staging table: readable, and safe where file names ignore case."""
-    readable = F.substring(F.regexp_replace(F.lower(table_name), "[^a-z0-9]", "_"), 1, 40)
-    return F.concat_ws("_", readable, F.substring(F.md5(table_name), 1, 8))
+def feed_key(table_name: str) -> str:
+    """A staging table's name in a form that is safe for folders and catalogs, which ignore case."""
+    readable = f"left(regexp_replace(lower({table_name}), r'\\W', '_'), 60)"
+    return f"IF({readable} = {table_name} AND {table_name} != '', {table_name}, {readable} || '_' || left(md5({table_name}), 8))"
 
 
 class Staging(TableSet):
     """A staging area in a folder. Rows and log are published together, so they always agree."""
 
+    shown = (STAGED_ROWS, DELIVERY_TITLES, DELIVERY_PAIRS, SUPERSEDED_DROPS, IMPORT_LOG)
+
     def rows(self) -> DataFrame:
         """The rows of all staging tables."""
-        return _in_force(self.current(), STAGED_ROWS).drop("feed")
+        return _titles(self.current()).drop("feed")
 
     def table(self, name: str) -> DataFrame:
         """The rows of one staging table. Only its partition is read."""
-        wanted = (F.col("feed") == feed_key(F.lit(name))) & (F.col("table_name") == name)
-        return _in_force(self.current(), STAGED_ROWS).where(wanted).drop("feed")
+        wanted = f"feed = {feed_key(sql_text(name))} AND table_name = {sql_text(name)}"
+        return _titles(self.current()).where(wanted).drop("feed")
 
     def log(self) -> DataFrame:
         """What became of every drop that was handled."""
@@ -76,19 +87,25 @@ class Staging(TableSet):
         suits the jobs that merge a title's rows: ``build_warehouse`` and ``append_new_titles``.
         """
         snapshot = self.current()
-        no_list = "CAST(array() AS array<string>)"
-        whole = _in_force(snapshot, STAGED_ROWS).selectExpr(
-            "drop_id AS load_id", "title", "pdl_count", "top_related_titles"
-        )
-        counts = _in_force(snapshot, DELIVERY_TITLES)
-        pairs = _in_force(snapshot, DELIVERY_PAIRS)
-        return whole.union(counts.selectExpr("drop_id", "title", "pdl_count", no_list)).union(
-            pairs.selectExpr("drop_id", "title", "NULL", "array(related_title)")
-        )
+        whole = _titles(snapshot).selectExpr("drop_id AS load_id", "title", "pdl_count", "top_related_titles")
+        if not snapshot.paths(DELIVERY_TITLES):
+            return whole
+        counts = _in_force(snapshot, DELIVERY_TITLES).selectExpr("drop_id", "title", "pdl_count", "array()")
+        pairs = _in_force(snapshot, DELIVERY_PAIRS).selectExpr("drop_id", "title", "NULL", "array(related_title)")
+        return whole.union(counts).union(pairs)
+
+    def show_feeds(self, log: DataFrame | None = None) -> None:
+        """Give each staging table that these log rows name a view ``feed_<name>`` in the namespace."""
+        imported = (self.log() if log is None else log).where("outcome = 'imported'")
+        names = imported.selectExpr(f"{staging_table_name('file_path')} AS name").distinct()
+        for name, key in names.selectExpr("name", feed_key("name")).toLocalIterator():
+            view, namespace = sql_name(self.namespace, f"feed_{key}"), sql_name(self.namespace)
+            self.spark.sql(_FEED_VIEW.format(view=view, namespace=namespace, table_name=sql_text(name)))
+
+
+def _titles(snapshot: Snapshot) -> DataFrame:
+    return _in_force(snapshot, STAGED_ROWS).where(f"feed != '{RECEIPTS}'").drop("receipt")
 
 
 def _in_force(snapshot: Snapshot, table: Table) -> DataFrame:
-    rows = snapshot.read(table)
-    if not snapshot.paths(SUPERSEDED_DROPS):
-        return rows
-    return rows.join(snapshot.read(SUPERSEDED_DROPS), "drop_id", "left_anti")
+    return snapshot.not_in(SUPERSEDED_DROPS, snapshot.read(table), "drop_id")

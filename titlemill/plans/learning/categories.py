@@ -54,7 +54,7 @@ def categorise(
 def _word_weights(titles: DataFrame) -> dict[str, float]:
     """The most common occupational words, each weighted by how rare it is among them."""
     word = F.col("word")
-    telling = titles.select(F.explode(words(F.col("job_title"))).alias("word")).where(
+    telling = titles.select(F.explode(F.expr(words("job_title"))).alias("word")).where(
         ~word.isin(GRADE_WORDS) & word.rlike(r"\p{L}")
     )
     common = telling.groupBy("word").count().orderBy(F.desc("count"), "word").take(VOCABULARY)
@@ -68,7 +68,7 @@ def _word_vectors(titles: DataFrame, related_titles: DataFrame, weights: dict[st
     texts = titles.selectExpr("job_title", "job_title AS text", "true AS own").union(
         related_titles.selectExpr("job_title", "related_title", "false")
     )
-    known = F.array_intersect(words(F.col("text")), F.split(F.lit(" ".join(vocabulary)), " "))
+    known = F.array_intersect(F.expr(words("text")), F.split(F.lit(" ".join(vocabulary)), " "))
     bags = (
         texts.select("job_title", "own", F.explode_outer(known).alias("word"))
         .groupBy("job_title")

@@ -58,13 +58,13 @@ def missing_count_estimates(job_titles: DataFrame, staged: DataFrame) -> DataFra
     with the ``actual`` count beside it, so that every run shows how far it can be trusted.
     """
     counted = job_titles.where("pdl_count >= 0").withColumnRenamed("job_title", "title")
-    is_held_out = in_hash_share(F.col("title"), HELD_OUT_SIXTEENTHS)
+    is_held_out = in_hash_share("title", HELD_OUT_SIXTEENTHS)
     held_out = counted.where(is_held_out).selectExpr("title", "'holdout' AS kind", "pdl_count AS actual")
     missing = first_counts(staged).where("pdl_count IS NULL").join(job_titles, "job_title", "left_anti")
     wanted = held_out.union(missing.selectExpr("job_title", "'missing'", "pdl_count"))
-    return fit_count_model(counted.where(~is_held_out)).estimate(wanted)
+    return fit_count_model(counted.where(f"NOT {is_held_out}")).estimate(wanted)
 
 
 def _with_terms(titles: DataFrame) -> DataFrame:
-    with_words = titles.withColumn("terms", words(F.col("title")))
-    return with_words.withColumn("terms", F.expr("array_append(terms, concat(size(terms), ' words'))"))
+    terms = "array_append(words, concat(size(words), ' words')) AS terms"
+    return titles.selectExpr("*", f"{words('title')} AS words", terms)

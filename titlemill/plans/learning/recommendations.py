@@ -4,10 +4,10 @@ The model is a table of rules, so it grows with the vocabulary and never passes
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.functions.identity import in_hash_share
 from titlemill.functions.text import words
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key, top_per_key
 from titlemill.plans.network.graph import listings, real_titles
 from titlemill.sources.datasets import PAIR
@@ -25,7 +25,7 @@ def learn_rules(links: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Dat
     links so thinly that it predicts only the titles that everyone lists.
     """
     mentions = _by_word(links).groupBy("word", "related_title").count()
-    totals = mentions.groupBy("word").agg(F.expr("sum(count) AS total"))
+    totals = summarise(mentions, by="word", total="sum(count)")
     rules = join_per_key(mentions, totals, "word").where(f"count >= {min_confidence}D * total")
     # The added links make a rule from one or two examples count for less than a well-founded one.
     return rules.selectExpr("word", "related_title", "count / (total + 4) AS confidence")
@@ -34,11 +34,9 @@ def learn_rules(links: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Dat
 def recommend(links: DataFrame, rules: DataFrame, top: int = 10) -> DataFrame:
     """For each title with links, the titles it lacks that its words' rules point at most strongly."""
     fired = join_per_key(_by_word(links.select("job_title").distinct()), rules, "word")
-    scores = fired.where("job_title != related_title").groupBy(*PAIR).agg(
-        F.expr("sum(bigint(confidence * 1e9)) AS score")
-    )
+    scores = summarise(fired.where("job_title != related_title"), by=PAIR, score="sum(bigint(confidence * 1e9))")
     lacking = scores.join(links, list(PAIR), "left_anti")
-    return top_per_key(lacking, "job_title", [F.desc("score"), "related_title"], top)
+    return top_per_key(lacking, "job_title", "score DESC, related_title", top)
 
 
 def tested_recommendations(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
@@ -47,12 +45,13 @@ def tested_recommendations(job_titles: DataFrame, related_titles: DataFrame) ->
     ``is_hidden`` marks the recommendations that found one of these again, which measures the model.
     """
     titles = real_titles(job_titles).select("job_title")
+    is_hidden = in_hash_share("concat(job_title, '|', related_title)", HIDDEN_SIXTEENTHS)
     links = materialise(
         listings(related_titles)
+        .distinct()
         .join(titles, "job_title", "left_semi")
         .join(titles.toDF("related_title"), "related_title", "left_semi")
-        .distinct()
-        .withColumn("is_hidden", in_hash_share(F.concat_ws("|", *PAIR), HIDDEN_SIXTEENTHS))
+        .selectExpr("*", f"{is_hidden} AS is_hidden")
     )
     training = links.where("NOT is_hidden")
     recommended = recommend(training, learn_rules(training))
@@ -63,4 +62,4 @@ def tested_recommendations(job_titles: DataFrame, related_titles: DataFrame) ->
 
 def _by_word(rows: DataFrame) -> DataFrame:
     """A row per word of ``job_title``, and one with the empty word, which all titles share."""
-    return rows.withColumn("word", F.explode(F.array_append(words(F.col("job_title")), "")))
+    return rows.selectExpr("*", f"explode(array_append({words('job_title')}, '')) AS word")

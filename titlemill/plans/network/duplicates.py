@@ -3,8 +3,8 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from titlemill.operators.grouping import summarise
 from titlemill.operators.similarity import one_edit_pairs, similar_sets
 from titlemill.plans.network.graph import listings, real_titles
 from titlemill.sources.datasets import PAIR
@@ -12,13 +12,10 @@ from titlemill.sources.datasets import PAIR
 
 def mutual_pairs(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
     """The pairs of titles that list each other. Both directions meet in one aggregation."""
-    directions = (
-        listings(related_titles)
-        .groupBy(
-            F.expr("least(job_title, related_title) AS title_a"),
-            F.expr("greatest(job_title, related_title) AS title_b"),
-        )
-        .agg(F.expr("bool_or(job_title < related_title) AND bool_or(job_title > related_title) AS mutual"))
+    directions = summarise(
+        listings(related_titles),
+        by=["least(job_title, related_title) AS title_a", "greatest(job_title, related_title) AS title_b"],
+        mutual="bool_or(job_title < related_title) AND bool_or(job_title > related_title)",
     )
     return _with_counts(directions.where("mutual"), real_titles(job_titles))
 

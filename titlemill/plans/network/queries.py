@@ -29,7 +29,7 @@ def hops_to_manager(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rare job title mapped to a common one."""
-    return structure.rollup(TitleGraph.of(*read_warehouse(spark, data_dir)))
+    return structure.rollup(*read_warehouse(spark, data_dir))
 
 
 def suggest_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:

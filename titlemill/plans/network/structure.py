@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.components import connected_components
+from titlemill.operators.grouping import summarise
 from titlemill.operators.paths import follow_pointers, steps_to
 from titlemill.operators.propagation import page_rank, propagate_labels
 from titlemill.operators.skew import join_per_key
 from titlemill.operators.two_steps import most_connected
 from titlemill.plans.analysis.views import MANAGER
-from titlemill.plans.network.graph import TitleGraph
+from titlemill.plans.network.graph import TitleGraph, listings, real_titles
 
 
 def families(graph: TitleGraph) -> DataFrame:
@@ -35,31 +36,31 @@ def centrality(graph: TitleGraph, passes: int = 10) -> DataFrame:
 def hops_to(graph: TitleGraph, goal: str = MANAGER) -> DataFrame:
     """Every title with the fewest links that lead from it to a goal, and the next title on the way."""
     hops = steps_to(graph.nodes.where(F.col("job_title") == goal).select("node"), graph.links)
-    nearest = (
-        graph.links.join(hops.toDF("target", "hops"), "target")
-        .groupBy(F.expr("source AS node"))
-        .agg(F.expr("min(struct(hops, target)).target AS next_node"))
-    )
-    routed = graph.nodes.join(hops, "node", "left").join(
-        graph.with_title(nearest, "next_node", "next_title"), "node", "left"
-    )
-    return routed.selectExpr(
-        "job_title", "pdl_count", "int(hops) AS hops", "IF(hops > 0, next_title, NULL) AS next_title"
+    onward = join_per_key(graph.links, hops.toDF("target", "hops"), "target")
+    nearest = summarise(onward, by="source AS node", best="min(struct(hops, target))").select("node", "best.*")
+    is_goal = F.col("job_title") == goal
+    return graph.nodes.join(graph.with_title(nearest, "target", "next_title"), "node", "left").select(
+        "job_title",
+        "pdl_count",
+        F.when(is_goal, 0).otherwise(F.expr("int(hops) + 1")).alias("hops"),
+        F.when(~is_goal, F.col("next_title")).alias("next_title"),
     )
 
 
-def rollup(graph: TitleGraph) -> DataFrame:
+def rollup(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
     """Map every title to the common title at which moving to ever more common related titles ends."""
-    counts = graph.nodes.select("node", "pdl_count")
-    most_common = (
-        graph.links.join(counts.toDF("target", "profiles"), "target")
-        .groupBy("source")
-        .agg(F.expr("-max(struct(profiles, -target AS negated)).negated AS target"), F.expr("max(profiles) AS profiles"))
+    titles = real_titles(job_titles)
+    most_common = summarise(
+        listings(related_titles).join(titles.toDF("related_title", "profiles"), "related_title"),
+        by="job_title AS source",
+        target="min(struct(-bigint(profiles), related_title)).related_title",
+        profiles="max(profiles)",
     )
-    moves = most_common.join(counts.toDF("source", "own"), "source").where("profiles > own")
-    rooted = graph.nodes.join(follow_pointers(moves), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    totals = rooted.groupBy("root").agg(F.expr("sum(pdl_count) AS root_total"))
-    return join_per_key(rooted, graph.with_title(totals, "root", "root_title"), "root").selectExpr(
+    moves = most_common.join(titles.toDF("source", "own"), "source").where("profiles > own")
+    rooted = titles.join(follow_pointers(moves).withColumnRenamed("node", "job_title"), "job_title", "left")
+    mapped = rooted.selectExpr("*", "coalesce(root, job_title) AS root_title")
+    totals = summarise(mapped, by="root_title", root_total="sum(pdl_count)")
+    return join_per_key(mapped, totals, "root_title").selectExpr(
         "job_title", "root_title", "int(coalesce(depth, 0)) AS depth", "root_total"
     )
 
@@ -73,10 +74,9 @@ def suggestions(graph: TitleGraph, top: int = 3) -> DataFrame:
 
 def _grouped(graph: TitleGraph, groups: DataFrame) -> DataFrame:
     """Each title with the first title, titles and profiles of its group; by default it is alone."""
-    members = graph.nodes.join(groups.toDF("node", "grouped_as"), "node", "left").withColumn(
-        "grouped_as", F.coalesce("grouped_as", "node")
-    )
-    totals = members.groupBy("grouped_as").agg(
-        F.expr("min(job_title) AS first_title"), F.expr("count(*) AS titles"), F.expr("sum(pdl_count) AS profiles")
+    placed = graph.nodes.join(groups.toDF("node", "placed_in"), "node", "left")
+    members = placed.selectExpr("*", "coalesce(placed_in, node) AS grouped_as")
+    totals = summarise(
+        members, by="grouped_as", first_title="min(job_title)", titles="count(*)", profiles="sum(pdl_count)"
     )
     return join_per_key(members, totals, "grouped_as")

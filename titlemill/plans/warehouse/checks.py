@@ -3,31 +3,28 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from titlemill.functions.quoting import sql_text
+from titlemill.operators.grouping import summarise
 from titlemill.plans.warehouse.model import child_violations, parent_violations
 
 
 def key_clashes(staged: DataFrame, job_titles: DataFrame) -> DataFrame:
     """The staged titles that would break the primary key: staged twice, or in the warehouse."""
-    rows = staged.select("title", "pdl_count", "load_id").union(
-        job_titles.selectExpr("job_title", "pdl_count", "NULL")
-    )
-    titles = rows.groupBy("title").agg(
-        F.expr("count(load_id) AS staged_rows"),
-        F.expr("min(load_id) AS first_load_id"),
-        F.expr("max(load_id) AS last_load_id"),
-        F.expr("bool_or(load_id IS NULL) AS in_warehouse"),
-        F.expr("count(DISTINCT pdl_count) AS distinct_counts"),
-    )
-    return titles.where("staged_rows + int(in_warehouse) > 1")
+    stored = job_titles.selectExpr("job_title", "pdl_count", "NULL")
+    return summarise(
+        staged.select("title", "pdl_count", "load_id").union(stored),
+        by="title",
+        staged_rows="count(load_id)",
+        first_load_id="min(load_id)",
+        last_load_id="max(load_id)",
+        in_warehouse="bool_or(load_id IS NULL)",
+        distinct_counts="count(DISTINCT pdl_count)",
+    ).where("staged_rows + int(in_warehouse) > 1")
 
 
 def rule_report(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
     """Every rule of the two tables with the number of rows or keys that break it."""
     rules = parent_violations(job_titles) | child_violations(related_titles, job_titles)
-    tallies = (
-        rows.agg(F.lit(rule).alias("rule"), F.expr("count(*) AS violations"))
-        for rule, rows in rules.items()
-    )
+    tallies = (rows.selectExpr(f"{sql_text(rule)} AS rule", "count(*) AS violations") for rule, rows in rules.items())
     return reduce(DataFrame.union, tallies)

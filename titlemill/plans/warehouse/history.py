@@ -1,22 +1,18 @@
 """How each title's profile count has changed from load to load."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import with_order_block
 from titlemill.storage.tables import Table, TableSet
 
 COUNT_HISTORY = Table(
     "count_history",
-    {
-        "title": "string",
-        "from_load_id": "bigint",
-        "to_load_id": "bigint",
-        "pdl_count": "int",
-        "loads": "bigint",
-    },
+    {"title": "string", "from_load_id": "bigint", "to_load_id": "bigint", "pdl_count": "int", "loads": "bigint"},
 )
 
+_IN_ORDER = "OVER (PARTITION BY title, block ORDER BY from_load_id)"
+
 
 def count_periods(staged: DataFrame, blocks: int | None = None) -> DataFrame:
     """One row per title and run of loads with an unchanged count; the current one has no end.
@@ -25,18 +21,13 @@ def count_periods(staged: DataFrame, blocks: int | None = None) -> DataFrame:
     first found within blocks of loads, and only a block's first and last run, which may go on in
     the neighbouring blocks, are joined up over the whole title.
     """
-    counted = staged.where("pdl_count IS NOT NULL")
-    single_loads = with_order_block(counted, F.col("load_id"), blocks).selectExpr(
-        "title",
-        "block",
-        "pdl_count",
-        "load_id AS from_load_id",
-        "CAST(NULL AS bigint) AS to_load_id",
-        "1L AS loads",
+    single_loads = with_order_block(staged.where("pdl_count IS NOT NULL"), "load_id", blocks).selectExpr(
+        "title", "block", "pdl_count", "load_id AS from_load_id", "bigint(NULL) AS to_load_id", "1L AS loads"
+    )
+    at_edges = _join_runs(single_loads).selectExpr(
+        "* EXCEPT (block, run)", "IF(run = 1 OR to_load_id IS NULL, NULL, block) AS block"
     )
-    within_blocks = _join_runs(single_loads)
-    inner_block = F.expr("IF(run = 1 OR to_load_id IS NULL, NULL, block)")
-    return COUNT_HISTORY.conform(_join_runs(within_blocks.withColumn("block", inner_block)))
+    return COUNT_HISTORY.conform(_join_runs(at_edges))
 
 
 def write_count_history(staged: DataFrame, tables: TableSet) -> DataFrame:
@@ -46,16 +37,12 @@ def write_count_history(staged: DataFrame, tables: TableSet) -> DataFrame:
 
 def _join_runs(periods: DataFrame) -> DataFrame:
     """Within each title and block, extend open periods by those that follow with the same count."""
-    in_order = Window.partitionBy("title", "block").orderBy("from_load_id")
-    open_count = F.lag(F.expr("IF(to_load_id IS NULL, pdl_count, NULL)")).over(in_order)
-    marked = periods.withColumn("starts_run", ~open_count.eqNullSafe(F.col("pdl_count")))
-    runs = (
-        marked.withColumn("run", F.count_if("starts_run").over(in_order))
-        .groupBy("title", "block", "run", "pdl_count")
-        .agg(
-            F.expr("min(from_load_id) AS from_load_id"),
-            F.expr("max(to_load_id) AS to_load_id"),
-            F.expr("sum(loads) AS loads"),
-        )
+    marked = periods.selectExpr("*", f"lag(IF(to_load_id IS NULL, pdl_count, NULL)) {_IN_ORDER} AS open_count")
+    runs = summarise(
+        marked.selectExpr("*", f"count_if(open_count IS DISTINCT FROM pdl_count) {_IN_ORDER} AS run"),
+        by=["title", "block", "run", "pdl_count"],
+        from_load_id="min(from_load_id)",
+        closed_at="max(to_load_id)",
+        loads="sum(loads)",
     )
-    return runs.withColumn("to_load_id", F.coalesce("to_load_id", F.lead("from_load_id").over(in_order)))
+    return runs.selectExpr("* EXCEPT (closed_at)", f"coalesce(closed_at, lead(from_load_id) {_IN_ORDER}) AS to_load_id")

@@ -1,13 +1,12 @@
 """Loads that fill the warehouse or add to it. Each is written, audited, and then published whole."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.functions.array_text import split_at_commas
 from titlemill.functions.text import valid_count
 from titlemill.operators.constraints import repeated_keys
-from titlemill.operators.ids import highest_id, with_serial_ids, with_unique_ids
-from titlemill.operators.merge import first_value
+from titlemill.operators.grouping import first_value, summarise
+from titlemill.operators.ids import highest_id, with_ids_above, with_serial_ids, with_unique_ids
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.warehouse.model import Warehouse, audit_load
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES, STAGED_TEXT
@@ -39,8 +38,7 @@ def staged_pairs(staged: DataFrame) -> DataFrame:
 
 def first_counts(staged: DataFrame) -> DataFrame:
     """Every staged title with its first count in load order; null if it never has one."""
-    first = first_value("pdl_count", "load_id").alias("pdl_count")
-    return staged.groupBy(F.expr("title AS job_title")).agg(first)
+    return summarise(staged, by="title AS job_title", pdl_count=first_value("pdl_count", "load_id"))
 
 
 def build_warehouse(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
@@ -50,7 +48,9 @@ def build_warehouse(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
     running the job again doubles nothing.
     """
     change = warehouse.begin()
-    change.write(replace=_merged_load(staged, last_id=0))
+    parents, uncounted = _split_by_count(first_counts(staged))
+    pairs = join_per_key(staged_pairs(staged).distinct(), uncounted, "job_title", "left_anti")
+    change.write(replace={JOB_TITLES: parents, RELATED_TITLES: with_unique_ids(pairs), QUARANTINED_TITLES: uncounted})
     audit_load(change)
     return change.publish()
 
@@ -58,10 +58,10 @@ def build_warehouse(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
 def append_new_titles(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
     """Load like ``build_warehouse``, but only titles that the warehouse lacks, and keep its rows."""
     change = warehouse.begin()
-    known = change.read(JOB_TITLES).selectExpr("job_title AS title")
-    rows = _merged_load(staged.join(known, "title", "left_anti"), highest_id(change.read(RELATED_TITLES)))
-    quarantined = rows.pop(QUARANTINED_TITLES)
-    change.write(append=rows, replace={QUARANTINED_TITLES: quarantined})
+    parents, uncounted = _split_by_count(change.not_in(JOB_TITLES, first_counts(staged), "job_title"))
+    change.write(append={JOB_TITLES: parents}, replace={QUARANTINED_TITLES: uncounted})
+    pairs = staged_pairs(staged).distinct().join(change.written(JOB_TITLES), "job_title", "left_semi")
+    change.write(append={RELATED_TITLES: with_ids_above(pairs, change.read(RELATED_TITLES))})
     audit_load(change)
     return change.publish()
 
@@ -72,18 +72,18 @@ def build_from_text(dump: DataFrame, warehouse: Warehouse) -> Snapshot:
     The dump does not say which of two rows is the newer, so all rows of a repeated title are
     quarantined, as are rows without a valid count.
     """
-    counted = dump.withColumn("profiles", valid_count(F.col("pdl_count")))
-    judged = join_per_key(counted, repeated_keys(dump, "title"), "title", "left").withColumn(
-        "reason",
-        F.expr("CASE WHEN count > 1 THEN 'repeated title' WHEN profiles IS NULL THEN 'no valid count' END"),
+    judged = join_per_key(dump, repeated_keys(dump, "title"), "title", "left").selectExpr(
+        "*",
+        f"{valid_count('pdl_count')} AS profiles",
+        "CASE WHEN count > 1 THEN 'repeated title' WHEN profiles IS NULL THEN 'no valid count' END AS reason",
     )
     loaded = judged.where("reason IS NULL").withColumnRenamed("title", "job_title")
-    pieces = F.explode(split_at_commas(F.col("top_related_titles"))).alias("related_title")
+    pieces = loaded.selectExpr("job_title", f"explode({split_at_commas('top_related_titles')}) AS related_title")
     change = warehouse.begin()
     change.write(
         replace={
             JOB_TITLES: loaded.selectExpr("job_title", "profiles AS pdl_count"),
-            RELATED_TITLES: with_unique_ids(loaded.select("job_title", pieces)),
+            RELATED_TITLES: with_unique_ids(pieces),
             QUARANTINED_TEXT: judged.where("reason IS NOT NULL"),
         }
     )
@@ -97,19 +97,16 @@ def load_verdicts(staged: DataFrame, job_titles: DataFrame) -> DataFrame:
     A row repeats a title unless its load is the first to bring that title. Counting first loads
     gives the repeats without joining a common title's rows to anything.
     """
-    known = job_titles.selectExpr("job_title AS title", "true AS known")
-    tallies = (
-        staged.selectExpr("load_id", "title", "pdl_count", "size(array_compact(top_related_titles)) AS listed")
-        .join(known, "title", "left")
-        .groupBy("load_id")
-        .agg(
-            F.expr("count(*) AS staged_rows"),
-            F.expr("count_if(pdl_count IS NULL) AS null_counts"),
-            F.expr("count(known) AS existing_titles"),
-            F.expr("sum(greatest(listed, 0)) AS listed"),
-        )
+    sized = staged.selectExpr("load_id", "title", "pdl_count", "size(array_compact(top_related_titles)) AS listed")
+    tallies = summarise(
+        sized.join(job_titles.selectExpr("job_title AS title", "true AS known"), "title", "left"),
+        by="load_id",
+        staged_rows="count(*)",
+        null_counts="count_if(pdl_count IS NULL)",
+        existing_titles="count(known)",
+        listed="sum(greatest(listed, 0))",
     )
-    debuts = staged.groupBy("title").agg(F.expr("min(load_id) AS load_id")).groupBy("load_id").count()
+    debuts = summarise(staged, by="title", load_id="min(load_id)").groupBy("load_id").count()
     return tallies.join(debuts, "load_id", "left").selectExpr(
         "load_id",
         "staged_rows",
@@ -128,11 +125,10 @@ def append_whole_loads(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     change.write(append={LOAD_VERDICTS: load_verdicts(staged, change.read(JOB_TITLES))})
     verdicts = change.written(LOAD_VERDICTS)
     accepted = staged.join(verdicts.where("committed"), "load_id", "left_semi")
-    last_id = highest_id(change.read(RELATED_TITLES))
     change.write(
         append={
             JOB_TITLES: accepted.withColumnRenamed("title", "job_title"),
-            RELATED_TITLES: with_unique_ids(staged_pairs(accepted), last_id),
+            RELATED_TITLES: with_ids_above(staged_pairs(accepted), change.read(RELATED_TITLES)),
         }
     )
     audit_load(change)
@@ -146,23 +142,19 @@ def append_new_pairs(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     Pairs whose title has no parent row are kept out and reported in ``PAIRS_WITHOUT_PARENT``.
     """
     change = warehouse.begin()
-    parents, children = change.read(JOB_TITLES), change.read(RELATED_TITLES)
-    pairs = staged_pairs(staged).distinct()
-    new = pairs.join(parents, "job_title", "left_semi").join(children, list(PAIR), "left_anti")
-    change.write(
-        append={RELATED_TITLES: with_serial_ids(new, highest_id(children))},
-        replace={PAIRS_WITHOUT_PARENT: pairs.join(parents, "job_title", "left_anti")},
-    )
+    new, without_parent = new_child_rows(staged_pairs(staged), change.read(JOB_TITLES), change.read(RELATED_TITLES))
+    change.write(append={RELATED_TITLES: new}, replace={PAIRS_WITHOUT_PARENT: without_parent})
     change.publish()
     return change.written(RELATED_TITLES)
 
 
-def _merged_load(staged: DataFrame, last_id: int) -> dict[Table, DataFrame]:
-    titles = first_counts(staged)
+def new_child_rows(pairs: DataFrame, parents: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of some pairs, each once: those that the children lack, with ids; and those without a parent."""
+    pairs = pairs.distinct()
+    new = pairs.join(parents, "job_title", "left_semi").join(children, list(PAIR), "left_anti")
+    return with_serial_ids(new, highest_id(children)), pairs.join(parents, "job_title", "left_anti")
+
+
+def _split_by_count(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
     uncounted = titles.where("pdl_count IS NULL").selectExpr("job_title", "'no count' AS reason")
-    pairs = join_per_key(staged_pairs(staged).distinct(), uncounted, "job_title", "left_anti")
-    return {
-        JOB_TITLES: titles.where("pdl_count IS NOT NULL"),
-        RELATED_TITLES: with_unique_ids(pairs, last_id),
-        QUARANTINED_TITLES: uncounted,
-    }
+    return titles.where("pdl_count IS NOT NULL"), uncounted

@@ -1,25 +1,23 @@
 """Integer keys in place of repeated title strings: the lookup table and the star schema."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.operators.constraints import orphans, require_none
-from titlemill.operators.ids import highest_id, with_unique_ids
+from titlemill.operators.grouping import summarise
+from titlemill.operators.ids import with_ids_above, with_unique_ids
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources.datasets import JOB_TITLES, RELATED_TITLES, TITLE_LOOKUP
 from titlemill.storage.tables import Snapshot, Table
 
 TITLE_DIMENSION = Table("dim_title", {"title_id": "bigint", "title": "string", "pdl_count": "int"})
-RELATION_FACTS = Table(
-    "fact_relation", {"id": "bigint", "job_title_id": "bigint", "related_title_id": "bigint"}
-)
+RELATION_FACTS = Table("fact_relation", {"id": "bigint", "job_title_id": "bigint", "related_title_id": "bigint"})
 
 
 def titles_in_use(warehouse: Snapshot) -> DataFrame:
     """Every text that either table holds as a title, with its count if it has a parent row."""
     parents = warehouse.read(JOB_TITLES).toDF("title", "pdl_count")
     listed = warehouse.read(RELATED_TITLES).selectExpr("explode(array(job_title, related_title))", "NULL")
-    return parents.union(listed).groupBy("title").agg(F.expr("max(pdl_count) AS pdl_count"))
+    return summarise(parents.union(listed), by="title", pdl_count="max(pdl_count)")
 
 
 def extend_lookup(warehouse: Warehouse) -> DataFrame:
@@ -30,8 +28,8 @@ def extend_lookup(warehouse: Warehouse) -> DataFrame:
     change = warehouse.begin()
     before = change.read(TITLE_LOOKUP)
     used = titles_in_use(change).selectExpr("title", "true AS in_use")
-    unseen = used.join(before, "title", "left").where("title_id IS NULL")
-    change.write(append={TITLE_LOOKUP: with_unique_ids(unseen, highest_id(before, "title_id"), "title_id")})
+    unseen = used.join(before, "title", "left_anti")
+    change.write(append={TITLE_LOOKUP: with_ids_above(unseen, before, "title_id")})
     change.publish()
 
     old = before.join(used, "title", "left").selectExpr(
@@ -43,7 +41,7 @@ def extend_lookup(warehouse: Warehouse) -> DataFrame:
 def build_star_schema(warehouse: Warehouse) -> Snapshot:
     """Publish a title dimension together with a fact table that holds only integers."""
     change = warehouse.begin()
-    change.write(replace={TITLE_DIMENSION: with_unique_ids(titles_in_use(change), column="title_id")})
+    change.write(replace={TITLE_DIMENSION: with_unique_ids(titles_in_use(change), "title_id")})
     keys = change.read(TITLE_DIMENSION).select("title", "title_id")
     facts = (
         change.read(RELATED_TITLES)
@@ -62,7 +60,7 @@ def decoded_facts(star: Snapshot) -> DataFrame:
     dimension = star.read(TITLE_DIMENSION)
     return (
         star.read(RELATION_FACTS)
-        .join(dimension.toDF("job_title_id", "job_title", "pdl_count"), "job_title_id")
-        .join(dimension.drop("pdl_count").toDF("related_title_id", "related_title"), "related_title_id")
+        .join(dimension.toDF("job_title_id", "job_title", "pdl_count"), "job_title_id", "left")
+        .join(dimension.drop("pdl_count").toDF("related_title_id", "related_title"), "related_title_id", "left")
         .select(*RELATION_FACTS.columns, "job_title", "related_title", "pdl_count")
     )

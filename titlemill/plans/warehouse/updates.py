@@ -1,11 +1,10 @@
 """Bring existing warehouse rows up to date. Applying the same loads again changes nothing."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from titlemill.functions.identity import text_uuid
-from titlemill.operators.ids import highest_id, with_unique_ids
-from titlemill.operators.merge import last_value
+from titlemill.functions.identity import as_uuid, row_hash
+from titlemill.operators.grouping import last_value, summarise
+from titlemill.operators.ids import with_ids_above
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.warehouse.loads import staged_pairs
 from titlemill.plans.warehouse.model import Warehouse
@@ -14,12 +13,21 @@ from titlemill.storage.tables import Table
 
 # Titles keyed by the hash of the row. ``original`` marks the rows that the table started with.
 HASHED_TITLES = Table(
-    "hashed_titles",
-    {"row_id": "string", **JOB_TITLES.columns, "original": "boolean", "last_load_id": "bigint"},
-)
-LIST_CHANGES = Table(
-    "list_changes", {**dict.fromkeys(PAIR, "string"), "change": "string", "kept_id": "bigint"}
+    "hashed_titles", {"row_id": "string", **JOB_TITLES.columns, "original": "boolean", "last_load_id": "bigint"}
 )
+LIST_CHANGES = Table("list_changes", {**dict.fromkeys(PAIR, "string"), "change": "string", "kept_id": "bigint"})
+
+_COUNT_ACTION = """
+    CASE
+        WHEN old_count IS NULL THEN 'inserted'
+        WHEN old_count != pdl_count THEN 'updated'
+        ELSE 'unchanged'
+    END AS action
+"""
+_HASH_ACTION = """
+    CASE WHEN NOT original THEN 'inserted' WHEN last_load_id IS NULL THEN 'kept' ELSE 'matched' END AS action
+"""
+_LIST_CHANGE = "CASE WHEN id IS NULL THEN 'added' WHEN wanted THEN 'kept' ELSE 'removed' END AS change"
 
 
 def upsert_counts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -29,22 +37,12 @@ def upsert_counts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     change = warehouse.begin()
     before = change.read(JOB_TITLES).toDF("job_title", "old_count")
-    incoming = (
-        staged.where("pdl_count IS NOT NULL")
-        .groupBy(F.expr("title AS job_title"))
-        .agg(last_value("pdl_count", "load_id").alias("new_count"))
+    incoming = summarise(
+        staged.where("pdl_count IS NOT NULL"), by="title AS job_title", new_count=last_value("pdl_count", "load_id")
     )
     merged = before.join(incoming, "job_title", "full")
-    change.write(
-        replace={JOB_TITLES: merged.selectExpr("job_title", "coalesce(new_count, old_count) AS pdl_count")}
-    )
-    after = change.publish().read(JOB_TITLES)
-    action = """
-        CASE WHEN old_count IS NULL THEN 'inserted'
-             WHEN old_count != pdl_count THEN 'updated'
-             ELSE 'unchanged' END AS action
-    """
-    return after.join(before, "job_title", "left").selectExpr("*", action)
+    change.write(replace={JOB_TITLES: merged.selectExpr("job_title", "coalesce(new_count, old_count) AS pdl_count")})
+    return change.publish().read(JOB_TITLES).join(before, "job_title", "left").selectExpr("*", _COUNT_ACTION)
 
 
 def upsert_by_hash(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -61,19 +59,15 @@ def upsert_by_hash(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     incoming = staged.where("pdl_count IS NOT NULL").selectExpr(
         "title AS job_title", "pdl_count", "false AS original", "load_id AS last_load_id"
     )
-    merged = (
-        target.union(_hashed(incoming))
-        .groupBy("row_id", *JOB_TITLES.columns)
-        .agg(F.expr("bool_or(original) AS original"), F.expr("max(last_load_id) AS last_load_id"))
+    merged = summarise(
+        target.union(_hashed(incoming)),
+        by=["row_id", *JOB_TITLES.columns],
+        original="bool_or(original)",
+        last_load_id="max(last_load_id)",
     )
     change.write(replace={HASHED_TITLES: merged})
-    action = """
-        CASE WHEN NOT original THEN 'inserted'
-             WHEN last_load_id IS NULL THEN 'kept'
-             ELSE 'matched' END AS action
-    """
     after = change.publish().read(HASHED_TITLES)
-    return after.selectExpr("row_id", *JOB_TITLES.columns, action, "last_load_id")
+    return after.selectExpr("row_id", *JOB_TITLES.columns, _HASH_ACTION, "last_load_id")
 
 
 def replace_lists(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -84,29 +78,26 @@ def replace_lists(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     change = warehouse.begin()
     children = change.read(RELATED_TITLES)
-    known = change.read(JOB_TITLES).selectExpr("job_title AS title")
-    newest = (
-        staged.where("top_related_titles IS NOT NULL")
-        .groupBy("title")
-        .agg(F.expr("max_by(top_related_titles, load_id) AS top_related_titles"))
-        .join(known, "title")
-    )
+    newest = summarise(
+        staged.where("top_related_titles IS NOT NULL"),
+        by="title",
+        top_related_titles="max_by(top_related_titles, load_id)",
+    ).join(change.read(JOB_TITLES).selectExpr("job_title AS title"), "title")
     affected = newest.selectExpr("title AS job_title")
     old = join_per_key(children, affected, "job_title", "left_semi").select(*PAIR, "id")
     both = old.union(staged_pairs(newest).selectExpr(*PAIR, "NULL"))
-    compared = both.groupBy(*PAIR).agg(F.expr("min(id) AS id"), F.expr("bool_or(id IS NULL) AS wanted"))
-    verdict = "CASE WHEN id IS NULL THEN 'added' WHEN wanted THEN 'kept' ELSE 'removed' END AS change"
-    change.write(replace={LIST_CHANGES: compared.selectExpr("*", verdict, "IF(wanted, id, NULL) AS kept_id")})
+    compared = summarise(both, by=PAIR, id="min(id)", wanted="bool_or(id IS NULL)")
+    change.write(replace={LIST_CHANGES: compared.selectExpr("*", _LIST_CHANGE, "IF(wanted, id, NULL) AS kept_id")})
 
     changes = change.written(LIST_CHANGES)
-    untouched = join_per_key(children, affected, "job_title", "left_anti")
+    untouched = children.join(changes.where("change != 'added'"), list(PAIR), "left_anti")
     kept = changes.where("change = 'kept'").selectExpr(*PAIR, "kept_id AS id")
-    added = with_unique_ids(changes.where("change = 'added'").select(*PAIR), highest_id(children))
+    added = with_ids_above(changes.where("change = 'added'").select(*PAIR), children)
     change.write(replace={RELATED_TITLES: untouched.unionByName(kept).unionByName(added)})
     change.publish()
     return changes
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    row_id = text_uuid(F.expr("concat(job_title, ',', pdl_count)"))
-    return HASHED_TITLES.conform(rows.withColumn("row_id", row_id))
+    row_id = as_uuid(row_hash("array(job_title, string(pdl_count))"))
+    return HASHED_TITLES.conform(rows.selectExpr("*", f"{row_id} AS row_id"))

@@ -1,27 +1,43 @@
 """Read drops: files that are given as rows, with their whole text in one column.
 
-A drop is judged and cut up in the task that holds it, so no text is shuffled and no drop can
-affect another.
+A drop is judged and cut up in the task that holds it, so no drop can affect another.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.functions.csv_text import csv_fields, csv_records, ends_inside_quotes, field_count
+from titlemill.functions.csv_text import csv_fields, csv_records, ends_inside_quotes, is_wider_than
 from titlemill.functions.headers import COUNT_HEADER, TITLE_HEADER, column_roles
 from titlemill.functions.text import clean_title, related_list, valid_count
+from titlemill.operators.tuning import computed_once, on_all_cores
+from titlemill.sources.datasets import DROPPED_FILES, read_table
 
 IS_TOP_LEVEL_FILE = "NOT is_directory AND NOT contains(file_path, '/')"
 IS_CSV_DROP = f"{IS_TOP_LEVEL_FILE} AND endswith(file_path, '.csv')"
 
-_MESSAGE = f"""
+OPEN_QUOTE = "the text ends inside quotes"
+TOO_WIDE = "a record has more fields than the header"
+LACKING_COLUMN = f"""
     CASE
-        WHEN NOT ({IS_CSV_DROP}) THEN NULL
-        WHEN fault IS NOT NULL OR data_records = 0 THEN fault
         WHEN title_at IS NULL THEN 'there is no {TITLE_HEADER} column'
         WHEN count_at IS NULL THEN 'there is no {COUNT_HEADER} column'
-    END AS message
+    END
 """
+# The cleaned values of a record, from its ``fields`` and the roles of its file's columns.
+CLEANED_CELLS = (
+    f"{clean_title('get(fields, title_at)')} AS title",
+    f"{valid_count('get(fields, count_at)')} AS pdl_count",
+    f"{related_list('transform(list_at, n -> get(fields, n))')} AS related",
+)
+
+_FAULT = f"""
+    CASE
+        WHEN records IS NULL THEN 'the file cannot be read as text'
+        WHEN header IS NULL THEN 'there is no header'
+        WHEN {ends_inside_quotes("element_at(records, -1)")} THEN '{OPEN_QUOTE}'
+        WHEN exists(records, record -> {is_wider_than("record", "size(header)")}) THEN '{TOO_WIDE}'
+    END AS fault
+"""
+_MESSAGE = f"IF({IS_CSV_DROP}, coalesce(fault, IF(data_records > 0, {LACKING_COLUMN}, NULL)), NULL) AS message"
 _OUTCOME = f"""
     CASE
         WHEN NOT ({IS_CSV_DROP}) THEN 'ignored'
@@ -32,59 +48,28 @@ _OUTCOME = f"""
 """
 
 
+def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drops of a data folder, for a job that parses their text."""
+    return on_all_cores(read_table(spark, data_dir, DROPPED_FILES), "drop_id")
+
+
 def split_drops(drops: DataFrame) -> DataFrame:
     """Add ``records``, the raw text of each record, and ``header``, the fields of the first."""
-    records = F.when(F.expr(IS_CSV_DROP), csv_records(F.col("file_text")))
-    return drops.withColumn("records", records).withColumn("header", csv_fields(F.get("records", 0)))
+    split = drops.selectExpr("*", f"IF({IS_CSV_DROP}, {csv_records('file_text')}, NULL) AS records")
+    return split.selectExpr("*", f"{csv_fields('get(records, 0)')} AS header")
 
 
 def inspect_drops(drops: DataFrame) -> DataFrame:
     """``split_drops``, and what is known of each drop before any cell is cleaned.
 
-    * ``fault``: why the text is no well-formed CSV, else null.
     * ``data_records``, ``title_at``, ``count_at``, ``list_at``: its size and its columns' roles.
     * ``outcome``: ``ignored``, ``failed``, ``empty`` or ``imported``; ``message``: why it failed.
     """
-    width = F.size("header")
-    too_wide = F.exists("records", lambda record: field_count(record) > width)
-    fault = (
-        F.when(F.isnull("records"), "the file cannot be read as text")
-        .when(F.isnull("header"), "there is no header")
-        .when(ends_inside_quotes(F.element_at("records", -1)), "the text ends inside quotes")
-        .when(too_wide, "a record has more fields than the header")
-    )
-    # A filter on a plain column would be pushed down with a copy of all the parsing in it.
-    # It cannot pass a generator, so the fault is computed in one that yields a single row.
-    judged = split_drops(drops).select("*", F.explode(F.array(fault)).alias("fault"))
-    roles = {"data_records": F.expr("size(records) - 1"), **column_roles(F.col("header"))}
-    return judged.withColumns(roles).selectExpr("*", _MESSAGE, _OUTCOME)
+    judged = split_drops(drops).selectExpr("*", _FAULT, "size(records) - 1 AS data_records", *column_roles("header"))
+    return judged.selectExpr("* EXCEPT (fault)", _MESSAGE, _OUTCOME)
 
 
 def well_formed_drops(drops: DataFrame) -> DataFrame:
-    """The inspected CSV drops that have a header, closed quotes and no over-long record."""
-    return inspect_drops(drops.where(IS_CSV_DROP)).where("fault IS NULL")
-
-
-def drop_records(split: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: ``record_no`` (0 is the header), its raw ``record`` and its ``fields``."""
-    records = split.selectExpr(*keep, "posexplode(records) AS (record_no, record)")
-    return records.withColumn("fields", csv_fields(F.col("record")))
-
-
-def cleaned_cells() -> dict[str, Column]:
-    """``title``, ``pdl_count`` and ``related`` of a record, from ``fields`` and the column roles."""
-    cells = F.expr("transform(list_at, position -> get(fields, position))")
-    return {
-        "title": clean_title(F.expr("get(fields, title_at)")),
-        "pdl_count": valid_count(F.expr("get(fields, count_at)")),
-        "related": related_list(cells),
-    }
-
-
-def drop_lines(inspected: DataFrame) -> DataFrame:
-    """The cleaned data records of the drops that can be imported, ready for ``merge_titles``."""
-    importable = inspected.where("fault IS NULL AND title_at IS NOT NULL AND count_at IS NOT NULL")
-    records = drop_records(importable, "drop_id", "file_path", "title_at", "count_at", "list_at")
-    return records.where("record_no > 0").withColumns(
-        {"position": F.col("record_no"), **cleaned_cells()}
-    )
+    """The split CSV drops that have a header, closed quotes and no over-long record."""
+    judged = computed_once(split_drops(drops.where(IS_CSV_DROP)), _FAULT, "size(records) - 1 AS data_records")
+    return judged.where("fault IS NULL")

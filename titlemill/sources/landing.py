@@ -1,14 +1,12 @@
 """Landing folders on any file system, as tables of drops."""
 
-from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.sources.datasets import DROPPED_FILES
-from titlemill.sources.drops import IS_TOP_LEVEL_FILE
 from titlemill.storage import files
-from titlemill.storage.workspace import materialise, new_folder
+from titlemill.storage.workspace import discard, materialise, unique_name
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,78 +31,29 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class OwnLandingFolder:
-    """A new landing folder that this run fills itself, and may therefore also clear.
+    """A landing folder in the shared space that this run fills itself, and may therefore clear.
 
-    Folders that suppliers write to are only ever read. Here the executors write one file per drop,
-    named by feed, drop id and type, so that a path dropped twice gives two files.
+    Folders that suppliers write to are only ever read. What a job takes from them lands here, where
+    it can no longer change. Each arrival is one bundle of Parquet files, so that millions of small
+    drops do not become millions of small files again.
     """
 
-    def __init__(self, drops: DataFrame):
-        spark = drops.sparkSession
-        self.path = files.qualified(spark, new_folder(spark, "landing"))
-        files.make_folder(spark, self.path)
-        self._uri = _arrow_uri(spark, self.path)
-        named = drops.where(f"{IS_TOP_LEVEL_FILE} AND file_text IS NOT NULL").selectExpr(
-            *DROPPED_FILES.columns, f"{_STORED_NAME} AS stored_as", "file_text = '' AS is_empty"
-        )
-        written = named.mapInArrow(_file_writer(self._uri), named.schema)
-        self.files = materialise(written.drop("file_text"))
-
-    def drops(self) -> DataFrame:
-        """The drops with the text that their files hold now; null once a file is cleared."""
-        present = read_folder(self.files.sparkSession, self.path)
-        texts = present.selectExpr("file_path AS stored_as", "file_text")
-        joined = self.files.join(texts, "stored_as", "left")
-        return joined.withColumn("file_text", F.expr("IF(is_empty, '', file_text)"))
-
-    def clear(self, names: DataFrame) -> None:
-        """Remove those of the files written here whose name is in a one-column DataFrame."""
-        handled = self.files.join(names.toDF("stored_as"), "stored_as", "left_semi")
-        handled.select("stored_as").foreachPartition(_file_remover(self._uri))
-
-
-_STORED_NAME = r"""
-    regexp_replace(
-        concat_ws(
-            '.',
-            regexp_replace(left(substring_index(file_path, '.', 1), 40), '^(?=_|$)', 'feed'),
-            drop_id,
-            right(substring_index(file_path, '.', -1), 10)
-        ),
-        r'[^\p{L}\p{N} ._-]',
-        '-'
-    )
-"""
-
-
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    uri = files.resolve(spark, path)[1].toUri().toASCIIString()
-    return uri.replace("s3a://", "s3://", 1)
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._name = unique_name("landing")
+        self._bundles: list[DataFrame] = []
 
+    def receive(self, drops: DataFrame) -> None:
+        """Land a bundle of drops."""
+        self._bundles.append(materialise(DROPPED_FILES.conform(drops), f"{self._name}/bundle"))
 
-def _file_writer(folder_uri: str):
-    def write(batches: Iterator) -> Iterator:
-        from pyarrow.fs import FileSystem
-
-        system, folder = FileSystem.from_uri(folder_uri)
-        for batch in batches:
-            for name, text in zip(batch["stored_as"].to_pylist(), batch["file_text"]):
-                with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
-                    file.write(text.as_buffer())
-            yield batch
-
-    return write
-
-
-def _file_remover(folder_uri: str):
-    def remove(rows: Iterator[Row]) -> None:
-        from contextlib import suppress
-
-        from pyarrow.fs import FileSystem
-
-        system, folder = FileSystem.from_uri(folder_uri)
-        for row in rows:
-            with suppress(FileNotFoundError):
-                system.delete_file(f"{folder}/{row.stored_as}")
-
-    return remove
+    def drops(self) -> DataFrame:
+        """All that lies in the folder now."""
+        return reduce(DataFrame.union, self._bundles or [DROPPED_FILES.empty(self._spark)])
+
+    def clear(self, handled: DataFrame) -> None:
+        """Remove the bundles in which every ``drop_id`` is among the handled ones; keep the others."""
+        for bundle in list(self._bundles):
+            if bundle.select("drop_id").join(handled, "drop_id", "left_anti").isEmpty():
+                self._bundles.remove(bundle)
+                discard(bundle)

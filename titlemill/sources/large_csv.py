@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from titlemill.functions.csv_text import csv_fields, csv_records, ends_inside_quotes
-from titlemill.functions.headers import column_roles
+from titlemill.functions.headers import ROLES, column_roles
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
 from titlemill.storage import files
 from titlemill.storage.workspace import materialise
 
-_LAYOUT = ("header_fields", "title_at", "count_at", "list_at")
+_LAYOUT = ("header_fields", *ROLES)
 
 
 def read_small_parts(spark: SparkSession, path: str) -> DataFrame:
@@ -28,10 +29,9 @@ def read_small_parts(spark: SparkSession, path: str) -> DataFrame:
     Every file (``part``) has its own header. A row holds the raw ``record``, its ``position`` in
     the order of file names and lines, ``header_fields`` and the header's column roles.
     """
-    parts = spark.read.text(files.literal(path), wholetext=True).select(
-        F.expr("_metadata.file_name AS part"), csv_records(F.col("value")).alias("records")
-    )
-    described = _with_layout(parts.selectExpr("*", "get(records, 0) AS header_text"))
+    texts = spark.read.text(files.literal(path), wholetext=True)
+    parts = texts.selectExpr("_metadata.file_name AS part", f"{csv_records('value')} AS records")
+    described = _with_layout(parts, "get(records, 0)")
     records = described.selectExpr("part", *_LAYOUT, "posexplode_outer(records) AS (n, record)")
     return records.where("n > 0").selectExpr("part", "struct(part, n) AS position", "record", *_LAYOUT)
 
@@ -39,36 +39,39 @@ def read_small_parts(spark: SparkSession, path: str) -> DataFrame:
 def read_in_splits(spark: SparkSession, path: str) -> DataFrame:
     """The rows of ``read_small_parts``, for files of any size."""
     chunks = _whole_records(_with_quote_state(_physical_lines(spark, path)))
-    records = chunks.select("*", F.posexplode(csv_records(F.col("text"))).alias("n", "record"))
+    # The line break in front keeps a U+FEFF in mid-file from being taken for a byte-order mark.
+    cut = csv_records(r"concat('\n', text)")
+    records = chunks.selectExpr("*", f"posexplode({cut}) AS (n, record)")
     is_header = "opens_part AND n = 0"
-    headers = _with_layout(records.where(is_header).selectExpr("part", "record AS header_text"))
-    data = records.where(f"NOT ({is_header})")
-    return data.join(materialise(headers.select("part", *_LAYOUT)), "part").selectExpr(
-        "part", "struct(part, split, line, n) AS position", "record", *_LAYOUT
-    )
+    layouts = materialise(_with_layout(records.where(is_header), "record").select("part", *_LAYOUT))
+    data = records.where(f"NOT ({is_header})").join(layouts, "part")
+    return data.selectExpr("part", "struct(part, split, line, n) AS position", "record", *_LAYOUT)
 
 
-def _with_layout(headers: DataFrame) -> DataFrame:
-    cut = headers.withColumn("header", csv_fields(F.col("header_text")))
-    return cut.withColumns({"header_fields": F.size("header"), **column_roles(F.col("header"))})
+def _with_layout(rows: DataFrame, header_text: str) -> DataFrame:
+    cut = rows.selectExpr("*", f"{csv_fields(header_text)} AS header")
+    return cut.selectExpr("*", "size(header) AS header_fields", *column_roles("header"))
 
 
 def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their effect on the quote state: it is first cleared if ``resets``, then ``flips``."""
-    text = F.col("value")
-    has_quote = text.contains('"')
-    from_outside = has_quote & ends_inside_quotes(text)
-    from_inside = ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text))
-    lines = spark.read.text(files.literal(path), lineSep="\n").select(
-        F.expr("_metadata.file_name AS part"),
-        F.expr("_metadata.file_block_start AS split"),
-        F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        text.rlike(r"[^ \t\r]").alias("has_text"),
-        from_outside.alias("flips"),
-        from_inside.alias("stays_inside"),
+    raw = spark.read.text(files.literal(path), lineSep="\n").selectExpr(
+        "_metadata.file_name AS part",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value",
+    )
+    is_first = "split = 0 AND row_number() OVER (PARTITION BY part, split ORDER BY line) = 1"
+    lines = raw.selectExpr(
+        "* EXCEPT (value)", rf"IF({is_first}, regexp_replace(value, r'\A\x{{FEFF}}', ''), value) AS text"
+    )
+    from_inside = ends_inside_quotes("""concat('"', text)""")
+    return lines.selectExpr(
+        "*",
+        r"text RLIKE r'[^ \t\r]' AS has_text",
+        f"{ends_inside_quotes('text')} AS flips",
+        f"""flips = (NOT contains(text, '"') OR {from_inside}) AS resets""",
     )
-    return lines.selectExpr("* EXCEPT (stays_inside)", "flips = stays_inside AS resets")
 
 
 def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -118,15 +121,12 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     pieces = lines.where(is_piece).withColumn("start", own_start)
 
     earlier = Window.partitionBy("part").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    last_starts = pieces.groupBy("part", "split").agg(F.max("start").alias("start"))
+    last_starts = summarise(pieces, by=["part", "split"], start="max(start)")
     carried = last_starts.select("part", "split", F.max("start").over(earlier).alias("carried"))
-    joined = (
-        join_per_key(pieces, carried, ["part", "split"])
-        .groupBy("part", F.expr("coalesce(start, carried) AS start"))
-        .agg(
-            F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') AS text"),
-            F.expr("bool_or(opens_part) AS opens_part"),
-        )
-        .select("part", "start.split", "start.line", "text", "opens_part")
-    )
+    joined = summarise(
+        join_per_key(pieces, carried, ["part", "split"]),
+        by=["part", "coalesce(start, carried) AS start"],
+        text=r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')",
+        opens_part="bool_or(opens_part)",
+    ).select("part", "start.split", "start.line", "text", "opens_part")
     return lines.where(f"NOT ({is_piece})").select(*joined.columns).union(materialise(joined))

@@ -5,6 +5,7 @@ from os.path import commonprefix
 
 from pyspark.sql import SparkSession
 
+from titlemill.functions.quoting import sql_name, sql_text
 from titlemill.storage import files
 
 
@@ -13,16 +14,6 @@ def namespace_name(setting: str) -> str:
     return setting.strip().lower().replace(" ", "_")
 
 
-def sql_name(*parts: str) -> str:
-    """A quoted, dotted name that is safe to put in SQL text."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def sql_text(value: str) -> str:
-    """A string literal for view and table definitions, where parameters cannot be bound."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-
-
 def column_list(columns: Mapping[str, str]) -> str:
     """Column names with their types, as in a table definition."""
     return ", ".join(f"{sql_name(name)} {kind}" for name, kind in columns.items())

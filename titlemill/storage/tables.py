@@ -83,6 +83,10 @@ class Snapshot:
             return table.conform(table.fold(rows))
         return rows
 
+    def not_in(self, table: Table, rows: DataFrame, *key: str) -> DataFrame:
+        """Those of some rows whose key a table does not have."""
+        return rows.join(self.read(table), list(key), "left_anti") if self.paths(table) else rows
+
     def _read(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return table.empty(self.home.spark)

@@ -10,7 +10,8 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from titlemill.storage import files
 
@@ -43,14 +44,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, label: str = "step") -> DataFrame:
     """Write rows to the shared space and read them back.
 
     The result is computed once however often it is used, survives the loss of executors, and has
     a measured size, by which Spark decides whether it may be broadcast.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = new_folder(spark, label)
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(files.literal(path))
     _made_for[stored] = path
@@ -58,11 +59,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialise``, and aggregates over all rows that are taken in the same pass."""
+def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """The rows, and the named aggregates over all of them, which are taken while they are written."""
     observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return materialise(rows.observe(observation, *named)), observation.get
+    named = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
+    return rows.observe(observation, *named), observation
+
+
+def materialise_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialise``, with the values of ``measured``."""
+    observed, observation = measured(rows, **measures)
+    return materialise(observed), observation.get
 
 
 def discard(stored: DataFrame) -> None:

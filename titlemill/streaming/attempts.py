@@ -3,18 +3,17 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from titlemill.functions.times import micros, micros_between, whole_units
+from titlemill.operators.grouping import summarise
 from titlemill.storage.tables import Change, Table, TableSet
-from titlemill.streaming.runner import computed_once, start_job
+from titlemill.streaming.runner import start_job
 
 SLOW_AFTER = timedelta(seconds=600)
 
 FLAGGED_ATTEMPTS = Table(
-    "flagged_attempts",
-    {"attempt_id": "bigint", "file_path": "string", "status": "string", "seconds": "bigint"},
+    "flagged_attempts", {"attempt_id": "bigint", "file_path": "string", "status": "string", "seconds": "bigint"}
 )
 
 
@@ -23,32 +22,32 @@ def attempt_status(attempts: DataFrame, slow_after: timedelta = SLOW_AFTER) -> D
 
     Start and end meet in the attempt's state in whichever order they come, and however far apart.
     """
-    spans = attempts.groupBy("attempt_id").agg(
-        F.expr("min(IF(attempt_state = 'started', file_path, NULL)) AS file_path"),
-        F.expr("min(IF(attempt_state = 'started', logged_at, NULL)) AS started"),
-        F.expr("min(IF(attempt_state IN ('finished', 'failed'), logged_at, NULL)) AS ended"),
-    )
-    elapsed = micros_between(F.col("started"), F.col("ended"))
-    is_open = F.expr("started IS NOT NULL AND ended IS NULL")
-    return spans.select(
-        "attempt_id",
-        "file_path",
-        F.when(is_open, "no_end").when(elapsed > micros(slow_after), "slow").alias("status"),
-        whole_units(elapsed, timedelta(seconds=1)).alias("seconds"),
+    spans = summarise(
+        attempts,
+        by="attempt_id",
+        file_path="min(file_path) FILTER (WHERE attempt_state = 'started')",
+        started="min(logged_at) FILTER (WHERE attempt_state = 'started')",
+        ended="min(logged_at) FILTER (WHERE attempt_state IN ('finished', 'failed'))",
     )
+    elapsed = micros_between("started", "ended")
+    status = f"""
+        CASE
+            WHEN started IS NOT NULL AND ended IS NULL THEN 'no_end'
+            WHEN {elapsed} > {micros(slow_after)} THEN 'slow'
+        END AS status
+    """
+    return spans.selectExpr("attempt_id", "file_path", status, f"{whole_units(elapsed, timedelta(seconds=1))} AS seconds")
 
 
 def flag_unfinished(
-    attempts: DataFrame,
-    tables: TableSet,
-    interval: timedelta | None = None,
-    slow_after: timedelta = SLOW_AFTER,
+    attempts: DataFrame, tables: TableSet, interval: timedelta | None = None, slow_after: timedelta = SLOW_AFTER
 ) -> StreamingQuery:
     """Keep ``FLAGGED_ATTEMPTS`` current. An attempt leaves it again when a timely end turns up."""
 
     def reflag(batch: DataFrame, change: Change) -> None:
-        with computed_once(batch) as changed:
-            others = change.read(FLAGGED_ATTEMPTS).join(changed, "attempt_id", "left_anti")
-            change.write(replace={FLAGGED_ATTEMPTS: others.union(changed.where("status IS NOT NULL"))})
+        before = change.read(FLAGGED_ATTEMPTS).selectExpr("attempt_id", "struct(*) AS before")
+        both = batch.selectExpr("attempt_id", "struct(*) AS after").join(before, "attempt_id", "full")
+        latest = both.selectExpr("coalesce(after, before) AS latest").select("latest.*")
+        change.write(replace={FLAGGED_ATTEMPTS: latest.where("status IS NOT NULL")})
 
     return start_job(FLAGGED_ATTEMPTS.name, attempt_status(attempts, slow_after), tables, reflag, interval)

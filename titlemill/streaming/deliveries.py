@@ -1,38 +1,28 @@
-"""Tables that follow a stream of delivered lines.
+"""Tables of titles that follow a stream of delivered lines.
 
 No job here has a watermark: files land days late, and every line must count. Each batch is reduced
 to one row per key and appended, so its cost does not grow with the table. Only what must not be
 counted twice needs state.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from titlemill.functions.identity import values_uuid
-from titlemill.functions.times import micros, micros_between, utc_date
+from titlemill.functions.identity import as_uuid, row_hash
+from titlemill.functions.times import utc_date
+from titlemill.operators.grouping import summarise
 from titlemill.plans.cleaning.lines import cleaned
-from titlemill.sources.datasets import JOB_TITLES
+from titlemill.sources.datasets import JOB_TITLES, LINE_KEY
 from titlemill.storage.tables import Change, Table, TableSet
 from titlemill.streaming.runner import first_sightings, start_job
 
-LATE_AFTER = timedelta(hours=24)
-
-
-def _per(key: str, *aggregates: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(key).agg(*map(F.expr, aggregates))
-
-
-def _sums(*names: str) -> list[str]:
-    return [f"sum({name}) AS {name}" for name in names]
-
 
 def _newest_count(rows: DataFrame) -> DataFrame:
     precedence = "modified_at, source_file_id, -bigint(line_no)"
-    winners = _per("job_title", f"max(struct({precedence}, line_no, pdl_count)) AS winner")(rows)
+    winners = summarise(rows, by="job_title", winner=f"max(struct({precedence}, line_no, pdl_count))")
     return winners.select("job_title", "winner.*")
 
 
@@ -45,11 +35,13 @@ LIVE_TITLES = Table(
         "related_count": "bigint",
         "counted_at": "struct<file_id: bigint, line_no: int>",
     },
-    fold=_per(
-        "title",
-        "min_by(pdl_count, counted_at) AS pdl_count",
-        "min(counted_at) AS counted_at",
-        *_sums("lines", "related_count"),
+    fold=partial(
+        summarise,
+        by="title",
+        pdl_count="min_by(pdl_count, counted_at)",
+        counted_at="min(counted_at)",
+        lines="sum(lines)",
+        related_count="sum(related_count)",
     ),
 )
 
@@ -62,33 +54,21 @@ LIVE_COUNTS = Table(
 
 DISTINCT_ROWS = Table(
     "distinct_rows",
-    {
-        "row_id": "string",
-        "title": "string",
-        "pdl_count": "int",
-        "related": "array<string>",
-        "first_seen": "timestamp",
-    },
+    {"row_id": "string", "title": "string", "pdl_count": "int", "related": "array<string>", "first_seen": "timestamp"},
 )
 
 NEW_TITLES = Table(
     "new_titles",
     {"title": "string", "first_file_id": "bigint", "first_day": "date", "has_count": "boolean"},
-    fold=_per(
-        "title",
-        "min(first_file_id) AS first_file_id",
-        "min(first_day) AS first_day",
-        "bool_or(has_count) AS has_count",
+    fold=partial(
+        summarise,
+        by="title",
+        first_file_id="min(first_file_id)",
+        first_day="min(first_day)",
+        has_count="bool_or(has_count)",
     ),
 )
 
-_VOLUMES = ("lines", "files", "lines_without_count", "late_lines")
-DAILY_VOLUME = Table(
-    "daily_volume",
-    {"day": "date", **dict.fromkeys(_VOLUMES, "bigint")},
-    fold=_per("day", *_sums(*_VOLUMES)),
-)
-
 
 def merge_titles(title_rows: DataFrame, tables: TableSet, interval: timedelta | None = None) -> StreamingQuery:
     """Keep ``LIVE_TITLES``: per title its first count in file order, lines and related titles.
@@ -96,15 +76,9 @@ def merge_titles(title_rows: DataFrame, tables: TableSet, interval: timedelta |
     A row states several facts: that its line exists, and that its title lists each related title.
     State is kept per fact rather than per title, so a common title is spread over all tasks.
     """
-    facts = (
-        cleaned(title_rows)
-        .selectExpr("*", "explode(array_append(related, NULL)) AS related_title")
-        .selectExpr(
-            "title",
-            "related_title",
-            *(f"IF(related_title IS NULL, {name}, NULL) AS {name}" for name in ("file_id", "line_no", "pdl_count")),
-        )
-    )
+    stated = cleaned(title_rows).selectExpr("*", "explode(array_append(related, NULL)) AS related_title")
+    of_line = (f"IF(related_title IS NULL, {name}, NULL) AS {name}" for name in (*LINE_KEY, "pdl_count"))
+    facts = stated.selectExpr("title", "related_title", *of_line)
     gains = first_sightings(facts, facts.columns).selectExpr(
         "title",
         "pdl_count",
@@ -129,18 +103,15 @@ def upsert_counts(title_rows: DataFrame, tables: TableSet, interval: timedelta |
     Precedence goes by when a file was written, not when it landed, so a late file overwrites
     nothing newer.
     """
-    counts = cleaned(title_rows, "modified_at").where("pdl_count IS NOT NULL").selectExpr(
-        "title AS job_title", "pdl_count", "file_id AS source_file_id", "modified_at", "line_no"
-    )
-    return _append_to(LIVE_COUNTS, counts, tables, interval)
+    counted = cleaned(title_rows, "modified_at").where("pdl_count IS NOT NULL")
+    offers = counted.selectExpr("title AS job_title", "pdl_count", "file_id AS source_file_id", "modified_at", "line_no")
+    return _append_to(LIVE_COUNTS, offers, tables, interval)
 
 
-def drop_repeated_rows(
-    title_rows: DataFrame, tables: TableSet, interval: timedelta | None = None
-) -> StreamingQuery:
+def drop_repeated_rows(title_rows: DataFrame, tables: TableSet, interval: timedelta | None = None) -> StreamingQuery:
     """Append each cleaned row to ``DISTINCT_ROWS`` once, knowing repeats by a hash of their data."""
-    row_id = values_uuid(F.expr("concat(array(title, string(pdl_count)), related)"))
-    rows = cleaned(title_rows).select(row_id.alias("row_id"), "title", "pdl_count", "related")
+    row_id = as_uuid(row_hash("concat(array(title, string(pdl_count)), related)"))
+    rows = cleaned(title_rows).selectExpr(f"{row_id} AS row_id", "title", "pdl_count", "related")
     return _append_to(DISTINCT_ROWS, first_sightings(rows, ["row_id"]), tables, interval)
 
 
@@ -149,7 +120,7 @@ def track_new_titles(
 ) -> StreamingQuery:
     """Keep ``NEW_TITLES``: the delivered titles that the warehouse does not know."""
     known = job_titles.selectExpr("job_title AS title", "true AS known")
-    sightings = cleaned(title_rows, utc_date(F.col("landed_at")).alias("first_day")).selectExpr(
+    sightings = cleaned(title_rows, f"{utc_date('landed_at')} AS first_day").selectExpr(
         "title", "file_id AS first_file_id", "first_day", "pdl_count IS NOT NULL AS has_count"
     )
 
@@ -161,33 +132,6 @@ def track_new_titles(
     return start_job(NEW_TITLES.name, sightings, tables, add_unknown, interval)
 
 
-def track_daily_volume(
-    title_rows: DataFrame,
-    tables: TableSet,
-    interval: timedelta | None = None,
-    late_after: timedelta = LATE_AFTER,
-) -> StreamingQuery:
-    """Keep ``DAILY_VOLUME``: lines, files, lines without a count and late lines, by day written."""
-    written, landed = F.col("modified_at"), F.col("landed_at")
-    is_late = micros_between(written, landed) > micros(late_after)
-    # Each row is a sighting of its line and, with a null line number, of its file.
-    facts = (
-        cleaned(title_rows, utc_date(written).alias("day"), is_late.alias("late"))
-        .selectExpr("* EXCEPT (line_no)", "explode(array(line_no, NULL)) AS line_no")
-        .selectExpr(
-            "day",
-            "file_id",
-            "line_no",
-            "int(line_no IS NOT NULL AND pdl_count IS NULL) AS lines_without_count",
-            "int(line_no IS NOT NULL AND late) AS late_lines",
-        )
-    )
-    gains = first_sightings(facts, ["day", "file_id", "line_no"]).selectExpr(
-        "*", "int(line_no IS NOT NULL) AS lines", "int(line_no IS NULL) AS files"
-    )
-    return _append_to(DAILY_VOLUME, gains, tables, interval)
-
-
 def _append_to(table: Table, rows: DataFrame, tables: TableSet, interval: timedelta | None) -> StreamingQuery:
     def append(batch: DataFrame, change: Change) -> None:
         change.write(append={table: batch})

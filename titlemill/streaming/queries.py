@@ -1,8 +1,8 @@
 """The streaming jobs on a folder of tables: each works off all that is there and returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import highest_id
 from titlemill.plans.intake.staging import Staging
 from titlemill.plans.warehouse.model import Warehouse
@@ -18,17 +18,22 @@ from titlemill.sources.datasets import (
     table_path,
 )
 from titlemill.storage.tables import TableSet
-from titlemill.streaming import attempts, deliveries, warehouse, watch
+from titlemill.streaming import attempts, deliveries, volume, warehouse, watch
 
 
 def watch_folder_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the drops as they arrive, and sum up the staging tables by table and title."""
+    """Import the drops as they arrive, and sum up the staging tables by table and title.
+
+    ``watch.watch_folder`` runs the same import on the files that settle in a landing folder.
+    """
     staging = Staging.scratch(spark)
     watch.import_arriving_drops(stream_table(spark, data_dir, DROPPED_FILES), staging).awaitTermination()
-    return staging.rows().groupBy("table_name", "title").agg(
-        F.expr("count(*) AS staged_rows"),
-        F.expr("sum(pdl_count) AS count_sum"),
-        F.expr("sum(size(top_related_titles)) AS list_entries"),
+    return summarise(
+        staging.rows(),
+        by=["table_name", "title"],
+        staged_rows="count(*)",
+        count_sum="sum(pdl_count)",
+        list_entries="sum(size(top_related_titles))",
     )
 
 
@@ -64,8 +69,8 @@ def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume, quality and lateness of deliveries per day."""
     tables = TableSet.scratch(spark)
-    deliveries.track_daily_volume(stream_table(spark, data_dir, TITLE_ROWS), tables).awaitTermination()
-    return tables.read(deliveries.DAILY_VOLUME)
+    volume.track_daily_volume(stream_table(spark, data_dir, TITLE_ROWS), tables).awaitTermination()
+    return tables.read(volume.DAILY_VOLUME)
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +81,8 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     loaded = target.current()
     streamed = loaded.read(warehouse.STREAMED_PARENTS).selectExpr("job_title", "true AS is_new")
-    children = loaded.read(RELATED_TITLES).groupBy("job_title").agg(
-        F.expr(f"count_if(id > {last_given_id}) AS children_added"), F.expr("count(*) AS children")
-    )
+    added = f"count_if(id > {last_given_id})"
+    children = summarise(loaded.read(RELATED_TITLES), by="job_title", children_added=added, children="count(*)")
     parents = loaded.read(JOB_TITLES).join(streamed, "job_title", "left").join(children, "job_title", "left")
     return parents.fillna({"is_new": False, "children_added": 0, "children": 0})
 

@@ -5,10 +5,11 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from titlemill.operators.grouping import summarise
 from titlemill.storage.tables import Change, TableSet
+from titlemill.storage.workspace import temporary_steps
 
 # Keyed state grows with the data, so it is kept off the heap unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -30,18 +31,19 @@ def start_job(
     """Have ``apply`` write each batch of new or updated rows, and publish what it wrote.
 
     The number of the batch is published with its rows. If Spark repeats a batch after a stop, the
-    tables therefore know whether they hold it. Without an ``interval``, the job works off what
-    has arrived and ends.
+    tables therefore know whether they hold it. A stream's state is saved as its batch is computed,
+    so ``apply`` must read such a batch once and whole. Without an ``interval``, the job works off
+    what has arrived and ends.
     """
     mark = f"last batch of {name}"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         change = tables.begin()
         if batch_id <= change.marks.get(mark, -1):
-            # The stream's own state is saved only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch, change)
+        with temporary_steps(tables.spark):
+            apply(batch, change)
         change.marks[mark] = batch_id
         change.publish()
 
@@ -63,20 +65,10 @@ def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ``dropDuplicates`` on a stream would send every copy of a key to one task. An aggregation
     combines the copies in each scan task first; its state is the time of the key's first batch.
     """
-    others = (F.first(name).alias(name) for name in rows.columns if name not in key)
-    stamped = rows.withColumn("first_seen", F.current_timestamp())
-    seen = stamped.groupBy(*key).agg(F.expr("min(first_seen) AS first_seen"), *others)
-    return seen.where("first_seen = current_timestamp()")
-
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch for several uses, or for a use that might skip partitions and leave state unsaved."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+    others = {name: f"first({name})" for name in rows.columns if name not in key}
+    stamped = rows.selectExpr("*", "current_timestamp() AS batch_time")
+    seen = summarise(stamped, by=key, first_seen="min(batch_time)", last_seen="max(batch_time)", **others)
+    return seen.where("first_seen = last_seen").drop("last_seen")
 
 
 @contextmanager

@@ -1,28 +1,27 @@
 """Keep the warehouse, and its top-ten list, current while rows stream in."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from titlemill.operators.ids import highest_id, with_unique_ids
+from titlemill.operators.grouping import summarise
 from titlemill.plans.analysis.views import TOP
-from titlemill.plans.warehouse.loads import staged_pairs
+from titlemill.plans.warehouse.loads import new_child_rows, staged_pairs
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES
 from titlemill.storage.tables import Change, Table, TableSet
-from titlemill.streaming.runner import computed_once, start_job
-
-
-def _earliest_load(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("job_title").agg(
-        F.expr("min_by(pdl_count, load_id) AS pdl_count"), F.expr("min(load_id) AS load_id")
-    )
-
-
-# The parents that the stream has added, each with the load that its count is from.
-STREAMED_PARENTS = Table("streamed_parents", {**JOB_TITLES.columns, "load_id": "bigint"}, fold=_earliest_load)
+from titlemill.storage.workspace import measured
+from titlemill.streaming.runner import start_job
+
+# The parents that the stream has added, each with the earliest load that has given it a count.
+STREAMED_PARENTS = Table(
+    "streamed_parents",
+    {**JOB_TITLES.columns, "load_id": "bigint"},
+    fold=partial(summarise, by="job_title", pdl_count="min_by(pdl_count, load_id)", load_id="min(load_id)"),
+)
 # Pairs whose title has had no count so far, and so no parent row.
 WAITING_PAIRS = Table("waiting_pairs", dict.fromkeys(PAIR, "string"))
 TOP_TITLES = Table("top_titles", {"job_title": "string", "count": "bigint"})
@@ -35,24 +34,7 @@ def load_warehouse(staged: DataFrame, warehouse: Warehouse, interval: timedelta
     load, even if that load arrives late. Its pairs wait until it has a parent row, and are then
     published together with it.
     """
-
-    def load(batch: DataFrame, change: Change) -> None:
-        stored = change.read(JOB_TITLES)
-        winners, corrects_some = _settle_counts(batch, change)
-        parents = stored.union(winners)
-        children = change.read(RELATED_TITLES)
-        pairs = change.read(WAITING_PAIRS).union(staged_pairs(batch)).distinct()
-        new = pairs.join(parents, "job_title", "left_semi").join(children, list(PAIR), "left_anti")
-
-        append = {RELATED_TITLES: with_unique_ids(new, highest_id(children))}
-        replace = {WAITING_PAIRS: pairs.join(parents, "job_title", "left_anti")}
-        if corrects_some:
-            replace[JOB_TITLES] = stored.join(winners, "job_title", "left_anti").union(winners)
-        else:
-            append[JOB_TITLES] = winners
-        change.write(append=append, replace=replace)
-
-    return start_job("warehouse_load", staged, warehouse, load, interval)
+    return start_job("warehouse_load", staged, warehouse, _load_batch, interval)
 
 
 def track_top_titles(
@@ -67,32 +49,42 @@ def track_top_titles(
     Counts only rise, so the new list is found among the old list and the titles whose count has
     just changed. Until rows arrive, the list holds the first titles with a count of 0.
     """
+    known = job_titles.selectExpr("job_title", "true AS known")
 
     def best(counts: DataFrame) -> DataFrame:
         return counts.orderBy(F.desc("count"), "job_title").limit(top)
 
     def publish_best(batch: DataFrame, change: Change) -> None:
-        with computed_once(batch) as changed:
-            risers = best(changed.join(job_titles, "job_title", "left_semi"))
-            both = change.read(TOP_TITLES).union(risers).coalesce(1)
-            newest = both.groupBy("job_title").agg(F.expr("max(count) AS count"))
-            change.write(replace={TOP_TITLES: best(newest)})
+        # An outer join, so that the whole batch is read even if there are no parents.
+        changed = batch.join(known, "job_title", "left").selectExpr("job_title", "IF(known, count, -1) AS count")
+        contenders = change.read(TOP_TITLES).union(best(changed).where("count >= 0")).coalesce(1)
+        change.write(replace={TOP_TITLES: best(summarise(contenders, by="job_title", count="max(count)"))})
 
     if not tables.current().paths(TOP_TITLES):
         tables.replace({TOP_TITLES: best(job_titles.selectExpr("job_title", "0L AS count"))})
     return start_job(TOP_TITLES.name, related_titles.groupBy("job_title").count(), tables, publish_best, interval)
 
 
+def _load_batch(batch: DataFrame, change: Change) -> None:
+    stored = change.read(JOB_TITLES)
+    winners, corrects_some = _settle_counts(batch, change)
+    pairs = change.read(WAITING_PAIRS).union(staged_pairs(batch))
+    children, waiting = new_child_rows(pairs, stored.union(winners), change.read(RELATED_TITLES))
+
+    append, replace = {RELATED_TITLES: children}, {WAITING_PAIRS: waiting}
+    if corrects_some:
+        replace[JOB_TITLES] = stored.join(winners, "job_title", "left_anti").union(winners)
+    else:
+        append[JOB_TITLES] = winners
+    change.write(append=append, replace=replace)
+
+
 def _settle_counts(batch: DataFrame, change: Change) -> tuple[DataFrame, bool]:
     """The parent rows that a batch adds or corrects, and whether it corrects any."""
-    offered = _earliest_load(batch.where("pdl_count IS NOT NULL").withColumnRenamed("title", "job_title"))
+    offered = STREAMED_PARENTS.fold(batch.where("pdl_count IS NOT NULL").withColumnRenamed("title", "job_title"))
     known = change.read(JOB_TITLES).selectExpr("job_title", "true AS known")
     sources = change.read(STREAMED_PARENTS).selectExpr("job_title", "load_id AS source_load_id")
-    winners = (
-        offered.join(known, "job_title", "left")
-        .join(sources, "job_title", "left")
-        .where("known IS NULL OR load_id < source_load_id")
-    )
-    seen = Observation()
-    change.write(append={STREAMED_PARENTS: winners.observe(seen, F.expr("count(known) AS corrected"))})
+    compared = offered.join(known, "job_title", "left").join(sources, "job_title", "left")
+    winners, seen = measured(compared.where("known IS NULL OR load_id < source_load_id"), corrected="count(known)")
+    change.write(append={STREAMED_PARENTS: winners})
     return JOB_TITLES.conform(change.written(STREAMED_PARENTS)), bool(seen.get.get("corrected"))

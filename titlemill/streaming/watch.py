@@ -6,9 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from titlemill.operators.tuning import on_all_cores
 from titlemill.plans.intake.folder import SETTLE, import_folder
 from titlemill.plans.intake.importer import stage_drops
 from titlemill.plans.intake.staging import Staging
+from titlemill.storage.tables import Change
 from titlemill.storage.workspace import new_folder
 from titlemill.streaming.runner import start_job, trigger
 
@@ -19,7 +21,11 @@ def import_arriving_drops(
     drops: DataFrame, staging: Staging, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Import a stream of drops, each exactly once. A failing file is logged and stops nothing."""
-    return start_job("import", drops, staging, stage_drops, interval)
+
+    def stage(batch: DataFrame, change: Change) -> None:
+        stage_drops(on_all_cores(batch, "drop_id"), change)
+
+    return start_job("import", drops, staging, stage, interval)
 
 
 def watch_folder(
@@ -36,8 +42,9 @@ def watch_folder(
     come back to a file that was still growing. So the stream here only beats time, and each beat
     runs ``import_folder``, whose log is what makes a restart lose and repeat nothing.
 
-    ``on_handled`` gets the log rows of each beat once they are published. That is the moment for
-    the folder's owner to clear the files, as ``OwnLandingFolder.clear`` does.
+    The job works on copies in a landing folder of its own, which it clears once they are handled.
+    It never removes a supplier's file. ``on_handled`` gets the log rows of each beat when they are
+    published, which is the moment for the watched folder's owner to clear the originals.
     """
 
     def on_beat(_: DataFrame, __: int) -> None:
