@@ -21,14 +21,14 @@ PART = Table(
 )
 
 CELLS = [
-    *(None, "", "NA", " NA ", "null", "Null", "nan", "#N/A N/A", " ", "\t　", "!!!", "no data", "No Data!"),
+    *(None, "", "NA", " NA ", "null", "Null", "nan", "#N/A N/A", " ", "\t\u3000", "!!!", "no data", "No Data!"),
     *("manager", "Manager ", "\xa0MANAGER\x1f", "manager!", "! manager", "sales\nmanager", "a\r\nb", "a\rb"),
     *("C++", "c#", "c", "vp, sales", 'the "boss"', '"', '""', "back\\slash", "\\", "{x}", "#1", "a\x00b", "\x01a"),
-    *("Café", "cafe", "caf", "É", "K9", "a\xa0b", "a  b", "​x", "﻿x", "x ", "🚀", "～", "7"),
+    *("Café", "cafe", "caf", "É", "\u212a9", "a\xa0b", "a  b", "\u200bx", "\ufeffx", "x\u2028", "🚀", "～", "7"),
     "long " * 700,
 ]
 COUNTS = [
-    *(None, "", "NA", " ", "no data", "7", "007", "7.0", "+7", "-0", "-3", " 12\n", "　12", "1 2", "7.", "7.00"),
+    *(None, "", "NA", " ", "no data", "7", "007", "7.0", "+7", "-0", "-3", " 12\n", "\u300012", "1 2", "7.", "7.00"),
     *("7.5", ".0", "1e3", "-", "٣", "\x017", "2147483647", "2147483648", "-2147483648", "0" * 30 + "5", "9" * 30),
 ]
 HEADERS = [
@@ -44,7 +44,7 @@ HEADERS = [
     'title,pdl_count,"two\nlines","a,b",',
 ]
 ODD_TEXTS = [
-    *(None, "", "﻿", " \t\r\n\n", '"', '""', ",", 'title,"pdl', "other\n", "﻿﻿title,pdl_count\nx,1"),
+    *(None, "", "\ufeff", " \t\r\n\n", '"', '""', ",", 'title,"pdl', "other\n", "\ufeff\ufefftitle,pdl_count\nx,1"),
     '\n \ntitle,pdl_count\n" "\n\xa0\n,\n""\n',
     'title,pdl_count,\na"b,1,c"d\n"x"y"z,2, "p\n',
     'title,pdl_count\na,1,\nb,2\n"c,3,,\n',
@@ -101,11 +101,11 @@ def tables(seed: int = 1) -> dict[Table, list[tuple]]:
     return {table: rng.sample(content, len(content)) for table, content in rows.items()}
 
 
-def write(content: Mapping[Table, Sequence[tuple]], folder: Path) -> str:
-    """Write each table as a folder of two files, and return the data folder."""
+def write(content: Mapping[Table, Sequence[tuple]], folder: Path, files: int = 2) -> str:
+    """Write each table as a folder of several files, and return the data folder."""
     for table, rows in content.items():
-        for half in range(2):
-            add_file(table, rows[half::2], folder)
+        for n in range(files):
+            add_file(table, rows[n::files], folder)
     return str(folder)
 
 
@@ -153,7 +153,7 @@ def _csv_text(rng: random.Random) -> str:
         width = rng.choices([min(header.count(",") + 1, 5), 1, 6], [90, 9, 1])[0]
         records.append(",".join(map(field, cells[:width])))
     line_end = rng.choice(["\n", "\r\n", "\r", "\n \t\n"])
-    return rng.choice(["", "", "﻿"]) + line_end.join(records) + rng.choice(["", line_end])
+    return rng.choice(["", "", "\ufeff"]) + line_end.join(records) + rng.choice(["", line_end])
 
 
 def _drops(rng: random.Random) -> list[tuple]:

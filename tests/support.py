@@ -1,7 +1,9 @@
-"""Compare results as bags of plain rows."""
+"""Compare results as bags of plain rows, and put jobs in unusual situations."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -46,6 +48,28 @@ def frame(spark, table: Table, content: list[tuple]) -> DataFrame:
     return spark.createDataFrame(content, table.ddl)
 
 
+class Stop(Exception):
+    """Stands for the end of a process in the middle of a job."""
+
+
+def stopping_at(owner: type, method: str):
+    """Within this block, a job stops when it comes to a method."""
+    return mock.patch.object(owner, method, side_effect=Stop)
+
+
+@contextmanager
+def settings(spark, values: dict[str, object]):
+    """Change settings of the session within this block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _columns(result: pa.Table) -> list[tuple]:
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)

@@ -6,7 +6,7 @@ Bare ``NULL`` is a null element.
 
 _ELEMENT = r'(?>"(?:[^"\\]+|\\.)*+"|[^{},"\\]+)'
 _ARRAY = rf"\A\{{(?:{_ELEMENT}(?:,{_ELEMENT})*+)?+\}}\z"
-_BARE = r'\A(?!(?i:null)\z)(?>[^{},"\\ \t\n\x0B\f\r]+)\z'
+_NEEDS_QUOTES = r'\A(?i:null)?\z|[{},"\\ \t-\r]'
 
 
 def is_array_text(text: str) -> str:
@@ -27,8 +27,9 @@ def from_array_text(text: str) -> str:
 
 def to_array_text(values: str) -> str:
     """An array of strings as array text, which ``from_array_text`` reads back exactly."""
-    quoted = r"""concat('"', regexp_replace(value, r'["\\]', r'\\$0'), '"')"""
-    elements = f"transform({values}, value -> IF(value RLIKE r'{_BARE}', value, {quoted}))"
+    quoted = r"""concat('"', replace(replace(value, '\\', '\\\\'), '"', '\\"'), '"')"""
+    needs_quotes = f"contains(value, ' ') OR value RLIKE r'{_NEEDS_QUOTES}'"
+    elements = f"transform({values}, value -> IF({needs_quotes}, {quoted}, value))"
     return f"concat('{{', array_join({elements}, ',', 'NULL'), '}}')"
 
 

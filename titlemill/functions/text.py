@@ -60,7 +60,8 @@ _MARKERS = ", ".join(map(sql_text, MISSING_MARKERS))
 
 def trimmed(text: str) -> str:
     """The text without white space at either end. Spark's ``trim`` removes only U+0020."""
-    unpadded = f"{_starts_visibly(text)} AND substr(binary({text}), -1) >= X'21' AND substr(binary({text}), -1) <= X'7E'"
+    last_byte = f"substr(binary({text}), -1)"
+    unpadded = f"{_starts_visibly(text)} AND {last_byte} >= binary('!') AND {last_byte} <= binary('~')"
     return f"IF({unpadded}, {text}, btrim({text}, {sql_text(WHITE_SPACE)}))"
 
 
@@ -105,9 +106,14 @@ def valid_count(cell: str) -> str:
     return f"IF({number} RLIKE {_WHOLE_NUMBER}, try_cast(substring_index({number}, '.', 1) AS int), NULL)"
 
 
-def related_list(cells: str) -> str:
-    """An array of raw list cells without the missing ones, each trimmed and lower-cased."""
-    return f"transform(filter({cells}, cell -> {is_present('cell')}), cell -> {spelling('cell')})"
+def related_list(cells: str, positions: str | None = None) -> str:
+    """An array of raw cells without the missing ones, each trimmed and lower-cased.
+
+    ``positions`` is an array that says which of the cells, counting from 0, belong to the list.
+    """
+    belongs = f"array_contains({positions}, n)" if positions else "true"
+    listed = f"filter({cells}, (cell, n) -> {is_present('cell')} AND {belongs})"
+    return f"transform({listed}, cell -> {spelling('cell')})"
 
 
 def words(text: str) -> str:

@@ -66,14 +66,16 @@ def merge_titles(lines: DataFrame, within: Sequence[str] = (), order: str = "pos
     )
 
 
-def title_counts(lines: DataFrame) -> DataFrame:
-    """One row per title, with its first count and its number of ``lines``."""
-    return summarise(lines, by="title", pdl_count=first_value("pdl_count", "position"), lines="count(*)")
+def title_counts(lines: DataFrame, **more: str) -> DataFrame:
+    """One row per title, with its first count, its number of ``lines`` and any further aggregates."""
+    return summarise(lines, by="title", pdl_count=first_value("pdl_count", "position"), lines="count(*)", **more)
 
 
 def title_pairs(lines: DataFrame) -> DataFrame:
     """The distinct pairs of ``title`` and ``related_title``."""
-    return lines.selectExpr("title", "explode(related) AS related_title").distinct()
+    # With a plain explode, Spark would first test each list for emptiness and so clean it twice.
+    cells = lines.selectExpr("title", "explode_outer(related) AS related_title")
+    return cells.where("related_title IS NOT NULL").distinct()
 
 
 def merge_feed(rows: DataFrame, roles: ColumnRoles) -> DataFrame:

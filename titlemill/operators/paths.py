@@ -1,12 +1,17 @@
 """Follow links of any length, in far fewer passes than the longest chain has steps."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from titlemill.operators.grouping import summarise
+from titlemill.operators.skew import join_per_key
 from titlemill.storage.workspace import discard, materialise, materialise_measured
 
 # In one pass, a node takes over the progress of this many nodes ahead of it.
 _JUMPS = 4
+# The distances found so far are merged into one table after this many passes.
+_MERGE_EVERY = 12
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -36,22 +41,14 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 
 def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
-    """The fewest ``hops`` along directed links from each ``node`` that can reach one of the goals.
+    """The fewest ``hops`` along distinct, directed links from each ``node`` that can reach a goal.
 
-    A node with a single way out leaves no choice, so chains of such nodes are first replaced by one
-    long link each. Distances then spread back from the goals until none falls. A pass writes, and
-    follows up, only the distances that it has lowered.
+    Distances spread back from the goals until none falls, and pass a whole chain in one step. A
+    pass writes, and follows up, only the distances that it has lowered.
     """
-    ways_out = summarise(links, by="source", target="min(target)", ways="count(*)")
-    chains = follow_pointers(ways_out.where("ways = 1").join(goals.toDF("source"), "source", "left_anti"))
-    long_links = materialise(
-        links.join(chains.withColumnRenamed("node", "target"), "target", "left").selectExpr(
-            "source", "coalesce(root, target) AS target", "1 + coalesce(depth, 0) AS length"
-        )
-    )
-
+    long_links = materialise(_past_chains(links, goals))
     known = lowered = goals.toDF("node").selectExpr("node", "0L AS hops")
-    while True:
+    for passes in count(1):
         arriving = long_links.join(lowered.toDF("target", "hops"), "target")
         offers = arriving.selectExpr("source AS node", "hops + length AS offer")
         compared = summarise(
@@ -60,5 +57,24 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
         better = compared.where("hops IS NULL OR offer < hops").selectExpr("node", "offer AS hops")
         lowered, found = materialise_measured(better, nodes="count(*)")
         if not found["nodes"]:
-            return summarise(known, by="node", hops="min(hops)")
+            break
         known = known.union(lowered)
+        if passes % _MERGE_EVERY == 0:
+            known = materialise(summarise(known, by="node", hops="min(hops)"))
+    return summarise(known, by="node", hops="min(hops)")
+
+
+def _past_chains(links: DataFrame, goals: DataFrame) -> DataFrame:
+    """Every link, extended to its ``length`` for as long as it leads to no goal and to no choice.
+
+    A shortest path never turns straight back, so the way back does not count as a choice.
+    """
+    exits = summarise(links, by="source AS target", ways="count(*)", low="min(target)", high="max(target)")
+    narrow = exits.where("ways <= 2").join(goals.toDF("target"), "target", "left_anti")
+    forced = join_per_key(links, narrow, "target").where("ways - int(source IN (low, high)) = 1")
+    onward = forced.selectExpr("array(source, target)", "array(target, IF(source = low, high, low))")
+    chains = follow_pointers(onward.toDF("source", "target"))
+    ends = chains.selectExpr("node[0] AS source", "node[1] AS target", "root[1] AS chain_end", "depth")
+    return links.join(ends, ["source", "target"], "left").selectExpr(
+        "source", "coalesce(chain_end, target) AS target", "1 + coalesce(depth, 0) AS length"
+    )

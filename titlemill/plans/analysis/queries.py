@@ -7,13 +7,14 @@ from titlemill.plans.intake.importer import import_drops
 from titlemill.plans.intake.staging import Staging
 from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
-from titlemill.sources.datasets import DROPPED_FILES, STAGED_TITLES, read_table, read_warehouse
+from titlemill.sources.datasets import STAGED_TITLES, read_table, read_warehouse
+from titlemill.sources.drops import read_drops
 
 
 def files_to_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way: import the dropped files, build the warehouse, and read its three views."""
     staging, warehouse = Staging.scratch(spark), Warehouse.scratch(spark).in_own_namespace()
-    import_drops(read_table(spark, data_dir, DROPPED_FILES), staging)
+    import_drops(read_drops(spark, data_dir), staging)
     build_warehouse(staging.loads(), warehouse)
     views.create_views(warehouse)
     return views.read_views(warehouse)

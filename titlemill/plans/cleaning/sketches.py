@@ -77,12 +77,10 @@ def frequent_related(title_rows: DataFrame, share: float = 0.0015) -> DataFrame:
     mentions = title_rows.selectExpr(
         f"explode({RELATED_CELLS}) AS related_title", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
     )
-    groups = summarise(
-        mentions,
-        by="merge_group",
-        sketch=f"approx_top_k_accumulate(related_title, {_TRACKED_VALUES})",
-        mentions="count(*)",
-    )
+    figures = {"sketch": f"approx_top_k_accumulate(related_title, {_TRACKED_VALUES})", "mentions": "count(*)"}
+    # Spark cannot combine no sketches at all, so an empty one is always among them.
+    groups = summarise(mentions, by="merge_group", **figures).select(*figures)
+    groups = groups.union(summarise(mentions.limit(0), by=[], **figures))
     merged = groups.selectExpr(
         f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch", "sum(mentions) AS total_mentions"
     )

@@ -16,7 +16,7 @@ from titlemill.sources.landing import read_folder
 from titlemill.sources.large_csv import read_in_splits, read_small_parts
 from titlemill.storage import files
 from titlemill.storage.tables import Change, Snapshot
-from titlemill.storage.workspace import materialise_measured, measured, temporary_steps
+from titlemill.storage.workspace import measured, temporary_steps
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +57,9 @@ def import_delivery(
     read = read_small_parts if largest_part <= whole_file_bytes else read_in_splits
     with temporary_steps(spark):
         result = _stage(read(spark, path), highest_id(log, "drop_id") + 1, change)
+    if result["outcome"] != "imported":
+        logger.warning("%s is not staged: %s.", path, result["message"] or "it has no data records")
+        change = staging.begin()
     change.write(append={IMPORT_LOG: version.withColumns({key: F.lit(value) for key, value in result.items()})})
     change.publish()
     return change.written(IMPORT_LOG)
@@ -70,22 +73,23 @@ def delivery_summary(staging: Snapshot) -> DataFrame:
 
 
 def _stage(records: DataFrame, drop_id: int, change: Change) -> dict[str, object]:
-    """Parse and clean the records once, stage them if all are sound, and return the log values."""
+    """Write the merged records, and return the log values that say whether they may be published."""
     cut = records.selectExpr("*", f"{csv_fields('record')} AS fields")
-    lines, seen = materialise_measured(
-        cut.selectExpr("position", *CLEANED_CELLS, _FAULT), records="count(*)", fault="min(fault)"
+    lines = cut.selectExpr("position", *CLEANED_CELLS, _FAULT)
+    titles, totals = measured(
+        title_counts(lines, fault="min(fault)"),
+        records_read="coalesce(sum(lines), 0)",
+        titles_staged="count(*)",
+        message="min(fault)",
     )
-    entry = {"drop_id": drop_id, "records_read": 0, "titles_staged": 0, "message": seen["fault"]}
-    if seen["fault"] or not seen["records"]:
-        logger.warning("Delivery %d is not staged: %s.", drop_id, seen["fault"] or "it has no data records")
-        return {**entry, "outcome": "failed" if seen["fault"] else "empty"}
-
     load = f"{drop_id}L AS drop_id"
-    titles, counted = measured(title_counts(lines), titles_staged="count(*)")
     change.write(
         append={
             DELIVERY_TITLES: titles.selectExpr("*", load, "lines AS records"),
             DELIVERY_PAIRS: title_pairs(lines).selectExpr("*", load),
         }
     )
-    return {**entry, **counted.get, "outcome": "imported", "records_read": seen["records"]}
+    entry = {"drop_id": drop_id, **totals.get}
+    if entry["message"]:
+        return {**entry, "outcome": "failed", "records_read": 0, "titles_staged": 0}
+    return {**entry, "outcome": "imported" if entry["records_read"] else "empty"}

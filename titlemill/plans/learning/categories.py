@@ -3,17 +3,18 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from titlemill.functions.quoting import sql_text
 from titlemill.functions.text import words
+from titlemill.operators.grouping import summarise
 from titlemill.plans.network.graph import real_titles
 from titlemill.storage.workspace import materialise
 
 # Words that tell a title's grade or terms of work, not its occupation.
 GRADE_WORDS = (
-    "assistant associate chief deputy general head i ii iii iv jr junior lead nights principal "
+    "assistant associate chief deputy general head i ii iii interim iv jr junior lead nights principal "
     "regional remote senior sr"
 ).split()
 
@@ -35,54 +36,45 @@ def categorise(
     if not weights:
         return job_titles.selectExpr("job_title", "0 AS category", f"'{OTHER}' AS label")
 
-    vectors = materialise(_word_vectors(titles, related_titles, weights))
+    vectors = _word_vectors(materialise(_word_bags(titles, related_titles, list(weights))), weights)
     model = KMeans(k=categories, seed=seed, maxIter=15, tol=0.001, distanceMeasure="cosine").fit(vectors)
     vocabulary = list(weights)
     labels = [
         ", ".join(vocabulary[i] for i in (-centre).argsort(kind="stable")[:3] if centre[i] > 0)
         for centre in model.clusterCenters()
     ]
-    assigned = model.transform(vectors).selectExpr("job_title", "prediction + 1 AS category")
-    return (
-        job_titles.select("job_title")
-        .join(assigned, "job_title", "left")
-        .fillna({"category": 0})
-        .withColumn("label", F.get(F.lit([OTHER, *labels]), "category"))
+    assigned = model.transform(vectors).select("job_title", "prediction")
+    return job_titles.join(assigned, "job_title", "left").selectExpr(
+        "job_title",
+        "coalesce(prediction + 1, 0) AS category",
+        f"array({', '.join(map(sql_text, [OTHER, *labels]))})[category] AS label",
     )
 
 
 def _word_weights(titles: DataFrame) -> dict[str, float]:
     """The most common occupational words, each weighted by how rare it is among them."""
-    word = F.col("word")
-    telling = titles.select(F.explode(F.expr(words("job_title"))).alias("word")).where(
-        ~word.isin(GRADE_WORDS) & word.rlike(r"\p{L}")
-    )
-    common = telling.groupBy("word").count().orderBy(F.desc("count"), "word").take(VOCABULARY)
+    counted = titles.selectExpr(f"explode({words('job_title')}) AS word").groupBy("word").count()
+    telling = counted.where(f"word >= 'a' AND word NOT IN ({', '.join(map(sql_text, GRADE_WORDS))})")
+    common = telling.orderBy(["count", "word"], ascending=[False, True]).take(VOCABULARY)
     total = sum(count for _, count in common)
-    return {text: math.log(1 + total / count) for text, count in common}
+    return {word: math.log(1 + total / count) for word, count in common}
 
 
-def _word_vectors(titles: DataFrame, related_titles: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Unit vectors in which a word counts once if the title has it, and once if its list does."""
-    vocabulary = list(weights)
+def _word_bags(titles: DataFrame, related_titles: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Per title its known ``words``: each comes once if the title has it, and once if its list does."""
     texts = titles.selectExpr("job_title", "job_title AS text", "true AS own").union(
         related_titles.selectExpr("job_title", "related_title", "false")
     )
-    known = F.array_intersect(F.expr(words("text")), F.split(F.lit(" ".join(vocabulary)), " "))
-    bags = (
-        texts.select("job_title", "own", F.explode_outer(known).alias("word"))
-        .groupBy("job_title")
-        .agg(
-            F.expr("concat(collect_set(IF(own, word, NULL)), collect_set(IF(own, NULL, word))) AS words"),
-            F.expr("bool_or(own) AS is_title"),
-        )
-        .where("is_title AND size(words) > 0")
-    )
-    steps = (
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    )
-    for step in steps:
-        bags = step.transform(bags)
-    return bags.select("job_title", "features")
+    known = f"filter({words('text')}, word -> word IN ({', '.join(map(sql_text, vocabulary))}))"
+    return summarise(
+        texts.selectExpr("job_title", "own", f"explode_outer({known}) AS word"),
+        by="job_title",
+        words="concat(collect_set(IF(own, word, NULL)), collect_set(IF(own, NULL, word)))",
+        is_title="bool_or(own)",
+    ).where("is_title AND size(words) > 0")
+
+
+def _word_vectors(bags: DataFrame, weights: dict[str, float]) -> DataFrame:
+    counter = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
+    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
+    return weigher.transform(counter.transform(bags))

@@ -25,7 +25,7 @@ def learn_rules(links: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Dat
     links so thinly that it predicts only the titles that everyone lists.
     """
     mentions = _by_word(links).groupBy("word", "related_title").count()
-    totals = summarise(mentions, by="word", total="sum(count)")
+    totals = summarise(_by_word(links.groupBy("job_title").count()), by="word", total="sum(count)")
     rules = join_per_key(mentions, totals, "word").where(f"count >= {min_confidence}D * total")
     # The added links make a rule from one or two examples count for less than a well-founded one.
     return rules.selectExpr("word", "related_title", "count / (total + 4) AS confidence")

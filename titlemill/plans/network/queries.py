@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.operators.tuning import on_all_cores
 from titlemill.plans.network import duplicates, structure
 from titlemill.plans.network.graph import TitleGraph
 from titlemill.sources.datasets import JOB_TITLES, read_table, read_warehouse
@@ -44,7 +45,7 @@ def mutual_related_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of job titles that differ by a single character."""
-    return duplicates.likely_typos(read_table(spark, data_dir, JOB_TITLES))
+    return duplicates.likely_typos(on_all_cores(read_table(spark, data_dir, JOB_TITLES), "job_title"))
 
 
 def similar_titles_by_related(spark: SparkSession, data_dir: str) -> DataFrame:

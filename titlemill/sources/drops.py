@@ -26,7 +26,7 @@ LACKING_COLUMN = f"""
 CLEANED_CELLS = (
     f"{clean_title('get(fields, title_at)')} AS title",
     f"{valid_count('get(fields, count_at)')} AS pdl_count",
-    f"{related_list('transform(list_at, n -> get(fields, n))')} AS related",
+    f"{related_list('fields', 'list_at')} AS related",
 )
 
 _FAULT = f"""
