@@ -9,11 +9,17 @@ from tests import awkward
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_log(tmp_path_factory):
+    """The folder in which the session records its plans and tasks."""
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_log):
     """A local session. Its time zone is far from UTC, so that a job which depends on it fails."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
@@ -21,6 +27,13 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.shuffle.compress", "false")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(event_log))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.includeTaskMetricsAccumulators", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -75,7 +75,8 @@ def test_communities_are_tight_and_stay_within_families(spark, data_dirs, datase
         assert name <= title and community[name] == name and size == sizes[name] and family[name] == family[title]
 
     if len(found) >= 1000:
-        edges = exact(data_dirs[dataset], "SELECT DISTINCT least(*COLUMNS(*)), greatest(*COLUMNS(*)) FROM links", "network")
+        undirected = "SELECT DISTINCT least(source, target), greatest(source, target) FROM links"
+        edges = exact(data_dirs[dataset], undirected, "network")
         ends = Counter(community[node] for edge in edges for node in edge)
         inside = fmean(community[a] == community[b] for a, b in edges)
         modularity = inside - sum((n / ends.total()) ** 2 for n in ends.values())

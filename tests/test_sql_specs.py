@@ -1,19 +1,12 @@
 """Every query that SQL can state returns what its statement returns in DuckDB."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same, run_sql
-from titlemill.plans.analysis import queries as analysis
-from titlemill.plans.cleaning import queries as cleaning
-from titlemill.plans.exports import queries as exports
-from titlemill.plans.intake import queries as intake
-from titlemill.plans.network import queries as network
+from tests.support import QUERIES, assert_same, run_sql
 from titlemill.plans.warehouse import queries as warehouse
 from titlemill.sql_specs import spec_sql
-from titlemill.streaming import queries as streaming
 
 # Queries whose ids are open: the statement for their other columns, and the columns it leaves out.
 PARTLY_STATED = {
@@ -22,12 +15,7 @@ PARTLY_STATED = {
     warehouse.lookup_extend: ("lookup_titles", ["title_id"]),
     warehouse.star_schema_build: ("decoded_facts", ["job_title_id", "related_title_id"]),
 }
-STATED = [
-    query
-    for module in (intake, cleaning, warehouse, analysis, exports, streaming, network)
-    for _, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and spec_sql(query)
-]
+STATED = list(filter(spec_sql, QUERIES))
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,6 @@
 """Every stream gives the same result in many batches and across crashes as SQL does in one go."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +9,7 @@ from tests import awkward
 from tests.support import Stop, assert_same, rows, run_sql
 from titlemill.operators.constraints import orphans
 from titlemill.plans.warehouse.model import Warehouse
+from titlemill.sources import datasets
 from titlemill.sources.datasets import JOB_TITLES, RELATED_TITLES, STAGED_TITLES, stream_table
 from titlemill.sql_specs import spec_sql
 from titlemill.streaming import attempts, deliveries, queries, runner, volume, warehouse, watch
@@ -62,7 +62,7 @@ def crashed(spark, in_three_files):
         return query(spark, in_three_files).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(queries, "stream_table", partial(stream_table, batch_bytes=1))
+        patch.setattr(datasets, "BATCH_BYTES", 1)
         for module in (attempts, deliveries, volume, warehouse, watch):
             patch.setattr(module, "start_job", start_crashing_job)
         return {query: pool.submit(run, query) for query in STREAMS}

@@ -1,13 +1,16 @@
 """Keys and required values. Parquet enforces none of them, so loads check before they publish.
 
-Each check returns the offending rows, which makes it a report as well as a gate.
+A check returns one column, ``violations``, whose sum is the number of rows that break its rule.
+All of them aggregate before they shuffle.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from titlemill.functions.quoting import sql_text
+from titlemill.operators.grouping import summarise
 
 
 class ConstraintError(ValueError):
@@ -19,23 +22,35 @@ class ConstraintError(ValueError):
 
 
 def missing_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a null in a required column."""
-    return rows.where(" OR ".join(f"`{column}` IS NULL" for column in columns))
+    """Check for rows with a null in a required column."""
+    return rows.where(" OR ".join(f"{column} IS NULL" for column in columns)).selectExpr("1L AS violations")
 
 
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
-    """The keys that come more than once, with their ``count``."""
-    return rows.groupBy(*key).count().where("count > 1")
+    """Check for rows that repeat the key of another."""
+    return summarise(rows, by=key, violations="count(*) - 1").select("violations")
+
+
+def repeated_ids(rows: DataFrame, column: str) -> DataFrame:
+    """``repeated_keys`` for serial numbers: 64 neighbouring ids are shuffled as the bits of one row."""
+    distinct = f"coalesce(bit_count(bit_or(shiftleft(1L, int({column} & 63)))), 0)"
+    blocks = summarise(rows, by=f"shiftright({column}, 6)", violations=f"count({column}) - {distinct}")
+    return blocks.select("violations")
+
+
+def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Check for child rows whose key no parent has."""
+    return orphans(summarise(children, by=key, violations="count(*)"), parents, key).select("violations")
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The child rows whose key no parent has."""
-    return children.join(parents.select(key), key, "left_anti").select(*children.columns)
+    return children.join(parents, key, "left_anti").select(*children.columns)
 
 
-def require_none(violations: Mapping[str, DataFrame]) -> None:
-    """Raise ``ConstraintError`` unless all the named checks come out empty. They run as one query."""
-    named = (rows.select(F.lit(rule).alias("rule")) for rule, rows in violations.items())
-    found = reduce(DataFrame.union, named).groupBy("rule").count().collect()
-    if found:
-        raise ConstraintError(dict(sorted(found)))
+def require_none(checks: Mapping[str, DataFrame]) -> None:
+    """Raise ``ConstraintError`` if any of the named checks finds a violation. They run as one query."""
+    named = (found.selectExpr(f"{sql_text(rule)} AS rule", "violations") for rule, found in checks.items())
+    found = reduce(DataFrame.union, named).where("violations > 0")
+    if broken := summarise(found, by="rule", violations="sum(violations)").collect():
+        raise ConstraintError(dict(sorted(broken)))

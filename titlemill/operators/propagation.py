@@ -11,7 +11,7 @@ from titlemill.operators.skew import join_per_key
 from titlemill.storage.workspace import discard, materialise, materialise_measured
 
 # The links of one node are cut into slices of about this many, which go to different tasks.
-SLICE_LINKS = 10_000
+SLICE_LINKS = 256
 # A node with more neighbours than this shares its vote among them, so hubs cannot flood the graph.
 FULL_VOTE_DEGREE = 20
 

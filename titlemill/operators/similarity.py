@@ -2,14 +2,14 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
 from titlemill.storage.workspace import materialise
 
 # Items of about the same frequency are put in order by this many classes of their hash.
-_HASH_CLASSES = 1024
+_HASH_CLASSES = 64
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
@@ -21,20 +21,19 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     are compared at the end to rule out collisions.
     """
     named = texts.toDF("text").selectExpr("text", "xxhash64(text) AS key")
-    gaps = named.where("text != ''").selectExpr("*", "explode(sequence(1, length(text))) AS gap")
-    rests = gaps.selectExpr("key", "gap", "xxhash64(overlay(text, '', gap, 1)) AS rest")
+    rests = named.selectExpr("*", "explode(sequence(0, length(text))) AS gap").selectExpr(
+        "key", "gap", "IF(gap = 0, key, xxhash64(overlay(text, '', gap, 1))) AS rest"
+    )
     # Nearly all rests occur once. Finding the others first keeps the joins small.
-    wholes = named.selectExpr("key", "0 AS gap", "key AS rest")
-    variants = rests.union(wholes).withColumn("sharers", F.count("*").over(Window.partitionBy("rest")))
-    shared = materialise(variants.where("sharers > 1").drop("sharers"))
+    counted = rests.selectExpr("*", "count(*) OVER (PARTITION BY rest) AS sharers")
+    shared = materialise(counted.where("sharers > 1 AND gap > 0").drop("sharers"))
 
     replaced = shared.join(shared.toDF("other_key", "gap", "rest"), ["rest", "gap"]).where("key < other_key")
-    inserted = shared.where("gap > 0").selectExpr("key", "rest AS other_key")
     return (
         replaced.select("key", "other_key")
-        .union(inserted)
-        .join(named, "key")
+        .union(shared.select("key", "rest"))
         .join(named.toDF("other", "other_key"), "other_key")
+        .join(named, "key")
         .where("levenshtein(text, other, 1) = 1")
         .selectExpr("least(text, other) AS a", "greatest(text, other) AS b")
         .distinct()
@@ -51,43 +50,39 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     unless they hold little else. No set is ever gathered in one row or one task.
     """
     part, whole = threshold.numerator, threshold.denominator
-    members = members.toDF("name", "item")
-    sizes = members.groupBy("name").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
-    sharers = members.groupBy("item").agg(F.expr("count(*) AS sharers")).where("sharers > 1")
-    sharable = materialise(
-        join_per_key(join_per_key(members, sizes, "name"), sharers, "item").selectExpr(
-            "name",
-            "size",
-            "item",
-            f"int(4 * log2(sharers)) * {_HASH_CLASSES} + pmod(hash(item), {_HASH_CLASSES}) AS rank",
-        )
-    )
-
-    from_here_on = Window.partitionBy("name").orderBy(F.desc("rank"))
-    ranks = sharable.groupBy("name", "size", "rank").count()
-    early_ranks = ranks.select("name", "rank", F.sum("count").over(from_here_on).alias("remaining"), "size").where(
-        f"remaining * {whole} >= size * {part}"
-    )
-    early = sharable.join(early_ranks.drop("size"), ["name", "rank"]).select("item", "name", "size", "remaining")
 
-    def suffices(items: str) -> str:
-        return f"{items} * {part + whole} >= (size_a + size_b) * {part}"
+    def suffices(overlap: str, sizes: str = "size_a + size_b") -> str:
+        return f"{overlap} * {part + whole} >= ({sizes}) * {part}"
 
-    smaller = early.where(f"remaining * {part + whole} >= 2 * size * {part}")
+    ranked = materialise(_ranked_items(members.toDF("name", "item"), min_size))
+    early = materialise(_early_items(ranked, threshold))
+    smaller = early.where(suffices("remaining", "2 * size")).toDF("item", "a", "size_a", "remaining_a")
     candidates = (
-        smaller.toDF("item", "a", "size_a", "remaining_a")
-        .join(early.toDF("item", "b", "size_b", "remaining_b"), "item")
-        .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND {suffices('least(remaining_a, remaining_b)')}")
+        smaller.join(early.toDF("item", "b", "size_b", "remaining_b"), "item")
+        .where(f"(size_a, a) < (size_b, b) AND {suffices('least(remaining_a, remaining_b)')}")
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
-    items = sharable.select("name", "item")
-    overlaps = (
-        candidates.join(items.toDF("a", "item"), "a")
-        .join(items.toDF("b", "item"), ["b", "item"])
-        .groupBy(*candidates.columns)
-        .agg(F.expr("count(*) AS shared"))
-    )
-    return overlaps.where(suffices("shared")).selectExpr(
+    items = ranked.select("name", "item")
+    in_both = candidates.join(items.toDF("a", "item"), "a").join(items.toDF("b", "item"), ["b", "item"])
+    similar = summarise(in_both, by=candidates.columns, shared="count(*)").where(suffices("shared"))
+    return similar.selectExpr(
         "least(a, b) AS a", "greatest(a, b) AS b", "shared", "shared / (size_a + size_b - shared) AS similarity"
     )
+
+
+def _ranked_items(members: DataFrame, min_size: int) -> DataFrame:
+    """The members whose item is in several sets, with the set's ``size`` and the item's ``rank``."""
+    sizes = summarise(members, by="name", size="count(*)").where(f"size >= {min_size}")
+    sharers = summarise(members, by="item", sharers="count(*)").where("sharers > 1")
+    rank = f"int(4 * log2(sharers)) * {_HASH_CLASSES} + pmod(hash(item), {_HASH_CLASSES}) AS rank"
+    return join_per_key(join_per_key(members, sizes, "name"), sharers.selectExpr("item", rank), "item")
+
+
+def _early_items(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members from whose rank on the set still has a threshold's share of its items ``remaining``."""
+    ranks = summarise(ranked, by=["name", "size", "rank"], items="count(*)").selectExpr(
+        "*", "sum(items) OVER (PARTITION BY name ORDER BY rank DESC) AS remaining"
+    )
+    early = ranks.where(f"remaining * {threshold.denominator} >= size * {threshold.numerator}")
+    return ranked.join(early.drop("size"), ["name", "rank"]).select("item", "name", "size", "remaining")

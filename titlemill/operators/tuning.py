@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 
 
-def on_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a plain scan by a key if it has too few splits to keep half the cores busy.
+def on_all_cores(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Spread the rows of a plain scan by a key if its splits would leave half the cores idle.
 
-    Spark sizes splits by compressed bytes, and a few of those can hold seconds of parsing. A scan
-    with enough splits, as any large one, is returned as it is.
+    Spark sizes splits by compressed bytes, and a few of those can hold seconds of text work. With
+    enough splits, as in any large table, nothing is shuffled. A stream has no splits yet, and is
+    judged by a ``scan`` of its files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *key) if 2 * splits <= cores else rows
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:

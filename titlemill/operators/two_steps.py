@@ -40,7 +40,7 @@ def _count_paths_around_hubs(links: DataFrame, degrees: DataFrame, top: int, hub
     links are ruled out.
     """
     hubs = degrees.where(f"degree > {hub_links}").selectExpr("source AS target", "true AS to_hub")
-    marked = links.join(degrees, "source").join(hubs, "target", "left")
+    marked = materialise(links.join(degrees, "source").join(hubs, "target", "left"))
     is_shared = f"to_hub IS NOT NULL AND degree <= {hub_links}"
 
     hub_sets = materialise(

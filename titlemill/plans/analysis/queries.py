@@ -7,8 +7,7 @@ from titlemill.plans.intake.importer import import_drops
 from titlemill.plans.intake.staging import Staging
 from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
-from titlemill.sources.datasets import STAGED_TITLES, read_table, read_warehouse
-from titlemill.sources.drops import read_drops
+from titlemill.sources.datasets import STAGED_TITLES, read_drops, read_table, read_warehouse
 
 
 def files_to_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

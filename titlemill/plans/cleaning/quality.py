@@ -35,7 +35,7 @@ def cell_profile(title_rows: DataFrame) -> DataFrame:
     """Per text column, how many cells are null, missing-value markers, blank or filled."""
 
     def class_of(cell: str) -> str:
-        return f"CASE WHEN {cell} IS NULL THEN 0 WHEN NOT {is_present(cell)} THEN 1 WHEN {is_blank(cell)} THEN 2 ELSE 3 END"
+        return f"IF({is_present(cell)}, IF({is_blank(cell)}, 2, 3), IF({cell} IS NULL, 0, 1))"
 
     def tallies(n: int, name: str) -> str:
         sums = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.merge import ColumnRoles, merge_feed
 from titlemill.plans.cleaning import deliveries, lines, pairs, quality, sketches
-from titlemill.sources.datasets import TITLE_ROWS, read_table, table_path
+from titlemill.sources.datasets import read_lines, table_path
 from titlemill.storage.tables import TableSet
 
 PART_ROLES = ColumnRoles(title="p_name", count="p_size", lists=["p_type", "p_brand"], order=["p_partkey"])
@@ -12,25 +12,24 @@ PART_ROLES = ColumnRoles(title="p_name", count="p_size", lists=["p_type", "p_bra
 
 def stage_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging rows of each delivery: one per clean title, with first count and related titles."""
-    staged = deliveries.stage_deliveries(read_table(spark, data_dir, TITLE_ROWS), TableSet.scratch(spark))
+    staged = deliveries.stage_deliveries(read_lines(spark, data_dir), TableSet.scratch(spark))
     return staged.read(deliveries.MERGED_TITLES)
 
 
 def missing_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that staging set aside because their delivery gives them no usable count."""
-    title_rows = read_table(spark, data_dir, TITLE_ROWS)
-    staged = deliveries.stage_counted_titles(title_rows, TableSet.scratch(spark))
+    staged = deliveries.stage_counted_titles(read_lines(spark, data_dir), TableSet.scratch(spark))
     return staged.read(deliveries.UNCOUNTED_TITLES)
 
 
 def count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the merge discards information: titles that one delivery gives different counts."""
-    return deliveries.conflicting_counts(read_table(spark, data_dir, TITLE_ROWS))
+    return deliveries.conflicting_counts(read_lines(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's row counts from receipt to warehouse-ready rows, so that losses show."""
-    return deliveries.reconciliation(read_table(spark, data_dir, TITLE_ROWS))
+    return deliveries.reconciliation(read_lines(spark, data_dir))
 
 
 def merge_other_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,49 +39,49 @@ def merge_other_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_related_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its ten list cells folded into one list."""
-    return lines.folded_lists(read_table(spark, data_dir, TITLE_ROWS))
+    return lines.folded_lists(read_lines(spark, data_dir))
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned form of every raw title, and how often it comes."""
-    return quality.cleaned_forms(read_table(spark, data_dir, TITLE_ROWS))
+    return quality.cleaned_forms(read_lines(spark, data_dir))
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different titles that cleaning merges into one."""
-    return quality.collisions(read_table(spark, data_dir, TITLE_ROWS))
+    return quality.collisions(read_lines(spark, data_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column, how many cells are null, markers, blank or filled."""
-    return quality.cell_profile(read_table(spark, data_dir, TITLE_ROWS))
+    return quality.cell_profile(read_lines(spark, data_dir))
 
 
 def row_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with an id that is a hash of its data, and how many lines share it."""
-    return quality.hashed_lines(read_table(spark, data_dir, TITLE_ROWS))
+    return quality.hashed_lines(read_lines(spark, data_dir))
 
 
 def distinct_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of job title and related title over all deliveries, and how well each is attested."""
-    return pairs.attested_pairs(read_table(spark, data_dir, TITLE_ROWS))
+    return pairs.attested_pairs(read_lines(spark, data_dir))
 
 
 def co_listed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Related titles that deliveries keep listing on the same line."""
-    return pairs.co_listed(read_table(spark, data_dir, TITLE_ROWS))
+    return pairs.co_listed(read_lines(spark, data_dir))
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different titles and related titles arrive, per day and overall."""
-    return sketches.distinct_titles_by_day(read_table(spark, data_dir, TITLE_ROWS))
+    return sketches.distinct_titles_by_day(read_lines(spark, data_dir))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate distribution of profile counts over all lines."""
-    return sketches.count_quantiles(read_table(spark, data_dir, TITLE_ROWS))
+    return sketches.count_quantiles(read_lines(spark, data_dir))
 
 
 def approx_frequent_related(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most often listed related titles, with estimated frequencies."""
-    return sketches.frequent_related(read_table(spark, data_dir, TITLE_ROWS))
+    return sketches.frequent_related(read_lines(spark, data_dir))

@@ -8,6 +8,7 @@ from titlemill.functions.text import valid_count
 from titlemill.functions.times import utc_date
 from titlemill.operators.grouping import summarise
 from titlemill.plans.cleaning.lines import RELATED_CELLS, cleaned, each_line_once
+from titlemill.storage.workspace import materialise_measured
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
 
@@ -15,9 +16,9 @@ PERCENTILES = (1, 25, 50, 75, 90, 99)
 _DISTINCT_PRECISION = 15
 # The rank of a quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-# A frequency is off by at most 3.5 parts in this many of all mentions.
-_TRACKED_VALUES = 10_000
-# The sketches of the scan tasks are merged in this many groups before they meet in one task.
+# A frequency sketch tracks this many values, and passes on the most frequent of them.
+_TRACKED_VALUES, _REPORTED_VALUES = 10_000, 4_000
+# The sketches of the scan tasks are merged in this many groups, whose estimates are then added up.
 _MERGE_GROUPS = 128
 
 
@@ -69,24 +70,22 @@ def count_quantiles(title_rows: DataFrame, percentiles: Sequence[int] = PERCENTI
 def frequent_related(title_rows: DataFrame, share: float = 0.0015) -> DataFrame:
     """The related titles whose estimated mentions are at least a share of all mentions.
 
-    Estimates are off by less than 0.035% of all mentions. With the default share, a title with
-    0.2% of them is therefore always reported, and one with less than 0.1% never.
+    Estimates are off by less than 0.05% of all mentions. With the default share, a title with 0.2%
+    of them is therefore always reported, and one with less than 0.1% never.
     """
-    if not 10 / _TRACKED_VALUES <= share <= 1:
-        raise ValueError(f"share must lie between {10 / _TRACKED_VALUES} and 1")
-    mentions = title_rows.selectExpr(
-        f"explode({RELATED_CELLS}) AS related_title", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
+    if not 0.001 <= share <= 1:
+        raise ValueError("share must lie between 0.001 and 1")
+    mentions = title_rows.selectExpr(f"explode({RELATED_CELLS}) AS related_title")
+    sketched = summarise(
+        mentions.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"),
+        by="merge_group",
+        leaders=f"approx_top_k(related_title, {_REPORTED_VALUES}, {_TRACKED_VALUES})",
+        mentions="count(*)",
     )
-    figures = {"sketch": f"approx_top_k_accumulate(related_title, {_TRACKED_VALUES})", "mentions": "count(*)"}
-    # Spark cannot combine no sketches at all, so an empty one is always among them.
-    groups = summarise(mentions, by="merge_group", **figures).select(*figures)
-    groups = groups.union(summarise(mentions.limit(0), by=[], **figures))
-    merged = groups.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch", "sum(mentions) AS total_mentions"
-    )
-    # No more than this many values can reach the share, even with overestimated mentions.
-    can_qualify = int(2 / share)
-    estimates = merged.where("total_mentions > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {can_qualify})) AS (related_title, mentions)", "total_mentions"
-    )
-    return estimates.where(f"mentions >= {share}D * total_mentions")
+    groups, overall = materialise_measured(sketched, mentions="coalesce(sum(mentions), 0)")
+    return summarise(
+        groups.selectExpr("inline(leaders) AS (related_title, mentions)"),
+        by="related_title",
+        mentions="sum(mentions)",
+        total_mentions=f"{overall['mentions']}L",
+    ).where(f"mentions >= {share}D * total_mentions")

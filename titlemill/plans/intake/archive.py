@@ -23,7 +23,7 @@ def add_to_archive(drops: DataFrame, change: Change) -> None:
     described = new.selectExpr("*", f"{utc_date('landed_at')} AS landed_day", "md5(file_text) AS text_md5")
     change.write(append={ARCHIVED_FILES: described})
     damaged = change.written(ARCHIVED_FILES).where("md5(file_text) IS DISTINCT FROM text_md5")
-    require_none({"archived text matches its checksum": damaged})
+    require_none({"archived text matches its checksum": damaged.selectExpr("1L AS violations")})
 
 
 def archive_and_clear(folder: OwnLandingFolder, archive: TableSet) -> None:

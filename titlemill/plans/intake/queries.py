@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.plans.intake import housekeeping, importer, profiles, raw, resume
 from titlemill.plans.intake.staging import Staging
-from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_table, table_path
-from titlemill.sources.drops import read_drops
+from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_drops, read_table, table_path
 from titlemill.storage.tables import TableSet
 
 
@@ -57,7 +56,7 @@ def stage_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were set aside when the good records of all files were landed."""
     tables = TableSet.scratch(spark)
-    raw.salvage_records(read_table(spark, data_dir, DROPPED_FILES), tables)
+    raw.salvage_records(read_drops(spark, data_dir), tables)
     return tables.read(raw.BAD_RECORDS).drop("file_path", "record")
 
 
@@ -73,7 +72,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose columns differ from those of the first file of their staging table."""
-    return profiles.column_drift(read_table(spark, data_dir, DROPPED_FILES))
+    return profiles.column_drift(read_drops(spark, data_dir))
 
 
 def cut_off_copies(spark: SparkSession, data_dir: str) -> DataFrame:

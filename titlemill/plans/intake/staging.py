@@ -59,7 +59,8 @@ _FEED_VIEW = """
 def feed_key(table_name: str) -> str:
     """A staging table's name in a form that is safe for folders and catalogs, which ignore case."""
     readable = f"left(regexp_replace(lower({table_name}), r'\\W', '_'), 60)"
-    return f"IF({readable} = {table_name} AND {table_name} != '', {table_name}, {readable} || '_' || left(md5({table_name}), 8))"
+    told_apart = f"concat({readable}, '_', left(md5({table_name}), 8))"
+    return f"IF({readable} = {table_name} AND {table_name} != '', {table_name}, {told_apart})"
 
 
 class Staging(TableSet):

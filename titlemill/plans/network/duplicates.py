@@ -8,6 +8,7 @@ from titlemill.operators.grouping import summarise
 from titlemill.operators.similarity import one_edit_pairs, similar_sets
 from titlemill.plans.network.graph import listings, real_titles
 from titlemill.sources.datasets import PAIR
+from titlemill.storage.workspace import materialise
 
 
 def mutual_pairs(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def similar_lists(
     min_size: int = 5,
 ) -> DataFrame:
     """All pairs of titles whose sets of related titles nearly coincide."""
-    members = related_titles.join(job_titles, "job_title", "left_semi").select(*PAIR).distinct()
+    members = materialise(related_titles.select(*PAIR).distinct().join(job_titles, "job_title", "left_semi"))
     return similar_sets(members, threshold, min_size).toDF("title_a", "title_b", "shared", "similarity")
 
 

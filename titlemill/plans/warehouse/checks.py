@@ -24,7 +24,8 @@ def key_clashes(staged: DataFrame, job_titles: DataFrame) -> DataFrame:
 
 
 def rule_report(job_titles: DataFrame, related_titles: DataFrame) -> DataFrame:
-    """Every rule of the two tables with the number of rows or keys that break it."""
-    rules = parent_violations(job_titles) | child_violations(related_titles, job_titles)
-    tallies = (rows.selectExpr(f"{sql_text(rule)} AS rule", "count(*) AS violations") for rule, rows in rules.items())
+    """Every rule of the two tables with the number of rows that break it."""
+    checks = parent_violations(job_titles) | child_violations(related_titles, job_titles)
+    total = "coalesce(sum(violations), 0) AS violations"
+    tallies = (found.selectExpr(f"{sql_text(rule)} AS rule", total) for rule, found in checks.items())
     return reduce(DataFrame.union, tallies)

@@ -14,7 +14,8 @@ SHARDED_CHILDREN = Table("related_titles_by_title", {**RELATED_TITLES.columns, "
 
 SHARD_BYTES = 2**30
 MIN_SHARDS, MAX_SHARDS = 4, 16384
-# Up to this many wanted titles go into the scan as a filter, by which it skips row groups.
+# Up to this many wanted titles go into the scan as a filter, by which it skips row groups, and
+# their parent rows are broadcast.
 MAX_FILTER_TITLES = 200
 
 
@@ -42,16 +43,15 @@ def look_up(stored: Snapshot, titles: DataFrame) -> DataFrame:
     """The parent and child rows of some ``job_title`` values. Only their shards are read."""
     wanted = titles.select("job_title", _shard(stored.marks["title_shards"]).alias("shard"))
     few = wanted.take(MAX_FILTER_TITLES + 1)
-    is_short = len(few) <= MAX_FILTER_TITLES
-    shards = {row.shard for row in (few if is_short else wanted.select("shard").distinct().collect())}
-
-    def rows_of(table: Table) -> DataFrame:
-        rows = stored.read(table).where(F.col("shard").isin(*shards)).drop("shard")
-        if is_short:
-            return rows.where(F.col("job_title").isin(*(row.job_title for row in few)))
-        return rows.join(wanted, "job_title", "left_semi")
-
-    return with_children(rows_of(SHARDED_PARENTS), rows_of(SHARDED_CHILDREN), "job_title")
+    if len(few) <= MAX_FILTER_TITLES:
+        by_title = dict(few)
+        is_wanted = F.col("shard").isin(set(by_title.values())) & F.col("job_title").isin(set(by_title))
+        parents = F.broadcast(stored.read(SHARDED_PARENTS).where(is_wanted))
+    else:
+        is_wanted = F.col("shard").isin([shard for (shard,) in wanted.select("shard").distinct().collect()])
+        parents = stored.read(SHARDED_PARENTS).where(is_wanted).join(wanted, "job_title", "left_semi").hint("rebalance")
+    children = stored.read(SHARDED_CHILDREN).where(is_wanted)
+    return with_children(parents.drop("shard"), children.drop("shard"), "job_title")
 
 
 def _shard(shards: int) -> Column:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.array_text import split_at_commas
 from titlemill.functions.text import valid_count
-from titlemill.operators.constraints import repeated_keys
 from titlemill.operators.grouping import first_value, summarise
 from titlemill.operators.ids import highest_id, with_ids_above, with_serial_ids, with_unique_ids
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.warehouse.model import Warehouse, audit_load
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES, STAGED_TEXT
 from titlemill.storage.tables import Snapshot, Table
+from titlemill.storage.workspace import discard, materialise, materialise_measured
 
 QUARANTINED_TITLES = Table("quarantined_titles", {"job_title": "string", "reason": "string"})
 QUARANTINED_TEXT = Table("quarantined_text", {**STAGED_TEXT.columns, "reason": "string"})
@@ -48,9 +48,14 @@ def build_warehouse(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
     running the job again doubles nothing.
     """
     change = warehouse.begin()
-    parents, uncounted = _split_by_count(first_counts(staged))
-    pairs = join_per_key(staged_pairs(staged).distinct(), uncounted, "job_title", "left_anti")
+    titles, found = materialise_measured(first_counts(staged), uncounted="count_if(pdl_count IS NULL)")
+    parents, uncounted = _split_by_count(titles)
+    pairs = staged_pairs(staged).distinct()
+    # Spark drops a join with an empty side only after the shuffle, and then splits no hot title.
+    if found["uncounted"]:
+        pairs = pairs.join(uncounted, "job_title", "left_anti")
     change.write(replace={JOB_TITLES: parents, RELATED_TITLES: with_unique_ids(pairs), QUARANTINED_TITLES: uncounted})
+    discard(titles)
     audit_load(change)
     return change.publish()
 
@@ -72,10 +77,13 @@ def build_from_text(dump: DataFrame, warehouse: Warehouse) -> Snapshot:
     The dump does not say which of two rows is the newer, so all rows of a repeated title are
     quarantined, as are rows without a valid count.
     """
-    judged = join_per_key(dump, repeated_keys(dump, "title"), "title", "left").selectExpr(
-        "*",
-        f"{valid_count('pdl_count')} AS profiles",
-        "CASE WHEN count > 1 THEN 'repeated title' WHEN profiles IS NULL THEN 'no valid count' END AS reason",
+    repeated = summarise(dump, by="title", copies="count(*)").where("copies > 1")
+    judged = materialise(
+        join_per_key(dump, repeated, "title", "left").selectExpr(
+            "*",
+            f"{valid_count('pdl_count')} AS profiles",
+            "CASE WHEN copies > 1 THEN 'repeated title' WHEN profiles IS NULL THEN 'no valid count' END AS reason",
+        )
     )
     loaded = judged.where("reason IS NULL").withColumnRenamed("title", "job_title")
     pieces = loaded.selectExpr("job_title", f"explode({split_at_commas('top_related_titles')}) AS related_title")
@@ -87,6 +95,7 @@ def build_from_text(dump: DataFrame, warehouse: Warehouse) -> Snapshot:
             QUARANTINED_TEXT: judged.where("reason IS NOT NULL"),
         }
     )
+    discard(judged)
     audit_load(change)
     return change.publish()
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from titlemill.operators.constraints import orphans, require_none
+from titlemill.operators.constraints import missing_parents, require_none
 from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import with_ids_above, with_unique_ids
 from titlemill.plans.warehouse.model import Warehouse
@@ -51,7 +51,7 @@ def build_star_schema(warehouse: Warehouse) -> Snapshot:
     change.write(replace={RELATION_FACTS: facts})
 
     used = change.read(RELATION_FACTS).selectExpr("explode(array(job_title_id, related_title_id)) AS title_id")
-    require_none({"fact_relation foreign keys": orphans(used, keys, "title_id")})
+    require_none({"fact_relation foreign keys": missing_parents(used, keys, "title_id")})
     return change.publish()
 
 

@@ -4,7 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.operators.constraints import missing_values, orphans, repeated_keys, require_none
+from titlemill.operators.constraints import missing_parents, missing_values, repeated_ids, repeated_keys, require_none
 from titlemill.sources.datasets import JOB_TITLES, RELATED_TITLES, table_path
 from titlemill.storage.tables import Change, Table, TableSet
 
@@ -27,7 +27,7 @@ class Warehouse(TableSet):
 
 
 def parent_violations(parents: DataFrame) -> dict[str, DataFrame]:
-    """The rules of ``job_titles``, each with the rows or keys that break it."""
+    """The rules of ``job_titles``, each with its check."""
     return {
         "job_titles required values": missing_values(parents, *JOB_TITLES.columns),
         "job_titles primary key": repeated_keys(parents, "job_title"),
@@ -35,11 +35,11 @@ def parent_violations(parents: DataFrame) -> dict[str, DataFrame]:
 
 
 def child_violations(children: DataFrame, parents: DataFrame) -> dict[str, DataFrame]:
-    """The rules of ``related_titles``, each with the rows or keys that break it."""
+    """The rules of ``related_titles``, each with its check."""
     return {
         "related_titles required values": missing_values(children, *RELATED_TITLES.columns),
-        "related_titles primary key": repeated_keys(children, "id"),
-        "related_titles foreign key": orphans(children, parents, "job_title"),
+        "related_titles primary key": repeated_ids(children, "id"),
+        "related_titles foreign key": missing_parents(children, parents, "job_title"),
     }
 
 

@@ -1,14 +1,11 @@
 SELECT 'job_titles required values' AS rule, count(*) AS violations
 FROM job_titles WHERE job_title IS NULL OR pdl_count IS NULL
 UNION ALL
-SELECT 'job_titles primary key', count(*)
-FROM (SELECT job_title FROM job_titles GROUP BY job_title HAVING count(*) > 1)
+SELECT 'job_titles primary key', count(*) - count(DISTINCT job_title) FROM job_titles
 UNION ALL
 SELECT 'related_titles required values', count(*)
 FROM related_titles WHERE id IS NULL OR job_title IS NULL OR related_title IS NULL
 UNION ALL
-SELECT 'related_titles primary key', count(*)
-FROM (SELECT id FROM related_titles GROUP BY id HAVING count(*) > 1)
+SELECT 'related_titles primary key', count(id) - count(DISTINCT id) FROM related_titles
 UNION ALL
-SELECT 'related_titles foreign key', count(*)
-FROM related_titles ANTI JOIN job_titles USING (job_title)
+SELECT 'related_titles foreign key', count(*) FROM related_titles ANTI JOIN job_titles USING (job_title)

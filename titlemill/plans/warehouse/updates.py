@@ -78,15 +78,12 @@ def replace_lists(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     change = warehouse.begin()
     children = change.read(RELATED_TITLES)
-    newest = summarise(
-        staged.where("top_related_titles IS NOT NULL"),
-        by="title",
-        top_related_titles="max_by(top_related_titles, load_id)",
-    ).join(change.read(JOB_TITLES).selectExpr("job_title AS title"), "title")
-    affected = newest.selectExpr("title AS job_title")
-    old = join_per_key(children, affected, "job_title", "left_semi").select(*PAIR, "id")
-    both = old.union(staged_pairs(newest).selectExpr(*PAIR, "NULL"))
-    compared = summarise(both, by=PAIR, id="min(id)", wanted="bool_or(id IS NULL)")
+    listed = staged.where("top_related_titles IS NOT NULL")
+    newest = summarise(listed, by="title", top_related_titles="max_by(top_related_titles, load_id)")
+    both = children.unionByName(staged_pairs(newest), allowMissingColumns=True)
+    pairs = summarise(both, by=PAIR, id="min(id)", wanted="bool_or(id IS NULL)")
+    affected = listed.selectExpr("title AS job_title").distinct().join(change.read(JOB_TITLES), "job_title")
+    compared = join_per_key(pairs, affected, "job_title")
     change.write(replace={LIST_CHANGES: compared.selectExpr("*", _LIST_CHANGE, "IF(wanted, id, NULL) AS kept_id")})
 
     changes = change.written(LIST_CHANGES)

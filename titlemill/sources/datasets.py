@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.operators.tuning import on_all_cores
 from titlemill.storage import files
 from titlemill.storage.tables import Table
 
+# A batch of a stream takes files up to this total size.
+BATCH_BYTES = 256 * 2**30
+
 LINE_KEY = ("file_id", "line_no")
 LIST_CELLS = ("top_related_titles", *(f"unnamed_{position}" for position in range(3, 12)))
 TEXT_CELLS = ("title", "pdl_count", *LIST_CELLS)
@@ -88,16 +92,30 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(files.literal(table_path(data_dir, table.name)))
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines, for a job that cleans their cells."""
+    return on_all_cores(read_table(spark, data_dir, TITLE_ROWS), *LINE_KEY)
+
+
+def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drops, for a job that parses their text."""
+    return on_all_cores(read_table(spark, data_dir, DROPPED_FILES), "drop_id")
+
+
 def read_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The parent table ``job_titles`` and the child table ``related_titles``."""
     return read_table(spark, data_dir, JOB_TITLES), read_table(spark, data_dir, RELATED_TITLES)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = 256 * 2**30
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table as a stream of its files, so that a backlog is worked off in bounded batches."""
     # Stream sources take folders and patterns; as a pattern, the path may also be a single file.
     pattern = table_path(files.literal(data_dir), "{" + table.name + "}")
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(pattern)
+
+
+def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_lines`` as a stream, for a job that works off the files that are there and then ends."""
+    stream = stream_table(spark, data_dir, TITLE_ROWS)
+    return on_all_cores(stream, *LINE_KEY, scan=read_table(spark, data_dir, TITLE_ROWS))

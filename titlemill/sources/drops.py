@@ -3,13 +3,12 @@
 A drop is judged and cut up in the task that holds it, so no drop can affect another.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from titlemill.functions.csv_text import csv_fields, csv_records, ends_inside_quotes, is_wider_than
 from titlemill.functions.headers import COUNT_HEADER, TITLE_HEADER, column_roles
 from titlemill.functions.text import clean_title, related_list, valid_count
-from titlemill.operators.tuning import computed_once, on_all_cores
-from titlemill.sources.datasets import DROPPED_FILES, read_table
+from titlemill.operators.tuning import computed_once
 
 IS_TOP_LEVEL_FILE = "NOT is_directory AND NOT contains(file_path, '/')"
 IS_CSV_DROP = f"{IS_TOP_LEVEL_FILE} AND endswith(file_path, '.csv')"
@@ -48,11 +47,6 @@ _OUTCOME = f"""
 """
 
 
-def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drops of a data folder, for a job that parses their text."""
-    return on_all_cores(read_table(spark, data_dir, DROPPED_FILES), "drop_id")
-
-
 def split_drops(drops: DataFrame) -> DataFrame:
     """Add ``records``, the raw text of each record, and ``header``, the fields of the first."""
     split = drops.selectExpr("*", f"IF({IS_CSV_DROP}, {csv_records('file_text')}, NULL) AS records")

@@ -36,7 +36,8 @@ def attempt_status(attempts: DataFrame, slow_after: timedelta = SLOW_AFTER) -> D
             WHEN {elapsed} > {micros(slow_after)} THEN 'slow'
         END AS status
     """
-    return spans.selectExpr("attempt_id", "file_path", status, f"{whole_units(elapsed, timedelta(seconds=1))} AS seconds")
+    seconds = whole_units(elapsed, timedelta(seconds=1))
+    return spans.selectExpr("attempt_id", "file_path", status, f"{seconds} AS seconds")
 
 
 def flag_unfinished(

@@ -103,9 +103,8 @@ def upsert_counts(title_rows: DataFrame, tables: TableSet, interval: timedelta |
     Precedence goes by when a file was written, not when it landed, so a late file overwrites
     nothing newer.
     """
-    counted = cleaned(title_rows, "modified_at").where("pdl_count IS NOT NULL")
-    offers = counted.selectExpr("title AS job_title", "pdl_count", "file_id AS source_file_id", "modified_at", "line_no")
-    return _append_to(LIVE_COUNTS, offers, tables, interval)
+    offers = cleaned(title_rows, "modified_at").withColumnsRenamed({"title": "job_title", "file_id": "source_file_id"})
+    return _append_to(LIVE_COUNTS, offers.where("pdl_count IS NOT NULL"), tables, interval)
 
 
 def drop_repeated_rows(title_rows: DataFrame, tables: TableSet, interval: timedelta | None = None) -> StreamingQuery:

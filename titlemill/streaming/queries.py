@@ -12,8 +12,8 @@ from titlemill.sources.datasets import (
     JOB_TITLES,
     RELATED_TITLES,
     STAGED_TITLES,
-    TITLE_ROWS,
     read_table,
+    stream_lines,
     stream_table,
     table_path,
 )
@@ -40,7 +40,7 @@ def watch_folder_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged row per title over all deliveries."""
     tables = TableSet.scratch(spark)
-    deliveries.merge_titles(stream_table(spark, data_dir, TITLE_ROWS), tables).awaitTermination()
+    deliveries.merge_titles(stream_lines(spark, data_dir), tables).awaitTermination()
     return tables.read(deliveries.LIVE_TITLES).drop("counted_at")
 
 
@@ -48,28 +48,28 @@ def stream_upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent table with each title's count from the newest delivery that has one."""
     tables = TableSet.scratch(spark)
     deliveries.start_from_parents(tables, table_path(data_dir, JOB_TITLES.name))
-    deliveries.upsert_counts(stream_table(spark, data_dir, TITLE_ROWS), tables).awaitTermination()
+    deliveries.upsert_counts(stream_lines(spark, data_dir), tables).awaitTermination()
     return tables.read(deliveries.LIVE_COUNTS).drop("modified_at", "line_no")
 
 
 def stream_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row once, however often and however far apart it was delivered."""
     tables = TableSet.scratch(spark)
-    deliveries.drop_repeated_rows(stream_table(spark, data_dir, TITLE_ROWS), tables).awaitTermination()
+    deliveries.drop_repeated_rows(stream_lines(spark, data_dir), tables).awaitTermination()
     return tables.read(deliveries.DISTINCT_ROWS).drop("related", "first_seen")
 
 
 def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered titles that the warehouse does not know yet."""
     tables, known = TableSet.scratch(spark), read_table(spark, data_dir, JOB_TITLES)
-    deliveries.track_new_titles(stream_table(spark, data_dir, TITLE_ROWS), known, tables).awaitTermination()
+    deliveries.track_new_titles(stream_lines(spark, data_dir), known, tables).awaitTermination()
     return tables.read(deliveries.NEW_TITLES)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume, quality and lateness of deliveries per day."""
     tables = TableSet.scratch(spark)
-    volume.track_daily_volume(stream_table(spark, data_dir, TITLE_ROWS), tables).awaitTermination()
+    volume.track_daily_volume(stream_lines(spark, data_dir), tables).awaitTermination()
     return tables.read(volume.DAILY_VOLUME)
 
 
