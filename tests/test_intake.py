@@ -74,10 +74,11 @@ def test_a_folder_is_imported_file_by_file_and_only_once(spark, tmp_path, caplog
 
 def test_files_too_large_for_a_row_are_imported_as_large_deliveries(spark, tmp_path):
     deliver(tmp_path / "small.csv", HEADER + "a,1,x\n")
-    deliver(tmp_path / "large.csv", HEADER + 'b,2,"y\nz"\n' * 50)
+    deliver(tmp_path / "large [1]+%41.csv", HEADER + 'b,2,"y\nz"\n' * 50)
+    deliver(tmp_path / "large and cut.csv", HEADER + "c,3,x\n" * 50 + 'c,"')
     staging = Staging.scratch(spark)
     log = import_folder(str(tmp_path), staging, whole_file_bytes=100)
-    assert rows(log.select("file_path", "records_read")) == rows([("small.csv", 1), ("large.csv", 50)])
+    assert rows(log.select("outcome", "records_read")) == rows([("imported", 1), ("imported", 50), ("failed", 0)])
     assert rows(staging.loads().drop("load_id")) == rows([("a", 1, ["x"]), ("b", 2, []), ("b", None, ["y\nz"])])
     assert import_folder(str(tmp_path), staging, whole_file_bytes=100).isEmpty()
 

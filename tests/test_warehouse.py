@@ -6,7 +6,7 @@ from tests.support import Stop, frame, rows, stopping_at
 from titlemill.operators.constraints import ConstraintError
 from titlemill.plans.analysis import stored_counts
 from titlemill.plans.intake.staging import Staging
-from titlemill.plans.warehouse import history, layout, loads, lookups, queries, updates
+from titlemill.plans.warehouse import history, layout, loads, lookups, queries, repairs, updates
 from titlemill.plans.warehouse.model import Warehouse, audit_load
 from titlemill.plans.warehouse.startup import start_up
 from titlemill.sources.datasets import (
@@ -149,6 +149,25 @@ def test_count_periods_do_not_depend_on_the_number_of_blocks(staged):
     assert rows(history.count_periods(staged, blocks=2)) == rows(history.count_periods(staged, blocks=7))
 
 
+def test_cut_titles_are_rejoined_once(spark):
+    cut = [(1, "a", "vp"), (2, "a", " sales"), (3, "a", " east")]
+    sound = [(4, "b", " other parent"), (6, "b", " after a gap"), (7, "b", "no space")]
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace({RELATED_TITLES: frame(spark, RELATED_TITLES, cut + sound)})
+    assert rows(repairs.rejoin_pieces(warehouse)) == rows([(1, "a", "vp, sales, east", 3)])
+    assert repairs.rejoin_pieces(warehouse).isEmpty()
+    assert rows(warehouse.read(RELATED_TITLES)) == rows([(1, "a", "vp, sales, east"), *sound])
+
+
+def test_spacing_variants_are_merged_once_and_hand_over_their_children(spark):
+    parents = frame(spark, JOB_TITLES, [("a b", 1), (" a b", 9), ("a\xa0\tb", 5), ("c ", 1), (" c", 2)])
+    children = frame(spark, RELATED_TITLES, [(1, " a b", "x"), (2, "a b", "x"), (3, " a b", "y"), (4, "a\xa0\tb", "y")])
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace({JOB_TITLES: parents, RELATED_TITLES: children})
+    assert [repairs.merge_variants(warehouse).count() for _ in range(2)] == [3, 0]
+    assert content(warehouse)[:2] == [rows([("a b", 1), (" c", 2)]), rows([(2, "a b", "x"), (3, "a b", "y")])]
+
+
 def test_the_lookup_table_only_grows_and_a_second_run_adds_nothing(warehouse):
     before = rows(warehouse.read(TITLE_LOOKUP))
     once, twice = (rows(lookups.extend_lookup(warehouse).select("title_id", "title")) for _ in range(2))

@@ -53,6 +53,7 @@ NO_DATA = "no data"
 # one. Keeping the rare white space out of the class makes these patterns ten times as fast.
 _LETTERS = ascii_lowercase + digits
 _PUNCTUATION = sql_text(f"[^{_LETTERS} ](?<![{WHITE_SPACE}])")
+_GAP = sql_text(f"(?:[^{_LETTERS}](?<=[{WHITE_SPACE}]))++")
 _CLEAN_ALREADY = sql_text(rf"\A[{_LETTERS}](?>[{_LETTERS} ]*)(?<! )\z")
 _WHOLE_NUMBER = sql_text(r"\A[+-]?\d++(?:\.0)?\z")
 _MARKERS = ", ".join(map(sql_text, MISSING_MARKERS))
@@ -70,6 +71,11 @@ def spelling(text: str) -> str:
     return f"lower({trimmed(text)})"
 
 
+def evenly_spaced(text: str) -> str:
+    """The text trimmed, with each run of white space in it made a single space."""
+    return f"trim(regexp_replace({text}, {_GAP}, ' '))"
+
+
 def is_blank(text: str) -> str:
     """Whether the text holds nothing but white space."""
     return f"(NOT {_starts_visibly(text)} AND btrim({text}, {sql_text(WHITE_SPACE)}) = '')"

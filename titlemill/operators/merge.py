@@ -54,8 +54,7 @@ def merge_titles(lines: DataFrame, within: Sequence[str] = (), order: str = "pos
     """One row per title: its first count, its ``lines``, and its distinct related titles, sorted.
 
     Lists are taken apart first, so a task holds each related title of a group once, however many
-    lines repeat it. Where even that set may be too large for a row, use ``title_counts`` and
-    ``title_pairs``, which build no lists.
+    lines repeat it.
     """
     return summarise(
         lines.selectExpr("*", "posexplode_outer(related) AS (cell_no, related_title)"),
@@ -66,18 +65,6 @@ def merge_titles(lines: DataFrame, within: Sequence[str] = (), order: str = "pos
     )
 
 
-def title_counts(lines: DataFrame, **more: str) -> DataFrame:
-    """One row per title, with its first count, its number of ``lines`` and any further aggregates."""
-    return summarise(lines, by="title", pdl_count=first_value("pdl_count", "position"), lines="count(*)", **more)
-
-
-def title_pairs(lines: DataFrame) -> DataFrame:
-    """The distinct pairs of ``title`` and ``related_title``."""
-    # With a plain explode, Spark would first test each list for emptiness and so clean it twice.
-    cells = lines.selectExpr("title", "explode_outer(related) AS related_title")
-    return cells.where("related_title IS NOT NULL").distinct()
-
-
 def merge_feed(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Clean and merge any flat table as a whole, given the roles of its columns."""
     return merge_titles(clean_lines(rows, roles)).toDF("title", "first_count", "source_rows", "related")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from titlemill.operators.ids import highest_id, with_serial_ids
 from titlemill.plans.intake.archive import add_to_archive
 from titlemill.plans.intake.importer import stage_drops
-from titlemill.plans.intake.large_delivery import WHOLE_FILE_BYTES, import_delivery
+from titlemill.plans.intake.large_delivery import WHOLE_FILE_BYTES, stage_deliveries
 from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import IS_CSV_DROP, IS_TOP_LEVEL_FILE
 from titlemill.sources.landing import OwnLandingFolder, read_folder
+from titlemill.sources.large_csv import read_in_splits
 from titlemill.storage.tables import Change
-from titlemill.storage.workspace import materialise, temporary_steps
+from titlemill.storage.workspace import temporary_steps
 
 SETTLE = timedelta(seconds=2)
 
@@ -30,43 +31,48 @@ def import_folder(
 
     A version is a path with its modification time and size, so a path that is dropped again is
     imported again. Files changed less than ``settle`` ago may still be growing and are left for
-    the next run. All ordinary files go through one Spark job; CSV files above ``whole_file_bytes``
-    follow as large deliveries. With ``archive``, the ordinary files are backed up in the staging
-    area in the same publication. The folder is only read.
+    the next run. All ordinary files are imported together, and so are all CSV files above
+    ``whole_file_bytes``, as large deliveries. With ``archive``, the ordinary files are backed up in
+    the staging area. All of this is one publication, and the folder is only read.
     """
     spark, change = staging.spark, staging.begin()
-    present = read_folder(spark, folder)
+    present, log = read_folder(spark, folder), change.read(IMPORT_LOG)
     settled = present.drop("file_text").where(F.col("modified_at") <= datetime.now(UTC) - settle)
-    new = change.not_in(IMPORT_LOG, settled, *FILE_VERSION)
-    oldest = new.selectExpr("unix_micros(min(modified_at))").first()[0]
-    if oldest is None:
+    unlogged = settled.join(log.where(_as_recent_as(settled)), list(FILE_VERSION), "left_anti")
+    if unlogged.isEmpty():
         return IMPORT_LOG.empty(spark)
 
-    last_id = highest_id(change.read(IMPORT_LOG), "drop_id")
+    last_id = highest_id(log, "drop_id")
     is_large = f"{IS_CSV_DROP} AND size_bytes > {whole_file_bytes}"
-    wanted = present.where(IS_TOP_LEVEL_FILE if archive else IS_CSV_DROP).where(
-        f"modified_at >= timestamp_micros({oldest}) AND size_bytes <= {whole_file_bytes}"
-    )
     with temporary_steps(spark):
-        new = materialise(new).orderBy("modified_at", "file_path")
-        ordinary = with_serial_ids(new.where(f"NOT ({is_large})"), last_id, "drop_id")
-        texts = wanted.select(*FILE_VERSION, "file_text")
-        _import_ordinary(ordinary.join(texts, list(FILE_VERSION), "left"), change, archive)
-        for (name,) in new.where(is_large).select("file_path").toLocalIterator():
-            import_delivery(f"{folder}/{name}", staging, name, whole_file_bytes)
+        new = with_serial_ids(unlogged.orderBy("modified_at", "file_path"), last_id, "drop_id")
+        wanted = present.where(IS_TOP_LEVEL_FILE if archive else IS_CSV_DROP).where(_as_recent_as(new))
+        texts = wanted.where(f"size_bytes <= {whole_file_bytes}").select(*FILE_VERSION, "file_text")
+
+        # Each file is read once, so that rows, log and archive agree even if it changes meanwhile.
+        landing = OwnLandingFolder(spark)
+        landing.receive(new.where(f"NOT ({is_large})").join(texts, list(FILE_VERSION), "left"))
+        stage_drops(landing.drops(), change)
+        if archive:
+            add_to_archive(landing.drops(), change)
+        _stage_large_files(new.where(is_large), folder, change)
+        handled = change.publish().read(IMPORT_LOG).where(f"drop_id > {last_id}")
+        landing.clear(handled)
 
-    handled = staging.log().where(f"drop_id > {last_id}")
     if staging.namespace:
         staging.show_feeds(handled)
     return handled
 
 
-def _import_ordinary(drops: DataFrame, change: Change, archive: bool) -> None:
-    # Each file is read once, so that rows, log and archive agree even if it changes meanwhile.
-    landing = OwnLandingFolder(drops.sparkSession)
-    landing.receive(drops)
-    stage_drops(landing.drops(), change)
-    if archive:
-        add_to_archive(landing.drops(), change)
-    change.publish()
-    landing.clear(change.written(IMPORT_LOG))
+def _as_recent_as(listed: DataFrame) -> str:
+    """A condition by which a scan skips the files, or log entries, older than all of these."""
+    oldest = listed.selectExpr("unix_micros(min(modified_at))").collect()[0][0]
+    return "false" if oldest is None else f"modified_at >= timestamp_micros({oldest})"
+
+
+def _stage_large_files(large: DataFrame, folder: str, change: Change) -> None:
+    # Only names are gathered, and no more of them than Spark's own listing of the folder holds.
+    paths = [f"{folder}/{name}" for (name,) in large.select("file_path").collect()]
+    if paths:
+        ids = large.selectExpr("file_path AS part", "drop_id")
+        stage_deliveries(large, read_in_splits(large.sparkSession, *paths).join(ids, "part"), change)

@@ -9,9 +9,9 @@ from titlemill.functions.headers import ROLES, staging_table_name
 from titlemill.operators.grouping import summarise
 from titlemill.operators.merge import merge_titles
 from titlemill.operators.skew import join_per_key
-from titlemill.plans.intake.staging import IMPORT_LOG, RECEIPTS, STAGED_ROWS, SUPERSEDED_DROPS, Staging, feed_key
+from titlemill.plans.intake.staging import IMPORT_LOG, RECEIPTS, STAGED_ROWS, VOID_DROPS, Staging, feed_key
 from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, inspect_drops
-from titlemill.storage.tables import Change
+from titlemill.storage.tables import Change, Snapshot
 from titlemill.storage.workspace import measured
 
 logger = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 def import_drops(drops: DataFrame, staging: Staging) -> DataFrame:
     """Import drops and return their log rows. Drops that were handled before are skipped."""
     change = staging.begin()
-    stage_drops(drops, change)
+    stage_drops(unlogged(drops, change), change)
     change.publish()
     return change.written(IMPORT_LOG)
 
@@ -29,26 +29,36 @@ def reload_drops(drops: DataFrame, staging: Staging) -> None:
     """Import drops so that of each of their paths only the newest version stays in staging.
 
     Newest is the latest ``modified_at``, then the highest ``drop_id``, whatever the order of
-    arrival. Failed and empty drops replace nothing. Older versions are marked as superseded in the
-    same publication, so no staged row has to be rewritten.
+    arrival. Failed and empty drops replace nothing. Older versions are made void in the same
+    publication, so no staged row has to be rewritten.
     """
     change = staging.begin()
-    earlier = change.not_in(SUPERSEDED_DROPS, change.read(IMPORT_LOG), "drop_id")
-    stage_drops(drops.where(IS_CSV_DROP), change)
+    earlier = change.not_in(VOID_DROPS, change.read(IMPORT_LOG), "drop_id")
+    stage_drops(unlogged(drops.where(IS_CSV_DROP), change), change)
 
     new = change.written(IMPORT_LOG).where("outcome = 'imported'")
     paths = new.select("file_path").distinct()
     versions = new.unionByName(join_per_key(earlier.where("outcome = 'imported'"), paths, "file_path"))
     newest = summarise(versions, by="file_path", drop_id="max_by(drop_id, struct(modified_at, drop_id))")
-    change.write(append={SUPERSEDED_DROPS: versions.join(newest, "drop_id", "left_anti")})
+    change.write(append={VOID_DROPS: versions.join(newest, "drop_id", "left_anti")})
     change.publish()
 
 
+def unlogged(drops: DataFrame, staging: Snapshot) -> DataFrame:
+    """The drops that the import log does not have yet."""
+    return staging.not_in(IMPORT_LOG, drops, "drop_id")
+
+
 def stage_drops(drops: DataFrame, change: Change) -> None:
-    """Write the rows and the log entries of the drops that the log does not have yet."""
-    change.write(append={STAGED_ROWS: staged_rows(change.not_in(IMPORT_LOG, drops, "drop_id"))})
+    """Write the rows and the log entries of new drops."""
+    change.write(append={STAGED_ROWS: staged_rows(drops)})
+    write_log(_log_rows(change.written(STAGED_ROWS)), change)
+
+
+def write_log(entries: DataFrame, change: Change) -> int:
+    """Append to the import log, warn of failed and empty files, and return how many failed."""
     log, troubles = measured(
-        _log_rows(change.written(STAGED_ROWS)),
+        entries,
         failed="count_if(outcome = 'failed')",
         a_failure="min(concat(file_path, ': ', message))",
         empty="count_if(outcome = 'empty')",
@@ -60,6 +70,7 @@ def stage_drops(drops: DataFrame, change: Change) -> None:
         logger.warning("%(failed)d files failed, such as %(a_failure)s. See the import log.", seen)
     if seen["empty"]:
         logger.warning("%(empty)d files have no data records, such as %(an_empty_file)s.", seen)
+    return seen["failed"]
 
 
 def staged_rows(drops: DataFrame) -> DataFrame:

@@ -1,24 +1,20 @@
-"""Import one delivery that is far too large for a row, or for a machine."""
-
-import logging
+"""Import deliveries that are far too large for a row, or for a machine."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.functions.csv_text import csv_fields, ends_inside_quotes
-from titlemill.operators.grouping import summarise
+from titlemill.functions.quoting import sql_text
+from titlemill.operators.grouping import first_value, summarise
 from titlemill.operators.ids import highest_id
-from titlemill.operators.merge import title_counts, title_pairs
-from titlemill.plans.intake.staging import DELIVERY_PAIRS, DELIVERY_TITLES, IMPORT_LOG, Staging
+from titlemill.plans.intake.importer import write_log
+from titlemill.plans.intake.staging import DELIVERY_PAIRS, DELIVERY_TITLES, IMPORT_LOG, VOID_DROPS, Staging
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import CLEANED_CELLS, LACKING_COLUMN, OPEN_QUOTE, TOO_WIDE
 from titlemill.sources.landing import read_folder
 from titlemill.sources.large_csv import read_in_splits, read_small_parts
 from titlemill.storage import files
 from titlemill.storage.tables import Change, Snapshot
-from titlemill.storage.workspace import measured, temporary_steps
-
-logger = logging.getLogger(__name__)
+from titlemill.storage.workspace import temporary_steps
 
 # Files up to this size are held in one row; larger ones are read in splits.
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -32,64 +28,63 @@ _FAULT = f"""
 """
 
 
-def import_delivery(
-    path: str, staging: Staging, name: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def import_delivery(path: str, staging: Staging, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Stage a CSV file, or a folder of parts whose names keep the order, as a single load.
 
-    Each title keeps its first count in file order. As with any drop, a delivery with a fault is
-    logged as failed and stages nothing, and a version that is in the log already is skipped.
-    Returns its log row, where it goes by ``name`` or else by its path.
+    Returns its log row. A version that is in the log already is skipped.
     """
     spark, change = staging.spark, staging.begin()
     figures = ("unix_micros(max(modified_at))", "sum(size_bytes)", "max(size_bytes)")
-    modified_at, size_bytes, largest_part = read_folder(spark, path).selectExpr(*figures).first()
+    modified_at, size_bytes, largest_part = read_folder(spark, path).selectExpr(*figures).collect()[0]
     if largest_part is None:
         raise FileNotFoundError(f"There are no files with content at {path}")
 
-    described = [name or files.qualified(spark, path), modified_at, size_bytes]
-    version = spark.sql("SELECT ?, timestamp_micros(?), ?", args=described).toDF(*FILE_VERSION)
+    version = (sql_text(files.qualified(spark, path)), f"timestamp_micros({modified_at})", f"{size_bytes}L")
     log = change.read(IMPORT_LOG)
-    earlier = log.join(version, list(FILE_VERSION), "left_semi")
+    earlier = log.where(" AND ".join(f"{name} = {value}" for name, value in zip(FILE_VERSION, version)))
     if not earlier.isEmpty():
-        return IMPORT_LOG.conform(earlier)
+        return earlier
 
+    drop_id = f"{highest_id(log, 'drop_id') + 1}L AS drop_id"
+    delivery = spark.sql(f"SELECT {drop_id}, {', '.join(version)}").toDF("drop_id", *FILE_VERSION)
     read = read_small_parts if largest_part <= whole_file_bytes else read_in_splits
     with temporary_steps(spark):
-        result = _stage(read(spark, path), highest_id(log, "drop_id") + 1, change)
-    if result["outcome"] != "imported":
-        logger.warning("%s is not staged: %s.", path, result["message"] or "it has no data records")
-        change = staging.begin()
-    change.write(append={IMPORT_LOG: version.withColumns({key: F.lit(value) for key, value in result.items()})})
+        stage_deliveries(delivery, read(spark, path).selectExpr("*", drop_id), change)
     change.publish()
     return change.written(IMPORT_LOG)
 
 
+def stage_deliveries(deliveries: DataFrame, records: DataFrame, change: Change) -> None:
+    """Write the merged records of some deliveries, each known by its ``drop_id``, and their log rows.
+
+    Each title keeps its first count in file order. A fault shows only once every record has been
+    read, so the rows of a faulty delivery are written too, and are void from the start.
+    """
+    cut = records.selectExpr("*", f"{csv_fields('record')} AS fields")
+    lines = cut.selectExpr("drop_id", "position", *CLEANED_CELLS, _FAULT)
+    first_count = first_value("pdl_count", "position")
+    titles = summarise(lines, by=["drop_id", "title"], pdl_count=first_count, records="count(*)", fault="min(fault)")
+    # With a plain explode, Spark would first test each list for emptiness and so clean it twice.
+    cells = lines.selectExpr("drop_id", "title", "explode_outer(related) AS related_title")
+    change.write(append={DELIVERY_TITLES: titles, DELIVERY_PAIRS: cells.where("related_title IS NOT NULL").distinct()})
+
+    if write_log(_log_rows(deliveries, change.written(DELIVERY_TITLES)), change):
+        change.write(append={VOID_DROPS: change.written(IMPORT_LOG).where("outcome = 'failed'")})
+
+
 def delivery_summary(staging: Snapshot) -> DataFrame:
-    """Per large delivery and title: its count, its records and its number of related titles."""
+    """Per imported large delivery and title: its count, its records and its number of related titles."""
     key = ["drop_id", "title"]
+    titles = staging.not_in(VOID_DROPS, staging.read(DELIVERY_TITLES), "drop_id").drop("fault")
     related = summarise(staging.read(DELIVERY_PAIRS), by=key, related_count="count(*)")
-    return staging.read(DELIVERY_TITLES).join(related, key, "left").fillna({"related_count": 0})
+    return titles.join(related, key, "left").fillna({"related_count": 0})
 
 
-def _stage(records: DataFrame, drop_id: int, change: Change) -> dict[str, object]:
-    """Write the merged records, and return the log values that say whether they may be published."""
-    cut = records.selectExpr("*", f"{csv_fields('record')} AS fields")
-    lines = cut.selectExpr("position", *CLEANED_CELLS, _FAULT)
-    titles, totals = measured(
-        title_counts(lines, fault="min(fault)"),
-        records_read="coalesce(sum(lines), 0)",
-        titles_staged="count(*)",
-        message="min(fault)",
-    )
-    load = f"{drop_id}L AS drop_id"
-    change.write(
-        append={
-            DELIVERY_TITLES: titles.selectExpr("*", load, "lines AS records"),
-            DELIVERY_PAIRS: title_pairs(lines).selectExpr("*", load),
-        }
+def _log_rows(deliveries: DataFrame, titles: DataFrame) -> DataFrame:
+    totals = summarise(titles, by="drop_id", records="sum(records)", titles="count(*)", message="min(fault)")
+    return deliveries.join(totals, "drop_id", "left").selectExpr(
+        "*",
+        "CASE WHEN message IS NOT NULL THEN 'failed' WHEN records > 0 THEN 'imported' ELSE 'empty' END AS outcome",
+        "IF(outcome = 'imported', records, 0) AS records_read",
+        "IF(outcome = 'imported', titles, 0) AS titles_staged",
     )
-    entry = {"drop_id": drop_id, **totals.get}
-    if entry["message"]:
-        return {**entry, "outcome": "failed", "records_read": 0, "titles_staged": 0}
-    return {**entry, "outcome": "imported" if entry["records_read"] else "empty"}

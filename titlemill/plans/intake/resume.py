@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import with_ids_above
 from titlemill.operators.skew import join_per_key
-from titlemill.plans.intake.importer import stage_drops
+from titlemill.plans.intake.importer import stage_drops, unlogged
 from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION, IMPORT_ATTEMPTS
 from titlemill.sources.drops import IS_CSV_DROP
@@ -54,7 +54,7 @@ def resume_imports(drops: DataFrame, staging: Staging) -> DataFrame:
     )
     side_by_side(
         staging.spark,
-        lambda: stage_drops(drops.join(pending, "drop_id", "left_semi"), change),
+        lambda: stage_drops(drops.join(unlogged(pending, change), "drop_id", "left_semi"), change),
         lambda: change.write(append={IMPORT_ATTEMPTS: finished}),
     )
     log = change.publish().read(IMPORT_LOG)

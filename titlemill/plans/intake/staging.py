@@ -27,7 +27,8 @@ RECEIPTS = "drop-receipts"
 
 # Large deliveries are staged without lists, because one title's list may not fit in a row.
 DELIVERY_TITLES = Table(
-    "delivery_titles", {"drop_id": "bigint", "title": "string", "pdl_count": "int", "records": "bigint"}
+    "delivery_titles",
+    {"drop_id": "bigint", "title": "string", "pdl_count": "int", "records": "bigint", "fault": "string"},
 )
 DELIVERY_PAIRS = Table("delivery_pairs", {"drop_id": "bigint", "title": "string", "related_title": "string"})
 
@@ -45,13 +46,13 @@ IMPORT_LOG = Table(
     },
 )
 
-# Drops whose rows no longer count, because a newer version of their file has replaced them.
-SUPERSEDED_DROPS = Table("superseded_drops", {"drop_id": "bigint"})
+# Drops whose rows do not count: a newer version has replaced them, or they are faulty large deliveries.
+VOID_DROPS = Table("void_drops", {"drop_id": "bigint"})
 
 _FEED_VIEW = """
     CREATE VIEW IF NOT EXISTS {view} AS
     SELECT drop_id, file_path, title, pdl_count, top_related_titles
-    FROM {namespace}.staged_rows ANTI JOIN {namespace}.superseded_drops USING (drop_id)
+    FROM {namespace}.staged_rows ANTI JOIN {namespace}.void_drops USING (drop_id)
     WHERE table_name = {table_name} AND title IS NOT NULL
 """
 
@@ -66,7 +67,7 @@ def feed_key(table_name: str) -> str:
 class Staging(TableSet):
     """A staging area in a folder. Rows and log are published together, so they always agree."""
 
-    shown = (STAGED_ROWS, DELIVERY_TITLES, DELIVERY_PAIRS, SUPERSEDED_DROPS, IMPORT_LOG)
+    shown = (STAGED_ROWS, DELIVERY_TITLES, DELIVERY_PAIRS, VOID_DROPS, IMPORT_LOG)
 
     def rows(self) -> DataFrame:
         """The rows of all staging tables."""
@@ -109,4 +110,4 @@ def _titles(snapshot: Snapshot) -> DataFrame:
 
 
 def _in_force(snapshot: Snapshot, table: Table) -> DataFrame:
-    return snapshot.not_in(SUPERSEDED_DROPS, snapshot.read(table), "drop_id")
+    return snapshot.not_in(VOID_DROPS, snapshot.read(table), "drop_id")

@@ -10,7 +10,7 @@ from titlemill.operators.skew import join_per_key
 from titlemill.plans.warehouse.model import Warehouse, audit_load
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES, STAGED_TEXT
 from titlemill.storage.tables import Snapshot, Table
-from titlemill.storage.workspace import discard, materialise, materialise_measured
+from titlemill.storage.workspace import discard, materialise, materialise_measured, temporary_steps
 
 QUARANTINED_TITLES = Table("quarantined_titles", {"job_title": "string", "reason": "string"})
 QUARANTINED_TEXT = Table("quarantined_text", {**STAGED_TEXT.columns, "reason": "string"})
@@ -151,8 +151,10 @@ def append_new_pairs(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     Pairs whose title has no parent row are kept out and reported in ``PAIRS_WITHOUT_PARENT``.
     """
     change = warehouse.begin()
-    new, without_parent = new_child_rows(staged_pairs(staged), change.read(JOB_TITLES), change.read(RELATED_TITLES))
-    change.write(append={RELATED_TITLES: new}, replace={PAIRS_WITHOUT_PARENT: without_parent})
+    parents, children = change.read(JOB_TITLES), change.read(RELATED_TITLES)
+    with temporary_steps(warehouse.spark):
+        new, without_parent = new_child_rows(staged_pairs(staged), parents, children)
+        change.write(append={RELATED_TITLES: new}, replace={PAIRS_WITHOUT_PARENT: without_parent})
     change.publish()
     return change.written(RELATED_TITLES)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from titlemill.operators.constraints import orphans
 from titlemill.operators.skew import with_children
 from titlemill.plans.intake.staging import Staging
-from titlemill.plans.warehouse import checks, history, layout, loads, lookups, updates
+from titlemill.plans.warehouse import checks, history, layout, loads, lookups, repairs, updates
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.plans.warehouse.startup import start_up
 from titlemill.sources.datasets import (
@@ -112,6 +112,16 @@ def warehouse_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.rule_report(*read_warehouse(spark, data_dir))
 
 
+def rejoin_split_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The child rows that were mended because an older load had cut their title at its commas."""
+    return repairs.rejoin_pieces(Warehouse.copy_of(spark, data_dir))
+
+
+def merge_spacing_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job titles that were merged into another from which they differ only in white space."""
+    return repairs.merge_variants(Warehouse.copy_of(spark, data_dir))
+
+
 def lookup_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer lookup table after the warehouse's unseen titles were added to it."""
     tables = (JOB_TITLES, RELATED_TITLES, TITLE_LOOKUP)

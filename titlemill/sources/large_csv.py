@@ -21,6 +21,8 @@ from titlemill.storage import files
 from titlemill.storage.workspace import materialise
 
 _LAYOUT = ("header_fields", *ROLES)
+# Spark reports a file's name as it would stand in a URI.
+_PART = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS part"
 
 
 def read_small_parts(spark: SparkSession, path: str) -> DataFrame:
@@ -30,15 +32,15 @@ def read_small_parts(spark: SparkSession, path: str) -> DataFrame:
     the order of file names and lines, ``header_fields`` and the header's column roles.
     """
     texts = spark.read.text(files.literal(path), wholetext=True)
-    parts = texts.selectExpr("_metadata.file_name AS part", f"{csv_records('value')} AS records")
+    parts = texts.selectExpr(_PART, f"{csv_records('value')} AS records")
     described = _with_layout(parts, "get(records, 0)")
     records = described.selectExpr("part", *_LAYOUT, "posexplode_outer(records) AS (n, record)")
     return records.where("n > 0").selectExpr("part", "struct(part, n) AS position", "record", *_LAYOUT)
 
 
-def read_in_splits(spark: SparkSession, path: str) -> DataFrame:
+def read_in_splits(spark: SparkSession, *paths: str) -> DataFrame:
     """The rows of ``read_small_parts``, for files of any size."""
-    chunks = _whole_records(_with_quote_state(_physical_lines(spark, path)))
+    chunks = _whole_records(_with_quote_state(_physical_lines(spark, *paths)))
     # The line break in front keeps a U+FEFF in mid-file from being taken for a byte-order mark.
     cut = csv_records(r"concat('\n', text)")
     records = chunks.selectExpr("*", f"posexplode({cut}) AS (n, record)")
@@ -53,10 +55,10 @@ def _with_layout(rows: DataFrame, header_text: str) -> DataFrame:
     return cut.selectExpr("*", "size(header) AS header_fields", *column_roles("header"))
 
 
-def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+def _physical_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Lines with their effect on the quote state: it is first cleared if ``resets``, then ``flips``."""
-    raw = spark.read.text(files.literal(path), lineSep="\n").selectExpr(
-        "_metadata.file_name AS part",
+    raw = spark.read.text([files.literal(path) for path in paths], lineSep="\n").selectExpr(
+        _PART,
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "value",
