@@ -37,10 +37,13 @@ def rejoin_pieces(warehouse: Warehouse) -> DataFrame:
             "id", "job_title", "concat_ws(',', related_title, rest) AS related_title", "size(rest) + 1 AS pieces"
         )
         change.write(append={REJOINED_ROWS: mended})
+        mended = change.written(REJOINED_ROWS)
+        if mended.isEmpty():
+            return mended
         whole = children.join(heads.selectExpr("explode(array(node, root)) AS id"), "id", "left_anti")
-        change.write(replace={RELATED_TITLES: whole.union(change.written(REJOINED_ROWS).drop("pieces"))})
+        change.write(replace={RELATED_TITLES: whole.union(mended.drop("pieces"))})
     change.publish()
-    return change.written(REJOINED_ROWS)
+    return mended
 
 
 def merge_variants(warehouse: Warehouse) -> DataFrame:
@@ -62,6 +65,8 @@ def merge_variants(warehouse: Warehouse) -> DataFrame:
     change.write(append={MERGED_VARIANTS: variants.where("job_title != merged_into")})
 
     merged = change.written(MERGED_VARIANTS)
+    if merged.isEmpty():
+        return merged
     moved = summarise(children.join(merged, "job_title"), by=["merged_into", "related_title"], id="min(id)")
     gained = moved.withColumnRenamed("merged_into", "job_title").join(children, list(PAIR), "left_anti")
     change.write(
