@@ -119,6 +119,11 @@ def test_the_text_of_a_drop_is_cut_into_records_only_once(spark, data_dirs, caps
     assert capsys.readouterr().out.count("regexp_extract_all(file_text") == 1
 
 
+def test_the_import_shuffles_nothing(spark, data_dirs, capsys):
+    importer.staged_rows(datasets.read_table(spark, data_dirs["small"], datasets.DROPPED_FILES)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("query", "in_the_scan"),
     [

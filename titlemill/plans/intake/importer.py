@@ -4,18 +4,30 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from titlemill.functions.arrays import grouped, let
 from titlemill.functions.csv_text import csv_fields
-from titlemill.functions.headers import ROLES, staging_table_name
+from titlemill.functions.headers import staging_table_name
 from titlemill.operators.grouping import summarise
-from titlemill.operators.merge import merge_titles
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.intake.staging import IMPORT_LOG, RECEIPTS, STAGED_ROWS, VOID_DROPS, Staging, feed_key
-from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, inspect_drops
+from titlemill.sources.drops import IS_CSV_DROP, RECORD_COUNT, RECORD_LIST, RECORD_TITLE, inspect_drops
 from titlemill.storage.tables import Change, Snapshot
 from titlemill.storage.workspace import measured
 
 logger = logging.getLogger(__name__)
 
+_LINE = let("fields", csv_fields("record"), f"struct({RECORD_TITLE}, record_no, {RECORD_COUNT}, {RECORD_LIST})")
+_MERGED_TITLES = grouped(
+    f"transform(slice(records, 2, data_records), (record, record_no) -> {_LINE})",
+    key="title",
+    summary="""struct(
+        same[0].title AS title,
+        get(array_compact(same.pdl_count), 0) AS pdl_count,
+        sort_array(array_distinct(flatten(same.related))) AS top_related_titles
+    )""",
+)
+_RECEIPT = "struct(modified_at, size_bytes, outcome, IF(outcome = 'imported', data_records, 0), size(titles), message)"
+
 
 def import_drops(drops: DataFrame, staging: Staging) -> DataFrame:
     """Import drops and return their log rows. Drops that were handled before are skipped."""
@@ -52,7 +64,8 @@ def unlogged(drops: DataFrame, staging: Snapshot) -> DataFrame:
 def stage_drops(drops: DataFrame, change: Change) -> None:
     """Write the rows and the log entries of new drops."""
     change.write(append={STAGED_ROWS: staged_rows(drops)})
-    write_log(_log_rows(change.written(STAGED_ROWS)), change)
+    receipts = change.written(STAGED_ROWS).where(f"feed = '{RECEIPTS}'")
+    write_log(receipts.select("drop_id", "file_path", "receipt.*"), change)
 
 
 def write_log(entries: DataFrame, change: Change) -> int:
@@ -74,31 +87,21 @@ def write_log(entries: DataFrame, change: Change) -> int:
 
 
 def staged_rows(drops: DataFrame) -> DataFrame:
-    """One staging row per importable drop and clean title, and the receipt of every drop."""
-    records = inspect_drops(drops).selectExpr(
-        "*", "posexplode_outer(IF(outcome = 'imported', records, NULL)) AS (record_no, record)"
+    """One staging row per importable drop and clean title, and the receipt of every drop.
+
+    A drop arrives in one row, so its titles are merged within that row and nothing is shuffled.
+    """
+    merged = inspect_drops(drops).selectExpr(
+        "*",
+        f"IF(outcome = 'imported', {_MERGED_TITLES}, array()) AS titles",
+        f"{staging_table_name('file_path')} AS table_name",
     )
-    # A drop's first row, which is its header if it is imported, becomes its receipt.
-    receipt = "struct(modified_at, size_bytes, outcome, IF(outcome = 'imported', data_records, 0), message)"
-    cut = records.selectExpr(
+    described = merged.selectExpr("*", f"{_RECEIPT} AS receipt", f"{feed_key('table_name')} AS feed")
+    return described.selectExpr("*", "explode(array_append(titles, NULL)) AS staged").selectExpr(
         "drop_id",
         "file_path",
-        "record_no",
-        *ROLES,
-        f"IF(record_no > 0, {csv_fields('record')}, NULL) AS fields",
-        f"IF(record_no > 0, NULL, {receipt}) AS receipt",
+        "table_name",
+        "staged.*",
+        "IF(staged IS NULL, receipt, NULL) AS receipt",
+        f"IF(staged IS NULL, '{RECEIPTS}', feed) AS feed",
     )
-    lines = cut.selectExpr("*", *CLEANED_CELLS)
-    merged = merge_titles(lines, within=["drop_id", "file_path", "receipt"], order="record_no")
-    named = merged.selectExpr("*", f"{staging_table_name('file_path')} AS table_name")
-    return named.selectExpr(
-        "* EXCEPT (title)",
-        "IF(receipt IS NULL, title, NULL) AS title",
-        f"IF(receipt IS NULL, {feed_key('table_name')}, '{RECEIPTS}') AS feed",
-    )
-
-
-def _log_rows(staged: DataFrame) -> DataFrame:
-    receipts = staged.where(f"feed = '{RECEIPTS}'").select("drop_id", "file_path", "receipt.*")
-    titles = summarise(staged, by="drop_id", titles_staged="count(*) - 1")
-    return receipts.withColumnRenamed("records", "records_read").join(titles, "drop_id")

@@ -4,8 +4,19 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.headers import staging_table_name
 from titlemill.functions.quoting import sql_name, sql_text
+from titlemill.storage.catalog import column_list
 from titlemill.storage.tables import Snapshot, Table, TableSet
 
+_RECEIPT = {
+    "modified_at": "timestamp",
+    "size_bytes": "bigint",
+    "outcome": "string",
+    "records_read": "bigint",
+    "titles_staged": "bigint",
+    "message": "string",
+}
+IMPORT_LOG = Table("import_log", {"drop_id": "bigint", "file_path": "string", **_RECEIPT})
+
 # All staging tables, each a partition that comes into being with its first rows. Every drop also
 # leaves a row without a title, its receipt, so that the import log needs no second pass over the text.
 STAGED_ROWS = Table(
@@ -17,7 +28,7 @@ STAGED_ROWS = Table(
         "title": "string",
         "pdl_count": "int",
         "top_related_titles": "array<string>",
-        "receipt": "struct<modified_at timestamp, size_bytes bigint, outcome string, records int, message string>",
+        "receipt": f"struct<{column_list(_RECEIPT)}>",
         "feed": "string",
     },
     partition_by=("feed",),
@@ -32,20 +43,6 @@ DELIVERY_TITLES = Table(
 )
 DELIVERY_PAIRS = Table("delivery_pairs", {"drop_id": "bigint", "title": "string", "related_title": "string"})
 
-IMPORT_LOG = Table(
-    "import_log",
-    {
-        "drop_id": "bigint",
-        "file_path": "string",
-        "modified_at": "timestamp",
-        "size_bytes": "bigint",
-        "outcome": "string",
-        "records_read": "bigint",
-        "titles_staged": "bigint",
-        "message": "string",
-    },
-)
-
 # Drops whose rows do not count: a newer version has replaced them, or they are faulty large deliveries.
 VOID_DROPS = Table("void_drops", {"drop_id": "bigint"})
 
