@@ -109,13 +109,15 @@ def write(content: Mapping[Table, Sequence[tuple]], folder: Path, files: int = 2
     return str(folder)
 
 
-def add_file(table: Table, rows: Sequence[tuple], folder: Path) -> None:
+def add_file(table: Table, rows: Sequence[tuple], folder: Path) -> Path:
     """Let one more file of rows arrive in a table of a data folder."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
     home = folder / f"{table.name}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, home / f"{len(list(home.iterdir()))}.parquet")
+    path = home / f"{len(list(home.iterdir()))}.parquet"
+    pq.write_table(content, path)
+    return path
 
 
 def _ids(rng: random.Random, n: int) -> list[int]:

@@ -12,7 +12,7 @@ import pytest
 
 from tests.support import Stop, frame, rows, stopping_at
 from titlemill.plans.intake import archive, housekeeping, importer, raw, resume
-from titlemill.plans.intake.folder import import_folder
+from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
 from titlemill.plans.intake.staging import Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_table, table_path
 from titlemill.sources.landing import OwnLandingFolder
@@ -23,7 +23,7 @@ HEADER = "title,pdl_count,top related titles,\n"
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 
 
-def deliver(path: Path, content: str | bytes, age: float = 60) -> None:
+def deliver(path: Path, content: str | bytes, age: float = 3600) -> None:
     path.parent.mkdir(exist_ok=True)
     draft = path.with_name(".draft")
     draft.write_bytes(content if isinstance(content, bytes) else content.encode())
@@ -51,7 +51,8 @@ def test_a_folder_is_imported_file_by_file_and_only_once(spark, tmp_path, caplog
     deliver(tmp_path / "growing.csv", HEADER + "a,1\n", age=0)
     before, staging = sorted(tmp_path.rglob("*")), Staging.scratch(spark).in_own_namespace()
 
-    log = import_folder(str(tmp_path), staging, settle=timedelta(seconds=50), archive=True)
+    options = ImportOptions(settle=timedelta(minutes=30), archive=True)
+    log = import_folder(str(tmp_path), staging, options)
     assert dict(log.select("file_path", "outcome").collect()) == {
         "My Feed.1.csv": "imported",
         "other.csv": "imported",
@@ -67,7 +68,7 @@ def test_a_folder_is_imported_file_by_file_and_only_once(spark, tmp_path, caplog
     assert rows(spark.table(f"{staging.namespace}.feed_other").select(columns)) == rows([("no data", 7, [])])
     assert archive.restore_drops(staging).count() == 5
 
-    assert import_folder(str(tmp_path), staging, settle=timedelta(seconds=50)).isEmpty()
+    assert import_folder(str(tmp_path), staging, options).isEmpty()
     assert staging.rows().count() == 2
     assert sorted(tmp_path.rglob("*")) == before
 
@@ -76,18 +77,31 @@ def test_files_too_large_for_a_row_are_imported_as_large_deliveries(spark, tmp_p
     deliver(tmp_path / "small.csv", HEADER + "a,1,x\n")
     deliver(tmp_path / "large [1]+%41.csv", HEADER + 'b,2,"y\nz"\n' * 50)
     deliver(tmp_path / "large and cut.csv", HEADER + "c,3,x\n" * 50 + 'c,"')
-    staging = Staging.scratch(spark)
-    log = import_folder(str(tmp_path), staging, whole_file_bytes=100)
+    staging, options = Staging.scratch(spark), ImportOptions(whole_file_bytes=100)
+    log = import_folder(str(tmp_path), staging, options)
     assert rows(log.select("outcome", "records_read")) == rows([("imported", 1), ("imported", 50), ("failed", 0)])
     assert rows(staging.loads().drop("load_id")) == rows([("a", 1, ["x"]), ("b", 2, []), ("b", None, ["y\nz"])])
-    assert import_folder(str(tmp_path), staging, whole_file_bytes=100).isEmpty()
+    assert import_folder(str(tmp_path), staging, options).isEmpty()
+
+
+def test_a_completed_file_replaces_its_cut_off_copy_and_old_files_are_reported(spark, tmp_path):
+    staging = Staging.scratch(spark)
+    for text, hours in (("chef,1\nco", 4), ("chef,1\ncook,2\n", 3)):
+        deliver(tmp_path / "feed.csv", HEADER + text, age=hours * 3600)
+        import_folder(str(tmp_path), staging, ImportOptions(replace=True))
+    assert rows(staging.rows().select("drop_id", "title")) == rows([(2, "chef"), (2, "cook")])
+
+    deliver(tmp_path / "recent.csv", HEADER)
+    deliver(tmp_path / "forgotten.csv", HEADER, age=9 * 3600)
+    report = lingering_files(str(tmp_path), staging, timedelta(hours=2))
+    assert rows(report) == rows([("feed.csv", 3, "imported"), ("forgotten.csv", 9, None)])
 
 
 def test_the_watcher_imports_a_path_again_when_it_is_dropped_again_but_not_after_a_restart(spark, tmp_path):
     staging, handled = Staging.scratch(spark), Queue()
     for count in (1, 2):
         watcher = watch_folder(
-            str(tmp_path), staging, timedelta(milliseconds=200), on_handled=lambda log: handled.put(log.collect())
+            str(tmp_path), staging, interval=timedelta(seconds=0.2), on_handled=lambda log: handled.put(log.collect())
         )
         try:
             deliver(tmp_path / "feed.csv", HEADER + f"chef,{count}\n")

@@ -1,5 +1,6 @@
 """Every stream gives the same result in many batches and across crashes as SQL does in one go."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -80,8 +81,9 @@ def test_children_wait_for_their_parent_and_a_late_load_corrects_its_count(spark
         ((7, "chef", 70, ["cook", "baker"]), [("chef", 70)], [(1,), (2,)]),
         ((6, "chef", 60, ["baker", "host"]), [("chef", 60)], [(1,), (2,), (3,)]),
     ]
-    for arriving, parents, child_ids in steps:
-        awkward.add_file(STAGED_TITLES, [arriving], tmp_path)
+    for months_old, (arriving, parents, child_ids) in enumerate(steps):
+        path = awkward.add_file(STAGED_TITLES, [arriving], tmp_path)
+        os.utime(path, (path.stat().st_mtime - months_old * 30 * 86_400,) * 2)
         warehouse.load_warehouse(stream_table(spark, str(tmp_path), STAGED_TITLES), target).awaitTermination()
         assert rows(target.read(JOB_TITLES)) == rows(parents)
         assert rows(target.read(RELATED_TITLES).select("id")) == rows(child_ids)

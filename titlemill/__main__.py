@@ -8,40 +8,45 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from titlemill.plans.analysis import views
-from titlemill.plans.intake.folder import SETTLE, import_folder
+from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
+from titlemill.plans.intake.housekeeping import AGE_LIMIT
 from titlemill.plans.intake.staging import Staging
 from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.plans.warehouse.startup import start_up
 from titlemill.streaming.watch import WATCH_INTERVAL, watch_folder
 
+PRINTED_ROWS = 100
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job on the staging area and the warehouse in the home folder."""
-    options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"titlemill {options.command}").getOrCreate()
-    staging = Staging(spark, f"{options.home}/staging", options.staging_namespace)
-    warehouse = Warehouse(spark, f"{options.home}/warehouse", options.warehouse_namespace)
+    given = _parser().parse_args(arguments)
+    spark = SparkSession.builder.appName(f"titlemill {given.command}").getOrCreate()
+    staging = Staging(spark, f"{given.home}/staging", given.staging_namespace)
+    warehouse = Warehouse(spark, f"{given.home}/warehouse", given.warehouse_namespace)
 
-    match options.command:
+    match given.command:
         case "start":
-            base_titles = spark.read.parquet(options.base_titles) if options.base_titles else None
-            start_up(staging, warehouse, base_titles, options.reset)
+            base_titles = spark.read.parquet(given.base_titles) if given.base_titles else None
+            start_up(staging, warehouse, base_titles, given.reset)
         case "import":
-            handled = import_folder(options.folder, staging, options.settle, options.archive)
-            handled.groupBy("outcome").count().show()
+            import_folder(given.folder, staging, _import_options(given)).groupBy("outcome").count().show()
         case "watch":
-            watch_folder(options.folder, staging, options.interval, options.settle, options.archive).awaitTermination()
+            watch_folder(given.folder, staging, _import_options(given), given.interval).awaitTermination()
+        case "stale":
+            old = lingering_files(given.folder, staging, given.older_than)
+            old.orderBy("age_hours", ascending=False).show(PRINTED_ROWS, truncate=False)
         case "load":
-            load = append_new_titles if options.append else build_warehouse
+            load = append_new_titles if given.append else build_warehouse
             load(staging.loads(), warehouse)
         case "analyse":
-            views.create_views(warehouse, related_title=options.related_title)
-            views.read_views(warehouse).show(2 * views.TOP + 1, truncate=False)
+            views.create_views(warehouse, related_title=given.related_title)
+            views.read_views(warehouse).show(PRINTED_ROWS, truncate=False)
 
 
-def _seconds(text: str) -> timedelta:
-    return timedelta(seconds=float(text))
+def _import_options(given: argparse.Namespace) -> ImportOptions:
+    return ImportOptions(settle=given.settle, replace=given.replace, archive=given.archive)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--staging-namespace", default="staging")
     parser.add_argument("--warehouse-namespace", default="datawarehouse")
     commands = parser.add_subparsers(dest="command", required=True)
+    seconds = {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"}
 
     start = commands.add_parser("start", help="create the namespaces and tables that are absent")
     start.add_argument("--base-titles", metavar="PATH", help="Parquet rows for an empty job_titles")
@@ -59,9 +65,14 @@ def _parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch", help="keep importing the files that arrive in a landing folder")
     for command in (once, watch):
         command.add_argument("folder")
-        command.add_argument("--settle", type=_seconds, default=SETTLE, help="seconds that a file must lie unchanged")
+        command.add_argument("--settle", **seconds, default=ImportOptions.settle, help="how long a file must lie still")
+        command.add_argument("--replace", action="store_true", help="let a file's new version replace its old rows")
         command.add_argument("--archive", action="store_true", help="keep a compressed copy of each file")
-    watch.add_argument("--interval", type=_seconds, default=WATCH_INTERVAL, help="seconds between two looks")
+    watch.add_argument("--interval", **seconds, default=WATCH_INTERVAL, help="the time between two looks")
+
+    stale = commands.add_parser("stale", help="print the oldest files that still lie in a landing folder")
+    stale.add_argument("folder")
+    stale.add_argument("--older-than", **seconds, default=AGE_LIMIT)
 
     load = commands.add_parser("load", help="build the warehouse from all that is staged")
     load.add_argument("--append", action="store_true", help="keep its rows and add only new titles")

@@ -1,13 +1,16 @@
-"""Import whatever is new in a landing folder."""
+"""Import whatever is new in a landing folder, and report what has been lying there too long."""
 
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemill.functions.times import micros, micros_between, whole_units
 from titlemill.operators.ids import highest_id, with_serial_ids
 from titlemill.plans.intake.archive import add_to_archive
-from titlemill.plans.intake.importer import stage_drops
+from titlemill.plans.intake.housekeeping import AGE_LIMIT
+from titlemill.plans.intake.importer import stage_drops, void_older_versions
 from titlemill.plans.intake.large_delivery import WHOLE_FILE_BYTES, stage_deliveries
 from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION
@@ -17,46 +20,53 @@ from titlemill.sources.large_csv import read_in_splits
 from titlemill.storage.tables import Change
 from titlemill.storage.workspace import temporary_steps
 
-SETTLE = timedelta(seconds=2)
 
+@dataclass(frozen=True)
+class ImportOptions:
+    """How the files of a landing folder are imported."""
 
-def import_folder(
-    folder: str,
-    staging: Staging,
-    settle: timedelta = SETTLE,
-    archive: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+    # A file changed more recently than this may still be growing, and is left for the next run.
+    settle: timedelta = timedelta(seconds=2)
+    # Whether a new version of a file replaces the staged rows of earlier ones, or is added to them.
+    replace: bool = False
+    # Whether the files, other than large deliveries, are backed up in the staging area.
+    archive: bool = False
+    # CSV files above this size are imported as large deliveries.
+    whole_file_bytes: int = WHOLE_FILE_BYTES
+
+
+def import_folder(folder: str, staging: Staging, options: ImportOptions = ImportOptions()) -> DataFrame:
     """Import the file versions that are not in the import log yet, and return their log rows.
 
     A version is a path with its modification time and size, so a path that is dropped again is
-    imported again. Files changed less than ``settle`` ago may still be growing and are left for
-    the next run. All ordinary files are imported together, and so are all CSV files above
-    ``whole_file_bytes``, as large deliveries. With ``archive``, the ordinary files are backed up in
-    the staging area. All of this is one publication, and the folder is only read.
+    imported again. All ordinary files go through one Spark job and all large deliveries through
+    another, and they are published together. The folder is only read.
     """
     spark, change = staging.spark, staging.begin()
     present, log = read_folder(spark, folder), change.read(IMPORT_LOG)
-    settled = present.drop("file_text").where(F.col("modified_at") <= datetime.now(UTC) - settle)
+    settled = present.drop("file_text").where(F.col("modified_at") <= datetime.now(UTC) - options.settle)
     unlogged = settled.join(log.where(_as_recent_as(settled)), list(FILE_VERSION), "left_anti")
     if unlogged.isEmpty():
         return IMPORT_LOG.empty(spark)
 
     last_id = highest_id(log, "drop_id")
-    is_large = f"{IS_CSV_DROP} AND size_bytes > {whole_file_bytes}"
+    is_large = f"{IS_CSV_DROP} AND size_bytes > {options.whole_file_bytes}"
     with temporary_steps(spark):
         new = with_serial_ids(unlogged.orderBy("modified_at", "file_path"), last_id, "drop_id")
-        wanted = present.where(IS_TOP_LEVEL_FILE if archive else IS_CSV_DROP).where(_as_recent_as(new))
-        texts = wanted.where(f"size_bytes <= {whole_file_bytes}").select(*FILE_VERSION, "file_text")
+        wanted = present.where(IS_TOP_LEVEL_FILE if options.archive else IS_CSV_DROP).where(_as_recent_as(new))
+        texts = wanted.where(f"size_bytes <= {options.whole_file_bytes}").select(*FILE_VERSION, "file_text")
 
         # Each file is read once, so that rows, log and archive agree even if it changes meanwhile.
         landing = OwnLandingFolder(spark)
         landing.receive(new.where(f"NOT ({is_large})").join(texts, list(FILE_VERSION), "left"))
         stage_drops(landing.drops(), change)
-        if archive:
+        if options.archive:
             add_to_archive(landing.drops(), change)
         _stage_large_files(new.where(is_large), folder, change)
-        handled = change.publish().read(IMPORT_LOG).where(f"drop_id > {last_id}")
+        handled = change.read(IMPORT_LOG).where(f"drop_id > {last_id}")
+        if options.replace:
+            void_older_versions(handled, change)
+        change.publish()
         landing.clear(handled)
 
     if staging.namespace:
@@ -64,6 +74,18 @@ def import_folder(
     return handled
 
 
+def lingering_files(folder: str, staging: Staging, limit: timedelta = AGE_LIMIT) -> DataFrame:
+    """The files in and below a folder that are older than a limit, for alerts or for clearing up.
+
+    ``outcome`` is what the import made of a file, and null if it has never handled this version.
+    """
+    age = micros_between("modified_at", "current_timestamp()")
+    old = read_folder(staging.spark, folder).where(f"{age} > {micros(limit)}")
+    return old.join(staging.log(), list(FILE_VERSION), "left").selectExpr(
+        "file_path", f"{whole_units(age, timedelta(hours=1))} AS age_hours", "outcome"
+    )
+
+
 def _as_recent_as(listed: DataFrame) -> str:
     """A condition by which a scan skips the files, or log entries, older than all of these."""
     oldest = listed.selectExpr("unix_micros(min(modified_at))").collect()[0][0]

@@ -38,24 +38,26 @@ def import_drops(drops: DataFrame, staging: Staging) -> DataFrame:
 
 
 def reload_drops(drops: DataFrame, staging: Staging) -> None:
-    """Import drops so that of each of their paths only the newest version stays in staging.
-
-    Newest is the latest ``modified_at``, then the highest ``drop_id``, whatever the order of
-    arrival. Failed and empty drops replace nothing. Older versions are made void in the same
-    publication, so no staged row has to be rewritten.
-    """
+    """Import drops so that of each of their paths only the newest version stays in staging."""
     change = staging.begin()
-    earlier = change.not_in(VOID_DROPS, change.read(IMPORT_LOG), "drop_id")
     stage_drops(unlogged(drops.where(IS_CSV_DROP), change), change)
-
-    new = change.written(IMPORT_LOG).where("outcome = 'imported'")
-    paths = new.select("file_path").distinct()
-    versions = new.unionByName(join_per_key(earlier.where("outcome = 'imported'"), paths, "file_path"))
-    newest = summarise(versions, by="file_path", drop_id="max_by(drop_id, struct(modified_at, drop_id))")
-    change.write(append={VOID_DROPS: versions.join(newest, "drop_id", "left_anti")})
+    void_older_versions(change.written(IMPORT_LOG), change)
     change.publish()
 
 
+def void_older_versions(new_log_rows: DataFrame, change: Change) -> None:
+    """Of each path that has just been imported, let only the newest imported version count.
+
+    Newest is the latest ``modified_at``, then the highest ``drop_id``, whatever the order of
+    arrival. The other versions are listed as void, so no staged row has to be rewritten.
+    """
+    imported = "outcome = 'imported'"
+    in_force = change.not_in(VOID_DROPS, change.read(IMPORT_LOG).where(imported), "drop_id")
+    newest = summarise(in_force, by="file_path", newest_id="max_by(drop_id, struct(modified_at, drop_id))")
+    touched = newest.join(new_log_rows.where(imported).select("file_path").distinct(), "file_path")
+    change.write(append={VOID_DROPS: join_per_key(in_force, touched, "file_path").where("drop_id != newest_id")})
+
+
 def unlogged(drops: DataFrame, staging: Snapshot) -> DataFrame:
     """The drops that the import log does not have yet."""
     return staging.not_in(IMPORT_LOG, drops, "drop_id")

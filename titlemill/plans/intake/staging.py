@@ -93,10 +93,9 @@ class Staging(TableSet):
         pairs = _in_force(snapshot, DELIVERY_PAIRS).selectExpr("drop_id", "title", "NULL", "array(related_title)")
         return whole.union(counts).union(pairs)
 
-    def show_feeds(self, log: DataFrame | None = None) -> None:
+    def show_feeds(self, log: DataFrame) -> None:
         """Give each staging table that these log rows name a view ``feed_<name>`` in the namespace."""
-        imported = (self.log() if log is None else log).where("outcome = 'imported'")
-        names = imported.selectExpr(f"{staging_table_name('file_path')} AS name").distinct()
+        names = log.where("outcome = 'imported'").selectExpr(f"{staging_table_name('file_path')} AS name").distinct()
         for name, key in names.selectExpr("name", feed_key("name")).toLocalIterator():
             view, namespace = sql_name(self.namespace, f"feed_{key}"), sql_name(self.namespace)
             self.spark.sql(_FEED_VIEW.format(view=view, namespace=namespace, table_name=sql_text(name)))

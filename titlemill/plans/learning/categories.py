@@ -3,12 +3,13 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
 
 from titlemill.functions.quoting import sql_text
 from titlemill.functions.text import words
 from titlemill.operators.grouping import summarise
+from titlemill.plans.learning.vocabulary import common_words, word_counter
 from titlemill.plans.network.graph import real_titles
 from titlemill.storage.workspace import materialise
 
@@ -53,11 +54,10 @@ def categorise(
 
 def _word_weights(titles: DataFrame) -> dict[str, float]:
     """The most common occupational words, each weighted by how rare it is among them."""
-    counted = titles.selectExpr(f"explode({words('job_title')}) AS word").groupBy("word").count()
-    telling = counted.where(f"word >= 'a' AND word NOT IN ({', '.join(map(sql_text, GRADE_WORDS))})")
-    common = telling.orderBy(["count", "word"], ascending=[False, True]).take(VOCABULARY)
-    total = sum(count for _, count in common)
-    return {word: math.log(1 + total / count) for word, count in common}
+    is_telling = f"word >= 'a' AND word NOT IN ({', '.join(map(sql_text, GRADE_WORDS))})"
+    common = common_words(titles.selectExpr(f"{words('job_title')} AS words"), VOCABULARY, is_telling)
+    total = sum(common.values())
+    return {word: math.log(1 + total / count) for word, count in common.items()}
 
 
 def _word_bags(titles: DataFrame, related_titles: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -75,6 +75,5 @@ def _word_bags(titles: DataFrame, related_titles: DataFrame, vocabulary: list[st
 
 
 def _word_vectors(bags: DataFrame, weights: dict[str, float]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
-    return weigher.transform(counter.transform(bags))
+    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="word_counts", outputCol="features")
+    return weigher.transform(word_counter(list(weights)).transform(bags))

@@ -7,13 +7,12 @@ model is a ridge regression of the logarithm of the count on the title's words a
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from titlemill.functions.identity import in_hash_share
 from titlemill.functions.text import words
+from titlemill.plans.learning.vocabulary import common_words, word_counter
 from titlemill.plans.warehouse.loads import first_counts
 
 # With a vocabulary of fixed size, the regression is solved from a single pass over the titles.
@@ -24,31 +23,26 @@ HELD_OUT_SIXTEENTHS = 4
 
 @dataclass(frozen=True)
 class CountModel:
-    """A fitted model. If there was nothing to learn from, it has no pipeline and estimates 0."""
+    """A fitted model. If there was nothing to learn from, it has no stages and estimates 0."""
 
-    pipeline: PipelineModel | None
+    stages: PipelineModel | None
 
     def estimate(self, titles: DataFrame) -> DataFrame:
         """Add ``estimate`` to rows with a ``title``. It lies within the range of a valid count."""
-        if self.pipeline is None:
-            return titles.withColumn("estimate", F.lit(0.0))
+        if self.stages is None:
+            return titles.selectExpr("*", "0D AS estimate")
         estimate = f"least(expm1(greatest(prediction, 0)), {2**31 - 1}) AS estimate"
-        return self.pipeline.transform(_with_terms(titles)).selectExpr(*titles.columns, estimate)
+        return self.stages.transform(_with_words(titles)).selectExpr(*titles.columns, estimate)
 
 
 def fit_count_model(counted: DataFrame) -> CountModel:
     """Learn from rows of ``title`` and a ``pdl_count`` that is not negative."""
-    examples = _with_terms(counted).selectExpr("terms", "log1p(pdl_count) AS label").persist()
-    try:
-        if examples.isEmpty():
-            return CountModel(None)
-        stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY),
-            LinearRegression(solver="normal", regParam=RIDGE, standardization=False),
-        ]
-        return CountModel(Pipeline(stages=stages).fit(examples))
-    finally:
-        examples.unpersist()
+    examples = _with_words(counted).selectExpr("words", "log1p(pdl_count) AS label")
+    vocabulary = list(common_words(examples, VOCABULARY))
+    if not vocabulary:
+        return CountModel(None)
+    regression = LinearRegression(featuresCol="word_counts", solver="normal", regParam=RIDGE, standardization=False)
+    return CountModel(Pipeline(stages=[word_counter(vocabulary), regression]).fit(examples))
 
 
 def missing_count_estimates(job_titles: DataFrame, staged: DataFrame) -> DataFrame:
@@ -65,6 +59,7 @@ def missing_count_estimates(job_titles: DataFrame, staged: DataFrame) -> DataFra
     return fit_count_model(counted.where(f"NOT {is_held_out}")).estimate(wanted)
 
 
-def _with_terms(titles: DataFrame) -> DataFrame:
-    terms = "array_append(words, concat(size(words), ' words')) AS terms"
-    return titles.selectExpr("*", f"{words('title')} AS words", terms)
+def _with_words(titles: DataFrame) -> DataFrame:
+    """Add ``words``: those of the title, and their number as one more."""
+    with_number = "array_append(own_words, concat(size(own_words), ' words')) AS words"
+    return titles.selectExpr("*", f"{words('title')} AS own_words", with_number)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.operators.tuning import on_all_cores
 from titlemill.plans.learning import categories, counts, recommendations
 from titlemill.sources.datasets import JOB_TITLES, STAGED_TITLES, read_table, read_warehouse
 
 
 def estimate_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated profile counts for titles that never had one, and for held-out titles."""
-    job_titles = read_table(spark, data_dir, JOB_TITLES)
+    job_titles = on_all_cores(read_table(spark, data_dir, JOB_TITLES), "job_title")
     return counts.missing_count_estimates(job_titles, read_table(spark, data_dir, STAGED_TITLES))
 
 
@@ -19,4 +20,5 @@ def predict_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job title with a learnt occupational category."""
-    return categories.categorise(*read_warehouse(spark, data_dir))
+    job_titles, related_titles = read_warehouse(spark, data_dir)
+    return categories.categorise(job_titles, on_all_cores(related_titles, "id"))

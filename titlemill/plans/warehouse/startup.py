@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from titlemill.operators.constraints import require_none
-from titlemill.plans.intake.staging import Staging
+from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.plans.warehouse.model import Warehouse, parent_violations
 from titlemill.sources.datasets import JOB_TITLES
 from titlemill.storage import catalog
@@ -19,6 +19,8 @@ def start_up(
     namespace stay, and so do the files of earlier versions.
     """
     staging.show()
+    if staging.namespace and staging.current().paths(IMPORT_LOG):
+        staging.show_feeds(staging.log())
     change = warehouse.begin()
     if reset:
         if warehouse.namespace:

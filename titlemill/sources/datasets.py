@@ -111,7 +111,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table as a stream of its files, so that a backlog is worked off in bounded batches."""
     # Stream sources take folders and patterns; as a pattern, the path may also be a single file.
     pattern = table_path(files.literal(data_dir), "{" + table.name + "}")
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BATCH_BYTES)
+    # By default, a file that arrives with a modification time over a week old would be skipped.
+    reader = spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
     return reader.parquet(pattern)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from titlemill.operators.tuning import on_all_cores
-from titlemill.plans.intake.folder import SETTLE, import_folder
+from titlemill.plans.intake.folder import ImportOptions, import_folder
 from titlemill.plans.intake.importer import stage_drops
 from titlemill.plans.intake.staging import Staging
 from titlemill.storage.tables import Change
@@ -31,9 +31,8 @@ def import_arriving_drops(
 def watch_folder(
     folder: str,
     staging: Staging,
+    options: ImportOptions = ImportOptions(),
     interval: timedelta = WATCH_INTERVAL,
-    settle: timedelta = SETTLE,
-    archive: bool = False,
     on_handled: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Import every CSV file that settles in a folder, but not in its subfolders, exactly once.
@@ -48,7 +47,7 @@ def watch_folder(
     """
 
     def on_beat(_: DataFrame, __: int) -> None:
-        handled = import_folder(folder, staging, settle, archive)
+        handled = import_folder(folder, staging, options)
         if on_handled and not handled.isEmpty():
             on_handled(handled)
 
