@@ -1,5 +1,7 @@
 """Ids derived from content, so that the same data gets the same id in every run."""
 
+from itertools import pairwise
+
 # How an absent value is written in the text that is hashed.
 ABSENT = "nan"
 
@@ -10,10 +12,9 @@ def row_hash(values: str) -> str:
 
 
 def as_uuid(digest: str) -> str:
-    """32 hex digits grouped 8-4-4-4-12."""
-    for position in (21, 17, 13, 9):
-        digest = f"overlay({digest}, '-', {position}, 0)"
-    return digest
+    """A column of 32 hex digits, grouped 8-4-4-4-12."""
+    groups = (f"substr({digest}, {start}, {end - start})" for start, end in pairwise((1, 9, 13, 17, 21, 33)))
+    return f"concat_ws('-', {', '.join(groups)})"
 
 
 def in_hash_share(text: str, sixteenths: int) -> str:

@@ -53,7 +53,7 @@ NO_DATA = "no data"
 # one. Keeping the rare white space out of the class makes these patterns ten times as fast.
 _LETTERS = ascii_lowercase + digits
 _PUNCTUATION = sql_text(f"[^{_LETTERS} ](?<![{WHITE_SPACE}])")
-_GAP = sql_text(f"(?:[^{_LETTERS}](?<=[{WHITE_SPACE}]))++")
+_GAP = sql_text(f"[{WHITE_SPACE}]+")
 _CLEAN_ALREADY = sql_text(rf"\A[{_LETTERS}](?>[{_LETTERS} ]*)(?<! )\z")
 _WHOLE_NUMBER = sql_text(r"\A[+-]?\d++(?:\.0)?\z")
 _MARKERS = ", ".join(map(sql_text, MISSING_MARKERS))
@@ -73,7 +73,8 @@ def spelling(text: str) -> str:
 
 def evenly_spaced(text: str) -> str:
     """The text trimmed, with each run of white space in it made a single space."""
-    return f"trim(regexp_replace({text}, {_GAP}, ' '))"
+    is_even = f"{text} RLIKE {_CLEAN_ALREADY} AND NOT contains({text}, '  ')"
+    return f"IF({is_even}, {text}, trim(regexp_replace({text}, {_GAP}, ' ')))"
 
 
 def is_blank(text: str) -> str:

@@ -19,15 +19,14 @@ def most_connected(links: DataFrame, top: int, hub_links: int = HUB_LINKS) -> Da
     """
     degrees = summarise(links, by="source", degree="count(*)")
     if degrees.where(f"degree > {hub_links}").isEmpty():
-        counted = _count_paths(links, links)
+        counted = _tally(links.toDF("source", "middle").join(links.toDF("middle", "target"), "middle"))
     else:
         counted = _count_paths_around_hubs(links, materialise(degrees), top, hub_links)
     unlinked = counted.where("source != target").join(links, ["source", "target"], "left_anti")
     return top_per_key(unlinked, "source", _RANKING, top)
 
 
-def _count_paths(first_links: DataFrame, links: DataFrame) -> DataFrame:
-    paths = first_links.toDF("source", "middle").join(links.toDF("middle", "target"), "middle")
+def _tally(paths: DataFrame) -> DataFrame:
     return summarise(paths, by=["source", "target"], paths="count(*)")
 
 
@@ -39,19 +38,26 @@ def _count_paths_around_hubs(links: DataFrame, degrees: DataFrame, top: int, hub
     if it is near the head of that set's ranking: ahead of it, just the source itself and its own
     links are ruled out.
     """
-    hubs = degrees.where(f"degree > {hub_links}").selectExpr("source AS target", "true AS to_hub")
-    marked = materialise(links.join(degrees, "source").join(hubs, "target", "left"))
-    is_shared = f"to_hub IS NOT NULL AND degree <= {hub_links}"
+    slices = f"ceil(degree / {hub_links})"
+    hubs = degrees.where(f"degree > {hub_links}").selectExpr("source AS middle", f"{slices} AS slices")
+    steps = materialise(links.toDF("source", "middle").join(degrees, "source").join(hubs, "middle", "left"))
+    onward = steps.selectExpr("source AS middle", "middle AS target", f"pmod(xxhash64(middle), {slices}) AS slice")
 
+    def paths_after(first_steps: DataFrame) -> DataFrame:
+        """The links out of a hub are cut into slices, so that many tasks share the paths through it."""
+        per_slice = first_steps.selectExpr("source", "middle", "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
+        return _tally(per_slice.join(onward.hint("merge"), ["middle", "slice"]))
+
+    is_shared = f"slices IS NOT NULL AND degree <= {hub_links}"
     hub_sets = materialise(
-        summarise(marked.where(is_shared), by=["source", "degree"], hubs="sort_array(collect_list(target))")
+        summarise(steps.where(is_shared), by=["source", "degree"], hubs="sort_array(collect_list(middle))")
     )
-    set_links = hub_sets.select("hubs").distinct().selectExpr("hubs", "explode(hubs)")
-    shared = materialise(_count_paths(set_links, links).withColumnRenamed("source", "hubs"))
+    set_steps = hub_sets.selectExpr("hubs AS source").distinct().selectExpr("source", "explode(source) AS middle")
+    shared = materialise(paths_after(set_steps.join(hubs, "middle")).withColumnRenamed("source", "hubs"))
 
-    listed = _count_paths(marked.where(f"NOT ({is_shared})").select("source", "target"), links)
     topped_up = (
-        listed.join(hub_sets, "source", "left")
+        paths_after(steps.where(f"NOT ({is_shared})"))
+        .join(hub_sets, "source", "left")
         .join(shared.withColumnRenamed("paths", "hub_paths"), ["hubs", "target"], "left")
         .selectExpr("source", "target", "paths + coalesce(hub_paths, 0) AS paths")
     )

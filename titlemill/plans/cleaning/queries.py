@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.merge import ColumnRoles, merge_feed
+from titlemill.operators.tuning import on_all_cores
 from titlemill.plans.cleaning import deliveries, lines, pairs, quality, sketches
 from titlemill.sources.datasets import read_lines, table_path
+from titlemill.storage import files
 from titlemill.storage.tables import TableSet
 
 PART_ROLES = ColumnRoles(title="p_name", count="p_size", lists=["p_type", "p_brand"], order=["p_partkey"])
@@ -34,7 +36,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_other_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same clean-and-merge on another feed, the parts catalogue, by naming its columns."""
-    return merge_feed(spark.read.parquet(table_path(data_dir, "part")), PART_ROLES)
+    parts = spark.read.parquet(files.literal(table_path(data_dir, "part")))
+    return merge_feed(on_all_cores(parts, *PART_ROLES.order), PART_ROLES)
 
 
 def fold_related_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,5 +96,5 @@ def replace_lists(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    row_id = as_uuid(row_hash("array(job_title, string(pdl_count))"))
-    return HASHED_TITLES.conform(rows.selectExpr("*", f"{row_id} AS row_id"))
+    digested = rows.selectExpr("*", f"{row_hash('array(job_title, string(pdl_count))')} AS digest")
+    return HASHED_TITLES.conform(digested.selectExpr("*", f"{as_uuid('digest')} AS row_id"))

@@ -109,8 +109,9 @@ def upsert_counts(title_rows: DataFrame, tables: TableSet, interval: timedelta |
 
 def drop_repeated_rows(title_rows: DataFrame, tables: TableSet, interval: timedelta | None = None) -> StreamingQuery:
     """Append each cleaned row to ``DISTINCT_ROWS`` once, knowing repeats by a hash of their data."""
-    row_id = as_uuid(row_hash("concat(array(title, string(pdl_count)), related)"))
-    rows = cleaned(title_rows).selectExpr(f"{row_id} AS row_id", "title", "pdl_count", "related")
+    digest = row_hash("concat(array(title, string(pdl_count)), related)")
+    digested = cleaned(title_rows).selectExpr("*", f"{digest} AS digest")
+    rows = digested.selectExpr(f"{as_uuid('digest')} AS row_id", "title", "pdl_count", "related")
     return _append_to(DISTINCT_ROWS, first_sightings(rows, ["row_id"]), tables, interval)
 
 
