@@ -94,8 +94,8 @@ def test_label_propagation_separates_cliques_that_one_link_joins(spark):
     assert sorted(map(sorted, groups.values())) == list(map(list, cliques))
 
 
-@pytest.mark.parametrize("hub_links", [3, 8, 1000])
-def test_two_step_counts_are_exact_whichever_nodes_count_as_hubs(spark, hub_links):
+@pytest.mark.parametrize(("hub_links", "hub_paths"), [(3, 10**6), (8, 10**6), (1000, 10**6), (20, 12)])
+def test_two_step_counts_are_exact_whichever_nodes_count_as_hubs(spark, hub_links, hub_paths):
     spokes = {(hub, n) for hub in range(3) for n in range(3 + hub, 60, hub + 1)}
     links = random_links(60, 150, seed=4) | spokes | reverse(random.Random(4).sample(sorted(spokes), 70))
     onward, expected = neighbours(links), []
@@ -103,7 +103,7 @@ def test_two_step_counts_are_exact_whichever_nodes_count_as_hubs(spark, hub_link
         counts = Counter(end for middle in onward[node] for end in onward[middle] - onward[node] - {node})
         best = sorted(counts, key=lambda end: (-counts[end], end))[:3]
         expected += [(node, end, counts[end], place) for place, end in enumerate(best, start=1)]
-    assert rows(most_connected(as_frame(spark, links), 3, hub_links)) == rows(expected)
+    assert rows(most_connected(as_frame(spark, links), 3, hub_links, hub_paths)) == rows(expected)
 
 
 def test_one_edit_pairs_are_all_found(spark):

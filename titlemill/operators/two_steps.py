@@ -6,19 +6,23 @@ from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key, top_per_key
 from titlemill.storage.workspace import materialise
 
-HUB_LINKS = 200
+# A node is a hub if it has more links out than this, or more paths through it than that.
+HUB_LINKS, HUB_PATHS = 200, 4_000_000
 
 _RANKING = "paths DESC, target"
 
 
-def most_connected(links: DataFrame, top: int, hub_links: int = HUB_LINKS) -> DataFrame:
+def most_connected(links: DataFrame, top: int, hub_links: int = HUB_LINKS, hub_paths: int = HUB_PATHS) -> DataFrame:
     """Per ``source``, the ``top`` other nodes that it has no link to, by ``paths`` and then by id.
 
-    Paths through an ordinary node are simply listed. A hub, with more than ``hub_links`` links out,
-    would multiply them by all its links in, so paths through hubs are counted without being listed.
+    Paths through an ordinary node are simply listed. A hub would multiply its links in by its links
+    out, so paths through hubs are counted without being listed.
     """
-    degrees = summarise(links, by="source", degree="count(*)")
-    if degrees.where(f"degree > {hub_links}").isEmpty():
+    ends = links.selectExpr("stack(2, source, 1, target, 0) AS (source, leaves)")
+    degrees = summarise(ends, by="source", degree="sum(leaves)", links_in="sum(1 - leaves)").selectExpr(
+        "source", "degree", f"degree > {hub_links} OR double(degree) * links_in > {hub_paths} AS is_hub"
+    )
+    if degrees.where("is_hub").isEmpty():
         counted = _tally(links.toDF("source", "middle").join(links.toDF("middle", "target"), "middle"))
     else:
         counted = _count_paths_around_hubs(links, materialise(degrees), top, hub_links)
@@ -33,20 +37,20 @@ def _tally(paths: DataFrame) -> DataFrame:
 def _count_paths_around_hubs(links: DataFrame, degrees: DataFrame, top: int, hub_links: int) -> DataFrame:
     """Path counts for every pair that can be among a source's best.
 
-    Ordinary sources that link to the same set of hubs have the same paths through them, so these
-    are counted once per set. A target that only the hubs lead to can be among a source's best only
-    if it is near the head of that set's ranking: ahead of it, just the source itself and its own
-    links are ruled out.
+    Sources with few links that link to the same set of hubs have the same paths through them, so
+    these are counted once per set. A target that only the hubs lead to can be among a source's best
+    only if it is near the head of that set's ranking: ahead of it, just the source itself and its
+    own links are ruled out.
     """
     slices = f"ceil(degree / {hub_links})"
-    hubs = degrees.where(f"degree > {hub_links}").selectExpr("source AS middle", f"{slices} AS slices")
+    hubs = degrees.where("is_hub").selectExpr("source AS middle", f"{slices} AS slices")
     steps = materialise(links.toDF("source", "middle").join(degrees, "source").join(hubs, "middle", "left"))
     onward = steps.selectExpr("source AS middle", "middle AS target", f"pmod(xxhash64(middle), {slices}) AS slice")
 
     def paths_after(first_steps: DataFrame) -> DataFrame:
         """The links out of a hub are cut into slices, so that many tasks share the paths through it."""
         per_slice = first_steps.selectExpr("source", "middle", "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
-        return _tally(per_slice.join(onward.hint("merge"), ["middle", "slice"]))
+        return _tally(per_slice.join(onward, ["middle", "slice"]))
 
     is_shared = f"slices IS NOT NULL AND degree <= {hub_links}"
     hub_sets = materialise(
