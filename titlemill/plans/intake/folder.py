@@ -53,12 +53,7 @@ def import_folder(folder: str, staging: Staging, options: ImportOptions = Import
     is_large = f"{IS_CSV_DROP} AND size_bytes > {options.whole_file_bytes}"
     with temporary_steps(spark):
         new = with_serial_ids(unlogged.orderBy("modified_at", "file_path"), last_id, "drop_id")
-        wanted = present.where(IS_TOP_LEVEL_FILE if options.archive else IS_CSV_DROP).where(_as_recent_as(new))
-        texts = wanted.where(f"size_bytes <= {options.whole_file_bytes}").select(*FILE_VERSION, "file_text")
-
-        # Each file is read once, so that rows, log and archive agree even if it changes meanwhile.
-        landing = OwnLandingFolder(spark)
-        landing.receive(new.where(f"NOT ({is_large})").join(texts, list(FILE_VERSION), "left"))
+        landing = _land(new.where(f"NOT ({is_large})"), present, options)
         stage_drops(landing.drops(), change)
         if options.archive:
             add_to_archive(landing.drops(), change)
@@ -92,6 +87,20 @@ def _as_recent_as(listed: DataFrame) -> str:
     return "false" if oldest is None else f"modified_at >= timestamp_micros({oldest})"
 
 
+def _land(listed: DataFrame, present: DataFrame, options: ImportOptions) -> OwnLandingFolder:
+    """Read each listed file once, so that rows, log and archive agree even if it changes meanwhile.
+
+    Files that are not wanted, or no longer there as listed, land without a text. They are added
+    apart, because an outer join would shuffle all texts.
+    """
+    wanted = present.where(IS_TOP_LEVEL_FILE if options.archive else IS_CSV_DROP)
+    texts = wanted.where(f"{_as_recent_as(listed)} AND size_bytes <= {options.whole_file_bytes}")
+    landing = OwnLandingFolder(listed.sparkSession)
+    landing.receive(listed.join(texts.select(*FILE_VERSION, "file_text"), list(FILE_VERSION)))
+    landing.receive(listed.join(landing.drops(), "drop_id", "left_anti").selectExpr("*", "NULL AS file_text"))
+    return landing
+
+
 def _stage_large_files(large: DataFrame, folder: str, change: Change) -> None:
     # Only names are gathered, and no more of them than Spark's own listing of the folder holds.
     paths = [f"{folder}/{name}" for (name,) in large.select("file_path").collect()]
