@@ -9,14 +9,11 @@ from tests import awkward
 
 
 @pytest.fixture(scope="session")
-def event_log(tmp_path_factory):
-    """The folder in which the session records its plans and tasks."""
-    return tmp_path_factory.mktemp("events")
+def spark(tmp_path_factory):
+    """A local session. Its time zone is far from UTC, so that a job which depends on it fails.
 
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory, event_log):
-    """A local session. Its time zone is far from UTC, so that a job which depends on it fails."""
+    It logs its tasks and leaves shuffles uncompressed, so that a hot key shows even in small tables.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[8]")
@@ -30,7 +27,7 @@ def spark(tmp_path_factory, event_log):
         .config("spark.buffer.pageSize", "2m")
         .config("spark.shuffle.compress", "false")
         .config("spark.eventLog.enabled", "true")
-        .config("spark.eventLog.dir", str(event_log))
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
         .config("spark.eventLog.compress", "false")
         .config("spark.eventLog.rolling.enabled", "false")
         .config("spark.eventLog.includeTaskMetricsAccumulators", "false")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from tests import awkward, plain
-from titlemill.functions import array_text, csv_text, headers, identity, numbers, text, times
+from titlemill.functions import array_text, arrays, csv_text, headers, identity, numbers, text, times
 from titlemill.functions.quoting import sql_name, sql_text
 
 
@@ -58,7 +58,7 @@ def test_valid_count(evaluate):
 def test_related_list(evaluate):
     lists = [CELLS, [], [None], ["a", "a"]]
     assert evaluate(text.related_list("x"), lists) == list(map(plain.related_list, lists))
-    assert evaluate(text.related_list("x", "array(1, 2, 5)"), [["A", "B", "NA", "D"]]) == [["b"]]
+    assert evaluate(text.related_list("x", "array(false, true, true)"), [["A", "B", "NA", "D"]]) == [["b"]]
 
 
 def test_csv_text_is_cut_like_a_reader_that_goes_character_by_character(evaluate):
@@ -104,11 +104,17 @@ def test_the_comma_split_ignores_quotes(evaluate):
     assert evaluate(array_text.split_at_commas("x"), texts) == [["vp", " sales", "NULL"], [], [], ["", "a"]]
 
 
+def test_an_array_is_grouped_like_a_table(evaluate):
+    items = "transform(x, (key, n) -> struct(key, n))"
+    groups = evaluate(arrays.grouped(items, "key", "same.n"), [["a"], ["b", "a", "b", "c", "b"]])
+    assert groups == [[[0]], [[1], [0, 2, 4], [3]]]
+
+
 def test_column_roles(evaluate):
     names = [[" PDL Count", "Title", "title", "", "Unnamed: 4", "Column F", "Top Related Titles"], ["x"]]
     assert evaluate(f"struct({', '.join(headers.column_roles('x'))})", names) == [
-        {"title_at": 1, "count_at": 0, "list_at": [3, 4, 5]},
-        {"title_at": None, "count_at": None, "list_at": []},
+        {"title_at": 1, "count_at": 0, "in_list": [False, False, False, True, True, True, False]},
+        {"title_at": None, "count_at": None, "in_list": [False]},
     ]
 
 

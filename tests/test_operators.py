@@ -60,9 +60,10 @@ def test_components_of_a_graph_with_a_long_chain_and_a_star(spark):
         assert nodes == distances(component, links | reverse(links)).keys()
 
 
-def test_pointers_are_followed_to_the_end_and_circles_are_left_out(spark):
-    pointers = {(n + 1, n) for n in range(700)} | {(1000, 1001), (1001, 1002), (1002, 1000), (1003, 1000)}
-    assert rows(paths.follow_pointers(as_frame(spark, pointers))) == rows([(n, 0, n) for n in range(1, 701)])
+@pytest.mark.parametrize("length", [4, 5, 25, 700])
+def test_pointers_are_followed_to_the_end_and_circles_are_left_out(spark, length):
+    pointers = {(n + 1, n) for n in range(length)} | {(1000, 1001), (1001, 1002), (1002, 1000), (1003, 1000)}
+    assert rows(paths.follow_pointers(as_frame(spark, pointers))) == rows([(n, 0, n) for n in range(1, length + 1)])
 
 
 def test_steps_along_one_way_chains_two_way_chains_and_a_tangle(spark, monkeypatch):

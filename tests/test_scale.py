@@ -9,6 +9,7 @@ import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -70,7 +71,7 @@ def hot_tables() -> dict:
 
 
 @pytest.fixture(scope="module")
-def stages(request, spark, event_log, tmp_path_factory):
+def stages(request, spark, tmp_path_factory):
     """Per selected query its stages, each with its operators and the shuffled rows that its tasks read."""
     data_dir = awkward.write(hot_tables(), tmp_path_factory.mktemp("hot"), files=TASKS)
     session = spark.newSession()
@@ -81,7 +82,7 @@ def stages(request, spark, event_log, tmp_path_factory):
         session.sparkContext.setLocalProperty("tested.query", query.__name__)
         query(session, data_dir).write.format("noop").mode("append").save()
 
-    (log,) = event_log.glob("local*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local*")
     start = log.stat().st_size
     selected = {item.callspec.params["query"] for item in request.session.items if "stages" in item.fixturenames}
     with ThreadPoolExecutor(6) as pool:

@@ -10,7 +10,7 @@ LIST_HEADER = "top related titles"
 UNNAMED_PREFIX = "Unnamed"
 LIST_MARK = "column_"
 
-ROLES = ("title_at", "count_at", "list_at")
+ROLES = ("title_at", "count_at", "in_list")
 
 
 def normalised(name: str) -> str:
@@ -34,16 +34,16 @@ def standard_name(name: str, position: str) -> str:
 
 
 def column_roles(header: str) -> list[str]:
-    """The columns ``ROLES``: where a header has its title, count and list columns, counting from 0.
+    """The columns ``ROLES`` of a header.
 
-    ``title_at`` and ``count_at`` are null where the header lacks the column.
+    ``title_at`` and ``count_at`` count from 0, and are null where the header lacks the column.
+    ``in_list`` says of each column whether it holds list cells.
     """
     names = f"transform({header}, name -> {normalised('name')})"
-    list_positions = f"transform({header}, (name, n) -> IF({is_list_column('name')}, n, NULL))"
     return [
         f"int(nullifzero(array_position({names}, '{TITLE_HEADER}'))) - 1 AS title_at",
         f"int(nullifzero(array_position({names}, '{COUNT_HEADER}'))) - 1 AS count_at",
-        f"array_compact({list_positions}) AS list_at",
+        f"transform({header}, name -> {is_list_column('name')}) AS in_list",
     ]
 
 

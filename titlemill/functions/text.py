@@ -113,12 +113,12 @@ def valid_count(cell: str) -> str:
     return f"IF({number} RLIKE {_WHOLE_NUMBER}, try_cast(substring_index({number}, '.', 1) AS int), NULL)"
 
 
-def related_list(cells: str, positions: str | None = None) -> str:
+def related_list(cells: str, in_list: str | None = None) -> str:
     """An array of raw cells without the missing ones, each trimmed and lower-cased.
 
-    ``positions`` is an array that says which of the cells, counting from 0, belong to the list.
+    ``in_list`` is an array that says of each cell whether it belongs to the list; by default all do.
     """
-    belongs = f"array_contains({positions}, n)" if positions else "true"
+    belongs = f"get({in_list}, n)" if in_list else "true"
     listed = f"filter({cells}, (cell, n) -> {is_present('cell')} AND {belongs})"
     return f"transform({listed}, cell -> {spelling('cell')})"
 

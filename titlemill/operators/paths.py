@@ -21,7 +21,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     row. Nor does a node whose chain runs in a circle. Each pass multiplies the distance covered.
     """
     state = materialise(pointers.selectExpr("source AS node", "target AS root", "1L AS depth", "false AS arrived"))
-    on_the_way = None
+    covered = 1
     while True:
         ahead = state.toDF("root", "its_root", "its_depth", "it_arrived")
         moved = state.where("NOT arrived")
@@ -32,12 +32,12 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
                 "depth + coalesce(its_depth, 0) AS depth",
                 "coalesce(it_arrived, true) AS arrived",
             )
-        previous = state
-        state, now = materialise_measured(moved.union(state.where("arrived")), on_the_way="count_if(NOT arrived)")
+        previous, covered = state, covered * (_JUMPS + 1)
+        state, now = materialise_measured(moved.union(state.where("arrived")), longest="max(IF(arrived, depth, 0))")
         discard(previous)
-        if now["on_the_way"] in (0, on_the_way):
+        # A chain that is still longer would pass a node that has only just arrived.
+        if (now["longest"] or 0) < covered - 1:
             return state.where("arrived").drop("arrived")
-        on_the_way = now["on_the_way"]
 
 
 def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:

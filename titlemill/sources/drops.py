@@ -24,7 +24,7 @@ LACKING_COLUMN = f"""
 # The cleaned values of a record, from its ``fields`` and the roles of its file's columns.
 RECORD_TITLE = f"{clean_title('get(fields, title_at)')} AS title"
 RECORD_COUNT = f"{valid_count('get(fields, count_at)')} AS pdl_count"
-RECORD_LIST = f"{related_list('fields', 'list_at')} AS related"
+RECORD_LIST = f"{related_list('fields', 'in_list')} AS related"
 CLEANED_CELLS = (RECORD_TITLE, RECORD_COUNT, RECORD_LIST)
 
 _FAULT = f"""

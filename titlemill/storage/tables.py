@@ -18,6 +18,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.functions.quoting import sql_name
 from titlemill.storage import catalog, files
 from titlemill.storage.workspace import new_folder, side_by_side, unique_name
 
@@ -50,12 +51,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of the rows, in the declared order and types."""
-        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        casts = (f"CAST({sql_name(name)} AS {kind}) AS {sql_name(name)}" for name, kind in self.columns.items())
         return rows.selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with them."""
-        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        nulls = (f"CAST(NULL AS {kind}) AS {sql_name(name)}" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
