@@ -74,7 +74,9 @@ def test_batches_and_crashes_do_not_change_the_result(crashed, in_three_files, q
     assert_same(crashed[query].result(), run_sql(spec_sql(query), in_three_files))
 
 
-def test_children_wait_for_their_parent_and_a_late_load_corrects_its_count(spark, tmp_path):
+@pytest.mark.parametrize("small_batch_rows", [0, 100])
+def test_children_wait_for_their_parent_and_a_late_load_corrects_it(spark, tmp_path, monkeypatch, small_batch_rows):
+    monkeypatch.setattr(warehouse, "SMALL_BATCH_ROWS", small_batch_rows)
     target = Warehouse.scratch(spark)
     steps = [
         ((5, "chef", None, ["cook"]), [], []),

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One task merges the quantile digests of all others, so their number is bounded.
+_MAX_DIGESTS = 2048
+
 
 def summarise(rows: DataFrame, /, by: str | Sequence[str], **aggregates: str) -> DataFrame:
     """One row per value of the ``by`` expressions, with a column for each named aggregate."""
@@ -13,6 +16,13 @@ def summarise(rows: DataFrame, /, by: str | Sequence[str], **aggregates: str) ->
     return rows.groupBy(*map(F.expr, keys)).agg(*columns)
 
 
+def quantiles(rows: DataFrame, value: str, shares: Sequence[float], accuracy: int) -> DataFrame:
+    """One row: the number ``n`` of values, and ``quantiles`` whose rank is off by at most ``n / accuracy``."""
+    wanted = ", ".join(f"{share}D" for share in shares)
+    figures = (f"count({value}) AS n", f"percentile_approx({value}, array({wanted}), {accuracy}) AS quantiles")
+    return rows.coalesce(_MAX_DIGESTS).selectExpr(*figures)
+
+
 def first_value(value: str, order: str) -> str:
     """Aggregate: the first non-null value by an order column. Spark's ``first`` knows no order."""
     return f"min_by({value}, IF({value} IS NULL, NULL, {order}))"

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
+from titlemill.operators.grouping import quantiles
+
 MAX_ORDER_BLOCKS = 4096
 
 
@@ -54,8 +56,8 @@ def with_order_block(rows: DataFrame, position: str, blocks: int | None = None)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = min(4 * partitions, MAX_ORDER_BLOCKS)
     placed = rows.selectExpr("*", f"double({position}) AS _position")
-    shares = ", ".join(f"{step / blocks}D" for step in range(1, blocks))
-    bounds = placed.selectExpr(f"percentile_approx(_position, array({shares}), {10 * blocks})").collect()[0][0]
+    shares = [step / blocks for step in range(1, blocks)]
+    ((_, bounds),) = quantiles(placed, "_position", shares, accuracy=4 * blocks).collect()
     splits = [float("-inf"), *sorted(set(bounds or [0.0])), float("inf")]
     cutter = Bucketizer(splits=splits, inputCol="_position", outputCol="block")
     return cutter.transform(placed).selectExpr("* EXCEPT (_position, block)", "int(block) AS block")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.text import valid_count
 from titlemill.functions.times import utc_date
-from titlemill.operators.grouping import summarise
+from titlemill.operators.grouping import quantiles, summarise
 from titlemill.plans.cleaning.lines import RELATED_CELLS, cleaned, each_line_once
 from titlemill.storage.workspace import materialise_measured
 
@@ -57,11 +57,7 @@ def distinct_titles_by_day(title_rows: DataFrame) -> DataFrame:
 def count_quantiles(title_rows: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of the lines' valid counts, and the exact number ``n`` of these."""
     counts = each_line_once(title_rows, f"{valid_count('pdl_count')} AS pdl_count")
-    shares = ", ".join(f"{percent / 100}D" for percent in percentiles)
-    summary = counts.selectExpr(
-        "count(pdl_count) AS n",
-        f"percentile_approx(pdl_count, array({shares}), {_QUANTILE_ACCURACY}) AS quantiles",
-    )
+    summary = quantiles(counts, "pdl_count", [percent / 100 for percent in percentiles], _QUANTILE_ACCURACY)
     return summary.selectExpr("n", "posexplode(quantiles) AS (i, pdl_count)").selectExpr(
         f"array({', '.join(map(str, percentiles))})[i] AS pct", "n", "pdl_count"
     )

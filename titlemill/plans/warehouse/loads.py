@@ -153,17 +153,19 @@ def append_new_pairs(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     change = warehouse.begin()
     parents, children = change.read(JOB_TITLES), change.read(RELATED_TITLES)
     with temporary_steps(warehouse.spark):
-        new, without_parent = new_child_rows(staged_pairs(staged), parents, children)
+        new, without_parent = new_child_rows(staged_pairs(staged), parents, children, highest_id(children))
         change.write(append={RELATED_TITLES: new}, replace={PAIRS_WITHOUT_PARENT: without_parent})
     change.publish()
     return change.written(RELATED_TITLES)
 
 
-def new_child_rows(pairs: DataFrame, parents: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
+def new_child_rows(
+    pairs: DataFrame, parents: DataFrame, children: DataFrame, last_id: int
+) -> tuple[DataFrame, DataFrame]:
     """Of some pairs, each once: those that the children lack, with ids; and those without a parent."""
     pairs = pairs.distinct()
     new = pairs.join(parents, "job_title", "left_semi").join(children, list(PAIR), "left_anti")
-    return with_serial_ids(new, highest_id(children)), pairs.join(parents, "job_title", "left_anti")
+    return with_serial_ids(new, last_id), pairs.join(parents, "job_title", "left_anti")
 
 
 def _split_by_count(titles: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from titlemill.operators.grouping import summarise
+from titlemill.operators.ids import highest_id
 from titlemill.plans.analysis.views import TOP
 from titlemill.plans.warehouse.loads import new_child_rows, staged_pairs
 from titlemill.plans.warehouse.model import Warehouse
@@ -16,6 +17,9 @@ from titlemill.storage.tables import Change, Table, TableSet
 from titlemill.storage.workspace import measured
 from titlemill.streaming.runner import start_job
 
+# The title hashes of a batch of up to this many rows are broadcast.
+SMALL_BATCH_ROWS = 2_000_000
+
 # The parents that the stream has added, each with the earliest load that has given it a count.
 STREAMED_PARENTS = Table(
     "streamed_parents",
@@ -66,23 +70,31 @@ def track_top_titles(
 
 
 def _load_batch(batch: DataFrame, change: Change) -> None:
-    stored = change.read(JOB_TITLES)
-    winners, corrects_some = _settle_counts(batch, change)
+    parents, children = _concerning(batch, change.read(JOB_TITLES), change.read(RELATED_TITLES))
+    winners, corrects_some = _settle_counts(batch, parents, change)
     pairs = change.read(WAITING_PAIRS).union(staged_pairs(batch))
-    children, waiting = new_child_rows(pairs, stored.union(winners), change.read(RELATED_TITLES))
+    new, waiting = new_child_rows(pairs, parents.union(winners), children, highest_id(change.read(RELATED_TITLES)))
 
-    append, replace = {RELATED_TITLES: children}, {WAITING_PAIRS: waiting}
+    append, replace = {RELATED_TITLES: new}, {WAITING_PAIRS: waiting}
     if corrects_some:
-        replace[JOB_TITLES] = stored.join(winners, "job_title", "left_anti").union(winners)
+        replace[JOB_TITLES] = change.read(JOB_TITLES).join(winners, "job_title", "left_anti").union(winners)
     else:
         append[JOB_TITLES] = winners
     change.write(append=append, replace=replace)
 
 
-def _settle_counts(batch: DataFrame, change: Change) -> tuple[DataFrame, bool]:
+def _concerning(batch: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The tables cut down to the titles of a small batch, so that they are scanned but not shuffled."""
+    if batch.count() > SMALL_BATCH_ROWS:
+        return list(tables)
+    hashes = F.broadcast(batch.selectExpr("xxhash64(title) AS title_hash"))
+    return [table.join(hashes, F.expr("xxhash64(job_title) = title_hash"), "left_semi") for table in tables]
+
+
+def _settle_counts(batch: DataFrame, parents: DataFrame, change: Change) -> tuple[DataFrame, bool]:
     """The parent rows that a batch adds or corrects, and whether it corrects any."""
     offered = STREAMED_PARENTS.fold(batch.where("pdl_count IS NOT NULL").withColumnRenamed("title", "job_title"))
-    known = change.read(JOB_TITLES).selectExpr("job_title", "true AS known")
+    known = parents.selectExpr("job_title", "true AS known")
     sources = change.read(STREAMED_PARENTS).selectExpr("job_title", "load_id AS source_load_id")
     compared = offered.join(known, "job_title", "left").join(sources, "job_title", "left")
     winners, seen = measured(compared.where("known IS NULL OR load_id < source_load_id"), corrected="count(known)")
