@@ -74,6 +74,15 @@ def test_batches_and_crashes_do_not_change_the_result(crashed, in_three_files, q
     assert_same(crashed[query].result(), run_sql(spec_sql(query), in_three_files))
 
 
+def test_a_stream_whose_checkpoint_is_lost_stops_rather_than_skipping_batches(spark, in_three_files):
+    target = Warehouse.scratch(spark)
+    change = target.begin()
+    change.marks["last batch of warehouse_load"] = 7
+    change.publish()
+    with pytest.raises(StreamingQueryException, match="its checkpoint is at 0"):
+        warehouse.load_warehouse(stream_table(spark, in_three_files, STAGED_TITLES), target).awaitTermination()
+
+
 @pytest.mark.parametrize("small_batch_rows", [0, 100])
 def test_children_wait_for_their_parent_and_a_late_load_corrects_it(spark, tmp_path, monkeypatch, small_batch_rows):
     monkeypatch.setattr(warehouse, "SMALL_BATCH_ROWS", small_batch_rows)

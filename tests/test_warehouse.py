@@ -1,5 +1,8 @@
 """What the warehouse jobs store: ids, quarantine, reruns, and stops half-way."""
 
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stop, frame, rows, stopping_at
@@ -182,6 +185,15 @@ def test_star_schema_keys_stand_for_texts_one_to_one(warehouse):
     assert None not in keys and len(keys) == len(texts) == len(keyed)
 
 
+def test_the_layout_holds_all_rows_in_files_that_are_sorted_by_title(warehouse):
+    stored = layout.store_by_title(warehouse)
+    for table, laid_out in ((JOB_TITLES, layout.SHARDED_PARENTS), (RELATED_TITLES, layout.SHARDED_CHILDREN)):
+        assert rows(stored.read(laid_out).drop("shard")) == rows(stored.read(table))
+        for name in stored.read(laid_out).inputFiles():
+            titles = pq.ParquetFile(urlsplit(name).path).read()["job_title"].to_pylist()
+            assert titles == sorted(titles)
+
+
 def test_a_long_list_of_titles_is_looked_up_like_a_short_one(warehouse, monkeypatch):
     stored, wanted = layout.store_by_title(warehouse, shards=5), warehouse.read(JOB_TITLES)
     by_filter = rows(layout.look_up(stored, wanted))

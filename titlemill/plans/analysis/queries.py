@@ -11,7 +11,10 @@ from titlemill.sources.datasets import STAGED_TITLES, read_drops, read_table, re
 
 
 def files_to_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole way: import the dropped files, build the warehouse, and read its three views."""
+    """The whole way: import the dropped files, build the warehouse, and read its three views.
+
+    The views come as one table of ``view_name``, ``job_title`` and ``value``.
+    """
     staging, warehouse = Staging.scratch(spark), Warehouse.scratch(spark).in_own_namespace()
     import_drops(read_drops(spark, data_dir), staging)
     build_warehouse(staging.loads(), warehouse)
@@ -20,7 +23,11 @@ def files_to_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_views_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the views, then append the new staged titles; the views show them by themselves."""
+    """Create the views first and append the new staged titles afterwards.
+
+    Returns the views as one table, like ``files_to_analysis``. They show the new titles without being
+    made again.
+    """
     warehouse = Warehouse.copy_of(spark, data_dir).in_own_namespace()
     views.create_views(warehouse)
     append_new_titles(read_table(spark, data_dir, STAGED_TITLES), warehouse)
@@ -28,52 +35,76 @@ def analysis_views_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the ten job titles with the most related titles."""
+    """The view of the ten job titles with the most child rows, and the ``count`` of these."""
     return _view(spark, data_dir, views.TOP_RELATED_TITLES)
 
 
 def title_pdl_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second view, which despite its name also lists the ten with the most related titles."""
+    """The second view, which despite its name has the same rows as ``top_related_titles``."""
     return _view(spark, data_dir, views.TITLE_PDL_COUNT)
 
 
 def manager_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the mean profile count of the job titles that list ``manager``."""
+    """The view of the mean profile count, as a whole number, of the titles that list ``manager``.
+
+    It has one row, or none if no title lists ``manager``.
+    """
     return _view(spark, data_dir, views.MANAGER_TITLES)
 
 
 def related_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every job title, how many titles it lists and how many list it."""
+    """Show how well connected each job title is, in both directions.
+
+    One row per title: its child rows, its distinct related titles, and the titles that it is
+    ``listed_by``.
+    """
     return reports.relation_counts(*read_warehouse(spark, data_dir))
 
 
 def average_count_by_related_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manager view for every related title at once."""
+    """Ask the question of ``manager_titles`` for all related titles in one pass.
+
+    One row per related title, with the rows and titles that list it and their mean profile count.
+    """
     return reports.mean_count_of_listers(*read_warehouse(spark, data_dir))
 
 
 def top_titles_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten job titles that the most profiles carry."""
+    """Rank the ten job titles that the most profiles carry, each with its number of child rows."""
     return reports.most_carried(*read_warehouse(spark, data_dir))
 
 
 def manager_pattern_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job titles that are related to any kind of manager."""
+    """Widen ``manager_titles`` to related titles that merely contain the word, like ``sales manager``.
+
+    One row per job title with such ``matches``; ``lists_exact`` says whether it lists plain ``manager``
+    too.
+    """
     return reports.titles_listing(*read_warehouse(spark, data_dir))
 
 
 def unknown_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The related titles that are no job titles themselves."""
+    """Find the related titles that lead nowhere, because the parent table does not have them.
+
+    One row for each. ``clean_match`` is the job title that it would be after cleaning, if there is one.
+    """
     return reports.unknown_related(*read_warehouse(spark, data_dir))
 
 
 def best_related_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job title's three related titles that the most profiles carry."""
+    """Shorten each list to the three related job titles with the most profiles, for display.
+
+    One row per job title and ``place``.
+    """
     return reports.best_related(*read_warehouse(spark, data_dir))
 
 
 def materialise_related_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored child counts before and after the staged lists were appended."""
+    """Store each title's number of children, append the staged lists, and update the numbers.
+
+    One row per job title, with ``count_before`` and ``count_after``. The update reads only the appended
+    rows.
+    """
     warehouse = Warehouse.copy_of(spark, data_dir)
     stored_counts.store_counts(warehouse)
     refreshed = stored_counts.append_and_refresh(read_table(spark, data_dir, STAGED_TITLES), warehouse)

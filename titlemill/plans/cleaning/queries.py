@@ -13,78 +13,131 @@ PART_ROLES = ColumnRoles(title="p_name", count="p_size", lists=["p_type", "p_bra
 
 
 def stage_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging rows of each delivery: one per clean title, with first count and related titles."""
+    """Stage lines that are already cut into cells, merging repeated titles within each delivery.
+
+    One row per file and clean title, with the first valid count, if any, and the sorted, distinct
+    related titles.
+    """
     staged = deliveries.stage_deliveries(read_lines(spark, data_dir), TableSet.scratch(spark))
     return staged.read(deliveries.MERGED_TITLES)
 
 
 def missing_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that staging set aside because their delivery gives them no usable count."""
+    """Stage the titles that have a count, and return those held back because the warehouse needs one.
+
+    One row per file and title. ``reason`` tells absent counts (``missing``) from unreadable ones
+    (``invalid``).
+    """
     staged = deliveries.stage_counted_titles(read_lines(spark, data_dir), TableSet.scratch(spark))
     return staged.read(deliveries.UNCOUNTED_TITLES)
 
 
 def count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the merge discards information: titles that one delivery gives different counts."""
+    """List the counts that merging throws away, so that suppliers can be asked about them.
+
+    One row per file and title with several different counts: the one kept, their range and their
+    number.
+    """
     return deliveries.conflicting_counts(read_lines(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's row counts from receipt to warehouse-ready rows, so that losses show."""
+    """Follow each delivery's rows through the import, so that a loss cannot go unseen.
+
+    One row per file: rows received, distinct lines, titles, and the parent and child rows that these
+    would make.
+    """
     return deliveries.reconciliation(read_lines(spark, data_dir))
 
 
 def merge_other_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same clean-and-merge on another feed, the parts catalogue, by naming its columns."""
+    """Clean and merge a feed with other columns, here the parts catalogue, by naming their roles.
+
+    One row per clean name, with its first size, its number of rows, and its types and brands as
+    ``related``.
+    """
     parts = spark.read.parquet(files.literal(table_path(data_dir, "part")))
     return merge_feed(on_all_cores(parts, *PART_ROLES.order), PART_ROLES)
 
 
 def fold_related_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its ten list cells folded into one list."""
+    """Turn the ten list cells of every line back into the list that the supplier spread out.
+
+    One row per line. The list keeps the order and the repeats of the cells, but not the missing ones.
+    """
     return lines.folded_lists(read_lines(spark, data_dir))
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned form of every raw title, and how often it comes."""
+    """Show what cleaning makes of each spelling, to check the rules against real deliveries.
+
+    One row per ``raw_title``, with its clean ``title`` and its number of ``lines``.
+    """
     return quality.cleaned_forms(read_lines(spark, data_dir))
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different titles that cleaning merges into one."""
+    """Find where cleaning may go too far, as when ``c++`` and ``c#`` both become ``c``.
+
+    One row per clean title that stands for several spellings, with the most common of them.
+    """
     return quality.collisions(read_lines(spark, data_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw column, how many cells are null, markers, blank or filled."""
+    """Measure how complete the delivered columns are.
+
+    One row per text column, with its numbers of null, marker, blank and filled cells.
+    """
     return quality.cell_profile(read_lines(spark, data_dir))
 
 
 def row_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with an id that is a hash of its data, and how many lines share it."""
+    """Identify every line by its content, so that repeats are recognised across files.
+
+    One row per line: its ``row_id``, the ``copies`` that share it, and whether it ``is_first`` among
+    them.
+    """
     return quality.hashed_lines(read_lines(spark, data_dir))
 
 
 def distinct_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of job title and related title over all deliveries, and how well each is attested."""
+    """Weigh the evidence for each relation before it is trusted.
+
+    One row per job title and related title over all deliveries, with the ``lines`` and ``files`` that
+    state it.
+    """
     return pairs.attested_pairs(read_lines(spark, data_dir))
 
 
 def co_listed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Related titles that deliveries keep listing on the same line."""
+    """Find related titles that belong together because suppliers name them side by side.
+
+    One row per pair on three or more lines, with the lines of the pair and of each of the two.
+    """
     return pairs.co_listed(read_lines(spark, data_dir))
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different titles and related titles arrive, per day and overall."""
+    """Track the variety of what arrives, without shuffling any title.
+
+    One row per UTC day of arrival and one, with a null ``day``, for all: exact rows, and estimated
+    distinct titles and related titles.
+    """
     return sketches.distinct_titles_by_day(read_lines(spark, data_dir))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate distribution of profile counts over all lines."""
+    """Sketch how profile counts are distributed, as a yardstick for implausible ones.
+
+    One row per percentile ``pct``, with the count there and the exact number ``n`` of valid counts.
+    """
     return sketches.count_quantiles(read_lines(spark, data_dir))
 
 
 def approx_frequent_related(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most often listed related titles, with estimated frequencies."""
+    """Find the related titles that dominate the lists, and will be hot keys downstream.
+
+    One row per such title, with its estimated ``mentions`` and the exact total of all mentions.
+    """
     return sketches.frequent_related(read_lines(spark, data_dir))

@@ -8,14 +8,20 @@ from titlemill.storage.workspace import new_folder
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the staged rows as JSON lines, and read the export back."""
+    """Hand staging to other systems as JSON lines, in which null values keep their keys.
+
+    Returns the export read back: every staged row, with its line as ``json_text``.
+    """
     folder = new_folder(spark, "json_export")
     formats.write_json_lines(read_table(spark, data_dir, STAGED_TITLES), folder)
     return formats.read_json_lines(spark, folder, STAGED_TITLES)
 
 
 def export_array_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the staged rows with their lists as array text, and read the export back."""
+    """Hand staging to systems that still expect lists as text, such as ``{a,"b c"}``.
+
+    Returns the ``array_text`` of every staged row, read back from the export.
+    """
     folder = new_folder(spark, "text_export")
     formats.write_text_dump(read_table(spark, data_dir, STAGED_TITLES), folder)
     exported = formats.read_text_dump(spark, folder)
@@ -23,5 +29,9 @@ def export_array_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_array_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The array text of the staging dump as real lists, flagging what the comma split damages."""
+    """Recover real lists from the staging dump, and show which ones the older load misread.
+
+    One row per distinct title and text, with its ``status``, its list ``related``, and
+    ``split_differs``.
+    """
     return formats.migrated_lists(read_table(spark, data_dir, STAGED_TEXT))

@@ -11,7 +11,8 @@ from titlemill.storage.tables import TableSet
 def import_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every dropped CSV file into its staging table, and read the staging tables back.
 
-    ``folder.import_folder`` runs the same import on the files of a landing folder.
+    One row per drop and clean title, with the first valid count and the sorted, distinct related
+    titles. ``folder.import_folder`` runs the same import on the files of a landing folder.
     """
     staging = Staging.scratch(spark)
     importer.import_drops(read_drops(spark, data_dir), staging)
@@ -19,20 +20,31 @@ def import_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The import log: whether each drop was imported, empty, failed or ignored."""
+    """Import the drops and return the log, so that operators can see what became of each.
+
+    ``outcome`` is ``imported``, ``empty``, ``failed`` (with a ``message``) or ``ignored``. Only
+    imported drops have ``records_read`` and ``titles_staged`` above 0.
+    """
     log = importer.import_drops(read_drops(spark, data_dir), Staging.scratch(spark))
     return log.drop("modified_at", "size_bytes")
 
 
 def import_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over from a stopped watcher: import only the file versions that it never finished."""
+    """Take over from a stopped watcher, and import just what it left undone.
+
+    One row per file version that had no finished attempt, with the ``reason`` why it was pending, its
+    ``earlier_attempts`` and the records now imported.
+    """
     staging = Staging.scratch(spark)
     resume.take_over_attempts(staging, table_path(data_dir, IMPORT_ATTEMPTS.name))
     return resume.resume_imports(read_table(spark, data_dir, DROPPED_FILES), staging)
 
 
 def reload_latest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging after the newest version of each file has replaced the earlier ones."""
+    """Import so that a corrected or completed file takes the place of its earlier versions.
+
+    Returns what is staged afterwards: one row per path and title, from the path's newest usable drop.
+    """
     staging = Staging.scratch(spark)
     importer.reload_drops(read_drops(spark, data_dir), staging)
     related_count = "bigint(size(top_related_titles)) AS related_count"
@@ -40,53 +52,83 @@ def reload_latest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after all well-formed files were landed in it unchanged."""
+    """Store well-formed files of any layout as they are, to be interpreted later.
+
+    One row per record with its ``fields``. Record 0 is the header, and missing cells are null.
+    """
     tables = TableSet.scratch(spark)
     raw.land_records(read_drops(spark, data_dir), tables)
     return tables.read(raw.RAW_RECORDS).drop("file_path")
 
 
 def stage_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the files first, and make the staging rows from the raw table afterwards."""
+    """Land the files first, and make the staging rows from the raw table afterwards.
+
+    The rows equal those of ``import_files_to_staging``, but can be made again without the files.
+    """
     tables = TableSet.scratch(spark)
     raw.land_records(read_drops(spark, data_dir), tables)
     return raw.merge_raw_records(tables.read(raw.RAW_RECORDS))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that were set aside when the good records of all files were landed."""
+    """Rescue what is usable in damaged files, and return the records that were set aside.
+
+    ``reason`` is ``open_quote`` or ``too_many_fields``; ``good_records`` says how much of the file was
+    rescued.
+    """
     tables = TableSet.scratch(spark)
     raw.salvage_records(read_drops(spark, data_dir), tables)
     return tables.read(raw.BAD_RECORDS).drop("file_path", "record")
 
 
 def normalise_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's raw headers with their standard column names."""
+    """Show how the import reads each header, to explain where a supplier's columns went.
+
+    One row per header field, with its standard ``column_name`` and whether it ``is_list``.
+    """
     return profiles.header_names(read_drops(spark, data_dir))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A storage type for every column of every file, from all its values."""
+    """Propose a storage type for each column of each file, as the start of a table definition.
+
+    ``column_type`` is ``INT``, ``FLOAT``, ``BOOLEAN`` or ``TEXT``, and fits every cell rather than a
+    sample.
+    """
     return profiles.column_types(read_drops(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose columns differ from those of the first file of their staging table."""
+    """Notice when a supplier changes the layout of a feed.
+
+    One row per named column that a drop has ``added`` or is ``missing``, compared with the feed's first
+    drop.
+    """
     return profiles.column_drift(read_drops(spark, data_dir))
 
 
 def cut_off_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were picked up while they were still being copied."""
+    """Find the drops that were caught in the middle of being copied, and so staged too little.
+
+    One row per such drop, with the drop that completed it and the ``missing_bytes``.
+    """
     return housekeeping.cut_off_drops(read_table(spark, data_dir, DROPPED_FILES))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose content was delivered before, under the same name or another."""
+    """Find the files that bring nothing new, because their whole content came before.
+
+    One row per repeat, with the first drop of that content and whether it had the same path.
+    """
     return housekeeping.resent_drops(read_table(spark, data_dir, DROPPED_FILES))
 
 
 def stale_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that have been lying in the landing folder for more than a day."""
+    """Publish the files that are more than a day old and still not dealt with, for an alert to pick up.
+
+    One row per path, with its ``age_hours`` and whether an import was ever ``attempted``.
+    """
     drops = read_table(spark, data_dir, DROPPED_FILES)
     attempts = read_table(spark, data_dir, IMPORT_ATTEMPTS)
     return housekeeping.report_stale_files(drops, attempts, TableSet.scratch(spark))

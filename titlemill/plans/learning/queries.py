@@ -8,17 +8,29 @@ from titlemill.sources.datasets import JOB_TITLES, STAGED_TITLES, read_table, re
 
 
 def estimate_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated profile counts for titles that never had one, and for held-out titles."""
+    """Estimate a profile count for the titles that cannot be loaded for lack of one.
+
+    One row for each of these (``missing``), and for each known title that was kept back to test the
+    model (``holdout``).
+    """
     job_titles = on_all_cores(read_table(spark, data_dir, JOB_TITLES), "job_title")
     return counts.missing_count_estimates(job_titles, read_table(spark, data_dir, STAGED_TITLES))
 
 
 def predict_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten related titles that each job title's list lacks, tested on hidden links."""
+    """Recommend up to ten related titles for each job title, from what similar titles list.
+
+    One row per title and ``place``. ``is_hidden`` marks the real links that the model found without
+    having seen them.
+    """
     return recommendations.tested_recommendations(*read_warehouse(spark, data_dir))
 
 
 def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job title with a learnt occupational category."""
+    """Sort the job titles into a dozen occupations that are learnt from the data.
+
+    One row per title, with the number of its ``category`` and a ``label`` of the category's most
+    telling words.
+    """
     job_titles, related_titles = read_warehouse(spark, data_dir)
     return categories.categorise(job_titles, on_all_cores(related_titles, "id"))

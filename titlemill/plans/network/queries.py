@@ -9,45 +9,75 @@ from titlemill.sources.datasets import JOB_TITLES, read_table, read_warehouse
 
 
 def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job titles grouped into families that are connected through related titles."""
+    """Group the job titles that are related in any way, however indirectly.
+
+    One row per title. Its ``family`` is named by its first title, and comes with its size and its sum
+    of profiles.
+    """
     return structure.families(TitleGraph.of(*read_warehouse(spark, data_dir)))
 
 
 def title_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job titles split into tight occupational groups."""
+    """Find occupational groups within the families, of which one holds most titles.
+
+    One row per title. Its ``community`` is named by its first title, and comes with its size.
+    """
     return structure.communities(TitleGraph.of(*read_warehouse(spark, data_dir)))
 
 
 def title_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job titles scored by how central they are among related titles."""
+    """Score each job title by the standing of the titles that list it, not just by their number.
+
+    One row per title, with its PageRank after ten passes. The scores average 1.
+    """
     return structure.centrality(TitleGraph.of(*read_warehouse(spark, data_dir)))
 
 
 def hops_to_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many related-title steps lead from each job title to ``manager``."""
+    """Measure how far each job title is from ``manager`` along related titles.
+
+    One row per title, with the fewest ``hops`` and the ``next_title`` on the way. Both are null if
+    there is no way.
+    """
     return structure.hops_to(TitleGraph.of(*read_warehouse(spark, data_dir)))
 
 
 def title_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rare job title mapped to a common one."""
+    """Fold rare job titles into common ones, for reports that need fewer headings.
+
+    One row per title: its ``root_title``, the ``depth`` below it, and the profiles that the root
+    gathers.
+    """
     return structure.rollup(*read_warehouse(spark, data_dir))
 
 
 def suggest_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three further related titles per job title, from the related titles of its related titles."""
+    """Propose additions to each list: the titles that several of its entries point to.
+
+    Up to three rows per job title, ranked by the number of two-step ``paths``.
+    """
     return structure.suggestions(TitleGraph.of(*read_warehouse(spark, data_dir)))
 
 
 def mutual_related_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of job titles that list each other."""
+    """Find likely synonyms: job titles of which each lists the other.
+
+    One row per pair, with both profile counts.
+    """
     return duplicates.mutual_pairs(*read_warehouse(spark, data_dir))
 
 
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of job titles that differ by a single character."""
+    """Find likely typing errors: longer job titles that are a single character apart.
+
+    One row per pair. ``preferred`` is the spelling that more profiles carry.
+    """
     return duplicates.likely_typos(on_all_cores(read_table(spark, data_dir, JOB_TITLES), "job_title"))
 
 
 def similar_titles_by_related(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of job titles that have at least 60% of their related titles in common."""
+    """Find job titles that could be merged because their lists are much the same.
+
+    One row per pair with at least 60% of their related titles in common, with the exact ``similarity``.
+    """
     return duplicates.similar_lists(*read_warehouse(spark, data_dir))

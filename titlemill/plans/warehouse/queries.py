@@ -27,7 +27,11 @@ from titlemill.storage.workspace import side_by_side
 
 
 def startup_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parent table after start-up on a new warehouse, an existing one, and one that is reset."""
+    """Run start-up on a ``new`` warehouse, an ``existing`` one, and one with a ``dev_reset``.
+
+    Returns the parent table of each ``scenario`` afterwards. Only an empty one has received the default
+    titles.
+    """
     base_titles = read_table(spark, data_dir, BASE_TITLES)
 
     def started(scenario: str, exists: bool, reset: bool) -> DataFrame:
@@ -45,7 +49,10 @@ def startup_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staging into an empty warehouse, and read both tables back."""
+    """Fill an empty warehouse from staging, and read both tables back.
+
+    One row per child with its parent's count. A parent without children has one row with a null ``id``.
+    """
     warehouse = Warehouse.scratch(spark).in_own_namespace()
     built = loads.build_warehouse(read_table(spark, data_dir, STAGED_TITLES), warehouse)
     rows = with_children(built.read(JOB_TITLES), built.read(RELATED_TITLES), "job_title")
@@ -53,7 +60,10 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a staging dump in text form into an empty warehouse; equal child rows are counted."""
+    """Fill an empty warehouse from a dump in text form, with the result that the older load gave.
+
+    One row per title and piece of its list, with the number of equal child rows as ``copies``.
+    """
     built = loads.build_from_text(read_table(spark, data_dir, STAGED_TEXT), Warehouse.scratch(spark))
     pieces = built.read(RELATED_TITLES).groupBy(*PAIR).count()
     rows = with_children(built.read(JOB_TITLES), pieces, "job_title")
@@ -61,79 +71,123 @@ def warehouse_build_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each staged load whole or refuse it whole, and say which and why."""
+    """Add staged loads the strict way: a single bad row keeps its whole load out.
+
+    One row per load, with its faults by kind, whether it was ``committed``, and the rows that it added.
+    """
     staged = read_table(spark, data_dir, STAGED_TITLES)
     return loads.append_whole_loads(staged, Warehouse.copy_of(spark, data_dir))
 
 
 def append_related_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newly staged pairs as appended to the child table, numbered on from its highest id."""
+    """Add to the child table the staged pairs of known titles that it lacks.
+
+    Returns the new rows. Their ids follow the highest earlier one without gaps.
+    """
     staged = read_table(spark, data_dir, STAGED_TITLES)
     return loads.append_new_pairs(staged, Warehouse.copy_of(spark, data_dir))
 
 
 def upsert_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parent table after the staged loads were merged into it by title."""
+    """Bring the parent table up to the latest staged counts.
+
+    Returns the table afterwards, with each title's ``old_count`` and whether it was ``inserted``,
+    ``updated`` or ``unchanged``.
+    """
     staged = read_table(spark, data_dir, STAGED_TITLES)
     return updates.upsert_counts(staged, Warehouse.copy_of(spark, data_dir, JOB_TITLES))
 
 
 def hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles after the staged loads were merged in by a hash of each row."""
+    """Load rows under a hash of their content, so that loading one twice cannot double it.
+
+    One row per ``row_id``, which was ``kept``, ``matched`` or ``inserted``, with the last load that
+    brought it.
+    """
     staged = read_table(spark, data_dir, STAGED_TITLES)
     return updates.upsert_by_hash(staged, Warehouse.copy_of(spark, data_dir, JOB_TITLES))
 
 
 def replace_related_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs added, removed and kept when each title gets its newest staged list."""
+    """Let each title's newest staged list replace its child rows, so that withdrawn pairs go.
+
+    One row per pair of such a title, which was ``added``, ``removed`` or ``kept`` under its
+    ``kept_id``.
+    """
     staged = read_table(spark, data_dir, STAGED_TITLES)
     return updates.replace_lists(staged, Warehouse.copy_of(spark, data_dir))
 
 
 def count_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of each title's profile count, one row per period without a change."""
+    """Publish how each title's count has developed, which the parent table forgets.
+
+    One row per title and stretch of loads with the same count. The current one has no ``to_load_id``.
+    """
     return history.write_count_history(read_table(spark, data_dir, STAGED_TITLES), TableSet.scratch(spark))
 
 
 def duplicate_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged titles that would break the warehouse's primary key."""
+    """Warn of the titles that a plain append of staging would put in the warehouse twice.
+
+    One row per such title, with its loads, whether it is ``in_warehouse``, and how many counts compete.
+    """
     staged = read_table(spark, data_dir, STAGED_TITLES)
     return checks.key_clashes(staged, read_table(spark, data_dir, JOB_TITLES))
 
 
 def orphan_related_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The child rows whose job title has no parent row."""
+    """List the child rows whose job title has no parent row. A sound warehouse has none."""
     job_titles, related_titles = read_warehouse(spark, data_dir)
     return orphans(related_titles, job_titles, "job_title")
 
 
 def warehouse_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key and required-value rule of the warehouse, with its number of violations."""
+    """Audit the whole warehouse, including rows that no load has checked.
+
+    One row per key or required-value ``rule``, with the number of rows that break it.
+    """
     return checks.rule_report(*read_warehouse(spark, data_dir))
 
 
 def rejoin_split_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The child rows that were mended because an older load had cut their title at its commas."""
+    """Mend the related titles that an older load cut apart at their commas.
+
+    Returns the mended child rows, each with the number of ``pieces`` that it was in.
+    """
     return repairs.rejoin_pieces(Warehouse.copy_of(spark, data_dir))
 
 
 def merge_spacing_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job titles that were merged into another from which they differ only in white space."""
+    """Merge the job titles that only stray white space keeps apart.
+
+    Returns the parent rows that were removed, each with the title that it was ``merged_into``.
+    """
     return repairs.merge_variants(Warehouse.copy_of(spark, data_dir))
 
 
 def lookup_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integer lookup table after the warehouse's unseen titles were added to it."""
+    """Give every title in the warehouse an integer, keeping those that were handed out before.
+
+    Returns the lookup table afterwards. ``old_id`` is null for new titles, and ``in_use`` false for
+    abandoned ones.
+    """
     tables = (JOB_TITLES, RELATED_TITLES, TITLE_LOOKUP)
     return lookups.extend_lookup(Warehouse.copy_of(spark, data_dir, *tables))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the warehouse as a star schema, and decode its facts through the dimension."""
+    """Publish a smaller form of the warehouse, in which relations are pairs of integers.
+
+    Returns every fact with its two keys, and the titles and the count that the dimension has for them.
+    """
     return lookups.decoded_facts(lookups.build_star_schema(Warehouse.copy_of(spark, data_dir)))
 
 
 def partitioned_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the warehouse laid out by job title, and look the default titles up in it."""
+    """Store the warehouse so that single titles are found quickly, and look up the default titles.
+
+    One row per child of a title that was found; a title without children has one row with a null
+    ``id``.
+    """
     stored = layout.store_by_title(Warehouse.copy_of(spark, data_dir))
     return layout.look_up(stored, read_table(spark, data_dir, BASE_TITLES))

@@ -22,9 +22,10 @@ from titlemill.streaming import attempts, deliveries, volume, warehouse, watch
 
 
 def watch_folder_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the drops as they arrive, and sum up the staging tables by table and title.
+    """Import the drops as they arrive, each exactly once, and sum up what is staged.
 
-    ``watch.watch_folder`` runs the same import on the files that settle in a landing folder.
+    One row per staging table and title. ``watch.watch_folder`` runs the same import on the files that
+    settle in a landing folder.
     """
     staging = Staging.scratch(spark)
     watch.import_arriving_drops(stream_table(spark, data_dir, DROPPED_FILES), staging).awaitTermination()
@@ -38,14 +39,22 @@ def watch_folder_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per title over all deliveries."""
+    """Maintain a single row per title across all deliveries.
+
+    It has the first valid count in file order, and the title's numbers of distinct lines and related
+    titles.
+    """
     tables = TableSet.scratch(spark)
     deliveries.merge_titles(stream_lines(spark, data_dir), tables).awaitTermination()
     return tables.read(deliveries.LIVE_TITLES).drop("counted_at")
 
 
 def stream_upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parent table with each title's count from the newest delivery that has one."""
+    """Keep the parent table's counts up with the most recently written deliveries.
+
+    One row per title. ``source_file_id`` names the file of its count, and is null if no delivery gave
+    one.
+    """
     tables = TableSet.scratch(spark)
     deliveries.start_from_parents(tables, table_path(data_dir, JOB_TITLES.name))
     deliveries.upsert_counts(stream_lines(spark, data_dir), tables).awaitTermination()
@@ -53,28 +62,42 @@ def stream_upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned row once, however often and however far apart it was delivered."""
+    """Spare later jobs the rows that were delivered before, however long ago.
+
+    One row per distinct cleaned content, under its hash ``row_id``.
+    """
     tables = TableSet.scratch(spark)
     deliveries.drop_repeated_rows(stream_lines(spark, data_dir), tables).awaitTermination()
     return tables.read(deliveries.DISTINCT_ROWS).drop("related", "first_seen")
 
 
 def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered titles that the warehouse does not know yet."""
+    """Give early notice of delivered titles that are not in the warehouse.
+
+    One row per such title: the file and day in which it first came, and whether it ``has_count``.
+    """
     tables, known = TableSet.scratch(spark), read_table(spark, data_dir, JOB_TITLES)
     deliveries.track_new_titles(stream_lines(spark, data_dir), known, tables).awaitTermination()
     return tables.read(deliveries.NEW_TITLES)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume, quality and lateness of deliveries per day."""
+    """Keep figures per day by which thin, faulty or late deliveries stand out.
+
+    One row per UTC day on which files were written: lines, files, lines without a count, and late
+    lines.
+    """
     tables = TableSet.scratch(spark)
     volume.track_daily_volume(stream_lines(spark, data_dir), tables).awaitTermination()
     return tables.read(volume.DAILY_VOLUME)
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream staging into the warehouse; per parent, whether it is new and its child rows."""
+    """Let staged rows flow on into the warehouse, so that no scheduled load is needed.
+
+    One row per parent afterwards: whether it ``is_new``, the ``children_added``, and all its
+    ``children``.
+    """
     target = Warehouse.copy_of(spark, data_dir)
     last_given_id = highest_id(target.read(RELATED_TITLES))
     warehouse.load_warehouse(stream_table(spark, data_dir, STAGED_TITLES), target).awaitTermination()
@@ -88,7 +111,10 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-ten list after all child rows have streamed in."""
+    """Publish the top-ten list after every batch of child rows, without recounting the table.
+
+    Returns the last list, which equals the view ``top_related_titles``.
+    """
     tables, job_titles = TableSet.scratch(spark), read_table(spark, data_dir, JOB_TITLES)
     children = stream_table(spark, data_dir, RELATED_TITLES)
     warehouse.track_top_titles(children, job_titles, tables).awaitTermination()
@@ -96,7 +122,10 @@ def stream_top_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unfinished_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The import attempts that never ended or took more than ten minutes."""
+    """Keep a table of the imports that need looking into.
+
+    One row per attempt whose ``status`` is ``no_end``, or ``slow`` because it took over ten minutes.
+    """
     tables = TableSet.scratch(spark)
     attempts.flag_unfinished(stream_table(spark, data_dir, IMPORT_ATTEMPTS), tables).awaitTermination()
     return tables.read(attempts.FLAGGED_ATTEMPTS)

@@ -39,7 +39,10 @@ def start_job(
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         change = tables.begin()
-        if batch_id <= change.marks.get(mark, -1):
+        published = change.marks.get(mark, -1)
+        if batch_id < published:
+            raise RuntimeError(f"The tables hold batch {published} of {name}, but its checkpoint is at {batch_id}.")
+        if batch_id == published:
             batch.write.format("noop").mode("append").save()
             return
         with temporary_steps(tables.spark):
