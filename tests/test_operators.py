@@ -14,6 +14,7 @@ from titlemill.operators.ids import with_serial_ids
 from titlemill.operators.similarity import one_edit_pairs, similar_sets
 from titlemill.operators.skew import with_next, with_order_block
 from titlemill.operators.two_steps import most_connected
+from titlemill.storage import tables
 
 
 @pytest.fixture(autouse=True)
@@ -67,7 +68,7 @@ def test_pointers_are_followed_to_the_end_and_circles_are_left_out(spark, length
 
 
 def test_steps_along_one_way_chains_two_way_chains_and_a_tangle(spark, monkeypatch):
-    monkeypatch.setattr(paths, "_MERGE_EVERY", 3)
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
     one_way, two_way = set(pairwise([*range(100, 400), 3])), set(pairwise([*range(500, 800), 0]))
     detour = set(pairwise([7, *range(900, 910), 0]))
     links = random_links(60, 130, seed=2) | one_way | two_way | reverse(two_way) | detour

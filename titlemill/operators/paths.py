@@ -1,17 +1,16 @@
 """Follow links of any length, in far fewer passes than the longest chain has steps."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
-from titlemill.storage.workspace import discard, materialise, materialise_measured
+from titlemill.storage.tables import Table, TableSet
+from titlemill.storage.workspace import discard, materialise, materialise_measured, measured
 
 # In one pass, a node takes over the progress of this many nodes ahead of it.
 _JUMPS = 4
-# The distances found so far are merged into one table after this many passes.
-_MERGE_EVERY = 12
+
+_DISTANCES = Table("distances", {"node": "bigint", "hops": "bigint"})
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -47,21 +46,20 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
     pass writes, and follows up, only the distances that it has lowered.
     """
     long_links = materialise(_past_chains(links, goals))
-    known = lowered = goals.toDF("node").selectExpr("node", "0L AS hops")
-    for passes in count(1):
-        arriving = long_links.join(lowered.toDF("target", "hops"), "target")
+    found = TableSet.scratch(links.sparkSession).begin()
+    lowered = goals.toDF("node").selectExpr("node", "0L AS hops")
+    while True:
+        lowered, seen = measured(lowered, nodes="count(*)")
+        found.write(append={_DISTANCES: lowered})
+        known = found.read(_DISTANCES)
+        if not seen.get["nodes"]:
+            return summarise(known, by="node", hops="min(hops)")
+        arriving = long_links.join(found.written(_DISTANCES).toDF("target", "hops"), "target")
         offers = arriving.selectExpr("source AS node", "hops + length AS offer")
         compared = summarise(
             offers.unionByName(known, allowMissingColumns=True), by="node", offer="min(offer)", hops="min(hops)"
         )
-        better = compared.where("hops IS NULL OR offer < hops").selectExpr("node", "offer AS hops")
-        lowered, found = materialise_measured(better, nodes="count(*)")
-        if not found["nodes"]:
-            break
-        known = known.union(lowered)
-        if passes % _MERGE_EVERY == 0:
-            known = materialise(summarise(known, by="node", hops="min(hops)"))
-    return summarise(known, by="node", hops="min(hops)")
+        lowered = compared.where("hops IS NULL OR offer < hops").selectExpr("node", "offer AS hops")
 
 
 def _past_chains(links: DataFrame, goals: DataFrame) -> DataFrame:
