@@ -155,6 +155,14 @@ def test_good_and_bad_records_are_landed_once(spark):
     assert rows(bad) == rows([("1,2,3", "too_many_fields"), ('"4,', "open_quote"), ('"x', "open_quote")])
 
 
+def test_raw_records_are_typed_by_the_header_of_their_own_file(spark):
+    given = drops(spark, (1, "a.csv", "Head Count,ok\n7,true\nmany,NA", 0), (2, "b.csv", "x,OK\n1,false", 0))
+    tables = TableSet.scratch(spark)
+    raw.land_records(given, tables)
+    typed = raw.typed_records(tables.read(raw.RAW_RECORDS), {"head_count": "int", "ok": "boolean"}).drop("file_path")
+    assert rows(typed) == rows([(1, 1, 7, True, []), (1, 2, None, None, ["head_count=many"]), (2, 1, None, False, [])])
+
+
 def test_files_are_cleared_only_once_they_are_archived(spark):
     given = drops(spark, (1, "a.csv", "\ufeffx\r\n", 0), (2, "a.csv", "", 0))
     landing, stored = OwnLandingFolder(spark), TableSet.scratch(spark)

@@ -7,6 +7,9 @@ from titlemill.plans.intake.staging import Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_drops, read_table, table_path
 from titlemill.storage.tables import TableSet
 
+# What some suppliers send beside the title, and the import leaves out.
+SIDE_COLUMNS = {"title": "string", "median_pay": "double", "is_remote": "boolean", "first_seen": "date"}
+
 
 def import_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every dropped CSV file into its staging table, and read the staging tables back.
@@ -71,6 +74,16 @@ def stage_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.merge_raw_records(tables.read(raw.RAW_RECORDS))
 
 
+def typed_side_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from the raw table the pay, remote and date columns that the import leaves out.
+
+    One row per data record, with typed values. Cells that do not fit their type are kept in ``misfits``.
+    """
+    tables = TableSet.scratch(spark)
+    raw.land_records(read_drops(spark, data_dir), tables)
+    return raw.typed_records(tables.read(raw.RAW_RECORDS), SIDE_COLUMNS).drop("file_path")
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescue what is usable in damaged files, and return the records that were set aside.
 

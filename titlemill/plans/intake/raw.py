@@ -1,9 +1,12 @@
 """Land files record by record, whatever their columns, so that they can be transformed later."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from titlemill.functions.csv_text import csv_fields, ends_inside_quotes, is_wider_than
-from titlemill.functions.headers import column_roles, staging_table_name
+from titlemill.functions.headers import column_roles, normalised, staging_table_name
+from titlemill.functions.quoting import sql_name, sql_text
 from titlemill.functions.text import is_present
 from titlemill.operators.merge import merge_titles
 from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, split_drops, well_formed_drops
@@ -70,8 +73,27 @@ def judged_records(drops: DataFrame) -> DataFrame:
     )
 
 
+def typed_records(raw_records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The data records as a table of declared columns, given as Spark SQL types by normalised name.
+
+    Each file is read by its own header, and a column that it lacks is null. So is a cell that does
+    not fit its type, but its text is kept in ``misfits``, as ``name=text``.
+    """
+    names = f"transform(fields, name -> {normalised('name')}) AS names"
+    positions = ", ".join(f"int(array_position(names, {sql_text(name)})) - 1" for name in columns)
+    headers = raw_records.where("record_no = 0").selectExpr("drop_id", names, f"array({positions}) AS positions")
+    records = raw_records.where("record_no > 0").join(headers, "drop_id")
+
+    values, misfits = [], []
+    for n, (name, kind) in enumerate(columns.items()):
+        cell = f"get(fields, positions[{n}])"
+        values.append(f"try_cast({cell} AS {kind}) AS {sql_name(name)}")
+        misfits.append(f"IF(try_cast({cell} AS {kind}) IS NULL, concat({sql_text(name)}, '=', {cell}), NULL)")
+    return records.selectExpr(*_RECORD, *values, f"array_compact(array({', '.join(misfits)})) AS misfits")
+
+
 def merge_raw_records(raw_records: DataFrame) -> DataFrame:
-    """The later transformation: the staging rows that the landed title files give.
+    """The staging rows that the landed title files give.
 
     The rules are those of the import, so they can be changed and run again without the files.
     """
