@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.arrays import grouped, let
 from titlemill.functions.csv_text import csv_fields
-from titlemill.functions.headers import staging_table_name
+from titlemill.functions.headers import ROLES, staging_table_name
 from titlemill.operators.grouping import summarise
+from titlemill.operators.merge import merge_titles
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.intake.staging import IMPORT_LOG, RECEIPTS, STAGED_ROWS, VOID_DROPS, Staging, feed_key
-from titlemill.sources.drops import IS_CSV_DROP, RECORD_COUNT, RECORD_LIST, RECORD_TITLE, inspect_drops
+from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, RECORD_COUNT, RECORD_LIST, RECORD_TITLE, inspect_drops
 from titlemill.storage.tables import Change, Snapshot
 from titlemill.storage.workspace import measured
 
 logger = logging.getLogger(__name__)
 
+# The records of a drop above this size are shared among many tasks, not merged within its row.
+LONG_DROP_BYTES = 8 * 2**20
+
+_RECORDS_READ = "slice(records, 2, records_read)"
 _LINE = let("fields", csv_fields("record"), f"struct({RECORD_TITLE}, record_no, {RECORD_COUNT}, {RECORD_LIST})")
 _MERGED_TITLES = grouped(
-    f"transform(slice(records, 2, data_records), (record, record_no) -> {_LINE})",
+    f"transform({_RECORDS_READ}, (record, record_no) -> {_LINE})",
     key="title",
     summary="""struct(
         same[0].title AS title,
@@ -26,7 +31,8 @@ _MERGED_TITLES = grouped(
         sort_array(array_distinct(flatten(same.related))) AS top_related_titles
     )""",
 )
-_RECEIPT = "struct(modified_at, size_bytes, outcome, IF(outcome = 'imported', data_records, 0), size(titles), message)"
+_RECEIPT = "struct(modified_at, size_bytes, outcome, records_read, size(titles), message)"
+_DESTINATION = (f"{staging_table_name('file_path')} AS table_name", f"{feed_key('table_name')} AS feed")
 
 
 def import_drops(drops: DataFrame, staging: Staging) -> DataFrame:
@@ -63,11 +69,15 @@ def unlogged(drops: DataFrame, staging: Snapshot) -> DataFrame:
     return staging.not_in(IMPORT_LOG, drops, "drop_id")
 
 
-def stage_drops(drops: DataFrame, change: Change) -> None:
-    """Write the rows and the log entries of new drops."""
-    change.write(append={STAGED_ROWS: staged_rows(drops)})
-    receipts = change.written(STAGED_ROWS).where(f"feed = '{RECEIPTS}'")
-    write_log(receipts.select("drop_id", "file_path", "receipt.*"), change)
+def stage_drops(drops: DataFrame, change: Change, long_drop_bytes: int = LONG_DROP_BYTES) -> None:
+    """Write the rows and the log entries of new drops. Long ones, if there are any, get a pass of their own."""
+    is_long = f"coalesce(octet_length(file_text), 0) > {long_drop_bytes}"
+    counted, seen = measured(drops, long_drops=f"count_if({is_long})")
+    change.write(append={STAGED_ROWS: staged_rows(counted.where(f"NOT {is_long}"))})
+    entries = change.written(STAGED_ROWS).where(f"feed = '{RECEIPTS}'").select("drop_id", "file_path", "receipt.*")
+    if seen.get.get("long_drops"):
+        entries = entries.union(_stage_long_drops(drops.where(is_long), change))
+    write_log(entries, change)
 
 
 def write_log(entries: DataFrame, change: Change) -> int:
@@ -93,12 +103,8 @@ def staged_rows(drops: DataFrame) -> DataFrame:
 
     A drop arrives in one row, so its titles are merged within that row and nothing is shuffled.
     """
-    merged = inspect_drops(drops).selectExpr(
-        "*",
-        f"IF(outcome = 'imported', {_MERGED_TITLES}, array()) AS titles",
-        f"{staging_table_name('file_path')} AS table_name",
-    )
-    described = merged.selectExpr("*", f"{_RECEIPT} AS receipt", f"{feed_key('table_name')} AS feed")
+    merged = inspect_drops(drops).selectExpr("*", f"IF(records_read > 0, {_MERGED_TITLES}, array()) AS titles")
+    described = merged.selectExpr("*", f"{_RECEIPT} AS receipt", *_DESTINATION)
     return described.selectExpr("*", "explode(array_append(titles, NULL)) AS staged").selectExpr(
         "drop_id",
         "file_path",
@@ -107,3 +113,19 @@ def staged_rows(drops: DataFrame) -> DataFrame:
         "IF(staged IS NULL, receipt, NULL) AS receipt",
         f"IF(staged IS NULL, '{RECEIPTS}', feed) AS feed",
     )
+
+
+def _stage_long_drops(drops: DataFrame, change: Change) -> DataFrame:
+    """Write the staging rows of long drops, and return their log entries.
+
+    The task that holds a drop only finds where its records end. All tasks then cut, clean and merge them.
+    """
+    drop = ["drop_id", "file_path"]
+    judged = inspect_drops(drops)
+    records = judged.selectExpr(*drop, *ROLES, f"posexplode({_RECORDS_READ}) AS (record_no, record)")
+    cut = records.repartition("drop_id", "record_no").selectExpr("*", f"{csv_fields('record')} AS fields")
+    merged = merge_titles(cut.selectExpr("*", *CLEANED_CELLS), within=drop, order="record_no")
+    change.write(append={STAGED_ROWS: merged.selectExpr("*", "NULL AS receipt", *_DESTINATION)})
+
+    titles = summarise(change.written(STAGED_ROWS), by="drop_id", titles_staged="count(*)")
+    return IMPORT_LOG.conform(judged.join(titles, "drop_id", "left").fillna({"titles_staged": 0}))

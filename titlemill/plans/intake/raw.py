@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from titlemill.functions.csv_text import csv_fields, ends_inside_quotes, is_wider_than
-from titlemill.functions.headers import column_roles, normalised, staging_table_name
+from titlemill.functions.headers import ROLES, column_roles, normalised, staging_table_name
 from titlemill.functions.quoting import sql_name, sql_text
 from titlemill.functions.text import is_present
 from titlemill.operators.merge import merge_titles
+from titlemill.operators.tuning import computed_once
 from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, split_drops, well_formed_drops
 from titlemill.storage.tables import Snapshot, Table, TableSet
 
@@ -97,7 +98,7 @@ def merge_raw_records(raw_records: DataFrame) -> DataFrame:
 
     The rules are those of the import, so they can be changed and run again without the files.
     """
-    headers = raw_records.where("record_no = 0").selectExpr("drop_id", *column_roles("fields"))
+    headers = computed_once(raw_records.where("record_no = 0"), *column_roles("fields")).select("drop_id", *ROLES)
     title_files = headers.where("title_at IS NOT NULL AND count_at IS NOT NULL")
     lines = raw_records.where("record_no > 0").join(title_files, "drop_id").selectExpr("*", *CLEANED_CELLS)
     return merge_titles(lines, within=["drop_id", "file_path"], order="record_no").selectExpr(

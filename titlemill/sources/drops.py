@@ -55,11 +55,13 @@ def split_drops(drops: DataFrame) -> DataFrame:
 def inspect_drops(drops: DataFrame) -> DataFrame:
     """``split_drops``, and what is known of each drop before any cell is cleaned.
 
-    * ``data_records``, ``title_at``, ``count_at``, ``list_at``: its size and its columns' roles.
+    * ``data_records``, ``title_at``, ``count_at``, ``in_list``: its size and its columns' roles.
     * ``outcome``: ``ignored``, ``failed``, ``empty`` or ``imported``; ``message``: why it failed.
+    * ``records_read``: its data records if it is imported, else 0.
     """
     judged = split_drops(drops).selectExpr("*", _FAULT, "size(records) - 1 AS data_records", *column_roles("header"))
-    return judged.selectExpr("* EXCEPT (fault)", _MESSAGE, _OUTCOME)
+    records_read = "IF(outcome = 'imported', data_records, 0) AS records_read"
+    return judged.selectExpr("* EXCEPT (fault)", _MESSAGE, _OUTCOME, records_read)
 
 
 def well_formed_drops(drops: DataFrame) -> DataFrame:

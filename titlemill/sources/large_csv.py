@@ -20,6 +20,9 @@ from titlemill.operators.skew import join_per_key
 from titlemill.storage import files
 from titlemill.storage.workspace import materialise
 
+# A quote that is still open after this many bytes is taken for one that is never closed.
+OPEN_QUOTE_BYTES = 256 * 2**20
+
 _LAYOUT = ("header_fields", *ROLES)
 # Spark reports a file's name as it would stand in a URI.
 _PART = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS part"
@@ -38,9 +41,13 @@ def read_small_parts(spark: SparkSession, path: str) -> DataFrame:
     return records.where("n > 0").selectExpr("part", "struct(part, n) AS position", "record", *_LAYOUT)
 
 
-def read_in_splits(spark: SparkSession, *paths: str) -> DataFrame:
-    """The rows of ``read_small_parts``, for files of any size."""
-    chunks = _whole_records(_with_quote_state(_physical_lines(spark, *paths)))
+def read_in_splits(spark: SparkSession, *paths: str, open_quote_bytes: int = OPEN_QUOTE_BYTES) -> DataFrame:
+    """The rows of ``read_small_parts``, for files of any size.
+
+    A stray quote would pull the rest of its file into one row. If it stays open for more than
+    ``open_quote_bytes``, its line stands for the record. That ends inside quotes, and fails the file.
+    """
+    chunks = _whole_records(_with_quote_state(_physical_lines(spark, *paths)), open_quote_bytes)
     # The line break in front keeps a U+FEFF in mid-file from being taken for a byte-order mark.
     cut = csv_records(r"concat('\n', text)")
     records = chunks.selectExpr("*", f"posexplode({cut}) AS (n, record)")
@@ -115,20 +122,27 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
+def _whole_records(lines: DataFrame, open_quote_bytes: int) -> DataFrame:
     """Join each line that ends inside quotes with the lines that continue it, across splits."""
-    is_piece = "starts_inside OR ends_inside"
-    in_split = Window.partitionBy("part", "split").orderBy("line")
-    own_start = F.max(F.expr("IF(starts_inside, NULL, struct(split, line))")).over(in_split)
-    pieces = lines.where(is_piece).withColumn("start", own_start)
-
-    earlier = Window.partitionBy("part").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    last_starts = summarise(pieces, by=["part", "split"], start="max(start)")
-    carried = last_starts.select("part", "split", F.max("start").over(earlier).alias("carried"))
+    is_piece, record = "starts_inside OR ends_inside", ["part", "start"]
+    pieces = materialise(_with_record_start(lines.where(is_piece)))
+    endless = summarise(pieces, by=record, bytes="sum(octet_length(text) + 1)").where(f"bytes > {open_quote_bytes}")
     joined = summarise(
-        join_per_key(pieces, carried, ["part", "split"]),
-        by=["part", "coalesce(start, carried) AS start"],
+        join_per_key(pieces, endless, record, "left").where("bytes IS NULL OR NOT starts_inside"),
+        by=record,
         text=r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')",
         opens_part="bool_or(opens_part)",
     ).select("part", "start.split", "start.line", "text", "opens_part")
     return lines.where(f"NOT ({is_piece})").select(*joined.columns).union(materialise(joined))
+
+
+def _with_record_start(pieces: DataFrame) -> DataFrame:
+    """Add to the lines of multi-line records the ``start``: the split and line where their record begins."""
+    in_split = Window.partitionBy("part", "split").orderBy("line")
+    own_start = F.max(F.expr("IF(starts_inside, NULL, struct(split, line))")).over(in_split)
+    started = pieces.withColumn("start", own_start)
+
+    earlier = Window.partitionBy("part").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    last_starts = summarise(started, by=["part", "split"], start="max(start)")
+    carried = last_starts.select("part", "split", F.max("start").over(earlier).alias("carried"))
+    return join_per_key(started, carried, ["part", "split"]).withColumn("start", F.coalesce("start", "carried"))

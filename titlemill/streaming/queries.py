@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import highest_id
 from titlemill.plans.intake.staging import Staging
+from titlemill.plans.warehouse.increments import ADDED_PARENTS
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources.datasets import (
     DROPPED_FILES,
@@ -103,7 +104,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load_warehouse(stream_table(spark, data_dir, STAGED_TITLES), target).awaitTermination()
 
     loaded = target.current()
-    streamed = loaded.read(warehouse.STREAMED_PARENTS).selectExpr("job_title", "true AS is_new")
+    streamed = loaded.read(ADDED_PARENTS).selectExpr("job_title", "true AS is_new")
     added = f"count_if(id > {last_given_id})"
     children = summarise(loaded.read(RELATED_TITLES), by="job_title", children_added=added, children="count(*)")
     parents = loaded.read(JOB_TITLES).join(streamed, "job_title", "left").join(children, "job_title", "left")

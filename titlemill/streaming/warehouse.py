@@ -1,44 +1,24 @@
 """Keep the warehouse, and its top-ten list, current while rows stream in."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from titlemill.operators.grouping import summarise
-from titlemill.operators.ids import highest_id
 from titlemill.plans.analysis.views import TOP
-from titlemill.plans.warehouse.loads import new_child_rows, staged_pairs
+from titlemill.plans.warehouse.increments import add_batch
 from titlemill.plans.warehouse.model import Warehouse
-from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES
 from titlemill.storage.tables import Change, Table, TableSet
-from titlemill.storage.workspace import measured
 from titlemill.streaming.runner import start_job
 
-# The title hashes of a batch of up to this many rows are broadcast.
-SMALL_BATCH_ROWS = 2_000_000
-
-# The parents that the stream has added, each with the earliest load that has given it a count.
-STREAMED_PARENTS = Table(
-    "streamed_parents",
-    {**JOB_TITLES.columns, "load_id": "bigint"},
-    fold=partial(summarise, by="job_title", pdl_count="min_by(pdl_count, load_id)", load_id="min(load_id)"),
-)
-# Pairs whose title has had no count so far, and so no parent row.
-WAITING_PAIRS = Table("waiting_pairs", dict.fromkeys(PAIR, "string"))
 TOP_TITLES = Table("top_titles", {"job_title": "string", "count": "bigint"})
 
 
 def load_warehouse(staged: DataFrame, warehouse: Warehouse, interval: timedelta | None = None) -> StreamingQuery:
-    """Add the new titles and the new pairs of a stream of staged rows to both tables, each once.
-
-    Rows that the warehouse had before never change. A new title takes the count of its earliest
-    load, even if that load arrives late. Its pairs wait until it has a parent row, and are then
-    published together with it.
-    """
-    return start_job("warehouse_load", staged, warehouse, _load_batch, interval)
+    """Add the new titles and the new pairs of a stream of staged rows to both tables, each once."""
+    return start_job("warehouse_load", staged, warehouse, add_batch, interval)
 
 
 def track_top_titles(
@@ -67,36 +47,3 @@ def track_top_titles(
     if not tables.current().paths(TOP_TITLES):
         tables.replace({TOP_TITLES: best(job_titles.selectExpr("job_title", "0L AS count"))})
     return start_job(TOP_TITLES.name, related_titles.groupBy("job_title").count(), tables, publish_best, interval)
-
-
-def _load_batch(batch: DataFrame, change: Change) -> None:
-    parents, children = _concerning(batch, change.read(JOB_TITLES), change.read(RELATED_TITLES))
-    winners, corrects_some = _settle_counts(batch, parents, change)
-    pairs = change.read(WAITING_PAIRS).union(staged_pairs(batch))
-    new, waiting = new_child_rows(pairs, parents.union(winners), children, highest_id(change.read(RELATED_TITLES)))
-
-    append, replace = {RELATED_TITLES: new}, {WAITING_PAIRS: waiting}
-    if corrects_some:
-        replace[JOB_TITLES] = change.read(JOB_TITLES).join(winners, "job_title", "left_anti").union(winners)
-    else:
-        append[JOB_TITLES] = winners
-    change.write(append=append, replace=replace)
-
-
-def _concerning(batch: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """The tables cut down to the titles of a small batch, so that they are scanned but not shuffled."""
-    if batch.count() > SMALL_BATCH_ROWS:
-        return list(tables)
-    hashes = F.broadcast(batch.selectExpr("xxhash64(title) AS title_hash"))
-    return [table.join(hashes, F.expr("xxhash64(job_title) = title_hash"), "left_semi") for table in tables]
-
-
-def _settle_counts(batch: DataFrame, parents: DataFrame, change: Change) -> tuple[DataFrame, bool]:
-    """The parent rows that a batch adds or corrects, and whether it corrects any."""
-    offered = STREAMED_PARENTS.fold(batch.where("pdl_count IS NOT NULL").withColumnRenamed("title", "job_title"))
-    known = parents.selectExpr("job_title", "true AS known")
-    sources = change.read(STREAMED_PARENTS).selectExpr("job_title", "load_id AS source_load_id")
-    compared = offered.join(known, "job_title", "left").join(sources, "job_title", "left")
-    winners, seen = measured(compared.where("known IS NULL OR load_id < source_load_id"), corrected="count(known)")
-    change.write(append={STREAMED_PARENTS: winners})
-    return JOB_TITLES.conform(change.written(STREAMED_PARENTS)), bool(seen.get.get("corrected"))
