@@ -1,6 +1,5 @@
 """Compare results as bags of plain rows, and put jobs in unusual situations."""
 
-import inspect
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,22 +9,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from titlemill.plans.analysis import queries as analysis
-from titlemill.plans.cleaning import queries as cleaning
-from titlemill.plans.exports import queries as exports
-from titlemill.plans.intake import queries as intake
-from titlemill.plans.learning import queries as learning
-from titlemill.plans.network import queries as network
-from titlemill.plans.warehouse import queries as warehouse
+from titlemill import queries
 from titlemill.storage.tables import Table
-from titlemill.streaming import queries as streaming
-
-QUERIES = [
-    query
-    for module in (intake, cleaning, warehouse, analysis, exports, streaming, network, learning)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-]
+
+QUERIES = list(queries.QUERIES.values())
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -13,7 +13,7 @@ import pytest
 from tests.support import Stop, frame, rows, stopping_at
 from titlemill.plans.intake import archive, housekeeping, importer, raw, resume
 from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
-from titlemill.plans.intake.staging import Staging
+from titlemill.plans.intake.staging import STAGED_ROWS, Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_table, table_path
 from titlemill.sources.landing import OwnLandingFolder
 from titlemill.storage.tables import Change, TableSet
@@ -189,3 +189,15 @@ def test_the_age_limit_of_stale_files_is_a_parameter(spark):
         given, IMPORT_ATTEMPTS.empty(spark), TableSet.scratch(spark), timedelta(hours=3), NOON + timedelta(hours=1)
     )
     assert rows(report) == rows([("beyond it.txt", 2, 4, False)])
+
+
+@pytest.mark.parametrize("long_drop_bytes", [0, 200])
+def test_long_drops_give_the_same_rows_and_log_when_tasks_share_their_records(spark, data_dirs, long_drop_bytes):
+    given = read_table(spark, data_dirs["awkward"], DROPPED_FILES)
+    usual, shared = Staging.scratch(spark), Staging.scratch(spark)
+    importer.import_drops(given, usual)
+    change = shared.begin()
+    importer.stage_drops(given, change, long_drop_bytes)
+    assert len(change.publish().paths(STAGED_ROWS)) == 2
+    assert rows(shared.rows()) == rows(usual.rows())
+    assert rows(shared.log()) == rows(usual.log())

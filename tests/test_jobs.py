@@ -4,16 +4,20 @@ import json
 
 import pytest
 
-from tests.support import frame, rows
+from tests.support import Stop, frame, rows, stopping_at
+from titlemill import queries
 from titlemill.__main__ import main
 from titlemill.operators.merge import ColumnRoles, merge_feed
 from titlemill.plans.analysis import views
 from titlemill.plans.cleaning import deliveries
 from titlemill.plans.exports.queries import export_json
-from titlemill.plans.warehouse.loads import append_new_titles
+from titlemill.plans.intake.importer import import_drops
+from titlemill.plans.intake.staging import Staging
+from titlemill.plans.warehouse.increments import load_new_drops
+from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
-from titlemill.sources.datasets import STAGED_TITLES, TITLE_ROWS, read_table
-from titlemill.storage.tables import TableSet
+from titlemill.sources.datasets import DROPPED_FILES, STAGED_TITLES, TITLE_ROWS, read_table
+from titlemill.storage.tables import Change, TableSet
 
 
 def test_the_command_line_leads_from_files_to_views(spark, tmp_path, capsys):
@@ -31,6 +35,46 @@ def test_the_command_line_leads_from_files_to_views(spark, tmp_path, capsys):
     assert "manager_titles" in capsys.readouterr().out
 
 
+def test_the_command_line_imports_parts_loads_them_reports_and_exports(spark, tmp_path, capsys):
+    parts, home = tmp_path / "parts", str(tmp_path / "home")
+    parts.mkdir()
+    (parts / "1.csv").write_text("title,pdl_count,\nChef,,Cook\n")
+    (parts / "2.csv").write_text("title,pdl_count,\nchef,4,Baker\n")
+    export = ["export", str(tmp_path / "out")]
+    for job in (["import-parts", str(parts)], ["load", "--new"], ["load"], ["health"], export, ["unused", "--keep=0"]):
+        main([home, "--staging-namespace", "part staging", "--warehouse-namespace", "part house", *job])
+
+    assert rows(spark.table("part_house.job_titles")) == rows([("chef", 4)])
+    assert set(rows(spark.read.json(export[1]).select("title"))) == {("chef",)}
+    printed = capsys.readouterr().out
+    assert "Loaded 1 new files" in printed and "silent_days" in printed and "warehouse/job_titles/part=" in printed
+
+
+def test_every_query_has_help_and_can_be_run_by_name(spark, data_dirs, tmp_path, capsys):
+    for name in queries.QUERIES:
+        for arguments in (["--help"], [name, "--help"]):
+            with pytest.raises(SystemExit, match="0"):
+                queries.main(arguments)
+            assert name in capsys.readouterr().out
+    queries.main(["top_related_titles", data_dirs["small"], "--output", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
+def test_loading_new_drops_in_any_order_ends_like_one_full_load(spark, data_dirs):
+    drops = read_table(spark, data_dirs["awkward"], DROPPED_FILES)
+    staging, grown, built = Staging.scratch(spark), Warehouse.scratch(spark), Warehouse.scratch(spark)
+    for arriving in ("hash(drop_id) < 0", "true"):
+        log = import_drops(drops.where(arriving), staging)
+        with stopping_at(Change, "publish"), pytest.raises(Stop):
+            load_new_drops(staging, grown)
+        assert load_new_drops(staging, grown) == log.where("outcome = 'imported'").count()
+    assert load_new_drops(staging, grown) == 0
+
+    build_warehouse(staging.loads(), built)
+    for table in Warehouse.shown:
+        assert rows(grown.read(table).drop("id")) == rows(built.read(table).drop("id"))
+
+
 def test_the_manager_view_takes_any_related_title_and_follows_later_loads(spark):
     warehouse = Warehouse.scratch(spark).in_own_namespace()
     views.create_views(warehouse, related_title="chef's {mate}")

@@ -6,7 +6,7 @@ import pytest
 
 from tests import plain
 from tests.support import rows, settings
-from titlemill.functions.csv_text import csv_fields
+from titlemill.functions.csv_text import csv_fields, ends_inside_quotes
 from titlemill.plans.intake.large_delivery import delivery_summary, import_delivery
 from titlemill.plans.intake.staging import Staging
 from titlemill.sources.large_csv import read_in_splits, read_small_parts
@@ -32,6 +32,14 @@ def test_records_do_not_depend_on_where_the_splits_fall(spark, tmp_path, read):
         assert [row[1:] for row in sorted(found.collect())] == expected
 
 
+def test_a_quote_that_is_never_closed_does_not_pull_the_rest_of_its_file_into_one_row(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + 'chef,1,"two\nlines"\ncook,2,"stray\n' + "baker,3\n" * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        found = read_in_splits(spark, str(tmp_path), open_quote_bytes=100)
+        judged = found.selectExpr("record", ends_inside_quotes("record"))
+        assert rows(judged) == rows([('chef,1,"two\nlines"', False), ('cook,2,"stray', True)])
+
+
 @IN_SPLITS_OR_WHOLE
 def test_the_first_count_goes_by_part_and_line_and_a_delivery_is_imported_once(spark, tmp_path, whole_file_bytes):
     (tmp_path / "b.csv").write_text("pdl_count,title,,\n9,Chef,cook,baker\n,alone\n")

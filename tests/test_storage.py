@@ -1,5 +1,6 @@
 """Tables change together or not at all, and scratch space is shared and cleaned with care."""
 
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ import pytest
 
 from tests.support import frame, rows
 from titlemill.operators.grouping import summarise
+from titlemill.plans.warehouse.retention import unused_parts
 from titlemill.storage import tables as tables_module
 from titlemill.storage import workspace
 from titlemill.storage.tables import ConcurrentChangeError, Table, TableSet
@@ -99,3 +101,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_replaced_and_abandoned_parts_are_unused_and_only_after_a_while(spark):
+    tables, content = TableSet.scratch(spark), frame(spark, LEFT, [("a", 1)])
+    replaced = tables.replace({LEFT: content, RIGHT: content}).paths(RIGHT)
+    abandoned = tables.begin()
+    abandoned.write(replace={LEFT: content})
+    tables.replace({RIGHT: content})
+    still_running = tables.begin()
+    still_running.write(replace={LEFT: content})
+
+    assert unused_parts(tables).isEmpty()
+    assert {row.folder for row in unused_parts(tables, timedelta(0)).collect()} == {*replaced, *abandoned.paths(LEFT)}

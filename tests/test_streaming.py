@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.support import Stop, assert_same, rows, run_sql
 from titlemill.operators.constraints import orphans
+from titlemill.plans.warehouse import increments
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources import datasets
 from titlemill.sources.datasets import JOB_TITLES, RELATED_TITLES, STAGED_TITLES, stream_table
@@ -85,7 +86,7 @@ def test_a_stream_whose_checkpoint_is_lost_stops_rather_than_skipping_batches(sp
 
 @pytest.mark.parametrize("small_batch_rows", [0, 100])
 def test_children_wait_for_their_parent_and_a_late_load_corrects_it(spark, tmp_path, monkeypatch, small_batch_rows):
-    monkeypatch.setattr(warehouse, "SMALL_BATCH_ROWS", small_batch_rows)
+    monkeypatch.setattr(increments, "SMALL_BATCH_ROWS", small_batch_rows)
     target = Warehouse.scratch(spark)
     steps = [
         ((5, "chef", None, ["cook"]), [], []),

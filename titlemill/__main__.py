@@ -5,14 +5,19 @@ import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.plans.analysis import views
+from titlemill.plans.exports.formats import write_json_lines, write_text_dump
+from titlemill.plans.intake import health
 from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
 from titlemill.plans.intake.housekeeping import AGE_LIMIT
+from titlemill.plans.intake.large_delivery import import_delivery
 from titlemill.plans.intake.staging import Staging
+from titlemill.plans.warehouse.increments import load_new_drops
 from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
+from titlemill.plans.warehouse.retention import KEEP_VERSIONS_FOR, unused_parts
 from titlemill.plans.warehouse.startup import start_up
 from titlemill.streaming.watch import WATCH_INTERVAL, watch_folder
 
@@ -32,17 +37,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
             start_up(staging, warehouse, base_titles, given.reset)
         case "import":
             import_folder(given.folder, staging, _import_options(given)).groupBy("outcome").count().show()
+        case "import-parts":
+            _print(import_delivery(given.path, staging))
         case "watch":
-            watch_folder(given.folder, staging, _import_options(given), given.interval).awaitTermination()
+            carry_on = (lambda _: load_new_drops(staging, warehouse)) if given.load else None
+            watch_folder(given.folder, staging, _import_options(given), given.interval, carry_on).awaitTermination()
         case "stale":
-            old = lingering_files(given.folder, staging, given.older_than)
-            old.orderBy("age_hours", ascending=False).show(PRINTED_ROWS, truncate=False)
+            _print(lingering_files(given.folder, staging, given.older_than).orderBy("age_hours", ascending=False))
+        case "health":
+            _print(health.daily_feed_figures(staging.log()).orderBy("day", ascending=False))
+            _print(health.still_failing(staging.log()).orderBy("drop_id", ascending=False))
+        case "load" if given.new:
+            print(f"Loaded {load_new_drops(staging, warehouse)} new files.")
         case "load":
             load = append_new_titles if given.append else build_warehouse
             load(staging.loads(), warehouse)
         case "analyse":
             views.create_views(warehouse, related_title=given.related_title)
-            views.read_views(warehouse).show(PRINTED_ROWS, truncate=False)
+            _print(views.read_views(warehouse))
+        case "export":
+            export = write_text_dump if given.array_text else write_json_lines
+            export(staging.loads(), given.folder)
+        case "unused":
+            unused = unused_parts(staging, given.keep).union(unused_parts(warehouse, given.keep))
+            for folder, size_bytes in unused.toLocalIterator():
+                print(size_bytes, folder, sep="\t")
+
+
+def _print(report: DataFrame) -> None:
+    report.show(PRINTED_ROWS, truncate=False)
 
 
 def _import_options(given: argparse.Namespace) -> ImportOptions:
@@ -69,16 +92,31 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--replace", action="store_true", help="let a file's new version replace its old rows")
         command.add_argument("--archive", action="store_true", help="keep a compressed copy of each file")
     watch.add_argument("--interval", **seconds, default=WATCH_INTERVAL, help="the time between two looks")
+    watch.add_argument("--load", action="store_true", help="carry each import on into the warehouse")
+
+    parts = commands.add_parser("import-parts", help="import a folder of CSV parts as one delivery")
+    parts.add_argument("path")
+
+    commands.add_parser("health", help="print the feeds' latest days and the files that still fail")
 
     stale = commands.add_parser("stale", help="print the oldest files that still lie in a landing folder")
     stale.add_argument("folder")
     stale.add_argument("--older-than", **seconds, default=AGE_LIMIT)
 
     load = commands.add_parser("load", help="build the warehouse from all that is staged")
-    load.add_argument("--append", action="store_true", help="keep its rows and add only new titles")
+    partly = load.add_mutually_exclusive_group()
+    partly.add_argument("--append", action="store_true", help="keep its rows and add only new titles")
+    partly.add_argument("--new", action="store_true", help="add the titles and pairs of the newly imported files")
 
     analyse = commands.add_parser("analyse", help="create the analysis views and print them")
     analyse.add_argument("--related-title", default=views.MANAGER, help="the title that manager_titles is about")
+
+    export = commands.add_parser("export", help="write all that is staged to a new folder, as JSON lines")
+    export.add_argument("folder")
+    export.add_argument("--array-text", action="store_true", help="write Parquet in the older, all-text form")
+
+    unused = commands.add_parser("unused", help="print the folders that only old table versions need")
+    unused.add_argument("--keep", **seconds, default=KEEP_VERSIONS_FOR, help="how long old versions stay readable")
     return parser
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.plans.intake import housekeeping, importer, profiles, raw, resume
+from titlemill.plans.intake import health, housekeeping, importer, profiles, raw, resume
 from titlemill.plans.intake.staging import Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_drops, read_table, table_path
+from titlemill.sources.drops import inspect_drops
 from titlemill.storage.tables import TableSet
 
 # What some suppliers send beside the title, and the import leaves out.
@@ -137,6 +138,24 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return housekeeping.resent_drops(read_table(spark, data_dir, DROPPED_FILES))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each supplier from day to day, so that one who falls silent or sends faulty files stands out.
+
+    One row per feed and UTC day with CSV files: how many were ``imported``, ``empty`` or ``failed``, their
+    records, and the ``silent_days`` before.
+    """
+    return health.daily_feed_figures(inspect_drops(read_drops(spark, data_dir)))
+
+
+def unrecovered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files to ask for again: those that failed and that no newer version has made good.
+
+    One row per path, with the fault of its newest drop, its ``failures``, and whether it was
+    ``ever_imported``.
+    """
+    return health.still_failing(inspect_drops(read_drops(spark, data_dir)))
+
+
 def stale_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the files that are more than a day old and still not dealt with, for an alert to pick up.
 

@@ -190,6 +190,10 @@ class TableSet:
         """The newest published version. Tables that are read from one snapshot agree."""
         return Snapshot(self, **self._newest_listing())
 
+    def snapshot(self, listing: str) -> Snapshot:
+        """The version that a listing in this folder, such as ``versions/000000000003.json``, describes."""
+        return Snapshot(self, **json.loads(files.read_text(self.spark, f"{self.folder}/{listing}")))
+
     def read(self, table: Table) -> DataFrame:
         """The published rows of one table."""
         return self.current().read(table)
