@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.support import frame, rows, run_sql
 from titlemill.plans.cleaning import queries as cleaning
@@ -147,7 +148,7 @@ def test_every_title_gets_one_of_a_few_categories(spark, data_dirs, dataset):
     assert all(0 <= row.category <= categories.CATEGORIES and row.label for row in found)
 
 
-def test_categories_recover_planted_trades_even_for_titles_known_only_by_their_lists(spark):
+def test_categories_recover_planted_trades_even_for_titles_known_only_by_their_lists(spark, tmp_path):
     trades = [("kitchen", "chef", "cook"), ("software", "developer", "tester"), ("ward", "nurse", "surgeon")]
     groups = [
         [f"{grade} {field} {role}" for grade in ("senior", "junior", "lead") for role in roles] + [f"lead {n}"]
@@ -156,6 +157,11 @@ def test_categories_recover_planted_trades_even_for_titles_known_only_by_their_l
     parents = frame(spark, JOB_TITLES, [(title, 1) for group in groups for title in group])
     children = frame(spark, RELATED_TITLES, [(n, group[-1], group[0]) for n, group in enumerate(groups)])
     members = defaultdict(list)
-    for row in categories.categorise(parents, children, categories=3).collect():
+    model, assigned = categories.learn_categories(parents, children, categories=3)
+    for row in assigned.collect():
         members[row.category].append(row.job_title)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups))
+
+    model.save(str(tmp_path / "model"))
+    saved = PipelineModel.load(str(tmp_path / "model"))
+    assert rows(categories.assign_categories(parents, children, saved)) == rows(assigned)

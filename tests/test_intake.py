@@ -77,10 +77,13 @@ def test_files_too_large_for_a_row_are_imported_as_large_deliveries(spark, tmp_p
     deliver(tmp_path / "small.csv", HEADER + "a,1,x\n")
     deliver(tmp_path / "large [1]+%41.csv", HEADER + 'b,2,"y\nz"\n' * 50)
     deliver(tmp_path / "large and cut.csv", HEADER + "c,3,x\n" * 50 + 'c,"')
-    staging, options = Staging.scratch(spark), ImportOptions(whole_file_bytes=100)
+    staging, options = Staging.scratch(spark).in_own_namespace(), ImportOptions(whole_file_bytes=100)
     log = import_folder(str(tmp_path), staging, options)
     assert rows(log.select("outcome", "records_read")) == rows([("imported", 1), ("imported", 50), ("failed", 0)])
     assert rows(staging.loads().drop("load_id")) == rows([("a", 1, ["x"]), ("b", 2, []), ("b", None, ["y\nz"])])
+    ((_, view, _),) = spark.sql(f"SHOW VIEWS IN {staging.namespace} LIKE 'feed_large*'").collect()
+    for feed in (staging.table("large_[1]+%41"), spark.table(f"{staging.namespace}.{view}")):
+        assert rows(feed.select("pdl_count", "top_related_titles")) == rows([(2, []), (None, ["y\nz"])])
     assert import_folder(str(tmp_path), staging, options).isEmpty()
 
 

@@ -76,6 +76,18 @@ def test_steps_along_one_way_chains_two_way_chains_and_a_tangle(spark, monkeypat
     assert dict(found.collect()) == distances(0, reverse(links))
 
 
+@pytest.mark.parametrize(("length", "block_links"), [(3000, 10_000), (14, 12)])
+def test_steps_along_a_braid_that_offers_a_choice_at_every_node(spark, monkeypatch, length, block_links):
+    monkeypatch.setattr(paths, "PLAIN_PASSES", 1)
+    monkeypatch.setattr(paths, "BLOCK_LINKS", block_links)
+    nodes = [0, *random.Random(6).sample(range(100, 100 + length), length)]
+    braid = {(nodes[n + step], nodes[n]) for step in (1, 2) for n in range(length - 1)}
+    links = braid | random_links(6, 8, seed=6) | {(nodes[9], 1)}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        found = paths.steps_to(spark.range(1), as_frame(spark, links))
+        assert dict(found.collect()) == distances(0, reverse(links))
+
+
 def test_page_rank_with_the_links_of_hubs_cut_into_slices(spark, monkeypatch):
     monkeypatch.setattr(propagation, "SLICE_LINKS", 5)
     links = random_links(40, 50, seed=3) | {(0, n) for n in range(1, 35)}

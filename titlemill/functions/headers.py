@@ -49,5 +49,5 @@ def column_roles(header: str) -> list[str]:
 
 def staging_table_name(file_path: str) -> str:
     """The staging table of a file: its name up to the first dot, trimmed, spaces made ``_``."""
-    stem = f"substring_index({file_path}, '.', 1)"
+    stem = f"substring_index(substring_index({file_path}, '/', -1), '.', 1)"
     return f"replace({trimmed(stem)}, ' ', '_')"

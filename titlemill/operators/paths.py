@@ -1,7 +1,14 @@
 """Follow links of any length, in far fewer passes than the longest chain has steps."""
 
+import heapq
+from collections import defaultdict
+from functools import partial
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from titlemill.operators.components import connected_components
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
 from titlemill.storage.tables import Table, TableSet
@@ -9,6 +16,10 @@ from titlemill.storage.workspace import discard, materialise, materialise_measur
 
 # In one pass, a node takes over the progress of this many nodes ahead of it.
 _JUMPS = 4
+# A search that is still going after this many passes is in the long, narrow parts of the graph.
+PLAIN_PASSES = 12
+# From then on it works through blocks of at most this many links, each in one task.
+BLOCK_LINKS = 250_000
 
 _DISTANCES = Table("distances", {"node": "bigint", "hops": "bigint"})
 
@@ -43,25 +54,64 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
     """The fewest ``hops`` along distinct, directed links from each ``node`` that can reach a goal.
 
     Distances spread back from the goals until none falls, and pass a whole chain in one step. A
-    pass writes, and follows up, only the distances that it has lowered.
+    pass writes, and follows up, only the distances that it has lowered. Braided chains offer a
+    choice at every step, so a search that drags on goes over to passing whole blocks of links.
     """
     long_links = materialise(_past_chains(links, goals))
+    offers_from = partial(_offers_over_one_link, long_links)
     found = TableSet.scratch(links.sparkSession).begin()
     lowered = goals.toDF("node").selectExpr("node", "0L AS hops")
-    while True:
-        lowered, seen = measured(lowered, nodes="count(*)")
+    for passes in count():
+        lowered, seen = measured(lowered, nearest="min(hops)")
         found.write(append={_DISTANCES: lowered})
-        known = found.read(_DISTANCES)
-        if not seen.get["nodes"]:
+        known, nearest = found.read(_DISTANCES), seen.get.get("nearest")
+        if nearest is None:
             return summarise(known, by="node", hops="min(hops)")
-        arriving = long_links.join(found.written(_DISTANCES).toDF("target", "hops"), "target")
-        offers = arriving.selectExpr("source AS node", "hops + length AS offer")
+        if passes == PLAIN_PASSES:
+            settled = known.where(f"hops <= {nearest}").select("node")
+            offers_from = partial(_offers_through_blocks, materialise(_in_blocks(long_links, settled)))
+        offers = offers_from(found.written(_DISTANCES).toDF("target", "hops"))
         compared = summarise(
             offers.unionByName(known, allowMissingColumns=True), by="node", offer="min(offer)", hops="min(hops)"
         )
         lowered = compared.where("hops IS NULL OR offer < hops").selectExpr("node", "offer AS hops")
 
 
+def _offers_over_one_link(links: DataFrame, reached: DataFrame) -> DataFrame:
+    return links.join(reached, "target").selectExpr("source AS node", "hops + length AS offer")
+
+
+def _offers_through_blocks(blocks: DataFrame, reached: DataFrame) -> DataFrame:
+    """The shortest distances within each ``block`` that has a link to one of the reached nodes."""
+
+    def search(block: pa.Table) -> pa.Table:
+        links_into, queue, best = defaultdict(list), [], {}
+        for link in block.to_pylist():
+            links_into[link["target"]].append(link)
+            if link["hops"] is not None:
+                heapq.heappush(queue, (link["hops"] + link["length"], link["source"]))
+        while queue:
+            hops, node = heapq.heappop(queue)
+            if node not in best:
+                best[node] = hops
+                for link in links_into[node]:
+                    heapq.heappush(queue, (hops + link["length"], link["source"]))
+        return pa.table({"node": list(best), "offer": list(best.values())})
+
+    touched = blocks.join(reached, "target").select("block").distinct()
+    seeded = join_per_key(blocks, touched, "block").join(reached, "target", "left")
+    return seeded.groupBy("block").applyInArrow(search, "node bigint, offer bigint")
+
+
+def _in_blocks(links: DataFrame, settled: DataFrame) -> DataFrame:
+    """The links out of unsettled nodes, cut into blocks such that connected ones mostly stay together."""
+    remote = links.join(settled.toDF("source"), "source", "left_anti")
+    among_remote = materialise(remote.join(settled.toDF("target"), "target", "left_anti"))
+    placed = remote.join(connected_components(among_remote).toDF("source", "region"), "source", "left")
+    block = f"monotonically_increasing_id() div {BLOCK_LINKS} AS block"
+    return placed.orderBy("region", "source", "target").selectExpr(*links.columns, block)
+
+
 def _past_chains(links: DataFrame, goals: DataFrame) -> DataFrame:
     """Every link, extended to its ``length`` for as long as it leads to no goal and to no choice.
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.arrays import grouped, let
 from titlemill.functions.csv_text import csv_fields
-from titlemill.functions.headers import ROLES, staging_table_name
+from titlemill.functions.headers import ROLES
 from titlemill.operators.grouping import summarise
 from titlemill.operators.merge import merge_titles
 from titlemill.operators.skew import join_per_key
-from titlemill.plans.intake.staging import IMPORT_LOG, RECEIPTS, STAGED_ROWS, VOID_DROPS, Staging, feed_key
+from titlemill.plans.intake.staging import DESTINATION, IMPORT_LOG, RECEIPTS, STAGED_ROWS, VOID_DROPS, Staging
 from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, RECORD_COUNT, RECORD_LIST, RECORD_TITLE, inspect_drops
 from titlemill.storage.tables import Change, Snapshot
 from titlemill.storage.workspace import measured
@@ -32,7 +32,6 @@ _MERGED_TITLES = grouped(
     )""",
 )
 _RECEIPT = "struct(modified_at, size_bytes, outcome, records_read, size(titles), message)"
-_DESTINATION = (f"{staging_table_name('file_path')} AS table_name", f"{feed_key('table_name')} AS feed")
 
 
 def import_drops(drops: DataFrame, staging: Staging) -> DataFrame:
@@ -104,7 +103,7 @@ def staged_rows(drops: DataFrame) -> DataFrame:
     A drop arrives in one row, so its titles are merged within that row and nothing is shuffled.
     """
     merged = inspect_drops(drops).selectExpr("*", f"IF(records_read > 0, {_MERGED_TITLES}, array()) AS titles")
-    described = merged.selectExpr("*", f"{_RECEIPT} AS receipt", *_DESTINATION)
+    described = merged.selectExpr("*", f"{_RECEIPT} AS receipt", *DESTINATION)
     return described.selectExpr("*", "explode(array_append(titles, NULL)) AS staged").selectExpr(
         "drop_id",
         "file_path",
@@ -125,7 +124,7 @@ def _stage_long_drops(drops: DataFrame, change: Change) -> DataFrame:
     records = judged.selectExpr(*drop, *ROLES, f"posexplode({_RECORDS_READ}) AS (record_no, record)")
     cut = records.repartition("drop_id", "record_no").selectExpr("*", f"{csv_fields('record')} AS fields")
     merged = merge_titles(cut.selectExpr("*", *CLEANED_CELLS), within=drop, order="record_no")
-    change.write(append={STAGED_ROWS: merged.selectExpr("*", "NULL AS receipt", *_DESTINATION)})
+    change.write(append={STAGED_ROWS: merged.selectExpr("*", "NULL AS receipt", *DESTINATION)})
 
     titles = summarise(change.written(STAGED_ROWS), by="drop_id", titles_staged="count(*)")
     return IMPORT_LOG.conform(judged.join(titles, "drop_id", "left").fillna({"titles_staged": 0}))

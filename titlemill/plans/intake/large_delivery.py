@@ -7,7 +7,14 @@ from titlemill.functions.quoting import sql_text
 from titlemill.operators.grouping import first_value, summarise
 from titlemill.operators.ids import highest_id
 from titlemill.plans.intake.importer import write_log
-from titlemill.plans.intake.staging import DELIVERY_PAIRS, DELIVERY_TITLES, IMPORT_LOG, VOID_DROPS, Staging
+from titlemill.plans.intake.staging import (
+    DELIVERY_PAIRS,
+    DELIVERY_TITLES,
+    IMPORT_LOG,
+    LARGE_DELIVERIES,
+    VOID_DROPS,
+    Staging,
+)
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import CLEANED_CELLS, LACKING_COLUMN, OPEN_QUOTE, TOO_WIDE
 from titlemill.sources.landing import read_folder
@@ -66,7 +73,8 @@ def stage_deliveries(deliveries: DataFrame, records: DataFrame, change: Change)
     titles = summarise(lines, by=["drop_id", "title"], pdl_count=first_count, records="count(*)", fault="min(fault)")
     # With a plain explode, Spark would first test each list for emptiness and so clean it twice.
     cells = lines.selectExpr("drop_id", "title", "explode_outer(related) AS related_title")
-    change.write(append={DELIVERY_TITLES: titles, DELIVERY_PAIRS: cells.where("related_title IS NOT NULL").distinct()})
+    pairs = cells.where("related_title IS NOT NULL").distinct()
+    change.write(append={DELIVERY_PAIRS: pairs, DELIVERY_TITLES: titles, LARGE_DELIVERIES: deliveries})
 
     if write_log(_log_rows(deliveries, change.written(DELIVERY_TITLES)), change):
         change.write(append={VOID_DROPS: change.written(IMPORT_LOG).where("outcome = 'failed'")})

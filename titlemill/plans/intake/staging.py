@@ -37,6 +37,7 @@ STAGED_ROWS = Table(
 RECEIPTS = "drop-receipts"
 
 # Large deliveries are staged without lists, because one title's list may not fit in a row.
+LARGE_DELIVERIES = Table("large_deliveries", {"drop_id": "bigint", "file_path": "string"})
 DELIVERY_TITLES = Table(
     "delivery_titles",
     {"drop_id": "bigint", "title": "string", "pdl_count": "int", "records": "bigint", "fault": "string"},
@@ -46,11 +47,21 @@ DELIVERY_PAIRS = Table("delivery_pairs", {"drop_id": "bigint", "title": "string"
 # Drops whose rows do not count: a newer version has replaced them, or they are faulty large deliveries.
 VOID_DROPS = Table("void_drops", {"drop_id": "bigint"})
 
-_FEED_VIEW = """
-    CREATE VIEW IF NOT EXISTS {view} AS
-    SELECT drop_id, file_path, title, pdl_count, top_related_titles
-    FROM {namespace}.staged_rows ANTI JOIN {namespace}.void_drops USING (drop_id)
-    WHERE table_name = {table_name} AND title IS NOT NULL
+_FEED_VIEW = f"""
+    CREATE VIEW IF NOT EXISTS {{view}} AS
+    WITH large AS (
+        SELECT drop_id, title, pdl_count, array() AS top_related_titles FROM {{namespace}}.delivery_titles
+        UNION ALL SELECT drop_id, title, NULL, array(related_title) FROM {{namespace}}.delivery_pairs
+    )
+    SELECT * FROM (
+        SELECT drop_id, file_path, title, pdl_count, top_related_titles
+        FROM {{namespace}}.staged_rows
+        WHERE table_name = {{table_name}} AND title IS NOT NULL
+        UNION ALL
+        SELECT drop_id, file_path, title, pdl_count, top_related_titles
+        FROM large JOIN {{namespace}}.large_deliveries USING (drop_id)
+        WHERE {staging_table_name("file_path")} = {{table_name}}
+    ) ANTI JOIN {{namespace}}.void_drops USING (drop_id)
 """
 
 
@@ -61,17 +72,24 @@ def feed_key(table_name: str) -> str:
     return f"IF({readable} = {table_name} AND {table_name} != '', {table_name}, {told_apart})"
 
 
+# Where the rows of a ``file_path`` go.
+DESTINATION = (f"{staging_table_name('file_path')} AS table_name", f"{feed_key('table_name')} AS feed")
+
+
 class Staging(TableSet):
     """A staging area in a folder. Rows and log are published together, so they always agree."""
 
-    shown = (STAGED_ROWS, DELIVERY_TITLES, DELIVERY_PAIRS, VOID_DROPS, IMPORT_LOG)
+    shown = (STAGED_ROWS, LARGE_DELIVERIES, DELIVERY_TITLES, DELIVERY_PAIRS, VOID_DROPS, IMPORT_LOG)
 
     def rows(self) -> DataFrame:
-        """The rows of all staging tables."""
+        """The rows of all staging tables: one per drop and title.
+
+        Only a title of a large delivery has several: one with its count, and one per related title.
+        """
         return _titles(self.current()).drop("feed")
 
     def table(self, name: str) -> DataFrame:
-        """The rows of one staging table. Only its partition is read."""
+        """The rows of one staging table. The partitions of other feeds are not read."""
         wanted = f"feed = {feed_key(sql_text(name))} AND table_name = {sql_text(name)}"
         return _titles(self.current()).where(wanted).drop("feed")
 
@@ -82,16 +100,10 @@ class Staging(TableSet):
     def loads(self) -> DataFrame:
         """Everything staged, in the form that the warehouse jobs take. Each drop is a load.
 
-        A title of a large delivery has one row with its count and one per related title, which
-        suits the jobs that merge a title's rows: ``build_warehouse`` and ``append_new_titles``.
+        Large deliveries suit the jobs that merge a title's rows: ``build_warehouse``,
+        ``append_new_titles`` and ``load_new_drops``.
         """
-        snapshot = self.current()
-        whole = _titles(snapshot).selectExpr("drop_id AS load_id", "title", "pdl_count", "top_related_titles")
-        if not snapshot.paths(DELIVERY_TITLES):
-            return whole
-        counts = _in_force(snapshot, DELIVERY_TITLES).selectExpr("drop_id", "title", "pdl_count", "array()")
-        pairs = _in_force(snapshot, DELIVERY_PAIRS).selectExpr("drop_id", "title", "NULL", "array(related_title)")
-        return whole.union(counts).union(pairs)
+        return self.rows().selectExpr("drop_id AS load_id", "title", "pdl_count", "top_related_titles")
 
     def show_feeds(self, log: DataFrame) -> None:
         """Give each staging table that these log rows name a view ``feed_<name>`` in the namespace."""
@@ -102,8 +114,14 @@ class Staging(TableSet):
 
 
 def _titles(snapshot: Snapshot) -> DataFrame:
-    return _in_force(snapshot, STAGED_ROWS).where(f"feed != '{RECEIPTS}'").drop("receipt")
+    rows = snapshot.read(STAGED_ROWS).where(f"feed != '{RECEIPTS}'").drop("receipt")
+    if snapshot.paths(DELIVERY_TITLES):
+        rows = rows.unionByName(_large_deliveries(snapshot))
+    return snapshot.not_in(VOID_DROPS, rows, "drop_id")
 
 
-def _in_force(snapshot: Snapshot, table: Table) -> DataFrame:
-    return snapshot.not_in(VOID_DROPS, snapshot.read(table), "drop_id")
+def _large_deliveries(snapshot: Snapshot) -> DataFrame:
+    counts = snapshot.read(DELIVERY_TITLES).selectExpr("drop_id", "title", "pdl_count", "array() AS top_related_titles")
+    pairs = snapshot.read(DELIVERY_PAIRS).selectExpr("drop_id", "title", "NULL", "array(related_title)")
+    sources = snapshot.read(LARGE_DELIVERIES).selectExpr("*", *DESTINATION)
+    return counts.union(pairs).join(sources, "drop_id")

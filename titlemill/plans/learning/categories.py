@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
@@ -24,27 +25,44 @@ VOCABULARY = 256
 OTHER = "other"
 
 
-def categorise(
+def learn_categories(
     job_titles: DataFrame, related_titles: DataFrame, categories: int = CATEGORIES, seed: int = 7
-) -> DataFrame:
-    """Every job title with its ``category``, counted from 1, and the category's most telling words.
+) -> tuple[PipelineModel | None, DataFrame]:
+    """A model, or ``None`` if no title has a telling word, and the titles as it assigns them.
 
-    Category 0, ``other``, holds ``no data`` and the titles in and around which there is no common
-    word. Only the vocabulary and the centres, both of fixed size, leave the executors.
+    Only the vocabulary and the centres, both of fixed size, leave the executors. Learning again
+    gives other categories; to keep them, save the model and use ``assign_categories``.
     """
-    titles = real_titles(job_titles)
-    weights = _word_weights(titles)
+    weights = _word_weights(real_titles(job_titles))
     if not weights:
-        return job_titles.selectExpr("job_title", "0 AS category", f"'{OTHER}' AS label")
+        return None, job_titles.selectExpr("job_title", "0 AS category", f"'{OTHER}' AS label")
+
+    bags = materialise(_word_bags(real_titles(job_titles), related_titles, list(weights)))
+    stages = [
+        word_counter(list(weights)),
+        ElementwiseProduct(scalingVec=list(weights.values()), inputCol="word_counts", outputCol="features"),
+        KMeans(k=categories, seed=seed, maxIter=15, tol=0.001, distanceMeasure="cosine"),
+    ]
+    model = Pipeline(stages=stages).fit(bags)
+    return model, _labelled(job_titles, bags, model)
+
+
+def assign_categories(job_titles: DataFrame, related_titles: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every job title with its ``category``, counted from 1, and the category's most telling words.
 
-    vectors = _word_vectors(materialise(_word_bags(titles, related_titles, list(weights))), weights)
-    model = KMeans(k=categories, seed=seed, maxIter=15, tol=0.001, distanceMeasure="cosine").fit(vectors)
-    vocabulary = list(weights)
+    Category 0, ``other``, holds ``no data`` and the titles in and around which there is no common word.
+    """
+    bags = _word_bags(real_titles(job_titles), related_titles, model.stages[0].vocabulary)
+    return _labelled(job_titles, bags, model)
+
+
+def _labelled(job_titles: DataFrame, bags: DataFrame, model: PipelineModel) -> DataFrame:
+    vocabulary = model.stages[0].vocabulary
     labels = [
         ", ".join(vocabulary[i] for i in (-centre).argsort(kind="stable")[:3] if centre[i] > 0)
-        for centre in model.clusterCenters()
+        for centre in model.stages[-1].clusterCenters()
     ]
-    assigned = model.transform(vectors).select("job_title", "prediction")
+    assigned = model.transform(bags).select("job_title", "prediction")
     return job_titles.join(assigned, "job_title", "left").selectExpr(
         "job_title",
         "coalesce(prediction + 1, 0) AS category",
@@ -72,8 +90,3 @@ def _word_bags(titles: DataFrame, related_titles: DataFrame, vocabulary: list[st
         words="concat(collect_set(IF(own, word, NULL)), collect_set(IF(own, NULL, word)))",
         is_title="bool_or(own)",
     ).where("is_title AND size(words) > 0")
-
-
-def _word_vectors(bags: DataFrame, weights: dict[str, float]) -> DataFrame:
-    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="word_counts", outputCol="features")
-    return weigher.transform(word_counter(list(weights)).transform(bags))

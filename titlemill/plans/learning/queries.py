@@ -33,4 +33,5 @@ def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     telling words.
     """
     job_titles, related_titles = read_warehouse(spark, data_dir)
-    return categories.categorise(job_titles, on_all_cores(related_titles, "id"))
+    _, assigned = categories.learn_categories(job_titles, on_all_cores(related_titles, "id"))
+    return assigned
