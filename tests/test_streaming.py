@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import Stop, assert_same, rows, run_sql
+from tests.support import Stop, assert_same, rows, run_sql, settings
 from titlemill.operators.constraints import orphans
 from titlemill.plans.warehouse import increments
 from titlemill.plans.warehouse.model import Warehouse
@@ -15,6 +15,7 @@ from titlemill.sources import datasets
 from titlemill.sources.datasets import JOB_TITLES, RELATED_TITLES, STAGED_TITLES, stream_table
 from titlemill.sql_specs import spec_sql
 from titlemill.streaming import attempts, deliveries, queries, runner, volume, warehouse, watch
+from titlemill.streaming.repeats import first_per_key
 
 STREAMS = [
     queries.watch_folder_import,
@@ -75,6 +76,13 @@ def test_batches_and_crashes_do_not_change_the_result(crashed, in_three_files, q
     assert_same(crashed[query].result(), run_sql(spec_sql(query), in_three_files))
 
 
+def test_repeats_are_dropped_wherever_they_fall_within_a_task(spark):
+    keys = [0 if n % 3 else n % 40 for n in range(300)]
+    arriving = spark.createDataFrame([(key, [f"row {key}"]) for key in keys], "key int, content array<string>")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert rows(first_per_key(arriving, "key")) == rows([(key, [f"row {key}"]) for key in set(keys)])
+
+
 def test_a_stream_whose_checkpoint_is_lost_stops_rather_than_skipping_batches(spark, in_three_files):
     target = Warehouse.scratch(spark)
     change = target.begin()

@@ -17,7 +17,8 @@ from titlemill.operators.grouping import summarise
 from titlemill.plans.cleaning.lines import cleaned
 from titlemill.sources.datasets import JOB_TITLES, LINE_KEY
 from titlemill.storage.tables import Change, Table, TableSet
-from titlemill.streaming.runner import first_sightings, start_job
+from titlemill.streaming.repeats import distinct_rows, first_per_key
+from titlemill.streaming.runner import start_job
 
 
 def _newest_count(rows: DataFrame) -> DataFrame:
@@ -53,8 +54,7 @@ LIVE_COUNTS = Table(
 )
 
 DISTINCT_ROWS = Table(
-    "distinct_rows",
-    {"row_id": "string", "title": "string", "pdl_count": "int", "related": "array<string>", "first_seen": "timestamp"},
+    "distinct_rows", {"row_id": "string", "title": "string", "pdl_count": "int", "related": "array<string>"}
 )
 
 NEW_TITLES = Table(
@@ -79,7 +79,7 @@ def merge_titles(title_rows: DataFrame, tables: TableSet, interval: timedelta |
     stated = cleaned(title_rows).selectExpr("*", "explode(array_append(related, NULL)) AS related_title")
     of_line = (f"IF(related_title IS NULL, {name}, NULL) AS {name}" for name in (*LINE_KEY, "pdl_count"))
     facts = stated.selectExpr("title", "related_title", *of_line)
-    gains = first_sightings(facts, facts.columns).selectExpr(
+    gains = distinct_rows(facts).selectExpr(
         "title",
         "pdl_count",
         "int(related_title IS NULL) AS lines",
@@ -110,9 +110,9 @@ def upsert_counts(title_rows: DataFrame, tables: TableSet, interval: timedelta |
 def drop_repeated_rows(title_rows: DataFrame, tables: TableSet, interval: timedelta | None = None) -> StreamingQuery:
     """Append each cleaned row to ``DISTINCT_ROWS`` once, knowing repeats by a hash of their data."""
     digest = row_hash("concat(array(title, string(pdl_count)), related)")
-    digested = cleaned(title_rows).selectExpr("*", f"{digest} AS digest")
-    rows = digested.selectExpr(f"{as_uuid('digest')} AS row_id", "title", "pdl_count", "related")
-    return _append_to(DISTINCT_ROWS, first_sightings(rows, ["row_id"]), tables, interval)
+    rows = cleaned(title_rows).selectExpr(f"{digest} AS digest", "title", "pdl_count", "related")
+    new = first_per_key(rows, "digest").selectExpr("*", f"{as_uuid('digest')} AS row_id")
+    return _append_to(DISTINCT_ROWS, new, tables, interval)
 
 
 def track_new_titles(

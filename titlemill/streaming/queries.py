@@ -69,7 +69,7 @@ def stream_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = TableSet.scratch(spark)
     deliveries.drop_repeated_rows(stream_lines(spark, data_dir), tables).awaitTermination()
-    return tables.read(deliveries.DISTINCT_ROWS).drop("related", "first_seen")
+    return tables.read(deliveries.DISTINCT_ROWS).drop("related")
 
 
 def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
