@@ -148,6 +148,14 @@ def test_every_title_gets_one_of_a_few_categories(spark, data_dirs, dataset):
     assert all(0 <= row.category <= categories.CATEGORIES and row.label for row in found)
 
 
+def test_words_beyond_the_vocabulary_still_move_the_estimate(spark, monkeypatch):
+    monkeypatch.setattr(counts, "VOCABULARY", 1)
+    known = [(f"{trade} {n}", count) for trade, count in (("cook", 9000), ("diver", 9)) for n in range(20)]
+    model = counts.fit_count_model(spark.createDataFrame(known, "title string, pdl_count int"))
+    found = dict(model.estimate(spark.createDataFrame([("head cook",), ("head diver",)], "title string")).collect())
+    assert found["head cook"] > 10 * found["head diver"]
+
+
 def test_categories_recover_planted_trades_even_for_titles_known_only_by_their_lists(spark, tmp_path):
     trades = [("kitchen", "chef", "cook"), ("software", "developer", "tester"), ("ward", "nurse", "surgeon")]
     groups = [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from titlemill.functions.quoting import sql_text
 from titlemill.functions.text import words
 from titlemill.operators.grouping import summarise
-from titlemill.plans.learning.vocabulary import common_words, word_counter
+from titlemill.plans.learning.vocabulary import common_words, is_among, word_counter
 from titlemill.plans.network.graph import real_titles
 from titlemill.storage.workspace import materialise
 
@@ -72,7 +72,7 @@ def _labelled(job_titles: DataFrame, bags: DataFrame, model: PipelineModel) -> D
 
 def _word_weights(titles: DataFrame) -> dict[str, float]:
     """The most common occupational words, each weighted by how rare it is among them."""
-    is_telling = f"word >= 'a' AND word NOT IN ({', '.join(map(sql_text, GRADE_WORDS))})"
+    is_telling = f"word >= 'a' AND NOT {is_among('word', GRADE_WORDS)}"
     common = common_words(titles.selectExpr(f"{words('job_title')} AS words"), VOCABULARY, is_telling)
     total = sum(common.values())
     return {word: math.log(1 + total / count) for word, count in common.items()}
@@ -83,7 +83,7 @@ def _word_bags(titles: DataFrame, related_titles: DataFrame, vocabulary: list[st
     texts = titles.selectExpr("job_title", "job_title AS text", "true AS own").union(
         related_titles.selectExpr("job_title", "related_title", "false")
     )
-    known = f"filter({words('text')}, word -> word IN ({', '.join(map(sql_text, vocabulary))}))"
+    known = f"filter({words('text')}, word -> {is_among('word', vocabulary)})"
     return summarise(
         texts.selectExpr("job_title", "own", f"explode_outer({known}) AS word"),
         by="job_title",

@@ -1,7 +1,8 @@
 """Estimate how many profiles carry a title from its words.
 
 Words act as factors: ``chief`` makes a title rarer by about the same ratio in every trade. So the
-model is a ridge regression of the logarithm of the count on the title's words and their number.
+model is a ridge regression of the logarithm of the count on the title's common words and its length.
+The rare words, whose number grows with the data, each explain a share of what that leaves over.
 """
 
 from dataclasses import dataclass
@@ -11,38 +12,51 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from titlemill.functions.identity import in_hash_share
+from titlemill.functions.quoting import sql_name
 from titlemill.functions.text import words
-from titlemill.plans.learning.vocabulary import common_words, word_counter
+from titlemill.operators.grouping import summarise
+from titlemill.operators.skew import join_per_key
+from titlemill.plans.learning.vocabulary import common_words, is_among, word_counter
 from titlemill.plans.warehouse.loads import first_counts
 
 # With a vocabulary of fixed size, the regression is solved from a single pass over the titles.
 VOCABULARY = 512
 RIDGE = 0.001
+# A rare word's effect is shrunk as if it had also been seen in this many titles without any.
+PRIOR_TITLES = 1
 HELD_OUT_SIXTEENTHS = 4
 
 
 @dataclass(frozen=True)
 class CountModel:
-    """A fitted model. If there was nothing to learn from, it has no stages and estimates 0."""
+    """The regression, and a table of each rare ``word``'s ``effect``. Without them, it estimates 0."""
 
-    stages: PipelineModel | None
+    regression: PipelineModel | None = None
+    rare_words: DataFrame | None = None
 
     def estimate(self, titles: DataFrame) -> DataFrame:
-        """Add ``estimate`` to rows with a ``title``. It lies within the range of a valid count."""
-        if self.stages is None:
+        """Add ``estimate`` to distinct rows with a ``title``. It lies within the range of a valid count."""
+        if self.regression is None:
             return titles.selectExpr("*", "0D AS estimate")
-        estimate = f"least(expm1(greatest(prediction, 0)), {2**31 - 1}) AS estimate"
-        return self.stages.transform(_with_words(titles)).selectExpr(*titles.columns, estimate)
+        logarithm = "max(prediction) + coalesce(sum(effect), 0)"
+        return summarise(
+            join_per_key(_per_rare_word(titles, self.regression), self.rare_words, "word", "left"),
+            by=[sql_name(name) for name in titles.columns],
+            estimate=f"least(expm1(greatest({logarithm}, 0)), {2**31 - 1})",
+        )
 
 
 def fit_count_model(counted: DataFrame) -> CountModel:
     """Learn from rows of ``title`` and a ``pdl_count`` that is not negative."""
-    examples = _with_words(counted).selectExpr("words", "log1p(pdl_count) AS label")
-    vocabulary = list(common_words(examples, VOCABULARY))
+    examples = counted.selectExpr("title", "log1p(pdl_count) AS label")
+    vocabulary = list(common_words(_with_words(examples), VOCABULARY))
     if not vocabulary:
-        return CountModel(None)
-    regression = LinearRegression(featuresCol="word_counts", solver="normal", regParam=RIDGE, standardization=False)
-    return CountModel(Pipeline(stages=[word_counter(vocabulary), regression]).fit(examples))
+        return CountModel()
+    ridge = LinearRegression(featuresCol="word_counts", solver="normal", regParam=RIDGE, standardization=False)
+    regression = Pipeline(stages=[word_counter(vocabulary), ridge]).fit(_with_words(examples))
+    effect = f"sum((label - prediction) / greatest(size(rare), 1)) / (count(*) + {PRIOR_TITLES})"
+    effects = summarise(_per_rare_word(examples, regression), by="word", effect=effect)
+    return CountModel(regression, effects.where("word IS NOT NULL"))
 
 
 def missing_count_estimates(job_titles: DataFrame, staged: DataFrame) -> DataFrame:
@@ -59,6 +73,13 @@ def missing_count_estimates(job_titles: DataFrame, staged: DataFrame) -> DataFra
     return fit_count_model(counted.where(f"NOT {is_held_out}")).estimate(wanted)
 
 
+def _per_rare_word(titles: DataFrame, regression: PipelineModel) -> DataFrame:
+    """Each title with its ``prediction``, once per ``word`` that the regression lacks, or once with none."""
+    rare = f"filter(words, word -> NOT {is_among('word', regression.stages[0].vocabulary)}) AS rare"
+    predicted = regression.transform(_with_words(titles)).selectExpr("*", rare)
+    return predicted.selectExpr("*", "explode_outer(rare) AS word")
+
+
 def _with_words(titles: DataFrame) -> DataFrame:
     """Add ``words``: those of the title, and their number as one more."""
     with_number = "array_append(own_words, concat(size(own_words), ' words')) AS words"

@@ -3,6 +3,8 @@
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 
+from titlemill.functions.quoting import sql_text
+
 
 def common_words(rows: DataFrame, size: int, wanted: str = "true") -> dict[str, int]:
     """The most frequent elements of the array ``words`` for which a condition on ``word`` holds.
@@ -13,6 +15,11 @@ def common_words(rows: DataFrame, size: int, wanted: str = "true") -> dict[str,
     return dict(mentions.groupBy("word").count().orderBy(["count", "word"], ascending=[False, True]).take(size))
 
 
+def is_among(word: str, vocabulary: list[str]) -> str:
+    """Whether a word is one of a list."""
+    return f"({word} IN ({', '.join(map(sql_text, vocabulary))}))"
+
+
 def word_counter(vocabulary: list[str]) -> CountVectorizerModel:
     """The step that adds ``word_counts``: a vector of how often each known word is in ``words``."""
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="word_counts")
