@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, frame, rows, stopping_at
+from tests.support import Stop, frame, rows, settings, stopping_at
 from titlemill.plans.intake import archive, housekeeping, importer, raw, resume
 from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
 from titlemill.plans.intake.staging import STAGED_ROWS, Staging
@@ -87,6 +87,16 @@ def test_files_too_large_for_a_row_are_imported_as_large_deliveries(spark, tmp_p
     assert import_folder(str(tmp_path), staging, options).isEmpty()
 
 
+def test_a_large_file_is_archived_in_splits_and_comes_back_unchanged(spark, tmp_path):
+    text = HEADER + "".join(f'café {n},{n},"two\r\nlines"\r\n\n' for n in range(60))
+    deliver(tmp_path / "landing" / "large.csv", text)
+    staging = Staging.scratch(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        import_folder(str(tmp_path / "landing"), staging, ImportOptions(archive=True, whole_file_bytes=100))
+    archive.restore_large_file(staging, 1, str(tmp_path / "restored"))
+    assert b"".join(piece.read_bytes() for piece in sorted(tmp_path.glob("restored/part*"))) == text.encode()
+
+
 def test_a_completed_file_replaces_its_cut_off_copy_and_old_files_are_reported(spark, tmp_path):
     staging = Staging.scratch(spark)
     for text, hours in (("chef,1\nco", 4), ("chef,1\ncook,2\n", 3)):

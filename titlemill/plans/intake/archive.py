@@ -15,6 +15,10 @@ IS_ARCHIVABLE = f"{IS_TOP_LEVEL_FILE} AND file_text IS NOT NULL"
 ARCHIVED_FILES = Table(
     "archived_files", {**DROPPED_FILES.columns, "landed_day": "date", "text_md5": "string"}, compression="zstd"
 )
+# Files that are too large for a row, line by line.
+ARCHIVED_LINES = Table(
+    "archived_lines", {"drop_id": "bigint", "split": "bigint", "line": "bigint", "value": "string"}, compression="zstd"
+)
 
 
 def add_to_archive(drops: DataFrame, change: Change) -> None:
@@ -41,6 +45,15 @@ def restore_drops(archive: TableSet) -> DataFrame:
     return DROPPED_FILES.conform(archive.read(ARCHIVED_FILES))
 
 
+def restore_large_file(archive: TableSet, drop_id: int, folder: str) -> None:
+    """Write an archived large file to a new folder, in pieces to be joined in the order of their names.
+
+    It comes back without a byte-order mark and with a final line feed, and is otherwise unchanged.
+    """
+    lines = archive.read(ARCHIVED_LINES).where(f"drop_id = {int(drop_id)}")
+    lines.orderBy("split", "line").select("value").write.text(folder)
+
+
 def archive_listing(archive: TableSet) -> DataFrame:
     """One row per archived file, with the MD5 of the text that is restored for it."""
     stored = archive.read(ARCHIVED_FILES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.times import micros, micros_between, whole_units
 from titlemill.operators.ids import highest_id, with_serial_ids
-from titlemill.plans.intake.archive import add_to_archive
+from titlemill.plans.intake.archive import ARCHIVED_LINES, add_to_archive
 from titlemill.plans.intake.housekeeping import AGE_LIMIT
 from titlemill.plans.intake.importer import stage_drops, void_older_versions
 from titlemill.plans.intake.large_delivery import WHOLE_FILE_BYTES, stage_deliveries
@@ -16,7 +16,7 @@ from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import IS_CSV_DROP, IS_TOP_LEVEL_FILE
 from titlemill.sources.landing import OwnLandingFolder, read_folder
-from titlemill.sources.large_csv import read_in_splits
+from titlemill.sources.large_csv import read_in_splits, read_text_lines
 from titlemill.storage.tables import Change
 from titlemill.storage.workspace import temporary_steps
 
@@ -29,7 +29,7 @@ class ImportOptions:
     settle: timedelta = timedelta(seconds=2)
     # Whether a new version of a file replaces the staged rows of earlier ones, or is added to them.
     replace: bool = False
-    # Whether the files, other than large deliveries, are backed up in the staging area.
+    # Whether the files are backed up in the staging area.
     archive: bool = False
     # CSV files above this size are imported as large deliveries.
     whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -57,7 +57,7 @@ def import_folder(folder: str, staging: Staging, options: ImportOptions = Import
         stage_drops(landing.drops(), change)
         if options.archive:
             add_to_archive(landing.drops(), change)
-        _stage_large_files(new.where(is_large), folder, change)
+        _stage_large_files(new.where(is_large), folder, change, options)
         handled = change.read(IMPORT_LOG).where(f"drop_id > {last_id}")
         if options.replace:
             void_older_versions(handled, change)
@@ -101,9 +101,12 @@ def _land(listed: DataFrame, present: DataFrame, options: ImportOptions) -> OwnL
     return landing
 
 
-def _stage_large_files(large: DataFrame, folder: str, change: Change) -> None:
+def _stage_large_files(large: DataFrame, folder: str, change: Change, options: ImportOptions) -> None:
     # Only names are gathered, and no more of them than Spark's own listing of the folder holds.
     paths = [f"{folder}/{name}" for (name,) in large.select("file_path").collect()]
-    if paths:
-        ids = large.selectExpr("file_path AS part", "drop_id")
-        stage_deliveries(large, read_in_splits(large.sparkSession, *paths).join(ids, "part"), change)
+    if not paths:
+        return
+    spark, ids = large.sparkSession, large.selectExpr("file_path AS part", "drop_id")
+    stage_deliveries(large, read_in_splits(spark, *paths).join(ids, "part"), change)
+    if options.archive:
+        change.write(append={ARCHIVED_LINES: read_text_lines(spark, *paths).join(ids, "part")})

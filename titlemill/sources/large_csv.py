@@ -57,6 +57,16 @@ def read_in_splits(spark: SparkSession, *paths: str, open_quote_bytes: int = OPE
     return data.selectExpr("part", "struct(part, split, line, n) AS position", "record", *_LAYOUT)
 
 
+def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The text between line feeds as ``value``. Within a file (``part``), ``split`` and ``line`` give its order."""
+    return spark.read.text([files.literal(path) for path in paths], lineSep="\n").selectExpr(
+        _PART,
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value",
+    )
+
+
 def _with_layout(rows: DataFrame, header_text: str) -> DataFrame:
     cut = rows.selectExpr("*", f"{csv_fields(header_text)} AS header")
     return cut.selectExpr("*", "size(header) AS header_fields", *column_roles("header"))
@@ -64,14 +74,8 @@ def _with_layout(rows: DataFrame, header_text: str) -> DataFrame:
 
 def _physical_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Lines with their effect on the quote state: it is first cleared if ``resets``, then ``flips``."""
-    raw = spark.read.text([files.literal(path) for path in paths], lineSep="\n").selectExpr(
-        _PART,
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        "value",
-    )
     is_first = "split = 0 AND row_number() OVER (PARTITION BY part, split ORDER BY line) = 1"
-    lines = raw.selectExpr(
+    lines = read_text_lines(spark, *paths).selectExpr(
         "* EXCEPT (value)", rf"IF({is_first}, regexp_replace(value, r'\A\x{{FEFF}}', ''), value) AS text"
     )
     from_inside = ends_inside_quotes("""concat('"', text)""")
