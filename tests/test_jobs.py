@@ -1,6 +1,7 @@
 """The jobs as a user runs them. All deliveries are made up for the tests."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -11,13 +12,15 @@ from titlemill.operators.merge import ColumnRoles, merge_feed
 from titlemill.plans.analysis import views
 from titlemill.plans.cleaning import deliveries
 from titlemill.plans.exports.queries import export_json
+from titlemill.plans.intake.folder import ImportOptions, import_folder
 from titlemill.plans.intake.importer import import_drops
 from titlemill.plans.intake.staging import Staging
 from titlemill.plans.warehouse.increments import load_new_drops
 from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
-from titlemill.sources.datasets import DROPPED_FILES, STAGED_TITLES, TITLE_ROWS, read_table
+from titlemill.sources.datasets import DROPPED_FILES, JOB_TITLES, STAGED_TITLES, TITLE_ROWS, read_table
 from titlemill.storage.tables import Change, TableSet
+from titlemill.streaming.watch import watch_and_load
 
 
 def test_the_command_line_leads_from_files_to_views(spark, tmp_path, capsys):
@@ -75,6 +78,22 @@ def test_loading_new_drops_in_any_order_ends_like_one_full_load(spark, data_dirs
         assert rows(grown.read(table).drop("id")) == rows(built.read(table).drop("id"))
 
 
+def test_the_loading_watcher_catches_up_and_then_follows_the_folder(spark, tmp_path):
+    staging, warehouse, options = Staging.scratch(spark), Warehouse.scratch(spark), ImportOptions(settle=timedelta(0))
+    (tmp_path / "before.csv").write_text("title,pdl_count\nChef,1\n")
+    import_folder(str(tmp_path), staging, options)
+    (tmp_path / "after.csv").write_text("title,pdl_count\nCook,2\n")
+
+    watcher = watch_and_load(str(tmp_path), staging, warehouse, options)
+    try:
+        assert ("chef", 1) in rows(warehouse.read(JOB_TITLES))
+        while not watcher.recentProgress:
+            watcher.awaitTermination(1)
+    finally:
+        watcher.stop()
+    assert rows(warehouse.read(JOB_TITLES)) == rows([("chef", 1), ("cook", 2)])
+
+
 def test_the_manager_view_takes_any_related_title_and_follows_later_loads(spark):
     warehouse = Warehouse.scratch(spark).in_own_namespace()
     views.create_views(warehouse, related_title="chef's {mate}")

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from titlemill.plans.analysis import views
 from titlemill.plans.exports.formats import write_json_lines, write_text_dump
@@ -19,7 +19,8 @@ from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.plans.warehouse.retention import KEEP_VERSIONS_FOR, unused_parts
 from titlemill.plans.warehouse.startup import start_up
-from titlemill.streaming.watch import WATCH_INTERVAL, watch_folder
+from titlemill.session import job_session
+from titlemill.streaming.watch import WATCH_INTERVAL, watch_and_load, watch_folder
 
 PRINTED_ROWS = 100
 
@@ -27,7 +28,7 @@ PRINTED_ROWS = 100
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job on the staging area and the warehouse in the home folder."""
     given = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"titlemill {given.command}").getOrCreate()
+    spark = job_session(given.command)
     staging = Staging(spark, f"{given.home}/staging", given.staging_namespace)
     warehouse = Warehouse(spark, f"{given.home}/warehouse", given.warehouse_namespace)
 
@@ -39,9 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             import_folder(given.folder, staging, _import_options(given)).groupBy("outcome").count().show()
         case "import-parts":
             _print(import_delivery(given.path, staging))
+        case "watch" if given.load:
+            watch_and_load(given.folder, staging, warehouse, _import_options(given), given.interval).awaitTermination()
         case "watch":
-            carry_on = (lambda _: load_new_drops(staging, warehouse)) if given.load else None
-            watch_folder(given.folder, staging, _import_options(given), given.interval, carry_on).awaitTermination()
+            watch_folder(given.folder, staging, _import_options(given), given.interval).awaitTermination()
         case "stale":
             _print(lingering_files(given.folder, staging, given.older_than).orderBy("age_hours", ascending=False))
         case "health":

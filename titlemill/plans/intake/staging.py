@@ -17,8 +17,8 @@ _RECEIPT = {
 }
 IMPORT_LOG = Table("import_log", {"drop_id": "bigint", "file_path": "string", **_RECEIPT})
 
-# All staging tables, each a partition that comes into being with its first rows. Every drop also
-# leaves a row without a title, its receipt, so that the import log needs no second pass over the text.
+# All staging tables, each a partition that comes into being with its first rows. Every drop of ordinary
+# size also leaves a row without a title, its receipt, so that the import log needs no second pass over the text.
 STAGED_ROWS = Table(
     "staged_rows",
     {

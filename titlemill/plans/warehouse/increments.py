@@ -33,7 +33,7 @@ def load_new_drops(staging: Staging, warehouse: Warehouse) -> int:
     """Add what has been imported since the last run, and return the number of these drops.
 
     The new drops are found in the import log, and the scan of staging skips the files of older ones.
-    So a run does not get slower as staging grows.
+    Rows are only added: those of a file that has since been replaced stay until the next full build.
     """
     change = warehouse.begin()
     imported = staging.log().where("outcome = 'imported'").selectExpr("drop_id AS load_id")

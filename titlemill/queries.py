@@ -13,6 +13,7 @@ from titlemill.plans.intake import queries as intake
 from titlemill.plans.learning import queries as learning
 from titlemill.plans.network import queries as network
 from titlemill.plans.warehouse import queries as warehouse
+from titlemill.session import job_session
 from titlemill.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -26,7 +27,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query on a folder of tables, and store its result or print the first rows."""
     given = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"titlemill {given.name}").getOrCreate()
+    spark = job_session(given.name)
     result = QUERIES[given.name](spark, given.data_dir)
     if given.output:
         result.write.parquet(given.output)

@@ -10,6 +10,8 @@ from titlemill.operators.tuning import on_all_cores
 from titlemill.plans.intake.folder import ImportOptions, import_folder
 from titlemill.plans.intake.importer import stage_drops
 from titlemill.plans.intake.staging import Staging
+from titlemill.plans.warehouse.increments import load_new_drops
+from titlemill.plans.warehouse.model import Warehouse
 from titlemill.storage.tables import Change
 from titlemill.storage.workspace import new_folder
 from titlemill.streaming.runner import start_job, trigger
@@ -54,3 +56,18 @@ def watch_folder(
     beats = staging.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     writer = beats.writeStream.foreachBatch(on_beat).trigger(**trigger(interval))
     return writer.start(checkpointLocation=new_folder(staging.spark, "watch"))
+
+
+def watch_and_load(
+    folder: str,
+    staging: Staging,
+    warehouse: Warehouse,
+    options: ImportOptions = ImportOptions(),
+    interval: timedelta = WATCH_INTERVAL,
+) -> StreamingQuery:
+    """Like ``watch_folder``, and carry every import on into the warehouse.
+
+    It starts with a load, in case an earlier run stopped between an import and its load.
+    """
+    load_new_drops(staging, warehouse)
+    return watch_folder(folder, staging, options, interval, lambda _: load_new_drops(staging, warehouse))
