@@ -1,7 +1,7 @@
 """Connected components by repeated contraction."""
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame
 
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
-from titlemill.storage.workspace import materialise, materialise_measured
+from titlemill.operators.tasks import ship_package
+from titlemill.storage.workspace import discard, materialise, materialise_measured
+
+# A task joins up this many links at a time, however many it is given.
+LINKS_IN_MEMORY = 2_000_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -26,13 +30,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     component's size, not with its longest chain, and each is cheaper than the one before. The links
     of a much-linked node may go to several tasks.
     """
+    ship_package(links.sparkSession)
+    propose = partial(_propose_leaders, LINKS_IN_MEMORY)
     levels: list[DataFrame] = []
     while True:
         lots = (f"xxhash64({end}, {len(levels)}) AS {end}_lot" for end in ("source", "target"))
         spread = both_ways(links).hint("rebalance", "source").selectExpr("*", *lots)
-        proposals = spread.mapInArrow(_leaders_in_task(), "node bigint, leader bigint, lot bigint")
+        proposals = spread.mapInArrow(propose, "node bigint, leader bigint, lot bigint")
         leaders = materialise(summarise(proposals, by="node", component="min_by(leader, lot)"))
-        levels.append(leaders)
         between_leaders = (
             links.join(leaders.toDF("source", "a"), "source")
             .join(leaders.toDF("target", "b"), "target")
@@ -40,37 +45,48 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
             .distinct()
         )
-        links, left = materialise_measured(between_leaders, links="count(*)")
+        contracted, left = materialise_measured(between_leaders, links="count(*)")
+        if levels:
+            discard(links)
+        levels.append(leaders)
+        links = contracted
         if not left["links"]:
+            discard(links)
             return reduce(_resolve_leaders, reversed(levels))
 
 
+def join_up(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add links between positions to ``leader``, which holds the lowest position that each can reach."""
+    while (apart := leader[a] != leader[b]).any():
+        a, b = leader[a[apart]], leader[b[apart]]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(leader, further := leader[leader]):
+            leader = further
+    return leader
+
+
 def _resolve_leaders(coarse: DataFrame, fine: DataFrame) -> DataFrame:
     resolved = join_per_key(fine, coarse.toDF("component", "final"), "component", "left")
     return resolved.selectExpr("node", "coalesce(final, component) AS component")
 
 
-def _leaders_in_task():
-    """The function for one task. It is a closure so that executors need not import this package."""
-
-    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        source, target, source_lot, target_lot = (c.to_numpy() for c in pa.Table.from_batches(received))
-        nodes, first, ends = np.unique(np.r_[source, target], return_index=True, return_inverse=True)
-        lots = np.r_[source_lot, target_lot][first]
-        by_lot = np.argsort(lots, kind="stable")
-        nodes, lots = nodes[by_lot], lots[by_lot]
-        a, b = np.split(np.argsort(by_lot)[ends], 2)
-
-        leader = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(leader, further := leader[leader]):
-                leader = further
-            apart = leader[a] != leader[b]
-            a, b = leader[a][apart], leader[b][apart]
-        yield pa.record_batch({"node": nodes, "leader": nodes[leader], "lot": lots[leader]})
-
-    return leaders
+def _propose_leaders(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= at_once:
+            yield _leaders(held)
+            held, count = [], 0
+    if held:
+        yield _leaders(held)
+
+
+def _leaders(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    source, target, source_lot, target_lot = (column.to_numpy() for column in pa.Table.from_batches(links))
+    nodes, first, ends = np.unique(np.r_[source, target], return_index=True, return_inverse=True)
+    lots = np.r_[source_lot, target_lot][first]
+    by_lot = np.argsort(lots, kind="stable")
+    nodes, lots = nodes[by_lot], lots[by_lot]
+    leader = join_up(np.arange(len(nodes)), *np.split(np.argsort(by_lot)[ends], 2))
+    return pa.record_batch({"node": nodes, "leader": nodes[leader], "lot": lots[leader]})

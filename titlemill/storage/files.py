@@ -54,13 +54,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
     system, target = resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

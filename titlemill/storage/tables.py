@@ -141,7 +141,7 @@ class Change(Snapshot):
         home, version = self.home, self.version + 1
         listing = json.dumps({"version": version, "parts": self.parts, "marks": self.marks})
         try:
-            files.write_new_text(home.spark, f"{home.folder}/versions/{version:012d}.json", listing)
+            files.write_new_file(home.spark, f"{home.folder}/versions/{version:012d}.json", listing.encode())
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{home.folder} is past version {self.version}") from error
         published = Snapshot(home, **json.loads(listing))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from titlemill.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that ``materialise`` made in this process. Nothing else is ever removed.
 _made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -90,6 +92,33 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each job in the block when that job ends.
+
+    They would otherwise stay on the executors' disks until a garbage collection finds them unused.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def only_result_kept(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job on a DataFrame, so that its result is stored and its steps and shuffles are freed."""
+
+    @wraps(job)
+    def run(rows: DataFrame, /, *args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with temporary_steps(rows.sparkSession), short_lived_shuffles(rows.sparkSession):
+            return outside.run(materialise, job(rows, *args, **kwargs), "result")
+
+    return run
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time, so that one fills the idle slots of another."""
     if len(jobs) < 2:
