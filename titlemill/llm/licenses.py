@@ -86,12 +86,13 @@ class Alignment(NamedTuple):
 def align(template: list[int], is_key: list[bool], text: np.ndarray, diagonal: int, band: int) -> Alignment:
     """The best local alignment in which word ``i`` of the template lies within ``band`` of ``i + diagonal``.
 
-    This is Smith-Waterman: a matched word scores 2, and a changed, added or missing one costs 1.
+    This is Smith-Waterman: a matched word scores 2, and a changed, added or missing one costs 1. Of equally
+    good alignments, the one that ends nearest to the diagonal wins, so adjacent copies are all found.
     """
     offset = max(diagonal - band, 0)
     near = text[offset : max(diagonal + len(template) + band, 0)].tolist()
-    best = nothing = tuple(Alignment())
-    above = [nothing] * (2 * band + 2)
+    nothing = tuple(Alignment())
+    best, above = (0, 0, nothing), [nothing] * (2 * band + 2)
     for i, word in enumerate(template):
         row = [nothing] * (2 * band + 2)
         leftmost = i + diagonal - band
@@ -102,9 +103,9 @@ def align(template: list[int], is_key: list[bool], text: np.ndarray, diagonal: i
             if near[j - offset] == word:
                 score, matched, keys, first, _ = above[k]
                 row[k] = max(row[k], (score + 2, matched + 1, keys + is_key[i], first if matched else j, j))
-                best = max(best, row[k])
+                best = max(best, (row[k][0], -abs(k - band), row[k]))
         above = row
-    return Alignment(*best)
+    return Alignment(*best[-1])
 
 
 class _Wording:
