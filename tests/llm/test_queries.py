@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.llm.test_mixing import assert_meets_targets
+from tests.llm.test_pseudonyms import passes_luhn
 from tests.llm.test_quality import MEASURES, base_measures
 from tests.llm.test_tokens import BYTE_LEVEL, WORD_LEVEL, encoded
 from tests.support import assert_same, rows, run_sql
@@ -50,13 +51,13 @@ def test_query_returns_what_its_statement_does(spark, supplied, query):
     assert_same(query(spark, supplied).toArrow(), run_sql(spec_sql(query), supplied))
 
 
-def test_no_personal_value_stays_and_all_can_be_restored(spark, supplied, texts):
+def test_only_invalid_numbers_stay_and_all_values_can_be_restored(spark, supplied, texts):
     personal = re.compile(r"\b\d{16}\b|[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}")
     result = queries.pseudonymised_documents(spark, supplied)
     changed = {row.doc_id: row.text for row in result.collect() if row.text != texts[row.doc_id]}
     assert changed and all(personal.search(texts[doc_id]) for doc_id in changed)
     left = [value for n, text in texts.items() for value in personal.findall(text) if value in changed.get(n, text)]
-    assert all(len(value) == 40 and f'token = "{value}' not in "".join(texts.values()) for value in left)
+    assert left == [value for text in texts.values() for value in re.findall(r"\b\d{16}\b", text) if not passes_luhn(value)]
     assert dict(pseudonymise(result, queries.TRIAL_SECRET, inverse=True).select("doc_id", "text").collect()) == texts
 
 

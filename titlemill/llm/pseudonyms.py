@@ -168,7 +168,9 @@ def _email(cipher: _Cipher) -> str:
 
 
 def _access_key(cipher: _Cipher) -> str:
-    return cipher.characters("found", "'key'", ("0123456789abcdef",))
+    """Keeps the case."""
+    permuted = cipher.characters("lower(found)", "'key'", ("0123456789abcdef",))
+    return let("digits", permuted, "IF(found = lower(found), digits, upper(digits))")
 
 
 @dataclass(frozen=True)
@@ -191,7 +193,7 @@ KINDS = (
         after="",
     ),
     _Kind("iban", "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    _Kind("card", "[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
+    _Kind("card", "[2-6][0-9]{12,18}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
     _Kind("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
     _Kind(
         "phone",
@@ -210,9 +212,9 @@ KINDS = (
     ),
     _Kind(
         "access_key",
-        "[0-9a-f]{32,64}",
+        "[0-9a-f]{32,64}|[0-9A-F]{32,64}",
         _access_key,
-        before=r"(?=[0-9a-f]{32})(?<=(?i:key|password|secret|token)[\x22\x27]? ?[=:] ?[\x22\x27]?)",
+        before=r"(?=[0-9a-fA-F]{32})(?<=(?i:key|password|secret|token)[\x22\x27]? ?[=:] ?[\x22\x27]?)",
     ),
 )
 
