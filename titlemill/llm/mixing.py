@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from titlemill.llm.columns import Carried, word_count
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
-from titlemill.storage.workspace import materialise
+from titlemill.storage.workspace import materialise, materialise_measured
 
-# A source's documents are dealt into 2 ** STRIPE_BITS stripes, so that no window sees a whole source.
-STRIPE_BITS = 10
+# A source's documents are dealt into so many stripes per shuffle partition, so no window sees a whole source.
+STRIPES_PER_PARTITION = 8
+# The table of the sources passes through one task, so its length is checked.
+MAX_SOURCES = 1_000_000
 # Blocks are made small enough for the smallest target to fill this many, which bounds its rounding error.
 MIN_BLOCKS = 200
 
@@ -53,18 +55,21 @@ def mix_sources(
     Every row gives one row, and the result depends on the seed alone, not on the partitioning. Rows that
     repeat id and text are interchangeable documents. A null text has size 0 and is not taken; a null
     source is a source; one without a positive weight has target 0. Other columns are carried along
-    unless one of the above has their name. Only tables with a row per source pass through one task.
+    unless one of the above has their name.
     """
     carried = Carried(docs, doc_id=doc_id, text=text, source=source)
     lot = f"xxhash64({int(seed)}L, doc_id, text)"
     rows = carried.rows.selectExpr("*", _SOURCE_KEY, f"{word_count('text')} AS size", f"{lot} AS lot")
-    rows = rows.selectExpr("*", f"shiftright(lot, {64 - STRIPE_BITS}) AS stripe").drop("text", "source")
+    n_stripes = STRIPES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.selectExpr("*", f"shiftright(lot, {64 - n_stripes.bit_length()}) AS stripe").drop("text", "source")
     stripe_key = ["source_key", "stripe"]
 
     stripes = materialise(summarise(rows, by=stripe_key, size="sum(size)"), "stripes")
+    sizes, found = materialise_measured(summarise(stripes, by="source_key", source_size="sum(size)"), n="count(*)")
+    if found.get("n", 0) > MAX_SOURCES:
+        raise ValueError(f"There are {found['n']} sources. Group them into at most {MAX_SOURCES}.")
     given = summarise(weights.selectExpr(_SOURCE_KEY, "weight"), by="source_key", weight="double(max(weight))")
-    sources = summarise(stripes, by="source_key", source_size="sum(size)").join(given, "source_key", "left")
-    targets = materialise(capped_targets(sources, total_share, max_passes), "targets")
+    targets = materialise(capped_targets(sizes.join(given, "source_key", "left"), total_share, max_passes), "targets")
     quotas = shard_quotas(targets, shards, max_block_words)
     ends = summarise(quotas, by="source_key", ends="sort_array(collect_list((first_block + blocks) * block_words))")
     plan = stripes.selectExpr(*stripe_key, f"{_size_before('source_key', 'stripe')} AS stripe_start")
