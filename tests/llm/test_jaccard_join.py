@@ -52,6 +52,17 @@ def test_links_and_components_are_exact_when_all_work_is_cut_small(spark, monkey
     assert rows(jaccard_join(documents(spark, content), width, float(threshold)).select(RESULT)) == rows(expected)
 
 
+def test_components_alone_are_exact_and_cost_little_in_a_large_group_of_near_copies(spark, monkeypatch, pairs_in_tiles):
+    monkeypatch.setattr(module, "TREE_SETS", 8)
+    rng, base = random.Random(11), prose(40, 400).split()
+    left_out = [rng.sample(range(400), 2) for _ in range(500)]
+    crowd = [[word for n, word in enumerate(base) if n not in gaps] for gaps in left_out]
+    content = [*families(), *((20_000 + n, " ".join(words), None) for n, words in enumerate(crowd))]
+    result = jaccard_join(documents(spark, content), count_links=False).select("doc_id", "component_id")
+    assert rows(result) == rows([(row[0], row[-1]) for row in by_all_pairs(content, 5, Fraction(4, 5))])
+    assert pairs_in_tiles.value < len(crowd) ** 2 / 10
+
+
 def test_odd_rows_case_short_texts_and_a_similarity_right_at_the_threshold(spark):
     twelve = prose(30, 12).split()
     content = [

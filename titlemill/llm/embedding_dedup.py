@@ -8,8 +8,12 @@ that budget, and the pairs found in any of them are checked on the whole vectors
 A subspace is cut into cells by a grid, which grows finer with the number of vectors. A vector is at home
 in one cell, and is a guest in the earlier cells that its budget reaches. Rotated coordinates are rounded
 to integers and stored, so that all tasks agree on which subspace is the first to find a pair.
+
+Vectors within half the threshold's angle of one centre all link with each other. Where many crowd around a
+centre, as near copies do, their links are therefore counted without any of their pairs being formed.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.llm.columns import Carried
-from titlemill.llm.linking import link_in_tiles, with_components
+from titlemill.llm.linking import GUEST, link_in_tiles, with_components, with_insiders
 from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import with_unique_ids
 from titlemill.operators.skew import join_per_key
 from titlemill.operators.tasks import bounds_of, ship_package
-from titlemill.storage.workspace import materialise, only_result_kept
+from titlemill.storage.workspace import materialise, materialise_measured, only_result_kept
 
 # The length of a rotated vector, whose coordinates are 16-bit integers.
 SCALE = 2**14
@@ -99,13 +103,13 @@ class _SubspaceJoin:
                         yield pa.record_batch({**where, "cell": cell, "node": nodes[rows[row]], "guest": guest})
 
     def compare(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The linked pairs of a tile that are within the budget in its subspace, and in no earlier one."""
-        points = _matrix(tile["point"].chunk(0))
+        """The links between cliques that are within the budget in the tile's subspace, and in no earlier one."""
+        points, cliques = _matrix(tile["point"].chunk(0)), tile["clique"].to_numpy()
         vectors, norms = _scaled(_matrix(tile["vector"].chunk(0)))
         dimensions = points.shape[1]
         *earlier, own = self._subspaces(points)[: tile["subspace"][0].as_py() + 1]
         for ones, others in _range_join(own, left, right, self._budget(own.shape[1], dimensions)):
-            for pairs in _slabs(np.arange(len(ones)), dimensions):
+            for pairs in _slabs(np.flatnonzero(cliques[ones] != cliques[others]), dimensions):
                 a, b = ones[pairs], others[pairs]
                 for part in earlier:
                     new = _squares(part[a] - part[b]) > self._budget(part.shape[1], dimensions)
@@ -144,14 +148,50 @@ def _joined(rows: DataFrame, join: _SubspaceJoin) -> DataFrame:
     spaces = summarise(classes, by=("label", "dimensions"), space="min(node)", population="count(*)")
     points = join_per_key(classes, spaces, ("label", "dimensions")).select("node", "space", "population", "point")
     placements = points.mapInArrow(join.place, "space long, subspace long, cell long, node long, guest boolean")
-    placements = materialise(placements, "placements").selectExpr("*", "1 AS weight")
-    compared = classes.select("node", "copies", "point", "vector")
-    links = link_in_tiles(placements, _CELL, compared, join.compare, join.block_vectors)
+    marked = placements.selectExpr("* EXCEPT (guest)", "1 AS weight", f"IF(guest, {GUEST}, 0) AS marks")
+    links = _links(materialise(marked, "placements"), classes.select("node", "copies", "point", "vector"), join)
     return with_components(members.select("identity", "class_key"), classes, links).selectExpr(
         "identity.id AS vec_id", "n_links", "first.id AS component_id", "identity = first AS kept"
     )
 
 
+def _links(placements: DataFrame, classes: DataFrame, join: _SubspaceJoin) -> DataFrame:
+    """The links within cliques and all others, in the form that ``link_in_tiles`` gives."""
+    sizes = summarise(placements.where("subspace = 0"), by=_CELL, members="count(*)")
+    crowded, found = materialise_measured(sizes.where(f"8 * members > {join.block_vectors}"), cells="count(*)")
+    if not found.get("cells"):
+        alone = classes.selectExpr("*", "node AS clique")
+        return link_in_tiles(placements, _CELL, alone, join.compare, join.block_vectors)
+
+    crowds = placements.join(crowded, list(_CELL), "left_semi").join(classes.drop("vector"), "node")
+    cliques = _cliques(materialise(crowds.selectExpr("struct(space, cell) AS crowd", "node", "copies", "point")), join)
+    named = classes.join(cliques, "node", "left").selectExpr(*classes.columns, "coalesce(leader, node) AS clique")
+    placements = with_insiders(placements, _CELL, cliques.select("node", "leader"))
+    return link_in_tiles(placements, _CELL, named, join.compare, join.block_vectors).unionByName(cliques)
+
+
+def _cliques(members: DataFrame, join: _SubspaceJoin) -> DataFrame:
+    """Each ``node`` near the mean of a ``crowd``, with the ``leader`` and its ``links`` in the largest such group."""
+    coordinates = members.selectExpr("crowd", "posexplode(point) AS (axis, x)")
+    sums = summarise(coordinates, by=("crowd", "axis"), total="double(sum(x))")
+    centres = summarise(sums, by="crowd", centre="sort_array(collect_list(struct(axis, total))).total")
+
+    def dot(a: str, b: str) -> str:
+        return f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0D, (total, product) -> total + product)"
+
+    # Rounding has turned a point by less than this many radians.
+    angle = f"{math.acos(join.threshold) / 2!r}D - sqrt(size(point)) / {SCALE}"
+    lengths = f"sqrt({dot('point', 'point')} * {dot('centre', 'centre')})"
+    is_near = f"{angle} > 0 AND {dot('point', 'centre')} > cos({angle}) * {lengths}"
+    near = materialise(join_per_key(members, centres, "crowd").where(is_near).select("crowd", "node", "copies"))
+
+    sized = join_per_key(near, summarise(near, by="crowd", size="count(*)"), "crowd")
+    chosen = summarise(sized, by=("node", "copies"), crowd="max(struct(size, crowd)).crowd")
+    totals = summarise(chosen, by="crowd", leader="min(node)", all_copies="sum(copies)")
+    linked = join_per_key(chosen, totals, "crowd").selectExpr("node", "leader", "all_copies - copies AS links")
+    return materialise(linked.where("links > 0"), "cliques")
+
+
 def _range_join(
     points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

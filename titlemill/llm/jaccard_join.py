@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from titlemill.llm import prefix_tree
 from titlemill.llm.columns import Carried
-from titlemill.llm.linking import link_in_tiles, with_components
+from titlemill.llm.linking import connect_in_tiles, link_in_tiles, with_components
 from titlemill.llm.shingle_order import ordered_sets, unpack_ranks
 from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import with_unique_ids
@@ -35,14 +35,21 @@ TREE_SETS = 2**9
 
 
 def jaccard_join(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, *, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    *,
+    count_links: bool = True,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     A shingle is a run of ``words`` words, with A-Z in lower case, and is known by a 64-bit hash. A
     shorter text is one shingle. Returns for each row its ``doc_id``, ``n_shingles``, ``component_id``
     (the lowest id that it reaches by links), ``n_links`` (the other rows that it is linked with), its
-    ``text_hash``, and ``kept``, which marks the first document of each component.
+    ``text_hash``, and ``kept``, which marks the first document of each component. Without
+    ``count_links`` there is no ``n_links``, and a huge group of near copies takes far less work.
 
     Every row is a document, so repeated rows link with each other, and are all kept or all not. Of
     different texts with one id, the lower hash is first. Null ids come last. A null, empty or blank
@@ -52,7 +59,7 @@ def jaccard_join(
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
     ship_package(docs.sparkSession)
     rows = Carried(docs, doc_id=doc_id, text=text).rows.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return _joined(rows, words, Fraction(threshold).limit_denominator(10**6))
+    return _joined(rows, words, Fraction(threshold).limit_denominator(10**6), count_links)
 
 
 def drop_near_duplicates(
@@ -63,7 +70,7 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays, also if the text is empty.
     """
     identity = "named_struct('id', bigint(doc_id), 'text_hash', {}) AS identity"
-    joined = jaccard_join(docs, words, threshold, doc_id=doc_id, text=text)
+    joined = jaccard_join(docs, words, threshold, count_links=False, doc_id=doc_id, text=text)
     going = joined.where("NOT kept").selectExpr(identity.format("text_hash"))
     carried = Carried(docs, doc_id=doc_id, text=text)
     rows = carried.rows.selectExpr("*", identity.format("xxhash64(string(text))")).drop("doc_id", "text")
@@ -71,7 +78,7 @@ def drop_near_duplicates(
 
 
 @only_result_kept
-def _joined(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _joined(docs: DataFrame, words: int, threshold: Fraction, count_links: bool) -> DataFrame:
     sets = materialise(ordered_sets(docs, words, threshold), "shingle_sets").selectExpr(
         "*",
         "named_struct('no_id', doc_id IS NULL, 'id', doc_id, 'text_hash', text_hash) AS identity",
@@ -83,7 +90,7 @@ def _joined(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     within = f"{threshold.denominator} * n_shared >= {threshold.numerator} * (2 * size - n_shared) AS linked_within"
     classes = materialise(with_unique_ids(classes, "node"), "classes").selectExpr("*", within)
 
-    links = link_in_tiles(
+    links = (link_in_tiles if count_links else connect_in_tiles)(
         materialise(_placements(classes), "placements"),
         ["cell"],
         classes.select("node", "copies", "size", "shared"),
@@ -94,7 +101,7 @@ def _joined(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
         "identity.id AS doc_id",
         "size AS n_shingles",
         "first.id AS component_id",
-        "n_links",
+        *(["n_links"] if count_links else []),
         "identity.text_hash",
         "identity = first AS kept",
     )
@@ -106,7 +113,7 @@ def _placements(classes: DataFrame) -> DataFrame:
     postings = classes.selectExpr("node", weight, "explode(prefix) AS shingle")
     cells = summarise(postings, by="shingle", cell="min(node)", holders="count(*)").where("holders > 1")
     placed = join_per_key(postings, cells.drop("holders"), "shingle")
-    return summarise(placed, by=("cell", "node", "weight"), leads="collect_list(shingle)", guest="false")
+    return summarise(placed, by=("cell", "node", "weight"), leads="collect_list(shingle)", marks="0")
 
 
 def _compare(

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from titlemill.operators.components import connected_components, join_up
 from titlemill.operators.grouping import summarise
@@ -20,29 +21,63 @@ from titlemill.storage.workspace import materialise, materialise_measured
 # of row numbers at a time. If both sides are the same rows, it must yield each pair one way only.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
+# Two members of a cell are not compared if they have one of these marks in common. Guests meet each other
+# in another cell, and insiders are known to be connected.
+GUEST, INSIDER = 1, 2
+_MARKINGS = 4
+_TILE_LINKS = "node bigint, leader bigint, links bigint"
+
 
 def link_in_tiles(
     placements: DataFrame, cell: Sequence[str], classes: DataFrame, compare: Comparison, block_weight: int
 ) -> DataFrame:
     """Compare the classes that are placed in one cell. Returns rows of ``node``, ``leader`` and ``links``.
 
-    A placement has its cell, ``node`` and ``weight``, and says whether it is only a ``guest``. Guests
-    are compared with the cell's own members but not with each other. A crowded cell is dealt into blocks
-    of about ``block_weight``, and every two blocks make a tile, so it is shared among tasks in full.
+    A placement has its cell, ``node``, ``weight`` and ``marks``. A crowded cell is dealt into blocks of
+    about ``block_weight`` whose members have the same marks. Every two blocks without a common mark make
+    a tile, so the cell is shared among tasks in full.
     """
-    weight = f"least(weight, {block_weight})"
-    blocks = {
-        name: f"(sum(IF({condition}, {weight}, 0)) + {block_weight - 1}) DIV {block_weight}"
-        for name, condition in (("own_blocks", "NOT guest"), ("guest_blocks", "guest"))
-    }
-    cells = summarise(placements, by=cell, members="count(*)", **blocks).where("own_blocks > 0 AND members > 1")
-    block = "IF(guest, own_blocks + pmod(xxhash64(node), guest_blocks), pmod(xxhash64(node), own_blocks))"
+    blocks = ", ".join(_blocks(f"IF(marks = {marks}, weight, 0)", block_weight) for marks in range(_MARKINGS))
+    cells = summarise(placements, by=cell, members="count(*)", blocks=f"array({blocks})").where("members > 1")
+    marked = f"IF(n > 0 AND (m & marks) = 0, sequence(m, m + {_MARKINGS} * (n - 1), {_MARKINGS}), array())"
     dealt = join_per_key(placements, cells, cell).join(classes, "node").selectExpr(
-        "*", f"{block} AS block", "explode(sequence(0L, own_blocks + IF(guest, 0, guest_blocks) - 1)) AS other"
+        "* EXCEPT (weight, marks, members, blocks)",
+        f"marks + {_MARKINGS} * pmod(xxhash64(node), blocks[marks]) AS block",
+        f"explode(flatten(transform(blocks, (n, m) -> {marked}))) AS other",
     )
-    tiles = dealt.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-    tiles = tiles.drop("weight", "guest", "members", "other", *blocks).groupBy(*cell, "low", "high")
-    return tiles.applyInArrow(lambda tile: _link_tile(compare, tile), "node long, leader long, links long")
+    tiles = dealt.selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
+    return tiles.groupBy(*cell, "low", "high").applyInArrow(lambda tile: _link_tile(compare, tile), _TILE_LINKS)
+
+
+def connect_in_tiles(
+    placements: DataFrame, cell: Sequence[str], classes: DataFrame, compare: Comparison, block_weight: int
+) -> DataFrame:
+    """Like ``link_in_tiles``, for when only the components matter. The numbers of links are not right.
+
+    In a crowded cell, all members are first compared with one block of them, which connects most of a
+    large group of near copies. The members of the cell's largest component are then insiders, and only
+    the others are compared with everyone. The work thus grows with such a group, not with its square.
+    """
+    sizes = summarise(placements, by=cell, crowd=_blocks("weight", block_weight))
+    crowded, found = materialise_measured(sizes.where("crowd > 2"), cells="count(*)")
+    if not found.get("cells"):
+        return link_in_tiles(placements, cell, classes, compare, block_weight)
+
+    sized = placements.join(crowded, list(cell), "left")
+    sampled = sized.withColumn("marks", F.expr(f"marks | IF(pmod(hash(node), crowd) > 0, {INSIDER}, 0)"))
+    first = materialise(link_in_tiles(sampled, cell, classes, compare, block_weight))
+    rest = with_insiders(sized.where("crowd IS NOT NULL"), cell, connected_components(_edges(first)))
+    return first.union(link_in_tiles(rest, cell, classes, compare, block_weight))
+
+
+def with_insiders(placements: DataFrame, cell: Sequence[str], groups: DataFrame) -> DataFrame:
+    """Mark in each cell the members of its largest group. ``groups`` has a node and its group."""
+    grouped = materialise(placements.join(groups.toDF("node", "own_group"), "node", "left"))
+    sizes = summarise(grouped.where("own_group IS NOT NULL"), by=[*cell, "own_group"], members="count(*)")
+    largest = summarise(sizes, by=cell, largest="max(struct(members, own_group)).own_group")
+    marks = F.expr(f"marks | IF(own_group = largest, {INSIDER}, 0)")
+    marked = join_per_key(grouped, largest, cell, "left").withColumn("marks", marks)
+    return materialise(marked.select(placements.columns))
 
 
 def with_components(members: DataFrame, classes: DataFrame, tile_links: DataFrame) -> DataFrame:
@@ -53,8 +88,8 @@ def with_components(members: DataFrame, classes: DataFrame, tile_links: DataFram
     says whether its members are ``linked_within``.
     """
     tile_links, found = materialise_measured(tile_links, rows="count(*)")
-    edges = tile_links.where("node != leader").selectExpr("node AS source", "leader AS target")
-    components = connected_components(edges) if found["rows"] else edges.toDF("node", "component")
+    edges = _edges(tile_links)
+    components = connected_components(edges) if found.get("rows") else edges.toDF("node", "component")
     outward = summarise(tile_links, by="node", links="sum(links)").join(components, "node")
     linked = classes.join(outward, "node", "left").selectExpr(
         "class_key",
@@ -71,6 +106,15 @@ def with_components(members: DataFrame, classes: DataFrame, tile_links: DataFram
     return everyone.selectExpr(*members.columns, *defaults)
 
 
+def _blocks(weight: str, block_weight: int) -> str:
+    """Aggregate: how many blocks some members fill."""
+    return f"(sum(least({weight}, {block_weight})) + {block_weight - 1}) DIV {block_weight}"
+
+
+def _edges(tile_links: DataFrame) -> DataFrame:
+    return tile_links.where("node != leader").selectExpr("node AS source", "leader AS target")
+
+
 def _link_tile(compare: Comparison, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("node").combine_chunks()
     nodes, copies, block, low, high = (tile[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
