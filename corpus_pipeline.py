@@ -6,12 +6,13 @@ last return the columns of ``documents``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.llm.columns import has_word
 from titlemill.llm.jaccard_join import drop_near_duplicates
 from titlemill.llm.line_dedup import remove_cross_site_lines
 from titlemill.llm.mixing import cycling_weights, mix_sources, mixed_documents
 from titlemill.llm.quality import apply_quality_rules
 from titlemill.llm.queries import SOURCE_WEIGHTS, packing_index, read_documents
-from titlemill.storage.workspace import materialise, only_result_kept
+from titlemill.storage.workspace import discard, materialise, only_result_kept
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,8 +21,8 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share. Every row stays, also if its text is null or left empty."""
-    return _as_documents(remove_cross_site_lines(docs))
+    """Remove the lines that ten or more sources share, and the documents that had no others. A null text stays."""
+    return _as_documents(remove_cross_site_lines(docs).where(f"n_lines_removed = 0 OR {has_word('text')}"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 @only_result_kept
 def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     *leading, (_, last) = STAGES
-    for name, stage in leading:
-        docs = materialise(stage(docs.sparkSession, docs, sf_dir), name)
+    for position, (name, stage) in enumerate(leading):
+        given, docs = docs, materialise(stage(docs.sparkSession, docs, sf_dir), name)
+        if position:
+            discard(given)
     return last(docs.sparkSession, docs, sf_dir)
 
 
