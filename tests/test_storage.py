@@ -13,7 +13,7 @@ from titlemill.operators.grouping import summarise
 from titlemill.plans.warehouse.retention import unused_parts
 from titlemill.storage import tables as tables_module
 from titlemill.storage import workspace
-from titlemill.storage.tables import ConcurrentChangeError, Table, TableSet
+from titlemill.storage.tables import ConcurrentChangeError, SchemaError, Table, TableSet
 
 LEFT = Table("left_side", {"key": "string", "n": "bigint"})
 RIGHT = Table("right_side", LEFT.columns, partition_by=("n",))
@@ -80,6 +80,40 @@ def test_a_table_of_someone_else_is_left_alone(spark):
     assert rows(spark.table(f"{tables.namespace}.left_side")) == rows([(1,)])
 
 
+def test_a_table_with_other_columns_is_neither_read_nor_appended_to_nor_shown(spark):
+    tables = Shown.scratch(spark).in_own_namespace()
+    append(tables, LEFT, [("a", 1)])
+    altered = Table(LEFT.name, {"key": "string", "n": "string"})
+    with pytest.raises(SchemaError):
+        tables.read(altered)
+    with pytest.raises(SchemaError):
+        append(tables, altered, [("a", "b")])
+    elsewhere = Shown(spark, workspace.new_folder(spark, "elsewhere"), tables.namespace)
+    elsewhere.shown = (altered,)
+    with pytest.raises(ValueError, match="has the columns"):
+        elsewhere.show()
+
+
+def test_a_new_reader_finds_the_newest_of_any_number_of_versions(spark):
+    tables = TableSet.scratch(spark)
+    for version in range(20):
+        assert TableSet(spark, tables.folder).current().version == version
+        tables.begin().publish()
+
+
+def test_a_finished_job_leaves_only_its_result(spark):
+    steps = []
+
+    @workspace.only_result_kept
+    def doubled(numbers):
+        step = workspace.materialise(numbers)
+        steps.extend(Path(urlsplit(name).path) for name in step.inputFiles())
+        return step.union(step)
+
+    assert doubled(spark.range(3)).count() == 6
+    assert steps and not any(path.exists() for path in steps)
+
+
 def test_steps_lie_in_the_shared_folder_and_only_temporary_ones_are_removed(spark):
     kept = workspace.materialise(spark.range(3))
     with workspace.temporary_steps(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.grouping import summarise
-from titlemill.sources.landing import read_folder
+from titlemill.storage import files
 from titlemill.storage.tables import TableSet
 
 KEEP_VERSIONS_FOR = timedelta(days=7)
@@ -19,7 +19,9 @@ def unused_parts(tables: TableSet, keep: timedelta = KEEP_VERSIONS_FOR) -> DataF
     A part that is older than a version and not in it can never be published again, so the answer holds
     even while jobs are running.
     """
-    listed = read_folder(tables.spark, tables.folder).drop("file_text")
+    stored = tables.spark.read.load(files.literal(tables.folder), "binaryFile", recursiveFileLookup=True)
+    relative = f"substring(path, {len(tables.folder) + 2}) AS file_path"
+    listed = stored.selectExpr(relative, "length AS size_bytes", "modificationTime AS modified_at")
     by_then = listed.where(F.col("modified_at") <= datetime.now(UTC) - keep)
     versions = by_then.where("file_path LIKE 'versions/%.json'")
     oldest_kept, published_at = versions.selectExpr("max(file_path)", "unix_micros(max(modified_at))").first()

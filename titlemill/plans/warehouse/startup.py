@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from titlemill.functions.quoting import sql_name
 from titlemill.operators.constraints import require_none
 from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.plans.warehouse.model import Warehouse, parent_violations
@@ -19,13 +20,13 @@ def start_up(
     namespace stay, and so do the files of earlier versions.
     """
     staging.show()
-    if staging.namespace and staging.current().paths(IMPORT_LOG):
+    if staging.current().paths(IMPORT_LOG):
         staging.show_feeds(staging.log())
     change = warehouse.begin()
     if reset:
         if warehouse.namespace:
             for table in warehouse.shown:
-                catalog.drop_table(warehouse.spark, warehouse.namespace, table.name)
+                catalog.drop_table(warehouse.spark, sql_name(warehouse.namespace, table.name))
         change.clear_all()
     if base_titles is not None and change.read(JOB_TITLES).isEmpty():
         change.write(replace={JOB_TITLES: base_titles})

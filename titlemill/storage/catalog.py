@@ -1,13 +1,21 @@
-"""Show Parquet data in the Spark catalog, so that SQL and views can name it."""
+"""Show Parquet data in the Spark catalog, so that SQL can name it.
 
+A table is shown as a view over its current parts. A view is switched in one step, and any catalog can
+hold it. Its properties say which columns it was declared with, and mark it as made here.
+"""
+
+import hashlib
 from collections.abc import Mapping, Sequence
 from os.path import commonprefix
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from titlemill.functions.quoting import sql_name, sql_text
 from titlemill.storage import files
 
+_COLUMNS, _PARTS = "titlemill.columns", "titlemill.parts"
+
 
 def namespace_name(setting: str) -> str:
     """A namespace as written in the settings: trimmed, lower-cased, spaces made underscores."""
@@ -25,33 +33,47 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
 
 
 def show_table(
-    spark: SparkSession, namespace: str, table: str, columns: Mapping[str, str], paths: Sequence[str]
+    spark: SparkSession, name: str, columns: Mapping[str, str], paths: Sequence[str], base_path: str | None
 ) -> None:
-    """Create an external table over some paths, or switch an existing one to them in one step."""
-    name, location = sql_name(namespace, table), sql_text(_one_pattern(paths))
-    if _exists_as_external(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
-        spark.sql(
-            f"CREATE TABLE {name} ({column_list(columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
-        )
-
-
-def drop_table(spark: SparkSession, namespace: str, table: str) -> None:
-    """Take an external table out of the catalog, if it is there. Its files stay."""
-    name = sql_name(namespace, table)
-    if _exists_as_external(spark, name):
-        spark.sql(f"DROP TABLE {name}")
-
-
-def _exists_as_external(spark: SparkSession, name: str) -> bool:
-    """A managed table or a view of this name is someone else's, and must not be touched."""
+    """Let a quoted name stand for the rows in some paths. Partitions are found below the ``base_path``."""
+    wanted = {_COLUMNS: column_list(columns), _PARTS: hashlib.sha256("\n".join(paths).encode()).hexdigest()}
+    present = _own_properties(spark, name)
+    if present and present[_COLUMNS] != wanted[_COLUMNS]:
+        raise ValueError(f"{name} has the columns {present[_COLUMNS]}, not {wanted[_COLUMNS]}, and is left alone")
+    if present.get(_PARTS) == wanted[_PARTS]:
+        return
+
+    def define(values: Mapping[str, str], source: str) -> None:
+        properties = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in wanted.items())
+        casts = ", ".join(f"CAST({values[column]} AS {kind}) AS {sql_name(column)}" for column, kind in columns.items())
+        spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({properties}) AS SELECT {casts} {source}")
+
+    try:
+        if paths:
+            options = f"WITH ('basePath' = {sql_text(base_path)})" if base_path else ""
+            stored = {column: sql_name(column) for column in columns}
+            return define(stored, f"FROM {sql_name('parquet', _one_pattern(paths))} {options}")
+    except AnalysisException as error:
+        # A partitioned part without rows has no file.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return define(dict.fromkeys(columns, "NULL"), "WHERE false")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog, if it is there. Its files stay."""
+    if _own_properties(spark, name):
+        spark.sql(f"DROP VIEW {name}")
+
+
+def _own_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """Any other table or view of this name is someone else's, and must not be touched."""
     if not spark.catalog.tableExists(name):
-        return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return {}
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if _COLUMNS not in properties:
         raise ValueError(f"{name} was not created by this job and is left alone")
-    return True
+    return properties
 
 
 def _one_pattern(paths: Sequence[str]) -> str:

@@ -24,11 +24,10 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and its parents, unless they exist, and return its path."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     system, target = resolve(spark, path)
-    system.mkdirs(target)
-    return path
+    return system.exists(target)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -37,13 +36,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """Of the paths that match a pattern, the one whose name sorts last."""
-    system, target = resolve(spark, pattern)
-    matches = system.globStatus(target)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = resolve(spark, path)

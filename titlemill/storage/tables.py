@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import Any, ClassVar, Self
 from urllib.parse import urlsplit
 
@@ -30,6 +31,10 @@ class ConcurrentChangeError(RuntimeError):
     """Another job published first. Nothing of this change is visible, so it can be run again."""
 
 
+class SchemaError(ValueError):
+    """A table is stored with other columns than a job declares. It is neither read nor appended to."""
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and declared columns, as Spark SQL types by column name.
@@ -65,21 +70,24 @@ class Snapshot:
     """A set of tables as of one version.
 
     ``marks`` are small values that are published along with the rows, such as the last batch of a
-    stream that the tables hold.
+    stream that the tables hold. ``schemas`` has the columns that each table was written with.
     """
 
     home: TableSet
     version: int
     parts: dict[str, list[str]]
     marks: dict[str, Any]
+    schemas: dict[str, str] = field(default_factory=dict)
 
     def paths(self, table: Table) -> list[str]:
         """Where the table's rows lie."""
+        if (stored := self.schemas.get(table.name, table.ddl)) != table.ddl:
+            raise SchemaError(f"{table.name} in {self.home.folder} has the columns {stored}, not {table.ddl}")
         return self.parts.get(table.name, [])
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table; none if it was never written."""
-        rows = self._read(table, self.paths(table))
+        rows = self.read_parts(table, self.paths(table))
         if table.fold and len(self.paths(table)) > 1:
             return table.conform(table.fold(rows))
         return rows
@@ -88,7 +96,8 @@ class Snapshot:
         """Those of some rows whose key a table does not have."""
         return rows.join(self.read(table), list(key), "left_anti") if self.paths(table) else rows
 
-    def _read(self, table: Table, paths: list[str]) -> DataFrame:
+    def read_parts(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's parts."""
         if not paths:
             return table.empty(self.home.spark)
         reader = self.home.spark.read.schema(table.ddl)
@@ -114,15 +123,38 @@ class Change(Snapshot):
         writes = (partial(self._write, table, content) for table, content in rows.items())
         for table, path in zip(rows, side_by_side(self.home.spark, *writes)):
             self.parts[table.name] = [*kept.get(table, ()), path]
+            self.schemas[table.name] = table.ddl
+
+    def delete(self, table: Table, unwanted: DataFrame, *key: str) -> None:
+        """Take the rows with some keys out of a table. Only the parts that hold any are written anew."""
+        paths = self.paths(table)
+        if not paths:
+            return
+        hits = self._numbered(table, paths).join(unwanted, list(key), "left_semi").select("_part").distinct()
+        touched = [paths[number] for (number,) in hits.collect()]
+        if touched:
+            rewritten = self._write(table, self.read_parts(table, touched).join(unwanted, list(key), "left_anti"))
+            self.parts[table.name] = [*(path for path in paths if path not in touched), rewritten]
+
+    def highest_id(self, table: Table, column: str = "id") -> int:
+        """The highest id in use, or 0. That of each part is kept as a mark, so no part is read twice."""
+        mark, paths = f"highest {table.name}.{column}", self.paths(table)
+        known = self.marks.get(mark, {})
+        if new := [path for path in paths if path not in known]:
+            found = self._numbered(table, new).groupBy("_part").max(column).collect()
+            known = known | {new[number]: highest for number, highest in found}
+        self.marks[mark] = {path: known.get(path) for path in paths}
+        return max((highest for highest in self.marks[mark].values() if highest is not None), default=0)
 
     def written(self, table: Table) -> DataFrame:
         """The rows of the table's latest write, read back from storage."""
-        return self._read(table, self.paths(table)[-1:])
+        return self.read_parts(table, self.paths(table)[-1:])
 
     def clear_all(self) -> None:
         """Make all tables empty."""
         self.parts.clear()
         self.marks.clear()
+        self.schemas.clear()
 
     def copy_from(self, table: Table, path: str) -> None:
         """Make a table a copy of existing Parquet data, which must not change afterwards.
@@ -134,30 +166,35 @@ class Change(Snapshot):
         if table.partition_by or urlsplit(path)[:2] != urlsplit(self.home.folder)[:2]:
             self.write(replace={table: spark.read.schema(table.ddl).parquet(files.literal(path))})
         else:
-            self.parts[table.name] = [path]
+            self.parts[table.name], self.schemas[table.name] = [path], table.ddl
 
     def publish(self) -> Snapshot:
         """Make all writes visible at once, unless another job has published in the meantime."""
         home, version = self.home, self.version + 1
-        listing = json.dumps({"version": version, "parts": self.parts, "marks": self.marks})
+        listing = json.dumps({"version": version, "parts": self.parts, "marks": self.marks, "schemas": self.schemas})
         try:
-            files.write_new_file(home.spark, f"{home.folder}/versions/{version:012d}.json", listing.encode())
+            files.write_new_file(home.spark, home.listing_path(version), listing.encode())
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{home.folder} is past version {self.version}") from error
         published = Snapshot(home, **json.loads(listing))
         home.show(published)
         return published
 
+    def _numbered(self, table: Table, paths: list[str]) -> DataFrame:
+        parts = (self.read_parts(table, [path]).selectExpr("*", f"{number} AS _part") for number, path in enumerate(paths))
+        return reduce(DataFrame.union, parts)
+
     def _compacted(self, table: Table) -> list[str]:
         paths = self.paths(table)
         if len(paths) < MAX_PARTS:
             return paths
         by_size = sorted(paths, key=partial(files.total_bytes, self.home.spark))
         small, large = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
-        return [*large, self._write(table, self._read(table, small))]
+        return [*large, self._write(table, self.read_parts(table, small))]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"{self.home.folder}/{table.name}/part={uuid.uuid4().hex[:16]}"
+        # The letter keeps Spark from trying to read the name as a number.
+        path = f"{self.home.folder}/{table.name}/part=p{uuid.uuid4().hex[:16]}"
         table.conform(table.fold(rows) if table.fold else rows).write.parquet(
             path, partitionBy=list(table.partition_by) or None, compression=table.compression
         )
@@ -176,6 +213,7 @@ class TableSet:
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.namespace = namespace and catalog.namespace_name(namespace)
+        self._seen_version = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -218,12 +256,25 @@ class TableSet:
         snapshot = snapshot or self.current()
         catalog.create_namespace(self.spark, self.namespace, f"{self.folder}/namespace")
         for table in self.shown:
-            stored = {name: kind for name, kind in table.columns.items() if name not in table.partition_by}
-            paths = snapshot.paths(table) or [files.make_folder(self.spark, f"{self.folder}/empty")]
-            catalog.show_table(self.spark, self.namespace, table.name, stored, paths)
+            base_path = f"{self.folder}/{table.name}" if table.partition_by else None
+            name = sql_name(self.namespace, table.name)
+            catalog.show_table(self.spark, name, table.columns, snapshot.paths(table), base_path)
+
+    def listing_path(self, version: int) -> str:
+        """The file that describes a version."""
+        return f"{self.folder}/versions/{version:012d}.json"
 
     def _newest_listing(self) -> dict[str, Any]:
-        newest = files.last_match(self.spark, f"{files.literal(self.folder)}/versions/*.json")
-        if newest is None:
+        """Versions are numbered without gaps, so the last one is found by doubling and halving, not by listing."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self.listing_path(version))
+
+        newest, step = self._seen_version, 1
+        while not is_absent(newest + step):
+            newest, step = newest + step, 2 * step
+        newest += bisect_left(range(newest + 1, newest + step), True, key=is_absent)
+        self._seen_version = newest
+        if not newest:
             return {"version": 0, "parts": {}, "marks": {}}
-        return json.loads(files.read_text(self.spark, newest))
+        return json.loads(files.read_text(self.spark, self.listing_path(newest)))
