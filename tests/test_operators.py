@@ -8,13 +8,14 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from tests.support import rows, settings
-from titlemill.operators import paths, propagation
+from titlemill.operators import components, paths, propagation, similarity, two_steps
 from titlemill.operators.components import connected_components
 from titlemill.operators.ids import with_serial_ids
 from titlemill.operators.similarity import one_edit_pairs, similar_sets
 from titlemill.operators.skew import with_next, with_order_block
 from titlemill.operators.two_steps import most_connected
 from titlemill.storage import tables
+from titlemill.storage.workspace import materialise
 
 
 @pytest.fixture(autouse=True)
@@ -52,10 +53,13 @@ def reverse(links) -> set[tuple[int, int]]:
     return {(target, source) for source, target in links}
 
 
-def test_components_of_a_graph_with_a_long_chain_and_a_star(spark):
+def test_components_of_a_graph_with_a_long_chain_and_a_star(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_IN_MEMORY", 1000)
     chain = random.Random(1).sample(range(1000, 4000), 3000)
     links = random_links(400, 250, seed=1) | set(pairwise(chain)) | {(n, 5000) for n in range(5001, 5500)}
-    members = neighbours((row.component, row.node) for row in connected_components(as_frame(spark, links)).collect())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
+        found = connected_components(as_frame(spark, links)).collect()
+    members = neighbours((row.component, row.node) for row in found)
     assert sum(map(len, members.values())) == len({node for link in links for node in link})
     for component, nodes in members.items():
         assert nodes == distances(component, links | reverse(links)).keys()
@@ -108,6 +112,12 @@ def test_label_propagation_separates_cliques_that_one_link_joins(spark):
     assert sorted(map(sorted, groups.values())) == list(map(list, cliques))
 
 
+def test_labels_that_alternate_for_ever_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(propagation, "FULL_VOTE_DEGREE", 1)
+    assert propagation.propagate_labels(as_frame(spark, product((0, 2, 4), (1, 3, 5)))).count() == 6
+    assert "do not settle" in caplog.text
+
+
 @pytest.mark.parametrize(("hub_links", "hub_paths"), [(3, 10**6), (8, 10**6), (1000, 10**6), (20, 12)])
 def test_two_step_counts_are_exact_whichever_nodes_count_as_hubs(spark, hub_links, hub_paths):
     spokes = {(hub, n) for hub in range(3) for n in range(3 + hub, 60, hub + 1)}
@@ -120,6 +130,30 @@ def test_two_step_counts_are_exact_whichever_nodes_count_as_hubs(spark, hub_link
     assert rows(most_connected(as_frame(spark, links), 3, hub_links, hub_paths)) == rows(expected)
 
 
+def test_two_step_work_grows_with_the_links_although_all_sources_share_a_growing_hub(spark, monkeypatch):
+    def stored_rows(sources: int) -> int:
+        rng, steps = random.Random(7), []
+        monkeypatch.setattr(two_steps, "materialise", lambda step: steps.append(materialise(step)) or steps[-1])
+        links = {(hub, 100 + 6 * hub + n) for hub in range(1, 41) for n in range(6)}
+        links |= {(0, 10_000 + n) for n in range(sources)}
+        links |= {(1000 + n, hub) for n in range(sources) for hub in (0, *rng.sample(range(1, 41), 3))}
+        most_connected(as_frame(spark, links), 3, hub_links=5)
+        return sum(step.count() for step in steps)
+
+    assert stored_rows(2000) < 4.5 * stored_rows(500)
+
+
+def test_set_candidates_grow_little_faster_than_sets_of_common_items(spark):
+    def keys_and_candidates(sets: int) -> int:
+        rng = random.Random(8)
+        members = [(n, item) for n in range(sets) for item in rng.sample(range(300), 5)]
+        ranked = materialise(similarity.ranked_items(spark.createDataFrame(members, "name int, item int"), 5))
+        keys = similarity.meeting_keys(ranked, Fraction(3, 5))
+        return keys.count() + similarity.candidate_pairs(keys, Fraction(3, 5)).count()
+
+    assert keys_and_candidates(8000) < min(6 * keys_and_candidates(2000), 100_000)
+
+
 def test_one_edit_pairs_are_all_found(spark):
     def one_apart(a: str, b: str) -> bool:
         short, long = sorted((a, b), key=len)

@@ -1,16 +1,18 @@
 """Follow links of any length, in far fewer passes than the longest chain has steps."""
 
-import heapq
-from collections import defaultdict
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from titlemill.operators.components import connected_components
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
+from titlemill.operators.tasks import ranges, ship_package
 from titlemill.storage.tables import Table, TableSet
 from titlemill.storage.workspace import discard, materialise, materialise_measured, measured
 
@@ -54,53 +56,64 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
     """The fewest ``hops`` along distinct, directed links from each ``node`` that can reach a goal.
 
     Distances spread back from the goals until none falls, and pass a whole chain in one step. A
-    pass writes, and follows up, only the distances that it has lowered. Braided chains offer a
-    choice at every step, so a search that drags on goes over to passing whole blocks of links.
+    pass writes, and follows up, only the distances that it has lowered. Links and known distances
+    stay partitioned, so a pass shuffles nothing but its offers. Braided chains offer a choice at every
+    step, so a search that drags on goes over to passing whole blocks of links.
     """
     long_links = materialise(_past_chains(links, goals))
-    offers_from = partial(_offers_over_one_link, long_links)
     found = TableSet.scratch(links.sparkSession).begin()
     lowered = goals.toDF("node").selectExpr("node", "0L AS hops")
-    for passes in count():
-        lowered, seen = measured(lowered, nearest="min(hops)")
-        found.write(append={_DISTANCES: lowered})
-        known, nearest = found.read(_DISTANCES), seen.get.get("nearest")
-        if nearest is None:
-            return summarise(known, by="node", hops="min(hops)")
-        if passes == PLAIN_PASSES:
-            settled = known.where(f"hops <= {nearest}").select("node")
-            offers_from = partial(_offers_through_blocks, materialise(_in_blocks(long_links, settled)))
-        offers = offers_from(found.written(_DISTANCES).toDF("target", "hops"))
-        compared = summarise(
-            offers.unionByName(known, allowMissingColumns=True), by="node", offer="min(offer)", hops="min(hops)"
-        )
-        lowered = compared.where("hops IS NULL OR offer < hops").selectExpr("node", "offer AS hops")
+    with ExitStack() as cached:
+
+        def placed(rows: DataFrame, key: str) -> DataFrame:
+            rows = rows.repartition(key).sortWithinPartitions(key).persist()
+            cached.callback(rows.unpersist)
+            return rows
+
+        offers_from, known = partial(_offers_over_one_link, placed(long_links, "target")), {}
+        for passes in count():
+            lowered, seen = measured(lowered, nearest="min(hops)")
+            found.write(append={_DISTANCES: lowered})
+            if (nearest := seen.get.get("nearest")) is None:
+                return summarise(found.read(_DISTANCES), by="node", hops="min(hops)")
+            if passes == PLAIN_PASSES:
+                settled = found.read(_DISTANCES).where(f"hops <= {nearest}").select("node")
+                blocks = materialise(_in_blocks(long_links, settled))
+                offers_from = partial(_offers_through_blocks, placed(blocks, "target"), placed(blocks, "block"))
+            for path in found.paths(_DISTANCES) - known.keys():
+                known[path] = placed(found.read_parts(_DISTANCES, [path]).toDF("known_node", "hops"), "known_node")
+            offers = offers_from(found.written(_DISTANCES).toDF("target", "hops"))
+            best = summarise(offers, by="node", offer="min(offer)")
+            so_far = reduce(DataFrame.union, map(known.get, found.paths(_DISTANCES)))
+            lowered = best.join(so_far, F.expr("node = known_node AND hops <= offer"), "left_anti").toDF("node", "hops")
 
 
 def _offers_over_one_link(links: DataFrame, reached: DataFrame) -> DataFrame:
     return links.join(reached, "target").selectExpr("source AS node", "hops + length AS offer")
 
 
-def _offers_through_blocks(blocks: DataFrame, reached: DataFrame) -> DataFrame:
+def _offers_through_blocks(by_target: DataFrame, by_block: DataFrame, reached: DataFrame) -> DataFrame:
     """The shortest distances within each ``block`` that has a link to one of the reached nodes."""
-
-    def search(block: pa.Table) -> pa.Table:
-        links_into, queue, best = defaultdict(list), [], {}
-        for link in block.to_pylist():
-            links_into[link["target"]].append(link)
-            if link["hops"] is not None:
-                heapq.heappush(queue, (link["hops"] + link["length"], link["source"]))
-        while queue:
-            hops, node = heapq.heappop(queue)
-            if node not in best:
-                best[node] = hops
-                for link in links_into[node]:
-                    heapq.heappush(queue, (hops + link["length"], link["source"]))
-        return pa.table({"node": list(best), "offer": list(best.values())})
-
-    touched = blocks.join(reached, "target").select("block").distinct()
-    seeded = join_per_key(blocks, touched, "block").join(reached, "target", "left")
-    return seeded.groupBy("block").applyInArrow(search, "node bigint, offer bigint")
+    ship_package(reached.sparkSession)
+    arriving = by_target.join(reached, "target")
+    entries = arriving.selectExpr("block AS entered", "source AS node", "hops + length AS offer")
+    links = by_block.join(entries.selectExpr("entered AS block"), "block", "left_semi")
+    return links.groupBy("block").cogroup(entries.groupBy("entered")).applyInArrow(_search, "node bigint, offer bigint")
+
+
+def _search(links: pa.Table, entries: pa.Table) -> pa.Table:
+    """Spread offers back along the links of one block, a whole frontier at a time, until none falls."""
+    links = links.sort_by("target")
+    nodes, ends = np.unique(np.r_[links["source"], links["target"]], return_inverse=True)
+    (sources, targets), lengths = np.split(ends, 2), links["length"].to_numpy()
+    first_link = np.searchsorted(targets, np.arange(len(nodes) + 1))
+    best = np.full(len(nodes), unreached := np.iinfo(np.int64).max)
+    offered, offers = np.searchsorted(nodes, entries["node"]), entries["offer"].to_numpy()
+    while len(frontier := np.unique(offered[offers < best[offered]])):
+        np.minimum.at(best, offered, offers)
+        inward = ranges(first_link[frontier], first_link[frontier + 1] - first_link[frontier])
+        offered, offers = sources[inward], best[targets[inward]] + lengths[inward]
+    return pa.table({"node": nodes, "offer": best}).filter(best < unreached)
 
 
 def _in_blocks(links: DataFrame, settled: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Graph methods in which every node sends a value along all its links, again and again."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
 from titlemill.storage.workspace import discard, materialise, materialise_measured
 
+logger = logging.getLogger(__name__)
+
 # The links of one node are cut into slices of about this many, which go to different tasks.
 SLICE_LINKS = 256
 # A node with more neighbours than this shares its vote among them, so hubs cannot flood the graph.
@@ -37,38 +40,48 @@ def page_rank(nodes: DataFrame, links: DataFrame, passes: int = 10, damping: flo
     return scores.drop("degree")
 
 
-def propagate_labels(links: DataFrame, max_passes: int = 12, settled: float = 0.02) -> DataFrame:
+def propagate_labels(links: DataFrame, settled: float = 0.02) -> DataFrame:
     """Tightly linked groups: a ``label`` for each ``node`` with a link. Direction is ignored.
 
     Every node starts as its own label and keeps taking the label with the most votes among itself
     and its neighbours, until at most a ``settled`` share of the nodes still change. Votes are whole
     numbers and ties go to the lower label, so the result does not depend on the partitioning.
+
+    There is no limit on the passes. Such a vote always comes to rest or alternates between two states
+    (Poljak and Sůra, 1983). If it alternates, it is stopped with a warning.
     """
     with_self = both_ways(links).selectExpr("source", "explode(array(target, source)) AS target")
     edges = materialise(with_self.distinct())
-    labels = start = summarise(edges, by="source AS node", degree="count(*)", label="source")
+    labels = start = summarise(edges, by="source AS node", degree="count(*)", label="source", old_label="bigint(NULL)")
     with _sender(edges, start) as send:
-        for _ in range(max_passes):
+        while True:
             tallies = summarise(
                 send(labels),
                 by=["target", "label"],
                 votes=f"sum({10**12}L div greatest(degree, {FULL_VOTE_DEGREE}))",
                 voters="count(*)",
-                old_label="max(IF(node = target, label, NULL))",
+                before="max(IF(node = target, label, NULL))",
+                twice_before="max(IF(node = target, old_label, NULL))",
             )
             elected = summarise(
                 tallies,
                 by="target AS node",
                 degree="sum(voters)",
                 label="min(struct(-votes, label)).label",
-                old_label="max(old_label)",
+                old_label="max(before)",
+                older_label="max(twice_before)",
             )
             previous = labels
-            labels, now = materialise_measured(elected, changed="coalesce(avg(int(label != old_label)), 0)")
+            labels, now = materialise_measured(
+                elected, changed="coalesce(avg(int(label != old_label)), 0)", alternates="every(label <=> older_label)"
+            )
             if previous is not start:
                 discard(previous)
             if now["changed"] <= settled:
                 break
+            if now["alternates"]:
+                logger.warning("The labels do not settle: %.1f%% of the nodes alternate.", 100 * now["changed"])
+                break
     return labels.select("node", "label")
 
 

@@ -1,15 +1,18 @@
 """Exact similarity joins. Candidates meet on selective keys, never as all pairs."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
-from titlemill.storage.workspace import materialise
+from titlemill.storage.workspace import materialise, materialise_measured
 
 # Items of about the same frequency are put in order by this many classes of their hash.
 _HASH_CLASSES = 64
+# A key has at most this many items. It gets another if that spares this many pairs for each new key.
+KEY_ITEMS, PAIRS_PER_KEY = 3, 4
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
@@ -47,31 +50,20 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): with the items in order
     from rare to common, two similar sets must share an item so early that enough items remain in
     both. Sets meet only on such items, so an item that is in very many sets pairs none of them up
-    unless they hold little else. No set is ever gathered in one row or one task.
+    unless they hold little else. Where many do, they meet on their first two or three common items
+    instead. No set is ever gathered in one row or one task.
     """
-    part, whole = threshold.numerator, threshold.denominator
-
-    def suffices(overlap: str, sizes: str = "size_a + size_b") -> str:
-        return f"{overlap} * {part + whole} >= ({sizes}) * {part}"
-
-    ranked = materialise(_ranked_items(members.toDF("name", "item"), min_size))
-    early = materialise(_early_items(ranked, threshold))
-    smaller = early.where(suffices("remaining", "2 * size")).toDF("item", "a", "size_a", "remaining_a")
-    candidates = (
-        smaller.join(early.toDF("item", "b", "size_b", "remaining_b"), "item")
-        .where(f"(size_a, a) < (size_b, b) AND {suffices('least(remaining_a, remaining_b)')}")
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
-    )
+    ranked = materialise(ranked_items(members.toDF("name", "item"), min_size))
+    candidates = candidate_pairs(meeting_keys(ranked, threshold), threshold)
     items = ranked.select("name", "item")
     in_both = candidates.join(items.toDF("a", "item"), "a").join(items.toDF("b", "item"), ["b", "item"])
-    similar = summarise(in_both, by=candidates.columns, shared="count(*)").where(suffices("shared"))
+    similar = summarise(in_both, by=candidates.columns, shared="count(*)").where(_suffices("shared", threshold))
     return similar.selectExpr(
         "least(a, b) AS a", "greatest(a, b) AS b", "shared", "shared / (size_a + size_b - shared) AS similarity"
     )
 
 
-def _ranked_items(members: DataFrame, min_size: int) -> DataFrame:
+def ranked_items(members: DataFrame, min_size: int) -> DataFrame:
     """The members whose item is in several sets, with the set's ``size`` and the item's ``rank``."""
     sizes = summarise(members, by="name", size="count(*)").where(f"size >= {min_size}")
     sharers = summarise(members, by="item", sharers="count(*)").where("sharers > 1")
@@ -79,10 +71,42 @@ def _ranked_items(members: DataFrame, min_size: int) -> DataFrame:
     return join_per_key(join_per_key(members, sizes, "name"), sharers.selectExpr("item", rank), "item")
 
 
-def _early_items(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members from whose rank on the set still has a threshold's share of its items ``remaining``."""
+def meeting_keys(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``key``, ``name`` and ``size``, with the largest overlap ``remaining`` if the key's items come first."""
+    least = f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
     ranks = summarise(ranked, by=["name", "size", "rank"], items="count(*)").selectExpr(
-        "*", "sum(items) OVER (PARTITION BY name ORDER BY rank DESC) AS remaining"
+        "name", "rank", f"{least} AS least", "sum(items) OVER (PARTITION BY name ORDER BY rank DESC) AS remaining"
     )
-    early = ranks.where(f"remaining * {threshold.denominator} >= size * {threshold.numerator}")
-    return ranked.join(early.drop("size"), ["name", "rank"]).select("item", "name", "size", "remaining")
+    early = ranked.join(ranks.where(f"remaining + {KEY_ITEMS - 1} >= least"), ["name", "rank"])
+    early = materialise(early.selectExpr("name", "size", "least", "struct(rank, item) AS last", "remaining"))
+    following = early.selectExpr("name", "last AS next", "remaining AS from_next")
+
+    keys, settled = early.where("remaining >= least").selectExpr("xxhash64(last.item) AS key", "*"), []
+    for items in range(1, KEY_ITEMS):
+        loads = summarise(keys, by="key", holders="count(*)", longer="sum(remaining - least + 1)")
+        is_crowded = f"holders / 2 * holders > {PAIRS_PER_KEY} * longer"
+        crowded, found = materialise_measured(loads.where(is_crowded), keys="count(*)")
+        if not found.get("keys"):
+            break
+        marked = keys.join(crowded, "key", "left")
+        # Two tiny sets may be similar without sharing a further item, so they keep the shorter key too.
+        settled.append(marked.where(f"holders IS NULL OR least <= {items}").select(keys.columns))
+        longer = marked.where("holders IS NOT NULL").join(following, "name").where("next > last")
+        longer = longer.selectExpr("xxhash64(key, next.item)", "name", "size", "least", "next", f"{items} + from_next")
+        keys = materialise(longer.toDF(*keys.columns).where("remaining >= least"))
+    return reduce(DataFrame.union, settled, keys).select("key", "name", "size", "remaining")
+
+
+def candidate_pairs(keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs of sets that share a key after which enough items remain in both."""
+    smaller = keys.where(_suffices("remaining", threshold, "2 * size")).toDF("key", "a", "size_a", "remaining_a")
+    return (
+        smaller.join(keys.toDF("key", "b", "size_b", "remaining_b"), "key")
+        .where(f"(size_a, a) < (size_b, b) AND {_suffices('least(remaining_a, remaining_b)', threshold)}")
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
+    )
+
+
+def _suffices(overlap: str, threshold: Fraction, sizes: str = "size_a + size_b") -> str:
+    return f"{overlap} * {threshold.numerator + threshold.denominator} >= ({sizes}) * {threshold.numerator}"

@@ -8,6 +8,8 @@ from titlemill.storage.workspace import materialise
 
 # A node is a hub if it has more links out than this, or more paths through it than that.
 HUB_LINKS, HUB_PATHS = 200, 4_000_000
+# Hubs whose numbers of links lie within the same power of this are on one level.
+LEVEL_FACTOR = 4
 
 _RANKING = "paths DESC, target"
 
@@ -23,49 +25,56 @@ def most_connected(links: DataFrame, top: int, hub_links: int = HUB_LINKS, hub_p
         "source", "degree", f"degree > {hub_links} OR double(degree) * links_in > {hub_paths} AS is_hub"
     )
     if degrees.where("is_hub").isEmpty():
-        counted = _tally(links.toDF("source", "middle").join(links.toDF("middle", "target"), "middle"))
+        paths = links.toDF("source", "middle").join(links.toDF("middle", "target"), "middle")
+        counted = summarise(paths, by=["source", "target"], paths="count(*)")
     else:
         counted = _count_paths_around_hubs(links, materialise(degrees), top, hub_links)
     unlinked = counted.where("source != target").join(links, ["source", "target"], "left_anti")
     return top_per_key(unlinked, "source", _RANKING, top)
 
 
-def _tally(paths: DataFrame) -> DataFrame:
-    return summarise(paths, by=["source", "target"], paths="count(*)")
-
-
 def _count_paths_around_hubs(links: DataFrame, degrees: DataFrame, top: int, hub_links: int) -> DataFrame:
     """Path counts for every pair that can be among a source's best.
 
-    Sources with few links that link to the same set of hubs have the same paths through them, so
-    these are counted once per set. A target that only the hubs lead to can be among a source's best
-    only if it is near the head of that set's ranking: ahead of it, just the source itself and its
-    own links are ruled out.
+    A source's first steps are put in levels: its largest hubs first, its ordinary nodes last. Sources
+    that agree down to some level share it, and only its ``owner`` lists its paths. What the levels
+    above add to those targets is looked up, so a large hub is never listed again for each set of
+    smaller ones. A target that no later level leads to can be among a source's best only if it is near
+    the head of its level's ranking: ahead of it, just the source itself and its own links are ruled out.
     """
     slices = f"ceil(degree / {hub_links})"
-    hubs = degrees.where("is_hub").selectExpr("source AS middle", f"{slices} AS slices")
-    steps = materialise(links.toDF("source", "middle").join(degrees, "source").join(hubs, "middle", "left"))
+    hubs = degrees.where("is_hub").selectExpr("source AS middle", f"{slices} AS slices", "degree AS hub_degree")
+    level = f"IF(slices IS NOT NULL AND degree <= {hub_links}, 1 + floor(log({LEVEL_FACTOR}, hub_degree)), 0) AS level"
+    steps = links.toDF("source", "middle").join(degrees, "source").join(hubs, "middle", "left")
+    steps = materialise(steps.selectExpr("source", "middle", "degree", "slices", level))
+    levels = materialise(_levels(steps))
+    owned = levels.where("source = owner").select("source", "level", "above")
+
+    # The links out of a hub are cut into slices, so that many tasks share the paths through it.
     onward = steps.selectExpr("source AS middle", "middle AS target", f"pmod(xxhash64(middle), {slices}) AS slice")
+    first_steps = steps.join(owned, ["source", "level"], "left_semi")
+    per_slice = first_steps.selectExpr("source", "level", "middle", "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
+    key = ["source", "level", "target"]
+    listed = materialise(summarise(per_slice.join(onward, ["middle", "slice"]), by=key, paths="count(*)"))
 
-    def paths_after(first_steps: DataFrame) -> DataFrame:
-        """The links out of a hub are cut into slices, so that many tasks share the paths through it."""
-        per_slice = first_steps.selectExpr("source", "middle", "explode(sequence(0, nvl(slices, 1) - 1)) AS slice")
-        return _tally(per_slice.join(onward, ["middle", "slice"]))
+    asking = listed.join(owned, ["source", "level"]).selectExpr(*key, "explode(above) AS upper")
+    answers = asking.join(listed.selectExpr("struct(source, level) AS upper", "target", "paths"), ["upper", "target"])
+    totals = materialise(summarise(listed.unionByName(answers.drop("upper")), by=key, paths="sum(paths)"))
+
+    heads = top_per_key(totals.where("level > 0"), "source, level", _RANKING, hub_links + 1 + top)
+    shared = join_per_key(levels, heads.withColumnRenamed("source", "owner"), ["owner", "level"])
+    near_head = shared.where(f"place <= degree + 1 + {top}").select(totals.columns)
+    return summarise(totals.where("level = 0").union(near_head), by=["source", "target"], paths="max(paths)")
 
-    is_shared = f"slices IS NOT NULL AND degree <= {hub_links}"
-    hub_sets = materialise(
-        summarise(steps.where(is_shared), by=["source", "degree"], hubs="sort_array(collect_list(middle))")
-    )
-    set_steps = hub_sets.selectExpr("hubs AS source").distinct().selectExpr("source", "explode(source) AS middle")
-    shared = materialise(paths_after(set_steps.join(hubs, "middle")).withColumnRenamed("source", "hubs"))
 
-    topped_up = (
-        paths_after(steps.where(f"NOT ({is_shared})"))
-        .join(hub_sets, "source", "left")
-        .join(shared.withColumnRenamed("paths", "hub_paths"), ["hubs", "target"], "left")
-        .selectExpr("source", "target", "paths + coalesce(hub_paths, 0) AS paths")
+def _levels(steps: DataFrame) -> DataFrame:
+    """Each ``level`` of each ``source``, with its ``owner``, and the owners and levels ``above`` it."""
+    from_top = "PARTITION BY source ORDER BY level DESC"
+    hubs = "sort_array(collect_list(IF(level > 0, middle, NULL)))"
+    so_far = f"IF(level > 0, flatten(collect_list(hubs) OVER ({from_top})), array(source)) AS hubs"
+    levels = summarise(steps, by=["source", "degree", "level"], hubs=hubs).selectExpr("* EXCEPT (hubs)", so_far)
+    owners = summarise(levels, by=["hubs", "level"], owner="min(source)")
+    earlier = f"OVER ({from_top} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return join_per_key(levels, owners, ["hubs", "level"]).selectExpr(
+        "source", "degree", "level", "owner", f"collect_list(struct(owner AS source, level)) {earlier} AS above"
     )
-    heads = top_per_key(shared, "hubs", _RANKING, hub_links + 1 + top)
-    through_hubs = join_per_key(hub_sets, heads, "hubs").where(f"place <= degree + 1 + {top}")
-    both = topped_up.union(through_hubs.select(*topped_up.columns))
-    return summarise(both, by=["source", "target"], paths="max(paths)")

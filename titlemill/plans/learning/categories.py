@@ -1,19 +1,22 @@
 """Sort job titles into a few occupational categories, by k-means on the words in and around them."""
 
-import math
+import logging
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IndexToString
 from pyspark.sql import DataFrame
 
-from titlemill.functions.quoting import sql_text
 from titlemill.functions.text import words
 from titlemill.operators.grouping import summarise
-from titlemill.plans.learning.vocabulary import common_words, is_among, word_counter
+from titlemill.operators.skew import top_per_key
+from titlemill.plans.learning.vocabulary import is_among
 from titlemill.plans.network.graph import real_titles
 from titlemill.storage.workspace import materialise
 
+logger = logging.getLogger(__name__)
+
 # Words that tell a title's grade or terms of work, not its occupation.
 GRADE_WORDS = (
     "assistant associate chief deputy general head i ii iii interim iv jr junior lead nights principal "
@@ -21,7 +24,10 @@ GRADE_WORDS = (
 ).split()
 
 CATEGORIES = 12
-VOCABULARY = 256
+# Every word counts, hashed to one of this many features.
+FEATURES = 2**15
+# Spark's k-means needs a limit. Reaching it is reported.
+MAX_PASSES = 300
 OTHER = "other"
 
 
@@ -30,62 +36,62 @@ def learn_categories(
 ) -> tuple[PipelineModel | None, DataFrame]:
     """A model, or ``None`` if no title has a telling word, and the titles as it assigns them.
 
-    Only the vocabulary and the centres, both of fixed size, leave the executors. Learning again
-    gives other categories; to keep them, save the model and use ``assign_categories``.
+    Only the weights, the centres and their labels, all of fixed size, leave the executors. Learning
+    again gives other categories; to keep them, save the model and use ``assign_categories``.
     """
-    weights = _word_weights(real_titles(job_titles))
-    if not weights:
+    bags = materialise(_word_bags(real_titles(job_titles), related_titles))
+    if bags.isEmpty():
         return None, job_titles.selectExpr("job_title", "0 AS category", f"'{OTHER}' AS label")
 
-    bags = materialise(_word_bags(real_titles(job_titles), related_titles, list(weights)))
-    stages = [
-        word_counter(list(weights)),
-        ElementwiseProduct(scalingVec=list(weights.values()), inputCol="word_counts", outputCol="features"),
-        KMeans(k=categories, seed=seed, maxIter=15, tol=0.001, distanceMeasure="cosine"),
-    ]
-    model = Pipeline(stages=stages).fit(bags)
+    hashing = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="word_counts")
+    weights = _weights(hashing.transform(bags))
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="word_counts", outputCol="features")
+    k_means = KMeans(k=categories, seed=seed, maxIter=MAX_PASSES, tol=0.001, distanceMeasure="cosine")
+    clustering = Pipeline(stages=[hashing, weighting, k_means]).fit(bags)
+    if clustering.stages[-1].summary.numIter >= MAX_PASSES:
+        logger.warning("The categories have not settled after %d passes.", MAX_PASSES)
+
+    labels = _commonest_words(clustering.transform(bags), categories)
+    model = PipelineModel([*clustering.stages, IndexToString(inputCol="prediction", outputCol="label", labels=labels)])
     return model, _labelled(job_titles, bags, model)
 
 
 def assign_categories(job_titles: DataFrame, related_titles: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every job title with its ``category``, counted from 1, and the category's most telling words.
+    """Every job title with its ``category``, counted from 1, and the category's commonest words.
 
-    Category 0, ``other``, holds ``no data`` and the titles in and around which there is no common word.
+    Category 0, ``other``, holds ``no data`` and the titles in and around which there is no telling word.
     """
-    bags = _word_bags(real_titles(job_titles), related_titles, model.stages[0].vocabulary)
-    return _labelled(job_titles, bags, model)
+    return _labelled(job_titles, _word_bags(real_titles(job_titles), related_titles), model)
 
 
 def _labelled(job_titles: DataFrame, bags: DataFrame, model: PipelineModel) -> DataFrame:
-    vocabulary = model.stages[0].vocabulary
-    labels = [
-        ", ".join(vocabulary[i] for i in (-centre).argsort(kind="stable")[:3] if centre[i] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    assigned = model.transform(bags).select("job_title", "prediction")
-    return job_titles.join(assigned, "job_title", "left").selectExpr(
-        "job_title",
-        "coalesce(prediction + 1, 0) AS category",
-        f"array({', '.join(map(sql_text, [OTHER, *labels]))})[category] AS label",
+    return job_titles.join(model.transform(bags), "job_title", "left").selectExpr(
+        "job_title", "coalesce(prediction + 1, 0) AS category", f"coalesce(label, '{OTHER}') AS label"
     )
 
 
-def _word_weights(titles: DataFrame) -> dict[str, float]:
-    """The most common occupational words, each weighted by how rare it is among them."""
-    is_telling = f"word >= 'a' AND NOT {is_among('word', GRADE_WORDS)}"
-    common = common_words(titles.selectExpr(f"{words('job_title')} AS words"), VOCABULARY, is_telling)
-    total = sum(common.values())
-    return {word: math.log(1 + total / count) for word, count in common.items()}
+def _weights(counted: DataFrame) -> np.ndarray:
+    """Rare features weigh more. One that a single title has links it with no other, and weighs little."""
+    counts = IDF(inputCol="word_counts").fit(counted)
+    holders = np.array(counts.docFreq)
+    return np.where(holders > 1, np.log1p(counts.numDocs / np.maximum(holders, 1)), 0.1)
+
+
+def _commonest_words(assigned: DataFrame, categories: int) -> list[str]:
+    mentions = assigned.selectExpr("prediction", "explode(words) AS word")
+    counted = summarise(mentions, by=["prediction", "word"], mentions="count(*)")
+    best = sorted(top_per_key(counted, "prediction", "mentions DESC, word", 3).collect(), key=lambda row: row.place)
+    return [", ".join(row.word for row in best if row.prediction == n) or OTHER for n in range(categories)]
 
 
-def _word_bags(titles: DataFrame, related_titles: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Per title its known ``words``: each comes once if the title has it, and once if its list does."""
+def _word_bags(titles: DataFrame, related_titles: DataFrame) -> DataFrame:
+    """Per title its telling ``words``: each comes once if the title has it, and once if its list does."""
     texts = titles.selectExpr("job_title", "job_title AS text", "true AS own").union(
         related_titles.selectExpr("job_title", "related_title", "false")
     )
-    known = f"filter({words('text')}, word -> {is_among('word', vocabulary)})"
+    telling = f"filter({words('text')}, word -> word RLIKE '[^0-9]' AND NOT {is_among('word', GRADE_WORDS)})"
     return summarise(
-        texts.selectExpr("job_title", "own", f"explode_outer({known}) AS word"),
+        texts.selectExpr("job_title", "own", f"explode_outer({telling}) AS word"),
         by="job_title",
         words="concat(collect_set(IF(own, word, NULL)), collect_set(IF(own, NULL, word)))",
         is_title="bool_or(own)",

@@ -1,11 +1,14 @@
 """The network jobs on a folder of tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.operators.tuning import on_all_cores
 from titlemill.plans.network import duplicates, structure
 from titlemill.plans.network.graph import TitleGraph
 from titlemill.sources.datasets import JOB_TITLES, read_table, read_warehouse
+from titlemill.storage.workspace import only_result_kept
 
 
 def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +17,7 @@ def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per title. Its ``family`` is named by its first title, and comes with its size and its sum
     of profiles.
     """
-    return structure.families(TitleGraph.of(*read_warehouse(spark, data_dir)))
+    return _on_graph(*read_warehouse(spark, data_dir), structure.families)
 
 
 def title_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def title_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per title. Its ``community`` is named by its first title, and comes with its size.
     """
-    return structure.communities(TitleGraph.of(*read_warehouse(spark, data_dir)))
+    return _on_graph(*read_warehouse(spark, data_dir), structure.communities)
 
 
 def title_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def title_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per title, with its PageRank after ten passes. The scores average 1.
     """
-    return structure.centrality(TitleGraph.of(*read_warehouse(spark, data_dir)))
+    return _on_graph(*read_warehouse(spark, data_dir), structure.centrality)
 
 
 def hops_to_manager(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def hops_to_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per title, with the fewest ``hops`` and the ``next_title`` on the way. Both are null if
     there is no way.
     """
-    return structure.hops_to(TitleGraph.of(*read_warehouse(spark, data_dir)))
+    return _on_graph(*read_warehouse(spark, data_dir), structure.hops_to)
 
 
 def title_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def suggest_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Up to three rows per job title, ranked by the number of two-step ``paths``.
     """
-    return structure.suggestions(TitleGraph.of(*read_warehouse(spark, data_dir)))
+    return _on_graph(*read_warehouse(spark, data_dir), structure.suggestions)
 
 
 def mutual_related_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +84,8 @@ def similar_titles_by_related(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pair with at least 60% of their related titles in common, with the exact ``similarity``.
     """
     return duplicates.similar_lists(*read_warehouse(spark, data_dir))
+
+
+@only_result_kept
+def _on_graph(job_titles: DataFrame, related_titles: DataFrame, job: Callable[[TitleGraph], DataFrame]) -> DataFrame:
+    return job(TitleGraph.of(job_titles, related_titles))
