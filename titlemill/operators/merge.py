@@ -50,19 +50,19 @@ def clean_lines(rows: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()) -
     )
 
 
-def merge_titles(lines: DataFrame, within: Sequence[str] = (), order: str = "position") -> DataFrame:
+def merge_titles(rows: DataFrame, /, within: Sequence[str] = (), order: str = "position", **further: str) -> DataFrame:
     """One row per title: its first count, its ``lines``, and its distinct related titles, sorted.
 
     Lists are taken apart first, so a task holds each related title of a group once, however many
-    lines repeat it.
+    lines repeat it. ``further`` aggregates therefore see a line once for each of its list cells.
     """
-    return summarise(
-        lines.selectExpr("*", "posexplode_outer(related) AS (cell_no, related_title)"),
-        by=[*within, "title"],
-        pdl_count=first_value("pdl_count", order),
-        lines="count_if(coalesce(cell_no, 0) = 0)",
-        top_related_titles="sort_array(collect_set(related_title))",
-    )
+    aggregates = {
+        "pdl_count": first_value("pdl_count", order),
+        "lines": "count_if(coalesce(cell_no, 0) = 0)",
+        "top_related_titles": "sort_array(collect_set(related_title))",
+    }
+    cells = rows.selectExpr("*", "posexplode_outer(related) AS (cell_no, related_title)")
+    return summarise(cells, by=[*within, "title"], **aggregates | further)
 
 
 def merge_feed(rows: DataFrame, roles: ColumnRoles) -> DataFrame:

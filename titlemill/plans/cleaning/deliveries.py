@@ -6,8 +6,8 @@ from titlemill.functions.text import NO_DATA, is_present
 from titlemill.operators.grouping import first_value, summarise
 from titlemill.operators.merge import merge_titles
 from titlemill.plans.cleaning.lines import cleaned
-from titlemill.sources.datasets import LINE_KEY
 from titlemill.storage.tables import Snapshot, Table, TableSet
+from titlemill.storage.workspace import discard, materialise
 
 _TITLE_OF_FILE = {"file_id": "bigint", "title": "string"}
 
@@ -28,22 +28,18 @@ def stage_deliveries(title_rows: DataFrame, tables: TableSet) -> Snapshot:
 
 
 def stage_counted_titles(title_rows: DataFrame, tables: TableSet) -> Snapshot:
-    """Publish the merged titles that have a count, and quarantine the others with the reason."""
-    counted = merged_deliveries(title_rows).where("pdl_count IS NOT NULL")
-    return tables.replace({MERGED_TITLES: counted, UNCOUNTED_TITLES: uncounted_titles(title_rows)})
-
-
-def uncounted_titles(title_rows: DataFrame) -> DataFrame:
-    """The titles for which no line of a file has a valid count: it is ``missing`` or ``invalid``."""
-    merged = summarise(
-        cleaned(title_rows, f"{is_present('pdl_count')} AS has_cell"),
-        by=["file_id", "title"],
-        counts="count(pdl_count)",
-        lines="count(DISTINCT IF(pdl_count IS NULL, line_no, NULL))",
-        first_line_no="min(line_no)",
-        reason="IF(bool_or(has_cell), 'invalid', 'missing')",
-    )
-    return merged.where("counts = 0").drop("counts")
+    """Publish the merged titles that have a count, and quarantine the others as ``missing`` or ``invalid``."""
+    lines = cleaned(title_rows, f"{is_present('pdl_count')} AS has_cell")
+    for_quarantine = {
+        "lines": "size(collect_set(IF(pdl_count IS NULL, line_no, NULL)))",
+        "first_line_no": "min(line_no)",
+        "reason": "IF(bool_or(has_cell), 'invalid', 'missing')",
+    }
+    merged = materialise(merge_titles(lines, within=["file_id"], order="line_no", **for_quarantine))
+    counted, uncounted = merged.where("pdl_count IS NOT NULL"), merged.where("pdl_count IS NULL")
+    published = tables.replace({MERGED_TITLES: counted, UNCOUNTED_TITLES: uncounted})
+    discard(merged)
+    return published
 
 
 def conflicting_counts(title_rows: DataFrame) -> DataFrame:
@@ -61,19 +57,24 @@ def conflicting_counts(title_rows: DataFrame) -> DataFrame:
 
 def reconciliation(title_rows: DataFrame) -> DataFrame:
     """Per file, how the rows received dwindle to lines, titles, and parent and child rows."""
-    rows = cleaned(title_rows)
-    lines = summarise(rows, by=LINE_KEY, copies="count(*)", no_data=f"bool_or(title = '{NO_DATA}')")
-    received = summarise(
-        lines, by="file_id", rows_received="sum(copies)", lines="count(*)", no_data_lines="count_if(no_data)"
+    cells = cleaned(title_rows).selectExpr("*", "explode_outer(array_append(related, NULL)) AS related_title")
+    # One row per line and one per distinct pair, so that the rows are read and cleaned once.
+    key = ["file_id", "title", "related_title", "IF(related_title IS NULL, line_no, NULL) AS line_no"]
+    titles = summarise(
+        summarise(cells, by=key, copies="count(*)", counts="count(pdl_count)"),
+        by=["file_id", "title"],
+        received="sum(IF(line_no IS NULL, 0, copies))",
+        lines="count(line_no)",
+        counted="sum(counts) > 0",
+        children="count(related_title)",
     )
-    cells = rows.selectExpr("*", "explode_outer(related) AS related_title")
-    pairs = summarise(cells, by=["file_id", "title", "related_title"], counts="count(pdl_count)")
-    titles = summarise(pairs, by=["file_id", "title"], counted="sum(counts) > 0", children="count(related_title)")
-    loadable = summarise(
+    return summarise(
         titles,
         by="file_id",
+        rows_received="sum(received)",
+        lines="sum(lines)",
+        no_data_lines=f"sum(IF(title = '{NO_DATA}', lines, 0))",
         titles="count(*)",
         parent_rows="count_if(counted)",
         child_rows="sum(IF(counted, children, 0))",
     )
-    return received.join(loadable, "file_id")
