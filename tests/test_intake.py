@@ -10,11 +10,12 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, frame, rows, settings, stopping_at
-from titlemill.plans.intake import archive, housekeeping, importer, raw, resume
+from tests.support import Stop, frame, rows, stopping_at
+from titlemill.plans.intake import archive, health, housekeeping, importer, raw, resume
 from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
 from titlemill.plans.intake.staging import STAGED_ROWS, Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_table, table_path
+from titlemill.sources.drops import inspect_drops
 from titlemill.sources.landing import OwnLandingFolder
 from titlemill.storage.tables import Change, TableSet
 from titlemill.streaming.watch import watch_folder
@@ -60,43 +61,18 @@ def test_a_folder_is_imported_file_by_file_and_only_once(spark, tmp_path, caplog
         "binary.csv": "failed",
         "header.csv": "empty",
         "notes.txt": "ignored",
-        "old/below.csv": "ignored",
     }
     assert "2 files failed" in caplog.text and "no data records, such as header.csv" in caplog.text
     columns = ["title", "pdl_count", "top_related_titles"]
     assert rows(staging.table("My_Feed").select(columns)) == rows([("chef", 3, ["cook", "vp, sales"])])
     assert rows(spark.table(f"{staging.namespace}.feed_other").select(columns)) == rows([("no data", 7, [])])
-    assert archive.restore_drops(staging).count() == 5
+    assert archive.restore_drops(staging).count() == 6
 
     assert import_folder(str(tmp_path), staging, options).isEmpty()
     assert staging.rows().count() == 2
     assert sorted(tmp_path.rglob("*")) == before
 
 
-def test_files_too_large_for_a_row_are_imported_as_large_deliveries(spark, tmp_path):
-    deliver(tmp_path / "small.csv", HEADER + "a,1,x\n")
-    deliver(tmp_path / "large [1]+%41.csv", HEADER + 'b,2,"y\nz"\n' * 50)
-    deliver(tmp_path / "large and cut.csv", HEADER + "c,3,x\n" * 50 + 'c,"')
-    staging, options = Staging.scratch(spark).in_own_namespace(), ImportOptions(whole_file_bytes=100)
-    log = import_folder(str(tmp_path), staging, options)
-    assert rows(log.select("outcome", "records_read")) == rows([("imported", 1), ("imported", 50), ("failed", 0)])
-    assert rows(staging.loads().drop("load_id")) == rows([("a", 1, ["x"]), ("b", 2, []), ("b", None, ["y\nz"])])
-    ((_, view, _),) = spark.sql(f"SHOW VIEWS IN {staging.namespace} LIKE 'feed_large*'").collect()
-    for feed in (staging.table("large_[1]+%41"), spark.table(f"{staging.namespace}.{view}")):
-        assert rows(feed.select("pdl_count", "top_related_titles")) == rows([(2, []), (None, ["y\nz"])])
-    assert import_folder(str(tmp_path), staging, options).isEmpty()
-
-
-def test_a_large_file_is_archived_in_splits_and_comes_back_unchanged(spark, tmp_path):
-    text = HEADER + "".join(f'café {n},{n},"two\r\nlines"\r\n\n' for n in range(60))
-    deliver(tmp_path / "landing" / "large.csv", text)
-    staging = Staging.scratch(spark)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        import_folder(str(tmp_path / "landing"), staging, ImportOptions(archive=True, whole_file_bytes=100))
-    archive.restore_large_file(staging, 1, str(tmp_path / "restored"))
-    assert b"".join(piece.read_bytes() for piece in sorted(tmp_path.glob("restored/part*"))) == text.encode()
-
-
 def test_a_completed_file_replaces_its_cut_off_copy_and_old_files_are_reported(spark, tmp_path):
     staging = Staging.scratch(spark)
     for text, hours in (("chef,1\nco", 4), ("chef,1\ncook,2\n", 3)):
@@ -204,6 +180,29 @@ def test_the_age_limit_of_stale_files_is_a_parameter(spark):
     assert rows(report) == rows([("beyond it.txt", 2, 4, False)])
 
 
+def test_a_feed_that_never_returns_is_flagged(spark):
+    files = [(1, "gone.csv", HEADER, 0), (2, "gone.csv", HEADER, 24), (3, "alive.csv", HEADER, 0)]
+    log = inspect_drops(drops(spark, *files, (4, "alive.csv", '"', 29 * 24)))
+    days = health.daily_feed_figures(log).select("table_name", "failed", "silent_days", "silent_since")
+    expected = [("gone", 0, None, None), ("gone", 0, 0, 28), ("alive", 0, None, None), ("alive", 1, 28, 0)]
+    assert rows(days) == rows(expected)
+
+
+def test_resent_and_unrecovered_files_are_reported(spark):
+    good, bad = HEADER + "chef,1\n", HEADER + '"'
+    given = drops(
+        spark,
+        *[(1, "mended.csv", bad, 0), (2, "mended.csv", good, 1), (3, "spoilt.csv", bad, 2), (4, "spoilt.csv", good, 1)],
+        *[(5, "never.csv", "", 0), (6, "never.csv", "", 1), (7, "mended.csv", good, 2), (8, "other.txt", good, 0)],
+    )
+    assert rows(housekeeping.resent_drops(given)) == rows(
+        [(3, "spoilt.csv", 1, False), (4, "spoilt.csv", 2, False), (7, "mended.csv", 2, True)]
+    )
+    assert rows(health.still_failing(inspect_drops(given))) == rows(
+        [("spoilt.csv", 3, "the text ends inside quotes", 1, True), ("never.csv", 6, "there is no header", 2, False)]
+    )
+
+
 @pytest.mark.parametrize("long_drop_bytes", [0, 200])
 def test_long_drops_give_the_same_rows_and_log_when_tasks_share_their_records(spark, data_dirs, long_drop_bytes):
     given = read_table(spark, data_dirs["awkward"], DROPPED_FILES)

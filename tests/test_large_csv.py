@@ -1,22 +1,22 @@
-"""Large deliveries are read right wherever Spark splits them. All texts are made up for the tests."""
+"""Large deliveries are read right wherever the chunks end. All texts, damaged ones too, are made up for the tests."""
 
 import random
 
 import pytest
 
 from tests import plain
-from tests.support import rows, settings
-from titlemill.functions.csv_text import csv_fields, ends_inside_quotes
+from tests.support import rows
+from titlemill.functions.csv_text import csv_fields
 from titlemill.plans.intake.large_delivery import delivery_summary, import_delivery
 from titlemill.plans.intake.staging import Staging
-from titlemill.sources.large_csv import read_in_splits, read_small_parts
+from titlemill.sources import large_csv
+from titlemill.sources.landing import list_folder, read_spans
 
 HEADER = "title,pdl_count,\n"
-IN_SPLITS_OR_WHOLE = pytest.mark.parametrize("whole_file_bytes", [0, 2**20], ids=["in splits", "whole"])
 
 
-@pytest.mark.parametrize("read", [read_in_splits, read_small_parts])
-def test_records_do_not_depend_on_where_the_splits_fall(spark, tmp_path, read):
+@pytest.mark.parametrize("chunk_bytes", [3, 70, 2**20])
+def test_records_do_not_depend_on_where_the_chunks_end(spark, tmp_path, chunk_bytes):
     rng = random.Random(5)
     pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r", " ", "\ufeff"]
     starts = ["", "\ufeff", '\ufeff"a\nb",c\n', "\ufeff\n \n" + "\n" * 200, 'a\n"' + "line\n" * 80]
@@ -27,28 +27,37 @@ def test_records_do_not_depend_on_where_the_splits_fall(spark, tmp_path, read):
         (header, *records), _ = plain.read_csv(text)
         expected += [(f"{n}.csv", len(header), fields) for fields in records]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 70}):
-        found = read(spark, str(tmp_path)).selectExpr("position", "part", "header_fields", csv_fields("record"))
-        assert [row[1:] for row in sorted(found.collect())] == expected
+    spans = large_csv.record_spans(str(tmp_path), list_folder(spark, str(tmp_path)), chunk_bytes)
+    assert spans.count() > 20 or chunk_bytes > 70
+    chunks = read_spans(str(tmp_path), spans).selectExpr("*", "file_path AS part", "ascii(file_path) AS drop_id")
+    found = large_csv.data_records(chunks, large_csv.describe_parts(chunks))
+    found = found.selectExpr("position", "part", "header_fields", csv_fields("record"))
+    assert [row[1:] for row in sorted(found.collect())] == expected
 
 
-def test_a_quote_that_is_never_closed_does_not_pull_the_rest_of_its_file_into_one_row(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(HEADER + 'chef,1,"two\nlines"\ncook,2,"stray\n' + "baker,3\n" * 100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
-        found = read_in_splits(spark, str(tmp_path), open_quote_bytes=100)
-        judged = found.selectExpr("record", ends_inside_quotes("record"))
-        assert rows(judged) == rows([('chef,1,"two\nlines"', False), ('cook,2,"stray', True)])
+@pytest.mark.parametrize(
+    ("ending", "message"), [("", "the text ends inside quotes"), ('"\nhost,4\n', "a record is too long to be held in one row")]
+)
+def test_a_record_beyond_the_limit_fails_its_file_for_the_true_reason(spark, tmp_path, monkeypatch, ending, message):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "a.csv").write_text(HEADER + 'chef,1,"two\nlines"\ncook,2,"stray\n' + "baker,3\n" * 100 + ending)
+    log = import_delivery(str(tmp_path / "a.csv"), Staging.scratch(spark), chunk_bytes=50)
+    assert rows(log.select("outcome", "message")) == rows([("failed", message)])
 
 
-@IN_SPLITS_OR_WHOLE
-def test_the_first_count_goes_by_part_and_line_and_a_delivery_is_imported_once(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("chunk_bytes", [7, 2**20])
+def test_parts_count_in_order_with_or_without_a_header_and_are_imported_once(spark, tmp_path, chunk_bytes):
     (tmp_path / "b.csv").write_text("pdl_count,title,,\n9,Chef,cook,baker\n,alone\n")
     (tmp_path / "a.csv").write_text(HEADER + 'chef,,"Cook"\nchef,2,"a\nb"\nchef,1\n')
+    (tmp_path / "c.csv").touch()
+    (tmp_path / "d.csv").write_text("2,cook,b")
+    (tmp_path / "_SUCCESS").write_text("no part")
     staging = Staging.scratch(spark)
     for _ in range(2):
-        log = import_delivery(str(tmp_path), staging, whole_file_bytes=whole_file_bytes)
-        assert rows(log.select("outcome", "records_read", "titles_staged")) == rows([("imported", 5, 2)])
-    assert rows(delivery_summary(staging.current())) == rows([(1, "chef", 2, 4, 3), (1, "alone", None, 1, 0)])
+        log = import_delivery(str(tmp_path), staging, chunk_bytes)
+        assert rows(log.select("outcome", "records_read", "titles_staged")) == rows([("imported", 6, 3)])
+    expected = [(1, "chef", 2, 4, 3), (1, "alone", None, 1, 0), (1, "cook", 2, 1, 1)]
+    assert rows(delivery_summary(staging.current())) == rows(expected)
 
 
 @pytest.mark.parametrize(
@@ -63,6 +72,6 @@ def test_the_first_count_goes_by_part_and_line_and_a_delivery_is_imported_once(s
 def test_an_unusable_delivery_is_logged_and_stages_nothing(spark, tmp_path, text, outcome, message):
     (tmp_path / "a.csv").write_text(text)
     staging = Staging.scratch(spark)
-    log = import_delivery(str(tmp_path / "a.csv"), staging)
+    log = import_delivery(str(tmp_path), staging)
     assert rows(log.select("outcome", "records_read", "message")) == rows([(outcome, 0, message)])
     assert staging.loads().isEmpty()

@@ -26,6 +26,11 @@ def csv_records(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_NEXT_RECORD}', 1)"
 
 
+def first_record(text: str) -> str:
+    """The first of ``csv_records``, or null."""
+    return f"nullif(regexp_extract({text}, r'{_NEXT_RECORD}', 1), '')"
+
+
 def ends_inside_quotes(text: str) -> str:
     """Whether text that starts at the start of a record stops within a quoted field."""
     return f"(contains({text}, {_QUOTE}) AND {text} RLIKE r'{_ENDS_INSIDE_QUOTES}')"

@@ -107,6 +107,11 @@ def clean_title(cell: str) -> str:
     return f"coalesce(IF({is_present(cell)}, {title_key(cell)}, NULL), '{NO_DATA}')"
 
 
+def tidy_title(cell: str) -> str:
+    """A stricter rule than ``clean_title``: it also trims the white space that punctuation stood beside."""
+    return f"btrim({clean_title(cell)}, {sql_text(WHITE_SPACE)})"
+
+
 def valid_count(cell: str) -> str:
     """A cell such as ``" 158"``, ``"-3"`` or ``"158.0"`` as a 32-bit integer, else null."""
     number = trimmed(cell)

@@ -1,33 +1,50 @@
-"""Back up dropped files in a compressed table, from which they can be imported again."""
+"""Back up dropped files byte for byte in a compressed table, whatever their type and size."""
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from titlemill.functions.times import utc_date
 from titlemill.operators.constraints import require_none
+from titlemill.operators.grouping import summarise
+from titlemill.operators.tasks import ship_package
 from titlemill.sources.datasets import DROPPED_FILES
 from titlemill.sources.drops import IS_TOP_LEVEL_FILE
-from titlemill.sources.landing import OwnLandingFolder
-from titlemill.storage.tables import Change, Table, TableSet
+from titlemill.sources.landing import OwnLandingFolder, file_system
+from titlemill.sources.large_csv import CHUNK_TEXT
+from titlemill.storage import files
+from titlemill.storage.tables import Change, Snapshot, Table, TableSet
 
 IS_ARCHIVABLE = f"{IS_TOP_LEVEL_FILE} AND file_text IS NOT NULL"
 
-# Many small files share one compressed Parquet file, rather than each having a zip of its own.
-ARCHIVED_FILES = Table(
-    "archived_files", {**DROPPED_FILES.columns, "landed_day": "date", "text_md5": "string"}, compression="zstd"
-)
-# Files that are too large for a row, line by line.
-ARCHIVED_LINES = Table(
-    "archived_lines", {"drop_id": "bigint", "split": "bigint", "line": "bigint", "value": "string"}, compression="zstd"
+_FILE = {name: kind for name, kind in DROPPED_FILES.columns.items() if name != "file_text"}
+# A file is its chunks in the order of their ``start``. Many small files share one compressed Parquet
+# file, rather than each having a zip of its own.
+ARCHIVED_CHUNKS = Table(
+    "archived_chunks",
+    {**_FILE, "file_bytes": "bigint", "start": "bigint", "is_whole": "boolean", "content": "binary", "md5": "string"},
+    compression="zstd",
 )
 
 
-def add_to_archive(drops: DataFrame, change: Change) -> None:
-    """Write the readable top-level files that the archive lacks, and verify what was written."""
-    new = change.not_in(ARCHIVED_FILES, drops.where(IS_ARCHIVABLE), "drop_id")
-    described = new.selectExpr("*", f"{utc_date('landed_at')} AS landed_day", "md5(file_text) AS text_md5")
-    change.write(append={ARCHIVED_FILES: described})
-    damaged = change.written(ARCHIVED_FILES).where("md5(file_text) IS DISTINCT FROM text_md5")
-    require_none({"archived text matches its checksum": damaged.selectExpr("1L AS violations")})
+def as_chunks(drops: DataFrame) -> DataFrame:
+    """The readable top-level files among some drops, each as a single chunk."""
+    whole = ("0L AS start", "binary(file_text) AS content", "octet_length(file_text) AS file_bytes")
+    return drops.where(IS_ARCHIVABLE).selectExpr(*_FILE, *whole)
+
+
+def add_to_archive(chunks: DataFrame, change: Change) -> None:
+    """Write the files that the archive lacks, and verify that every byte of them can be read back."""
+    new = change.not_in(ARCHIVED_CHUNKS, chunks, "drop_id")
+    described = new.selectExpr("*", "length(content) = file_bytes AS is_whole", "md5(content) AS md5")
+    change.write(append={ARCHIVED_CHUNKS: described})
+    sound_bytes = "sum(IF(md5(content) = md5, length(content), 0))"
+    sound = summarise(change.written(ARCHIVED_CHUNKS), by=["drop_id", "file_bytes"], bytes=sound_bytes)
+    require_none({"archived file is complete": sound.where("bytes != file_bytes").selectExpr("1L AS violations")})
 
 
 def archive_and_clear(folder: OwnLandingFolder, archive: TableSet) -> None:
@@ -36,25 +53,66 @@ def archive_and_clear(folder: OwnLandingFolder, archive: TableSet) -> None:
     A stop between the two steps leaves files that are archived already; a rerun only clears them.
     """
     change = archive.begin()
-    add_to_archive(folder.drops(), change)
-    folder.clear(change.publish().read(ARCHIVED_FILES))
-
+    add_to_archive(as_chunks(folder.drops()), change)
+    folder.clear(archived_files(change.publish()))
 
-def restore_drops(archive: TableSet) -> DataFrame:
-    """The archived files as drops, which every intake job takes."""
-    return DROPPED_FILES.conform(archive.read(ARCHIVED_FILES))
 
+def archived_files(archive: Snapshot) -> DataFrame:
+    """The archived files as drops without their text."""
+    return archive.read(ARCHIVED_CHUNKS).where("start = 0").select(*_FILE)
 
-def restore_large_file(archive: TableSet, drop_id: int, folder: str) -> None:
-    """Write an archived large file to a new folder, in pieces to be joined in the order of their names.
 
-    It comes back without a byte-order mark and with a final line feed, and is otherwise unchanged.
-    """
-    lines = archive.read(ARCHIVED_LINES).where(f"drop_id = {int(drop_id)}")
-    lines.orderBy("split", "line").select("value").write.text(folder)
+def archive_listing(archive: TableSet) -> DataFrame:
+    """One row per archived file, with the MD5 of the content that is restored for it."""
+    now = archive.current()
+    chunks, listed = now.read(ARCHIVED_CHUNKS), ("drop_id", "file_path", f"{utc_date('landed_at')} AS landed_day")
+    digests = _in_file_order(chunks.where("NOT is_whole")).mapInArrow(_digests, "drop_id bigint, text_md5 string")
+    large = archived_files(now).join(digests, "drop_id").selectExpr(*listed, "text_md5")
+    return chunks.where("is_whole").selectExpr(*listed, "md5(content) AS text_md5").union(large)
 
 
-def archive_listing(archive: TableSet) -> DataFrame:
-    """One row per archived file, with the MD5 of the text that is restored for it."""
-    stored = archive.read(ARCHIVED_FILES)
-    return stored.selectExpr("drop_id", "file_path", "landed_day", "md5(file_text) AS text_md5")
+def restore_drops(archive: TableSet) -> DataFrame:
+    """The archived files as drops, which every intake job takes. Beyond 2 GiB, a file needs ``restore_files``."""
+    chunks = archive.read(ARCHIVED_CHUNKS)
+    whole, pieces = chunks.where("is_whole").select(*_FILE, "content"), chunks.where("NOT is_whole")
+    joined = summarise(pieces, by=[*_FILE], content="listagg(content) WITHIN GROUP (ORDER BY start)")
+    return whole.union(joined).selectExpr(*_FILE, f"{CHUNK_TEXT} AS file_text")
+
+
+def restore_files(archive: TableSet, folder: str, wanted: str = "true") -> int:
+    """Write the archived files for which a condition holds to ``<drop_id>/<name>`` in a new folder; count them."""
+    if files.exists(archive.spark, folder):
+        raise FileExistsError(folder)
+    write = partial(_write_files, files.qualified(archive.spark, folder))
+    return _in_file_order(archive.read(ARCHIVED_CHUNKS).where(wanted)).mapInArrow(write, "drop_id bigint").count()
+
+
+def _in_file_order(chunks: DataFrame) -> DataFrame:
+    """A digest or a file must be made from its first byte on, so one task streams a file's chunks."""
+    ship_package(chunks.sparkSession)
+    in_order = chunks.repartition("drop_id").sortWithinPartitions("drop_id", "start")
+    return in_order.select("drop_id", "file_path", "content")
+
+
+def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, Iterable[pa.Buffer]]]:
+    chunks = (chunk for batch in batches for chunk in zip(*batch.columns))
+    for (drop_id, name), own in groupby(chunks, key=lambda chunk: chunk[:2]):
+        yield drop_id.as_py(), name.as_py(), (content.as_buffer() for *_, content in own)
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for drop_id, _, contents in _by_file(batches):
+        digest = hashlib.md5(usedforsecurity=False)
+        for content in contents:
+            digest.update(content)
+        yield pa.record_batch({"drop_id": [drop_id], "text_md5": [digest.hexdigest()]})
+
+
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = file_system(folder)
+    for drop_id, name, contents in _by_file(batches):
+        system.create_dir(f"{root}/{drop_id}")
+        with system.open_output_stream(f"{root}/{drop_id}/{name}", compression=None) as file:
+            for content in contents:
+                file.write(content)
+        yield pa.record_batch({"drop_id": [drop_id]})

@@ -1,5 +1,6 @@
 """Import whatever is new in a landing folder, and report what has been lying there too long."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -8,17 +9,20 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.times import micros, micros_between, whole_units
 from titlemill.operators.ids import highest_id, with_serial_ids
-from titlemill.plans.intake.archive import ARCHIVED_LINES, add_to_archive
+from titlemill.plans.intake.archive import add_to_archive, archived_files
 from titlemill.plans.intake.housekeeping import AGE_LIMIT
 from titlemill.plans.intake.importer import stage_drops, void_older_versions
-from titlemill.plans.intake.large_delivery import WHOLE_FILE_BYTES, stage_deliveries
+from titlemill.plans.intake.large_delivery import stage_deliveries
+from titlemill.plans.intake.resume import without_finished
 from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION
-from titlemill.sources.drops import IS_CSV_DROP, IS_TOP_LEVEL_FILE
-from titlemill.sources.landing import OwnLandingFolder, read_folder
-from titlemill.sources.large_csv import read_in_splits, read_text_lines
+from titlemill.sources.drops import IS_CSV_DROP
+from titlemill.sources.landing import CHUNK_BYTES, even_spans, list_folder, read_spans
+from titlemill.sources.large_csv import CHUNK_TEXT, record_spans
 from titlemill.storage.tables import Change
-from titlemill.storage.workspace import temporary_steps
+from titlemill.storage.workspace import materialise_measured, temporary_steps
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -29,43 +33,49 @@ class ImportOptions:
     settle: timedelta = timedelta(seconds=2)
     # Whether a new version of a file replaces the staged rows of earlier ones, or is added to them.
     replace: bool = False
-    # Whether the files are backed up in the staging area.
+    # Whether all files, of any type, are backed up in the staging area.
     archive: bool = False
-    # CSV files above this size are imported as large deliveries.
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    # Larger files are shared among tasks. Their rows, log entries and backups are the same.
+    chunk_bytes: int = CHUNK_BYTES
 
 
 def import_folder(folder: str, staging: Staging, options: ImportOptions = ImportOptions()) -> DataFrame:
     """Import the file versions that are not in the import log yet, and return their log rows.
 
     A version is a path with its modification time and size, so a path that is dropped again is
-    imported again. All ordinary files go through one Spark job and all large deliveries through
-    another, and they are published together. The folder is only read.
+    imported again. Only these files are opened, and subfolders are not entered. A file that cannot be
+    read, or changes meanwhile, is not logged, so the next run tries it again. The folder is only read.
     """
     spark, change = staging.spark, staging.begin()
-    present, log = read_folder(spark, folder), change.read(IMPORT_LOG)
-    settled = present.drop("file_text").where(F.col("modified_at") <= datetime.now(UTC) - options.settle)
-    unlogged = settled.join(log.where(_as_recent_as(settled)), list(FILE_VERSION), "left_anti")
-    if unlogged.isEmpty():
-        return IMPORT_LOG.empty(spark)
-
-    last_id = highest_id(log, "drop_id")
-    is_large = f"{IS_CSV_DROP} AND size_bytes > {options.whole_file_bytes}"
+    is_large = f"{IS_CSV_DROP} AND size_bytes > {options.chunk_bytes}"
     with temporary_steps(spark):
-        new = with_serial_ids(unlogged.orderBy("modified_at", "file_path"), last_id, "drop_id")
-        landing = _land(new.where(f"NOT ({is_large})"), present, options)
-        stage_drops(landing.drops(), change)
+        pending, found = materialise_measured(
+            _pending(folder, change, options), files="count(*)", large=f"count_if({is_large})"
+        )
+        if not found.get("files"):
+            return IMPORT_LOG.empty(spark)
+
+        last_id = highest_id(change.read(IMPORT_LOG), "drop_id")
+        new = with_serial_ids(pending.where("drop_id IS NULL").orderBy("modified_at", "file_path"), last_id, "drop_id")
+        listed = new.unionByName(pending.where("drop_id IS NOT NULL"))
+        chunks = _land(folder, listed, is_large if found["large"] else None, options)
+        if chunks.isEmpty():
+            return IMPORT_LOG.empty(spark)
+
+        to_import = without_finished(chunks.where(f"drop_id > {last_id}"), change)
+        ordinary = to_import.where(f"start = 0 AND NOT ({is_large})").drop("fault")
+        stage_drops(ordinary.selectExpr("*", f"{CHUNK_TEXT} AS file_text"), change)
+        if found["large"]:
+            large = to_import.where(is_large).withColumn("part", F.lit(""))
+            stage_deliveries(large.where("start = 0").select("drop_id", *FILE_VERSION), large, change)
         if options.archive:
-            add_to_archive(landing.drops(), change)
-        _stage_large_files(new.where(is_large), folder, change, options)
+            add_to_archive(chunks.withColumn("file_bytes", F.col("size_bytes")), change)
         handled = change.read(IMPORT_LOG).where(f"drop_id > {last_id}")
         if options.replace:
             void_older_versions(handled, change)
         change.publish()
-        landing.clear(handled)
 
-    if staging.namespace:
-        staging.show_feeds(handled)
+    staging.show_feeds(handled)
     return handled
 
 
@@ -75,38 +85,36 @@ def lingering_files(folder: str, staging: Staging, limit: timedelta = AGE_LIMIT)
     ``outcome`` is what the import made of a file, and null if it has never handled this version.
     """
     age = micros_between("modified_at", "current_timestamp()")
-    old = read_folder(staging.spark, folder).where(f"{age} > {micros(limit)}")
+    old = list_folder(staging.spark, folder, recursive=True).where(f"NOT is_directory AND {age} > {micros(limit)}")
     return old.join(staging.log(), list(FILE_VERSION), "left").selectExpr(
         "file_path", f"{whole_units(age, timedelta(hours=1))} AS age_hours", "outcome"
     )
 
 
-def _as_recent_as(listed: DataFrame) -> str:
-    """A condition by which a scan skips the files, or log entries, older than all of these."""
-    oldest = listed.selectExpr("unix_micros(min(modified_at))").collect()[0][0]
-    return "false" if oldest is None else f"modified_at >= timestamp_micros({oldest})"
-
-
-def _land(listed: DataFrame, present: DataFrame, options: ImportOptions) -> OwnLandingFolder:
-    """Read each listed file once, so that rows, log and archive agree even if it changes meanwhile.
-
-    Files that are not wanted, or no longer there as listed, land without a text. They are added
-    apart, because an outer join would shuffle all texts.
-    """
-    wanted = present.where(IS_TOP_LEVEL_FILE if options.archive else IS_CSV_DROP)
-    texts = wanted.where(f"{_as_recent_as(listed)} AND size_bytes <= {options.whole_file_bytes}")
-    landing = OwnLandingFolder(listed.sparkSession)
-    landing.receive(listed.join(texts.select(*FILE_VERSION, "file_text"), list(FILE_VERSION)))
-    landing.receive(listed.join(landing.drops(), "drop_id", "left_anti").selectExpr("*", "NULL AS file_text"))
-    return landing
-
-
-def _stage_large_files(large: DataFrame, folder: str, change: Change, options: ImportOptions) -> None:
-    # Only names are gathered, and no more of them than Spark's own listing of the folder holds.
-    paths = [f"{folder}/{name}" for (name,) in large.select("file_path").collect()]
-    if not paths:
-        return
-    spark, ids = large.sparkSession, large.selectExpr("file_path AS part", "drop_id")
-    stage_deliveries(large, read_in_splits(spark, *paths).join(ids, "part"), change)
+def _pending(folder: str, change: Change, options: ImportOptions) -> DataFrame:
+    """The settled files that are still to be imported or archived. Those that are logged have their ``drop_id``."""
+    is_settled = ~F.col("is_directory") & (F.col("modified_at") <= datetime.now(UTC) - options.settle)
+    settled, found = materialise_measured(
+        list_folder(change.home.spark, folder).where(is_settled), oldest="unix_micros(min(modified_at))"
+    )
+    is_recent = f"modified_at >= timestamp_micros({found.get('oldest') or 0})"
+    log = change.read(IMPORT_LOG).where(is_recent).select("drop_id", *FILE_VERSION)
+    known = settled.join(log, list(FILE_VERSION), "left")
     if options.archive:
-        change.write(append={ARCHIVED_LINES: read_text_lines(spark, *paths).join(ids, "part")})
+        return known.join(archived_files(change).where(is_recent), list(FILE_VERSION), "left_anti")
+    return known.where("drop_id IS NULL")
+
+
+def _land(folder: str, listed: DataFrame, is_large: str | None, options: ImportOptions) -> DataFrame:
+    """The files' chunks, stored so that rows, log and archive agree. A file that is not needed is not opened."""
+    is_needed = "true" if options.archive else IS_CSV_DROP
+    spans = even_spans(listed.where(f"{is_needed} AND NOT ({is_large or 'false'})"), options.chunk_bytes)
+    if is_large:
+        large = record_spans(folder, listed.where(is_large), options.chunk_bytes)
+        spans = spans.unionByName(large, allowMissingColumns=True)
+    chunks, found = materialise_measured(read_spans(folder, spans), unread="min(IF(content IS NULL, file_path, NULL))")
+    if found.get("unread"):
+        logger.warning("Files such as %s have changed or cannot be read, and are left for later.", found["unread"])
+        chunks = chunks.join(chunks.where("content IS NULL").select("drop_id"), "drop_id", "left_anti")
+    unopened = listed.where(f"NOT ({is_needed})").withColumn("start", F.lit(0))
+    return chunks.unionByName(unopened, allowMissingColumns=True)

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from titlemill.functions.headers import staging_table_name
 from titlemill.functions.times import utc_date
 from titlemill.operators.grouping import summarise
+from titlemill.storage.workspace import materialise_measured
 
 
 def daily_feed_figures(log: DataFrame) -> DataFrame:
     """Per feed and UTC day on which it wrote CSV files: these by outcome, and the records read.
 
     ``silent_days`` counts the days without a file since the feed's previous one, and is null on its
-    first day. The window sees one row per day, however many files a feed sends.
+    first day. On its last day, ``silent_since`` counts the days from then to the last day of any feed,
+    so a feed that has stopped stands out. The window sees one row per day, however many files a feed sends.
     """
     days = summarise(
         log,
@@ -19,8 +21,13 @@ def daily_feed_figures(log: DataFrame) -> DataFrame:
         **{outcome: f"count_if(outcome = '{outcome}')" for outcome in ("imported", "empty", "failed")},
         records_read="sum(records_read)",
     ).where("imported + empty + failed > 0")
-    previous_day = "lag(day) OVER (PARTITION BY table_name ORDER BY day)"
-    return days.selectExpr("*", f"datediff(day, {previous_day}) - 1 AS silent_days")
+    days, found = materialise_measured(days, latest="unix_date(max(day))")
+    in_order = "OVER (PARTITION BY table_name ORDER BY day)"
+    return days.selectExpr(
+        "*",
+        f"datediff(day, lag(day) {in_order}) - 1 AS silent_days",
+        f"IF(lead(day) {in_order} IS NULL, {found.get('latest') or 0} - unix_date(day), NULL) AS silent_since",
+    )
 
 
 def still_failing(log: DataFrame) -> DataFrame:

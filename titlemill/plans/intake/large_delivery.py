@@ -1,4 +1,4 @@
-"""Import deliveries that are far too large for a row, or for a machine."""
+"""Import deliveries that are far too large for a row, or for a machine, with the same outcome as small ones."""
 
 from pyspark.sql import DataFrame
 
@@ -7,91 +7,104 @@ from titlemill.functions.quoting import sql_text
 from titlemill.operators.grouping import first_value, summarise
 from titlemill.operators.ids import highest_id
 from titlemill.plans.intake.importer import write_log
-from titlemill.plans.intake.staging import (
-    DELIVERY_PAIRS,
-    DELIVERY_TITLES,
-    IMPORT_LOG,
-    LARGE_DELIVERIES,
-    VOID_DROPS,
-    Staging,
-)
+from titlemill.plans.intake.staging import DELIVERY_CELLS, DESTINATION, IMPORT_LOG, VOID_DROPS, Staging
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import CLEANED_CELLS, LACKING_COLUMN, OPEN_QUOTE, TOO_WIDE
-from titlemill.sources.landing import read_folder
-from titlemill.sources.large_csv import read_in_splits, read_small_parts
+from titlemill.sources.landing import CHUNK_BYTES, list_folder, read_spans
+from titlemill.sources.large_csv import data_records, describe_parts, record_spans
 from titlemill.storage import files
 from titlemill.storage.tables import Change, Snapshot
-from titlemill.storage.workspace import temporary_steps
-
-# Files up to this size are held in one row; larger ones are read in splits.
-WHOLE_FILE_BYTES = 32 * 2**20
-
-_FAULT = f"""
-    concat(part, ': ', CASE
-        WHEN {ends_inside_quotes("record")} THEN '{OPEN_QUOTE}'
-        WHEN size(fields) > header_fields THEN '{TOO_WIDE}'
-        ELSE {LACKING_COLUMN}
-    END) AS fault
+from titlemill.storage.workspace import materialise, materialise_measured, temporary_steps
+
+# Writers leave markers and checksums beside the parts, such as ``_SUCCESS``.
+_IS_PART = "NOT is_directory AND (endswith(file_path, '.csv') OR NOT file_path RLIKE '^[_.]')"
+
+# Of several faults, a delivery is logged with the one of the lowest rank.
+_RECORD_FAULT = f"""
+    CASE
+        WHEN {ends_inside_quotes("record")} THEN struct(1 AS rank, part, '{OPEN_QUOTE}' AS message)
+        WHEN size(fields) > header_fields THEN struct(2 AS rank, part, '{TOO_WIDE}' AS message)
+        WHEN title_at + count_at IS NULL THEN struct(3 AS rank, part, {LACKING_COLUMN} AS message)
+    END AS fault
 """
 
 
-def import_delivery(path: str, staging: Staging, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def import_delivery(path: str, staging: Staging, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Stage a CSV file, or a folder of parts whose names keep the order, as a single load.
 
-    Returns its log row. A version that is in the log already is skipped.
+    Parts may repeat the header or go on without one. Returns the log row. A version that is in the log
+    already is skipped, and one that cannot be read raises ``OSError`` and is not logged.
     """
     spark, change = staging.spark, staging.begin()
-    figures = ("unix_micros(max(modified_at))", "sum(size_bytes)", "max(size_bytes)")
-    modified_at, size_bytes, largest_part = read_folder(spark, path).selectExpr(*figures).collect()[0]
-    if largest_part is None:
-        raise FileNotFoundError(f"There are no files with content at {path}")
-
-    version = (sql_text(files.qualified(spark, path)), f"timestamp_micros({modified_at})", f"{size_bytes}L")
-    log = change.read(IMPORT_LOG)
-    earlier = log.where(" AND ".join(f"{name} = {value}" for name, value in zip(FILE_VERSION, version)))
-    if not earlier.isEmpty():
-        return earlier
-
-    drop_id = f"{highest_id(log, 'drop_id') + 1}L AS drop_id"
-    delivery = spark.sql(f"SELECT {drop_id}, {', '.join(version)}").toDF("drop_id", *FILE_VERSION)
-    read = read_small_parts if largest_part <= whole_file_bytes else read_in_splits
     with temporary_steps(spark):
-        stage_deliveries(delivery, read(spark, path).selectExpr("*", drop_id), change)
+        parts = materialise(list_folder(spark, path).where(_IS_PART))
+        modified_at, size_bytes = parts.selectExpr("unix_micros(max(modified_at))", "sum(size_bytes)").first()
+        if size_bytes is None:
+            raise FileNotFoundError(f"There are no files at {path}")
+
+        version = (sql_text(files.qualified(spark, path)), f"timestamp_micros({modified_at})", f"{size_bytes}L")
+        log = change.read(IMPORT_LOG)
+        earlier = log.where(" AND ".join(f"{name} = {value}" for name, value in zip(FILE_VERSION, version)))
+        if not earlier.isEmpty():
+            return earlier
+
+        read = read_spans(path, record_spans(path, parts, chunk_bytes))
+        chunks, found = materialise_measured(read, unread="count_if(content IS NULL)")
+        if found["unread"]:
+            raise OSError(f"{path} has changed or cannot be read.")
+        drop_id = f"{highest_id(log, 'drop_id') + 1}L AS drop_id"
+        delivery = spark.sql(f"SELECT {drop_id}, {', '.join(version)}").toDF("drop_id", *FILE_VERSION)
+        stage_deliveries(delivery, chunks.selectExpr("*", drop_id, "file_path AS part"), change)
     change.publish()
     return change.written(IMPORT_LOG)
 
 
-def stage_deliveries(deliveries: DataFrame, records: DataFrame, change: Change) -> None:
+def stage_deliveries(deliveries: DataFrame, chunks: DataFrame, change: Change) -> None:
     """Write the merged records of some deliveries, each known by its ``drop_id``, and their log rows.
 
-    Each title keeps its first count in file order. A fault shows only once every record has been
-    read, so the rows of a faulty delivery are written too, and are void from the start.
+    The chunks hold whole records, and name their ``part`` unless the delivery is one file. Every record
+    is cut and cleaned once, for one aggregation. A fault shows only when all have been read, so the rows
+    of a faulty delivery are written too, and are void from the start.
     """
-    cut = records.selectExpr("*", f"{csv_fields('record')} AS fields")
-    lines = cut.selectExpr("drop_id", "position", *CLEANED_CELLS, _FAULT)
-    first_count = first_value("pdl_count", "position")
-    titles = summarise(lines, by=["drop_id", "title"], pdl_count=first_count, records="count(*)", fault="min(fault)")
+    parts = materialise(describe_parts(chunks))
+    cut = data_records(chunks, parts).selectExpr("*", f"{csv_fields('record')} AS fields")
+    lines = cut.selectExpr("drop_id", "position", *CLEANED_CELLS, _RECORD_FAULT)
     # With a plain explode, Spark would first test each list for emptiness and so clean it twice.
-    cells = lines.selectExpr("drop_id", "title", "explode_outer(related) AS related_title")
-    pairs = cells.where("related_title IS NOT NULL").distinct()
-    change.write(append={DELIVERY_PAIRS: pairs, DELIVERY_TITLES: titles, LARGE_DELIVERIES: deliveries})
+    cells = lines.selectExpr("*", "explode_outer(array_append(related, NULL)) AS related_title")
+    of_title = "FILTER (WHERE related_title IS NULL)"
+    merged = summarise(
+        cells,
+        by=["drop_id", "title", "related_title"],
+        pdl_count=f"{first_value('pdl_count', 'position')} {of_title}",
+        records=f"count(*) {of_title}",
+        fault=f"min(fault) {of_title}",
+    )
+    change.write(append={DELIVERY_CELLS: merged.join(deliveries.selectExpr("*", *DESTINATION), "drop_id")})
 
-    if write_log(_log_rows(deliveries, change.written(DELIVERY_TITLES)), change):
+    if write_log(_log_rows(deliveries, parts, change.written(DELIVERY_CELLS)), change):
         change.write(append={VOID_DROPS: change.written(IMPORT_LOG).where("outcome = 'failed'")})
 
 
 def delivery_summary(staging: Snapshot) -> DataFrame:
     """Per imported large delivery and title: its count, its records and its number of related titles."""
-    key = ["drop_id", "title"]
-    titles = staging.not_in(VOID_DROPS, staging.read(DELIVERY_TITLES), "drop_id").drop("fault")
-    related = summarise(staging.read(DELIVERY_PAIRS), by=key, related_count="count(*)")
-    return titles.join(related, key, "left").fillna({"related_count": 0})
+    return summarise(
+        staging.not_in(VOID_DROPS, staging.read(DELIVERY_CELLS), "drop_id"),
+        by=["drop_id", "title"],
+        pdl_count="max(pdl_count)",
+        records="sum(records)",
+        related_count="count(related_title)",
+    )
 
 
-def _log_rows(deliveries: DataFrame, titles: DataFrame) -> DataFrame:
-    totals = summarise(titles, by="drop_id", records="sum(records)", titles="count(*)", message="min(fault)")
+def _log_rows(deliveries: DataFrame, parts: DataFrame, cells: DataFrame) -> DataFrame:
+    titles = cells.where("related_title IS NULL").select("drop_id", "records", "fault")
+    unread = parts.where("fault IS NOT NULL").selectExpr("drop_id", "NULL", "struct(0 AS rank, part, fault AS message)")
+    totals = summarise(
+        titles.union(unread), by="drop_id", records="sum(records)", titles="count(records)", first_fault="min(fault)"
+    )
     return deliveries.join(totals, "drop_id", "left").selectExpr(
         "*",
+        "nullif(concat_ws(': ', nullif(first_fault.part, ''), first_fault.message), '') AS message",
         "CASE WHEN message IS NOT NULL THEN 'failed' WHEN records > 0 THEN 'imported' ELSE 'empty' END AS outcome",
         "IF(outcome = 'imported', records, 0) AS records_read",
         "IF(outcome = 'imported', titles, 0) AS titles_staged",

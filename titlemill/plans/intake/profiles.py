@@ -13,18 +13,8 @@ from titlemill.storage.workspace import materialise
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
-# Numbers start with a character below ':', so most text is told without a pattern.
-_CELL_TYPE = f"""
-    CASE
-        WHEN record_no = 0 OR NOT {is_present("cell")} THEN NULL
-        WHEN cell < ':' AND cell RLIKE r'{_INTEGER}' THEN 'INT'
-        WHEN cell < ':' AND cell RLIKE r'{_DECIMAL}' THEN 'FLOAT'
-        WHEN octet_length(cell) <= 5 AND lower(cell) IN ('true', 'false') THEN 'BOOLEAN'
-        ELSE 'TEXT'
-    END AS cell_type
-"""
 # A column with a gap cannot be INT or BOOLEAN: data frames hold its gaps as floating-point NaN.
-_COLUMN_TYPE = """
+COLUMN_TYPE = """
     CASE
         WHEN count_if(cell_type = 'INT') = data_records THEN 'INT'
         WHEN count_if(cell_type IN ('INT', 'FLOAT')) = count(cell_type) THEN 'FLOAT'
@@ -40,6 +30,19 @@ _CHANGES = """
 """
 
 
+def cell_type(cell: str) -> str:
+    """The narrowest type of one cell; null if it is missing."""
+    # Numbers start with a character below ':', so most text is told without a pattern.
+    return f"""
+        CASE
+            WHEN NOT {is_present(cell)} THEN NULL
+            WHEN {cell} < ':' AND {cell} RLIKE r'{_INTEGER}' THEN 'INT'
+            WHEN {cell} < ':' AND {cell} RLIKE r'{_DECIMAL}' THEN 'FLOAT'
+            WHEN octet_length({cell}) <= 5 AND lower({cell}) IN ('true', 'false') THEN 'BOOLEAN'
+            ELSE 'TEXT'
+        END"""
+
+
 def header_names(drops: DataFrame) -> DataFrame:
     """Per header field of each well-formed drop: its standard name and whether it is a list column.
 
@@ -62,9 +65,9 @@ def column_types(drops: DataFrame) -> DataFrame:
     records = filled_drops.selectExpr("drop_id", "data_records", "posexplode_outer(records) AS (record_no, record)")
     cells = records.selectExpr("* EXCEPT (record)", f"posexplode({csv_fields('record')}) AS (column_no, cell)")
     return summarise(
-        cells.selectExpr("*", _CELL_TYPE),
+        cells.selectExpr("*", f"IF(record_no = 0, NULL, {cell_type('cell')}) AS cell_type"),
         by=["drop_id", "column_no", "data_records"],
-        column_type=_COLUMN_TYPE,
+        column_type=COLUMN_TYPE,
         missing_cells="data_records - count(cell_type)",
     ).drop("data_records")
 

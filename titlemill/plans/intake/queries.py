@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.plans.intake import health, housekeeping, importer, profiles, raw, resume
+from titlemill.functions.text import tidy_title
+from titlemill.plans.intake import archive, drain, health, housekeeping, importer, profiles, raw, resume, typed
 from titlemill.plans.intake.staging import Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_drops, read_table, table_path
 from titlemill.sources.drops import inspect_drops
@@ -72,7 +73,50 @@ def stage_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = TableSet.scratch(spark)
     raw.land_records(read_drops(spark, data_dir), tables)
-    return raw.merge_raw_records(tables.read(raw.RAW_RECORDS))
+    merged = raw.merge_raw_records(tables.read(raw.RAW_RECORDS))
+    return merged.select("drop_id", "table_name", "title", "pdl_count", "top_related_titles")
+
+
+def republish_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change the title rule after the import, so that it trims once more, and rebuild staging from the raw table.
+
+    One row per drop and title that is staged before or afterwards, with its new values, and whether it
+    was ``added``, ``removed``, ``changed`` or ``kept``.
+    """
+    drops, staging = read_drops(spark, data_dir), Staging.scratch(spark)
+    raw.land_records(drops, staging)
+    importer.import_drops(drops, staging)
+    values = "struct(pdl_count, top_related_titles)"
+    before = staging.rows().selectExpr("drop_id", "title", f"{values} AS old")
+    raw.republish(staging, tidy_title)
+    after = staging.rows().selectExpr("drop_id", "title", f"{values} AS new")
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN old = new THEN 'kept' END"
+    compared = before.join(after, ["drop_id", "title"], "full")
+    return compared.selectExpr("drop_id", "title", "new.*", f"coalesce({change}, 'changed') AS change")
+
+
+def import_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import files of any layout into typed tables, whose columns are fixed by their first file.
+
+    One row per file with data: it was ``appended``, or refused for an ``unknown_column`` or a
+    ``wrong_type`` in ``bad_column``. ``rows_stored`` is counted in the tables.
+    """
+    tables = TableSet.scratch(spark)
+    typed.import_typed(read_drops(spark, data_dir), tables)
+    return typed.typed_log(tables.current())
+
+
+def drain_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off a folder that a stopped watcher left full, and tell its owner which files can go.
+
+    One row per path with its ``state``, the records imported, whether it is ``safe_to_clear``, and the MD5
+    of what the archive gives back. ``drain.drain_folder`` does the same with the files of a real folder.
+    """
+    staging = Staging.scratch(spark)
+    resume.take_over_attempts(staging, table_path(data_dir, IMPORT_ATTEMPTS.name))
+    states = drain.drain_drops(read_table(spark, data_dir, DROPPED_FILES), staging)
+    checked = states.join(archive.archive_listing(staging).select("drop_id", "text_md5"), "drop_id", "left")
+    return checked.select("file_path", "drop_id", "state", "records_imported", "safe_to_clear", "text_md5")
 
 
 def typed_side_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +186,7 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each supplier from day to day, so that one who falls silent or sends faulty files stands out.
 
     One row per feed and UTC day with CSV files: how many were ``imported``, ``empty`` or ``failed``, their
-    records, and the ``silent_days`` before.
+    records, the ``silent_days`` before, and on its last day the days that it has been ``silent_since``.
     """
     return health.daily_feed_figures(inspect_drops(read_drops(spark, data_dir)))
 

@@ -1,17 +1,24 @@
 """Land files record by record, whatever their columns, so that they can be transformed later."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from titlemill.functions.csv_text import csv_fields, ends_inside_quotes, is_wider_than
-from titlemill.functions.headers import ROLES, column_roles, normalised, staging_table_name
+from titlemill.functions.headers import ROLES, column_roles, normalised
 from titlemill.functions.quoting import sql_name, sql_text
-from titlemill.functions.text import is_present
+from titlemill.functions.text import clean_title, is_present
+from titlemill.operators.grouping import summarise
 from titlemill.operators.merge import merge_titles
 from titlemill.operators.tuning import computed_once
-from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, split_drops, well_formed_drops
+from titlemill.plans.intake.staging import DELIVERY_CELLS, DESTINATION, IMPORT_LOG, STAGED_ROWS, Staging
+from titlemill.sources.drops import IS_CSV_DROP, RECORD_COUNT, RECORD_LIST, TITLE_CELL, split_drops, well_formed_drops
 from titlemill.storage.tables import Snapshot, Table, TableSet
+from titlemill.storage.workspace import discard, materialise, temporary_steps
+
+# Takes the SQL of a raw title cell, and gives that of its clean title.
+TitleRule = Callable[[str], str]
 
 _RECORD = {"drop_id": "bigint", "file_path": "string", "record_no": "int"}
 
@@ -58,9 +65,10 @@ def land_records(drops: DataFrame, tables: TableSet) -> None:
 def salvage_records(drops: DataFrame, tables: TableSet) -> None:
     """Like ``land_records``, but keep the good records of damaged files and quarantine the rest."""
     change = tables.begin()
-    records = judged_records(_not_landed(drops, change))
+    records = materialise(judged_records(_not_landed(drops, change)))
     bad = records.where("reason IS NOT NULL").selectExpr("*", f"size({csv_fields('record')}) AS field_count")
     change.write(append={RAW_RECORDS: _with_fields(records.where("reason IS NULL")), BAD_RECORDS: bad})
+    discard(records)
     change.publish()
 
 
@@ -93,17 +101,32 @@ def typed_records(raw_records: DataFrame, columns: Mapping[str, str]) -> DataFra
     return records.selectExpr(*_RECORD, *values, f"array_compact(array({', '.join(misfits)})) AS misfits")
 
 
-def merge_raw_records(raw_records: DataFrame) -> DataFrame:
-    """The staging rows that the landed title files give.
-
-    The rules are those of the import, so they can be changed and run again without the files.
-    """
+def merge_raw_records(raw_records: DataFrame, title_rule: TitleRule = clean_title) -> DataFrame:
+    """The staging rows that the landed title files give. By default the rules are those of the import."""
     headers = computed_once(raw_records.where("record_no = 0"), *column_roles("fields")).select("drop_id", *ROLES)
     title_files = headers.where("title_at IS NOT NULL AND count_at IS NOT NULL")
-    lines = raw_records.where("record_no > 0").join(title_files, "drop_id").selectExpr("*", *CLEANED_CELLS)
-    return merge_titles(lines, within=["drop_id", "file_path"], order="record_no").selectExpr(
-        "drop_id", f"{staging_table_name('file_path')} AS table_name", "title", "pdl_count", "top_related_titles"
-    )
+    cleaned = (f"{title_rule(TITLE_CELL)} AS title", RECORD_COUNT, RECORD_LIST)
+    lines = raw_records.where("record_no > 0").join(title_files, "drop_id").selectExpr("*", *cleaned)
+    return merge_titles(lines, within=["drop_id", "file_path"], order="record_no").selectExpr("*", *DESTINATION)
+
+
+def republish(staging: Staging, title_rule: TitleRule = clean_title) -> None:
+    """Clean the raw table of a staging area again, and publish the rows in place of those of the same drops.
+
+    No file is read and the raw table stays as it is. Drops that it lacks keep their rows, and void ones
+    stay void. The log gets the new numbers of titles.
+    """
+    change = staging.begin()
+    log = change.read(IMPORT_LOG)
+    imported = change.read(RAW_RECORDS).join(log.where("outcome = 'imported'"), "drop_id", "left_semi")
+    with temporary_steps(staging.spark):
+        rows = materialise(merge_raw_records(imported, title_rule))
+        redone = materialise(summarise(rows, by="drop_id", titles="count(*)"))
+        for table in (STAGED_ROWS, DELIVERY_CELLS):
+            change.delete(table, redone, "drop_id")
+        log = log.join(redone, "drop_id", "left").withColumn("titles_staged", F.coalesce("titles", "titles_staged"))
+        change.write(append={STAGED_ROWS: rows.selectExpr("*", "NULL AS receipt")}, replace={IMPORT_LOG: log})
+    change.publish()
 
 
 def _not_landed(drops: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -9,6 +9,7 @@ from titlemill.plans.intake.importer import stage_drops, unlogged
 from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION, IMPORT_ATTEMPTS
 from titlemill.sources.drops import IS_CSV_DROP
+from titlemill.storage.tables import Change
 from titlemill.storage.workspace import materialise, side_by_side
 
 
@@ -20,6 +21,17 @@ def take_over_attempts(staging: Staging, path: str) -> None:
         change.publish()
 
 
+def without_finished(files: DataFrame, change: Change) -> DataFrame:
+    """Log as ``done_before`` the CSV files whose version an earlier watcher finished; return the other rows."""
+    if not change.paths(IMPORT_ATTEMPTS):
+        return files
+    finished = change.read(IMPORT_ATTEMPTS).where("attempt_state = 'finished'")
+    done = files.where(IS_CSV_DROP).join(finished, list(FILE_VERSION), "left_semi").select("drop_id", *FILE_VERSION)
+    nothing_read = ("'done_before' AS outcome", "0 AS records_read", "0 AS titles_staged", "NULL AS message")
+    change.write(append={IMPORT_LOG: done.distinct().selectExpr("*", *nothing_read)})
+    return files.join(change.written(IMPORT_LOG), "drop_id", "left_anti")
+
+
 def pending_drops(drops: DataFrame, attempts: DataFrame) -> DataFrame:
     """The first CSV drop of each version that no attempt finished. No file text is read.
 

@@ -9,5 +9,6 @@ days AS (
     GROUP BY ALL
 )
 SELECT *,
-    (day - (SELECT max(e.day) FROM days e WHERE e.table_name = d.table_name AND e.day < d.day) - 1)::INT AS silent_days
+    (day - (SELECT max(e.day) FROM days e WHERE e.table_name = d.table_name AND e.day < d.day) - 1)::INT AS silent_days,
+    if(day = max(day) OVER (PARTITION BY table_name), max(day) OVER () - day, NULL)::INT AS silent_since
 FROM days d

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.headers import staging_table_name
 from titlemill.functions.quoting import sql_name, sql_text
+from titlemill.operators.grouping import summarise
 from titlemill.storage.catalog import column_list
 from titlemill.storage.tables import Snapshot, Table, TableSet
 
@@ -36,92 +37,111 @@ STAGED_ROWS = Table(
 # The partition of the receipts. No feed has a hyphen in its key.
 RECEIPTS = "drop-receipts"
 
-# Large deliveries are staged without lists, because one title's list may not fit in a row.
-LARGE_DELIVERIES = Table("large_deliveries", {"drop_id": "bigint", "file_path": "string"})
-DELIVERY_TITLES = Table(
-    "delivery_titles",
-    {"drop_id": "bigint", "title": "string", "pdl_count": "int", "records": "bigint", "fault": "string"},
+# Large deliveries are stored without lists, because one title's list may not fit in a row. A title has a
+# row for each related title, and one without any that holds its count.
+DELIVERY_CELLS = Table(
+    "delivery_cells",
+    {
+        **{name: STAGED_ROWS.columns[name] for name in ("drop_id", "file_path", "table_name", "title", "pdl_count")},
+        "related_title": "string",
+        "records": "bigint",
+        "fault": "struct<rank: int, part: string, message: string>",
+        "feed": "string",
+    },
+    partition_by=("feed",),
 )
-DELIVERY_PAIRS = Table("delivery_pairs", {"drop_id": "bigint", "title": "string", "related_title": "string"})
 
-# Drops whose rows do not count: a newer version has replaced them, or they are faulty large deliveries.
+# Drops whose rows do not count: they were replaced or withdrawn, or are faulty large deliveries.
 VOID_DROPS = Table("void_drops", {"drop_id": "bigint"})
 
-_FEED_VIEW = f"""
-    CREATE VIEW IF NOT EXISTS {{view}} AS
-    WITH large AS (
-        SELECT drop_id, title, pdl_count, array() AS top_related_titles FROM {{namespace}}.delivery_titles
-        UNION ALL SELECT drop_id, title, NULL, array(related_title) FROM {{namespace}}.delivery_pairs
-    )
+_ROW_KEY = ("drop_id", "file_path", "table_name", "title")
+_GATHERED = {"pdl_count": "max(pdl_count)", "top_related_titles": "sort_array(collect_list(related_title))"}
+_AS_LOADS = ("drop_id AS load_id", "title", "pdl_count", "top_related_titles")
+
+_FEED_VIEW = """
+    CREATE VIEW IF NOT EXISTS {view} AS
     SELECT * FROM (
         SELECT drop_id, file_path, title, pdl_count, top_related_titles
-        FROM {{namespace}}.staged_rows
-        WHERE table_name = {{table_name}} AND title IS NOT NULL
+        FROM {namespace}.staged_rows WHERE {in_feed}
         UNION ALL
-        SELECT drop_id, file_path, title, pdl_count, top_related_titles
-        FROM large JOIN {{namespace}}.large_deliveries USING (drop_id)
-        WHERE {staging_table_name("file_path")} = {{table_name}}
-    ) ANTI JOIN {{namespace}}.void_drops USING (drop_id)
+        SELECT drop_id, file_path, title, {pdl_count}, {top_related_titles}
+        FROM {namespace}.delivery_cells WHERE {in_feed}
+        GROUP BY drop_id, file_path, title
+    ) ANTI JOIN {namespace}.void_drops USING (drop_id)
 """
 
 
 def feed_key(table_name: str) -> str:
-    """A staging table's name in a form that is safe for folders and catalogs, which ignore case."""
+    """The name of a staging table's partition and view, which is safe where case is ignored."""
     readable = f"left(regexp_replace(lower({table_name}), r'\\W', '_'), 60)"
     told_apart = f"concat({readable}, '_', left(md5({table_name}), 8))"
-    return f"IF({readable} = {table_name} AND {table_name} != '', {table_name}, {told_apart})"
+    return f"concat('feed_', IF({readable} = {table_name} AND {table_name} != '', {table_name}, {told_apart}))"
 
 
 # Where the rows of a ``file_path`` go.
 DESTINATION = (f"{staging_table_name('file_path')} AS table_name", f"{feed_key('table_name')} AS feed")
 
 
+def in_feed(name: str) -> str:
+    """The condition that picks one staging table. The partitions of other feeds are not read."""
+    return f"feed = {feed_key(sql_text(name))} AND table_name = {sql_text(name)}"
+
+
 class Staging(TableSet):
     """A staging area in a folder. Rows and log are published together, so they always agree."""
 
-    shown = (STAGED_ROWS, LARGE_DELIVERIES, DELIVERY_TITLES, DELIVERY_PAIRS, VOID_DROPS, IMPORT_LOG)
+    shown = (STAGED_ROWS, DELIVERY_CELLS, VOID_DROPS, IMPORT_LOG)
 
     def rows(self) -> DataFrame:
-        """The rows of all staging tables: one per drop and title.
-
-        Only a title of a large delivery has several: one with its count, and one per related title.
-        """
-        return _titles(self.current()).drop("feed")
+        """The rows of all staging tables: one per drop and title, whatever the size of the file."""
+        return self._in_force(None, spread=False)
 
     def table(self, name: str) -> DataFrame:
-        """The rows of one staging table. The partitions of other feeds are not read."""
-        wanted = f"feed = {feed_key(sql_text(name))} AND table_name = {sql_text(name)}"
-        return _titles(self.current()).where(wanted).drop("feed")
+        """The rows of one staging table."""
+        return self._in_force(name, spread=False)
 
     def log(self) -> DataFrame:
         """What became of every drop that was handled."""
         return self.read(IMPORT_LOG)
 
-    def loads(self) -> DataFrame:
-        """Everything staged, in the form that the warehouse jobs take. Each drop is a load.
-
-        Large deliveries suit the jobs that merge a title's rows: ``build_warehouse``,
-        ``append_new_titles`` and ``load_new_drops``.
-        """
-        return self.rows().selectExpr("drop_id AS load_id", "title", "pdl_count", "top_related_titles")
-
-    def show_feeds(self, log: DataFrame) -> None:
-        """Give each staging table that these log rows name a view ``feed_<name>`` in the namespace."""
-        names = log.where("outcome = 'imported'").selectExpr(f"{staging_table_name('file_path')} AS name").distinct()
-        for name, key in names.selectExpr("name", feed_key("name")).toLocalIterator():
-            view, namespace = sql_name(self.namespace, f"feed_{key}"), sql_name(self.namespace)
-            self.spark.sql(_FEED_VIEW.format(view=view, namespace=namespace, table_name=sql_text(name)))
+    def loads(self, table: str | None = None) -> DataFrame:
+        """All staging tables, or one, in the form that the warehouse jobs take. Each drop is a load."""
+        return self._in_force(table, spread=False).selectExpr(*_AS_LOADS)
 
+    def spread_loads(self, table: str | None = None) -> DataFrame:
+        """``loads`` for jobs that merge a title's rows anyway: a list may be spread over rows without a count.
 
-def _titles(snapshot: Snapshot) -> DataFrame:
-    rows = snapshot.read(STAGED_ROWS).where(f"feed != '{RECEIPTS}'").drop("receipt")
-    if snapshot.paths(DELIVERY_TITLES):
-        rows = rows.unionByName(_large_deliveries(snapshot))
-    return snapshot.not_in(VOID_DROPS, rows, "drop_id")
+        This spares a shuffle, and no list has to fit in one row.
+        """
+        return self._in_force(table, spread=True).selectExpr(*_AS_LOADS)
 
+    def void_loads(self) -> DataFrame:
+        """The ``spread_loads`` of the drops whose rows no longer count."""
+        now = self.current()
+        return _stored(now, None, spread=True).join(now.read(VOID_DROPS), "drop_id", "left_semi").selectExpr(*_AS_LOADS)
 
-def _large_deliveries(snapshot: Snapshot) -> DataFrame:
-    counts = snapshot.read(DELIVERY_TITLES).selectExpr("drop_id", "title", "pdl_count", "array() AS top_related_titles")
-    pairs = snapshot.read(DELIVERY_PAIRS).selectExpr("drop_id", "title", "NULL", "array(related_title)")
-    sources = snapshot.read(LARGE_DELIVERIES).selectExpr("*", *DESTINATION)
-    return counts.union(pairs).join(sources, "drop_id")
+    def show_feeds(self, log: DataFrame) -> None:
+        """Give each staging table that these log rows name a view ``feed_<name>``, if there is a namespace."""
+        if not self.namespace:
+            return
+        namespace = sql_name(self.namespace)
+        feeds = log.where("outcome = 'imported'").selectExpr(*DESTINATION).distinct()
+        shown = self.spark.sql(f"SHOW VIEWS IN {namespace}").selectExpr("viewName AS feed")
+        for feed, name in feeds.join(shown, "feed", "left_anti").toLocalIterator():
+            view = sql_name(self.namespace, feed)
+            self.spark.sql(_FEED_VIEW.format(view=view, namespace=namespace, in_feed=in_feed(name), **_GATHERED))
+
+    def _in_force(self, table: str | None, spread: bool) -> DataFrame:
+        now = self.current()
+        return now.not_in(VOID_DROPS, _stored(now, table, spread), "drop_id")
+
+
+def _stored(snapshot: Snapshot, table: str | None, spread: bool) -> DataFrame:
+    wanted = f"feed != '{RECEIPTS}'" if table is None else in_feed(table)
+    rows = snapshot.read(STAGED_ROWS).where(wanted).select(*_ROW_KEY, *_GATHERED)
+    if not snapshot.paths(DELIVERY_CELLS):
+        return rows
+    cells = snapshot.read(DELIVERY_CELLS).where(wanted)
+    if spread:
+        return rows.union(cells.selectExpr(*_ROW_KEY, "pdl_count", "array_compact(array(related_title))"))
+    return rows.union(summarise(cells, by=_ROW_KEY, **_GATHERED))

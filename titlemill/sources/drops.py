@@ -13,6 +13,8 @@ from titlemill.operators.tuning import computed_once
 IS_TOP_LEVEL_FILE = "NOT is_directory AND NOT contains(file_path, '/')"
 IS_CSV_DROP = f"{IS_TOP_LEVEL_FILE} AND endswith(file_path, '.csv')"
 
+NOT_TEXT = "the file cannot be read as text"
+NO_HEADER = "there is no header"
 OPEN_QUOTE = "the text ends inside quotes"
 TOO_WIDE = "a record has more fields than the header"
 LACKING_COLUMN = f"""
@@ -22,15 +24,16 @@ LACKING_COLUMN = f"""
     END
 """
 # The cleaned values of a record, from its ``fields`` and the roles of its file's columns.
-RECORD_TITLE = f"{clean_title('get(fields, title_at)')} AS title"
+TITLE_CELL = "get(fields, title_at)"
+RECORD_TITLE = f"{clean_title(TITLE_CELL)} AS title"
 RECORD_COUNT = f"{valid_count('get(fields, count_at)')} AS pdl_count"
 RECORD_LIST = f"{related_list('fields', 'in_list')} AS related"
 CLEANED_CELLS = (RECORD_TITLE, RECORD_COUNT, RECORD_LIST)
 
 _FAULT = f"""
     CASE
-        WHEN records IS NULL THEN 'the file cannot be read as text'
-        WHEN header IS NULL THEN 'there is no header'
+        WHEN records IS NULL THEN '{NOT_TEXT}'
+        WHEN header IS NULL THEN '{NO_HEADER}'
         WHEN {ends_inside_quotes("element_at(records, -1)")} THEN '{OPEN_QUOTE}'
         WHEN exists(records, record -> {is_wider_than("record", "size(header)")}) THEN '{TOO_WIDE}'
     END AS fault

@@ -1,41 +1,89 @@
-"""Landing folders on any file system, as tables of drops."""
+"""Landing folders, as tables of drops.
 
-from functools import reduce
+Spark's file sources hide files of no bytes and names that start with ``.`` or ``_``, and they list a
+folder on the driver. So tasks list and read landing folders themselves, through PyArrow's file systems.
+"""
 
+import re
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
+from titlemill.operators.tasks import ship_package
 from titlemill.sources.datasets import DROPPED_FILES
 from titlemill.storage import files
 from titlemill.storage.workspace import discard, materialise, unique_name
 
+# A file up to this size is read into one row, and a larger one in chunks of about this size.
+CHUNK_BYTES = 8 * 2**20
+# What one task reads.
+TASK_BYTES = 128 * 2**20
+
+_LISTING = pa.struct(
+    {"file_path": "string", "is_directory": "bool", "size_bytes": "int64", "modified_at": pa.timestamp("us", "UTC")}
+)
+
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in and below a folder, as drops without a ``drop_id``.
+def file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a path in the form that Hadoop gives, and the path within it."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", qualified_path).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
-    A file is opened only if ``file_text`` is selected; that is null unless it is valid UTF-8. Like
-    all Spark sources, this takes files of no bytes and names that start with ``.`` or ``_`` for
-    copies in progress, and does not list them.
+
+def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """All that lies in a folder, as drops without id and text. A single file is listed with an empty path.
+
+    The folder is listed anew each time the result is used.
     """
-    root = files.qualified(spark, folder)
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, ignoreMissingFiles=True, ignoreCorruptFiles=True
-    )
-    return reader.load(files.literal(root)).selectExpr(
-        f"substring(path, {len(root.rstrip('/')) + 2}) AS file_path",
-        "false AS is_directory",
-        "length AS size_bytes",
-        "modificationTime AS modified_at",
-        "current_timestamp() AS landed_at",
-        "try_validate_utf8(CAST(content AS string)) AS file_text",
-    )
+    ship_package(spark)
+
+    def entries(folders: DataFrame, below: bool) -> DataFrame:
+        return folders.mapInArrow(partial(_list, files.qualified(spark, folder), below), from_arrow_type(_LISTING))
+
+    listed = entries(spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), below=False)
+    if recursive:
+        subfolders = listed.where("is_directory").repartition(spark.sparkContext.defaultParallelism, "file_path")
+        listed = listed.union(entries(subfolders, below=True))
+    return listed.selectExpr("*", "current_timestamp() AS landed_at")
+
+
+def even_spans(listed: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Each file once per chunk, which has the bytes from ``start`` to before ``stop``. An empty file has one."""
+    starts = listed.selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {chunk_bytes}L)) AS start")
+    return starts.selectExpr("*", f"least(start + {chunk_bytes}, size_bytes) AS stop")
+
+
+def read_spans(
+    folder: str,
+    spans: DataFrame,
+    result: pa.Field = pa.field("content", pa.binary()),
+    digest: Callable[[bytes, int], object] = lambda content, start: content,
+) -> DataFrame:
+    """Add the bytes of each span, or a digest of them. No other file is opened.
+
+    The result is null if the span has no ``stop``, or its file cannot be read or is no longer as listed.
+    """
+    count, total = spans.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
+    tasks = max(total // TASK_BYTES + 1, min(count, spans.sparkSession.sparkContext.defaultParallelism))
+    read = partial(_read, files.qualified(spans.sparkSession, folder), result, digest)
+    schema = StructType([*spans.schema, StructField(result.name, from_arrow_type(result.type))])
+    return spans.repartition(tasks).mapInArrow(read, schema)
 
 
 class OwnLandingFolder:
     """A landing folder in the shared space that this run fills itself, and may therefore clear.
 
-    Folders that suppliers write to are only ever read. What a job takes from them lands here, where
-    it can no longer change. Each arrival is one bundle of Parquet files, so that millions of small
-    drops do not become millions of small files again.
+    Each arrival is one bundle of Parquet files, so that millions of small drops do not become
+    millions of small files again.
     """
 
     def __init__(self, spark: SparkSession):
@@ -57,3 +105,45 @@ class OwnLandingFolder:
             if bundle.select("drop_id").join(handled, "drop_id", "left_anti").isEmpty():
                 self._bundles.remove(bundle)
                 discard(bundle)
+
+
+def _version(info: fs.FileInfo) -> tuple[int, int]:
+    """The size, and the modification time in microseconds. Like Hadoop, this keeps whole milliseconds."""
+    return info.size or 0, (info.mtime_ns or 0) // 10**6 * 1000
+
+
+def _list(folder: str, below: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = file_system(folder)
+    for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+        itself = system.get_file_info(f"{root}/{name}".rstrip("/"))
+        found = [itself] if itself.is_file else system.get_file_info(fs.FileSelector(itself.path, below, below))
+        for infos in batched(found, 10_000):
+            entries = [(info.path[len(root) + 1 :], not info.is_file, *_version(info)) for info in infos]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, _LISTING))
+
+
+def _read(
+    folder: str, result: pa.Field, digest: Callable[[bytes, int], object], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, root = file_system(folder)
+
+    def content_of(name: str, size: int, modified: int, start: int, stop: int) -> bytes | None:
+        path = f"{root}/{name}".rstrip("/")
+        try:
+            with system.open_input_file(path) as file:
+                content = file.read_at(stop - start, start)
+            return content if _version(system.get_file_info(path)) == (size, modified) else None
+        except OSError:
+            return None
+
+    for batch in batches:
+        version = (batch["file_path"], batch["size_bytes"], batch["modified_at"].cast("int64"))
+        spans = zip(*(column.to_pylist() for column in (*version, batch["start"], batch["stop"])))
+        values, held = [], 0
+        for done, (*file, start, stop) in enumerate(spans, 1):
+            content = None if stop is None else content_of(*file, start, stop)
+            values.append(None if content is None else digest(content, start))
+            held += len(content or b"")
+            if held >= CHUNK_BYTES or done == len(batch):
+                yield batch[done - len(values) : done].append_column(result, pa.array(values, result.type))
+                values, held = [], 0

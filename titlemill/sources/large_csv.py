@@ -1,152 +1,126 @@
-"""Read a CSV delivery of any size, even if values hold line breaks.
+"""Read CSV files of any size in chunks of whole records, even if values hold line breaks.
 
 Spark's multi-line CSV reader gives a whole file to one task, because a line break means nothing
-until one knows whether it stands inside quotes. This reader lets Spark split the file anyway:
+until one knows whether it stands inside quotes. This reader shares a file among tasks anyway:
 
-1. Each physical line says what it does to the quote state, whichever state it starts in.
-2. These effects are chained within each split, and then over the splits, one row for each.
-3. That tells every line its state. Only the lines of multi-line records are put together again.
-
-Large files need LF or CRLF line ends to be split.
+1. The task that scans a chunk works out, for each state in which the chunk might begin, the state in
+   which it would end and where its first record would end.
+2. These few numbers are chained over the file's chunks, which tells each its true first record end.
+3. The file is read again, cut at these places. No text is shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
+import codecs
+import re
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from titlemill.functions.csv_text import csv_fields, csv_records, ends_inside_quotes
+from titlemill.functions.csv_text import csv_fields, csv_records, first_record
 from titlemill.functions.headers import ROLES, column_roles
-from titlemill.operators.grouping import summarise
-from titlemill.operators.skew import join_per_key
-from titlemill.storage import files
+from titlemill.operators.grouping import first_value, summarise
+from titlemill.sources.drops import NO_HEADER, NOT_TEXT, OPEN_QUOTE
+from titlemill.sources.landing import even_spans, read_spans
 from titlemill.storage.workspace import materialise
 
-# A quote that is still open after this many bytes is taken for one that is never closed.
-OPEN_QUOTE_BYTES = 256 * 2**20
+# A record must fit in a row, with room for Spark to work on it.
+MAX_RECORD_BYTES = 512 * 2**20
+TOO_LONG = "a record is too long to be held in one row"
 
-_LAYOUT = ("header_fields", *ROLES)
-# Spark reports a file's name as it would stand in a URI.
-_PART = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS part"
+CHUNK_TEXT = "try_validate_utf8(CAST(content AS string))"
 
+# The states between two bytes, each with a text that leads to it. Just after a closing quote, the next
+# byte acts as it does at the start of a field.
+_FIELD_START, _UNQUOTED, _QUOTED = range(3)
+_LEAD_INS = (b",", b"x", b',"')
+_QUOTES_ARE_CLOSED = re.compile(rb'(?:[^"]++|(?<=[,\r\n])"(?:[^"]++|"")*+"|(?<![,\r\n])")*+')
+_UP_TO_RECORD_END = re.compile(rb'(?:[^"\r\n]++|(?<=,)"(?:[^"]++|"")*+"|(?<!,)")*+(?=[\r\n])')
+_EFFECTS = pa.field("effects", pa.list_(pa.struct({"state": "int32", "record_end": "int64"})))
+_SPANS = pa.schema({"file_path": "string", "start": "int64", "stop": "int64", "fault": "string"})
 
-def read_small_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The data records of a file or folder whose files each fit in a row. There is no shuffle.
 
-    Every file (``part``) has its own header. A row holds the raw ``record``, its ``position`` in
-    the order of file names and lines, ``header_fields`` and the header's column roles.
+def record_spans(folder: str, listed: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Like ``even_spans``, but every span after a file's first starts with the line break that ends a record.
+
+    A file that cannot be cut so is cut evenly, and gets a ``fault``.
     """
-    texts = spark.read.text(files.literal(path), wholetext=True)
-    parts = texts.selectExpr(_PART, f"{csv_records('value')} AS records")
-    described = _with_layout(parts, "get(records, 0)")
-    records = described.selectExpr("part", *_LAYOUT, "posexplode_outer(records) AS (n, record)")
-    return records.where("n > 0").selectExpr("part", "struct(part, n) AS position", "record", *_LAYOUT)
+    if chunk_bytes < len(codecs.BOM_UTF8):
+        raise ValueError("A chunk must be able to hold a byte-order mark.")
+    scanned = read_spans(folder, even_spans(listed, chunk_bytes), _EFFECTS, _effects).groupBy("file_path")
+    longest = MAX_RECORD_BYTES + chunk_bytes
+    spans = scanned.applyInArrow(lambda chunks: _cut_at_records(chunks, longest), from_arrow_schema(_SPANS))
+    return materialise(listed.join(spans, "file_path"))
 
 
-def read_in_splits(spark: SparkSession, *paths: str, open_quote_bytes: int = OPEN_QUOTE_BYTES) -> DataFrame:
-    """The rows of ``read_small_parts``, for files of any size.
+def describe_parts(chunks: DataFrame) -> DataFrame:
+    """For each ``part`` of each delivery: its ``fault`` or its layout, and the chunk that has its header.
 
-    A stray quote would pull the rest of its file into one row. If it stays open for more than
-    ``open_quote_bytes``, its line stands for the record. That ends inside quotes, and fails the file.
+    The first record of a delivery is a header. That of a later part is one only if it names the title
+    and the count column; otherwise it is data, and the part goes on under the header before it.
     """
-    chunks = _whole_records(_with_quote_state(_physical_lines(spark, *paths)), open_quote_bytes)
-    # The line break in front keeps a U+FEFF in mid-file from being taken for a byte-order mark.
-    cut = csv_records(r"concat('\n', text)")
-    records = chunks.selectExpr("*", f"posexplode({cut}) AS (n, record)")
-    is_header = "opens_part AND n = 0"
-    layouts = materialise(_with_layout(records.where(is_header), "record").select("part", *_LAYOUT))
-    data = records.where(f"NOT ({is_header})").join(layouts, "part")
-    return data.selectExpr("part", "struct(part, split, line, n) AS position", "record", *_LAYOUT)
-
-
-def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The text between line feeds as ``value``. Within a file (``part``), ``split`` and ``line`` give its order."""
-    return spark.read.text([files.literal(path) for path in paths], lineSep="\n").selectExpr(
-        _PART,
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        "value",
+    texts = chunks.selectExpr("*", f"{CHUNK_TEXT} AS text").selectExpr("*", f"{first_record('text')} AS opening")
+    parts = summarise(
+        texts,
+        by=["drop_id", "part"],
+        opening=first_value("opening", "start"),
+        opens_at=first_value("IF(opening IS NULL, NULL, start)", "start"),
+        fault=f"coalesce(max(fault), IF(bool_or(text IS NULL), '{NOT_TEXT}', NULL))",
+    ).selectExpr("*", f"{csv_fields('opening')} AS names")
+    so_far = "OVER (PARTITION BY drop_id ORDER BY part)"
+    judged = parts.selectExpr("*", *column_roles("names")).selectExpr(
+        *parts.columns,
+        f"count(opening) {so_far} = 1 OR title_at + count_at IS NOT NULL AS has_header",
+        "count(opening) OVER (PARTITION BY drop_id) = 0 AS is_blank",
+    )
+    headed = judged.selectExpr("*", f"last(IF(has_header, names, NULL), true) {so_far} AS header")
+    return headed.selectExpr(
+        "drop_id",
+        "part",
+        f"coalesce(fault, IF(is_blank, '{NO_HEADER}', NULL)) AS fault",
+        "IF(has_header, opens_at, NULL) AS header_chunk",
+        "size(header) AS header_fields",
+        *column_roles("header"),
     )
 
 
-def _with_layout(rows: DataFrame, header_text: str) -> DataFrame:
-    cut = rows.selectExpr("*", f"{csv_fields(header_text)} AS header")
-    return cut.selectExpr("*", "size(header) AS header_fields", *column_roles("header"))
+def data_records(chunks: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each raw data ``record`` of the sound parts, with its ``position`` in its delivery and its header's layout."""
+    sound = chunks.drop("fault").join(parts.where("fault IS NULL"), ["drop_id", "part"])
+    records = sound.selectExpr("*", f"posexplode_outer({csv_records('CAST(content AS string)')}) AS (n, record)")
+    data = records.where("n > 0 OR n = 0 AND NOT start <=> header_chunk")
+    return data.selectExpr("drop_id", "part", "struct(part, start, n) AS position", "record", "header_fields", *ROLES)
 
 
-def _physical_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Lines with their effect on the quote state: it is first cleared if ``resets``, then ``flips``."""
-    is_first = "split = 0 AND row_number() OVER (PARTITION BY part, split ORDER BY line) = 1"
-    lines = read_text_lines(spark, *paths).selectExpr(
-        "* EXCEPT (value)", rf"IF({is_first}, regexp_replace(value, r'\A\x{{FEFF}}', ''), value) AS text"
-    )
-    from_inside = ends_inside_quotes("""concat('"', text)""")
-    return lines.selectExpr(
-        "*",
-        r"text RLIKE r'[^ \t\r]' AS has_text",
-        f"{ends_inside_quotes('text')} AS flips",
-        f"""flips = (NOT contains(text, '"') OR {from_inside}) AS resets""",
-    )
+def _effects(content: bytes, start: int) -> list[tuple[int, int | None]]:
+    if start == 0 and content.startswith(codecs.BOM_UTF8):
+        content = content.replace(codecs.BOM_UTF8, b",,,", 1)
+    effects = []
+    for lead_in in _LEAD_INS:
+        record = _UP_TO_RECORD_END.match(text := lead_in + content)
+        effects.append((_state_after(text), start + record.end() - len(lead_in) if record else None))
+    return effects
 
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace the effect of each step by that of all steps up to and including it."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = steps.withColumn("_flips", F.count_if("flips").over(so_far))
-    void = F.max(F.expr("IF(resets, _flips - int(flips), 0)")).over(so_far)
-    chained = {
-        "flips": (F.col("_flips") - void) % 2 == 1,
-        "resets": F.bool_or("resets").over(so_far),
-        "has_text": F.bool_or("has_text").over(so_far),
-    }
-    return counted.withColumns(chained).drop("_flips")
-
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Say of each line whether it starts and ends inside quotes, and whether it opens its part."""
-    effects = ("flips", "resets", "has_text")
-    in_split = Window.partitionBy("part", "split").orderBy("line")
-    before_line = {f"{name}_before": F.lag(name, 1, False).over(in_split) for name in effects}
-    ends_split = F.lead("line").over(in_split).isNull()
-    local = materialise(_chain(lines, in_split).withColumns({**before_line, "ends_split": ends_split}))
-
-    in_part = Window.partitionBy("part").orderBy("split")
-    splits = _chain(local.where("ends_split").select("part", "split", *effects), in_part).select(
-        "part",
-        "split",
-        F.lag("flips", 1, False).over(in_part).alias("enters_inside"),
-        F.lag("has_text", 1, False).over(in_part).alias("after_text"),
-    )
-    return local.join(materialise(splits), ["part", "split"]).selectExpr(
-        "part",
-        "split",
-        "line",
-        "text",
-        "flips_before != (enters_inside AND NOT resets_before) AS starts_inside",
-        "flips != (enters_inside AND NOT resets) AS ends_inside",
-        "has_text AND NOT has_text_before AND NOT after_text AS opens_part",
-    )
+def _state_after(text: bytes) -> int:
+    if not _QUOTES_ARE_CLOSED.fullmatch(text):
+        return _QUOTED
+    return _UNQUOTED if _QUOTES_ARE_CLOSED.fullmatch(text + b'"') else _FIELD_START
+
+
+def _cut_at_records(chunks: pa.Table, max_bytes: int) -> pa.Table:
+    chunks, state, cuts = chunks.sort_by("start"), _FIELD_START, {0}
+    name, size = (chunks[column][0].as_py() for column in ("file_path", "size_bytes"))
 
+    def spans(bounds: list[int | None], fault: str | None = None) -> pa.Table:
+        return pa.table(list(zip(*((name, start, stop, fault) for start, stop in pairwise(bounds)))), schema=_SPANS)
 
-def _whole_records(lines: DataFrame, open_quote_bytes: int) -> DataFrame:
-    """Join each line that ends inside quotes with the lines that continue it, across splits."""
-    is_piece, record = "starts_inside OR ends_inside", ["part", "start"]
-    pieces = materialise(_with_record_start(lines.where(is_piece)))
-    endless = summarise(pieces, by=record, bytes="sum(octet_length(text) + 1)").where(f"bytes > {open_quote_bytes}")
-    joined = summarise(
-        join_per_key(pieces, endless, record, "left").where("bytes IS NULL OR NOT starts_inside"),
-        by=record,
-        text=r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')",
-        opens_part="bool_or(opens_part)",
-    ).select("part", "start.split", "start.line", "text", "opens_part")
-    return lines.where(f"NOT ({is_piece})").select(*joined.columns).union(materialise(joined))
-
-
-def _with_record_start(pieces: DataFrame) -> DataFrame:
-    """Add to the lines of multi-line records the ``start``: the split and line where their record begins."""
-    in_split = Window.partitionBy("part", "split").orderBy("line")
-    own_start = F.max(F.expr("IF(starts_inside, NULL, struct(split, line))")).over(in_split)
-    started = pieces.withColumn("start", own_start)
-
-    earlier = Window.partitionBy("part").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    last_starts = summarise(started, by=["part", "split"], start="max(start)")
-    carried = last_starts.select("part", "split", F.max("start").over(earlier).alias("carried"))
-    return join_per_key(started, carried, ["part", "split"]).withColumn("start", F.coalesce("start", "carried"))
+    if chunks["effects"].null_count:
+        return spans([0, None])
+    for effects in chunks["effects"].to_pylist():
+        state, record_end = effects[state].values()
+        cuts.add(record_end or 0)
+    bounds = [*sorted(cuts), size]
+    if max(stop - start for start, stop in pairwise(bounds)) > max_bytes:
+        return spans([*chunks["start"].to_pylist(), size], OPEN_QUOTE if state == _QUOTED else TOO_LONG)
+    return spans(bounds)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from titlemill.operators.tuning import on_all_cores
+from titlemill.plans.intake.drain import files_to_clear
 from titlemill.plans.intake.folder import ImportOptions, import_folder
 from titlemill.plans.intake.importer import stage_drops
 from titlemill.plans.intake.staging import Staging
@@ -36,6 +37,7 @@ def watch_folder(
     options: ImportOptions = ImportOptions(),
     interval: timedelta = WATCH_INTERVAL,
     on_handled: Callable[[DataFrame], None] | None = None,
+    on_clearable: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Import every CSV file that settles in a folder, but not in its subfolders, exactly once.
 
@@ -43,15 +45,21 @@ def watch_folder(
     come back to a file that was still growing. So the stream here only beats time, and each beat
     runs ``import_folder``, whose log is what makes a restart lose and repeat nothing.
 
-    The job works on copies in a landing folder of its own, which it clears once they are handled.
-    It never removes a supplier's file. ``on_handled`` gets the log rows of each beat when they are
-    published, which is the moment for the watched folder's owner to clear the originals.
+    The job works on copies, which it clears once they are handled, and never removes a supplier's file.
+    ``on_handled`` gets the log rows of each beat when they are published. ``on_clearable`` needs the
+    archive, and gets the files that the folder's owner can safely remove. It is also called after a
+    restart, so a stop loses no offer.
     """
+    if on_clearable and not options.archive:
+        raise ValueError("Only archived files are offered for clearing.")
 
-    def on_beat(_: DataFrame, __: int) -> None:
+    def on_beat(_: DataFrame, beat: int) -> None:
         handled = import_folder(folder, staging, options)
-        if on_handled and not handled.isEmpty():
+        has_news = not handled.isEmpty()
+        if on_handled and has_news:
             on_handled(handled)
+        if on_clearable and (has_news or beat == 0):
+            on_clearable(files_to_clear(folder, staging))
 
     beats = staging.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     writer = beats.writeStream.foreachBatch(on_beat).trigger(**trigger(interval))
