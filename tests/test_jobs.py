@@ -27,13 +27,14 @@ def test_the_command_line_leads_from_files_to_views(spark, tmp_path, capsys):
     landing, home = tmp_path / "landing", str(tmp_path / "home")
     landing.mkdir()
     (landing / "titles.csv").write_text("title,pdl_count,top related titles,\nChef,2,Manager,Cook\nCook,3,manager\n")
-    jobs = [["start"], ["import", str(landing), "--settle", "0"], ["load"], ["analyse"]]
+    frame(spark, JOB_TITLES, [("seed", 0)]).write.parquet(seeds := str(tmp_path / "seeds"))
+    jobs = [["start", "--base-titles", seeds], ["import", str(landing), "--settle", "0"], ["load"], ["analyse"]]
     for job in jobs * 2:
         main([home, *job])
 
     assert rows(spark.table("staging.feed_titles").select("title")) == rows([("chef",), ("cook",)])
     for view in ("top_related_titles", "title_pdl_count"):
-        assert rows(spark.table(f"datawarehouse.{view}")) == rows([("chef", 2), ("cook", 1)])
+        assert rows(spark.table(f"datawarehouse.{view}")) == rows([("chef", 2), ("cook", 1), ("seed", 0)])
     assert rows(spark.table("datawarehouse.manager_titles")) == rows([(3,)])
     assert "manager_titles" in capsys.readouterr().out
 
@@ -44,7 +45,8 @@ def test_the_command_line_imports_parts_loads_them_reports_and_exports(spark, tm
     (parts / "1.csv").write_text("title,pdl_count,\nChef,,Cook\n")
     (parts / "2.csv").write_text("title,pdl_count,\nchef,4,Baker\n")
     export = ["export", str(tmp_path / "out")]
-    for job in (["import-parts", str(parts)], ["load", "--new"], ["load"], ["health"], export, ["unused", "--keep=0"]):
+    loads = (["load", "--new"], ["load", "--replace"])
+    for job in (["import-parts", str(parts)], *loads, ["health"], export, ["unused", "--keep=0"]):
         main([home, "--staging-namespace", "part staging", "--warehouse-namespace", "part house", *job])
 
     assert rows(spark.table("part_house.job_titles")) == rows([("chef", 4)])
@@ -53,6 +55,28 @@ def test_the_command_line_imports_parts_loads_them_reports_and_exports(spark, tm
     assert "Loaded 1 new files" in printed and "silent_days" in printed and "warehouse/job_titles/part=" in printed
 
 
+def test_the_command_line_drains_cleans_again_withdraws_and_writes_whole_reports(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for n in range(120):
+        (landing / f"feed.{n:03d}.csv").write_text(f"title,pdl_count\n! Chef,{n}\n" if n < 2 else "")
+    reports = ["--output", str(tmp_path / "reports")]
+    for job in (
+        ["drain", str(landing), "--settle=0", *reports],
+        ["stale", str(landing), "--older-than=0", *reports],
+        ["health", *reports],
+        ["reclean", "--trim-again"],
+        ["load", "--feed", "feed"],
+        ["withdraw", "1"],
+        ["restore", str(tmp_path / "restored"), "--where", "drop_id = 2"],
+    ):
+        main([str(tmp_path / "home"), "--staging-namespace=", "--warehouse-namespace=drained", *job])
+
+    sizes = {name: spark.read.parquet(f"{reports[1]}/{name}").count() for name in ("states", "files", "failing")}
+    assert sizes == {"states": 120, "files": 120, "failing": 118}
+    assert rows(spark.table("drained.job_titles")) == rows([("chef", 1)])
+    assert [path.name for path in tmp_path.glob("restored/*/*")] == ["feed.001.csv"]
+
+
 def test_every_query_has_help_and_can_be_run_by_name(spark, data_dirs, tmp_path, capsys):
     for name in queries.QUERIES:
         for arguments in (["--help"], [name, "--help"]):

@@ -12,6 +12,7 @@ from titlemill.sql_specs import spec_sql
 PARTLY_STATED = {
     warehouse.warehouse_build: ("built_pairs", ["id"]),
     warehouse.append_related_with_ids: ("appended_pairs", ["id"]),
+    warehouse.load_named_feed: ("feed_rows", ["id"]),
     warehouse.lookup_extend: ("lookup_titles", ["title_id"]),
     warehouse.star_schema_build: ("decoded_facts", ["job_title_id", "related_title_id"]),
 }

@@ -48,7 +48,7 @@ def content(warehouse):
 
 def assert_new_ids_are_unique_and_higher(before, after):
     new_ids = [row[0] for row in (after - before).elements()]
-    assert len(set(new_ids)) == len(new_ids) > 0
+    assert len(set(new_ids)) == len(new_ids) == max(new_ids) - min(new_ids) + 1
     assert min(new_ids) > max(row[0] for row in before)
 
 
@@ -153,8 +153,8 @@ def test_count_periods_do_not_depend_on_the_number_of_blocks(staged):
 
 
 def test_cut_titles_are_rejoined_once(spark):
-    cut = [(1, "a", "vp"), (2, "a", " sales"), (3, "a", " east")]
-    sound = [(4, "b", " other parent"), (6, "b", " after a gap"), (7, "b", "no space")]
+    cut = [(1, "a", "vp"), (2, "a", " sales"), (30, "a", " east")]
+    sound = [(31, "b", " other parent"), (40, "a", " after a row of another"), (41, "a", "no space")]
     warehouse = Warehouse.scratch(spark)
     warehouse.replace({RELATED_TITLES: frame(spark, RELATED_TITLES, cut + sound)})
     assert rows(repairs.rejoin_pieces(warehouse)) == rows([(1, "a", "vp, sales, east", 3)])
@@ -164,11 +164,14 @@ def test_cut_titles_are_rejoined_once(spark):
 
 def test_spacing_variants_are_merged_once_and_hand_over_their_children(spark):
     parents = frame(spark, JOB_TITLES, [("a b", 1), (" a b", 9), ("a\xa0\tb", 5), ("c ", 1), (" c", 2)])
-    children = frame(spark, RELATED_TITLES, [(1, " a b", "x"), (2, "a b", "x"), (3, " a b", "y"), (4, "a\xa0\tb", "y")])
+    own = [(1, " a b", "x"), (2, "a b", "x"), (3, " a b", "y"), (4, "a\xa0\tb", "y")]
+    listing = [(5, " c", "a\xa0\tb"), (6, "c ", " a b"), (7, "a b", "c "), (8, "a b", " c")]
+    children = frame(spark, RELATED_TITLES, own + listing)
     warehouse = Warehouse.scratch(spark)
     warehouse.replace({JOB_TITLES: parents, RELATED_TITLES: children})
     assert [repairs.merge_variants(warehouse).count() for _ in range(2)] == [3, 0]
-    assert content(warehouse)[:2] == [rows([("a b", 1), (" c", 2)]), rows([(2, "a b", "x"), (3, "a b", "y")])]
+    left = [(2, "a b", "x"), (3, "a b", "y"), (5, " c", "a b"), (8, "a b", " c")]
+    assert content(warehouse)[:2] == [rows([("a b", 1), (" c", 2)]), rows(left)]
 
 
 def test_the_lookup_table_only_grows_and_a_second_run_adds_nothing(warehouse):

@@ -6,22 +6,27 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from titlemill.functions.text import clean_title, tidy_title
 from titlemill.plans.analysis import views
 from titlemill.plans.exports.formats import write_json_lines, write_text_dump
-from titlemill.plans.intake import health
+from titlemill.plans.intake import archive, health, raw
+from titlemill.plans.intake.drain import drain_folder
 from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
 from titlemill.plans.intake.housekeeping import AGE_LIMIT
 from titlemill.plans.intake.large_delivery import import_delivery
 from titlemill.plans.intake.staging import Staging
+from titlemill.plans.warehouse.feeds import load_feed, withdraw_drops
 from titlemill.plans.warehouse.increments import load_new_drops
-from titlemill.plans.warehouse.loads import append_new_titles, build_warehouse
+from titlemill.plans.warehouse.loads import append_new_rows, build_warehouse
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.plans.warehouse.retention import KEEP_VERSIONS_FOR, unused_parts
 from titlemill.plans.warehouse.startup import start_up
 from titlemill.session import job_session
 from titlemill.streaming.watch import WATCH_INTERVAL, watch_and_load, watch_folder
 
+# A longer report is cut off on the screen, and says so. ``--output`` gives all of it.
 PRINTED_ROWS = 100
 
 
@@ -44,16 +49,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
             watch_and_load(given.folder, staging, warehouse, _import_options(given), given.interval).awaitTermination()
         case "watch":
             watch_folder(given.folder, staging, _import_options(given), given.interval).awaitTermination()
+        case "drain":
+            _report(given, states=drain_folder(given.folder, staging, _import_options(given)))
+        case "restore":
+            print(f"Restored {archive.restore_files(staging, given.folder, given.where)} files.")
+        case "reclean":
+            raw.land_records(archive.restore_drops(staging), staging)
+            raw.republish(staging, tidy_title if given.trim_again else clean_title)
         case "stale":
-            _print(lingering_files(given.folder, staging, given.older_than).orderBy("age_hours", ascending=False))
+            _report(given, files=lingering_files(given.folder, staging, given.older_than).orderBy(F.desc("age_hours")))
         case "health":
-            _print(health.daily_feed_figures(staging.log()).orderBy("day", ascending=False))
-            _print(health.still_failing(staging.log()).orderBy("drop_id", ascending=False))
+            days = health.daily_feed_figures(staging.log()).orderBy(F.desc("silent_since"), F.desc("day"))
+            _report(given, days=days, failing=health.still_failing(staging.log()).orderBy(F.desc("drop_id")))
         case "load" if given.new:
             print(f"Loaded {load_new_drops(staging, warehouse)} new files.")
+        case "load" if given.feed is not None:
+            if not load_feed(staging, given.feed, warehouse):
+                raise SystemExit(f"There is no staging table {given.feed}.")
         case "load":
-            load = append_new_titles if given.append else build_warehouse
-            load(staging.loads(), warehouse)
+            load = build_warehouse if given.replace else append_new_rows
+            load(staging.spread_loads(), warehouse)
+        case "withdraw":
+            withdraw_drops(spark.createDataFrame(zip(given.drop_ids), "drop_id bigint"), staging, warehouse)
         case "analyse":
             views.create_views(warehouse, related_title=given.related_title)
             _print(views.read_views(warehouse))
@@ -70,6 +87,14 @@ def _print(report: DataFrame) -> None:
     report.show(PRINTED_ROWS, truncate=False)
 
 
+def _report(given: argparse.Namespace, **reports: DataFrame) -> None:
+    for name, report in reports.items():
+        if given.output:
+            report.write.parquet(f"{given.output}/{name}")
+        else:
+            _print(report)
+
+
 def _import_options(given: argparse.Namespace) -> ImportOptions:
     return ImportOptions(settle=given.settle, replace=given.replace, archive=given.archive)
 
@@ -88,10 +113,13 @@ def _parser() -> argparse.ArgumentParser:
 
     once = commands.add_parser("import", help="import what is new in a landing folder")
     watch = commands.add_parser("watch", help="keep importing the files that arrive in a landing folder")
-    for command in (once, watch):
+    drain = commands.add_parser("drain", help="import and archive a folder, and list the files that can be cleared")
+    drain.set_defaults(archive=True)
+    for command in (once, watch, drain):
         command.add_argument("folder")
         command.add_argument("--settle", **seconds, default=ImportOptions.settle, help="how long a file must lie still")
         command.add_argument("--replace", action="store_true", help="let a file's new version replace its old rows")
+    for command in (once, watch):
         command.add_argument("--archive", action="store_true", help="keep a compressed copy of each file")
     watch.add_argument("--interval", **seconds, default=WATCH_INTERVAL, help="the time between two looks")
     watch.add_argument("--load", action="store_true", help="carry each import on into the warehouse")
@@ -99,16 +127,28 @@ def _parser() -> argparse.ArgumentParser:
     parts = commands.add_parser("import-parts", help="import a folder of CSV parts as one delivery")
     parts.add_argument("path")
 
-    commands.add_parser("health", help="print the feeds' latest days and the files that still fail")
+    restore = commands.add_parser("restore", help="write archived files to a new folder, byte for byte")
+    restore.add_argument("folder")
+    restore.add_argument("--where", default="true", help="an SQL condition on drop_id, file_path or modified_at")
+
+    reclean = commands.add_parser("reclean", help="clean the archived files again and replace their staged rows")
+    reclean.add_argument("--trim-again", action="store_true", help="also trim titles once punctuation has gone")
 
-    stale = commands.add_parser("stale", help="print the oldest files that still lie in a landing folder")
+    feeds = commands.add_parser("health", help="report the feeds' days and the files that still fail")
+    stale = commands.add_parser("stale", help="report the old files that still lie in a landing folder")
     stale.add_argument("folder")
     stale.add_argument("--older-than", **seconds, default=AGE_LIMIT)
+    for command in (drain, feeds, stale):
+        command.add_argument("--output", metavar="FOLDER", help="write the whole report below this folder, as Parquet")
+
+    load = commands.add_parser("load", help="add the staged titles and pairs that the warehouse lacks")
+    kind = load.add_mutually_exclusive_group()
+    kind.add_argument("--feed", metavar="NAME", help="read only this staging table")
+    kind.add_argument("--new", action="store_true", help="read only the files imported since the last such load")
+    kind.add_argument("--replace", action="store_true", help="give up the warehouse's rows and build it from staging")
 
-    load = commands.add_parser("load", help="build the warehouse from all that is staged")
-    partly = load.add_mutually_exclusive_group()
-    partly.add_argument("--append", action="store_true", help="keep its rows and add only new titles")
-    partly.add_argument("--new", action="store_true", help="add the titles and pairs of the newly imported files")
+    withdraw = commands.add_parser("withdraw", help="take imported files back from staging and the warehouse")
+    withdraw.add_argument("drop_ids", metavar="DROP_ID", type=int, nargs="+")
 
     analyse = commands.add_parser("analyse", help="create the analysis views and print them")
     analyse.add_argument("--related-title", default=views.MANAGER, help="the title that manager_titles is about")

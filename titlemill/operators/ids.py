@@ -25,9 +25,8 @@ def with_unique_ids(rows: DataFrame, column: str = "id") -> DataFrame:
 
 
 def with_ids_above(rows: DataFrame, existing: DataFrame, column: str = "id") -> DataFrame:
-    """Like ``with_unique_ids``, but above all ids of an existing table."""
-    first = existing.selectExpr(f"greatest(max(`{column}`), 0) + 1").scalar()
-    return rows.withColumn(column, first + F.monotonically_increasing_id())
+    """``with_serial_ids`` that are positive and go on from the ids of an existing table."""
+    return with_serial_ids(rows, max(highest_id(existing, column), 0), column)
 
 
 def with_serial_ids(rows: DataFrame, after: int = 0, column: str = "id") -> DataFrame:

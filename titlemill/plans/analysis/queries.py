@@ -17,7 +17,7 @@ def files_to_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging, warehouse = Staging.scratch(spark), Warehouse.scratch(spark).in_own_namespace()
     import_drops(read_drops(spark, data_dir), staging)
-    build_warehouse(staging.loads(), warehouse)
+    build_warehouse(staging.spread_loads(), warehouse)
     views.create_views(warehouse)
     return views.read_views(warehouse)
 

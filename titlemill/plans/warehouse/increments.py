@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.grouping import summarise
-from titlemill.operators.ids import highest_id
 from titlemill.plans.intake.staging import Staging
+from titlemill.plans.warehouse.layout import append_indexed, pairs_near
 from titlemill.plans.warehouse.loads import new_child_rows, staged_pairs
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES
 from titlemill.storage.tables import Change, Table
-from titlemill.storage.workspace import measured, temporary_steps
+from titlemill.storage.workspace import measured, side_by_side, temporary_steps
 
-# The title hashes of a batch of up to this many rows are broadcast.
+# The title hashes of up to this many staged rows and waiting pairs are broadcast.
 SMALL_BATCH_ROWS = 2_000_000
 
 # The parents that batches have added, each with the earliest load that has given it a count.
@@ -41,7 +41,7 @@ def load_new_drops(staging: Staging, warehouse: Warehouse) -> int:
     drops, first_id = new.selectExpr("count(*)", "min(load_id)").first()
     if drops:
         change.write(append={TAKEN_LOADS: new})
-        recent = staging.loads().where(F.col("load_id") >= first_id)
+        recent = staging.spread_loads().where(F.col("load_id") >= first_id)
         with temporary_steps(warehouse.spark):
             add_batch(recent.join(change.written(TAKEN_LOADS), "load_id", "left_semi"), change)
         change.publish()
@@ -54,24 +54,26 @@ def add_batch(batch: DataFrame, change: Change) -> None:
     Rows from other jobs never change. A new title takes the count of its earliest load, even if that
     load arrives late. Its pairs wait until it has a parent row, and are then published with it.
     """
-    parents, children = _concerning(batch, change.read(JOB_TITLES), change.read(RELATED_TITLES))
+    waiting = change.read(WAITING_PAIRS)
+    parents, children = _concerning(waiting.select("job_title").union(batch.select("title")), change)
     winners, corrects_some = _settle_counts(batch, parents, change)
-    pairs = change.read(WAITING_PAIRS).union(staged_pairs(batch))
-    new, waiting = new_child_rows(pairs, parents.union(winners), children, highest_id(change.read(RELATED_TITLES)))
-
-    append, replace = {RELATED_TITLES: new}, {WAITING_PAIRS: waiting}
+    pairs = waiting.union(staged_pairs(batch))
+    new, waiting = new_child_rows(pairs, parents.union(winners), children, change.highest_id(RELATED_TITLES))
     if corrects_some:
-        replace[JOB_TITLES] = change.read(JOB_TITLES).join(winners, "job_title", "left_anti").union(winners)
-    else:
-        append[JOB_TITLES] = winners
-    change.write(append=append, replace=replace)
-
-
-def _concerning(batch: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """The tables cut down to the titles of a small batch, so that they are scanned but not shuffled."""
-    if batch.count() > SMALL_BATCH_ROWS:
-        return list(tables)
-    hashes = F.broadcast(batch.selectExpr("xxhash64(title) AS title_hash"))
+        change.delete(JOB_TITLES, winners, "job_title")
+    side_by_side(
+        change.home.spark,
+        lambda: append_indexed(change, new),
+        lambda: change.write(append={JOB_TITLES: winners}, replace={WAITING_PAIRS: waiting}),
+    )
+
+
+def _concerning(titles: DataFrame, change: Change) -> list[DataFrame]:
+    """Parents and child pairs. For few titles, these are cut down to them before any shuffle."""
+    if titles.count() > SMALL_BATCH_ROWS:
+        return [change.read(JOB_TITLES), change.read(RELATED_TITLES)]
+    hashes = F.broadcast(titles.selectExpr("xxhash64(job_title) AS title_hash"))
+    tables = (change.read(JOB_TITLES), pairs_near(change, titles))
     return [table.join(hashes, F.expr("xxhash64(job_title) = title_hash"), "left_semi") for table in tables]
 
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.skew import with_children
 from titlemill.plans.warehouse.model import Warehouse
-from titlemill.sources.datasets import JOB_TITLES, RELATED_TITLES
+from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES
 from titlemill.storage import files
-from titlemill.storage.tables import Snapshot, Table
+from titlemill.storage.tables import Change, Snapshot, Table
 
 SHARDED_PARENTS = Table("job_titles_by_title", {**JOB_TITLES.columns, "shard": "int"}, ("shard",))
 SHARDED_CHILDREN = Table("related_titles_by_title", {**RELATED_TITLES.columns, "shard": "int"}, ("shard",))
+# Unlike those two, this follows the child table. Its mark says which of that table's parts it holds.
+PAIR_INDEX = Table("pair_index", {**dict.fromkeys(PAIR, "string"), "shard": "int"}, ("shard",))
 
 SHARD_BYTES = 2**30
 MIN_SHARDS, MAX_SHARDS = 4, 16384
@@ -26,19 +28,41 @@ def store_by_title(warehouse: Warehouse, shards: int | None = None) -> Snapshot:
     among several tasks and files.
     """
     change = warehouse.begin()
-    if shards is None:
-        size = sum(files.total_bytes(warehouse.spark, path) for path in change.paths(RELATED_TITLES))
-        shards = min(max(size // SHARD_BYTES, MIN_SHARDS), MAX_SHARDS)
-
-    def laid_out(table: Table) -> DataFrame:
-        rows = change.read(table).withColumn("shard", _shard(shards))
-        return rows.hint("rebalance", "shard").sortWithinPartitions("shard", "job_title")
-
-    change.write(replace={SHARDED_PARENTS: laid_out(JOB_TITLES), SHARDED_CHILDREN: laid_out(RELATED_TITLES)})
+    shards = shards or _fitting_shards(change)
+    parents, children = (_laid_out(change.read(table), shards) for table in (JOB_TITLES, RELATED_TITLES))
+    change.write(replace={SHARDED_PARENTS: parents, SHARDED_CHILDREN: children})
     change.marks["title_shards"] = shards
     return change.publish()
 
 
+def pairs_near(change: Change, titles: DataFrame) -> DataFrame:
+    """The child pairs in the shards of some ``job_title`` values. Other shards are not read.
+
+    The index first takes in the parts that other jobs have appended. It is made anew if they have
+    rewritten any, or if the table has far outgrown its shards.
+    """
+    paths, fitting = change.paths(RELATED_TITLES), _fitting_shards(change)
+    shards, held = change.marks.get(PAIR_INDEX.name, (0, []))
+    if 4 * shards <= fitting or not set(held) <= set(paths):
+        shards = fitting
+        change.write(replace={PAIR_INDEX: _laid_out(change.read(RELATED_TITLES), shards)})
+    elif new := [path for path in paths if path not in held]:
+        change.write(append={PAIR_INDEX: _laid_out(change.read_parts(RELATED_TITLES, new), shards)})
+    change.marks[PAIR_INDEX.name] = (shards, paths)
+    touched = [shard for (shard,) in titles.select(_shard(shards)).distinct().collect()]
+    return change.read(PAIR_INDEX).where(F.col("shard").isin(touched)).drop("shard")
+
+
+def append_indexed(change: Change, children: DataFrame) -> None:
+    """Append child rows, and keep the index of ``pairs_near`` current if it is so now."""
+    shards, held = change.marks.get(PAIR_INDEX.name, (0, None))
+    if held == change.paths(RELATED_TITLES):
+        change.write(append={RELATED_TITLES: children, PAIR_INDEX: _laid_out(children, shards)})
+        change.marks[PAIR_INDEX.name] = (shards, change.paths(RELATED_TITLES))
+    else:
+        change.write(append={RELATED_TITLES: children})
+
+
 def look_up(stored: Snapshot, titles: DataFrame) -> DataFrame:
     """The parent and child rows of some ``job_title`` values. Only their shards are read."""
     wanted = titles.select("job_title", _shard(stored.marks["title_shards"]).alias("shard"))
@@ -54,5 +78,14 @@ def look_up(stored: Snapshot, titles: DataFrame) -> DataFrame:
     return with_children(parents.drop("shard"), children.drop("shard"), "job_title")
 
 
+def _fitting_shards(stored: Snapshot) -> int:
+    size = sum(files.total_bytes(stored.home.spark, path) for path in stored.paths(RELATED_TITLES))
+    return min(max(size // SHARD_BYTES, MIN_SHARDS), MAX_SHARDS)
+
+
+def _laid_out(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.withColumn("shard", _shard(shards)).hint("rebalance", "shard").sortWithinPartitions("shard", "job_title")
+
+
 def _shard(shards: int) -> Column:
     return F.expr(f"int(pmod(xxhash64(job_title), {shards}))")

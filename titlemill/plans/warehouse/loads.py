@@ -1,20 +1,23 @@
 """Loads that fill the warehouse or add to it. Each is written, audited, and then published whole."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from titlemill.functions.array_text import split_at_commas
 from titlemill.functions.text import valid_count
 from titlemill.operators.grouping import first_value, summarise
-from titlemill.operators.ids import highest_id, with_ids_above, with_serial_ids, with_unique_ids
+from titlemill.operators.ids import with_serial_ids, with_unique_ids
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.warehouse.model import Warehouse, audit_load
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES, STAGED_TEXT
-from titlemill.storage.tables import Snapshot, Table
+from titlemill.storage.tables import Change, Snapshot, Table
 from titlemill.storage.workspace import discard, materialise, materialise_measured, temporary_steps
 
 QUARANTINED_TITLES = Table("quarantined_titles", {"job_title": "string", "reason": "string"})
 QUARANTINED_TEXT = Table("quarantined_text", {**STAGED_TEXT.columns, "reason": "string"})
 PAIRS_WITHOUT_PARENT = Table("pairs_without_parent", dict.fromkeys(PAIR, "string"))
+# The staging table that a child row came from, where a load was told.
+CHILD_SOURCES = Table("child_sources", {"id": "bigint", "loaded_from": "string"})
 LOAD_VERDICTS = Table(
     "load_verdicts",
     {
@@ -60,13 +63,34 @@ def build_warehouse(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
     return change.publish()
 
 
+def append_new_rows(staged: DataFrame, warehouse: Warehouse, source: str | None = None) -> Snapshot:
+    """Insert the titles and the pairs that the warehouse lacks. No existing row, count or id changes.
+
+    New titles without any count are quarantined and their lists left out. Child ids go on without gaps.
+    """
+    change = warehouse.begin()
+    with temporary_steps(warehouse.spark):
+        titles = materialise(change.not_in(JOB_TITLES, first_counts(staged), "job_title"))
+        parents, uncounted = _split_by_count(titles)
+        quarantined = change.read(QUARANTINED_TITLES).join(titles, "job_title", "left_anti").union(uncounted)
+        all_parents, last_id = change.read(JOB_TITLES).union(parents), change.highest_id(RELATED_TITLES)
+        children, _ = new_child_rows(staged_pairs(staged), all_parents, change.read(RELATED_TITLES), last_id)
+        added = {JOB_TITLES: parents, RELATED_TITLES: children}
+        if source is not None:
+            added[CHILD_SOURCES] = children.withColumn("loaded_from", F.lit(source))
+        change.write(append=added, replace={QUARANTINED_TITLES: quarantined})
+    audit_load(change)
+    return change.publish()
+
+
 def append_new_titles(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
     """Load like ``build_warehouse``, but only titles that the warehouse lacks, and keep its rows."""
     change = warehouse.begin()
     parents, uncounted = _split_by_count(change.not_in(JOB_TITLES, first_counts(staged), "job_title"))
     change.write(append={JOB_TITLES: parents}, replace={QUARANTINED_TITLES: uncounted})
     pairs = staged_pairs(staged).distinct().join(change.written(JOB_TITLES), "job_title", "left_semi")
-    change.write(append={RELATED_TITLES: with_ids_above(pairs, change.read(RELATED_TITLES))})
+    with temporary_steps(warehouse.spark):
+        change.write(append={RELATED_TITLES: with_child_ids(pairs, change)})
     audit_load(change)
     return change.publish()
 
@@ -134,12 +158,9 @@ def append_whole_loads(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     change.write(append={LOAD_VERDICTS: load_verdicts(staged, change.read(JOB_TITLES))})
     verdicts = change.written(LOAD_VERDICTS)
     accepted = staged.join(verdicts.where("committed"), "load_id", "left_semi")
-    change.write(
-        append={
-            JOB_TITLES: accepted.withColumnRenamed("title", "job_title"),
-            RELATED_TITLES: with_ids_above(staged_pairs(accepted), change.read(RELATED_TITLES)),
-        }
-    )
+    with temporary_steps(warehouse.spark):
+        children = with_child_ids(staged_pairs(accepted), change)
+        change.write(append={JOB_TITLES: accepted.withColumnRenamed("title", "job_title"), RELATED_TITLES: children})
     audit_load(change)
     change.publish()
     return verdicts
@@ -153,12 +174,17 @@ def append_new_pairs(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     change = warehouse.begin()
     parents, children = change.read(JOB_TITLES), change.read(RELATED_TITLES)
     with temporary_steps(warehouse.spark):
-        new, without_parent = new_child_rows(staged_pairs(staged), parents, children, highest_id(children))
+        new, without_parent = new_child_rows(staged_pairs(staged), parents, children, change.highest_id(RELATED_TITLES))
         change.write(append={RELATED_TITLES: new}, replace={PAIRS_WITHOUT_PARENT: without_parent})
     change.publish()
     return change.written(RELATED_TITLES)
 
 
+def with_child_ids(pairs: DataFrame, change: Change) -> DataFrame:
+    """Add positive ids that go on from those of the child table without gaps."""
+    return with_serial_ids(pairs, max(change.highest_id(RELATED_TITLES), 0))
+
+
 def new_child_rows(
     pairs: DataFrame, parents: DataFrame, children: DataFrame, last_id: int
 ) -> tuple[DataFrame, DataFrame]:

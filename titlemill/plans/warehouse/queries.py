@@ -6,24 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.operators.constraints import orphans
+from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import with_children
+from titlemill.plans.intake.housekeeping import cut_off_drops
+from titlemill.plans.intake.importer import import_drops
 from titlemill.plans.intake.staging import Staging
-from titlemill.plans.warehouse import checks, history, layout, loads, lookups, repairs, updates
+from titlemill.plans.warehouse import checks, feeds, history, layout, loads, lookups, repairs, updates
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.plans.warehouse.startup import start_up
 from titlemill.sources.datasets import (
     BASE_TITLES,
+    DROPPED_FILES,
     JOB_TITLES,
     PAIR,
     RELATED_TITLES,
     STAGED_TEXT,
     STAGED_TITLES,
     TITLE_LOOKUP,
+    read_drops,
     read_table,
     read_warehouse,
 )
 from titlemill.storage.tables import TableSet
-from titlemill.storage.workspace import side_by_side
+from titlemill.storage.workspace import materialise, side_by_side
+
+# The staging tables that are loaded one by one, the more trusted first.
+FEEDS = ("Vendor_Titles", "title_feed")
 
 
 def startup_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +157,44 @@ def warehouse_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.rule_report(*read_warehouse(spark, data_dir))
 
 
+def load_named_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staging tables ``FEEDS`` one after the other into a seeded warehouse, only ever inserting.
+
+    One row per child, with its parent, its ``id`` and the table that it was ``loaded_from``. A parent
+    without children has one row too.
+    """
+    staging, warehouse = Staging.scratch(spark), Warehouse.scratch(spark)
+    start_up(staging, warehouse, read_table(spark, data_dir, BASE_TITLES))
+    import_drops(read_drops(spark, data_dir), staging)
+    for name in FEEDS:
+        feeds.load_feed(staging, name, warehouse)
+    children = warehouse.read(RELATED_TITLES).join(warehouse.read(loads.CHILD_SOURCES), "id")
+    rows = with_children(warehouse.read(JOB_TITLES), children, "job_title")
+    return rows.select(*JOB_TITLES.columns, "related_title", "loaded_from", "id")
+
+
+def withdraw_partial_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files, and then take back those that turn out to have been caught half-copied.
+
+    One row per original parent: its count before and afterwards, which is null if it is gone, and how
+    many of its children were kept and removed.
+    """
+    staging, warehouse = Staging.scratch(spark), Warehouse.scratch(spark)
+    import_drops(read_drops(spark, data_dir), staging)
+    before, cut_off = side_by_side(
+        spark,
+        lambda: loads.build_warehouse(staging.spread_loads(), warehouse),
+        lambda: materialise(cut_off_drops(read_table(spark, data_dir, DROPPED_FILES))),
+    )
+    after = feeds.withdraw_drops(cut_off, staging, warehouse)
+
+    children = before.read(RELATED_TITLES).selectExpr("job_title", "0 AS kept", "1 AS original")
+    children = children.union(after.read(RELATED_TITLES).selectExpr("job_title", "1", "0"))
+    tallies = summarise(children, by="job_title", children_kept="sum(kept)", children_removed="sum(original - kept)")
+    counts = before.read(JOB_TITLES).toDF("job_title", "old_count").join(after.read(JOB_TITLES), "job_title", "left")
+    return counts.join(tallies, "job_title", "left").fillna({"children_kept": 0, "children_removed": 0})
+
+
 def rejoin_split_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the related titles that an older load cut apart at their commas.
 

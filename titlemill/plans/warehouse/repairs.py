@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from titlemill.functions.text import evenly_spaced
 from titlemill.operators.grouping import summarise
 from titlemill.operators.paths import follow_pointers
-from titlemill.operators.skew import join_per_key
+from titlemill.operators.skew import join_per_key, with_next, with_order_block
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES
 from titlemill.storage.tables import Table
@@ -19,15 +19,17 @@ def rejoin_pieces(warehouse: Warehouse) -> DataFrame:
     """Put related titles that were cut at their commas together again, and return the mended rows.
 
     Related titles are stored trimmed. So one that starts with a space, such as ``" sales"``, is the
-    rest of the row whose id comes just before its own, if that belongs to the same job title.
+    rest of the row with the next lower id, if that belongs to the same job title. Ids may have gaps.
     """
     change = warehouse.begin()
     children = change.read(RELATED_TITLES)
     pieces = children.where("startswith(related_title, ' ')").withColumnRenamed("id", "node")
-    before = pieces.selectExpr("node AS source", "node - 1 AS target", "job_title")
-    continuing = before.join(children.withColumnRenamed("id", "target"), ["target", "job_title"])
+    is_piece = "startswith(related_title, ' ') AS is_piece"
+    in_order = with_order_block(children.selectExpr("id", "job_title", is_piece, "0 AS whole_table"), "id")
+    followed = with_next(in_order, "whole_table", ["id"], "struct(id, job_title, is_piece)")
+    continuing = followed.where("next.is_piece AND next.job_title = job_title")
     with temporary_steps(warehouse.spark):
-        heads = follow_pointers(continuing)
+        heads = follow_pointers(continuing.selectExpr("next.id AS source", "id AS target"))
         rests = summarise(
             pieces.join(heads, "node"),
             by="root AS id",
@@ -50,7 +52,8 @@ def merge_variants(warehouse: Warehouse) -> DataFrame:
     """Merge job titles that differ only in white space, and return those that were merged away.
 
     The evenly spaced variant stays if there is one, else the one that the most profiles carry. It
-    keeps its count, and takes over from the others the related titles that it lacks.
+    keeps its count, and takes over from the others the related titles that it lacks. Rows that
+    listed one of the others list it instead, unless that would repeat a pair.
     """
     change = warehouse.begin()
     parents, children = change.read(JOB_TITLES), change.read(RELATED_TITLES)
@@ -67,12 +70,17 @@ def merge_variants(warehouse: Warehouse) -> DataFrame:
     merged = change.written(MERGED_VARIANTS)
     if merged.isEmpty():
         return merged
-    moved = summarise(children.join(merged, "job_title"), by=["merged_into", "related_title"], id="min(id)")
-    gained = moved.withColumnRenamed("merged_into", "job_title").join(children, list(PAIR), "left_anti")
+    renamed = children
+    for column in PAIR:
+        renamed = renamed.join(merged.select("job_title", "merged_into").toDF(column, f"new_{column}"), column, "left")
+    is_moved = "new_job_title IS NOT NULL OR new_related_title IS NOT NULL"
+    untouched = renamed.where(f"NOT ({is_moved})").select(*RELATED_TITLES.columns)
+    new_pair = [f"coalesce(new_{column}, {column}) AS {column}" for column in PAIR]
+    gained = summarise(renamed.where(is_moved), by=new_pair, id="min(id)").join(children, list(PAIR), "left_anti")
     change.write(
         replace={
             JOB_TITLES: parents.join(merged, "job_title", "left_anti"),
-            RELATED_TITLES: children.join(merged, "job_title", "left_anti").unionByName(gained),
+            RELATED_TITLES: untouched.unionByName(gained),
         }
     )
     change.publish()

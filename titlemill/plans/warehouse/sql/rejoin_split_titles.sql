@@ -1,5 +1,5 @@
 WITH marked AS (
-    SELECT *, starts_with(related_title, ' ') AND lag(id) OVER (PARTITION BY job_title ORDER BY id) = id - 1 AS is_rest
+    SELECT *, starts_with(related_title, ' ') AND lag(job_title) OVER (ORDER BY id) = job_title AS is_rest
     FROM related_titles
 ),
 headed AS (SELECT *, max(if(is_rest, NULL, id)) OVER (PARTITION BY job_title ORDER BY id) AS head FROM marked)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.identity import as_uuid, row_hash
 from titlemill.operators.grouping import last_value, summarise
-from titlemill.operators.ids import with_ids_above
 from titlemill.operators.skew import join_per_key
-from titlemill.plans.warehouse.loads import staged_pairs
+from titlemill.plans.warehouse.loads import staged_pairs, with_child_ids
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources.datasets import JOB_TITLES, PAIR, RELATED_TITLES
 from titlemill.storage.tables import Table
+from titlemill.storage.workspace import temporary_steps
 
 # Titles keyed by the hash of the row. ``original`` marks the rows that the table started with.
 HASHED_TITLES = Table(
@@ -89,8 +89,9 @@ def replace_lists(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     changes = change.written(LIST_CHANGES)
     untouched = children.join(changes.where("change != 'added'"), list(PAIR), "left_anti")
     kept = changes.where("change = 'kept'").selectExpr(*PAIR, "kept_id AS id")
-    added = with_ids_above(changes.where("change = 'added'").select(*PAIR), children)
-    change.write(replace={RELATED_TITLES: untouched.unionByName(kept).unionByName(added)})
+    with temporary_steps(warehouse.spark):
+        added = with_child_ids(changes.where("change = 'added'").select(*PAIR), change)
+        change.write(replace={RELATED_TITLES: untouched.unionByName(kept).unionByName(added)})
     change.publish()
     return changes
 
