@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,29 +17,39 @@ from titlemill.plans.warehouse import queries as warehouse
 from titlemill.session import job_session
 from titlemill.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for area in (intake, cleaning, warehouse, analysis, exports, streaming, network, learning)
-    for name, query in inspect.getmembers(area, inspect.isfunction)
-    if query.__module__ == area.__name__ and not name.startswith("_")
-}
+Query = Callable[[SparkSession, str], DataFrame]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def queries_in(*areas: ModuleType) -> dict[str, Query]:
+    """The public functions of some query modules, by name."""
+    return {
+        name: query
+        for area in areas
+        for name, query in inspect.getmembers(area, inspect.isfunction)
+        if query.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(intake, cleaning, warehouse, analysis, exports, streaming, network, learning)
+
+
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Query] = QUERIES, program: str = "titlemill.queries"
+) -> None:
     """Run one query on a folder of tables, and store its result or print the first rows."""
-    given = _parser().parse_args(arguments)
+    given = _parser(queries, program).parse_args(arguments)
     spark = job_session(given.name)
-    result = QUERIES[given.name](spark, given.data_dir)
+    result = queries[given.name](spark, given.data_dir)
     if given.output:
         result.write.parquet(given.output)
     else:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="titlemill.queries", description=main.__doc__)
+def _parser(queries: Mapping[str, Query], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=main.__doc__)
     commands = parser.add_subparsers(dest="name", metavar="NAME", required=True)
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds each input table as <name>.parquet")
