@@ -35,7 +35,8 @@ def test_links_are_exact_however_fine_the_grid(spark, monkeypatch, dimensions, a
 def test_the_links_of_a_large_group_of_near_copies_are_counted_without_its_pairs(spark, monkeypatch, pairs_in_tiles):
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 500)
     rng = np.random.default_rng(4)
-    matrix = np.vstack([rng.standard_normal(64) + 0.05 * rng.standard_normal((4000, 64)), rng.standard_normal((10, 64))])
+    copies = rng.standard_normal(64) + 0.05 * rng.standard_normal((4000, 64))
+    matrix = np.vstack([copies, rng.standard_normal((10, 64))])
     result = embedding_near_duplicates(vectors(spark, [(n, vector, 1) for n, vector in enumerate(matrix.tolist())]))
     assert rows(result) == rows([(n, 3999, 0, n == 0) if n < 4000 else (n, 0, n, True) for n in range(4010)])
     assert pairs_in_tiles.value <= 8 * 10 * 4010

@@ -109,6 +109,6 @@ def test_walking_the_tree_finds_each_pair_whose_first_common_item_may_lead(thres
     tree = prefix_tree.PrefixTree(sets[:50], sizes[:50])
     for first, last in ((0, 50), (50, 90)):
         probes = prefix_tree.Probes(sets[first:last], sizes[first:last], 200)
-        found = prefix_tree.join(tree, probes, threshold, may_lead, same_sets=not first)
+        found = prefix_tree.join(tree, probes, threshold, may_lead, None if first else np.arange(50))
         pairs = sorted(sorted((int(a), int(first + b))) for a, partners in found for b in partners)
         assert pairs and pairs == [[a, b] for a in range(50) for b in range(max(a + 1, first), last) if linked(a, b)]

@@ -32,7 +32,7 @@ def test_the_measures_of_odd_and_repetitive_texts(spark):
     expected = [(doc_id, "clash", *base_measures(text)) for doc_id, text, _ in content]
     assert rows(result.select("doc_id", "words", *MEASURES)) == rows(expected)
     assert rows(result.where("base_failed").select("kept").distinct()) == rows([(False,)])
-    assert rows(result.where("doc_id BETWEEN 1 AND 3").select("doc_id", "text")) == rows([row[:2] for row in ODD_ROWS[:3]])
+    assert rows(result.where("doc_id BETWEEN 1 AND 3").select("doc_id", "text", "source")) == rows(ODD_ROWS[:3])
     assert apply_quality_rules(documents(spark, [])).isEmpty()
 
 

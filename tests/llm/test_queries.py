@@ -57,7 +57,8 @@ def test_only_invalid_numbers_stay_and_all_values_can_be_restored(spark, supplie
     changed = {row.doc_id: row.text for row in result.collect() if row.text != texts[row.doc_id]}
     assert changed and all(personal.search(texts[doc_id]) for doc_id in changed)
     left = [value for n, text in texts.items() for value in personal.findall(text) if value in changed.get(n, text)]
-    assert left == [value for text in texts.values() for value in re.findall(r"\b\d{16}\b", text) if not passes_luhn(value)]
+    numbers = re.findall(r"\b\d{16}\b", " ".join(texts.values()))
+    assert left == [number for number in numbers if not passes_luhn(number)]
     assert dict(pseudonymise(result, queries.TRIAL_SECRET, inverse=True).select("doc_id", "text").collect()) == texts
 
 
@@ -83,7 +84,8 @@ def test_the_token_index_has_the_place_and_checksum_of_every_document(spark, sup
 
 def test_the_packed_pieces_cover_every_document(spark, supplied, texts):
     all_ids, covered = dict(encoded(WORD_LEVEL, list(texts.items()), 1)), Counter()
-    for doc_id, start, length, crc, doc_tokens, _, offset in sorted(queries.packed_sequences(spark, supplied).collect()):
+    pieces = queries.packed_sequences(spark, supplied).collect()
+    for doc_id, start, length, crc, doc_tokens, _, offset in sorted(pieces):
         ids = all_ids[doc_id]
         assert (start, crc, doc_tokens, offset) == (covered[doc_id], checksum(ids[start : start + length]), len(ids), 0)
         covered[doc_id] += length

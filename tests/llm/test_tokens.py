@@ -36,7 +36,7 @@ def test_encoding_word_by_word_changes_no_id_even_if_the_cache_is_tiny(tmp_path,
         altered = Tokenizer.from_file(tokenizer_path(BYTE_LEVEL))
         altered.normalizer = normalizers.Prepend("_")
         altered.save(path := str(tmp_path / "altered.json"))
-    pieces = [*"ab Zs  \n\n\t\r.,.'é1Σ😀中", "'ll", "\u0301", "\u00a0", "\u0085", "\u2003", "\x1c", "\x00", "<|endoftext|>"]
+    pieces = [*"ab Zs  \n\n\t\r.,.'é1Σ😀中", *"\u0301\u00a0\u0085\u2003\u3000\x1c\x00。", "'ll", "<|endoftext|>"]
     rng, plain, caching = random.Random(6), Tokenizer.from_file(path), CachingTokenizer(path, cache_bytes=4000)
     for size in (0, 1, 400, 400, 400):
         texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(size)]

@@ -14,7 +14,7 @@ def pages(spark, urls):
 
 def test_the_longest_rule_for_a_host_or_its_parents_decides(spark):
     cases = [
-        ("https://WWW.Example.NET/en/Casino-Bets?x#y", "www.example.net", "/en/Casino-Bets", "example.net/en/", "allow"),
+        ("https://WWW.Example.NET/en/Casino-Win?x#y", "www.example.net", "/en/Casino-Win", "example.net/en/", "allow"),
         ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("https://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("https://example.com/de/#top", "example.com", "/de/", "example.com/de/", "block"),

@@ -37,6 +37,8 @@ SCALE = 2**14
 # The most vectors that a cell should be home to, and the most numbers in a task's working arrays.
 BLOCK_VECTORS = 2**13
 WORKING_NUMBERS = 2**20
+# Vectors around one centre are a crowd if they would fill this share of a block.
+CROWD_SHARE = 1 / 8
 
 _CELL = ("space", "subspace", "cell")
 
@@ -158,7 +160,8 @@ def _joined(rows: DataFrame, join: _SubspaceJoin) -> DataFrame:
 def _links(placements: DataFrame, classes: DataFrame, join: _SubspaceJoin) -> DataFrame:
     """The links within cliques and all others, in the form that ``link_in_tiles`` gives."""
     sizes = summarise(placements.where("subspace = 0"), by=_CELL, members="count(*)")
-    crowded, found = materialise_measured(sizes.where(f"8 * members > {join.block_vectors}"), cells="count(*)")
+    crowded = sizes.where(f"members > {join.block_vectors * CROWD_SHARE}")
+    crowded, found = materialise_measured(crowded, cells="count(*)")
     if not found.get("cells"):
         alone = classes.selectExpr("*", "node AS clique")
         return link_in_tiles(placements, _CELL, alone, join.compare, join.block_vectors)
@@ -185,7 +188,8 @@ def _cliques(members: DataFrame, join: _SubspaceJoin) -> DataFrame:
     is_near = f"{angle} > 0 AND {dot('point', 'centre')} > cos({angle}) * {lengths}"
     near = materialise(join_per_key(members, centres, "crowd").where(is_near).select("crowd", "node", "copies"))
 
-    sized = join_per_key(near, summarise(near, by="crowd", size="count(*)"), "crowd")
+    sizes = summarise(near, by="crowd", size="count(*)").where(f"size > {join.block_vectors * CROWD_SHARE}")
+    sized = join_per_key(near, sizes, "crowd")
     chosen = summarise(sized, by=("node", "copies"), crowd="max(struct(size, crowd)).crowd")
     totals = summarise(chosen, by="crowd", leader="min(node)", all_copies="sum(copies)")
     linked = join_per_key(chosen, totals, "crowd").selectExpr("node", "leader", "all_copies - copies AS links")

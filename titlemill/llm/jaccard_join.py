@@ -13,6 +13,7 @@
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from titlemill.storage.workspace import materialise, only_result_kept
 # A prefix tree holds about so many shingles, or so many sets, whichever comes first.
 TREE_SHINGLES = 2**18
 TREE_SETS = 2**9
+# The sets that walk a tree together have at most so many bits in their bit maps.
+PROBE_BITS = 2**28
 
 
 def jaccard_join(
@@ -126,6 +129,8 @@ def _compare(
     may_lead[np.searchsorted(ranks, pc.list_flatten(tile["leads"]).to_numpy())] = True
 
     tree = prefix_tree.PrefixTree([sets[row] for row in left], sizes[left])
-    probes = prefix_tree.Probes([sets[row] for row in right], sizes[right], len(ranks))
-    for stored, partners in prefix_tree.join(tree, probes, threshold, may_lead, same_sets=left[0] == right[0]):
-        yield np.full(len(partners), left[stored]), right[partners]
+    for numbers in map(np.array, batched(range(len(right)), max(PROBE_BITS // len(ranks), 1))):
+        rows, own_numbers = right[numbers], numbers if left[0] == right[0] else None
+        probes = prefix_tree.Probes([sets[row] for row in rows], sizes[rows], len(ranks))
+        for stored, partners in prefix_tree.join(tree, probes, threshold, may_lead, own_numbers):
+            yield np.full(len(partners), left[stored]), rows[partners]

@@ -8,6 +8,7 @@ punctuation and comment marks make no difference.
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -116,6 +117,7 @@ class _Wording:
         pieces = split_words(pa.array(re.split(r"[\[\]]", template.text)), ASCII_ALPHANUMERIC)
         self.words = pieces.hashes.tolist()
         self.is_key = np.repeat(np.arange(len(pieces.bounds) - 1) % 2 == 1, np.diff(pieces.bounds)).tolist()
+        self.key_words = set(compress(self.words, self.is_key))
         self.grain = NOTICE_GRAIN if len(self.words) < NOTICE_WORDS else TEXT_GRAIN
         self.band = min(max(len(self.words) // 4, MIN_BAND), MAX_BAND)
         self.fingerprints, self.positions = winnow(pieces.hashes, *self.grain)
@@ -160,6 +162,9 @@ class _Scanner:
         for text, number, diagonal in self._candidates(words):
             wording = self._wordings[number]
             own_words = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+            reach = own_words[max(diagonal - wording.band, 0) : diagonal + len(wording.words) + wording.band]
+            if not wording.key_words.issubset(reach.tolist()):
+                continue
             found = align(wording.words, wording.is_key, own_words, diagonal, wording.band)
             coverage = found.matched / len(wording.words)
             if coverage >= self._min_coverage and found.keys == sum(wording.is_key):

@@ -79,17 +79,17 @@ class Probes:
 
 
 def join(
-    tree: PrefixTree, probes: Probes, threshold: Fraction, may_lead: np.ndarray, same_sets: bool
+    tree: PrefixTree, probes: Probes, threshold: Fraction, may_lead: np.ndarray, own_numbers: np.ndarray | None
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each set of the tree that has partners, with the probes that reach the threshold with it.
 
     A probe leaves a subtree when its overlap so far, plus the shorter of its own rest and the subtree's
     longest rest, falls short of what the subtree's smallest set would need. It also leaves when the
     first item that they share is not marked in ``may_lead``; the caller finds that pair elsewhere. If
-    the probes are the tree's own sets, each pair is given once.
+    the probes are sets of the tree, ``own_numbers`` says which, and each pair is given once.
     """
     part, whole = threshold.numerator, threshold.denominator
-    places = np.argsort(tree.order) if same_sets else np.full(len(probes.sizes), len(tree.order))
+    places = np.full(len(probes.sizes), len(tree.order)) if own_numbers is None else np.argsort(tree.order)[own_numbers]
     everyone = np.arange(len(probes.sizes))
     stack = [(tree.root, everyone, np.zeros(len(everyone), np.int64))]
     while stack:

@@ -16,12 +16,10 @@ from titlemill.llm.mixing import cycling_weights, mix_sources
 from titlemill.llm.packing import pack_by_powers_of_two
 from titlemill.llm.pseudonyms import pseudonymise
 from titlemill.llm.quality import apply_quality_rules
+from titlemill.llm.tables import read_corpus_table, read_documents
 from titlemill.llm.token_files import read_token_files, write_token_files
 from titlemill.llm.tokens import tokenizer_path
 from titlemill.llm.url_filter import UrlRule, filter_urls
-from titlemill.operators.tuning import on_all_cores
-from titlemill.sources.datasets import table_path
-from titlemill.storage import files
 from titlemill.storage.workspace import new_folder
 
 SECRET_SETTING = "spark.titlemill.pseudonyms.secret"
@@ -65,25 +63,25 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents as ORC, and read back where each lies, with its checksum."""
-    folder = new_folder(spark, "token_files")
-    write_token_files(_read(spark, data_dir, "documents"), folder, tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    docs, folder = read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "token_files")
+    write_token_files(docs, folder, tokenizer_path("byte_bpe_50k.json"), end_id=0)
     checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule for its host and path or by the words in its URL."""
-    return filter_urls(_read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    return filter_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as unpadded sequences of up to 2048 tokens: where each piece lies, with its checksum."""
-    return packing_index(_read(spark, data_dir, "documents"))
+    return packing_index(read_corpus_table(spark, data_dir, "documents"))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of vectors of one label that are linked by a cosine of 0.93, and the one of each that stays."""
-    return embedding_near_duplicates(_read(spark, data_dir, "embeddings"), threshold=0.93)
+    return embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +97,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "draws")
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, for a job that works on their text: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
-    return on_all_cores(_read(spark, data_dir, "documents"), "doc_id")
-
-
 def packing_index(docs: DataFrame) -> DataFrame:
     """Pack documents, and give a checksum in place of each piece's ids. A piece fills its sequence from offset 0."""
     pieces = pack_by_powers_of_two(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, max_length=2048)
@@ -112,10 +105,6 @@ def packing_index(docs: DataFrame) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(files.literal(table_path(data_dir, table)))
-
-
 def _checksums(ids: pa.Array) -> pa.Array:
     values = ids.values.to_numpy().astype("<i4", copy=False)
     return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())], pa.int64())

@@ -3,7 +3,6 @@
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,9 @@ from tokenizers import Tokenizer
 from titlemill.llm.columns import Carried
 from titlemill.operators.tasks import bounds_of, cut_bytes, flat_bytes, portions, ship_package
 
+# The text that is encoded at a time, the new words that the tokenizer gets in one call, and the cache's size.
 PORTION_BYTES = 6 * 2**20
+ASKED_BYTES = 4 * 2**10
 CACHE_BYTES = 48 * 2**20
 
 # A tokenizer is given texts word by word only if that leaves its ids for this text unchanged.
@@ -104,7 +105,8 @@ class CachingTokenizer:
 
     def _ask(self, words: pa.BinaryArray) -> pa.ListArray:
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for some in batched(words.cast(pa.string()).to_numpy(False), 256):
+        for part in portions(words, ASKED_BYTES):
+            some = words[part].cast(pa.string()).to_numpy(False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
@@ -122,11 +124,12 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     """Mark the bytes that certainly start a new token.
 
     These are a space or line feed after a character that is no white space, and a full stop or comma
-    after an ASCII letter. Only characters of one or two bytes are looked at.
+    after an ASCII letter. Characters are judged by their UTF-8 bytes, and blocks with white space are left out.
     """
     before, here = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    visible[2:] |= (before[:-2] >= 0xE3) & (before[:-2] <= 0xEF) & (before[2:] != 0x80)
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible & ((here == ord(" ")) | (here == ord("\n")))
