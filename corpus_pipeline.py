@@ -11,7 +11,8 @@ from titlemill.llm.jaccard_join import drop_near_duplicates
 from titlemill.llm.line_dedup import remove_cross_site_lines
 from titlemill.llm.mixing import cycling_weights, mix_sources, mixed_documents
 from titlemill.llm.quality import apply_quality_rules
-from titlemill.llm.queries import SOURCE_WEIGHTS, packing_index, read_documents
+from titlemill.llm.queries import SOURCE_WEIGHTS, packing_index
+from titlemill.llm.tables import read_documents
 from titlemill.storage.workspace import discard, materialise, only_result_kept
 
 
