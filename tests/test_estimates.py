@@ -177,8 +177,8 @@ def test_categories_recover_planted_trades_even_for_titles_known_only_by_their_l
 
 def test_categories_separate_groups_that_differ_only_in_rare_words(spark):
     common = " ".join(f"word{n}" for n in range(300))
-    groups = [[f"{common} {n}" for n in range(20)], *([f"{trade} {n}" for n in range(4)] for trade in ("diver", "luthier"))]
+    groups = [[f"{words} {n}" for n in range(size)] for words, size in ((common, 20), ("diver", 4), ("luthier", 4))]
     parents = frame(spark, JOB_TITLES, [(title, 1) for group in groups for title in group])
     _, assigned = categories.learn_categories(parents, RELATED_TITLES.empty(spark), categories=3)
     labels = dict(assigned.select("job_title", "label").collect())
-    assert [{labels[title] for title in group} for group in groups] == [{"word0, word1, word10"}, {"diver"}, {"luthier"}]
+    assert [set(map(labels.get, group)) for group in groups] == [{"word0, word1, word10"}, {"diver"}, {"luthier"}]

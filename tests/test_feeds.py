@@ -83,7 +83,8 @@ def test_a_small_batch_reads_only_its_shards_and_rewrites_only_the_parents_it_co
 
     is_new, last_id = "job_title = 'made up'", max(row.id for row in given.read(RELATED_TITLES).collect())
     assert rows(after.read(JOB_TITLES).where(is_new)) == rows([("made up", 4)])
-    assert rows(after.read(RELATED_TITLES).where(is_new).drop("job_title")) == rows([(last_id + 1, "a"), (last_id + 2, "b")])
+    children = after.read(RELATED_TITLES).where(is_new).drop("job_title")
+    assert rows(children) == rows([(last_id + 1, "a"), (last_id + 2, "b")])
     near = layout.pairs_near(warehouse.begin(), after.read(JOB_TITLES).where(is_new)).selectExpr("input_file_name()")
     assert len({urlsplit(name).path.split("/")[-2] for (name,) in rows(near)}) == 1
 
@@ -113,9 +114,9 @@ def test_a_typed_table_keeps_the_schema_of_its_first_file(spark, caplog):
         typed.import_typed(drops(spark, *files), tables)
 
     assert "2 files do not fit" in caplog.text
-    assert rows(typed.typed_log(tables.current()).drop("table_name")) == rows(
-        [(5, "appended", None, 1), (1, "appended", None, 1), (2, "wrong_type", "grade", 0), (3, "unknown_column", "bonus", 0)]
-    )
+    refused = [(2, "wrong_type", "grade", 0), (3, "unknown_column", "bonus", 0)]
+    log = typed.typed_log(tables.current()).drop("table_name")
+    assert rows(log) == rows([(5, "appended", None, 1), (1, "appended", None, 1), *refused])
     pay = typed.typed_table(tables.current(), "pay")
     assert pay.dtypes[2:-1] == [("grade", "int"), ("rate", "double"), ("ok", "boolean"), ("rate.1", "string")]
     assert rows(pay) == rows([(5, 1, 1, 2.5, True, "x", ["a"]), (1, 1, 3, None, None, None, [])])

@@ -35,7 +35,13 @@ FILES = {
     "lacking.csv": ("title,some other column\na,1\n", "failed", 0, 0, "there is no pdl_count column"),
     "notes.txt.gz": (bytes(range(256)), "ignored", 0, 0, None),
 }
-STAGED = [("chef", 5, ["baker", "cook", "host"]), ("caf", 2, [LONG_VALUE]), ("alone", 1, []), ("under", 3, []), ("dot", 4, [])]
+STAGED = [
+    ("chef", 5, ["baker", "cook", "host"]),
+    ("caf", 2, [LONG_VALUE]),
+    ("alone", 1, []),
+    ("under", 3, []),
+    ("dot", 4, []),
+]
 
 
 @pytest.fixture(scope="module", params=[16, 2**20], ids=["in chunks", "whole"])
@@ -113,7 +119,8 @@ def test_a_drain_offers_just_the_archived_and_unchanged_files_also_after_a_resta
         deliver(tmp_path / name, HEADER + "cook,1\ncook,2\n", age)
     drain_folder(str(tmp_path), staging, options)
     restarted = Staging(spark, staging.folder)
-    assert rows(restarted.read(FOLDER_STATES).select("file_path", "state", "records_imported", "safe_to_clear")) == rows(
+    states = restarted.read(FOLDER_STATES).select("file_path", "state", "records_imported", "safe_to_clear")
+    assert rows(states) == rows(
         [
             ("earlier.csv", "imported", 1, True),
             ("new.csv", "imported", 2, True),

@@ -36,7 +36,8 @@ def test_records_do_not_depend_on_where_the_chunks_end(spark, tmp_path, chunk_by
 
 
 @pytest.mark.parametrize(
-    ("ending", "message"), [("", "the text ends inside quotes"), ('"\nhost,4\n', "a record is too long to be held in one row")]
+    ("ending", "message"),
+    [("", "the text ends inside quotes"), ('"\nhost,4\n', "a record is too long to be held in one row")],
 )
 def test_a_record_beyond_the_limit_fails_its_file_for_the_true_reason(spark, tmp_path, monkeypatch, ending, message):
     monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)

@@ -112,9 +112,9 @@ def test_label_propagation_separates_cliques_that_one_link_joins(spark):
     assert sorted(map(sorted, groups.values())) == list(map(list, cliques))
 
 
-def test_labels_that_alternate_for_ever_are_reported(spark, monkeypatch, caplog):
-    monkeypatch.setattr(propagation, "FULL_VOTE_DEGREE", 1)
-    assert propagation.propagate_labels(as_frame(spark, product((0, 2, 4), (1, 3, 5)))).count() == 6
+def test_labels_that_alternate_for_ever_are_reported(spark, caplog):
+    links = [(0, 1), (1, 2), (2, 3), (2, 5), (3, 4), (4, 5)]
+    assert propagation.propagate_labels(as_frame(spark, links)).count() == 6
     assert "do not settle" in caplog.text
 
 

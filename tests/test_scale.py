@@ -18,8 +18,12 @@ from tests.support import QUERIES
 from titlemill.plans.analysis.queries import manager_titles
 from titlemill.plans.cleaning.queries import clean_titles
 from titlemill.plans.intake import importer, profiles
+from titlemill.plans.intake.folder import ImportOptions, import_folder
+from titlemill.plans.intake.large_delivery import import_delivery
+from titlemill.plans.intake.staging import Staging
 from titlemill.plans.warehouse.queries import partitioned_warehouse
 from titlemill.sources import datasets
+from titlemill.storage.workspace import new_folder
 
 ROWS, TASKS = 12_000, 16
 AS_IF_LARGE = {
@@ -70,6 +74,25 @@ def hot_tables() -> dict:
     }
 
 
+def as_csv_files(spark, data_dir: str) -> str:
+    folder = new_folder(spark, "landing")
+    cells = datasets.read_table(spark, data_dir, datasets.TITLE_ROWS).select(*datasets.TEXT_CELLS[:4])
+    cells.toDF("title", "pdl_count", "column_a", "column_b").coalesce(2).write.csv(folder, header=True)
+    return folder
+
+
+def import_large_files(spark, data_dir: str):
+    options = ImportOptions(settle=timedelta(0), archive=True, chunk_bytes=10_000)
+    return import_folder(as_csv_files(spark, data_dir), Staging.scratch(spark), options)
+
+
+def import_parts(spark, data_dir: str):
+    return import_delivery(as_csv_files(spark, data_dir), Staging.scratch(spark), chunk_bytes=10_000)
+
+
+JOBS = [*QUERIES, import_large_files, import_parts]
+
+
 @pytest.fixture(scope="module")
 def stages(request, spark, tmp_path_factory):
     """Per selected query its stages, each with its operators and the shuffled rows that its tasks read."""
@@ -86,7 +109,7 @@ def stages(request, spark, tmp_path_factory):
     start = log.stat().st_size
     selected = {item.callspec.params["query"] for item in request.session.items if "stages" in item.fixturenames}
     with ThreadPoolExecutor(6) as pool:
-        runs = {query: pool.submit(run, query) for query in reversed(QUERIES) if query in selected}
+        runs = {query: pool.submit(run, query) for query in reversed(JOBS) if query in selected}
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
 
     by_query, rows_read = defaultdict(list), defaultdict(list)
@@ -105,7 +128,7 @@ def stages(request, spark, tmp_path_factory):
     return stages_of
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", JOBS)
 def test_no_task_gets_a_hot_key_whole_and_no_step_pairs_all_rows(stages, query):
     assert stages(query)
     for operators, rows_read in stages(query):

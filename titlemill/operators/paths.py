@@ -1,5 +1,6 @@
 """Follow links of any length, in far fewer passes than the longest chain has steps."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial, reduce
 from itertools import count
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemill.operators import propagation
 from titlemill.operators.components import connected_components
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
@@ -25,6 +27,9 @@ BLOCK_LINKS = 250_000
 
 _DISTANCES = Table("distances", {"node": "bigint", "hops": "bigint"})
 
+# Gives the links into some nodes, each with that node's ``hops``.
+LinksInto = Callable[[DataFrame], DataFrame]
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Where each chain ends: per ``node``, its ``root`` and the ``depth`` at which it lies below it.
@@ -62,7 +67,9 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
     """
     long_links = materialise(_past_chains(links, goals))
     found = TableSet.scratch(links.sparkSession).begin()
-    lowered = goals.toDF("node").selectExpr("node", "0L AS hops")
+    # The links into the goals are needed just once, so they are not kept with the others.
+    last_steps = summarise(long_links.join(goals.toDF("target"), "target"), by="source AS node", hops="min(length)")
+    lowered = last_steps.union(goals.selectExpr("*", "0L"))
     with ExitStack() as cached:
 
         def placed(rows: DataFrame, key: str) -> DataFrame:
@@ -70,7 +77,14 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
             cached.callback(rows.unpersist)
             return rows
 
-        offers_from, known = partial(_offers_over_one_link, placed(long_links, "target")), {}
+        def into_reached(all_links: DataFrame) -> LinksInto:
+            degrees = summarise(all_links, by="target AS node", degree="count(*)")
+            wide = materialise(degrees.where(f"degree >= {propagation.SLICE_LINKS}"))
+            send = cached.enter_context(propagation.sender(all_links.selectExpr("target", "struct(*)"), wide))
+            return lambda reached: send(reached.join(wide, "node", "left")).select("target.*", "hops")
+
+        further = long_links.join(goals.toDF("target"), "target", "left_anti")
+        offers_from, known = partial(_offers_over_one_link, into_reached(further)), {}
         for passes in count():
             lowered, seen = measured(lowered, nearest="min(hops)")
             found.write(append={_DISTANCES: lowered})
@@ -79,24 +93,22 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
             if passes == PLAIN_PASSES:
                 settled = found.read(_DISTANCES).where(f"hops <= {nearest}").select("node")
                 blocks = materialise(_in_blocks(long_links, settled))
-                offers_from = partial(_offers_through_blocks, placed(blocks, "target"), placed(blocks, "block"))
+                offers_from = partial(_offers_through_blocks, into_reached(blocks), placed(blocks, "block"))
             for path in found.paths(_DISTANCES) - known.keys():
                 known[path] = placed(found.read_parts(_DISTANCES, [path]).toDF("known_node", "hops"), "known_node")
-            offers = offers_from(found.written(_DISTANCES).toDF("target", "hops"))
-            best = summarise(offers, by="node", offer="min(offer)")
+            best = summarise(offers_from(found.written(_DISTANCES)), by="node", offer="min(offer)")
             so_far = reduce(DataFrame.union, map(known.get, found.paths(_DISTANCES)))
             lowered = best.join(so_far, F.expr("node = known_node AND hops <= offer"), "left_anti").toDF("node", "hops")
 
 
-def _offers_over_one_link(links: DataFrame, reached: DataFrame) -> DataFrame:
-    return links.join(reached, "target").selectExpr("source AS node", "hops + length AS offer")
+def _offers_over_one_link(links_into: LinksInto, reached: DataFrame) -> DataFrame:
+    return links_into(reached).selectExpr("source AS node", "hops + length AS offer")
 
 
-def _offers_through_blocks(by_target: DataFrame, by_block: DataFrame, reached: DataFrame) -> DataFrame:
+def _offers_through_blocks(links_into: LinksInto, by_block: DataFrame, reached: DataFrame) -> DataFrame:
     """The shortest distances within each ``block`` that has a link to one of the reached nodes."""
     ship_package(reached.sparkSession)
-    arriving = by_target.join(reached, "target")
-    entries = arriving.selectExpr("block AS entered", "source AS node", "hops + length AS offer")
+    entries = links_into(reached).selectExpr("block AS entered", "source AS node", "hops + length AS offer")
     links = by_block.join(entries.selectExpr("entered AS block"), "block", "left_semi")
     return links.groupBy("block").cogroup(entries.groupBy("entered")).applyInArrow(_search, "node bigint, offer bigint")
 

@@ -28,7 +28,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, passes: int = 10, damping: flo
     stranded = "coalesce(avg(IF(degree = 0, score, 0)), 0)"
     start, now = materialise_measured(summarise(ends, by="node", degree="sum(links)", score="1D"), stranded=stranded)
     scores, all_nodes = start, start.selectExpr("node", "degree", "0D")
-    with _sender(links, start) as send:
+    with sender(links, start) as send:
         for _ in range(passes):
             shares = send(scores).selectExpr("target AS node", "0L AS links", "score / degree AS share")
             score = f"{1 - damping!r}D + {damping!r}D * (sum(share) + {now['stranded']!r}D)"
@@ -53,7 +53,7 @@ def propagate_labels(links: DataFrame, settled: float = 0.02) -> DataFrame:
     with_self = both_ways(links).selectExpr("source", "explode(array(target, source)) AS target")
     edges = materialise(with_self.distinct())
     labels = start = summarise(edges, by="source AS node", degree="count(*)", label="source", old_label="bigint(NULL)")
-    with _sender(edges, start) as send:
+    with sender(edges, start) as send:
         while True:
             tallies = summarise(
                 send(labels),
@@ -86,7 +86,7 @@ def propagate_labels(links: DataFrame, settled: float = 0.02) -> DataFrame:
 
 
 @contextmanager
-def _sender(links: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def sender(links: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that joins rows of ``node`` and ``degree`` with the node's link targets.
 
     The links are shuffled once and kept partitioned, so a pass moves only the far fewer node rows.

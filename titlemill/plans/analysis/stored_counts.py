@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from titlemill.operators.ids import with_ids_above
-from titlemill.plans.warehouse.loads import staged_pairs
+from titlemill.plans.warehouse.loads import staged_pairs, with_child_ids
 from titlemill.plans.warehouse.model import Warehouse
 from titlemill.sources.datasets import JOB_TITLES, RELATED_TITLES
 from titlemill.storage.tables import Snapshot, Table
+from titlemill.storage.workspace import temporary_steps
 
 # Each title's child rows before and after the latest refresh.
 CHILD_COUNTS = Table(
@@ -33,8 +33,9 @@ def append_and_refresh(staged: DataFrame, warehouse: Warehouse) -> Snapshot:
         raise ValueError("There are no counts to refresh yet. Run store_counts first.")
     new = staged.join(change.read(COUNTED_LOADS), "load_id", "left_anti")
     known = new.join(change.read(JOB_TITLES).selectExpr("job_title AS title"), "title", "left_semi")
-    children = with_ids_above(staged_pairs(known), change.read(RELATED_TITLES))
-    change.write(append={RELATED_TITLES: children, COUNTED_LOADS: new.select("load_id").distinct()})
+    with temporary_steps(warehouse.spark):
+        children = with_child_ids(staged_pairs(known), change)
+        change.write(append={RELATED_TITLES: children, COUNTED_LOADS: new.select("load_id").distinct()})
     change.write(replace={CHILD_COUNTS: _plus(change.read(CHILD_COUNTS), change.written(RELATED_TITLES))})
     return change.publish()
 

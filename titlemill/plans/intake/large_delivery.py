@@ -48,13 +48,13 @@ def import_delivery(path: str, staging: Staging, chunk_bytes: int = CHUNK_BYTES)
         if not earlier.isEmpty():
             return earlier
 
-        read = read_spans(path, record_spans(path, parts, chunk_bytes))
+        drop_id = f"{highest_id(log, 'drop_id') + 1}L AS drop_id"
+        read = read_spans(path, record_spans(path, parts, chunk_bytes)).selectExpr("*", drop_id, "file_path AS part")
         chunks, found = materialise_measured(read, unread="count_if(content IS NULL)")
         if found["unread"]:
             raise OSError(f"{path} has changed or cannot be read.")
-        drop_id = f"{highest_id(log, 'drop_id') + 1}L AS drop_id"
         delivery = spark.sql(f"SELECT {drop_id}, {', '.join(version)}").toDF("drop_id", *FILE_VERSION)
-        stage_deliveries(delivery, chunks.selectExpr("*", drop_id, "file_path AS part"), change)
+        stage_deliveries(materialise(delivery), chunks, change)
     change.publish()
     return change.written(IMPORT_LOG)
 

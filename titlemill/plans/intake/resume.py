@@ -10,7 +10,7 @@ from titlemill.plans.intake.staging import IMPORT_LOG, Staging
 from titlemill.sources.datasets import FILE_VERSION, IMPORT_ATTEMPTS
 from titlemill.sources.drops import IS_CSV_DROP
 from titlemill.storage.tables import Change
-from titlemill.storage.workspace import materialise, side_by_side
+from titlemill.storage.workspace import materialise, side_by_side, temporary_steps
 
 
 def take_over_attempts(staging: Staging, path: str) -> None:
@@ -61,14 +61,13 @@ def resume_imports(drops: DataFrame, staging: Staging) -> DataFrame:
     change = staging.begin()
     attempts = change.read(IMPORT_ATTEMPTS)
     pending = materialise(pending_drops(drops, attempts))
-    finished = with_ids_above(pending, attempts, "attempt_id").selectExpr(
-        "*", "'finished' AS attempt_state", "current_timestamp() AS logged_at"
-    )
-    side_by_side(
-        staging.spark,
-        lambda: stage_drops(drops.join(unlogged(pending, change), "drop_id", "left_semi"), change),
-        lambda: change.write(append={IMPORT_ATTEMPTS: finished}),
-    )
+    finished = pending.selectExpr("*", "'finished' AS attempt_state", "current_timestamp() AS logged_at")
+    with temporary_steps(staging.spark):
+        side_by_side(
+            staging.spark,
+            lambda: stage_drops(drops.join(unlogged(pending, change), "drop_id", "left_semi"), change),
+            lambda: change.write(append={IMPORT_ATTEMPTS: with_ids_above(finished, attempts, "attempt_id")}),
+        )
     log = change.publish().read(IMPORT_LOG)
     return pending.join(log.select("drop_id", "records_read"), "drop_id").selectExpr(
         "drop_id", "file_path", "reason", "earlier_attempts", "records_read AS records_imported"

@@ -4,8 +4,8 @@ filled AS (
 ),
 named AS (
     SELECT drop_id, column_no,
-        concat_ws('.', normalised, nullif(row_number() OVER (PARTITION BY drop_id, normalised ORDER BY column_no) - 1, 0))
-            AS name
+        row_number() OVER (PARTITION BY drop_id, normalised ORDER BY column_no) - 1 AS repeats,
+        concat_ws('.', normalised, nullif(repeats, 0)) AS name
     FROM header_fields
     WHERE NOT holds_list
 ),

@@ -27,7 +27,9 @@ from titlemill.storage.workspace import materialise, measured, temporary_steps
 logger = logging.getLogger(__name__)
 
 TYPED_SCHEMAS = Table("typed_schemas", {"table_name": "string", "columns": "array<string>", "types": "array<string>"})
-TYPED_LOG = Table("typed_log", {"drop_id": "bigint", **dict.fromkeys(("table_name", "outcome", "bad_column"), "string")})
+TYPED_LOG = Table(
+    "typed_log", {"drop_id": "bigint", "table_name": "string", "outcome": "string", "bad_column": "string"}
+)
 
 _SPARK_TYPES = {"INT": "int", "FLOAT": "double", "BOOLEAN": "boolean", "TEXT": "string"}
 _WRITES_AT_ONCE = 8
@@ -121,7 +123,8 @@ def _judge(aligned: DataFrame, change: Change) -> DataFrame:
     """Log the outcome of each file, warn of refused ones, and return the log rows."""
     faults = summarise(
         aligned,
-        by=["drop_id", "table_name"],
+        by="drop_id",
+        table_name="any_value(table_name)",
         stranger="min(IF(record_no = 1, array_min(array_except(names, columns)), NULL))",
         misfit=f"min(array_min(filter(columns, (name, i) -> aligned[i] IS NOT NULL AND NOT {_FITS})))",
     )

@@ -1,6 +1,7 @@
 """Sort job titles into a few occupational categories, by k-means on the words in and around them."""
 
 import logging
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,7 +14,7 @@ from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import top_per_key
 from titlemill.plans.learning.vocabulary import is_among
 from titlemill.plans.network.graph import real_titles
-from titlemill.storage.workspace import materialise
+from titlemill.storage.workspace import materialise, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +29,8 @@ CATEGORIES = 12
 FEATURES = 2**15
 # Spark's k-means needs a limit. Reaching it is reported.
 MAX_PASSES = 300
+# It can end in a poor optimum, so the best of several starts is kept.
+STARTS = 4
 OTHER = "other"
 
 
@@ -46,8 +49,13 @@ def learn_categories(
     hashing = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="word_counts")
     weights = _weights(hashing.transform(bags))
     weighting = ElementwiseProduct(scalingVec=weights, inputCol="word_counts", outputCol="features")
-    k_means = KMeans(k=categories, seed=seed, maxIter=MAX_PASSES, tol=0.001, distanceMeasure="cosine")
-    clustering = Pipeline(stages=[hashing, weighting, k_means]).fit(bags)
+
+    def fitted(start: int) -> PipelineModel:
+        k_means = KMeans(k=categories, seed=seed + start, maxIter=MAX_PASSES, tol=0.001, distanceMeasure="cosine")
+        return Pipeline(stages=[hashing, weighting, k_means]).fit(bags)
+
+    tries = side_by_side(bags.sparkSession, *(partial(fitted, start) for start in range(STARTS)))
+    clustering = min(tries, key=lambda tried: tried.stages[-1].summary.trainingCost)
     if clustering.stages[-1].summary.numIter >= MAX_PASSES:
         logger.warning("The categories have not settled after %d passes.", MAX_PASSES)
 

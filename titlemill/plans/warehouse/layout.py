@@ -84,7 +84,8 @@ def _fitting_shards(stored: Snapshot) -> int:
 
 
 def _laid_out(rows: DataFrame, shards: int) -> DataFrame:
-    return rows.withColumn("shard", _shard(shards)).hint("rebalance", "shard").sortWithinPartitions("shard", "job_title")
+    sharded = rows.withColumn("shard", _shard(shards))
+    return sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "job_title")
 
 
 def _shard(shards: int) -> Column:

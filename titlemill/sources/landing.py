@@ -1,7 +1,7 @@
 """Landing folders, as tables of drops.
 
-Spark's file sources hide files of no bytes and names that start with ``.`` or ``_``, and they list a
-folder on the driver. So tasks list and read landing folders themselves, through PyArrow's file systems.
+Spark's file sources hide files of no bytes and names that start with ``.`` or ``_``, and cannot read
+chosen parts of a file. So tasks list and read landing folders themselves, through PyArrow's file systems.
 """
 
 import re

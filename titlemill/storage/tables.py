@@ -181,7 +181,7 @@ class Change(Snapshot):
         return published
 
     def _numbered(self, table: Table, paths: list[str]) -> DataFrame:
-        parts = (self.read_parts(table, [path]).selectExpr("*", f"{number} AS _part") for number, path in enumerate(paths))
+        parts = (self.read_parts(table, [path]).selectExpr("*", f"{n} AS _part") for n, path in enumerate(paths))
         return reduce(DataFrame.union, parts)
 
     def _compacted(self, table: Table) -> list[str]:
