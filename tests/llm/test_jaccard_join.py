@@ -63,6 +63,14 @@ def test_components_alone_are_exact_and_cost_little_in_a_large_group_of_near_cop
     assert pairs_in_tiles.value < len(crowd) ** 2 / 10
 
 
+def test_pages_that_share_a_template_but_not_enough_of_it_are_not_compared(spark, pairs_in_tiles):
+    template = prose(50, 600)
+    content = [(n, f"{template} {prose(100 + n, 90 + n)}", None) for n in range(1, 50)] + [(0, template, None)]
+    result = jaccard_join(documents(spark, content)).select(RESULT)
+    assert rows(result) == rows(by_all_pairs(content, 5, Fraction(4, 5)))
+    assert pairs_in_tiles.value <= len(content)
+
+
 def test_odd_rows_case_short_texts_and_a_similarity_right_at_the_threshold(spark):
     twelve = prose(30, 12).split()
     content = [

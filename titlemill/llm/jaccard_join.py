@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from titlemill.llm import prefix_tree
 from titlemill.llm.columns import Carried
-from titlemill.llm.linking import connect_in_tiles, link_in_tiles, with_components
+from titlemill.llm.linking import GUEST, connect_in_tiles, link_in_tiles, with_components
 from titlemill.llm.shingle_order import ordered_sets, unpack_ranks
 from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import with_unique_ids
@@ -90,11 +90,11 @@ def _joined(docs: DataFrame, words: int, threshold: Fraction, count_links: bool)
     alike = {name: f"any_value({name})" for name in ("size", "n_shared", "shared", "prefix")}
     hopeful = sets.where("shared IS NOT NULL")
     classes = summarise(hopeful, by="class_key", copies="count(*)", first="min(identity)", **alike)
-    within = f"{threshold.denominator} * n_shared >= {threshold.numerator} * (2 * size - n_shared) AS linked_within"
+    within = f"{_links_equal_sizes('n_shared', threshold)} AS linked_within"
     classes = materialise(with_unique_ids(classes, "node"), "classes").selectExpr("*", within)
 
     links = (link_in_tiles if count_links else connect_in_tiles)(
-        materialise(_placements(classes), "placements"),
+        materialise(_placements(classes, threshold), "placements"),
         ["cell"],
         classes.select("node", "copies", "size", "shared"),
         partial(_compare, threshold),
@@ -110,13 +110,26 @@ def _joined(docs: DataFrame, words: int, threshold: Fraction, count_links: bool)
     )
 
 
-def _placements(classes: DataFrame) -> DataFrame:
-    """The cells of each class, with the ``leads``: the shingles that bring it there."""
+def _placements(classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The cells of each class, with the ``leads``: the shingles that bring it there.
+
+    A class is a guest if too little of it follows these to match a set as large as itself. Pages that
+    share a template, but not enough of it, are thus not compared with each other.
+    """
     weight = f"greatest(n_shared, {TREE_SHINGLES // TREE_SETS}) AS weight"
-    postings = classes.selectExpr("node", weight, "explode(prefix) AS shingle")
+    postings = classes.selectExpr("node", "size", "n_shared", weight, "posexplode(prefix) AS (passed, shingle)")
     cells = summarise(postings, by="shingle", cell="min(node)", holders="count(*)").where("holders > 1")
-    placed = join_per_key(postings, cells.drop("holders"), "shingle")
-    return summarise(placed, by=("cell", "node", "weight"), leads="collect_list(shingle)", marks="0")
+    return summarise(
+        join_per_key(postings, cells.drop("holders"), "shingle"),
+        by=("cell", "node", "weight"),
+        leads="collect_list(shingle)",
+        marks=f"IF(bool_or({_links_equal_sizes('n_shared - passed', threshold)}), 0, {GUEST})",
+    )
+
+
+def _links_equal_sizes(overlap: str, threshold: Fraction) -> str:
+    """Whether an overlap links two sets that both have this ``size``."""
+    return f"({overlap}) * {threshold.denominator + threshold.numerator} >= 2 * size * {threshold.numerator}"
 
 
 def _compare(

@@ -21,8 +21,8 @@ from titlemill.storage.workspace import materialise, materialise_measured
 # of row numbers at a time. If both sides are the same rows, it must yield each pair one way only.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-# Two members of a cell are not compared if they have one of these marks in common. Guests meet each other
-# in another cell, and insiders are known to be connected.
+# Two members of a cell are not compared if they have one of these marks in common. Links between guests
+# are found in other cells, and insiders are known to be connected.
 GUEST, INSIDER = 1, 2
 _MARKINGS = 4
 _TILE_LINKS = "node bigint, leader bigint, links bigint"
