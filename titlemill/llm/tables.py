@@ -7,10 +7,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.operators.tuning import on_all_cores
 from titlemill.sources.datasets import table_path
 from titlemill.storage import files
 
+# Spark makes no split smaller than this.
+_SPLIT_BYTES = 4 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables, with the types that it is stored with."""
@@ -18,5 +20,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, for a job that works on their text where it is read."""
-    return on_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    """The documents, for a job that works on their text. A table too small to occupy all cores is spread."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = files.total_bytes(spark, table_path(data_dir, "documents")) < cores * _SPLIT_BYTES
+    return docs.repartition(cores, "doc_id") if is_small else docs
