@@ -61,7 +61,7 @@ def embedding_near_duplicates(
 
     Every row is a vector, so repeated rows link with each other. Null ids come last. A row links with
     nothing if its label or vector is null, or the vector is empty, zero, or holds a null or non-finite
-    number. Other columns are ignored.
+    number. An empty table gives an empty result. Other columns are ignored.
     """
     if subspace_axes < 1 or not -1 <= threshold <= 1:
         raise ValueError("A subspace needs an axis, and a cosine lies between -1 and 1.")

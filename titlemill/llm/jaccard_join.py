@@ -55,8 +55,9 @@ def jaccard_join(
     ``count_links`` there is no ``n_links``, and a huge group of near copies takes far less work.
 
     Every row is a document, so repeated rows link with each other, and are all kept or all not. Of
-    different texts with one id, the lower hash is first. Null ids come last. A null, empty or blank
-    text has no shingles and links with nothing. Texts are read whole. Other columns are ignored.
+    different texts with one id, the lower hash is first. Null ids come last. A null, empty or blank text
+    has no shingles and links with nothing. Texts are read whole. An empty table gives an empty result.
+    Other columns are ignored.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")

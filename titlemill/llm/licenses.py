@@ -47,8 +47,9 @@ def scan_licenses(
     before ``end``, in code points from 0. Matches are in the order of the text and do not overlap: the
     better alignment wins, then the higher coverage, then the earlier template.
 
-    Every row gives one row, also a repeated one. A null or empty text has two empty lists. Texts are
-    read whole. Other columns are carried along unless one of the added ones has their name.
+    Every row gives one row, also a repeated one. A null or empty text has two empty lists. Texts are read
+    whole. An empty table gives an empty result. Other columns are carried along unless one of the added
+    ones has their name.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters.")

@@ -34,8 +34,9 @@ def remove_cross_site_lines(
     take part in one join, with the numbers of their lines that go.
 
     Every row gives one row, also if it repeats, has a null id or loses all its lines. A null text stays
-    null. A null site counts as no site, but its texts are cleaned too. Texts are read whole. Other
-    columns are carried along unless they are called ``n_lines_removed``.
+    null. A null site counts as no site, but its texts are cleaned too. Texts are read whole. An empty
+    table gives an empty result. Other columns are carried along unless they are called
+    ``n_lines_removed``.
     """
     carried = Carried(docs, doc_id=doc_id, text=text, site=site)
     # The id only spreads the copies of one text over the tasks of the join.

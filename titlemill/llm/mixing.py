@@ -54,8 +54,8 @@ def mix_sources(
 
     Every row gives one row, and the result depends on the seed alone, not on the partitioning. Rows that
     repeat id and text are interchangeable documents. A null text has size 0 and is not taken; a null
-    source is a source; one without a positive weight has target 0. Other columns are carried along
-    unless one of the above has their name.
+    source is a source; one without a positive weight has target 0. An empty table gives an empty result.
+    Other columns are carried along unless one of the above has their name.
     """
     carried = Carried(docs, doc_id=doc_id, text=text, source=source)
     lot = f"xxhash64({int(seed)}L, doc_id, text)"

@@ -38,7 +38,8 @@ def pack_by_powers_of_two(
     bucket of consecutive sequences, from which a trainer takes batches of equally many tokens.
 
     Every row is a document, also a repeated one; null ids come last. A null or empty text is one piece
-    with the end id. Texts are encoded whole. Other columns are ignored.
+    with the end id. Texts are encoded whole. An empty table gives an empty result. Other columns are
+    ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two.")

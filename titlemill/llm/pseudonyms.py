@@ -229,7 +229,8 @@ def pseudonymise(docs: DataFrame, secret: str, *, text: str = "text", inverse: b
     The key that is derived from the secret is part of the query plan, so guard Spark's logs like the secret.
 
     Every row gives one row, also a repeated one. A null text stays null and has no pseudonyms. Texts are
-    read whole. Other columns are carried along unless one of the added ones has their name.
+    read whole. An empty table gives an empty result. Other columns are carried along unless one of the
+    added ones has their name.
     """
     if not secret:
         raise ValueError("Pseudonyms need a secret.")

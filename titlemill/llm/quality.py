@@ -54,8 +54,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), *
     * ``removed_for``: the rule of each removed line, and ``removed_chars``: their total length;
     * ``kept``: it has not failed, and has lost no more than ``max_loss_percent`` of its characters.
 
-    Every row gives one row, also a repeated one. A null text stays null and counts as empty, so it
-    fails. Texts are read whole. Other columns are carried along unless one of the above has their name.
+    Every row gives one row, also a repeated one. A null text stays null and counts as empty, so it fails.
+    Texts are read whole. An empty table gives an empty result. Other columns are carried along unless one
+    of the above has their name.
     """
     carried = Carried(docs, text=text)
     rows = carried.rows.selectExpr("*", "coalesce(text, '') AS whole")

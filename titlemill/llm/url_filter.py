@@ -57,9 +57,9 @@ def filter_urls(
     percent-decoded and in lower case, and count only if no letter touches them, so ``essex`` is
     harmless. The distinct hits are given as ``strict_terms`` and ``soft_terms``, with the ``soft_score``.
 
-    Every row gives one row, also a repeated one. A null URL, or one without ``://``, has an empty host
-    and path and is left to the vocabulary. URLs are read whole. Other columns are carried along unless
-    one of the above has their name.
+    Every row gives one row, also a repeated one. A null URL, or one without ``://``, has an empty host and
+    path and is left to the vocabulary. URLs are read whole. An empty table gives an empty result. Other
+    columns are carried along unless one of the above has their name.
     """
     ship_package(pages.sparkSession)
     judge = _Judge(list(rules), list(strict_terms), dict(soft_terms))
