@@ -1,7 +1,9 @@
 """From raw documents to training sequences: clean, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, with ``n_chars`` counted anew; other columns are dropped, whatever
+their names. Every stage reads texts whole, turns an empty table into an empty one, and lets nulls in the
+other columns pass. Unless it says otherwise, it treats a repeated row as a document of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that shares 80% of its five-word shingles, and one of each repeated row."""
+    """Keep the lowest id of each group that shares 80% of its five-word shingles, and one of each repeated row.
+
+    Null ids come last, and the hash of the text breaks ties. Null and empty texts are like no other, and stay.
+    """
     return _as_documents(drop_near_duplicates(docs, words=5, threshold=0.8))
 
 
