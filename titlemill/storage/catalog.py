@@ -1,14 +1,12 @@
 """Show Parquet data in the Spark catalog, so that SQL can name it.
 
-A table is shown as a view over its current parts. A view is switched in one step, and any catalog can
-hold it. Its properties say which columns it was declared with, and mark it as made here.
+Each part of a table is an external table with the declared columns, and the table itself is a view over its
+current parts. A view is switched in one step. Its properties name its columns and parts, and mark it as made here.
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
-from os.path import commonprefix
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from titlemill.functions.quoting import sql_name, sql_text
@@ -33,37 +31,55 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
 
 
 def show_table(
-    spark: SparkSession, name: str, columns: Mapping[str, str], paths: Sequence[str], base_path: str | None
+    spark: SparkSession,
+    namespace: str,
+    table: str,
+    columns: Mapping[str, str],
+    paths: Sequence[str],
+    partition_by: Sequence[str] = (),
 ) -> None:
-    """Let a quoted name stand for the rows in some paths. Partitions are found below the ``base_path``."""
-    wanted = {_COLUMNS: column_list(columns), _PARTS: hashlib.sha256("\n".join(paths).encode()).hexdigest()}
-    present = _own_properties(spark, name)
+    """Let a name stand for the rows in some paths. It must be free, or stand for a table with these columns."""
+    name = sql_name(namespace, table)
+    parts = {f"{table}_part_{hashlib.sha256(path.encode()).hexdigest()[:16]}": path for path in paths}
+    present, wanted = _own_properties(spark, name), {_COLUMNS: column_list(columns), _PARTS: " ".join(parts)}
     if present and present[_COLUMNS] != wanted[_COLUMNS]:
         raise ValueError(f"{name} has the columns {present[_COLUMNS]}, not {wanted[_COLUMNS]}, and is left alone")
     if present.get(_PARTS) == wanted[_PARTS]:
         return
 
-    def define(values: Mapping[str, str], source: str) -> None:
-        properties = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in wanted.items())
-        casts = ", ".join(f"CAST({values[column]} AS {kind}) AS {sql_name(column)}" for column, kind in columns.items())
-        spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({properties}) AS SELECT {casts} {source}")
+    shown = set(present.get(_PARTS, "").split())
+    for part in parts.keys() - shown:
+        _create_part(spark, sql_name(namespace, part), columns, parts[part], partition_by)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {sql_name(column)}" for column, kind in columns.items())
+    scans = [f"SELECT {', '.join(map(sql_name, columns))} FROM {sql_name(namespace, part)}" for part in parts]
+    properties = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in wanted.items())
+    rows = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({properties}) AS {rows}")
+    _drop_parts(spark, namespace, shown - parts.keys())
 
-    try:
-        if paths:
-            options = f"WITH ('basePath' = {sql_text(base_path)})" if base_path else ""
-            stored = {column: sql_name(column) for column in columns}
-            return define(stored, f"FROM {sql_name('parquet', _one_pattern(paths))} {options}")
-    except AnalysisException as error:
-        # A partitioned part without rows has no file.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    return define(dict.fromkeys(columns, "NULL"), "WHERE false")
 
-
-def drop_table(spark: SparkSession, name: str) -> None:
+def drop_table(spark: SparkSession, namespace: str, table: str) -> None:
     """Take a table out of the catalog, if it is there. Its files stay."""
-    if _own_properties(spark, name):
+    name = sql_name(namespace, table)
+    if present := _own_properties(spark, name):
         spark.sql(f"DROP VIEW {name}")
+        _drop_parts(spark, namespace, present[_PARTS].split())
+
+
+def _create_part(
+    spark: SparkSession, name: str, columns: Mapping[str, str], path: str, partition_by: Sequence[str]
+) -> None:
+    create = f"CREATE TABLE IF NOT EXISTS {name} ({column_list(columns)}) USING parquet"
+    if partition_by:
+        spark.sql(f"{create} PARTITIONED BY ({', '.join(map(sql_name, partition_by))}) LOCATION {sql_text(path)}")
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    else:
+        spark.sql(f"{create} LOCATION {sql_text(files.literal(path))}")
+
+
+def _drop_parts(spark: SparkSession, namespace: str, parts: Iterable[str]) -> None:
+    for part in parts:
+        spark.sql(f"DROP TABLE IF EXISTS {sql_name(namespace, part)}")
 
 
 def _own_properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -74,11 +90,3 @@ def _own_properties(spark: SparkSession, name: str) -> dict[str, str]:
     if _COLUMNS not in properties:
         raise ValueError(f"{name} was not created by this job and is left alone")
     return properties
-
-
-def _one_pattern(paths: Sequence[str]) -> str:
-    patterns = [files.literal(path) for path in paths]
-    if len(patterns) == 1:
-        return patterns[0]
-    stem = commonprefix(patterns).rpartition("/")[0] + "/"
-    return stem + "{" + ",".join(pattern.removeprefix(stem) for pattern in patterns) + "}"

@@ -256,9 +256,8 @@ class TableSet:
         snapshot = snapshot or self.current()
         catalog.create_namespace(self.spark, self.namespace, f"{self.folder}/namespace")
         for table in self.shown:
-            base_path = f"{self.folder}/{table.name}" if table.partition_by else None
-            name = sql_name(self.namespace, table.name)
-            catalog.show_table(self.spark, name, table.columns, snapshot.paths(table), base_path)
+            paths = snapshot.paths(table)
+            catalog.show_table(self.spark, self.namespace, table.name, table.columns, paths, table.partition_by)
 
     def listing_path(self, version: int) -> str:
         """The file that describes a version."""
