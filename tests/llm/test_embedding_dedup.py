@@ -15,7 +15,7 @@ def vectors(spark, content: list[tuple], kind: str = "float"):
     return spark.createDataFrame(content, f"vec_id bigint, embedding array<{kind}>, label int").coalesce(3)
 
 
-@pytest.mark.parametrize(("dimensions", "axes", "block"), [(64, 8, 8192), (64, 8, 40), (11, 3, 16)])
+@pytest.mark.parametrize(("dimensions", "axes", "block"), [(64, 8, 8192), (100, 8, 200), (64, 8, 40), (11, 3, 16)])
 def test_links_are_exact_however_fine_the_grid(spark, monkeypatch, dimensions, axes, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", block)
     rng = np.random.default_rng(3)

@@ -29,18 +29,20 @@ from titlemill.llm.linking import GUEST, link_in_tiles, with_components, with_in
 from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import with_unique_ids
 from titlemill.operators.skew import join_per_key
-from titlemill.operators.tasks import bounds_of, ship_package
+from titlemill.operators.tasks import bounds_of, run_starts, ship_package
 from titlemill.storage.workspace import materialise, materialise_measured, only_result_kept
 
 # The length of a rotated vector, whose coordinates are 16-bit integers.
 SCALE = 2**14
-# The most vectors that a cell should be home to, and the most numbers in a task's working arrays.
-BLOCK_VECTORS = 2**13
+# The most vectors that a cell should be home to. A vector counts once for every so many dimensions.
+BLOCK_VECTORS, USUAL_DIMENSIONS = 2**13, 64
+# The most numbers in a task's working arrays.
 WORKING_NUMBERS = 2**20
 # Vectors around one centre are a crowd if they would fill this share of a block.
 CROWD_SHARE = 1 / 8
 
 _CELL = ("space", "subspace", "cell")
+_PLACEMENTS = "node bigint, weight bigint, space bigint, subspace bigint, cell bigint, marks int"
 
 
 def embedding_near_duplicates(
@@ -90,19 +92,13 @@ class _SubspaceJoin:
         return pa.ListArray.from_arrays(bounds_of(lengths), points)
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The cells of every point in every subspace."""
+        """The placements of every point in every subspace."""
         for batch in batches:
-            spaces, nodes = batch["space"].to_numpy(), batch["node"].to_numpy()
-            for space in np.unique(spaces):
-                own = np.flatnonzero(spaces == space)
+            batch = batch.sort_by("space")
+            for own in np.split(np.arange(len(batch)), run_starts(batch["space"].to_numpy())[1:]):
                 halvings = (batch["population"][own[0]].as_py() // self.block_vectors).bit_length()
                 for rows in _slabs(own, 2**halvings):
-                    points = _matrix(batch["point"].take(rows))
-                    for subspace, part in enumerate(self._subspaces(points)):
-                        grid = _grid(part.shape[1], halvings, SCALE / points.shape[1] ** 0.5)
-                        row, cell, guest = _cells_in_reach(part, grid, self._budget(part.shape[1], points.shape[1]))
-                        where = {"space": np.full(len(row), space), "subspace": np.full(len(row), subspace)}
-                        yield pa.record_batch({**where, "cell": cell, "node": nodes[rows[row]], "guest": guest})
+                    yield from self._place_in_grid(batch.take(rows), halvings)
 
     def compare(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The links between cliques that are within the budget in the tile's subspace, and in no earlier one."""
@@ -119,6 +115,16 @@ class _SubspaceJoin:
                 linked = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= self.threshold
                 yield a[linked], b[linked]
 
+    def _place_in_grid(self, members: pa.RecordBatch, halvings: int) -> Iterator[pa.RecordBatch]:
+        points = _matrix(members["point"])
+        dimensions = points.shape[1]
+        for subspace, part in enumerate(self._subspaces(points)):
+            grid = _grid(part.shape[1], halvings, SCALE / dimensions**0.5)
+            row, cell, guest = _cells_in_reach(part, grid, self._budget(part.shape[1], dimensions))
+            own = {name: members[name].take(row) for name in ("node", "weight", "space")}
+            place = {"subspace": np.full(len(row), subspace), "cell": cell, "marks": np.int32(GUEST) * guest}
+            yield pa.record_batch(own | place)
+
     def _subspaces(self, points: np.ndarray) -> list[np.ndarray]:
         return [points[:, first : first + self.axes] for first in range(0, points.shape[1], self.axes)]
 
@@ -147,11 +153,11 @@ def _joined(rows: DataFrame, join: _SubspaceJoin) -> DataFrame:
     classes = classes.withColumns({"point": rotated("vector"), "dimensions": F.size("vector")})
     classes = materialise(with_unique_ids(classes, "node"), "classes").selectExpr("*", "true AS linked_within")
 
-    spaces = summarise(classes, by=("label", "dimensions"), space="min(node)", population="count(*)")
-    points = join_per_key(classes, spaces, ("label", "dimensions")).select("node", "space", "population", "point")
-    placements = points.mapInArrow(join.place, "space long, subspace long, cell long, node long, guest boolean")
-    marked = placements.selectExpr("* EXCEPT (guest)", "1 AS weight", f"IF(guest, {GUEST}, 0) AS marks")
-    links = _links(materialise(marked, "placements"), classes.select("node", "copies", "point", "vector"), join)
+    weighted = classes.selectExpr("*", f"ceil(dimensions / {USUAL_DIMENSIONS}) AS weight")
+    spaces = summarise(weighted, by=("label", "dimensions"), space="min(node)", population="sum(weight)")
+    points = join_per_key(weighted, spaces, ("label", "dimensions"))
+    placements = points.select("node", "weight", "space", "population", "point").mapInArrow(join.place, _PLACEMENTS)
+    links = _links(materialise(placements, "placements"), classes.select("node", "copies", "point", "vector"), join)
     return with_components(members.select("identity", "class_key"), classes, links).selectExpr(
         "identity.id AS vec_id", "n_links", "first.id AS component_id", "identity = first AS kept"
     )
