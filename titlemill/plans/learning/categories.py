@@ -59,13 +59,13 @@ def learn_categories(
     if clustering.stages[-1].summary.numIter >= MAX_PASSES:
         logger.warning("The categories have not settled after %d passes.", MAX_PASSES)
 
-    labels = _commonest_words(clustering.transform(bags), categories)
+    labels = _typical_words(clustering.transform(bags), categories)
     model = PipelineModel([*clustering.stages, IndexToString(inputCol="prediction", outputCol="label", labels=labels)])
     return model, _labelled(job_titles, bags, model)
 
 
 def assign_categories(job_titles: DataFrame, related_titles: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every job title with its ``category``, counted from 1, and the category's commonest words.
+    """Every job title with its ``category``, counted from 1, and the category's typical words.
 
     Category 0, ``other``, holds ``no data`` and the titles in and around which there is no telling word.
     """
@@ -85,10 +85,12 @@ def _weights(counted: DataFrame) -> np.ndarray:
     return np.where(holders > 1, np.log1p(counts.numDocs / np.maximum(holders, 1)), 0.1)
 
 
-def _commonest_words(assigned: DataFrame, categories: int) -> list[str]:
+def _typical_words(assigned: DataFrame, categories: int) -> list[str]:
+    """For each category, the three words that are most frequent in it and least so elsewhere."""
     mentions = assigned.selectExpr("prediction", "explode(words) AS word")
     counted = summarise(mentions, by=["prediction", "word"], mentions="count(*)")
-    best = sorted(top_per_key(counted, "prediction", "mentions DESC, word", 3).collect(), key=lambda row: row.place)
+    scored = counted.selectExpr("*", "mentions / sum(mentions) OVER (PARTITION BY word) * mentions AS score")
+    best = sorted(top_per_key(scored, "prediction", "score DESC, word", 3).collect(), key=lambda row: row.place)
     return [", ".join(row.word for row in best if row.prediction == n) or OTHER for n in range(categories)]
 
 
