@@ -73,7 +73,8 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, one stays, also if the text is empty.
     """
-    identity = "named_struct('id', bigint(doc_id), 'text_hash', {}) AS identity"
+    # With a struct as the key, Spark would cast it for the join, and so shuffle the texts a second time.
+    identity = "concat_ws(':', bigint(doc_id), {}) AS identity"
     joined = jaccard_join(docs, words, threshold, count_links=False, doc_id=doc_id, text=text)
     going = joined.where("NOT kept").selectExpr(identity.format("text_hash"))
     carried = Carried(docs, doc_id=doc_id, text=text)
