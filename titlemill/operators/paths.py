@@ -83,7 +83,7 @@ def steps_to(goals: DataFrame, links: DataFrame) -> DataFrame:
             send = cached.enter_context(propagation.sender(all_links.selectExpr("target", "struct(*)"), wide))
             return lambda reached: send(reached.join(wide, "node", "left")).select("target.*", "hops")
 
-        further = long_links.join(goals.toDF("target"), "target", "left_anti")
+        further = materialise(long_links.join(goals.toDF("target"), "target", "left_anti"))
         offers_from, known = partial(_offers_over_one_link, into_reached(further)), {}
         for passes in count():
             lowered, seen = measured(lowered, nearest="min(hops)")

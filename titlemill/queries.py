@@ -21,12 +21,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def queries_in(*areas: ModuleType) -> dict[str, Query]:
-    """The public functions of some query modules, by name."""
+    """The functions of some modules that take ``(spark, data_dir)``, by name."""
     return {
         name: query
         for area in areas
         for name, query in inspect.getmembers(area, inspect.isfunction)
-        if query.__module__ == area.__name__ and not name.startswith("_")
+        if query.__module__ == area.__name__ and list(inspect.signature(query).parameters) == ["spark", "data_dir"]
     }
 
 
