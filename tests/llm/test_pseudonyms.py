@@ -98,6 +98,30 @@ def test_different_values_never_share_a_pseudonym(spark):
     assert len(set(map(date.fromisoformat, new_days))) == len(days)
 
 
+def test_slashed_dates_keep_their_order_of_day_and_month_and_so_come_back(spark):
+    days = [date(2023, 1, 1) + timedelta(days=n) for n in range(731)]
+    given = [f"{day:%m/%d/%Y}" for day in days] + [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    (text,) = replaced(spark, [" ".join(given)])
+    assert [int(value[:2]) > 12 for value in text.split()] == [int(value[:2]) > 12 for value in given]
+    assert replaced(spark, [text], inverse=True) == [" ".join(given)]
+
+
+def test_a_value_is_found_although_its_neighbours_make_it_look_like_a_longer_invalid_one(spark):
+    settings = {
+        "4111 1111 1111 1111": "Paid in 2024 {} by card",
+        "5500-0000-0000-0004": "1999 2000 {} 2001",
+        "BE68 5390 0754 7034": "Send it to {} ASAP",
+        "ES91 2100 0418 4502 0005 1332": "{} 250 EUR",
+    }
+    texts = [setting.format(value) for value, setting in settings.items()]
+    expected = [setting.format(alone) for setting, alone in zip(settings.values(), replaced(spark, list(settings)))]
+    assert replaced(spark, texts) == expected and not set(expected) & set(texts)
+
+    in_a_row = ["4111 1111 1111 1111", "5500 0000 0000 0004", "2024-05-01"]
+    *each, together = replaced(spark, [*in_a_row, " ".join(in_a_row)])
+    assert together == " ".join(each)
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     long_text = prose(7, 50_000)
     docs = documents(spark, [*ODD_ROWS, (10, f"{long_text} 4111111111111111", "a")])

@@ -20,6 +20,8 @@ FEISTEL_TURNS = 10
 
 # Dates from 1900 to 2099 are permuted among themselves. These are 17 * 4297 days.
 FIRST_YEAR, DAY_RADICES = 1900, (17, 4297)
+# A date takes two steps on average. Under one secret in a billion, some date would need more than these.
+MAX_DATE_STEPS = 64
 MONTHS = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
@@ -77,8 +79,17 @@ def _in_same_layout(character: str, valid: str, pseudonym: str) -> str:
     return let("compact", f"array_join({_fields('found', character)}, '')", f"IF({valid}, {replaced}, NULL)")
 
 
+def _first_valid(readings: str, pseudonym: str) -> str:
+    """For a match that may have taken in its neighbours: replace the first of some parts of it that is valid."""
+    tries = f"transform({readings}, found -> overlay(whole PLACING {pseudonym} FROM instr(whole, found)))"
+    return let("whole", "found", f"get(array_compact({tries}), 0)")
+
+
 def _card(cipher: _Cipher) -> str:
-    """Keeps the first digit, which names the network, and gets a right Luhn digit."""
+    """Keeps the first digit, which names the network, and gets a right Luhn digit.
+
+    In a row of five to seven groups of digits, any four that start like the number of a network are tried.
+    """
 
     def check_digit(body: str) -> str:
         doubled = "(d, i) -> IF(i % 2 = 0, 2 * int(d) - IF(int(d) > 4, 9, 0), int(d))"
@@ -87,11 +98,13 @@ def _card(cipher: _Cipher) -> str:
     valid = f"{check_digit('left(compact, length(compact) - 1)')} = int(right(compact, 1))"
     middle = cipher.characters("substr(compact, 2, length(compact) - 2)", "concat('card', left(compact, 1))")
     pseudonym = let("body", f"concat(left(compact, 1), {middle})", f"concat(body, {check_digit('body')})")
-    return _in_same_layout("[0-9]", valid, pseudonym)
+    four_groups = r"regexp_extract_all(found, r'\b(?=2[2-7]|[3-6])(?=(.{19}))', 1)"
+    readings = f"array_distinct(array_append({four_groups}, left(found, 19)))"
+    return _first_valid(readings, _in_same_layout("[0-9]", valid, pseudonym))
 
 
 def _iban(cipher: _Cipher) -> str:
-    """Keeps the country and gets right check digits."""
+    """Keeps the country and gets right check digits. Groups at the end are left out until the rest is valid."""
 
     def check_digits(account: str) -> str:
         characters = _fields(f"concat({account}, left(compact, 2), '00')", ".")
@@ -102,7 +115,8 @@ def _iban(cipher: _Cipher) -> str:
     alphabets = (string.digits, string.ascii_uppercase)
     account = cipher.characters("substr(compact, 5)", "concat('iban', left(compact, 2))", alphabets)
     pseudonym = let("account", account, f"concat(left(compact, 2), {check_digits('account')}, account)")
-    return _in_same_layout("[0-9A-Z]", valid, pseudonym)
+    readings = "transform(sequence(size(split(found, ' ')), 1), n -> substring_index(found, ' ', n))"
+    return _first_valid(readings, _in_same_layout("[0-9A-Z]", valid, pseudonym))
 
 
 def _phone(cipher: _Cipher) -> str:
@@ -132,7 +146,11 @@ def _ip_address(cipher: _Cipher) -> str:
 
 
 def _date(cipher: _Cipher) -> str:
-    """A day gets the same pseudonym in every layout. With slashes the month comes first, if it can."""
+    """A day gets the same pseudonym in every layout. With slashes the month comes first, if it can.
+
+    So that a pseudonym reads in the same order, it keeps whether the day of the month is above 12: the
+    permutation is applied again until that holds, which is a permutation too.
+    """
     field = "[0-9]+|[A-Za-z]+"
     order = """CASE
         WHEN found RLIKE '^[0-9]{4}' THEN 'ymd'
@@ -146,7 +164,10 @@ def _date(cipher: _Cipher) -> str:
     number = f"datediff(try_cast(concat_ws('-', {year}, {month}, {day}) AS date), {first})"
 
     high, low = DAY_RADICES
-    permuted = cipher.symbols(f"array(n DIV {low}, n % {low})", f"array({high}, {low})", "'date'")
+    permuted = cipher.symbols(f"array(k DIV {low}, k % {low})", f"array({high}, {low})", "'date'")
+    step = let("k", "coalesce(reached, n)", let("p", permuted, f"int(p[0] * {low} + p[1])"))
+    alike = f"(day(date_add({first}, reached)) > 12) = (day(date_add({first}, n)) > 12)"
+    walked = f"aggregate(sequence(1, {MAX_DATE_STEPS}), int(NULL), (reached, hop) -> IF({alike}, reached, {step}))"
     padded = "NOT found RLIKE '[A-Z]' AND length(found) = 10"
     pattern = f"""CASE
         WHEN substr(layout, i + 1, 1) = 'y' THEN 'yyyy'
@@ -155,7 +176,7 @@ def _date(cipher: _Cipher) -> str:
         ELSE IF(length(part) = 3 AND part != 'May', 'MMM', 'MMMM')
     END"""
     spelled = _with_fields("found", field, f"transform(parts, (part, i) -> date_format(moved, {pattern}))")
-    pseudonym = let("moved", let("p", permuted, f"date_add({first}, int(p[0] * {low} + p[1]))"), spelled)
+    pseudonym = let("moved", f"date_add({first}, {walked})", spelled)
     checked = let("n", number, f"IF(n >= 0 AND n < {high * low}, {pseudonym}, NULL)")
     return let("parts", _fields("found", field), let("layout", order, checked))
 
@@ -193,7 +214,12 @@ KINDS = (
         after="",
     ),
     _Kind("iban", "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    _Kind("card", "[2-6][0-9]{12,18}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
+    _Kind(
+        "card",
+        "[0-9]{4}(?!(?:[ -][0-9]{4}){7})(?:[ -][0-9]{4}){4,6}(?![-/][0-9])"
+        "|[2-6][0-9]{12,18}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}",
+        _card,
+    ),
     _Kind("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
     _Kind(
         "phone",
@@ -225,7 +251,7 @@ def pseudonymise(docs: DataFrame, secret: str, *, text: str = "text", inverse: b
     Cards and IBANs must pass their checksums, and dates, IP addresses and social security numbers must
     be possible; their pseudonyms are valid too. What merely looks like one is left alone. Added are
     ``n_pseudonyms`` and ``pseudonym_kinds``, in the order of the text. With ``inverse``, the same secret
-    brings the values back, except for a date whose pseudonym reads in another order of day and month.
+    brings the values back, unless a card or IBAN also passes its checksum with a group that stands next to it.
     The key that is derived from the secret is part of the query plan, so guard Spark's logs like the secret.
 
     Every row gives one row, also a repeated one. A null text stays null and has no pseudonyms. Texts are
