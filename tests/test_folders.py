@@ -9,7 +9,7 @@ import pytest
 from tests.support import rows
 from tests.test_intake import HEADER, deliver
 from titlemill.plans.exports.formats import write_json_lines
-from titlemill.plans.intake import archive, folder
+from titlemill.plans.intake import archive, folder, raw, typed
 from titlemill.plans.intake.drain import FOLDER_STATES, drain_folder, files_to_clear
 from titlemill.plans.intake.folder import ImportOptions, import_folder
 from titlemill.plans.intake.staging import DELIVERY_CELLS, Staging
@@ -91,6 +91,21 @@ def test_every_file_comes_back_from_the_archive_byte_for_byte(staging, tmp_path)
     assert texts == {name: None if isinstance(content, bytes) else content for name, (content, *_) in FILES.items()}
 
 
+def test_archived_files_are_landed_and_typed_once_and_alike_at_any_size(spark, staging):
+    whole, tables = Staging.scratch(spark), Staging.scratch(spark)
+    raw.land_records(archive.restore_drops(staging), whole)
+    for _ in range(2):
+        raw.land_archived_files(staging)
+        typed.import_typed_from_raw(staging.read(raw.RAW_RECORDS), tables)
+    landed = staging.read(raw.RAW_RECORDS)
+    assert rows(landed) == rows(whole.read(raw.RAW_RECORDS))
+    assert rows(raw.merge_raw_records(landed).select("title", "pdl_count", "top_related_titles")) == rows(STAGED)
+
+    feed, other = (typed.typed_table(tables.current(), name).drop("drop_id") for name in ("feed", "lacking"))
+    assert rows(feed.drop("list_cells")) == rows([(1, "chef", None), (2, "Chef!", 5.0), (3, "alone", 1.0)])
+    assert rows(other) == rows([(1, "a", 1, [])]) and ("some_other_column", "int") in other.dtypes
+
+
 def test_only_new_files_are_opened_and_one_that_cannot_be_read_is_tried_again(spark, tmp_path, monkeypatch, caplog):
     opened, read_spans, staging = [], folder.read_spans, Staging.scratch(spark)
 

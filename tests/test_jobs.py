@@ -65,6 +65,8 @@ def test_the_command_line_drains_cleans_again_withdraws_and_writes_whole_reports
         ["stale", str(landing), "--older-than=0", *reports],
         ["health", *reports],
         ["reclean", "--trim-again"],
+        ["import-typed"],
+        ["show-typed", "feed", *reports],
         ["load", "--feed", "feed"],
         ["withdraw", "1"],
         ["restore", str(tmp_path / "restored"), "--where", "drop_id = 2"],
@@ -73,6 +75,8 @@ def test_the_command_line_drains_cleans_again_withdraws_and_writes_whole_reports
 
     sizes = {name: spark.read.parquet(f"{reports[1]}/{name}").count() for name in ("states", "files", "failing")}
     assert sizes == {"states": 120, "files": 120, "failing": 118}
+    typed_rows = spark.read.parquet(f"{reports[1]}/rows").select("title", "pdl_count")
+    assert sorted(typed_rows.collect()) == [("! Chef", 0), ("! Chef", 1)]
     assert rows(spark.table("drained.job_titles")) == rows([("chef", 1)])
     assert [path.name for path in tmp_path.glob("restored/*/*")] == ["feed.001.csv"]
 

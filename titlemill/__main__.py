@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from titlemill.functions.text import clean_title, tidy_title
 from titlemill.plans.analysis import views
 from titlemill.plans.exports.formats import write_json_lines, write_text_dump
-from titlemill.plans.intake import archive, health, raw
+from titlemill.plans.intake import archive, health, raw, typed
 from titlemill.plans.intake.drain import drain_folder
 from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
 from titlemill.plans.intake.housekeeping import AGE_LIMIT
@@ -54,8 +54,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "restore":
             print(f"Restored {archive.restore_files(staging, given.folder, given.where)} files.")
         case "reclean":
-            raw.land_records(archive.restore_drops(staging), staging)
+            raw.land_archived_files(staging)
             raw.republish(staging, tidy_title if given.trim_again else clean_title)
+        case "import-typed":
+            raw.land_archived_files(staging)
+            typed.import_typed_from_raw(staging.read(raw.RAW_RECORDS), staging)
+            _report(given, files=typed.typed_log(staging.current()).orderBy(F.desc("drop_id")))
+        case "show-typed":
+            _report(given, rows=typed.typed_table(staging.current(), given.table))
         case "stale":
             _report(given, files=lingering_files(given.folder, staging, given.older_than).orderBy(F.desc("age_hours")))
         case "health":
@@ -134,11 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     reclean = commands.add_parser("reclean", help="clean the archived files again and replace their staged rows")
     reclean.add_argument("--trim-again", action="store_true", help="also trim titles once punctuation has gone")
 
+    any_layout = commands.add_parser("import-typed", help="import archived CSV files of any layout into typed tables")
+    one_table = commands.add_parser("show-typed", help="report the rows of a typed table")
+    one_table.add_argument("table")
+
     feeds = commands.add_parser("health", help="report the feeds' days and the files that still fail")
     stale = commands.add_parser("stale", help="report the old files that still lie in a landing folder")
     stale.add_argument("folder")
     stale.add_argument("--older-than", **seconds, default=AGE_LIMIT)
-    for command in (drain, feeds, stale):
+    for command in (drain, any_layout, one_table, feeds, stale):
         command.add_argument("--output", metavar="FOLDER", help="write the whole report below this folder, as Parquet")
 
     load = commands.add_parser("load", help="add the staged titles and pairs that the warehouse lacks")

@@ -5,15 +5,24 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.functions.csv_text import csv_fields, ends_inside_quotes, is_wider_than
+from titlemill.functions.csv_text import csv_fields, csv_records, ends_inside_quotes, is_wider_than
 from titlemill.functions.headers import ROLES, column_roles, normalised
 from titlemill.functions.quoting import sql_name, sql_text
 from titlemill.functions.text import clean_title, is_present
 from titlemill.operators.grouping import summarise
 from titlemill.operators.merge import merge_titles
 from titlemill.operators.tuning import computed_once
+from titlemill.plans.intake.archive import ARCHIVED_CHUNKS
 from titlemill.plans.intake.staging import DELIVERY_CELLS, DESTINATION, IMPORT_LOG, STAGED_ROWS, Staging
-from titlemill.sources.drops import IS_CSV_DROP, RECORD_COUNT, RECORD_LIST, TITLE_CELL, split_drops, well_formed_drops
+from titlemill.sources.drops import (
+    IS_CSV_DROP,
+    RECORD_COUNT,
+    RECORD_LIST,
+    TITLE_CELL,
+    WAS_WELL_FORMED,
+    split_drops,
+    well_formed_drops,
+)
 from titlemill.storage.tables import Snapshot, Table, TableSet
 from titlemill.storage.workspace import discard, materialise, temporary_steps
 
@@ -62,6 +71,28 @@ def land_records(drops: DataFrame, tables: TableSet) -> None:
     change.publish()
 
 
+def land_archived_files(staging: Staging) -> None:
+    """``land_records`` for the files in a staging area's archive that its import found well-formed.
+
+    A large CSV file is archived in chunks of whole records, and each is landed by a task of its own.
+    Only the chunks' numbers of records meet, to number the records through the file.
+    """
+    change = staging.begin()
+    wanted = _not_landed(change.read(IMPORT_LOG).where(WAS_WELL_FORMED), change)
+    chunks, records = change.read(ARCHIVED_CHUNKS), csv_records("CAST(content AS string)")
+    split = chunks.join(wanted, "drop_id", "left_semi").selectExpr("drop_id", "start", f"{records} AS records")
+    sizes = split.selectExpr("*", "size(records) AS held", f"array_size({csv_fields('get(records, 0)')}) AS width")
+    so_far = "OVER (PARTITION BY drop_id ORDER BY start)"
+    places = sizes.selectExpr(
+        "drop_id", "start", f"sum(held) {so_far} - held AS before", f"first(width, true) {so_far} AS header_fields"
+    )
+    with temporary_steps(staging.spark):
+        placed = chunks.join(materialise(places), ["drop_id", "start"])
+        cut = placed.selectExpr("*", f"posexplode_outer({records}) AS (n, record)").where("n IS NOT NULL")
+        change.write(append={RAW_RECORDS: _with_fields(cut.selectExpr("*", "before + n AS record_no"))})
+    change.publish()
+
+
 def salvage_records(drops: DataFrame, tables: TableSet) -> None:
     """Like ``land_records``, but keep the good records of damaged files and quarantine the rest."""
     change = tables.begin()

@@ -18,6 +18,7 @@ from titlemill.functions.csv_text import csv_fields
 from titlemill.functions.headers import is_list_column, normalised
 from titlemill.functions.text import is_present, related_list, valid_count
 from titlemill.operators.grouping import summarise
+from titlemill.operators.skew import join_per_key
 from titlemill.plans.intake.profiles import COLUMN_TYPE, cell_type
 from titlemill.plans.intake.staging import DESTINATION, in_feed
 from titlemill.sources.drops import well_formed_drops
@@ -55,19 +56,18 @@ def import_typed(drops: DataFrame, tables: TableSet) -> None:
     it lacks become null. Drops that were handled before are skipped.
     """
     change = tables.begin()
-    with temporary_steps(tables.spark):
-        records = materialise(_records(change.not_in(TYPED_LOG, drops, "drop_id")))
-        change.write(append={TYPED_SCHEMAS: _new_schemas(records, change)})
-        by_name = "transform(columns, name -> get(cells, int(array_position(names, name)) - 1))"
-        aligned = records.join(change.read(TYPED_SCHEMAS), "table_name").selectExpr(
-            "*", f"IF(names = columns, cells, {by_name}) AS aligned"
-        )
-        appended = _judge(aligned, change).where("outcome = 'appended'")
-        fitting = aligned.join(appended, "drop_id", "left_semi")
-        in_use = change.read(TYPED_SCHEMAS).join(appended.select("table_name").distinct(), "table_name", "left_semi")
-        for some in batched(_type_sequences(in_use), _WRITES_AT_ONCE):
-            change.write(append={_storage(types): _typed_rows(fitting, types) for types in some})
-    change.publish()
+    files = _with_layout(well_formed_drops(change.not_in(TYPED_LOG, drops, "drop_id")))
+    records = files.selectExpr("*", "posexplode_outer(records) AS (record_no, record)").where("record_no > 0")
+    _import(records.selectExpr("*", f"{csv_fields('record')} AS fields"), change)
+
+
+def import_typed_from_raw(raw_records: DataFrame, tables: TableSet) -> None:
+    """``import_typed`` for files that were landed in a raw table. These may be of any size."""
+    change = tables.begin()
+    lengths = summarise(raw_records, by="drop_id", data_records="count_if(record_no > 0)")
+    headers = change.not_in(TYPED_LOG, raw_records.where("record_no = 0"), "drop_id").join(lengths, "drop_id")
+    files = _with_layout(headers.selectExpr("drop_id", "file_path", "fields AS header", "data_records"))
+    _import(join_per_key(raw_records.where("record_no > 0").drop("file_path"), files, "drop_id"), change)
 
 
 def typed_table(tables: Snapshot, name: str) -> DataFrame:
@@ -88,20 +88,39 @@ def typed_log(tables: Snapshot) -> DataFrame:
     return log.join(counts, "drop_id", "left").fillna({"rows_stored": 0})
 
 
-def _records(drops: DataFrame) -> DataFrame:
-    """Each data record with its file's column ``names``, their ``cells``, null if missing, and its ``list_cells``."""
+def _import(fields: DataFrame, change: Change) -> None:
+    with temporary_steps(change.home.spark):
+        records = materialise(_records(fields))
+        change.write(append={TYPED_SCHEMAS: _new_schemas(records, change)})
+        by_name = "transform(columns, name -> get(cells, int(array_position(names, name)) - 1))"
+        aligned = records.join(change.read(TYPED_SCHEMAS), "table_name").selectExpr(
+            "*", f"IF(names = columns, cells, {by_name}) AS aligned"
+        )
+        appended = _judge(aligned, change).where("outcome = 'appended'")
+        fitting = aligned.join(appended, "drop_id", "left_semi")
+        in_use = change.read(TYPED_SCHEMAS).join(appended.select("table_name").distinct(), "table_name", "left_semi")
+        for some in batched(_type_sequences(in_use), _WRITES_AT_ONCE):
+            change.write(append={_storage(types): _typed_rows(fitting, types) for types in some})
+    change.publish()
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add to each file its table, the ``names`` and ``places`` of its named columns, and which are ``in_list``."""
     earlier = "size(filter(slice(plain, 1, i), other -> other = name))"
     told_apart = f"transform(plain, (name, i) -> concat_ws('.', name, nullifzero({earlier})))"
     named = "filter(header, (name, n) -> NOT in_list[n])"
-    files = well_formed_drops(drops).selectExpr("*", f"transform(header, name -> {is_list_column('name')}) AS in_list")
-    described = files.selectExpr(
+    marked = files.selectExpr("*", f"transform(header, name -> {is_list_column('name')}) AS in_list")
+    return marked.selectExpr(
         "*",
         *DESTINATION,
         f"{let('plain', f'transform({named}, name -> {normalised('name')})', told_apart)} AS names",
         "filter(sequence(0, size(header) - 1), n -> NOT in_list[n]) AS places",
     )
-    records = described.selectExpr("*", "posexplode_outer(records) AS (record_no, record)").where("record_no > 0")
-    return records.selectExpr("*", f"{csv_fields('record')} AS fields").selectExpr(
+
+
+def _records(fields: DataFrame) -> DataFrame:
+    """Each data record with its file's column ``names``, their ``cells``, null if missing, and its ``list_cells``."""
+    return fields.selectExpr(
         *("drop_id", "table_name", "feed", "data_records", "names", "record_no"),
         f"transform(places, n -> IF({is_present('get(fields, n)')}, fields[n], NULL)) AS cells",
         f"{related_list('fields', 'in_list')} AS list_cells",

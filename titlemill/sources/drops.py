@@ -17,12 +17,10 @@ NOT_TEXT = "the file cannot be read as text"
 NO_HEADER = "there is no header"
 OPEN_QUOTE = "the text ends inside quotes"
 TOO_WIDE = "a record has more fields than the header"
-LACKING_COLUMN = f"""
-    CASE
-        WHEN title_at IS NULL THEN 'there is no {TITLE_HEADER} column'
-        WHEN count_at IS NULL THEN 'there is no {COUNT_HEADER} column'
-    END
-"""
+NO_TITLE, NO_COUNT = (f"there is no {name} column" for name in (TITLE_HEADER, COUNT_HEADER))
+LACKING_COLUMN = f"CASE WHEN title_at IS NULL THEN '{NO_TITLE}' WHEN count_at IS NULL THEN '{NO_COUNT}' END"
+# Holds for the log rows of well-formed CSV files. A lacking column is logged only if there is no other fault.
+WAS_WELL_FORMED = f"outcome IN ('imported', 'empty') OR message IN ('{NO_TITLE}', '{NO_COUNT}')"
 # The cleaned values of a record, from its ``fields`` and the roles of its file's columns.
 TITLE_CELL = "get(fields, title_at)"
 RECORD_TITLE = f"{clean_title(TITLE_CELL)} AS title"
