@@ -6,7 +6,12 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, runs_in_python, with_clashes
 from tests.support import rows
-from titlemill.llm.line_dedup import remove_cross_site_lines
+from titlemill.llm.line_dedup import MAX_LISTED_LINES, remove_cross_site_lines
+
+
+@pytest.fixture(params=[MAX_LISTED_LINES, 0], ids=["listed", "joined"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr("titlemill.llm.line_dedup.MAX_LISTED_LINES", request.param)
 
 
 def without_widespread_lines(content: list[tuple], min_sites: int) -> list[tuple]:
@@ -26,7 +31,7 @@ def without_widespread_lines(content: list[tuple], min_sites: int) -> list[tuple
     return cleaned
 
 
-def test_a_line_goes_by_its_sites_and_not_by_its_occurrences(spark):
+def test_a_line_goes_by_its_sites_and_not_by_its_occurrences(spark, either_way):
     content = [
         (1, "Share this\nOurs\n\nfirst\nShare this", "a"),
         (2, "Ours\n  Share this\r\nOurs\n\nPair", "a"),
@@ -55,7 +60,16 @@ def test_lines_near_the_threshold_are_decided_exactly_even_by_coarse_sketches(sp
     assert rows(result) == rows(without_widespread_lines(content, 300))
 
 
-def test_odd_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("n_lines", [MAX_LISTED_LINES, MAX_LISTED_LINES + 1])
+def test_texts_are_joined_only_when_the_lines_are_too_many_to_list(spark, capsys, n_lines):
+    shared = "\n".join(map(str, range(n_lines)))
+    result = remove_cross_site_lines(documents(spark, [(1, f"one\n{shared}", "a"), (2, f"{shared}\ntwo", "b")]), 2)
+    assert rows(result) == rows([(1, "one", "a", n_lines), (2, "two", "b", n_lines)])
+    result.explain()
+    assert ("Join" in capsys.readouterr().out) == (n_lines > MAX_LISTED_LINES)
+
+
+def test_odd_rows_and_clashing_columns(spark, either_way):
     content = [*ODD_ROWS, (None, prose(3, 60), "d"), (11, prose(6, 30_000), "e"), (12, prose(3, 30), None)]
     docs = with_clashes(documents(spark, content), "going", "lines", "text_hash", "n_lines_removed")
     expected = [(*row, "clash", "clash", "clash", removed) for *row, removed in without_widespread_lines(content, 2)]

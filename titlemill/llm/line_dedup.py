@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from titlemill.functions.arrays import let
 from titlemill.llm.columns import Carried, lines_of, text_of
 from titlemill.operators.grouping import summarise
-from titlemill.storage.workspace import materialise, only_result_kept
+from titlemill.operators.tuning import computed_once
+from titlemill.storage.workspace import discard, materialise, only_result_kept
 
 LINE_KEY = ["line_hash", "line_bytes"]
 _TEXT_KEY = ["text_hash", "copy_hash"]
+_TRIMMED = r"btrim(padded, ' \t\u000B\u000C\r')"
 
 # An estimate is trusted only if it is this many standard errors, and more than one site, off the threshold.
 SAFE_ERRORS = 6
+# Up to so many widespread lines are sent to every task as hashes. More are joined, with the same result.
+MAX_LISTED_LINES = 50_000
 
 
 def remove_cross_site_lines(
@@ -30,8 +34,8 @@ def remove_cross_site_lines(
     """Remove from every text the lines that occur on ``min_sites`` or more sites.
 
     Lines are compared without the ASCII white space at their ends. Blank lines stay, and so does the
-    order. The text is replaced, and ``n_lines_removed`` is added. Only hashes are counted; the texts
-    take part in one join, with the numbers of their lines that go.
+    order. The text is replaced, and ``n_lines_removed`` is added. Only hashes are counted. The texts are
+    not shuffled unless more than ``MAX_LISTED_LINES`` distinct lines go, and then once.
 
     Every row gives one row, also if it repeats, has a null id or loses all its lines. A null text stays
     null. A null site counts as no site, but its texts are cleaned too. Texts are read whole. An empty
@@ -41,16 +45,25 @@ def remove_cross_site_lines(
     carried = Carried(docs, doc_id=doc_id, text=text, site=site)
     # The id only spreads the copies of one text over the tasks of the join.
     rows = carried.rows.selectExpr("*", "xxhash64(text) AS text_hash", "hash(doc_id, text) AS copy_hash")
-    marked = rows.drop("doc_id", "text", "site").join(_removals(rows, min_sites, sketch_bits), _TEXT_KEY, "left")
+    lines = materialise(_hashed_lines(rows), "lines")
+    widespread = widespread_lines(lines, min_sites, sketch_bits)
+    if widespread.count() <= MAX_LISTED_LINES:
+        marked = computed_once(rows, f"{_numbers_of([line.line_hash for line in widespread.collect()])} AS going")
+    else:
+        marked = rows.drop("doc_id", "text", "site").join(_removals(lines, widespread), _TEXT_KEY, "left")
+    discard(lines)
+    discard(widespread)
+
     original = carried.hidden(text)
     staying = "transform(array_except(sequence(0, size(lines) - 1), going), line_no -> lines[line_no])"
     return carried.restore(
         marked,
-        **{text: f"IF(going IS NULL, {original}, {let('lines', lines_of(original), text_of(staying))})"},
+        **{text: f"IF(array_size(going) > 0, {let('lines', lines_of(original), text_of(staying))}, {original})"},
         n_lines_removed="bigint(coalesce(array_size(going), 0))",
     )
 
 
+@only_result_kept
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
     """The keys of the lines with ``min_sites`` or more distinct values of ``site``.
 
@@ -69,12 +82,21 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     return certain.unionByName(confirmed).select(LINE_KEY)
 
 
-@only_result_kept
-def _removals(rows: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """For each text that loses lines, the numbers of those ``going``."""
+def _hashed_lines(rows: DataFrame) -> DataFrame:
     numbered = rows.selectExpr(*_TEXT_KEY, "site", f"posexplode({lines_of('text')}) AS (line_no, padded)")
-    trimmed = numbered.selectExpr("*", r"btrim(padded, ' \t\u000B\u000C\r') AS line").where("line != ''")
+    trimmed = numbered.selectExpr("*", f"{_TRIMMED} AS line").where("line != ''")
     hashed = ("xxhash64(line) AS line_hash", "octet_length(line) AS line_bytes", "string(site) AS site")
-    lines = materialise(trimmed.selectExpr(*_TEXT_KEY, "line_no", *hashed), "lines")
-    going = lines.join(widespread_lines(lines, min_sites, sketch_bits), LINE_KEY, "left_semi")
-    return summarise(going, by=_TEXT_KEY, going="collect_set(line_no)")
+    return trimmed.selectExpr(*_TEXT_KEY, "line_no", *hashed)
+
+
+def _numbers_of(line_hashes: list[int]) -> str:
+    """The numbers of the lines of ``text`` that have one of these hashes. Spark makes a hash set of the list."""
+    listed = ", ".join(f"{line_hash}L" for line_hash in line_hashes) or "NULL"
+    number = f"IF(xxhash64({_TRIMMED}) IN ({listed}), line_no, NULL)"
+    return f"array_compact(transform({lines_of('text')}, (padded, line_no) -> {number}))"
+
+
+@only_result_kept
+def _removals(lines: DataFrame, widespread: DataFrame) -> DataFrame:
+    """For each text that loses lines, the numbers of those ``going``."""
+    return summarise(lines.join(widespread, LINE_KEY, "left_semi"), by=_TEXT_KEY, going="collect_set(line_no)")
