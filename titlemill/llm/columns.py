@@ -12,6 +12,13 @@ def word_count(text: str) -> str:
     return f"bigint(coalesce(regexp_count({text}, r'{WORD}'), 0))"
 
 
+def words_of(text: str) -> str:
+    """The words of a text. Replacing and splitting at one plain character is faster than matching ``WORD``."""
+    for code in range(0x09, 0x0E):
+        text = f"replace({text}, chr({code}), ' ')"
+    return f"array_remove(split({text}, ' '), '')"
+
+
 def has_word(text: str) -> str:
     """Whether a text is more than white space."""
     return f"{text} RLIKE r'{WORD}'"

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from titlemill.functions.arrays import let
-from titlemill.llm.columns import SPACE, WORD, Carried, has_word, lines_of, text_of, word_count
+from titlemill.llm.columns import SPACE, Carried, has_word, lines_of, text_of, word_count, words_of
 from titlemill.operators.tuning import computed_once
 
-SYMBOL = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 # The end of a sentence in Latin, Arabic, Indic and East Asian scripts, with any closing quotes and brackets.
 SENTENCE_END = r"[.!?…؟।。！？][\x22\x27)\]»”’」]*"
-MENU_SEPARATOR = r"\|| [>»›•·] "
+# Menu entries are separated by a bar, or by one of these between spaces.
+MENU_MARKS = ">»›•·"
 
 # Whole lines that are the label of a link or button.
 NAVIGATION_LABELS = (
@@ -75,7 +76,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), *
         **{text: "IF(text IS NULL, NULL, by_line.cleaned)"},
         n_words="by_word.n_words",
         word_chars="by_word.word_chars",
-        n_symbols=f"bigint(regexp_count(whole, r'{SYMBOL}'))",
+        n_symbols=f"bigint(regexp_count(whole, '[{SYMBOLS}]'))",
         n_dup_lines="by_line.n_dup_lines",
         n_repeat_words="by_word.n_repeat_words",
         base_failed=base_failed,
@@ -87,24 +88,38 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), *
 
 def line_fault(line: str, rules: QualityRules) -> str:
     """The first rule that a line breaks, or null."""
-    separators = f"regexp_count({line}, r'{MENU_SEPARATOR}')"
-    menu = let("n", separators, f"n >= 2 AND length({line}) < {rules.menu_entry_chars}L * (n + 1)")
+    short = f"length({line}) <= {rules.notice_chars}"
     label = rf"{line} RLIKE r'(?i)^[\s\p{{P}}]*+(?:{'|'.join(NAVIGATION_LABELS)})[\s\p{{P}}]*+$'"
     notice = f"{line} RLIKE r'(?i){'|'.join(BOILERPLATE_PHRASES)}'"
-    short = f"length({line}) <= {rules.notice_chars}"
-
-    finished = f"{line} RLIKE r'(?:{SENTENCE_END}|:){SPACE}*+$'"
-    prose = f"{line} RLIKE r'{SENTENCE_END}{SPACE}' AND {word_count(line)} >= {rules.prose_words}"
-    symbols = f"100L * regexp_count({line}, r'{SYMBOL}') > {rules.max_symbol_percent}L * length({line})"
-    shouting = let("n", f"regexp_count({line}, '[!?]{{2,}}')", f"n >= 3 AND 5L * n > {word_count(line)}")
     return f"""CASE
         WHEN NOT {has_word(line)} THEN NULL
-        WHEN {menu} OR {short} AND {label} THEN 'navigation'
+        WHEN {_is_menu(line, rules)} OR {short} AND {label} THEN 'navigation'
         WHEN {short} AND {notice} THEN 'boilerplate'
-        WHEN NOT ({finished} OR {prose}) OR {symbols} OR {shouting} THEN 'punctuation'
+        WHEN NOT {_has_sentence(line, rules)} OR {_is_noisy(line, rules)} THEN 'punctuation'
     END"""
 
 
+def _is_menu(line: str, rules: QualityRules) -> str:
+    """A search for plain bytes spares most lines the pattern."""
+    marked = " OR ".join(f"contains({line}, '{mark}')" for mark in f"|{MENU_MARKS}")
+    separators = rf"IF({marked}, regexp_count({line}, r'\|| [{MENU_MARKS}] '), 0)"
+    return let("n", separators, f"n >= 2 AND length({line}) < {rules.menu_entry_chars}L * (n + 1)")
+
+
+def _has_sentence(line: str, rules: QualityRules) -> str:
+    """The leading ``.*`` starts the search at the line's end, where it mostly succeeds at once."""
+    finished = f"{line} RLIKE r'(?s)^.*(?:{SENTENCE_END}|:){SPACE}*+$'"
+    prose = f"{line} RLIKE r'{SENTENCE_END}{SPACE}' AND {word_count(line)} >= {rules.prose_words}"
+    return f"({finished} OR {prose})"
+
+
+def _is_noisy(line: str, rules: QualityRules) -> str:
+    """Many symbols, or shouting. One sweep reduces the line to the ``marks`` that both rules count."""
+    symbols = f"100L * regexp_count(marks, '[{SYMBOLS}]') > {rules.max_symbol_percent}L * length({line})"
+    shouting = let("n", "regexp_count(marks, '[!?]{2,}')", f"n >= 3 AND 5L * n > {word_count(line)}")
+    return let("marks", f"regexp_replace({line}, '[^{SYMBOLS}!?]+', ' ')", f"{symbols} OR {shouting}")
+
+
 def _line_measures(text: str, rules: QualityRules) -> str:
     duplicates = let("worded", f"filter(lines, l -> {has_word('l')})", "size(worded) - size(array_distinct(worded))")
     measures = f"""named_struct(
@@ -123,13 +138,14 @@ def _word_measures(text: str) -> str:
         'word_chars', bigint(length(array_join(words, ''))),
         'n_repeat_words', IF(size(words) < 4, 0L, bigint({_words_in_repeated_windows('words')}))
     )"""
-    return let("words", f"regexp_extract_all({text}, r'{WORD}', 0)", measures)
+    return let("words", words_of(text), measures)
 
 
 def _words_in_repeated_windows(words: str) -> str:
-    """Sorting the windows by their 64-bit hash makes equal ones neighbours, so the cost is n log n."""
-    window = f"named_struct('hash', xxhash64({words}[i], {words}[i + 1], {words}[i + 2]), 'start', i)"
-    windows = f"sort_array(transform(sequence(0, size({words}) - 3), i -> {window}))"
-    repeated = "filter(windows, (w, k) -> w.hash = get(windows, k - 1).hash OR w.hash = get(windows, k + 1).hash)"
-    covered = f"flatten(transform({repeated}, w -> array(w.start, w.start + 1, w.start + 2)))"
-    return let("windows", windows, f"size(array_distinct({covered}))")
+    """Sorting the windows by their 64-bit hash makes equal ones neighbours. Most texts have none, and skip that."""
+    hashes = f"transform(slice({words}, 3, size({words})), (third, i) -> xxhash64({words}[i], {words}[i + 1], third))"
+    windows = let("starts", "sequence(0, size(hashes) - 1)", "sort_array(arrays_zip(hashes, starts))")
+    twins = "(start, k) -> sorted[k] = get(sorted, k - 1) OR sorted[k] = get(sorted, k + 1)"
+    repeated = let("windows", windows, let("sorted", "windows.hashes", f"filter(windows.starts, {twins})"))
+    covered = f"flatten(transform({repeated}, start -> array(start, start + 1, start + 2)))"
+    return let("hashes", hashes, f"IF(size(array_distinct(hashes)) = size(hashes), 0, size(array_distinct({covered})))")
