@@ -122,6 +122,18 @@ def test_a_value_is_found_although_its_neighbours_make_it_look_like_a_longer_inv
     assert together == " ".join(each)
 
 
+def test_cards_are_found_at_every_place_in_a_row_of_groups_of_any_length(spark):
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004"]
+    # No reading that takes in the filler passes the checksum.
+    settings = [f"{'0003 ' * before}{{}}{' 0003' * 9}" for before in (*range(9), 50_001)]
+    settings += ["0003 {} {} 0003", "4111 1111 1111 1112 {}", " ".join(["0003"] * 10)]
+    docs = documents(spark, [(n, setting.format(*cards), None) for n, setting in enumerate(settings)])
+    alone = replaced(spark, cards)
+    assert [(row.text, row.pseudonym_kinds) for row in sorted(pseudonymise(docs, SECRET).collect())] == [
+        (setting.format(*alone), ["card"] * setting.count("{}")) for setting in settings
+    ]
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     long_text = prose(7, 50_000)
     docs = documents(spark, [*ODD_ROWS, (10, f"{long_text} 4111111111111111", "a")])

@@ -31,6 +31,10 @@ _ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xE0, 0xFF))))
 _ADDRESS_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED, _ACCENTED.upper(), "ßÿ")
 _ADDRESS_CHARACTER = "[A-Za-z0-9À-ÖØ-öø-ÿ._%+-]"
 _MONTH = f"(?:{'|'.join([*MONTHS, *(month[:3] for month in MONTHS)])})"
+# Five or more groups of four digits, without one that starts a date or another word. Cards may lie anywhere in it.
+_GROUP_ROW = r"[0-9]{4}(?:[ -][0-9]{4}(?![A-Za-z0-9]|[./][0-9]|-[0-9]{1,3}(?![0-9]))){4,}+"
+# The first digits of the large card networks.
+_NETWORK = "^(?:2[2-7]|[3-6])"
 
 
 @dataclass(frozen=True)
@@ -85,22 +89,36 @@ def _first_valid(readings: str, pseudonym: str) -> str:
     return let("whole", "found", f"get(array_compact({tries}), 0)")
 
 
-def _card(cipher: _Cipher) -> str:
-    """Keeps the first digit, which names the network, and gets a right Luhn digit.
+def _luhn_digit(body: str) -> str:
+    doubled = "(d, i) -> IF(i % 2 = 0, 2 * int(d) - IF(int(d) > 4, 9, 0), int(d))"
+    return f"pmod(-aggregate(transform({_fields(f'reverse({body})', '.')}, {doubled}), 0, (a, b) -> a + b), 10)"
+
+
+def _is_card(digits: str) -> str:
+    body = f"left({digits}, length({digits}) - 1)"
+    return f"length({digits}) <= 19 AND {_luhn_digit(body)} = int(right({digits}, 1))"
 
-    In a row of five to seven groups of digits, any four that start like the number of a network are tried.
+
+def _cut_at_cards(row: str) -> str:
+    """A row of groups as its cards and what lies between them, in time linear in its length.
+
+    Each group at which a valid card starts gets a mark, and a pattern then takes the cards from the left.
+    In a row that divides into whole cards, a reading across two of them gives way to a valid second one.
     """
+    checked = let("digits", "translate(reading, ' -', '')", _is_card("digits"))
+    readings = rf"regexp_extract_all({row}, r'\b(?=([0-9].{{18}}))', 1)"
+    valid = f"transform({readings}, (reading, n) -> (n % 4 = 0 OR reading RLIKE '{_NETWORK}') AND {checked})"
+    gives_way = "size(valid) % 4 = 1 AND n % 4 > 0 AND get(valid, n - n % 4 + 4)"
+    group = f"IF(get(valid, n) AND NOT ({gives_way}), concat('!', four), four)"
+    marked = let("valid", valid, f"array_join(transform({_fields(row, '[0-9]+.?')}, (four, n) -> {group}), '')")
+    return f"transform({_fields(marked, '![0-9]{4}(?:.!?[0-9]{4}){3}|[^!]+')}, piece -> replace(piece, '!'))"
 
-    def check_digit(body: str) -> str:
-        doubled = "(d, i) -> IF(i % 2 = 0, 2 * int(d) - IF(int(d) > 4, 9, 0), int(d))"
-        return f"pmod(-aggregate(transform({_fields(f'reverse({body})', '.')}, {doubled}), 0, (a, b) -> a + b), 10)"
 
-    valid = f"{check_digit('left(compact, length(compact) - 1)')} = int(right(compact, 1))"
+def _card(cipher: _Cipher) -> str:
+    """Keeps the first digit, which names the network, and gets a right Luhn digit."""
     middle = cipher.characters("substr(compact, 2, length(compact) - 2)", "concat('card', left(compact, 1))")
-    pseudonym = let("body", f"concat(left(compact, 1), {middle})", f"concat(body, {check_digit('body')})")
-    four_groups = r"regexp_extract_all(found, r'\b(?=2[2-7]|[3-6])(?=(.{19}))', 1)"
-    readings = f"array_distinct(array_append({four_groups}, left(found, 19)))"
-    return _first_valid(readings, _in_same_layout("[0-9]", valid, pseudonym))
+    pseudonym = let("body", f"concat(left(compact, 1), {middle})", f"concat(body, {_luhn_digit('body')})")
+    return _in_same_layout("[0-9]", _is_card("compact"), pseudonym)
 
 
 def _iban(cipher: _Cipher) -> str:
@@ -216,8 +234,7 @@ KINDS = (
     _Kind("iban", "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
     _Kind(
         "card",
-        "[0-9]{4}(?!(?:[ -][0-9]{4}){7})(?:[ -][0-9]{4}){4,6}(?![-/][0-9])"
-        "|[2-6][0-9]{12,18}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}",
+        _GROUP_ROW + "|[2-6][0-9]{12,18}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}",
         _card,
     ),
     _Kind("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
@@ -269,9 +286,13 @@ def pseudonymise(docs: DataFrame, secret: str, *, text: str = "text", inverse: b
     )
     carried = Carried(docs, text=text)
     candidates = _fields("coalesce(text, '')", any_value)
-    matched = computed_once(carried.rows, f"transform({candidates}, found -> CASE {by_kind} END) AS matches")
-    replaced = _with_fields("text", any_value, "transform(matches, m -> coalesce(m.pseudonym, m.found))")
-    kinds = "filter(matches, m -> m.pseudonym IS NOT NULL).kind"
+    pieces = f"IF(candidate RLIKE r'^{_GROUP_ROW}$', {_cut_at_cards('candidate')}, array(candidate))"
+    between = "named_struct('kind', NULL, 'found', found, 'pseudonym', NULL)"
+    judged = f"transform({pieces}, found -> CASE {by_kind} ELSE {between} END)"
+    matched = computed_once(carried.rows, f"transform({candidates}, candidate -> {judged}) AS matches")
+    rejoined = "array_join(transform(pieces, m -> coalesce(m.pseudonym, m.found)), '')"
+    replaced = _with_fields("text", any_value, f"transform(matches, pieces -> {rejoined})")
+    kinds = "filter(flatten(matches), m -> m.pseudonym IS NOT NULL).kind"
     return carried.restore(
         matched,
         **{text: f"IF(size(matches) = 0, text, {replaced})"},
