@@ -5,6 +5,7 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, runs_in_python, with_clashes
 from tests.support import rows
@@ -106,6 +107,12 @@ def test_slashed_dates_keep_their_order_of_day_and_month_and_so_come_back(spark)
     assert replaced(spark, [text], inverse=True) == [" ".join(given)]
 
 
+def test_a_date_whose_walk_does_not_end_is_an_error_and_not_a_wrong_pseudonym(spark, monkeypatch):
+    monkeypatch.setattr("titlemill.llm.pseudonyms.MAX_DATE_STEPS", 1)
+    with pytest.raises(PySparkException, match="another secret"):
+        replaced(spark, [" ".join(f"2024-01-{day:02d}" for day in range(1, 32))])
+
+
 def test_a_value_is_found_although_its_neighbours_make_it_look_like_a_longer_invalid_one(spark):
     settings = {
         "4111 1111 1111 1111": "Paid in 2024 {} by card",

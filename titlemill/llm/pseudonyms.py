@@ -20,7 +20,7 @@ FEISTEL_TURNS = 10
 
 # Dates from 1900 to 2099 are permuted among themselves. These are 17 * 4297 days.
 FIRST_YEAR, DAY_RADICES = 1900, (17, 4297)
-# A date takes two steps on average. Under one secret in a billion, some date would need more than these.
+# A date takes two steps on average. The one secret in a billion under which it needs more than these is refused.
 MAX_DATE_STEPS = 64
 MONTHS = (
     "January", "February", "March", "April", "May", "June",
@@ -185,7 +185,9 @@ def _date(cipher: _Cipher) -> str:
     permuted = cipher.symbols(f"array(k DIV {low}, k % {low})", f"array({high}, {low})", "'date'")
     step = let("k", "coalesce(reached, n)", let("p", permuted, f"int(p[0] * {low} + p[1])"))
     alike = f"(day(date_add({first}, reached)) > 12) = (day(date_add({first}, n)) > 12)"
-    walked = f"aggregate(sequence(1, {MAX_DATE_STEPS}), int(NULL), (reached, hop) -> IF({alike}, reached, {step}))"
+    onward = f"(reached, hop) -> IF({alike}, reached, {step})"
+    arrived = f"reached -> IF({alike}, reached, raise_error('A date has no pseudonym. Choose another secret.'))"
+    walked = f"aggregate(sequence(1, {MAX_DATE_STEPS}), int(NULL), {onward}, {arrived})"
     padded = "NOT found RLIKE '[A-Z]' AND length(found) = 10"
     pattern = f"""CASE
         WHEN substr(layout, i + 1, 1) = 'y' THEN 'yyyy'
