@@ -1,6 +1,7 @@
 """Lines are cleaned before documents are judged. The junk is made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, runs_in_python, with_clashes, words
@@ -65,6 +66,22 @@ def test_each_rule_removes_its_lines_and_spares_prose(spark):
     ]
 
 
+def test_lines_of_random_marks_are_judged_as_plain_counting_would(spark):
+    def faults(line: str) -> list[str]:
+        separators, shouts = len(re.findall(r"\|| [>»] ", line)), len(re.findall("[!?]{2,}", line))
+        if separators >= 2 and len(line) < 30 * (separators + 1):
+            return ["navigation"]
+        finished = line.rstrip().endswith(":") or line.rstrip().rstrip(")").endswith(tuple(".!?。"))
+        has_sentence = finished or re.search(r"[.!?。]\)*\s", line) and len(words(line)) >= 10
+        noisy = 10 * sum(map(line.count, "#|>")) > len(line) or shouts >= 3 and 5 * shouts > len(words(line))
+        return ["punctuation"] if words(line) and (noisy or not has_sentence) else []
+
+    rng, pieces = random.Random(3), [*["word ", " "] * 4, *".!?。:)#|>\r😀", "!!", " » ", " > "]
+    content = [(n, "".join(rng.choices(pieces, k=n % 50)), None) for n in range(3000)]
+    result = apply_quality_rules(documents(spark, content))
+    assert rows(result.select("doc_id", "removed_for")) == rows([(n, faults(line)) for n, line, _ in content])
+
+
 def test_a_document_is_rejected_once_it_loses_more_than_the_limit(spark):
     clean = prose(4, 60)
     content = [(extra, f"{clean}\n{'x' * (len(clean) + extra)}", None) for extra in (1, 2)]
