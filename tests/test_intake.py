@@ -10,12 +10,12 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, frame, rows, stopping_at
-from titlemill.plans.intake import archive, health, housekeeping, importer, raw, resume
+from tests.support import Stop, frame, rows, settings, stopping_at
+from titlemill.plans.intake import archive, health, housekeeping, importer, profiles, raw, resume
 from titlemill.plans.intake.folder import ImportOptions, import_folder, lingering_files
 from titlemill.plans.intake.staging import STAGED_ROWS, Staging
 from titlemill.sources.datasets import DROPPED_FILES, IMPORT_ATTEMPTS, read_table, table_path
-from titlemill.sources.drops import inspect_drops
+from titlemill.sources.drops import inspect_drops, spread_records, well_formed_records
 from titlemill.sources.landing import OwnLandingFolder
 from titlemill.storage.tables import Change, TableSet
 from titlemill.streaming.watch import watch_folder
@@ -213,3 +213,24 @@ def test_long_drops_give_the_same_rows_and_log_when_tasks_share_their_records(sp
     assert len(change.publish().paths(STAGED_ROWS)) == 2
     assert rows(shared.rows()) == rows(usual.rows())
     assert rows(shared.log()) == rows(usual.log())
+
+
+def test_long_drops_are_shared_among_tasks_and_are_landed_and_profiled_like_short_ones(spark, monkeypatch):
+    long_text = HEADER + "".join(f'title {n},{n},"a\nb"\n' for n in range(200))
+    files = [(1, "a.csv", long_text, 0), (2, "b.csv", long_text + 'x,1,,,,\n"open', 0), (3, "c.csv", HEADER + "a,", 0)]
+    given = drops(spark, *files).coalesce(1)
+
+    def outcomes():
+        landed, salvaged = TableSet.scratch(spark), TableSet.scratch(spark)
+        raw.land_records(given, landed)
+        raw.salvage_records(given, salvaged)
+        stored = [(landed, raw.RAW_RECORDS), (salvaged, raw.RAW_RECORDS), (salvaged, raw.BAD_RECORDS)]
+        return [rows(profiles.column_types(given)), *(rows(tables.current().read(table)) for tables, table in stored)]
+
+    as_short_drops = outcomes()
+    monkeypatch.setattr("titlemill.sources.drops.LONG_DROP_BYTES", 1000)
+    assert all(as_short_drops) and outcomes() == as_short_drops
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = spread_records(given, well_formed_records).selectExpr("drop_id", "spark_partition_id()").distinct()
+        assert dict(tasks.groupBy("drop_id").count().collect()) == {1: 8, 3: 1}

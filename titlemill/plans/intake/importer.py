@@ -11,15 +11,20 @@ from titlemill.operators.grouping import summarise
 from titlemill.operators.merge import merge_titles
 from titlemill.operators.skew import join_per_key
 from titlemill.plans.intake.staging import DESTINATION, IMPORT_LOG, RECEIPTS, STAGED_ROWS, VOID_DROPS, Staging
-from titlemill.sources.drops import CLEANED_CELLS, IS_CSV_DROP, RECORD_COUNT, RECORD_LIST, RECORD_TITLE, inspect_drops
+from titlemill.sources.drops import (
+    CLEANED_CELLS,
+    IS_CSV_DROP,
+    LONG_DROP_BYTES,
+    RECORD_COUNT,
+    RECORD_LIST,
+    RECORD_TITLE,
+    inspect_drops,
+)
 from titlemill.storage.tables import Change, Snapshot
 from titlemill.storage.workspace import measured
 
 logger = logging.getLogger(__name__)
 
-# The records of a drop above this size are shared among many tasks, not merged within its row.
-LONG_DROP_BYTES = 8 * 2**20
-
 _RECORDS_READ = "slice(records, 2, records_read)"
 _LINE = let("fields", csv_fields("record"), f"struct({RECORD_TITLE}, record_no, {RECORD_COUNT}, {RECORD_LIST})")
 _MERGED_TITLES = grouped(

@@ -7,7 +7,7 @@ from titlemill.functions.headers import LIST_MARK, is_list_column, normalised, s
 from titlemill.functions.text import is_present
 from titlemill.operators.grouping import summarise
 from titlemill.operators.skew import join_per_key
-from titlemill.sources.drops import well_formed_drops
+from titlemill.sources.drops import spread_records, well_formed_drops, well_formed_records
 from titlemill.storage.workspace import materialise
 
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
@@ -60,9 +60,8 @@ def header_names(drops: DataFrame) -> DataFrame:
 
 def column_types(drops: DataFrame) -> DataFrame:
     """Per column of each well-formed drop with data: the narrowest type that fits all its cells."""
-    filled_drops = well_formed_drops(drops).where("data_records > 0")
     # The header's fields are kept, as cells without a type, so that a column without any cell has a row.
-    records = filled_drops.selectExpr("drop_id", "data_records", "posexplode_outer(records) AS (record_no, record)")
+    records = spread_records(drops, well_formed_records).where("data_records > 0")
     cells = records.selectExpr("* EXCEPT (record)", f"posexplode({csv_fields('record')}) AS (column_no, cell)")
     return summarise(
         cells.selectExpr("*", f"IF(record_no = 0, NULL, {cell_type('cell')}) AS cell_type"),

@@ -21,7 +21,8 @@ from titlemill.sources.drops import (
     TITLE_CELL,
     WAS_WELL_FORMED,
     split_drops,
-    well_formed_drops,
+    spread_records,
+    well_formed_records,
 )
 from titlemill.storage.tables import Snapshot, Table, TableSet
 from titlemill.storage.workspace import discard, materialise, temporary_steps
@@ -65,8 +66,7 @@ def land_records(drops: DataFrame, tables: TableSet) -> None:
     up with nulls to the header's length.
     """
     change = tables.begin()
-    sound = well_formed_drops(_not_landed(drops, change)).selectExpr("*", "size(header) AS header_fields")
-    records = sound.selectExpr("*", "posexplode_outer(records) AS (record_no, record)")
+    records = spread_records(_not_landed(drops, change), well_formed_records)
     change.write(append={RAW_RECORDS: _with_fields(records)})
     change.publish()
 
@@ -96,7 +96,7 @@ def land_archived_files(staging: Staging) -> None:
 def salvage_records(drops: DataFrame, tables: TableSet) -> None:
     """Like ``land_records``, but keep the good records of damaged files and quarantine the rest."""
     change = tables.begin()
-    records = materialise(judged_records(_not_landed(drops, change)))
+    records = materialise(spread_records(_not_landed(drops, change), judged_records))
     bad = records.where("reason IS NOT NULL").selectExpr("*", f"size({csv_fields('record')}) AS field_count")
     change.write(append={RAW_RECORDS: _with_fields(records.where("reason IS NULL")), BAD_RECORDS: bad})
     discard(records)

@@ -3,6 +3,8 @@
 A drop is judged and cut up in the task that holds it, so no drop can affect another.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from titlemill.functions.csv_text import csv_fields, csv_records, ends_inside_quotes, is_wider_than
@@ -10,6 +12,9 @@ from titlemill.functions.headers import COUNT_HEADER, TITLE_HEADER, column_roles
 from titlemill.functions.text import clean_title, related_list, valid_count
 from titlemill.operators.tuning import computed_once
 
+# The records of a drop above this size are shared among many tasks, not worked on within its row.
+LONG_DROP_BYTES = 8 * 2**20
+
 IS_TOP_LEVEL_FILE = "NOT is_directory AND NOT contains(file_path, '/')"
 IS_CSV_DROP = f"{IS_TOP_LEVEL_FILE} AND endswith(file_path, '.csv')"
 
@@ -69,3 +74,21 @@ def well_formed_drops(drops: DataFrame) -> DataFrame:
     """The split CSV drops that have a header, closed quotes and no over-long record."""
     judged = computed_once(split_drops(drops.where(IS_CSV_DROP)), _FAULT, "size(records) - 1 AS data_records")
     return judged.where("fault IS NULL")
+
+
+def spread_records(drops: DataFrame, records_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``records_of(drops)``, with the records of long drops dealt to all tasks by their ``record_no``.
+
+    The other drops are not shuffled. Long ones are told by their listed size, so that the scan for
+    them can skip most of a table by its statistics. The rows are the same whatever that size says.
+    """
+    is_long = f"size_bytes > {LONG_DROP_BYTES}"
+    dealt = records_of(drops.where(is_long)).repartition("drop_id", "record_no")
+    return records_of(drops.where(f"({is_long}) IS NOT TRUE")).union(dealt)
+
+
+def well_formed_records(drops: DataFrame) -> DataFrame:
+    """Each ``record`` of the well-formed drops as text, with its ``record_no``; the header is number 0."""
+    sound = well_formed_drops(drops).selectExpr("*", "size(header) AS header_fields")
+    of_drop = ("drop_id", "file_path", "data_records", "header_fields")
+    return sound.selectExpr(*of_drop, "posexplode_outer(records) AS (record_no, record)")
