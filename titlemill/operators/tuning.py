@@ -1,6 +1,6 @@
-"""Two aids for steps that spend their time on text rather than on reading or shuffling."""
+"""Aids for steps that spend their time on text rather than on reading or shuffling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def on_all_cores(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
@@ -15,6 +15,11 @@ def on_all_cores(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> D
     return rows.repartition(cores, *key) if 2 * splits <= cores else rows
 
 
+def task_count(spark: SparkSession, total_bytes: int, task_bytes: int) -> int:
+    """Enough tasks for each to get at most ``task_bytes`` of a step's work, and for every core to have one."""
+    return max(total_bytes // task_bytes + 1, spark.sparkContext.defaultParallelism)
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Add costly, named columns by which the rows will be filtered.
 

@@ -1,11 +1,19 @@
 """Which titles the deliveries connect, and how often."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from titlemill.operators.grouping import summarise
+from titlemill.operators.tuning import task_count
 from titlemill.plans.cleaning.lines import RELATED_CELLS, cleaned, each_line_once
-from titlemill.sources.datasets import PAIR
-from titlemill.storage.workspace import materialise
+from titlemill.sources.datasets import LINE_KEY, PAIR
+from titlemill.storage.workspace import materialise, materialise_measured, only_result_kept
+
+# The size of the pairs that one task makes or counts, and what a pair takes in memory besides its text.
+TASK_PAIR_BYTES = 128 * 2**20
+_PAIR_OVERHEAD = 64
+# Titles are weighed by slots of their hash, so that the crowded ones always fit in a broadcast.
+_SLOTS = 2**16
 
 
 def attested_pairs(title_rows: DataFrame) -> DataFrame:
@@ -23,9 +31,7 @@ def co_listed(title_rows: DataFrame, min_lines: int = 3) -> DataFrame:
     paired with itself counts its own lines in the same pass.
     """
     lines = each_line_once(title_rows, f"sort_array(array_distinct(array_remove({RELATED_CELLS}, ''))) AS listed")
-    firsts = lines.selectExpr("listed", "posexplode_outer(listed) AS (n, title_a)")
-    pairs = firsts.selectExpr("title_a", "explode(slice(listed, n + 1, size(listed))) AS title_b")
-    frequent = materialise(pairs.groupBy("title_a", "title_b").count().where(f"count >= {min_lines}"))
+    frequent = _frequent_pairs(lines, min_lines)
 
     alone = frequent.where("title_a = title_b").select("title_a", "count")
     return (
@@ -34,3 +40,40 @@ def co_listed(title_rows: DataFrame, min_lines: int = 3) -> DataFrame:
         .join(alone.toDF("title_b", "lines_b"), "title_b")
         .selectExpr("title_a", "title_b", "count AS lines_both", "lines_a", "lines_b")
     )
+
+
+@only_result_kept
+def _frequent_pairs(lines: DataFrame, min_lines: int) -> DataFrame:
+    """The pairs ``title_a <= title_b`` that are ``listed`` on at least ``min_lines`` lines, with their ``count``.
+
+    Spark sizes tasks by the lines, but their pairs take many times the room. So the pairs are weighed
+    first, and get as many tasks as they need. A title travels with the rest of its list to the task that
+    makes and counts its pairs, where the rare ones end. The lines of a crowded title are dealt into
+    shares, whose counts are all kept until they have been added up.
+    """
+    stored = materialise(lines.selectExpr("listed", f"hash({', '.join(LINE_KEY)}) AS salt"))
+    weighed = summarise(_first_titles(stored), by="slot", weight="sum(weight)")
+    slots, found = materialise_measured(weighed, weight="sum(weight)")
+    tasks = task_count(lines.sparkSession, total := found.get("weight") or 0, TASK_PAIR_BYTES)
+    share_bytes = total // (4 * tasks) + 1
+    crowded = slots.selectExpr("slot", f"weight div {share_bytes} + 1 AS shares").where("shares > 1")
+
+    firsts = _first_titles(stored.repartition(tasks, "salt")).join(F.broadcast(crowded), "slot", "left")
+    dealt = firsts.selectExpr("title_a", "pmod(salt, shares) AS share", "later").repartition(tasks, "title_a", "share")
+    pairs = dealt.selectExpr("title_a", "share", "explode_outer(array_append(later, title_a)) AS title_b")
+    counted = pairs.groupBy(*pairs.columns).count().where(f"count >= {min_lines} OR share IS NOT NULL")
+    pair = ("title_a", "title_b")
+    return summarise(counted.repartition(tasks, *pair), by=pair, count="sum(count)").where(f"count >= {min_lines}")
+
+
+def _first_titles(lines: DataFrame) -> DataFrame:
+    """Each listed title with the ``later`` ones of its line, its ``slot``, and the ``weight`` of its pairs in bytes."""
+    pair_bytes = f"{_PAIR_OVERHEAD} + 2L * octet_length(concat_ws('', listed)) div greatest(size(listed), 1)"
+    sized = lines.selectExpr("*", f"{pair_bytes} AS pair_bytes")
+    return sized.selectExpr("*", "posexplode(listed) AS (n, title_a)").selectExpr(
+        "salt",
+        "title_a",
+        "slice(listed, n + 2, size(listed)) AS later",
+        f"pmod(xxhash64(title_a), {_SLOTS}) AS slot",
+        "(size(listed) - n) * pair_bytes AS weight",
+    )
