@@ -6,6 +6,8 @@ from pathlib import Path
 
 from tests.support import rows, settings
 from titlemill.plans.cleaning import pairs
+from titlemill.plans.intake import large_delivery
+from titlemill.plans.intake.staging import Staging
 from titlemill.sources.datasets import LIST_CELLS
 
 
@@ -47,3 +49,18 @@ def test_a_pair_counts_all_its_lines_when_those_of_a_crowded_title_are_shared(sp
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = rows(pairs.co_listed(lines.union(lines)))
     assert found == rows([("baker", f"cook {n}", 3, 302, 3) for n in range(100)])
+
+
+def test_importing_a_longer_delivery_takes_no_more_memory_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(vars(large_delivery), "TASK_TEXT_BYTES", 2**17)
+
+    def peak(count: int) -> int:
+        path, staging = tmp_path / f"{count}.csv", Staging.scratch(spark)
+        records = (f"chef,{n if n >= count // 2 else ''},{n},a,b,c,d,e,f,g,h,i\n" for n in range(count))
+        path.write_text("title,pdl_count" + "," * 10 + "\n" + "".join(records))
+        _, memory = with_peak_memory(spark, lambda: large_delivery.import_delivery(str(path), staging, 2**14))
+        summary = large_delivery.delivery_summary(staging.current())
+        assert rows(summary) == rows([(1, "chef", count // 2, count, count + 9)])
+        return memory
+
+    assert peak(180_000) < 2 * peak(30_000)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from titlemill.functions.csv_text import csv_fields, ends_inside_quotes
 from titlemill.functions.quoting import sql_text
-from titlemill.operators.grouping import first_value, summarise
+from titlemill.operators.grouping import summarise
 from titlemill.operators.ids import highest_id
+from titlemill.operators.tuning import task_count
 from titlemill.plans.intake.importer import write_log
 from titlemill.plans.intake.staging import DELIVERY_CELLS, DESTINATION, IMPORT_LOG, VOID_DROPS, Staging
 from titlemill.sources.datasets import FILE_VERSION
@@ -16,6 +17,9 @@ from titlemill.storage import files
 from titlemill.storage.tables import Change, Snapshot
 from titlemill.storage.workspace import materialise, materialise_measured, temporary_steps
 
+# The text that one task cuts and merges. As rows of single cells it takes over ten times the room.
+TASK_TEXT_BYTES = 16 * 2**20
+
 # Writers leave markers and checksums beside the parts, such as ``_SUCCESS``.
 _IS_PART = "NOT is_directory AND (endswith(file_path, '.csv') OR NOT file_path RLIKE '^[_.]')"
 
@@ -63,22 +67,13 @@ def stage_deliveries(deliveries: DataFrame, chunks: DataFrame, change: Change) -
     """Write the merged records of some deliveries, each known by its ``drop_id``, and their log rows.
 
     The chunks hold whole records, and name their ``part`` unless the delivery is one file. Every record
-    is cut and cleaned once, for one aggregation. A fault shows only when all have been read, so the rows
-    of a faulty delivery are written too, and are void from the start.
+    is cut and cleaned once. A fault shows only when all have been read, so the rows of a faulty delivery
+    are written too, and are void from the start. More text gets more tasks, not larger ones.
     """
-    parts = materialise(describe_parts(chunks))
-    cut = data_records(chunks, parts).selectExpr("*", f"{csv_fields('record')} AS fields")
-    lines = cut.selectExpr("drop_id", "position", *CLEANED_CELLS, _RECORD_FAULT)
-    # With a plain explode, Spark would first test each list for emptiness and so clean it twice.
-    cells = lines.selectExpr("*", "explode_outer(array_append(related, NULL)) AS related_title")
-    of_title = "FILTER (WHERE related_title IS NULL)"
-    merged = summarise(
-        cells,
-        by=["drop_id", "title", "related_title"],
-        pdl_count=f"{first_value('pdl_count', 'position')} {of_title}",
-        records=f"count(*) {of_title}",
-        fault=f"min(fault) {of_title}",
-    )
+    parts, found = materialise_measured(describe_parts(chunks), text_bytes="sum(part_bytes)")
+    tasks = task_count(chunks.sparkSession, found.get("text_bytes") or 0, TASK_TEXT_BYTES)
+    cut = data_records(chunks, parts, tasks).selectExpr("*", f"{csv_fields('record')} AS fields")
+    merged = _merged_cells(cut.selectExpr("portion", "drop_id", "position", *CLEANED_CELLS, _RECORD_FAULT), tasks)
     change.write(append={DELIVERY_CELLS: merged.join(deliveries.selectExpr("*", *DESTINATION), "drop_id")})
 
     if write_log(_log_rows(deliveries, parts, change.written(DELIVERY_CELLS)), change):
@@ -96,6 +91,31 @@ def delivery_summary(staging: Snapshot) -> DataFrame:
     )
 
 
+def _merged_cells(lines: DataFrame, tasks: int) -> DataFrame:
+    """Per delivery and title a row for each related title, and one with its first count, records and fault.
+
+    Each portion is merged where it lies, so a frequent title sends each of its rows once from a task.
+    """
+    # With a plain explode, Spark would first test each list for emptiness and so clean it twice.
+    cells = lines.selectExpr("*", "explode_outer(array_append(related, NULL)) AS related_title")
+    key = ("title", "related_title", "drop_id")
+    of_title = (f"IF(related_title IS NULL, {name}, NULL) AS {name}" for name in ("pdl_count", "position", "fault"))
+    per_portion = summarise(
+        cells.selectExpr(*key, "portion", *of_title),
+        by=[*key, "portion"],
+        first_count="min(IF(pdl_count IS NULL, NULL, struct(position, pdl_count)))",
+        records="count(position)",
+        fault="min(fault)",
+    )
+    return summarise(
+        per_portion.repartition(tasks, *key),
+        by=key,
+        pdl_count="min(first_count).pdl_count",
+        records="sum(records)",
+        fault="min(fault)",
+    )
+
+
 def _log_rows(deliveries: DataFrame, parts: DataFrame, cells: DataFrame) -> DataFrame:
     titles = cells.where("related_title IS NULL").select("drop_id", "records", "fault")
     unread = parts.where("fault IS NOT NULL").selectExpr("drop_id", "NULL", "struct(0 AS rank, part, fault AS message)")

@@ -6,7 +6,7 @@ until one knows whether it stands inside quotes. This reader shares a file among
 1. The task that scans a chunk works out, for each state in which the chunk might begin, the state in
    which it would end and where its first record would end.
 2. These few numbers are chained over the file's chunks, which tells each its true first record end.
-3. The file is read again, cut at these places. No text is shuffled.
+3. The file is read again, cut at these places. No text is shuffled for this.
 """
 
 import codecs
@@ -58,14 +58,19 @@ def describe_parts(chunks: DataFrame) -> DataFrame:
 
     The first record of a delivery is a header. That of a later part is one only if it names the title
     and the count column; otherwise it is data, and the part goes on under the header before it.
+    A part starts after ``bytes_before`` of the ``delivery_bytes``, and has ``part_bytes`` of them.
     """
-    texts = chunks.selectExpr("*", f"{CHUNK_TEXT} AS text").selectExpr("*", f"{first_record('text')} AS opening")
+    # The aggregation sorts its input, so the text itself stays out of it.
+    texts = chunks.selectExpr("*", f"{CHUNK_TEXT} AS text").selectExpr(
+        "*", f"{first_record('text')} AS opening", "text IS NULL AS is_binary", "octet_length(content) AS bytes"
+    )
     parts = summarise(
         texts,
         by=["drop_id", "part"],
         opening=first_value("opening", "start"),
         opens_at=first_value("IF(opening IS NULL, NULL, start)", "start"),
-        fault=f"coalesce(max(fault), IF(bool_or(text IS NULL), '{NOT_TEXT}', NULL))",
+        fault=f"coalesce(max(fault), IF(bool_or(is_binary), '{NOT_TEXT}', NULL))",
+        part_bytes="coalesce(sum(bytes), 0)",
     ).selectExpr("*", f"{csv_fields('opening')} AS names")
     so_far = "OVER (PARTITION BY drop_id ORDER BY part)"
     judged = parts.selectExpr("*", *column_roles("names")).selectExpr(
@@ -81,15 +86,26 @@ def describe_parts(chunks: DataFrame) -> DataFrame:
         "IF(has_header, opens_at, NULL) AS header_chunk",
         "size(header) AS header_fields",
         *column_roles("header"),
+        "part_bytes",
+        f"sum(part_bytes) {so_far} - part_bytes AS bytes_before",
+        "sum(part_bytes) OVER (PARTITION BY drop_id) AS delivery_bytes",
     )
 
 
-def data_records(chunks: DataFrame, parts: DataFrame) -> DataFrame:
-    """Each raw data ``record`` of the sound parts, with its ``position`` in its delivery and its header's layout."""
+def data_records(chunks: DataFrame, parts: DataFrame, portions: int | None = None) -> DataFrame:
+    """Each raw data ``record`` of the sound parts, with its ``position`` in its delivery and its header's layout.
+
+    The records come partitioned by ``portion``. Portions hold about equally much text; by default each core has one.
+    """
+    portions = portions or chunks.sparkSession.sparkContext.defaultParallelism
     sound = chunks.drop("fault").join(parts.where("fault IS NULL"), ["drop_id", "part"])
-    records = sound.selectExpr("*", f"posexplode_outer({csv_records('CAST(content AS string)')}) AS (n, record)")
+    stretch = f"floor((bytes_before + start) / greatest(delivery_bytes, 1) * {portions})"
+    placed = sound.selectExpr("*", f"int(pmod(hash(drop_id) + {stretch}, {portions})) AS portion")
+    dealt = placed.repartitionById(portions, "portion")
+    records = dealt.selectExpr("*", f"posexplode_outer({csv_records('CAST(content AS string)')}) AS (n, record)")
     data = records.where("n > 0 OR n = 0 AND NOT start <=> header_chunk")
-    return data.selectExpr("drop_id", "part", "struct(part, start, n) AS position", "record", "header_fields", *ROLES)
+    position = "struct(part, start, n) AS position"
+    return data.selectExpr("drop_id", "part", position, "record", "header_fields", *ROLES, "portion")
 
 
 def _effects(content: bytes, start: int) -> list[tuple[int, int | None]]:
