@@ -81,8 +81,11 @@ def spread_records(drops: DataFrame, records_of: Callable[[DataFrame], DataFrame
 
     The other drops are not shuffled. Long ones are told by their listed size, so that the scan for
     them can skip most of a table by its statistics. The rows are the same whatever that size says.
+    Where no drop is long, the plan has no branch for them.
     """
     is_long = f"size_bytes > {LONG_DROP_BYTES}"
+    if not drops.isStreaming and drops.where(is_long).isEmpty():
+        return records_of(drops)
     dealt = records_of(drops.where(is_long)).repartition("drop_id", "record_no")
     return records_of(drops.where(f"({is_long}) IS NOT TRUE")).union(dealt)
 
