@@ -1,5 +1,6 @@
 """Import deliveries that are far too large for a row, or for a machine, with the same outcome as small ones."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from titlemill.functions.csv_text import csv_fields, ends_inside_quotes
@@ -11,11 +12,11 @@ from titlemill.plans.intake.importer import write_log
 from titlemill.plans.intake.staging import DELIVERY_CELLS, DESTINATION, IMPORT_LOG, VOID_DROPS, Staging
 from titlemill.sources.datasets import FILE_VERSION
 from titlemill.sources.drops import CLEANED_CELLS, LACKING_COLUMN, OPEN_QUOTE, TOO_WIDE
-from titlemill.sources.landing import CHUNK_BYTES, list_folder, read_spans
-from titlemill.sources.large_csv import data_records, describe_parts, record_spans
+from titlemill.sources.landing import CHUNK_BYTES, list_folder, read_spans, reading_tasks
+from titlemill.sources.large_csv import data_records, describe_parts, inspect_chunks, record_spans
 from titlemill.storage import files
 from titlemill.storage.tables import Change, Snapshot
-from titlemill.storage.workspace import materialise, materialise_measured, temporary_steps
+from titlemill.storage.workspace import materialise, materialise_measured, measured, temporary_steps
 
 # The text that one task cuts and merges. As rows of single cells it takes over ten times the room.
 TASK_TEXT_BYTES = 16 * 2**20
@@ -32,6 +33,11 @@ _RECORD_FAULT = f"""
     END AS fault
 """
 
+# What the log needs to know of the cells of a delivery.
+_TOTALS = {"records": "sum(records)", "titles": "count_if(related_title IS NULL)", "fault": "min(fault)"}
+_FAULT = pa.struct({"rank": "int32", "part": "string", "message": "string"})
+_TOTALS_ROW = pa.schema({"drop_id": "int64", "records": "int64", "titles": "int64", "fault": _FAULT})
+
 
 def import_delivery(path: str, staging: Staging, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Stage a CSV file, or a folder of parts whose names keep the order, as a single load.
@@ -41,8 +47,13 @@ def import_delivery(path: str, staging: Staging, chunk_bytes: int = CHUNK_BYTES)
     """
     spark, change = staging.spark, staging.begin()
     with temporary_steps(spark):
-        parts = materialise(list_folder(spark, path).where(_IS_PART))
-        modified_at, size_bytes = parts.selectExpr("unix_micros(max(modified_at))", "sum(size_bytes)").first()
+        parts, listed = materialise_measured(
+            list_folder(spark, path).where(_IS_PART),
+            chunks=f"sum(greatest(ceil(try_divide(size_bytes, {chunk_bytes})), 1))",
+            modified_at="unix_micros(max(modified_at))",
+            size_bytes="sum(size_bytes)",
+        )
+        modified_at, size_bytes = listed.get("modified_at"), listed.get("size_bytes")
         if size_bytes is None:
             raise FileNotFoundError(f"There are no files at {path}")
 
@@ -53,8 +64,10 @@ def import_delivery(path: str, staging: Staging, chunk_bytes: int = CHUNK_BYTES)
             return earlier
 
         drop_id = f"{highest_id(log, 'drop_id') + 1}L AS drop_id"
-        read = read_spans(path, record_spans(path, parts, chunk_bytes)).selectExpr("*", drop_id, "file_path AS part")
-        chunks, found = materialise_measured(read, unread="count_if(content IS NULL)")
+        tasks = reading_tasks(spark, listed["chunks"], size_bytes)
+        spans = record_spans(path, parts, chunk_bytes, tasks)
+        read = read_spans(path, spans, tasks=tasks).selectExpr("*", drop_id, "file_path AS part")
+        chunks, found = materialise_measured(inspect_chunks(read), unread="count_if(content IS NULL)")
         if found["unread"]:
             raise OSError(f"{path} has changed or cannot be read.")
         delivery = spark.sql(f"SELECT {drop_id}, {', '.join(version)}").toDF("drop_id", *FILE_VERSION)
@@ -74,9 +87,9 @@ def stage_deliveries(deliveries: DataFrame, chunks: DataFrame, change: Change) -
     tasks = task_count(chunks.sparkSession, found.get("text_bytes") or 0, TASK_TEXT_BYTES)
     cut = data_records(chunks, parts, tasks).selectExpr("*", f"{csv_fields('record')} AS fields")
     merged = _merged_cells(cut.selectExpr("portion", "drop_id", "position", *CLEANED_CELLS, _RECORD_FAULT), tasks)
-    change.write(append={DELIVERY_CELLS: merged.join(deliveries.selectExpr("*", *DESTINATION), "drop_id")})
+    totals = _write_cells(merged.join(deliveries.selectExpr("*", *DESTINATION), "drop_id"), change)
 
-    if write_log(_log_rows(deliveries, parts, change.written(DELIVERY_CELLS)), change):
+    if write_log(_log_rows(deliveries, parts, totals), change):
         change.write(append={VOID_DROPS: change.written(IMPORT_LOG).where("outcome = 'failed'")})
 
 
@@ -116,12 +129,24 @@ def _merged_cells(lines: DataFrame, tasks: int) -> DataFrame:
     )
 
 
-def _log_rows(deliveries: DataFrame, parts: DataFrame, cells: DataFrame) -> DataFrame:
-    titles = cells.where("related_title IS NULL").select("drop_id", "records", "fault")
-    unread = parts.where("fault IS NOT NULL").selectExpr("drop_id", "NULL", "struct(0 AS rank, part, fault AS message)")
-    totals = summarise(
-        titles.union(unread), by="drop_id", records="sum(records)", titles="count(records)", first_fault="min(fault)"
-    )
+def _write_cells(cells: DataFrame, change: Change) -> DataFrame:
+    """Append merged cells to staging, and return the ``_TOTALS`` of each delivery that has any.
+
+    Those of a single delivery are taken during the write. Spark cannot group what it measures there, so
+    the cells of several deliveries are read back.
+    """
+    counted, seen = measured(cells, drop_id="IF(min(drop_id) = max(drop_id), min(drop_id), NULL)", **_TOTALS)
+    change.write(append={DELIVERY_CELLS: counted})
+    if seen.get.get("drop_id") is None:
+        return summarise(change.written(DELIVERY_CELLS).where("related_title IS NULL"), by="drop_id", **_TOTALS)
+    return cells.sparkSession.createDataFrame(pa.Table.from_pylist([seen.get], _TOTALS_ROW))
+
+
+def _log_rows(deliveries: DataFrame, parts: DataFrame, of_cells: DataFrame) -> DataFrame:
+    part_fault = "struct(0 AS rank, part, fault AS message) AS fault"
+    unread = parts.where("fault IS NOT NULL").selectExpr("drop_id", part_fault)
+    found = of_cells.unionByName(unread, allowMissingColumns=True)
+    totals = summarise(found, by="drop_id", records="sum(records)", titles="sum(titles)", first_fault="min(fault)")
     return deliveries.join(totals, "drop_id", "left").selectExpr(
         "*",
         "nullif(concat_ws(': ', nullif(first_fault.part, ''), first_fault.message), '') AS message",

@@ -62,18 +62,26 @@ def even_spans(listed: DataFrame, chunk_bytes: int) -> DataFrame:
     return starts.selectExpr("*", f"least(start + {chunk_bytes}, size_bytes) AS stop")
 
 
+def reading_tasks(spark: SparkSession, spans: int, total_bytes: int) -> int:
+    """Enough tasks for each to read at most ``TASK_BYTES``, and for every core to have one if the spans suffice."""
+    return max(total_bytes // TASK_BYTES + 1, min(spans, spark.sparkContext.defaultParallelism))
+
+
 def read_spans(
     folder: str,
     spans: DataFrame,
     result: pa.Field = pa.field("content", pa.binary()),
     digest: Callable[[bytes, int], object] = lambda content, start: content,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the bytes of each span, or a digest of them. No other file is opened.
 
     The result is null if the span has no ``stop``, or its file cannot be read or is no longer as listed.
+    Without a number of ``tasks``, the spans are first measured in a pass of their own.
     """
-    count, total = spans.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
-    tasks = max(total // TASK_BYTES + 1, min(count, spans.sparkSession.sparkContext.defaultParallelism))
+    if tasks is None:
+        count, total = spans.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
+        tasks = reading_tasks(spans.sparkSession, count, total)
     read = partial(_read, files.qualified(spans.sparkSession, folder), result, digest)
     schema = StructType([*spans.schema, StructField(result.name, from_arrow_type(result.type))])
     return spans.repartition(tasks).mapInArrow(read, schema)

@@ -40,19 +40,32 @@ _EFFECTS = pa.field("effects", pa.list_(pa.struct({"state": "int32", "record_end
 _SPANS = pa.schema({"file_path": "string", "start": "int64", "stop": "int64", "fault": "string"})
 
 
-def record_spans(folder: str, listed: DataFrame, chunk_bytes: int) -> DataFrame:
+def record_spans(folder: str, listed: DataFrame, chunk_bytes: int, tasks: int | None = None) -> DataFrame:
     """Like ``even_spans``, but every span after a file's first starts with the line break that ends a record.
 
-    A file that cannot be cut so is cut evenly, and gets a ``fault``.
+    A file that cannot be cut so is cut evenly, and gets a ``fault``. ``tasks`` is as in ``read_spans``.
     """
     if chunk_bytes < len(codecs.BOM_UTF8):
         raise ValueError("A chunk must be able to hold a byte-order mark.")
-    scanned = read_spans(folder, even_spans(listed, chunk_bytes), _EFFECTS, _effects).groupBy("file_path")
+    scanned = read_spans(folder, even_spans(listed, chunk_bytes), _EFFECTS, _effects, tasks).groupBy("file_path")
     longest = MAX_RECORD_BYTES + chunk_bytes
     spans = scanned.applyInArrow(lambda chunks: _cut_at_records(chunks, longest), from_arrow_schema(_SPANS))
     return materialise(listed.join(spans, "file_path"))
 
 
+def inspect_chunks(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's ``opening`` record, its ``bytes`` and whether it ``is_binary``, unless it has them already.
+
+    Chunks that are stored with these columns spare ``describe_parts`` a pass over their text.
+    """
+    if "opening" in chunks.columns:
+        return chunks
+    texts = chunks.selectExpr("*", f"{CHUNK_TEXT} AS text")
+    return texts.selectExpr(
+        "*", f"{first_record('text')} AS opening", "text IS NULL AS is_binary", "octet_length(content) AS bytes"
+    ).drop("text")
+
+
 def describe_parts(chunks: DataFrame) -> DataFrame:
     """For each ``part`` of each delivery: its ``fault`` or its layout, and the chunk that has its header.
 
@@ -61,11 +74,8 @@ def describe_parts(chunks: DataFrame) -> DataFrame:
     A part starts after ``bytes_before`` of the ``delivery_bytes``, and has ``part_bytes`` of them.
     """
     # The aggregation sorts its input, so the text itself stays out of it.
-    texts = chunks.selectExpr("*", f"{CHUNK_TEXT} AS text").selectExpr(
-        "*", f"{first_record('text')} AS opening", "text IS NULL AS is_binary", "octet_length(content) AS bytes"
-    )
     parts = summarise(
-        texts,
+        inspect_chunks(chunks),
         by=["drop_id", "part"],
         opening=first_value("opening", "start"),
         opens_at=first_value("IF(opening IS NULL, NULL, start)", "start"),
