@@ -4,9 +4,14 @@ import json
 from collections.abc import Callable
 from pathlib import Path
 
-from tests.support import rows
+import pytest
+
+from tests.support import frame, rows, settings
+from tests.test_task_memory import lines_listing
+from titlemill.plans.cleaning.pairs import co_listed
 from titlemill.plans.intake.large_delivery import delivery_summary, import_delivery
 from titlemill.plans.intake.staging import Staging
+from titlemill.sources.datasets import TEXT_CELLS, TITLE_ROWS
 from titlemill.sources.large_csv import describe_parts, inspect_chunks
 from titlemill.storage.workspace import materialise
 
@@ -27,6 +32,11 @@ def rows_read(tasks: list[dict]) -> int:
     return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
+def line(file_id: int | None, line_no: int | None, *cells: str | None) -> tuple:
+    """A row of ``TITLE_ROWS`` without times, from its title, its count and its first list cells."""
+    return (file_id, line_no, None, None, *cells, *[None] * (len(TEXT_CELLS) - len(cells)))
+
+
 def test_a_delivery_is_logged_without_reading_back_its_cells(spark, tmp_path):
     (tmp_path / "a.csv").write_text("title,pdl_count,,\n" + "".join(f"cook {n},{n},a,b\n" for n in range(500)))
     log, tasks = with_task_metrics(spark, lambda: import_delivery(str(tmp_path), Staging.scratch(spark)))
@@ -58,3 +68,29 @@ def test_a_part_that_is_no_text_is_logged_before_a_faulty_record(spark, tmp_path
     log = import_delivery(str(tmp_path), Staging.scratch(spark))
     expected = [("failed", 0, 0, "b.csv: the file cannot be read as text")]
     assert rows(log.select("outcome", "records_read", "titles_staged", "message")) == rows(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_co_listed_pairs_are_counted_once_and_not_read_back(spark, broadcast_bytes):
+    lines = lines_listing(spark, 900, *(f"concat('cook {n} ', id div 3)" for n in range(10)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found, tasks = with_task_metrics(spark, lambda: rows(co_listed(lines)))
+    mentions, titles, pairs = 9000, 3000, 13_500
+    assert found.total() == pairs and {counts[2:] for counts in found} == {(3, 3, 3)}
+    assert rows_read(tasks) <= 3 * 900 + titles
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled <= 2 * 900 + 2 * mentions + 2 * titles + 3 * pairs
+
+
+@pytest.mark.parametrize(("min_lines", "rare"), [(3, []), (0, [("baker", "host", 1, 5, 1)])])
+def test_co_listed_titles_count_lines_without_a_key_and_copies_once(spark, min_lines, rare):
+    content = [
+        *[line(1, 1, "a", "1", "Chef", "baker", "chef ")] * 2,
+        *[line(1, None, None, None, None, "baker", "chef")] * 2,
+        line(None, None, "a", "1", "chef", "NA", " ", "baker"),
+        line(1, 1, "a", "1", "baker", "host"),
+        line(2, 1, "a", "1", "baker"),
+        line(2, 2),
+    ]
+    found = co_listed(frame(spark, TITLE_ROWS, content), min_lines)
+    assert rows(found) == rows([("baker", "chef", 3, 5, 3), *rare])

co_listed_titles: share the pair counts among the joins

Symptom: co_listed_titles stored all frequent pairs and then scanned them three times, once for each side of its two joins.
Evidence: On 1.4 million lines it read 8,501,282 rows in 7 scans; three scans each read the same 1,421,355 counts, and two of those stages were identical.
Fix: The joins now take pairs and per-title counts from one shared shuffle, and both use the same per-title side. Only the lines' lists are stored, and the counting is unchanged.
Effect: at 1 GB of input CPU 792 -> 851 s, shuffle 8.12 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.77 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3432 -> 3525 s, shuffle 49.76 -> 49.46 GB, spill 0.00 -> 0.00 GB, read 18.95 -> 10.61 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 678 -> 767 s, shuffle 7.80 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.71 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,7 +7,7 @@ from titlemill.operators.grouping import summarise
 from titlemill.operators.tuning import task_count
 from titlemill.plans.cleaning.lines import RELATED_CELLS, cleaned, each_line_once
 from titlemill.sources.datasets import LINE_KEY, PAIR
-from titlemill.storage.workspace import materialise, materialise_measured, only_result_kept
+from titlemill.storage.workspace import materialise_measured, only_result_kept
 
 # The size of the pairs that one task makes or counts, and what a pair takes in memory besides its text.
 TASK_PAIR_BYTES = 128 * 2**20
@@ -33,25 +33,27 @@ def co_listed(title_rows: DataFrame, min_lines: int = 3) -> DataFrame:
     lines = each_line_once(title_rows, f"sort_array(array_distinct(array_remove({RELATED_CELLS}, ''))) AS listed")
     frequent = _frequent_pairs(lines, min_lines)
 
-    alone = frequent.where("title_a = title_b").select("title_a", "count")
+    # All sides of the joins share one counting. A filter on the titles would be pushed into it, and so repeat it.
+    alone = frequent.where("own_lines IS NOT NULL").selectExpr("title_a AS title", "own_lines")
     return (
-        frequent.where("title_a != title_b")
-        .join(alone.toDF("title_a", "lines_a"), "title_a")
-        .join(alone.toDF("title_b", "lines_b"), "title_b")
-        .selectExpr("title_a", "title_b", "count AS lines_both", "lines_a", "lines_b")
+        frequent.where("lines_both IS NOT NULL")
+        .join(alone.alias("a"), F.expr("title_a = a.title"))
+        .join(alone.alias("b"), F.expr("title_b = b.title"))
+        .selectExpr("title_a", "title_b", "lines_both", "a.own_lines AS lines_a", "b.own_lines AS lines_b")
     )
 
 
-@only_result_kept
 def _frequent_pairs(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The pairs ``title_a <= title_b`` that are ``listed`` on at least ``min_lines`` lines, with their ``count``.
+    """The pairs ``title_a <= title_b`` that are ``listed`` on at least ``min_lines`` lines.
+
+    Their lines are in ``lines_both``, or in ``own_lines`` for a title that is paired with itself.
 
     Spark sizes tasks by the lines, but their pairs take many times the room. So the pairs are weighed
     first, and get as many tasks as they need. A title travels with the rest of its list to the task that
     makes and counts its pairs, where the rare ones end. The lines of a crowded title are dealt into
     shares, whose counts are all kept until they have been added up.
     """
-    stored = materialise(lines.selectExpr("listed", f"hash({', '.join(LINE_KEY)}) AS salt"))
+    stored = _stored_lists(lines)
     weighed = summarise(_first_titles(stored), by="slot", weight="sum(weight)")
     slots, found = materialise_measured(weighed, weight="sum(weight)")
     tasks = task_count(lines.sparkSession, total := found.get("weight") or 0, TASK_PAIR_BYTES)
@@ -63,7 +65,20 @@ def _frequent_pairs(lines: DataFrame, min_lines: int) -> DataFrame:
     pairs = dealt.selectExpr("title_a", "share", "explode_outer(array_append(later, title_a)) AS title_b")
     counted = pairs.groupBy(*pairs.columns).count().where(f"count >= {min_lines} OR share IS NOT NULL")
     pair = ("title_a", "title_b")
-    return summarise(counted.repartition(tasks, *pair), by=pair, count="sum(count)").where(f"count >= {min_lines}")
+    # No title is null, but each join would add a test of its own for that, and no longer share this shuffle.
+    shared = counted.where("title_a IS NOT NULL AND title_b IS NOT NULL").drop("share").repartition(tasks, *pair)
+    return summarise(
+        shared,
+        by=pair,
+        lines_both="sum(count) FILTER (WHERE title_a != title_b)",
+        own_lines="sum(count) FILTER (WHERE title_a = title_b)",
+    ).where(f"coalesce(lines_both, own_lines) >= {min_lines}")
+
+
+@only_result_kept
+def _stored_lists(lines: DataFrame) -> DataFrame:
+    """The ``listed`` titles of each line, and a ``salt`` by which the lines are dealt out."""
+    return lines.selectExpr("listed", f"hash({', '.join(LINE_KEY)}) AS salt")
 
 
 def _first_titles(lines: DataFrame) -> DataFrame:
