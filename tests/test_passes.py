@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward
 from tests.support import frame, rows, settings
 from tests.test_task_memory import lines_listing
 from titlemill.plans.cleaning.pairs import co_listed
 from titlemill.plans.intake.large_delivery import delivery_summary, import_delivery
 from titlemill.plans.intake.staging import Staging
-from titlemill.sources.datasets import TEXT_CELLS, TITLE_ROWS
+from titlemill.sources.datasets import TEXT_CELLS, TITLE_ROWS, stream_table
 from titlemill.sources.large_csv import describe_parts, inspect_chunks
+from titlemill.storage.tables import TableSet
 from titlemill.storage.workspace import materialise
+from titlemill.streaming.deliveries import LIVE_TITLES, merge_titles
 
 
 def with_task_metrics[T](spark, job: Callable[[], T]) -> tuple[T, list[dict]]:
@@ -94,3 +97,31 @@ def test_co_listed_titles_count_lines_without_a_key_and_copies_once(spark, min_l
     ]
     found = co_listed(frame(spark, TITLE_ROWS, content), min_lines)
     assert rows(found) == rows([("baker", "chef", 3, 5, 3), *rare])
+
+
+def merge_arrival(tables: TableSet, folder: Path, content: list[tuple]) -> None:
+    awkward.add_file(TITLE_ROWS, content, folder)
+    merge_titles(stream_table(tables.spark, str(folder), TITLE_ROWS), tables).awaitTermination()
+
+
+def test_merging_a_stream_shuffles_narrow_rows(spark, tmp_path):
+    tables, content = TableSet.scratch(spark), [line(1, n, f"t{n}", "7", "a") for n in range(500)]
+    _, tasks = with_task_metrics(spark, lambda: merge_arrival(tables, tmp_path, content))
+    assert rows(tables.read(LIVE_TITLES).drop("counted_at")) == rows([(f"t{n}", 7, 1, 1) for n in range(500)])
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 280 * len(content)
+
+
+def test_merging_a_stream_is_not_misled_by_commas_blanks_nulls_or_copies(spark, tmp_path):
+    early = [
+        line(5, 1, "Chef, Head", "9", "a,b", "a", ",", " "),
+        line(5, 2, "chef head", None, "b", "A,B"),
+        line(5, 3, None, "x", " "),
+        line(None, None, "cook", "3"),
+    ]
+    late = [line(2, 8, "chef head", "12", ",a", "a,"), line(2, 1, ",", None), line(1, 1, "cook", "1", "cook")]
+    tables = TableSet.scratch(spark)
+    for content in (early * 2, late + early):
+        merge_arrival(tables, tmp_path, content)
+    assert rows(tables.read(LIVE_TITLES).collect()) == rows(
+        [("chef head", 12, 3, 7, (2, 8)), ("no data", None, 2, 1, None), ("cook", 3, 2, 1, (None, None))]
+    )

@@ -21,6 +21,14 @@ from titlemill.streaming.repeats import distinct_rows, first_per_key
 from titlemill.streaming.runner import start_job
 
 
+def _merged_titles(rows: DataFrame) -> DataFrame:
+    # A count and its line share one value, so that the line is not shuffled twice.
+    earliest = "min(struct(counted_at.file_id, counted_at.line_no, pdl_count)) FILTER (WHERE counted_at IS NOT NULL)"
+    merged = summarise(rows, by="title", winner=earliest, lines="sum(lines)", related_count="sum(related_count)")
+    counted_at = "IF(winner IS NULL, NULL, struct(winner.file_id, winner.line_no)) AS counted_at"
+    return merged.selectExpr("title", "winner.pdl_count", "lines", "related_count", counted_at)
+
+
 def _newest_count(rows: DataFrame) -> DataFrame:
     precedence = "modified_at, source_file_id, -bigint(line_no)"
     winners = summarise(rows, by="job_title", winner=f"max(struct({precedence}, line_no, pdl_count))")
@@ -36,14 +44,7 @@ LIVE_TITLES = Table(
         "related_count": "bigint",
         "counted_at": "struct<file_id: bigint, line_no: int>",
     },
-    fold=partial(
-        summarise,
-        by="title",
-        pdl_count="min_by(pdl_count, counted_at)",
-        counted_at="min(counted_at)",
-        lines="sum(lines)",
-        related_count="sum(related_count)",
-    ),
+    fold=_merged_titles,
 )
 
 # The parent table, with the line that gave each count. That is null for the rows it started with.
@@ -75,15 +76,17 @@ def merge_titles(title_rows: DataFrame, tables: TableSet, interval: timedelta |
 
     A row states several facts: that its line exists, and that its title lists each related title.
     State is kept per fact rather than per title, so a common title is spread over all tasks.
+    Every fact is shuffled, so its title and related title travel as one text, which is smaller than two.
+    Clean titles have no commas, so the first comma parts them again.
     """
     stated = cleaned(title_rows).selectExpr("*", "explode(array_append(related, NULL)) AS related_title")
     of_line = (f"IF(related_title IS NULL, {name}, NULL) AS {name}" for name in (*LINE_KEY, "pdl_count"))
-    facts = stated.selectExpr("title", "related_title", *of_line)
+    facts = stated.selectExpr(*of_line, "concat_ws(',', title, related_title) AS titles")
     gains = distinct_rows(facts).selectExpr(
-        "title",
+        "substring_index(titles, ',', 1) AS title",
         "pdl_count",
-        "int(related_title IS NULL) AS lines",
-        "int(related_title IS NOT NULL) AS related_count",
+        "int(titles = title) AS lines",
+        "int(titles != title) AS related_count",
         "IF(pdl_count IS NULL, NULL, struct(file_id, line_no)) AS counted_at",
     )
     return _append_to(LIVE_TITLES, gains, tables, interval)
